@@ -1,0 +1,87 @@
+"""Gzip-compressed CSV files whose records may span lines and whose archives may be damaged.
+
+Spark's readers either fail the whole job at a damaged archive or keep the rows before the
+damage, and they do not say which file it was. So archives are unpacked in Python, one task per
+file as gzip demands, in pieces of bounded size. Splitting records into fields stays in Spark.
+"""
+
+from __future__ import annotations
+
+import gzip
+import io
+import re
+import sys
+import zlib
+from collections.abc import Iterable, Iterator
+from itertools import batched
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+
+from quayside.functions.csv_fields import FIELD, OPEN_FIELD
+
+# Executors get the functions of this module with the task and need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+RECORDS_PER_BATCH = 4096
+_RECORDS = pa.schema({"file_name": pa.string(), "line_no": pa.int64(), "line": pa.string(), "damage": pa.string()})
+_ENDS_INSIDE_QUOTES = re.compile(rf"(?:(?:{FIELD}),)*+{OPEN_FIELD}")
+
+
+def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` and compressed ``content`` of the ``.csv.gz`` files in a folder."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv.gz").load(folder)
+    return files.selectExpr("substring_index(path, '/', -1) AS file_name", "content")
+
+
+def unpack(archives: DataFrame) -> DataFrame:
+    """The records of each archive as ``line_no`` and ``line``.
+
+    An archive that cannot be decompressed and decoded to its end gives a single row instead,
+    which describes the ``damage``.
+    """
+    schema = "file_name string, line_no bigint, line string, damage string"
+    return archives.select("file_name", "content").mapInArrow(_unpack_batches, schema)
+
+
+def _unpack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (
+        row
+        for batch in batches
+        for name, content in zip(batch["file_name"], batch["content"], strict=True)
+        for row in _unpack_one(name.as_py(), content.as_py())
+    )
+    for chunk in batched(rows, RECORDS_PER_BATCH):
+        yield pa.record_batch(list(zip(*chunk, strict=True)), schema=_RECORDS)
+
+
+def _unpack_one(name: str, content: bytes) -> Iterator[tuple]:
+    try:
+        with _open(content) as text:
+            while text.read(1 << 20):
+                pass
+    except (EOFError, OSError, UnicodeDecodeError, zlib.error) as error:
+        yield name, None, None, str(error)
+        return
+    with _open(content) as text:
+        for number, record in enumerate(_records(text), 1):
+            yield name, number, record, None
+
+
+def _open(content: bytes) -> io.TextIOWrapper:
+    return gzip.open(io.BytesIO(content), "rt", encoding="utf-8", newline="\n")
+
+
+def _records(lines: Iterable[str]) -> Iterator[str]:
+    """Join lines while a quoted field is open. One that never closes runs to the end of the file."""
+    pending: list[str] = []
+    for line in lines:
+        still_open = _ENDS_INSIDE_QUOTES.fullmatch('"' + line if pending else line)
+        pending.append(line)
+        if not still_open:
+            record = "".join(pending)
+            yield record[:-2] if record.endswith("\r\n") else record.removesuffix("\n")
+            pending = []
+    if pending:
+        yield "".join(pending)

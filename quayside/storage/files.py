@@ -1,0 +1,82 @@
+"""Small file operations on any file system that the Spark session can reach."""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+
+class Location:
+    """A path or URI, accessed with the Hadoop settings and credentials of the session."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def absolute(self) -> str:
+        return self._files.makeQualified(self._path).toString()
+
+    def folder_path(self) -> str:
+        """The absolute path, without scheme and host, of this folder or the one holding this file."""
+        path = self._files.makeQualified(self._path)
+        return (path.getParent() if self.is_file() else path).toUri().getPath().rstrip("/")
+
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def children(self) -> list[str]:
+        if not self.exists():
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+
+    def read_text(self) -> str:
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, text: str) -> bool:
+        """Make the file appear with all of its text. False if it exists already."""
+        draft = Location(self._spark, f"{self._path.getParent().toString()}/_{uuid4().hex}")
+        stream = self._files.create(draft._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        return draft.move_to(self)
+
+    def move_to(self, target: Location) -> bool:
+        """Rename within one file system. False if the target exists; it is never replaced."""
+        return not target.exists() and self._files.rename(self._path, target._path)
+
+
+class OwnFolder(Location):
+    """A folder with a fresh random name. It is the only kind of path that can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/{uuid4().hex}"
+        super().__init__(spark, self.path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
+
+def write_parquet(rows: DataFrame, path: str, **measures: str) -> dict:
+    """Write a new folder, and return SQL aggregates measured while the rows went by."""
+    if not measures:
+        rows.write.parquet(path)
+        return {}
+    seen = Observation()
+    rows.observe(seen, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items())).write.parquet(path)
+    return seen.get

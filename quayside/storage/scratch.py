@@ -1,0 +1,65 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+A written table survives the loss of any executor and is computed once however often it is
+read. It also tells the optimizer its true size, so Spark broadcasts it only while it is small,
+and can split the hot keys of a join with it when it is not.
+"""
+
+from __future__ import annotations
+
+import tempfile
+from typing import Self
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quayside.errors import QuaysideError
+from quayside.storage.files import OwnFolder, write_parquet
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The library's folder under ``spark.checkpoint.dir``, which only local runs may leave unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise QuaysideError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="quayside-"))
+        folder = context.getCheckpointDir()
+    return f"{folder.rstrip('/')}/quayside"
+
+
+class Scratch:
+    """A fresh folder for intermediate tables.
+
+    Used in a ``with`` block it is removed at the end. Otherwise it stays, like a checkpoint,
+    because DataFrames that are still to be run may read from it.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = OwnFolder(spark, shared_folder(spark))
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._folder.remove()
+
+    def new_path(self) -> str:
+        return f"{self._folder.path}/{uuid4().hex}"
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        return self.store_measured(rows)[0]
+
+    def store_partitioned(self, rows: DataFrame, column: str) -> DataFrame:
+        """Store the rows so that a filter on ``column`` reads only the matching ones."""
+        path = self.new_path()
+        rows.write.partitionBy(column).parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def store_measured(self, rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
+        """Store the rows, and take SQL aggregates over them in the same pass."""
+        path = self.new_path()
+        measured = write_parquet(rows, path, **measures)
+        return self._spark.read.schema(rows.schema).parquet(path), measured

@@ -1,0 +1 @@
+"""Filtered views: their stored definitions, the default ones, and the view tool."""

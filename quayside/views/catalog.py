@@ -1,0 +1,169 @@
+"""Create, list and drop filtered views.
+
+A view is a definition in Spark's catalog and never a copy of rows. Its source is looked up by
+name on every read. The definitions are also kept in a journal, from which a session without a
+metastore gets them back.
+"""
+
+from __future__ import annotations
+
+import logging
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import asdict, dataclass
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quayside import events
+from quayside.errors import SPARK_ERRORS, InvalidViewError, brief
+from quayside.functions import shorthand
+from quayside.functions.json_values import strict_json
+from quayside.functions.quoting import is_identifier, literal, quote
+from quayside.session import local_frame, utc_now
+from quayside.storage.journal import Journal
+
+log = logging.getLogger(__name__)
+
+# What would let a filter reach beyond the row it tests: subqueries and calls into the JVM.
+_REACHES_OUTSIDE = re.compile(
+    r"\(\s*(SELECT|WITH|TABLE|FROM|VALUES)\b|\b(IDENTIFIER|JAVA_METHOD|REFLECT|TRY_REFLECT)`?\s*\(",
+    re.IGNORECASE,
+)
+
+
+@dataclass(frozen=True)
+class ViewDefinition:
+    """``secure`` is a flag for the catalog's access rules; Spark itself does not enforce it."""
+
+    name: str
+    source: str
+    query: str
+    created_at: str
+    secure: bool = True
+
+
+class ViewCatalog:
+    """The views of one warehouse. Names ignore case."""
+
+    def __init__(self, spark: SparkSession, folder: str, namespace: str, is_table: Callable[[str], bool]):
+        self._spark = spark
+        self._journal = Journal(spark, folder)
+        self._namespace = namespace
+        self._is_table = is_table
+        self._attached: dict[str, ViewDefinition] = {}
+
+    def definitions(self) -> dict[str, ViewDefinition]:
+        """All views by upper-case name, in the order in which they were last created."""
+        return {name: ViewDefinition(**view) for name, view in (self._journal.latest()[1] or {}).items()}
+
+    def define(
+        self,
+        name: str,
+        filter_text: str | None,
+        source: str = events.PARENT_TABLE,
+        columns: Sequence[str] | None = events.FLAT_COLUMNS,
+        created_at: datetime | None = None,
+    ) -> ViewDefinition:
+        """Check a view and work out its query, without creating it.
+
+        ``columns`` may name event columns and flattened members; None keeps those of the source.
+        """
+        if not is_identifier(name) or self._is_table(name):
+            raise InvalidViewError(f"{name!r} cannot be the name of a view")
+        if not is_identifier(source):
+            raise InvalidViewError(f"{source!r} is not the name of a table or view")
+        name, source = name.upper(), source.upper()
+        if name in (source, *self.sources_below(source)):
+            raise InvalidViewError(f"{name} would read from itself")
+        try:
+            query = self._query(source, filter_text or "", columns)
+        except SPARK_ERRORS as error:
+            raise InvalidViewError(brief(error)) from error
+        return ViewDefinition(name, source, query, (created_at or utc_now()).isoformat())
+
+    def deploy(self, views: Iterable[ViewDefinition]) -> list[str]:
+        """Create or replace the views and return their names."""
+        added = {view.name: view for view in views}
+        try:
+            for view in added.values():
+                self._attach(view)
+        except SPARK_ERRORS as error:
+            raise InvalidViewError(brief(error)) from error
+        self._record(added, without=added)
+        self.attach()
+        return list(added)
+
+    def create(self, name: str, filter_text: str, **options) -> DataFrame:
+        """Create or replace one view and read it. The options are those of :meth:`define`."""
+        self.deploy([self.define(name, filter_text, **options)])
+        return self._spark.table(self._in_catalog(name))
+
+    def drop(self, name: str) -> bool:
+        """Drop a view and tell whether it existed. Views above it stay, but cannot be read."""
+        if not is_identifier(name) or name.upper() not in self.definitions():
+            return False
+        self._record({}, without=[name.upper()])
+        self._attached.pop(name.upper(), None)
+        self._spark.sql(f"DROP VIEW IF EXISTS {self._in_catalog(name)}")
+        return True
+
+    def listing(self) -> DataFrame:
+        """The views with secure flag and creation time, numbered from the newest."""
+        views = [(view, datetime.fromisoformat(view.created_at)) for view in self.definitions().values()]
+        newest_first = reversed(sorted(views, key=lambda entry: entry[1]))
+        return local_frame(
+            self._spark,
+            [(view.name, view.secure, created, place) for place, (view, created) in enumerate(newest_first, 1)],
+            "view_name string, is_secure boolean, created_at timestamp_ntz, list_position int",
+        )
+
+    def sources_below(self, name: str) -> Iterator[str]:
+        """The chain of sources of a view. It ends with a table or with a name that is missing."""
+        views = self.definitions()
+        while name in views:
+            name = views[name].source
+            yield name
+
+    def attach(self) -> None:
+        """Give Spark's catalog the stored views it lacks. One with a missing source has to wait."""
+        waiting = [view for name, view in self.definitions().items() if self._attached.get(name) != view]
+        for view in sorted(waiting, key=lambda view: len(list(self.sources_below(view.name)))):
+            try:
+                self._attach(view)
+            except SPARK_ERRORS as error:
+                log.warning("view %s cannot be read: %s", view.name, brief(error))
+
+    def _query(self, source: str, filter_text: str, columns: Sequence[str] | None) -> str:
+        relation = self._in_catalog(source)
+        rows = self._spark.table(relation)
+        texts = {name.lower() for name, sql_type in rows.dtypes if sql_type == "string"}
+        condition = shorthand.expand(filter_text, texts)
+        if _REACHES_OUTSIDE.search(shorthand.without_texts(condition)):
+            raise InvalidViewError("a filter may only use the columns of its source")
+        # Spark parses this as one expression, so it cannot end the statement that it is put in.
+        rows.where(condition)
+
+        query = f"SELECT * FROM {relation} WHERE ({condition})"
+        if columns is None:
+            return query
+        if events.METADATA in texts:
+            parsed = f"{strict_json(events.METADATA)} AS {events.METADATA}"
+            query = f"SELECT * EXCEPT ({events.METADATA}), {parsed} FROM ({query})"
+        return f"SELECT {', '.join(events.select_list(name.upper() for name in columns))} FROM ({query})"
+
+    def _attach(self, view: ViewDefinition) -> None:
+        properties = f"'secure' = '{str(view.secure).lower()}', 'created_at' = {literal(view.created_at)}"
+        self._spark.sql(
+            f"CREATE OR REPLACE VIEW {self._in_catalog(view.name)} WITH SCHEMA EVOLUTION "
+            f"TBLPROPERTIES ({properties}) AS {view.query}"
+        )
+        self._attached[view.name] = view
+
+    def _record(self, added: dict[str, ViewDefinition], without: Iterable[str]) -> None:
+        number, record = self._journal.latest()
+        kept = {name: view for name, view in (record or {}).items() if name not in without}
+        self._journal.add(number + 1, kept | {name: asdict(view) for name, view in added.items()})
+
+    def _in_catalog(self, name: str) -> str:
+        return f"{quote(self._namespace)}.{quote(name)}"

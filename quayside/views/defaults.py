@@ -1,0 +1,45 @@
+"""The views that come with the event table."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from datetime import date
+
+from quayside import events
+from quayside.functions.quoting import literal
+from quayside.views.catalog import ViewCatalog
+
+GERMANY_EVENTS = "GERMANY_EVENTS"
+RECENT_SIGNUPS = "RECENT_SIGNUPS"
+ROLLING_SIGNUPS = "RECENT_SIGNUPS_7D"
+
+# The filter and columns of each view that every load deploys. RECENT_SIGNUPS has no date limit.
+DEFAULT_VIEWS = {
+    GERMANY_EVENTS: ("country = 'DE'", events.FLAT_COLUMNS),
+    RECENT_SIGNUPS: (
+        "event_type = 'signup'",
+        ("id", "name", "country", "event_date", "user_id", "session_duration", "event_metadata"),
+    ),
+}
+
+
+def deploy_defaults(views: ViewCatalog, table: str = events.PARENT_TABLE) -> list[str]:
+    return views.deploy(
+        views.define(name, filter_text, table, columns) for name, (filter_text, columns) in DEFAULT_VIEWS.items()
+    )
+
+
+def deploy_filters(views: ViewCatalog, filters: Mapping[str, str], table: str = events.PARENT_TABLE) -> list[str]:
+    """Deploy one flattened view per name and filter text. If one is refused, none is deployed."""
+    return views.deploy(views.define(name, filter_text, table) for name, filter_text in filters.items())
+
+
+def deploy_rolling_signups(
+    views: ViewCatalog, today: date | None = None, table: str = events.PARENT_TABLE
+) -> list[str]:
+    """Deploy the signups of the last seven days. Without ``today`` it moves with the calendar."""
+    since = f"date_sub({literal(today) if today else 'current_date()'}, 7)"
+    columns = (*events.COLUMNS, "user_id", "session_duration")
+    return views.deploy(
+        [views.define(ROLLING_SIGNUPS, f"event_type = 'signup' AND event_date >= {since}", table, columns)]
+    )

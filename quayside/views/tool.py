@@ -1,0 +1,106 @@
+"""The view tool: carry out users' requests for views, and report on the result."""
+
+from __future__ import annotations
+
+import logging
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Row
+
+from quayside import events
+from quayside.errors import SPARK_ERRORS, InvalidViewError, brief
+from quayside.plans.validation import count_rows
+from quayside.session import concurrently, local_frame
+from quayside.storage.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
+
+PREVIEW_ROWS = 3
+
+
+@dataclass(frozen=True)
+class Preview:
+    name: str
+    row_count: int
+    rows: list[Row]
+
+    def __str__(self) -> str:
+        return "\n".join([f"{self.name}: {self.row_count} rows", *(f"  {row.asDict()}" for row in self.rows)])
+
+
+def create_view(
+    warehouse: Warehouse,
+    name: str,
+    filter_text: str | None,
+    source: str | None = None,
+    flatten: bool = True,
+    created_at: datetime | None = None,
+    preview_rows: int = PREVIEW_ROWS,
+) -> Preview:
+    """Create or replace a view, and return its size and first rows.
+
+    The query is run before the view is stored, so a filter that only fails on the data is
+    refused as well and leaves an existing view as it was.
+    """
+    source = events.PARENT_TABLE if source is None else source
+    view = warehouse.views.define(name, filter_text, source, events.FLAT_COLUMNS if flatten else None, created_at)
+    try:
+        rows = warehouse.spark.sql(view.query)
+        row_count, first_rows = concurrently(
+            warehouse.spark, [rows.count, lambda: events.print_json(rows).take(preview_rows) if preview_rows else []]
+        )
+    except SPARK_ERRORS as error:
+        raise InvalidViewError(brief(error)) from error
+    warehouse.views.deploy([view])
+    return Preview(view.name, row_count, first_rows)
+
+
+def apply_requests(warehouse: Warehouse, requests: DataFrame, preview_rows: int = PREVIEW_ROWS) -> DataFrame:
+    """Carry out a table of 'create' and 'drop' requests, and return the outcome of each.
+
+    Requests are catalog commands that build on each other, so they are taken one by one in
+    ``request_id`` order. A refused request changes nothing and does not stop the others.
+    """
+    outcomes = []
+    for request in requests.orderBy("request_id").toLocalIterator():
+        try:
+            ok, row_count = True, _carry_out(warehouse, request, preview_rows)
+        except InvalidViewError as error:
+            log.warning("request %s was refused: %s", request.request_id, error)
+            ok, row_count = False, None
+        outcomes.append((request.request_id, request.view_name.upper(), ok, row_count))
+    return local_frame(warehouse.spark, outcomes, "request_id bigint, view_name string, ok boolean, row_count bigint")
+
+
+def stack_health(warehouse: Warehouse) -> DataFrame:
+    """Each view with its source, its height above a table and its size.
+
+    The height is null if a view below it has been dropped; the size is -1 if it cannot be read.
+    """
+    views = warehouse.views.definitions()
+    report = []
+    for counted in count_rows(warehouse, views):
+        chain = list(warehouse.views.sources_below(counted.name))
+        depth = len(chain) if warehouse.has_table(chain[-1]) else None
+        report.append((counted.name, chain[0], depth, counted.row_count))
+    return local_frame(warehouse.spark, report, "view_name string, source_name string, depth int, row_count bigint")
+
+
+def _carry_out(warehouse: Warehouse, request: Row, preview_rows: int) -> int | None:
+    if request.command == "drop":
+        warehouse.views.drop(request.view_name)
+        return None
+    if request.command != "create":
+        raise InvalidViewError(f"{request.command!r} is not a command")
+    preview = create_view(
+        warehouse,
+        request.view_name,
+        request.filter_text,
+        request.source_table,
+        request.flatten_json,
+        request.requested_at,
+        preview_rows,
+    )
+    log.info("%s", preview)
+    return preview.row_count

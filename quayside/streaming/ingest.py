@@ -33,8 +33,8 @@ def merge_any_order(table: StoredTable, loads: DataFrame, schedule: Schedule) ->
     def handle(staged: DataFrame, mark: BatchMark) -> None:
         with Scratch(loads.sparkSession) as scratch:
             news = merge.drop_stale(_changes(staged, scratch), table.read(with_origin=True), events.KEY)
-            news, measured = scratch.store_measured(news, rows="count(*)")
-            if measured["rows"]:
+            news, measured = scratch.store_measured(news, n_rows="count(*)")
+            if measured["n_rows"]:
                 table.merge(news, events.KEY)
 
     return start(loads, handle, schedule)

@@ -1,0 +1,751 @@
+"""A brute-force version of the queries: one row and one file at a time, all in memory.
+
+Each public method that is named after a query returns the rows expected of it.
+"""
+
+import gzip
+import zlib
+from collections import Counter, defaultdict, namedtuple
+from datetime import date, datetime, timedelta
+from decimal import ROUND_HALF_UP, Decimal
+from functools import cached_property
+
+import pyarrow.parquet as pq
+
+from tests.support import rules
+
+NOW = datetime(2025, 3, 1)
+COLUMNS = ["id", "name", "country", "event_type", "event_date", "event_metadata"]
+
+Staged = namedtuple("Staged", ["load_id", "line_no", *COLUMNS])
+Event = namedtuple("Event", [*COLUMNS, "load_id", "line_no"], defaults=[None, None])
+Flat = namedtuple("Flat", [*COLUMNS[:5], "user_id", "session_duration", "amount", "event_metadata"])
+Run = namedtuple(
+    "Run", "upload_id file status started_at completed_at error rows_staged inserted total_rows duration_seconds"
+)
+
+DEFAULT_VIEWS = {
+    "GERMANY_EVENTS": lambda event: event.country == "DE",
+    "RECENT_SIGNUPS": lambda event: event.event_type == "signup",
+}
+
+
+def grouped(rows, key):
+    groups = defaultdict(list)
+    for row in rows:
+        groups[key(row)].append(row)
+    return groups
+
+
+def present(values):
+    return [value for value in values if value is not None]
+
+
+def sum_or_none(values):
+    values = present(values)
+    return sum(values) if values else None
+
+
+def commonest(texts):
+    counts = Counter(present(texts))
+    return min(counts, key=lambda text: (-counts[text], text), default=None)
+
+
+def typed(row):
+    converted = rules.to_date(row.event_date), rules.to_json(row.event_metadata)
+    return Event(rules.to_id(row.id), row.name, row.country, row.event_type, *converted, row.load_id, row.line_no)
+
+
+def flat(event):
+    user_id, duration, amount = (rules.member(event.event_metadata, name) for name in Flat._fields[5:8])
+    members = rules.as_integer(user_id), rules.as_integer(duration), rules.as_float(amount)
+    return Flat(*event[:5], *members, event.event_metadata)
+
+
+def has_bad_id(rows):
+    return any(rules.is_bad_id(row.id) for row in rows)
+
+
+def is_event_file(name):
+    return name.endswith(".csv") and "/" not in name
+
+
+def view_sizes(rows):
+    return {"PARENT_EVENTS": len(rows)} | {name: sum(map(passes, rows)) for name, passes in DEFAULT_VIEWS.items()}
+
+
+class Table:
+    """An event table into which loads are merged one at a time."""
+
+    def __init__(self, rows, key="id"):
+        self.rows = list(rows)
+        self.key = key
+        self.places = grouped(range(len(self.rows)), lambda place: getattr(self.rows[place], key))
+
+    def merge(self, load, keep=("id",)):
+        """Merge rows that are in order; return the numbers of rows inserted and updated."""
+        size_before, updated = len(self.rows), set()
+        for row in load:
+            key = getattr(row, self.key)
+            if key is None or key not in self.places:
+                self.places[key].append(len(self.rows))
+                self.rows.append(row)
+                continue
+            for place in self.places[key]:
+                self.rows[place] = row._replace(**{name: getattr(self.rows[place], name) for name in keep})
+                if place < size_before:
+                    updated.add(place)
+        return len(self.rows) - size_before, len(updated)
+
+    def flat(self):
+        return [flat(row) for row in self.rows]
+
+
+class Model:
+    def __init__(self, data_dir):
+        self.data_dir = data_dir
+
+    def table(self, name):
+        table = pq.read_table(f"{self.data_dir}/{name}.parquet")
+        row = namedtuple(name, table.column_names)
+        return [row(**values) for values in table.to_pylist()]
+
+    # Event files and the landing area
+
+    @cached_property
+    def files(self):
+        return dict(grouped(sorted(self.table("event_lines")), lambda row: row.upload_id))
+
+    @cached_property
+    def staged_files(self):
+        return {
+            upload_id: [
+                Staged(upload_id, row.line_no, *fields)
+                for row in lines
+                if row.line_no != 1 and (fields := rules.stage_fields(rules.split_line(row.line), 6))
+            ]
+            for upload_id, lines in self.files.items()
+        }
+
+    @cached_property
+    def uploads(self):
+        return sorted(self.table("bucket_uploads"), key=lambda upload: (upload.uploaded_at, upload.upload_id))
+
+    @cached_property
+    def ledger(self):
+        return {row.object_name for row in self.table("processed_files")}
+
+    def current(self, until=datetime.max):
+        newest = {upload.object_name: upload for upload in self.uploads if upload.uploaded_at <= until}
+        return [upload for upload in self.uploads if newest.get(upload.object_name) == upload]
+
+    def waiting(self, ledger, until=datetime.max):
+        return [u for u in self.current(until) if is_event_file(u.object_name) and u.object_name not in ledger]
+
+    def loads_well(self, upload_id):
+        return upload_id in self.staged_files and not has_bad_id(self.staged_files[upload_id])
+
+    def loaded(self, rows, upload_ids):
+        table = Table(rows)
+        for upload_id in filter(self.loads_well, upload_ids):
+            table.merge(map(typed, self.staged_files[upload_id]))
+        return table
+
+    def csv_stage_load(self):
+        return [row for rows in self.staged_files.values() for row in rows]
+
+    def csv_reject_quarantine(self):
+        for row in self.table("event_lines"):
+            fields = rules.split_line(row.line)
+            if row.line_no == 1 or not row.line:
+                continue
+            if fields is None:
+                yield *row, "bad_quoting", None
+            elif len(fields) != 6:
+                yield *row, "too_few_fields" if len(fields) < 6 else "too_many_fields", len(fields)
+
+    def csv_header_check(self):
+        for upload_id, lines in self.files.items():
+            header = next((row.line for row in lines if row.line_no == 1), "").removeprefix("\ufeff")
+            fields = rules.split_line(header) if header else None
+            names = [field.strip(" ").lower() for field in fields or []]
+            verdicts = {
+                "unreadable": fields is None,
+                "other_width": len(names) != 6,
+                "ok": names == COLUMNS,
+                "reordered": sorted(names) == sorted(COLUMNS),
+                "other_names": True,
+            }
+            n_data_lines = sum(row.line_no != 1 and row.line != "" for row in lines)
+            yield upload_id, next(filter(verdicts.get, verdicts)), len(names) or None, n_data_lines
+
+    def csv_gzip_stage_load(self):
+        for file in self.table("stage_files"):
+            try:
+                text = gzip.decompress(file.content).decode()
+            except (EOFError, OSError, ValueError, zlib.error):
+                continue
+            _, at = rules.read_record(text)
+            while at < len(text):
+                fields, at = rules.read_record(text, at)
+                if staged := rules.stage_fields(fields, 6):
+                    yield file.file_name, *staged
+
+    def bucket_listing(self):
+        for prefix in ("", "archive/", "logs/"):
+            under = [upload for upload in self.current() if upload.object_name.startswith(prefix)]
+            entries = [(upload.object_name.removeprefix(prefix).partition("/")[:2], upload) for upload in under]
+            for (name, slash), group in grouped(entries, lambda entry: entry[0]).items():
+                objects = [upload for _, upload in group]
+                size = sum_or_none(upload.size_bytes for upload in objects)
+                yield prefix, prefix + name + slash, bool(slash), len(objects), size, objects[-1].uploaded_at
+
+    def new_file_discovery(self):
+        return [(u.object_name, u.upload_id, u.uploaded_at, u.size_bytes) for u in self.waiting(self.ledger)]
+
+    def duplicate_uploads(self):
+        originals = {}
+        for upload_id, lines in self.files.items():
+            content = tuple(row.line for row in lines if row.line_no != 1 and row.line)
+            if content and originals.setdefault(content, upload_id) != upload_id:
+                yield upload_id, originals[content], len(content)
+
+    def missed_reuploads(self):
+        for name, uploads in grouped(self.uploads, lambda upload: upload.object_name).items():
+            if name in self.ledger and is_event_file(name) and name in self.successes:
+                loaded_at = max(run.started_at for run in self.successes[name])
+                if missed := [upload for upload in uploads if upload.uploaded_at > loaded_at]:
+                    yield name, loaded_at, len(missed), missed[-1].upload_id, missed[-1].uploaded_at
+
+    # The batch job and the watcher
+
+    def etl_first_load(self):
+        return self.loaded([], self.files).flat()
+
+    def etl_incremental_load(self):
+        return self.loaded(self.parent, self.files).flat()
+
+    def etl_run_results(self):
+        table = Table(self.parent)
+        for upload_id, rows in self.staged_files.items():
+            counts = (0, 0) if has_bad_id(rows) else table.merge(map(typed, rows))
+            yield upload_id, "error" if has_bad_id(rows) else "success", len(rows), *counts, len(table.rows)
+
+    def watch_once(self):
+        return self.loaded(self.parent, [upload.upload_id for upload in self.waiting(self.ledger)]).flat()
+
+    def watch_reload_changed(self):
+        unchanged = self.ledger - {row[0] for row in self.missed_reuploads()}
+        return self.loaded(self.parent, [upload.upload_id for upload in self.waiting(unchanged)]).flat()
+
+    def watch_retry_failed(self):
+        ledger = set(self.ledger)
+        for poll_no in (1, 2, 3):
+            for upload in self.waiting(ledger, NOW - timedelta(days=3 - poll_no)):
+                attempt = poll_no, upload.object_name, upload.upload_id
+                if self.loads_well(upload.upload_id):
+                    ledger.add(upload.object_name)
+                    yield *attempt, "success", len(self.staged_files[upload.upload_id])
+                else:
+                    yield *attempt, "error", None
+
+    def first_good_uploads(self):
+        first = {}
+        for upload in self.uploads:
+            name = upload.object_name
+            if is_event_file(name) and name not in self.ledger and self.loads_well(upload.upload_id):
+                first.setdefault(name, upload.upload_id)
+        return first
+
+    def watch_continuous(self):
+        return self.loaded(self.parent, self.first_good_uploads().values()).flat()
+
+    def watch_restart_recovery(self):
+        first = self.first_good_uploads()
+        written = Counter(row.load_id for row in self.loaded(self.parent, first.values()).rows)
+        return [(name, upload, len(self.staged_files[upload]), written[upload]) for name, upload in first.items()]
+
+    def teardown_and_rebuild(self):
+        rebuilt = self.loaded([], [upload.upload_id for upload in self.waiting(set())])
+        before = view_sizes(self.parent)
+        phases = {"before": before, "dropped": dict.fromkeys(before, -1), "rebuilt": view_sizes(rebuilt.rows)}
+        return [(phase, name, size) for phase, sizes in phases.items() for name, size in sizes.items()]
+
+    # Feeds and type detection
+
+    @cached_property
+    def feed_files(self):
+        files = grouped(self.table("feed_lines"), lambda row: (row.table_name, row.file_id))
+        return {
+            file: dict(sorted((row.line_no, rules.split_line(row.line)) for row in lines if row.line))
+            for file, lines in sorted(files.items())
+        }
+
+    @cached_property
+    def feed_columns(self):
+        """The values of each (table, file, position, name), by line."""
+        columns = {}
+        for file, lines in self.feed_files.items():
+            header = lines.get(1) or []
+            for index, name in enumerate(header):
+                texts = {
+                    line_no: fields[index] if index < len(fields) else ""
+                    for line_no, fields in lines.items()
+                    if line_no != 1 and fields and len(fields) <= len(header)
+                }
+                values = {line_no: None if text in rules.MISSING_WORDS else text for line_no, text in texts.items()}
+                columns[*file, index + 1, name] = values
+        return columns
+
+    @cached_property
+    def layouts(self):
+        """Per table and file, the upper-cased name and the type of each column."""
+        layouts = defaultdict(lambda: defaultdict(list))
+        for table, file_id, _, name, column_type in self.schema_detect_files():
+            layouts[table][file_id].append((name.upper(), column_type))
+        return layouts
+
+    def pooled_columns(self):
+        for pair, columns in grouped(self.feed_columns, lambda column: (column[0], column[3].upper())).items():
+            cells = [value for column in columns for value in self.feed_columns[column].values()]
+            yield pair, len({column[1] for column in columns}), cells
+
+    def staged_feeds(self):
+        """Each table with its column types and, per file, the staged texts."""
+        for table, files in self.layouts.items():
+            types = [column_type for _, column_type in files[min(files)]]
+            staged = [
+                present(rules.stage_fields(fields, len(types)) for line_no, fields in lines.items() if line_no != 1)
+                for (name, _), lines in self.feed_files.items()
+                if name == table
+            ]
+            yield table, types, staged
+
+    def csv_scan_cells(self):
+        for (table, file_id, position, name), values in self.feed_columns.items():
+            yield from ((table, file_id, line_no, position, name, value) for line_no, value in values.items())
+
+    def schema_profile_columns(self):
+        return [(*column, *rules.profile(values.values())) for column, values in self.feed_columns.items()]
+
+    def schema_detect_files(self):
+        return [(*column, rules.column_type(values.values())) for column, values in self.feed_columns.items()]
+
+    def schema_detect_staging(self):
+        rows = self.table("staging_events")
+        for name in COLUMNS:
+            values = [value for row in rows if (value := getattr(row, name)) not in rules.MISSING_WORDS]
+            n, n_json, *shapes, _, n_number, n_whole = rules.profile(values)
+            shares = [count / n if n else None for count in (n_json, max(shapes), n_number, n_whole)]
+            yield name, rules.column_type(values), n, *shares
+
+    def ddl_generate(self):
+        for table, files in self.layouts.items():
+            columns = ",\n".join(f'    "{name}" {column_type}' for name, column_type in files[min(files)])
+            ddl = f"CREATE TABLE IF NOT EXISTS STAGING_DB.PUBLIC.{table} (\n{columns}\n)"
+            yield table, min(files), len(files[min(files)]), ddl
+
+    def schema_drift_report(self):
+        def by_name(columns):
+            return {name: (place, kind) for place, (name, kind) in reversed(list(enumerate(columns, 1)))}
+
+        for table, files in self.layouts.items():
+            first = by_name(files[min(files)])
+            for file_id, columns in files.items():
+                later = by_name(columns)
+                for name in first | later:
+                    old, new = first.get(name, (None, None)), later.get(name, (None, None))
+                    changes = {"added": name not in first, "missing": name not in later}
+                    if not any(changes.values()):
+                        changes = {"moved": old[0] != new[0], "retyped": old[1] != new[1]}
+                    yield from ((table, file_id, name, change, *old, *new) for change in filter(changes.get, changes))
+
+    def schema_misfit_values(self):
+        for table, types, files in self.staged_feeds():
+            for index, kind in enumerate(types):
+                values = [present(row[index] for row in rows) for rows in files]
+                misfits = [[text for text in texts if rules.CONVERT[kind](text) is None] for texts in values]
+                if kind != "VARCHAR":
+                    counts = sum(map(len, values)), sum(map(len, misfits)), sum(map(bool, misfits))
+                    yield table, index + 1, kind, *counts, commonest(text for texts in misfits for text in texts)
+
+    def etl_load_any_layout(self):
+        for table, types, files in self.staged_feeds():
+            keyed, stored = types[0] == "INTEGER", {}
+            for rows in files:
+                if keyed and any(rules.is_bad_id(row[0]) for row in rows):
+                    continue
+                for row in rows:
+                    values = [rules.CONVERT[kind](text) for kind, text in zip(types, row, strict=True)]
+                    stored[values[0] if keyed and values[0] is not None else object()] = values
+            for index, kind in enumerate(types):
+                filled = present(values[index] for values in stored.values())
+                yield table, index + 1, kind, len(stored), len(filled), None if kind == "VARIANT" else len(set(filled))
+
+    def stream_schema_detect(self):
+        return [(*pair, n, len(present(cells)), rules.column_type(cells)) for pair, n, cells in self.pooled_columns()]
+
+    # Staged loads and merges
+
+    @cached_property
+    def parent(self):
+        return [Event(*row[:5], rules.to_json(row.event_metadata)) for row in self.table("parent_events")]
+
+    @cached_property
+    def flat_parent(self):
+        return Table(self.parent).flat()
+
+    @cached_property
+    def loads(self):
+        rows = sorted(self.table("staging_events"), key=lambda row: (row.load_id, row.line_no))
+        return grouped(rows, lambda row: row.load_id)
+
+    @cached_property
+    def accepted_texts(self):
+        return [row for rows in self.loads.values() if not has_bad_id(rows) for row in rows]
+
+    @cached_property
+    def accepted(self):
+        return [typed(row) for row in self.accepted_texts]
+
+    @cached_property
+    def winners(self):
+        return {row.id: row for row in self.accepted if row.id is not None}
+
+    def merged(self, rows, key="id", keep=("id",)):
+        table = Table(self.parent, key)
+        table.merge(rows, keep)
+        return table
+
+    def staging_typed_rows(self):
+        return [(row.load_id, row.line_no, *row[:6], row.event_metadata is not None) for row in self.accepted]
+
+    def merge_upsert(self):
+        return self.merged(self.accepted).flat()
+
+    stream_merge_out_of_order = merge_upsert
+
+    def merge_partial_columns(self):
+        source = [row._replace(name=None, country=None) for row in self.accepted]
+        return self.merged(source, keep=("name", "country")).flat()
+
+    def merge_on_other_key(self):
+        winners = {row.name: row for row in self.accepted if row.name is not None}
+        return self.merged([*winners.values(), *(row for row in self.accepted if row.name is None)], "name").flat()
+
+    def merge_counts(self):
+        table = Table(self.parent)
+        for run_no in (1, 2):
+            counts = table.merge(self.accepted)
+            ids = present(row.id for row in table.rows)
+            yield run_no, *counts, len(table.rows), len(set(ids)), len(table.rows) - len(ids)
+
+    def merge_strict_check(self):
+        existing = {row.id for row in self.parent}
+        for load_id, rows in self.loads.items():
+            bad = [row.line_no for row in rows if rules.is_bad_id(row.id)]
+            repeated = {key for key, n in Counter(present(rules.to_id(row.id) for row in rows)).items() if n > 1}
+            verdict = "bad_id" if bad else "ambiguous" if repeated & existing else "ok"
+            yield load_id, len(rows), len(bad), min(bad, default=None), len(repeated), len(repeated & existing), verdict
+
+    def merge_change_feed(self):
+        for row in self.merged(self.accepted).rows[len(self.parent) :]:
+            yield row.id, "insert", row.load_id, row.line_no, None
+        for old in self.parent:
+            new = self.winners.get(old.id, old)
+            if changed := [name for name in COLUMNS if getattr(old, name) != getattr(new, name)]:
+                yield old.id, "update", new.load_id, new.line_no, ",".join(changed)
+
+    def merge_overwrite_losses(self):
+        erased = defaultdict(list)
+        for old in self.parent:
+            new = self.winners.get(old.id, old)
+            for field, before, after in list(zip(Flat._fields, flat(old), flat(new), strict=True))[1:-1]:
+                if before is not None and after is None:
+                    erased[new.load_id, field].append(old.id)
+        return [(*key, len(ids), min(ids)) for key, ids in erased.items()]
+
+    def event_version_history(self):
+        for key, rows in grouped(self.accepted, lambda row: row.id).items():
+            starts = []
+            for row in {row.load_id: row for row in rows if key is not None}.values():
+                if not starts or starts[-1][:6] != row[:6]:
+                    starts.append(row)
+            for number, row in enumerate(starts, 1):
+                yield key, number, row.load_id, starts[number].load_id if number < len(starts) else None, *flat(row)[1:]
+
+    def event_lookup_by_id(self):
+        phases = {"before": self.flat_parent, "after": self.merge_upsert()}
+        return [(phase, *row) for phase, rows in phases.items() for row in rows if row.id == 1]
+
+    def parent_rollback(self):
+        return self.merged(typed(row) for row in self.accepted_texts if row.staged_at < datetime(2025, 2, 26)).flat()
+
+    def views_follow_merge(self):
+        for name, passes in DEFAULT_VIEWS.items():
+            before, after = ([row.id for row in rows if passes(row)] for rows in (self.parent, self.merge_upsert()))
+            yield name, len(before), len(after), len({*after} - {*before, None}), len({*before} - {*after, None})
+
+    def stream_view_totals(self):
+        for group, rows in grouped(self.merge_upsert(), lambda row: (row.country, row.event_type)).items():
+            amounts = present(row.amount for row in rows)
+            yield *group, len(rows), len(amounts), sum(map(rules.cents, amounts)) / 100 if amounts else None
+
+    def load_conflict_groups(self):
+        groups = []
+        for load_id, rows in grouped(self.accepted, lambda row: row.load_id).items():
+            loads, ids = [load_id], set(present(row.id for row in rows))
+            for other in [group for group in groups if not group[1].isdisjoint(ids)]:
+                groups.remove(other)
+                loads, ids = loads + other[0], other[1] | ids
+            groups.append((sorted(loads), ids))
+        return [(load, loads[0], len(loads), place) for loads, _ in groups for place, load in enumerate(loads, 1)]
+
+    # Views
+
+    def flatten_metadata(self):
+        return self.flat_parent
+
+    def view_germany_events(self):
+        return [row for row in self.flat_parent if row.country == "DE"]
+
+    def view_recent_signups(self):
+        return [(*row[:3], *row[4:7], row.event_metadata) for row in self.flat_parent if row.event_type == "signup"]
+
+    def view_recent_signups_7d(self):
+        recent = [row for row in self.flat_parent if (row.event_date or date.min) >= date(2025, 2, 22)]
+        return [(*row[:5], row.event_metadata, *row[5:7]) for row in recent if row.event_type == "signup"]
+
+    def view_date_range_unflattened(self):
+        return [row[:6] for row in self.parent if date(2025, 1, 1) <= (row.event_date or date.min) <= date(2025, 1, 31)]
+
+    def view_high_value(self):
+        return [row for row in self.flat_parent if (row.amount or 0) > 100]
+
+    def view_set_counts(self):
+        def duration(row):
+            return rules.as_float(rules.member(row.event_metadata, "session_duration")) or 0
+
+        filters = {
+            "US_EVENTS": lambda row: row.country == "US",
+            "FR_EVENTS": lambda row: row.country == "FR",
+            "ALL_PURCHASES": lambda row: row.event_type == "purchase",
+            "ALL_SIGNUPS": lambda row: row.event_type == "signup",
+            "RECENT_EVENTS": lambda row: (row.event_date or date.min) >= date(2025, 1, 5),
+            "LONG_SESSIONS": lambda row: duration(row) > 30,
+            "DE_SIGNUPS": lambda row: row.country == "DE" and row.event_type == "signup",
+            "US_HIGH_VALUE": lambda row: row.country == "US" and (row.amount or 0) > 50,
+        }
+        for name, passes in filters.items():
+            users = [row.user_id for row in self.flat_parent if passes(row)]
+            yield name, len(users), len(set(present(users)))
+
+    def view_over_other_table(self):
+        purchases = [row for row in self.table("events") if row.event_type == "purchase"]
+        return [row for row in purchases if (rules.as_float(rules.member(rules.to_json(row.props), "k")) or 0) > 50]
+
+    def adhoc_sql(self):
+        signed_up = set(present(row.user_id for row in self.flat_parent if row.event_type == "signup"))
+        large = [row for row in self.view_high_value() if row.event_type == "purchase"]
+        for key, rows in grouped(large, lambda row: (row.country, rules.member(row.event_metadata, "channel"))).items():
+            yield *key, len(rows), sum(row.user_id in signed_up for row in rows), max(row.amount for row in rows)
+
+    # Quality
+
+    def validate_variant_column(self):
+        documents = present(row.event_metadata for row in self.parent)
+        with_user = sum(isinstance(document.value, dict) and "user_id" in document.value for document in documents)
+        return [("PARENT_EVENTS", "EVENT_METADATA", len(self.parent), len(documents), with_user, bool(documents))]
+
+    def validation_report(self):
+        checks = [("row_count", name, size) for name, size in view_sizes(self.parent).items()]
+        checks.append(("non_null_json", "PARENT_EVENTS", self.validate_variant_column()[0][3]))
+        checks.append(("sample_rows", "PARENT_EVENTS", min(3, len(self.parent))))
+        return [(*check, check[2] > 0) for check in checks]
+
+    def validate_parent_keys(self):
+        for key, rows in grouped(self.table("parent_events"), lambda row: row.id).items():
+            if key is None or len(rows) > 1:
+                problem = "null_id" if key is None else "exact_repeat" if len(set(rows)) == 1 else "conflict"
+                yield key, len(rows), len(set(rows)), problem
+
+    def metadata_cast_failures(self):
+        failures = defaultdict(list)
+        for row in self.flat_parent:
+            for name in Flat._fields[5:8]:
+                value = rules.member(row.event_metadata, name)
+                if value is not None and getattr(row, name) is None:
+                    failures[name, rules.json_type(value)].append(row.id)
+        return [(*key, len(ids), min(present(ids), default=None)) for key, ids in failures.items()]
+
+    def metadata_path_census(self):
+        def walk(path, value):
+            yield path, rules.json_type(value)
+            for name, child in value.items() if isinstance(value, dict) else ():
+                yield from walk(f"{path}.{name}", child)
+            for child in value if isinstance(value, list) else ():
+                yield from walk(f"{path}[]", child)
+
+        found = defaultdict(list)
+        for row in self.parent:
+            for key, n in Counter(walk("$", row.event_metadata.value) if row.event_metadata else ()).items():
+                found[key].append((n, row.event_date))
+        for key, rows in found.items():
+            days = present(day for _, day in rows)
+            yield *key, sum(n for n, _ in rows), len(rows), min(days, default=None), max(days, default=None)
+
+    def load_quality_scorecard(self):
+        for load_id, rows in self.loads.items():
+            flags = []
+            for row in rows:
+                event = flat(typed(row))
+                age = (row.staged_at.date() - event.event_date).days if event.event_date else 0
+                bad_date = row.event_date is not None and event.event_date is None
+                bad_json = row.event_metadata is not None and event.event_metadata is None
+                flags.append((1, row.id is None, bad_date, bad_json, event.user_id is None, age > 7, age < 0))
+            yield load_id, *map(sum, zip(*flags, strict=True))
+
+    def reconcile_files_to_parent(self):
+        stored_ids, stored_rows = {row.id for row in self.parent}, {row[:6] for row in self.parent}
+        for upload in self.current():
+            rows = map(typed, self.staged_files.get(upload.upload_id, []))
+            sent = {row.id: row[:6] for row in rows if row.id is not None}
+            n_missing, n_equal = len(sent.keys() - stored_ids), sum(row in stored_rows for row in sent.values())
+            if upload.object_name in self.ledger:
+                yield upload.object_name, upload.upload_id, len(sent), n_missing, n_equal, len(sent) - n_missing - n_equal
+
+    # Statements and runs
+
+    @cached_property
+    def tagged(self):
+        return [row for row in self.table("query_history") if row.query_tag == "event_etl"]
+
+    @cached_property
+    def runs(self):
+        runs = {}
+        for upload_id, body in sorted(self.table("run_logs")):
+            document = rules.to_json(body)
+
+            def get(kinds, *path, document=document):
+                value = rules.member(document, *path)
+                return value if type(value) in kinds else None
+
+            times = [rules.to_time(get([str], name)) for name in ("started_at", "completed_at")]
+            required = get([str], "file"), get([str], "status"), *times
+            counts = [get([int], "etl_result", "rows_staged")]
+            counts += [get([int], "etl_result", "merge_result", name) for name in ("merge_result", "total_rows")]
+            duration = rules.as_float(get([int, Decimal], "etl_result", "duration_seconds"))
+            if None not in required:
+                runs.setdefault(body, Run(upload_id, *required, get([str], "error"), *map(rules.as_integer, counts), duration))
+        return sorted(runs.values(), key=lambda run: (run.started_at, run.upload_id))
+
+    @cached_property
+    def successes(self):
+        return dict(grouped((run for run in self.runs if run.status == "success"), lambda run: run.file))
+
+    def audit_recent_queries(self):
+        for row in sorted(self.tagged, key=lambda row: (row.start_time, row.query_id))[-10:]:
+            seconds = None if row.total_elapsed_time is None else row.total_elapsed_time / 1000
+            yield row.query_id, row.query_text, row.start_time, seconds
+
+    def audit_cost_7d(self):
+        if rows := [row for row in self.tagged if row.start_time > NOW - timedelta(days=7)]:
+            ms = sum_or_none(row.total_elapsed_time for row in rows)
+            minutes = None if ms is None else float((Decimal(ms) / 60000).quantize(Decimal("0.01"), ROUND_HALF_UP))
+            yield "event_etl", len(rows), minutes
+
+    def audit_cost_by_statement(self):
+        def group_of(row):
+            word = rules.fits(r"\s*([A-Za-z]*).*", row.query_text or "")[1]
+            return row.start_time.date(), row.query_tag, word.upper() or "OTHER"
+
+        history, day_ms = self.table("query_history"), Counter()
+        for row in history:
+            day_ms[row.start_time.date()] += row.total_elapsed_time or 0
+        for group, rows in grouped(history, group_of).items():
+            times = present(row.total_elapsed_time for row in rows)
+            share = sum(times) / day_ms[group[0]] if times and day_ms[group[0]] else None
+            yield *group, len(rows), sum_or_none(times), max(times, default=None), share
+
+    def stream_cost_hourly(self):
+        def hour_and_tag(row):
+            return row.start_time.replace(minute=0, second=0, microsecond=0), row.query_tag
+
+        for group, rows in grouped(self.table("query_history"), hour_and_tag).items():
+            yield *group, len(rows), sum_or_none(row.total_elapsed_time for row in rows)
+
+    def run_log_read(self):
+        return self.runs
+
+    def run_daily_health(self):
+        for day, runs in grouped(self.runs, lambda run: run.started_at.date()).items():
+            by_status = grouped(runs, lambda run: run.status)
+            counts = len(runs), len(by_status["success"]), len(by_status["error"]), len({run.file for run in runs})
+            staged = sum(run.rows_staged or 0 for run in by_status["success"])
+            seconds = sum((run.completed_at - run.started_at for run in runs), timedelta()).total_seconds()
+            yield day, *counts, staged, seconds, commonest(run.error for run in by_status["error"])
+
+    def run_retry_history(self):
+        for file, runs in grouped(self.runs, lambda run: run.file).items():
+            if errors := [run for run in runs if run.status == "error"]:
+                later = runs[runs.index(errors[0]) :]
+                recovered = next((run.completed_at for run in later if run.status == "success"), None)
+                seconds = recovered and (recovered - errors[0].started_at).total_seconds()
+                yield file, len(errors), errors[0].started_at, errors[-1].error, recovered, seconds, runs[-1] == errors[-1]
+
+    def run_cost_attribution(self):
+        for run in self.runs:
+            during = [row for row in self.tagged if run.started_at <= row.start_time <= run.completed_at]
+            yield *run[:3], len(during), sum(row.total_elapsed_time or 0 for row in during)
+
+    def ledger_rebuild(self):
+        landed = {upload.object_name for upload in self.uploads}
+        for name in self.ledger | self.successes.keys():
+            last = max((run.completed_at for run in self.successes.get(name, [])), default=None)
+            yield name, "ledger_only" if not last else "both" if name in self.ledger else "log_only", last, name in landed
+
+    def ingest_latency(self):
+        for name, uploads in grouped(self.uploads, lambda upload: upload.object_name).items():
+            first = uploads[0].uploaded_at
+            loaded = min((run.completed_at for run in self.successes.get(name, []) if run.started_at >= first), default=None)
+            wait = ((loaded or NOW) - first).total_seconds()
+            if is_event_file(name):
+                yield name, first, loaded, wait, loaded is not None and wait <= 60
+
+    def stream_failure_bursts(self):
+        for file, runs in grouped((run for run in self.runs if run.status == "error"), lambda run: run.file).items():
+            bursts = []
+            for run in runs:
+                if not bursts or run.started_at - bursts[-1][-1] >= timedelta(seconds=300):
+                    bursts.append([])
+                bursts[-1].append(run.started_at)
+            yield from ((file, times[0], times[-1], len(times)) for times in bursts if len(times) >= 3)
+
+    # Business figures
+
+    def daily_country_summary(self):
+        for group, rows in grouped(self.flat_parent, lambda row: (row.event_date, row.country)).items():
+            by_type = grouped(rows, lambda row: row.event_type)
+            users = set(present(row.user_id for row in rows))
+            durations = present(row.session_duration for row in by_type["signup"])
+            counts = len(rows), len(by_type["signup"]), len(by_type["purchase"]), len(users)
+            revenue = sum_or_none(row.amount for row in by_type["purchase"])
+            yield *group, *counts, revenue, sum(durations) / len(durations) if durations else None
+
+    def signup_conversion(self):
+        outcomes = defaultdict(list)
+        usable = [row for row in self.flat_parent if row.user_id is not None and row.event_date]
+        for rows in grouped(usable, lambda row: row.user_id).values():
+            if signup := min((row.event_date for row in rows if row.event_type == "signup"), default=None):
+                purchases = [(row.event_date - signup).days for row in rows if row.event_type == "purchase"]
+                outcomes[signup].append(any(0 <= days <= 7 for days in purchases))
+        return [(day, len(users), sum(users), sum(users) / len(users)) for day, users in outcomes.items()]
+
+    def top_spenders_by_country(self):
+        complete = [row for row in self.flat_parent if None not in (row.country, row.user_id, row.amount)]
+        purchases = [row for row in complete if row.event_type == "purchase"]
+        for country, rows in grouped(purchases, lambda row: row.country).items():
+            users = grouped(rows, lambda row: row.user_id)
+            ranking = sorted((-sum(rules.cents(row.amount) for row in bought), user) for user, bought in users.items())
+            for rank, (debit, user) in enumerate(ranking[:10], 1):
+                yield country, rank, user, len(users[user]), -debit / 100

@@ -32,7 +32,7 @@ def literal(value: str | int | date | datetime | None) -> str:
     return "'" + re.sub(r"[\\']|(?<=\$)\{", r"\\\g<0>", value) + "'"
 
 
-def one_of(text: str, values: Iterable[str]) -> str:
+def one_of(text: str, values: Iterable[str | int]) -> str:
     return f"{text} IN ({', '.join(map(literal, values))})"
 
 

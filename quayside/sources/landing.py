@@ -23,6 +23,9 @@ BY_NAME = ("object_name",)
 # The files to read are named in the plan of a scan. More than this many take several scans.
 FILES_PER_SCAN = 50_000
 
+# Writing a file again makes it another upload. Spark opens only the files that pass a filter on this.
+_UPLOAD_ID = "xxhash64(_metadata.file_path, _metadata.file_modification_time, _metadata.file_size)"
+
 
 class Landing(Protocol):
     """``order`` names the columns of :meth:`uploads` by which files are loaded; the last one wins."""
@@ -57,7 +60,7 @@ class LandingFolder:
     def uploads(self) -> DataFrame:
         files = self._reader().format("binaryFile").load(self._path)
         described = files.selectExpr(
-            self._upload_id(),
+            f"{_UPLOAD_ID} AS upload_id",
             f"{self._object_name('_metadata.file_path')} AS object_name",
             "TIMESTAMP_NTZ'1970-01-01' + make_dt_interval(0, 0, 0, unix_millis(modificationTime) * 0.001) AS uploaded_at",
             "length AS size_bytes",
@@ -71,11 +74,10 @@ class LandingFolder:
 
     def read(self, uploads: DataFrame, parse: LineParser, scratch: Scratch) -> DataFrame:
         text = self._reader().text(self._path, lineSep="\n")
-        object_name = self._object_name("_metadata.file_path")
 
         def scan(which_files: str) -> DataFrame:
             lines = text.where(which_files).selectExpr(
-                self._upload_id(),
+                f"{_UPLOAD_ID} AS upload_id",
                 "_metadata.file_block_start AS _split",
                 "monotonically_increasing_id() AS _serial",
                 r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
@@ -84,9 +86,9 @@ class LandingFolder:
 
         nothing = scan("false")
         path = scratch.new_path()
-        names = (row.object_name for row in uploads.select("object_name").toLocalIterator())
-        for chunk in batched(names, FILES_PER_SCAN):
-            scan(one_of(object_name, chunk)).write.mode("append").parquet(path)
+        upload_ids = (row.upload_id for row in uploads.select("upload_id").toLocalIterator(prefetchPartitions=True))
+        for chunk in batched(upload_ids, FILES_PER_SCAN):
+            scan(one_of(_UPLOAD_ID, chunk)).write.mode("append").parquet(path)
         written = Location(self._spark, path).exists()
         return _number_lines(self._spark.read.schema(nothing.schema).parquet(path) if written else nothing, scratch)
 
@@ -97,10 +99,6 @@ class LandingFolder:
         path = f"url_decode(replace(regexp_replace({uri}, '^[^:]+:(//[^/]*)?', ''), '+', '%2B'))"
         return f"substr({path}, {len(Location(self._spark, self._path).folder_path()) + 2})"
 
-    @staticmethod
-    def _upload_id() -> str:
-        return "xxhash64(_metadata.file_path, _metadata.file_modification_time, _metadata.file_size) AS upload_id"
-
 
 def _number_lines(rows: DataFrame, scratch: Scratch) -> DataFrame:
     """Replace ``_split`` and ``_serial`` by ``line_no``.

@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from quayside.functions.conversions import SPARK_TYPES
 from quayside.functions.json_values import member_integer, member_number, strict_json
 from quayside.functions.quoting import quote
 
@@ -25,7 +27,10 @@ LAYOUT = {
 COLUMNS = tuple(LAYOUT)
 VALUE_COLUMNS = COLUMNS[1:]
 
-# The metadata members that flattening turns into columns.
+# The same columns as the stored table names and types them.
+TABLE_COLUMNS = {name.upper(): SPARK_TYPES[column_type] for name, column_type in LAYOUT.items()}
+
+# The metadata members that flattening turns into columns, with the SQL that reads each.
 MEMBERS = {
     "user_id": member_integer(METADATA, "$.user_id"),
     "session_duration": member_integer(METADATA, "$.session_duration"),
@@ -46,15 +51,10 @@ def flatten(events: DataFrame, columns: Iterable[str] = FLAT_COLUMNS) -> DataFra
 
 def parse_metadata(events: DataFrame) -> DataFrame:
     """Events that hold their metadata as JSON text, with a VARIANT in its place."""
-    parsed = f"{strict_json(METADATA)} AS {METADATA}"
-    return events.selectExpr(*(parsed if name == METADATA else quote(name) for name in events.columns))
+    return events.withColumn(METADATA, F.expr(strict_json(METADATA)))
 
 
 def print_json(rows: DataFrame) -> DataFrame:
     """The rows with every VARIANT column as JSON text, for people and tools outside Spark."""
-    return rows.selectExpr(
-        *(
-            f"to_json({quote(name)}) AS {quote(name)}" if sql_type == "variant" else quote(name)
-            for name, sql_type in rows.dtypes
-        )
-    )
+    variants = [name for name, sql_type in rows.dtypes if sql_type == "variant"]
+    return rows.withColumns({name: F.to_json(quote(name)) for name in variants})

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 class Location:
@@ -20,7 +19,7 @@ class Location:
         return self._files.makeQualified(self._path).toString()
 
     def folder_path(self) -> str:
-        """The absolute path, without scheme and host, of this folder or the one holding this file."""
+        """The absolute path, without scheme and host, of this folder or of this file's folder."""
         path = self._files.makeQualified(self._path)
         return (path.getParent() if self.is_file() else path).toUri().getPath().rstrip("/")
 
@@ -35,10 +34,14 @@ class Location:
         return self._files.getContentSummary(self._path).getLength()
 
     def children(self) -> list[str]:
+        """The names in this folder. A missing folder has none."""
         if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:
@@ -54,7 +57,10 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        return draft.move_to(self)
+        created = draft.move_to(self)
+        if not created:
+            self._files.delete(draft._path, False)
+        return created
 
     def move_to(self, target: Location) -> bool:
         """Rename within one file system. False if the target exists; it is never replaced."""
@@ -72,11 +78,12 @@ class OwnFolder(Location):
         self._files.delete(self._path, True)
 
 
-def write_parquet(rows: DataFrame, path: str, **measures: str) -> dict:
-    """Write a new folder, and return SQL aggregates measured while the rows went by."""
+def write_parquet(rows: DataFrame, path: str, **measures: Column) -> dict:
+    """Write a new folder, and return aggregates that were measured while the rows went by."""
     if not measures:
         rows.write.parquet(path)
         return {}
     seen = Observation()
-    rows.observe(seen, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items())).write.parquet(path)
+    named = [measure.alias(name) for name, measure in measures.items()]
+    rows.observe(seen, *named).write.parquet(path)
     return seen.get

@@ -1,5 +1,5 @@
 """Scalar expressions, all made of Spark's built-in functions.
 
-Each function takes SQL text and returns SQL text. A stored view can only hold text, so this
-lets jobs and views share one definition of every conversion.
+The readers of CSV fields, numbers, dates and JSON take SQL text and return SQL text. A stored
+view can only hold text, so this lets jobs and views share one definition of every conversion.
 """

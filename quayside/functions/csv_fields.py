@@ -44,3 +44,8 @@ def field_value(raw: str, null_words: Sequence[str] = NULL_WORDS) -> str:
         WHEN {one_of(raw, spellings)} THEN NULL
         WHEN startswith({raw}, '"') THEN replace(substr({raw}, 2, length({raw}) - 2), '""', '"')
         ELSE {raw} END"""
+
+
+def header_names(fields: str) -> str:
+    """The ``raw_fields`` of a header without their quoting. No name is null, not even ``NULL``."""
+    return f"transform({fields}, raw -> coalesce({field_value('raw', [''])}, ''))"

@@ -1,19 +1,33 @@
-"""Money and durations as decimals, whose sums do not depend on the order of the rows."""
+"""Measures for aggregates whose results must not depend on the order of the rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Amounts from here on would overflow a decimal sum. They have no fraction, and add up as doubles.
-_OVERSIZED = "1e24"
+OVERSIZED_AMOUNT = 1e24
+
+# 2^14 registers give a distinct count a standard error below 1%.
+SKETCH_PRECISION = 14
+
+
+def money(amount: str) -> Column:
+    """A column of amounts rounded half away from zero to two decimals; 0 where :func:`oversized`."""
+    fitting = F.when(F.abs(amount) >= OVERSIZED_AMOUNT, 0.0).otherwise(F.col(amount))
+    return fitting.cast("decimal(28, 2)")
 
 
-def money(amount: str) -> str:
-    """An amount rounded half away from zero to two decimals; 0 if it is :func:`oversized`."""
-    return f"CAST(IF(abs({amount}) >= {_OVERSIZED}, 0D, {amount}) AS DECIMAL(28, 2))"
+def oversized(amount: str) -> Column:
+    """What :func:`money` leaves out of a column of amounts."""
+    return F.when(F.abs(amount) >= OVERSIZED_AMOUNT, F.col(amount)).otherwise(0.0)
 
 
-def oversized(amount: str) -> str:
-    """What :func:`money` leaves out of an amount."""
-    return f"IF(abs({amount}) >= {_OVERSIZED}, {amount}, 0D)"
+def seconds_between(start: Column, end: Column) -> Column:
+    """The seconds from one zoneless time to another, as a decimal to the microsecond."""
+    return (end - start).cast("decimal(20, 6)")
 
 
-def seconds_between(start: str, end: str) -> str:
-    """The seconds from one zoneless time to another, to the microsecond."""
-    return f"CAST({end} - {start} AS DECIMAL(20, 6))"
+def distinct_sketch(values: str) -> Column:
+    """A fixed-size, mergeable summary from which a column's distinct values can be estimated."""
+    return F.hll_sketch_agg(values, SKETCH_PRECISION)

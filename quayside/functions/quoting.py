@@ -18,6 +18,10 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def qualified(namespace: str, name: str) -> str:
+    return f"{quote(namespace)}.{quote(name)}"
+
+
 def literal(value: str | int | date | datetime | None) -> str:
     """A constant. Times are written without a zone, so the session's zone cannot shift them."""
     if value is None:

@@ -82,8 +82,8 @@ def expand(sql: str, text_columns: Collection[str] = (), qualifier: str | None =
         return _requote(found)
 
     dropped = _COMMENT + (rf"|\b{re.escape(qualifier)}" if qualifier else "")
-    sql = re.sub(rf"({_QUOTED.pattern})|{dropped}", lambda found: found[1] or " ", sql, flags=_FLAGS)
-    return _SHORTHAND.sub(substitute, sql)
+    quoted_or_dropped = re.compile(rf"({_QUOTED.pattern})|{dropped}", _FLAGS)
+    return _SHORTHAND.sub(substitute, quoted_or_dropped.sub(lambda found: found[1] or " ", sql))
 
 
 def without_texts(sql: str) -> str:
@@ -93,7 +93,10 @@ def without_texts(sql: str) -> str:
 
 def _requote(found: re.Match) -> str:
     text = found[0]
-    return quote(text[1:-1].replace('""', '"')) if text.startswith('"') else text
+    if text.startswith('"'):
+        return quote(text[1:-1].replace('""', '"'))
+    # Spark would replace ${...} by the value of a setting, even inside quotes.
+    return text.replace("${", r"$\{")
 
 
 def _spark_type(written: str) -> str:

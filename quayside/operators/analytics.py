@@ -1,111 +1,136 @@
-"""Business figures over flattened events."""
+"""Business figures over typed events."""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.measures import money, oversized
-from quayside.operators.feed_checks import SKETCH_PRECISION
+from quayside import events
+from quayside.functions.measures import distinct_sketch, money, oversized
+from quayside.operators.scaling import computed_once
 
 GROUP = ["country", "event_type"]
 _ADDITIVE = ("n_events", "n_amounts", "exact_amount", "oversized_amount")
 
 
-def daily_country_summary(flat: DataFrame) -> DataFrame:
+def daily_country_summary(rows: DataFrame) -> DataFrame:
     """Per day and country: events, signups, purchases, users, revenue and mean session length."""
-    return flat.groupBy("event_date", "country").agg(
-        F.expr("count(*) AS n_events"),
-        F.expr("count_if(event_type = 'signup') AS n_signups"),
-        F.expr("count_if(event_type = 'purchase') AS n_purchases"),
-        F.expr("count(DISTINCT user_id) AS n_users"),
-        F.expr("sum(IF(event_type = 'purchase', amount, NULL)) AS revenue"),
-        F.expr("avg(IF(event_type = 'signup', session_duration, NULL)) AS avg_session_duration"),
+    is_signup, is_purchase = _is_type("signup"), _is_type("purchase")
+    return (
+        _with_members(rows, "user_id", "session_duration", "amount")
+        .groupBy("event_date", "country")
+        .agg(
+            F.count("*").alias("n_events"),
+            F.count_if(is_signup).alias("n_signups"),
+            F.count_if(is_purchase).alias("n_purchases"),
+            F.count_distinct("user_id").alias("n_users"),
+            F.sum(F.when(is_purchase, F.col("amount"))).alias("revenue"),
+            F.avg(F.when(is_signup, F.col("session_duration"))).alias("avg_session_duration"),
+        )
     )
 
 
-def signup_conversion(flat: DataFrame, within_days: int = 7) -> DataFrame:
+def signup_conversion(rows: DataFrame, within_days: int = 7) -> DataFrame:
     """Per day of first signup, the users and how many of them bought within the following days.
 
-    Events are first reduced to one row per user and day, so the calendar bounds what even the
-    busiest user brings into the window.
+    Events are first reduced to one row per user, day and type, so the calendar bounds what even
+    the busiest user brings into the window.
     """
     days = (
-        flat.where("event_type IN ('signup', 'purchase') AND event_date IS NOT NULL")
-        .groupBy("user_id", "event_date")
-        .agg(F.expr("any(event_type = 'signup') AS signed_up"), F.expr("any(event_type = 'purchase') AS bought"))
+        _with_members(rows.where(_is_type("signup") | _is_type("purchase")), "user_id")
+        .select("user_id", "event_date", "event_type")
+        .dropna()
+        .distinct()
     )
-    first_signup = "min(IF(signed_up AND user_id IS NOT NULL, event_date, NULL)) OVER (PARTITION BY user_id)"
+    first_signup = F.min(F.when(_is_type("signup"), F.col("event_date")))
+    in_time = F.datediff("event_date", "signup_date").between(0, within_days)
     return (
-        days.selectExpr("*", f"{first_signup} AS signup_date")
+        days.withColumn("signup_date", first_signup.over(Window.partitionBy("user_id")))
         .where("signup_date IS NOT NULL")
         .groupBy("user_id", "signup_date")
-        .agg(F.expr(f"any(bought AND datediff(event_date, signup_date) BETWEEN 0 AND {within_days}) AS converted"))
+        .agg(F.bool_or(_is_type("purchase") & in_time).alias("converted"))
         .groupBy("signup_date")
-        .agg(F.expr("count(*) AS n_users"), F.expr("count_if(converted) AS n_converted"))
-        .selectExpr("*", "n_converted / n_users AS conversion_rate")
+        .agg(F.count("*").alias("n_users"), F.count_if("converted").alias("n_converted"))
+        .withColumn("conversion_rate", F.col("n_converted") / F.col("n_users"))
     )
 
 
-def top_spenders(flat: DataFrame, per_country: int = 10) -> DataFrame:
+def top_spenders(rows: DataFrame, per_country: int = 10) -> DataFrame:
     """The users with the highest purchase total in each country.
 
     Spark applies the rank limit before the shuffle too, so a large country stays spread out.
     """
     totals = (
-        flat.where("event_type = 'purchase' AND country IS NOT NULL")
+        _with_members(rows.where(_is_type("purchase")), "user_id", "amount")
+        .dropna(subset=["country", "user_id", "amount"])
         .groupBy("country", "user_id")
         .agg(
-            F.expr("IF(user_id IS NULL, 0, count(amount)) AS n_purchases"),
-            F.expr(f"sum({money('amount')}) AS exact"),
-            F.expr(f"sum({oversized('amount')}) AS oversized"),
+            F.count("*").alias("n_purchases"),
+            F.sum(money("amount")).alias("exact"),
+            F.sum(oversized("amount")).alias("oversized"),
         )
-        .where("n_purchases > 0")
     )
-    rank = "row_number() OVER (PARTITION BY country ORDER BY oversized DESC, exact DESC, user_id)"
-    ranked = totals.selectExpr("country", f"{rank} AS spend_rank", "user_id", "n_purchases", "exact + oversized AS total_amount")
-    return ranked.where(f"spend_rank <= {per_country}")
+    ranking = Window.partitionBy("country").orderBy(F.desc("oversized"), F.desc("exact"), "user_id")
+    return totals.select(
+        "country",
+        F.row_number().over(ranking).alias("spend_rank"),
+        "user_id",
+        "n_purchases",
+        (F.col("exact") + F.col("oversized")).alias("total_amount"),
+    ).where(F.col("spend_rank") <= per_country)
 
 
-def distinct_users(flat: DataFrame) -> DataFrame:
+def distinct_users(rows: DataFrame) -> DataFrame:
     """Estimate the users per country and month, per country, per month and overall.
 
     Events are sketched once at the finest level; the coarser levels are unions of those sketches.
     """
-    finest = (
-        flat.where("event_date IS NOT NULL")
-        .groupBy("country", F.trunc("event_date", "month").alias("month"))
-        .agg(F.count("user_id").alias("n_events"), F.hll_sketch_agg("user_id", SKETCH_PRECISION).alias("users"))
-    )
+    levels = F.lit(["country_month", "country", "month", "all"])
     return (
-        finest.where("n_events > 0")
+        _with_members(rows.where("event_date IS NOT NULL"), "user_id")
+        .where("user_id IS NOT NULL")
+        .groupBy("country", F.trunc("event_date", "month").alias("month"))
+        .agg(F.count("*").alias("n_events"), distinct_sketch("user_id").alias("users"))
         .cube("country", "month")
         .agg(
-            F.expr("array('country_month', 'country', 'month', 'all')[int(grouping_id())] AS level"),
-            F.expr("sum(n_events) AS n_events"),
-            F.expr("hll_sketch_estimate(hll_union_agg(users)) AS approx_users"),
+            levels[F.grouping_id().cast("int")].alias("level"),
+            F.sum("n_events").alias("n_events"),
+            F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users"),
         )
         .select("level", "country", "month", "n_events", "approx_users")
     )
 
 
-def contributions(flat: DataFrame, sign: int = 1) -> DataFrame:
-    """What each event adds to the totals of its group or, with sign -1, takes from them."""
-    return flat.selectExpr(
+def contributions(rows: DataFrame, weight: Column) -> DataFrame:
+    """What each event adds to the totals of its group if it counts ``weight`` times, or minus once."""
+    return _with_members(rows.withColumn("weight", weight.cast("bigint")), "amount").select(
         *GROUP,
-        f"{sign}L AS n_events",
-        f"IF(amount IS NULL, 0, {sign}L) AS n_amounts",
-        f"{money(f'{sign} * amount')} AS exact_amount",
-        f"{oversized(f'{sign} * amount')} AS oversized_amount",
+        F.col("weight").alias("n_events"),
+        F.when(F.isnull("amount"), 0).otherwise(F.col("weight")).alias("n_amounts"),
+        (money("amount") * F.col("weight")).alias("exact_amount"),
+        (oversized("amount") * F.col("weight")).alias("oversized_amount"),
     )
 
 
 def group_totals(*parts: DataFrame) -> DataFrame:
-    """Add up earlier totals and :func:`contributions`. A group that has lost all events disappears."""
-    rows = reduce(DataFrame.unionByName, (part.select(*GROUP, *_ADDITIVE) for part in parts))
-    totals = rows.groupBy(*GROUP).agg(*(F.sum(name).alias(name) for name in _ADDITIVE))
-    return totals.where("n_events > 0").selectExpr(
-        "*", "IF(n_amounts > 0, exact_amount + oversized_amount, NULL) AS total_amount"
+    """Add up earlier totals and :func:`contributions`. A group without events left disappears."""
+    total_amount = F.col("exact_amount") + F.col("oversized_amount")
+    return (
+        reduce(DataFrame.unionByName, (part.select(*GROUP, *_ADDITIVE) for part in parts))
+        .groupBy(*GROUP)
+        .agg(*(F.sum(name).alias(name) for name in _ADDITIVE))
+        .where("n_events > 0")
+        .withColumn("total_amount", F.when(F.col("n_amounts") > 0, total_amount))
     )
+
+
+def _is_type(event_type: str) -> Column:
+    return F.col("event_type") == event_type
+
+
+def _with_members(rows: DataFrame, *names: str) -> DataFrame:
+    """Add flattened metadata members in such a way that filters on them do not parse JSON again."""
+    members = f"struct({', '.join(events.select_list(names))})"
+    return computed_once(rows, "members", members).select("*", "members.*")

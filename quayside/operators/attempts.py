@@ -1,69 +1,85 @@
 """The outcome of each file in a batch, as if the files had been loaded one at a time.
 
 All files of a batch go into one merge. That gives the same table as merging them in turn, and
-what each turn would have reported follows from the order of the files.
+what each turn would have reported follows from the order of the files. Uploads come with the
+columns of :func:`~quayside.operators.scaling.in_order`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.scaling import running_totals, splittable
-from quayside.operators.staging import IS_STAGED, is_unreadable
-from quayside.storage.scratch import Scratch
+from quayside.operators import merge
+from quayside.operators.scaling import RANGE, TURN, running_totals, splittable
+from quayside.operators.staging import IS_REJECTED, IS_STAGED, is_unreadable
+
+IS_SUCCESS = "status = 'success'"
 
 
-def judge_uploads(uploads: DataFrame, parsed: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``turn``, ``rows_staged``, ``status`` and ``error`` to each upload.
+def judge_uploads(uploads: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Add ``rows_staged``, ``rows_rejected``, ``status`` and ``error`` to each upload.
 
-    A file fails if it has no lines at all or if one of its staged ids is unreadable.
+    A file fails if it has no lines at all, is damaged, or stages an unreadable id.
     """
+    is_staged = F.expr(IS_STAGED)
     contents = parsed.groupBy("upload_id").agg(
-        F.expr(f"count_if({IS_STAGED}) AS staged"),
-        F.expr(f"min(IF({IS_STAGED} AND {is_unreadable()}, line_no, NULL)) AS first_bad_line"),
+        F.count_if(is_staged).alias("rows_staged"),
+        F.count_if(F.expr(IS_REJECTED)).alias("rows_rejected"),
+        F.min(F.when(is_staged & is_unreadable(), F.col("line_no"))).alias("first_bad_line"),
+        F.bool_or(F.isnotnull("damage")).alias("is_damaged"),
+    )
+    error = (
+        F.when(F.isnull("rows_staged"), "the file is empty")
+        .when(F.col("is_damaged"), "the file cannot be decompressed or decoded")
+        .otherwise(F.concat(F.lit("unreadable id in line "), "first_bad_line"))
     )
-    return uploads.join(contents, "upload_id", "left").selectExpr(
-        "upload_id",
-        "object_name",
-        f"struct({', '.join(order)}) AS turn",
-        "coalesce(staged, 0) AS rows_staged",
-        "IF(staged IS NULL, 'the file is empty', concat('unreadable id in line ', first_bad_line)) AS error",
-        "IF(error IS NULL, 'success', 'error') AS status",
+    return (
+        uploads.select("upload_id", "object_name", TURN, RANGE)
+        .join(contents, "upload_id", "left")
+        .withColumns({"status": F.when(error.isNull(), "success").otherwise("error"), "error": error})
+        .fillna(0, ["rows_staged", "rows_rejected"])
+        .drop("first_bad_line", "is_damaged")
     )
 
 
 def until_first_success(attempts: DataFrame) -> DataFrame:
     """Leave out the uploads of a name that come after its first successful one."""
-    loaded = attempts.where("status = 'success'").groupBy("object_name").agg(F.min("turn").alias("loaded_in"))
-    kept = attempts.join(splittable(loaded), "object_name", "left").where("loaded_in IS NULL OR turn <= loaded_in")
-    return kept.drop("loaded_in")
+    loaded = attempts.where(IS_SUCCESS).groupBy("object_name").agg(F.min(TURN).alias("loaded_in"))
+    return (
+        attempts.join(splittable(loaded), "object_name", "left")
+        .where(F.isnull("loaded_in") | (F.col(TURN) <= F.col("loaded_in")))
+        .drop("loaded_in")
+    )
 
 
 def file_results(
-    attempts: DataFrame, sent: DataFrame, matched: DataFrame, rows_before: int, scratch: Scratch
+    attempts: DataFrame, n_ranges: int, sent: DataFrame, changes: DataFrame, rows_before: int
 ) -> DataFrame:
-    """Add to each attempt the rows it ``inserted`` and ``updated``, and the ``total_rows`` after it.
+    """Add the rows that each attempt ``inserted`` and ``updated``, and the ``total_rows`` after it.
 
-    ``sent`` has ``upload_id``, ``turn`` and ``id`` of the accepted rows, and ``matched`` the ``id``
-    of each table row that one of them matches. A new id is inserted by the first file that has
-    it, and every later file updates that one row.
+    ``sent`` has the turn and ``id`` of the accepted rows, and ``changes`` is what they resolve to
+    when ordered by turn. A new id is inserted by the first file that has it, and every later file
+    updates that one row.
     """
-    held = splittable(matched.groupBy("id").agg(F.count("*").alias("n_held")))
-    ids = sent.groupBy("upload_id", "turn", "id").agg(F.count("*").alias("n_sent")).join(held, "id", "left")
-    touches = ids.selectExpr(
-        "upload_id", "IF(id IS NULL, n_sent, 0) AS inserted", "IF(id IS NULL, 0, coalesce(n_held, 1)) AS updated"
+    inserted = merge.inserts(changes).select(
+        F.col(merge.FIRST_SENT).alias(TURN), F.lit(1).alias("inserted")
+    )
+    updated = (
+        sent.select(TURN, "id")
+        .distinct()
+        .join(changes.select("id", merge.MATCHES, merge.FIRST_SENT), "id")
+        .where((F.col(merge.MATCHES) > 0) | (F.col(TURN) > F.col(merge.FIRST_SENT)))
+        .select(TURN, F.greatest(merge.MATCHES, F.lit(1)).alias("updated"))
+    )
+    counts = (
+        inserted.unionByName(updated, allowMissingColumns=True)
+        .groupBy(TURN)
+        .agg(F.sum("inserted").alias("inserted"), F.sum("updated").alias("updated"))
     )
-    first_touches = (
-        ids.where("id IS NOT NULL AND n_held IS NULL")
-        .groupBy("id")
-        .agg(F.min_by("upload_id", "turn").alias("upload_id"))
-        .selectExpr("upload_id", "1L AS inserted", "-1L AS updated")
+    results = attempts.join(counts, TURN, "left").fillna(0, ["inserted", "updated"])
+    return (
+        running_totals(results, n_ranges, {"grown_by": F.col("inserted")})
+        .withColumn("total_rows", F.col("grown_by") + rows_before)
+        .drop(TURN, RANGE, "grown_by")
     )
-    counts = touches.unionByName(first_touches).groupBy("upload_id")
-    counts = counts.agg(F.sum("inserted").alias("inserted"), F.sum("updated").alias("updated"))
-    results = attempts.join(counts, "upload_id", "left").fillna(0, ["inserted", "updated"])
-    grown = running_totals(results, ["turn"], {"grown_by": "inserted"}, scratch)
-    return grown.selectExpr("* EXCEPT (turn, grown_by)", f"{rows_before} + grown_by AS total_rows")

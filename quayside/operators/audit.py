@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.quoting import literal
-from quayside.operators.scaling import running_totals, splittable
-from quayside.storage.scratch import Scratch
+from quayside.operators.scaling import in_order, running_totals, splittable
+from quayside.scratch import Scratch
+
+QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
 # A quantile's rank is off by at most the number of rows divided by this.
 QUANTILE_ACCURACY = 2000
@@ -17,54 +19,65 @@ QUANTILE_ACCURACY = 2000
 
 def recent_statements(history: DataFrame, tag: str, limit: int = 10) -> DataFrame:
     """The latest statements with this tag, and how many seconds each took."""
-    tagged = history.where(f"query_tag = {literal(tag)}")
-    latest = tagged.orderBy(F.desc("start_time"), F.desc("query_id")).limit(limit)
-    return latest.selectExpr("query_id", "query_text", "start_time", "total_elapsed_time / 1000 AS seconds")
+    seconds = (F.col("total_elapsed_time") / 1000).alias("seconds")
+    return (
+        _tagged(history, tag)
+        .orderBy(F.desc("start_time"), F.desc("query_id"))
+        .limit(limit)
+        .select("query_id", "query_text", "start_time", seconds)
+    )
 
 
 def recent_cost(history: DataFrame, tag: str, now: datetime, days: int = 7) -> DataFrame:
-    """The statements with this tag in the last days, and their total minutes. No row if there are none."""
+    """The statements with this tag in the last days and their minutes; no row if there are none."""
+    minutes = F.sum("total_elapsed_time").cast("decimal(20, 0)") / 60_000
     return (
-        history.where(f"query_tag = {literal(tag)} AND start_time > {literal(now - timedelta(days=days))}")
+        _tagged(history, tag)
+        .where(f"start_time > {literal(now - timedelta(days=days))}")
         .groupBy("query_tag")
         .agg(
-            F.expr("count(*) AS query_count"),
-            F.expr("double(round(sum(total_elapsed_time) / 60000.0, 2)) AS total_minutes"),
+            F.count("*").alias("query_count"),
+            F.round(minutes, 2).cast("double").alias("total_minutes"),
         )
     )
 
 
 def cost_by_statement(history: DataFrame) -> DataFrame:
     """Time per day, tag and first word of the statement, with its share of the whole day."""
-    first_word = r"regexp_extract(query_text, '^\\s*([A-Za-z]+)', 1)"
-    words = history.selectExpr("*", f"upper({first_word}) AS word")
-    costs = words.groupBy(
-        F.expr("date(start_time) AS day"), "query_tag", F.expr("IF(word <> '', word, 'OTHER') AS statement")
-    ).agg(
+    history = history.withColumn("day", F.col("start_time").cast("date"))
+    first_word = F.upper(F.regexp_extract("query_text", r"^\s*([A-Za-z]+)", 1))
+    statement = F.when(first_word != "", first_word).otherwise("OTHER").alias("statement")
+    costs = history.groupBy("day", "query_tag", statement).agg(
         F.count("*").alias("query_count"),
         F.sum("total_elapsed_time").alias("total_ms"),
         F.max("total_elapsed_time").alias("max_ms"),
     )
-    days = history.groupBy(F.expr("date(start_time) AS day")).agg(F.sum("total_elapsed_time").alias("day_ms"))
-    return costs.join(splittable(days), "day").selectExpr(*costs.columns, "try_divide(total_ms, day_ms) AS day_share")
+    days = history.groupBy("day").agg(F.sum("total_elapsed_time").alias("day_ms"))
+    day_share = F.try_divide("total_ms", "day_ms").alias("day_share")
+    return costs.join(splittable(days), "day").select(*costs.columns, day_share)
 
 
 def hourly_cost(history: DataFrame) -> DataFrame:
     """Statements and time per tag and starting hour. The history may be a stream."""
-    hour = "make_timestamp_ntz(year(start_time), month(start_time), day(start_time), hour(start_time), 0, 0)"
-    return history.groupBy(F.expr(f"{hour} AS hour_start"), "query_tag").agg(
+    # date_trunc would pass through the session's zone, where some hours do not exist.
+    midnight = F.col("start_time").cast("date").cast("timestamp_ntz")
+    hour_start = F.timestamp_add("HOUR", F.hour("start_time"), midnight).alias("hour_start")
+    return history.groupBy(hour_start, "query_tag").agg(
         F.count("*").alias("query_count"), F.sum("total_elapsed_time").alias("total_ms")
     )
 
 
 def time_quantiles(history: DataFrame) -> DataFrame:
     """Estimate the median and the tail of the run times per tag, from mergeable summaries."""
-    quantiles = f"percentile_approx(total_elapsed_time, array(0.5, 0.95, 0.99), {QUANTILE_ACCURACY})"
+    shares = list(QUANTILES.values())
+    estimates = F.percentile_approx("total_elapsed_time", shares, QUANTILE_ACCURACY)
     return (
         history.where("total_elapsed_time IS NOT NULL")
         .groupBy("query_tag")
-        .agg(F.count("*").alias("query_count"), F.expr(f"{quantiles} AS ms"))
-        .selectExpr("query_tag", "query_count", "ms[0] AS p50_ms", "ms[1] AS p95_ms", "ms[2] AS p99_ms")
+        .agg(
+            F.count("*").alias("query_count"),
+            *(estimates[index].alias(name) for index, name in enumerate(QUANTILES)),
+        )
     )
 
 
@@ -72,25 +85,37 @@ def cost_per_run(runs: DataFrame, history: DataFrame, tag: str, scratch: Scratch
     """The tagged statements that started during each run, ends included, and their time.
 
     Overlapping runs would make a range join quadratic. Instead, statements and the two ends of
-    each run are put on one time line: a run's cost is the running total at its end minus that at
-    its start.
+    each run are put on one time line: a run's cost is the running total at its end (``side`` 1)
+    minus that at its start (``side`` -1).
     """
     statements = (
-        history.where(f"query_tag = {literal(tag)}")
+        _tagged(history, tag)
         .groupBy(F.col("start_time").alias("time"))
-        .agg(F.lit(0).alias("side"), F.count("*").alias("n"), F.sum("total_elapsed_time").alias("ms"))
+        .agg(F.count("*").alias("n"), F.sum("total_elapsed_time").alias("ms"))
+        .withColumn("side", F.lit(0))
     )
     ends = runs.selectExpr(
         "upload_id",
         "file",
         "status",
-        "int(started_at <= completed_at) AS counts",
+        "started_at <= completed_at AS has_span",
         "stack(2, started_at, -1, completed_at, 1) AS (time, side)",
     )
-    time_line = ends.unionByName(statements, allowMissingColumns=True)
+    points = ends.unionByName(statements, allowMissingColumns=True)
+    time_line = in_order(points, ["time", "side", "upload_id"], scratch)
+
+    sign = F.when(F.col("has_span"), F.col("side")).otherwise(0)
+    totals = {"n_so_far": F.col("n"), "ms_so_far": F.col("ms")}
     return (
-        running_totals(time_line, ["time", "side", "upload_id"], {"n_so_far": "n", "ms_so_far": "ms"}, scratch)
+        running_totals(time_line.rows, time_line.n_ranges, totals)
         .where("side <> 0")
         .groupBy("upload_id", "file", "status")
-        .agg(F.expr("sum(counts * side * n_so_far) AS query_count"), F.expr("sum(counts * side * ms_so_far) AS total_ms"))
+        .agg(
+            F.sum(sign * F.col("n_so_far")).alias("query_count"),
+            F.sum(sign * F.col("ms_so_far")).alias("total_ms"),
+        )
     )
+
+
+def _tagged(history: DataFrame, tag: str) -> DataFrame:
+    return history.where(F.col("query_tag") == tag)

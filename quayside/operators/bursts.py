@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.measures import seconds_between
@@ -11,22 +11,27 @@ GAP_SECONDS = 300
 MIN_ERRORS = 3
 
 
-def failure_bursts(failures: DataFrame, gap_seconds: int = GAP_SECONDS, min_errors: int = MIN_ERRORS) -> DataFrame:
-    """The runs of failures of a ``file`` whose ``started_at`` follow each other within the gap.
+def failure_bursts(
+    failures: DataFrame, gap_seconds: int = GAP_SECONDS, min_errors: int = MIN_ERRORS
+) -> DataFrame:
+    """The series of failures of a ``file`` whose ``started_at`` follow each other within the gap.
 
     Failures in one time slot of the gap's length always belong together, so each slot is reduced
     to one row first. The window over a file's slots is then bounded by time, not by its failures.
     """
-    since_epoch = seconds_between("TIMESTAMP_NTZ'1970-01-01'", "started_at")
-    slots = failures.groupBy("file", F.expr(f"floor(floor({since_epoch}) / {gap_seconds}) AS slot")).agg(
-        F.min("started_at").alias("first"), F.max("started_at").alias("last"), F.count("*").alias("n")
+    since_epoch = seconds_between(F.expr("TIMESTAMP_NTZ'1970-01-01'"), F.col("started_at"))
+    slot = F.floor(F.floor(since_epoch) / gap_seconds).alias("slot")
+    slots = failures.groupBy("file", slot).agg(
+        F.min("started_at").alias("first_at"),
+        F.max("started_at").alias("last_at"),
+        F.count("*").alias("n_errors"),
     )
-    in_order = "(PARTITION BY file ORDER BY slot)"
-    pause = seconds_between(f"lag(last) OVER {in_order}", "first")
+    by_time = Window.partitionBy("file").orderBy("slot")
+    pause = seconds_between(F.lag("last_at").over(by_time), F.col("first_at"))
     return (
-        slots.selectExpr("*", f"IF({pause} < {gap_seconds}, NULL, first) AS opens_at")
-        .selectExpr("*", f"max(opens_at) OVER {in_order} AS burst_start")
+        slots.withColumn("opens_at", F.when(pause < gap_seconds, None).otherwise(F.col("first_at")))
+        .withColumn("burst_start", F.max("opens_at").over(by_time))
         .groupBy("file", "burst_start")
-        .agg(F.max("last").alias("burst_end"), F.sum("n").alias("n_errors"))
-        .where(f"n_errors >= {min_errors}")
+        .agg(F.max("last_at").alias("burst_end"), F.sum("n_errors").alias("n_errors"))
+        .where(F.col("n_errors") >= min_errors)
     )

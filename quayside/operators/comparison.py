@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quayside import events
 from quayside.functions.json_values import canonical_json
 
 
-def with_values(rows: DataFrame, name: str = "value", prefix: str = "") -> DataFrame:
-    """Add a struct of the non-key columns that can be compared, which a VARIANT cannot."""
-    plain = ", ".join(f"{prefix}{column} AS {column}" for column in events.VALUE_COLUMNS[:-1])
-    printed = rows.selectExpr("*", f"to_json({prefix}{events.METADATA}) AS _json")
-    return printed.selectExpr(
-        "* EXCEPT (_json)", f"struct({plain}, {canonical_json('_json')} AS {events.METADATA}) AS {name}"
-    )
+def comparable(rows: DataFrame) -> DataFrame:
+    """The rows with each VARIANT, which cannot be compared, as text that is equal if values are."""
+    variants = [name for name, sql_type in rows.dtypes if sql_type == "variant"]
+    respelled = {name: F.expr(canonical_json(name)) for name in variants}
+    return events.print_json(rows).withColumns(respelled)
 
 
 def with_fingerprint(rows: DataFrame) -> DataFrame:
-    """Add the SHA-256 of the non-key columns, which is cheaper to shuffle than they are."""
-    return with_values(rows).selectExpr("* EXCEPT (value)", "unhex(sha2(to_json(value), 256)) AS fingerprint")
+    """Add the SHA-256 of an event's non-key columns, which is cheaper to shuffle than they are."""
+    metadata = F.expr(canonical_json("json_text")).alias(events.METADATA)
+    values = F.to_json(F.struct(*events.VALUE_COLUMNS[:-1], metadata))
+    return (
+        rows.withColumn("json_text", F.to_json(events.METADATA))
+        .withColumn("fingerprint", F.unhex(F.sha2(values, 256)))
+        .drop("json_text")
+    )

@@ -1,12 +1,12 @@
-"""Group the loads that touch the same ids. Separate groups can be merged or replayed independently."""
+"""Group the loads that touch the same ids. Separate groups can be merged independently."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.scaling import running_totals, splittable
-from quayside.storage.scratch import Scratch
+from quayside.operators.scaling import in_order, running_totals, splittable
+from quayside.scratch import Scratch
 
 
 def conflict_groups(accepted: DataFrame, scratch: Scratch) -> DataFrame:
@@ -16,19 +16,20 @@ def conflict_groups(accepted: DataFrame, scratch: Scratch) -> DataFrame:
     linking all pairs would, with one link per row at most.
     """
     ids = scratch.store(accepted.select("id", "load_id").distinct())
-    shared = ids.groupBy("id").agg(F.min("load_id").alias("low"), F.count("*").alias("n_loads")).where("n_loads > 1")
-    links = ids.join(splittable(shared), "id").where("load_id > low").selectExpr("load_id AS high", "low").distinct()
-
+    shared_ids = (
+        ids.groupBy("id")
+        .agg(F.min("load_id").alias("low"), F.count("*").alias("n_loads"))
+        .where("n_loads > 1")
+    )
+    links = (
+        ids.join(splittable(shared_ids), "id")
+        .select(F.col("load_id").alias("high"), "low")
+        .where("high > low")
+        .distinct()
+    )
     roots = connected_components(links, scratch).withColumnRenamed("node", "load_id")
     loads = ids.select("load_id").distinct().join(roots, "load_id", "left")
-    grouped = loads.selectExpr("load_id", "coalesce(root, load_id) AS group_id")
-
-    # One group may hold nearly all loads, so places are counted across groups and then shifted.
-    placed = running_totals(grouped, ["group_id", "load_id"], {"place": "1"}, scratch)
-    groups = placed.groupBy("group_id").agg(F.count("*").alias("group_size"), F.min("place").alias("first_place"))
-    return placed.join(splittable(groups), "group_id").selectExpr(
-        "load_id", "group_id", "group_size", "place - first_place + 1 AS merge_position"
-    )
+    return _with_places(loads.withColumn("group_id", F.coalesce("root", "load_id")), scratch)
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -38,17 +39,44 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     method (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014), which needs
     only about log n passes for a chain of n nodes. It ends when every link leads to a root.
     """
+    is_unsettled = (F.col("root") < F.col("node")) & (F.col("n_links") > 1)
     while True:
         links = scratch.store(links)
-        neighbours = links.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)").groupBy("node")
         nodes, measured = scratch.store_measured(
-            neighbours.agg(F.expr("least(node, min(neighbour)) AS root"), F.expr("count(*) AS n_links")),
-            unsettled="count_if(root < node AND n_links > 1)",
+            _lowest_neighbours(links), n_unsettled=F.count_if(is_unsettled)
         )
-        if not measured["unsettled"]:
+        if not measured["n_unsettled"]:
             return nodes.select("node", "root")
+        links = _small_stars(_large_stars(links, nodes))
+
+
+def _lowest_neighbours(links: DataFrame) -> DataFrame:
+    both_ways = links.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
+    return both_ways.groupBy("node").agg(
+        F.least("node", F.min("neighbour")).alias("root"), F.count("*").alias("n_links")
+    )
+
+
+def _large_stars(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Link the higher neighbours of each node to its lowest neighbour."""
+    moved = links.join(nodes, F.col("low") == F.col("node"))
+    return moved.select("high", F.col("root").alias("low")).distinct()
+
 
-        large_stars = links.join(nodes, F.expr("low = node")).selectExpr("high", "root AS low").distinct()
-        centres = splittable(large_stars.groupBy("high").agg(F.min("low").alias("centre")))
-        small_stars = large_stars.join(centres, "high").selectExpr("IF(low = centre, high, low) AS high", "centre AS low")
-        links = small_stars.distinct()
+def _small_stars(links: DataFrame) -> DataFrame:
+    """Link each node and its lower neighbours to the lowest of them."""
+    centres = links.groupBy("high").agg(F.min("low").alias("centre"))
+    moved = links.join(splittable(centres), "high")
+    return moved.selectExpr("IF(low = centre, high, low) AS high", "centre AS low").distinct()
+
+
+def _with_places(loads: DataFrame, scratch: Scratch) -> DataFrame:
+    """One group may hold nearly all loads, so places are counted across groups and then shifted."""
+    ordered = in_order(loads, ["group_id", "load_id"], scratch)
+    placed = running_totals(ordered.rows, ordered.n_ranges, {"place": F.lit(1)})
+    groups = placed.groupBy("group_id").agg(
+        F.count("*").alias("group_size"), F.min("place").alias("first_place")
+    )
+    position = (F.col("place") - F.col("first_place") + 1).alias("merge_position")
+    joined = placed.join(splittable(groups), "group_id")
+    return joined.select("load_id", "group_id", "group_size", position)

@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.conversions import trim_white_space
-from quayside.functions.csv_fields import MISSING_WORDS, field_value
-from quayside.functions.quoting import literal, one_of, quote
+from quayside.functions.csv_fields import MISSING_WORDS, field_value, header_names
+from quayside.functions.quoting import one_of, quote
 from quayside.functions.type_tests import COUNTERS, detected_type, value_kind
-from quayside.operators.scaling import computed_once, splittable
-from quayside.operators.staging import IS_DATA_LINE, IS_HEADER, split_lines
+from quayside.operators.scaling import computed_once
+from quayside.operators.staging import IS_DATA_LINE, IS_HEADER, by_position, split_lines
 from quayside.session import local_frame
 
 FILE = ["table_name", "file_id"]
@@ -26,15 +26,13 @@ POOLED_COLUMN = ["table_name", "column_name"]
 
 def headers(lines: DataFrame) -> DataFrame:
     """The column ``names`` of each file that has a non-empty, well-quoted header."""
-    names = f"transform(fields, raw -> coalesce({field_value('raw', [''])}, '')) AS names"
-    split = split_lines(lines.where(f"{IS_HEADER} AND line <> ''"))
-    return split.where("n_fields IS NOT NULL").selectExpr(*FILE, names)
+    readable = split_lines(lines.where(IS_HEADER)).where("line <> '' AND n_fields IS NOT NULL")
+    return readable.select(*FILE, F.expr(header_names("fields")).alias("names"))
 
 
 def header_columns(lines: DataFrame) -> DataFrame:
     """One row per file and header column, with the ``width`` of the header."""
-    columns = headers(lines).selectExpr(*FILE, "size(names) AS width", "posexplode(names) AS (index, column_name)")
-    return columns.selectExpr(*FILE, "index + 1 AS position", "column_name", "width")
+    return by_position(headers(lines).withColumn("width", F.size("names")), "names", "column_name")
 
 
 def scan_cells(lines: DataFrame, file_headers: DataFrame) -> DataFrame:
@@ -42,122 +40,97 @@ def scan_cells(lines: DataFrame, file_headers: DataFrame) -> DataFrame:
 
     Short lines are padded. Lines that are badly quoted or longer than the header are skipped.
     """
-    under_header = split_lines(lines.where(IS_DATA_LINE).join(file_headers, FILE)).where("n_fields <= size(names)")
-    cells = under_header.selectExpr(*FILE, "line_no", "posexplode(arrays_zip(names, fields)) AS (index, cell)")
-    return cells.selectExpr(
+    rows = (
+        split_lines(lines.where(IS_DATA_LINE).join(file_headers, FILE))
+        .where("n_fields <= size(names)")
+        .select(*FILE, "line_no", F.arrays_zip("names", "fields").alias("cells"))
+    )
+    return by_position(rows, "cells", "cell").select(
         *FILE,
         "line_no",
-        "index + 1 AS position",
-        "cell.names AS column_name",
-        f"{field_value('cell.fields', MISSING_WORDS)} AS value",
+        "position",
+        F.col("cell.names").alias("column_name"),
+        F.expr(field_value("cell.fields", MISSING_WORDS)).alias("value"),
     )
 
 
-def count_kinds(cells: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The ``COUNTERS`` of each group of cells, from their ``value``."""
-    trimmed = cells.selectExpr(*by, f"{trim_white_space('value')} AS trimmed")
-    counters = [F.expr(f"count_if({one_of('kind', kinds)}) AS {name}") for name, kinds in COUNTERS.items()]
-    return computed_once(trimmed, "kind", value_kind("trimmed")).groupBy(*by).agg(*counters)
-
-
-def summed_counters() -> list[Column]:
-    return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in COUNTERS]
-
-
 def profile_files(lines: DataFrame) -> DataFrame:
     """The ``COUNTERS`` of every column of every file, even of a file without data.
 
     Values are counted per line width before the header is looked at. Only those counts are
     shuffled and joined to it, never the lines.
     """
-    split = split_lines(lines.where(IS_DATA_LINE)).where("n_fields IS NOT NULL")
-    cells = split.selectExpr(*FILE, "n_fields", "posexplode(fields) AS (index, raw)").selectExpr(
-        *FILE, "n_fields", "index + 1 AS position", f"{field_value('raw', MISSING_WORDS)} AS value"
+    rows = split_lines(lines.where(IS_DATA_LINE)).where("n_fields IS NOT NULL")
+    cells = by_position(rows.select(*FILE, "n_fields", "fields"), "fields", "raw")
+    values = cells.withColumn("value", F.expr(field_value("raw", MISSING_WORDS)))
+    kinds = _count_kinds(values, [*FILE, "position", "n_fields"])
+    return (
+        header_columns(lines)
+        .join(kinds, [*FILE, "position"], "left")
+        .withColumn("count", F.when(F.col("n_fields") <= F.col("width"), F.col("count")))
+        .groupBy(*FILE_COLUMN)
+        .agg(*_counters())
     )
-    counts = count_kinds(cells, [*FILE, "position", "n_fields"])
-    fitting = [f"IF(n_fields <= width, {name}, 0) AS {name}" for name in COUNTERS]
-    joined = header_columns(lines).join(counts, [*FILE, "position"], "left")
-    return joined.selectExpr(*FILE_COLUMN, *fitting).groupBy(*FILE_COLUMN).agg(*summed_counters())
+
+
+def with_type(profiles: DataFrame) -> DataFrame:
+    """Add the ``column_type`` that the ``COUNTERS`` of each row call for."""
+    return profiles.withColumn("column_type", F.expr(detected_type()))
 
 
 def detect_files(lines: DataFrame) -> DataFrame:
     """The ``column_type`` of every column of every file, judged on all of its values."""
-    return profile_files(lines).selectExpr(*FILE_COLUMN, f"{detected_type()} AS column_type")
+    return with_type(profile_files(lines)).select(*FILE_COLUMN, "column_type")
 
 
 def pool_columns(profiles: DataFrame) -> DataFrame:
     """Add up file profiles by table and upper-cased column name, and count the files."""
-    named = profiles.withColumn("column_name", F.upper("column_name"))
-    return named.groupBy(*POOLED_COLUMN).agg(F.expr("count(DISTINCT file_id) AS n_files"), *summed_counters())
+    return (
+        profiles.withColumn("column_name", F.upper("column_name"))
+        .groupBy(*POOLED_COLUMN)
+        .agg(F.count_distinct("file_id").alias("n_files"), *_sums(COUNTERS))
+    )
+
+
+def add_pools(pooled: DataFrame, more: DataFrame) -> DataFrame:
+    """Add up two results of :func:`pool_columns` that have no file in common."""
+    counters = ["n_files", *COUNTERS]
+    both = pooled.unionByName(more, allowMissingColumns=True)
+    return both.groupBy(*POOLED_COLUMN).agg(*_sums(counters))
 
 
 def detect_table(text_rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The type of each text column of one table, with the shares that decided it."""
-    stacked = ", ".join(f"{literal(name)}, {quote(name)}" for name in columns)
-    values = text_rows.selectExpr(f"stack({len(columns)}, {stacked}) AS (column_name, value)")
-    counts = count_kinds(values.where(f"NOT {one_of('value', MISSING_WORDS)}"), ["column_name"])
+    """The type of each text column of one table, with the :func:`shares` that decided it."""
+    values = text_rows.unpivot([], list(map(quote, columns)), "column_name", "value")
+    kinds = _count_kinds(values.where(f"NOT {one_of('value', MISSING_WORDS)}"), ["column_name"])
     names = local_frame(text_rows.sparkSession, [(name,) for name in columns], "column_name string")
-    return (
-        names.join(counts, "column_name", "left")
-        .fillna(0)
-        .selectExpr(
-            "column_name",
-            f"{detected_type()} AS column_type",
-            "n_values",
-            "try_divide(n_json, n_values) AS json_share",
-            "try_divide(greatest(n_iso, n_us, n_eu), n_values) AS date_share",
-            "try_divide(n_number, n_values) AS number_share",
-            "try_divide(n_whole, n_values) AS whole_share",
-        )
-    )
+    profiles = names.join(kinds, "column_name", "left").groupBy("column_name").agg(*_counters())
+    return with_type(profiles).select("column_name", "column_type", "n_values", *shares())
 
 
-def first_files(files: DataFrame) -> DataFrame:
-    """The lowest ``file_id`` of each table: the file whose layout the table keeps."""
-    return files.groupBy("table_name").agg(F.min("file_id").alias("file_id"))
+def shares() -> list[Column]:
+    """The parts of a profile's values that are JSON, dates of one shape, numbers and whole."""
+    return [
+        F.try_divide("n_json", "n_values").alias("json_share"),
+        F.try_divide(F.greatest("n_iso", "n_us", "n_eu"), "n_values").alias("date_share"),
+        F.try_divide("n_number", "n_values").alias("number_share"),
+        F.try_divide("n_whole", "n_values").alias("whole_share"),
+    ]
 
 
-def file_layouts(column_types: DataFrame) -> DataFrame:
-    """One row per file, with its ``columns`` in order. A header line bounds their number."""
-    columns = "sort_array(collect_list(struct(position, upper(column_name) AS name, column_type))) AS columns"
-    return column_types.groupBy(*FILE).agg(F.expr(columns))
+def _count_kinds(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``count`` of each ``kind`` of ``value`` in each group of cells."""
+    trimmed = cells.withColumn("value", F.expr(trim_white_space("value")))
+    return computed_once(trimmed, "kind", value_kind("value")).groupBy(*by, "kind").count()
 
 
-def table_definitions(layouts: DataFrame, qualifier: str) -> DataFrame:
-    """The CREATE TABLE statement for each of :func:`file_layouts`."""
-    column_lines = r"""array_join(transform(columns, c -> concat('    "', c.name, '" ', c.column_type)), ',\n')"""
-    opening = literal(f"CREATE TABLE IF NOT EXISTS {qualifier}")
-    return layouts.selectExpr(
-        *FILE, "size(columns) AS n_columns", rf"concat({opening}, table_name, ' (\n', {column_lines}, '\n)') AS ddl"
-    )
-
+def _counters() -> list[Column]:
+    """The aggregates that turn :func:`_count_kinds` into the ``COUNTERS``."""
+    return [
+        F.expr(f"coalesce(sum(count) FILTER (WHERE {one_of('kind', kinds)}), 0) AS {name}")
+        for name, kinds in COUNTERS.items()
+    ]
 
-def drift(layouts: DataFrame) -> DataFrame:
-    """How each later file differs from its table's first: columns added, missing, moved, retyped.
 
-    Columns are matched by upper-cased name. Of a repeated name only the first column counts.
-    """
-    first = layouts.groupBy("table_name").agg(
-        F.expr("min(file_id) AS first_file_id"), F.expr("min_by(columns, file_id) AS first_columns")
-    )
-    differing = layouts.join(splittable(first), "table_name").where("columns <> first_columns")
-    pairs = differing.selectExpr("*", "explode(array_union(first_columns.name, columns.name)) AS column_name").selectExpr(
-        *FILE,
-        "column_name",
-        "get(first_columns, int(array_position(first_columns.name, column_name)) - 1) AS old",
-        "get(columns, int(array_position(columns.name, column_name)) - 1) AS new",
-    )
-    changes = """array_compact(array(
-        IF(old IS NULL, 'added', NULL),
-        IF(new IS NULL, 'missing', NULL),
-        IF(old.position <> new.position, 'moved', NULL),
-        IF(old.column_type <> new.column_type, 'retyped', NULL)))"""
-    return pairs.selectExpr(
-        *FILE,
-        "column_name",
-        f"explode({changes}) AS change",
-        "old.position AS first_position",
-        "old.column_type AS first_type",
-        "new.position AS position",
-        "new.column_type AS column_type",
-    )
+def _sums(names: Sequence[str]) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]

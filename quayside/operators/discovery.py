@@ -3,46 +3,53 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.quoting import literal
 from quayside.operators.scaling import splittable
 
 # The folders of a bucket that hold the watcher's own records.
 RESERVED_FOLDERS = ("metadata/", "logs/")
 
-_NEWEST = "max(struct(uploaded_at, upload_id, size_bytes)) AS newest"
 
-
-def event_files(uploads: DataFrame, prefix: str = "", suffixes: Sequence[str] = (".csv",)) -> DataFrame:
+def event_files(
+    uploads: DataFrame, prefix: str = "", suffixes: Sequence[str] = (".csv",)
+) -> DataFrame:
     """The uploads that are CSV files directly under the prefix. Names compare exactly."""
-    is_csv = " OR ".join(f"endswith(object_name, {literal(suffix)})" for suffix in suffixes)
-    reserved = " OR ".join(f"startswith(object_name, {literal(folder)})" for folder in RESERVED_FOLDERS)
-    directly_under = f"startswith(object_name, {literal(prefix)}) AND locate('/', object_name, {len(prefix) + 1}) = 0"
-    return uploads.where(f"({is_csv}) AND {directly_under} AND NOT ({reserved})")
+    name = F.col("object_name")
+    is_csv = reduce(or_, map(name.endswith, suffixes))
+    is_reserved = reduce(or_, map(name.startswith, RESERVED_FOLDERS))
+    is_deeper = F.locate("/", name, len(prefix) + 1) > 0
+    return uploads.where(is_csv & name.startswith(prefix) & ~is_deeper & ~is_reserved)
 
 
 def current_objects(uploads: DataFrame) -> DataFrame:
     """The newest upload of each name."""
-    newest = uploads.groupBy("object_name").agg(F.expr(_NEWEST))
-    return newest.select("object_name", "newest.upload_id", "newest.uploaded_at", "newest.size_bytes")
+    return (
+        uploads.groupBy("object_name")
+        .agg(_newest_upload())
+        .select("object_name", "newest.upload_id", "newest.uploaded_at", "newest.size_bytes")
+    )
 
 
 def list_entries(uploads: DataFrame, prefixes: Sequence[str] = ("",)) -> DataFrame:
     """List each prefix one level deep. Deeper objects are summed up in an entry for their folder."""
-    listed = (
+    is_folder = F.col("slash") > 0
+    entry = F.when(is_folder, F.left("object_name", "slash")).otherwise(F.col("object_name"))
+    return (
         current_objects(uploads)
-        .selectExpr("*", f"explode(array({', '.join(map(literal, prefixes))})) AS prefix")
-        .where("startswith(object_name, prefix)")
-        .selectExpr("*", "locate('/', object_name, length(prefix) + 1) AS slash")
-        .selectExpr("*", "IF(slash > 0, left(object_name, slash), object_name) AS entry", "slash > 0 AS is_folder")
-    )
-    return listed.groupBy("prefix", "entry", "is_folder").agg(
-        F.count("*").alias("n_objects"),
-        F.sum("size_bytes").alias("total_bytes"),
-        F.max("uploaded_at").alias("last_modified"),
+        .withColumn("prefix", F.explode(F.lit(list(prefixes))))
+        .where(F.startswith("object_name", "prefix"))
+        .withColumn("slash", F.position(F.lit("/"), "object_name", F.length("prefix") + 1))
+        .groupBy("prefix", entry.alias("entry"), is_folder.alias("is_folder"))
+        .agg(
+            F.count("*").alias("n_objects"),
+            F.sum("size_bytes").alias("total_bytes"),
+            F.max("uploaded_at").alias("last_modified"),
+        )
     )
 
 
@@ -50,6 +57,10 @@ def not_in_ledger(uploads: DataFrame, ledger: DataFrame) -> DataFrame:
     return uploads.join(ledger.select("object_name"), "object_name", "left_anti")
 
 
+def in_ledger(uploads: DataFrame, ledger: DataFrame) -> DataFrame:
+    return uploads.join(ledger.select("object_name"), "object_name", "left_semi")
+
+
 def new_files(uploads: DataFrame, ledger: DataFrame, prefix: str = "") -> DataFrame:
     """The newest upload of each event file whose name the ledger does not list."""
     return not_in_ledger(current_objects(event_files(uploads, prefix)), ledger)
@@ -60,12 +71,16 @@ def new_or_changed_files(uploads: DataFrame, ledger: DataFrame, prefix: str = ""
 
     A ledger entry that does not say which upload was loaded is judged by its ``loaded_at``.
     """
-    loaded = ledger.selectExpr("object_name", "true AS listed", "upload_id AS loaded_upload", "loaded_at")
+    entries = ledger.select("object_name", F.struct("upload_id", "loaded_at").alias("entry"))
+    is_replaced = F.coalesce(
+        F.col("upload_id") != F.col("entry.upload_id"),
+        F.col("uploaded_at") > F.col("entry.loaded_at"),
+    )
     return (
         current_objects(event_files(uploads, prefix))
-        .join(loaded, "object_name", "left")
-        .where("listed IS NULL OR coalesce(upload_id <> loaded_upload, uploaded_at > loaded_at)")
-        .drop("listed", "loaded_upload", "loaded_at")
+        .join(entries, "object_name", "left")
+        .where(F.isnull("entry") | is_replaced)
+        .drop("entry")
     )
 
 
@@ -74,17 +89,24 @@ def last_loads(runs: DataFrame) -> DataFrame:
     return (
         runs.where("status = 'success'")
         .groupBy(F.col("file").alias("object_name"))
-        .agg(F.max("started_at").alias("last_loaded_at"), F.max("completed_at").alias("last_success_at"))
+        .agg(
+            F.max("started_at").alias("last_loaded_at"),
+            F.max("completed_at").alias("last_success_at"),
+        )
     )
 
 
 def missed_reuploads(uploads: DataFrame, ledger: DataFrame, runs: DataFrame) -> DataFrame:
-    """Listed files that were uploaded again after their last successful run, with the newest upload."""
-    listed = event_files(uploads).join(ledger.select("object_name"), "object_name", "left_semi")
+    """Listed files that were uploaded again after their last successful run."""
     return (
-        listed.join(splittable(last_loads(runs)), "object_name")
+        event_files(uploads)
+        .join(splittable(in_ledger(last_loads(runs), ledger)), "object_name")
         .where("uploaded_at > last_loaded_at")
         .groupBy("object_name", "last_loaded_at")
-        .agg(F.count("*").alias("n_missed"), F.expr(_NEWEST))
+        .agg(F.count("*").alias("n_missed"), _newest_upload())
         .select("object_name", "last_loaded_at", "n_missed", "newest.upload_id", "newest.uploaded_at")
     )
+
+
+def _newest_upload() -> Column:
+    return F.max(F.struct("uploaded_at", "upload_id", "size_bytes")).alias("newest")

@@ -1,18 +1,24 @@
-"""Find files that were delivered again with the same content, which a ledger of names cannot notice."""
+"""Find files that were delivered again with the same content, which a ledger cannot notice."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.scaling import splittable
 from quayside.operators.staging import IS_DATA_LINE
-from quayside.storage.scratch import Scratch
+from quayside.scratch import Scratch
 
-LINES_PER_BLOCK = 1 << 16
+LINES_PER_BLOCK = 1 << 13
 
+# A digest is summed in words of this many hexadecimal digits, which fit a signed 64-bit integer.
+_WORD_DIGITS = 15
+_N_WORDS = 4
 
-def duplicate_uploads(lines: DataFrame, scratch: Scratch, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
+
+def duplicate_uploads(
+    lines: DataFrame, scratch: Scratch, lines_per_block: int = LINES_PER_BLOCK
+) -> DataFrame:
     """Each upload whose data lines equal, in order, those of a lower ``upload_id``, with the lowest.
 
     No file is gathered in one place. A checksum that ignores order rules out most uploads without
@@ -20,29 +26,42 @@ def duplicate_uploads(lines: DataFrame, scratch: Scratch, lines_per_block: int =
     with its position.
     """
     content = lines.where(IS_DATA_LINE)
-    checksums = content.groupBy("upload_id").agg(F.expr("struct(count(*), bit_xor(xxhash64(line))) AS checksum"))
+    suspects = content.join(scratch.store(_alike_uploads(content)), "upload_id", "left_semi")
+    digests = scratch.store(_digests(suspects, lines_per_block))
+    originals = digests.groupBy("digest").agg(F.min("upload_id").alias("original_upload_id"))
+    return (
+        digests.join(splittable(originals), "digest")
+        .where("upload_id > original_upload_id")
+        .select("upload_id", "original_upload_id", "n_lines")
+    )
+
+
+def _alike_uploads(content: DataFrame) -> DataFrame:
+    """The uploads that may have the same lines as another, in any order."""
+    checksum = F.struct(F.count("*"), F.bit_xor(F.xxhash64("line"))).alias("checksum")
+    checksums = content.groupBy("upload_id").agg(checksum)
     shared = checksums.groupBy("checksum").count().where("count > 1")
-    suspects = scratch.store(checksums.join(splittable(shared), "checksum", "left_semi").select("upload_id"))
+    return checksums.join(splittable(shared), "checksum", "left_semi").select("upload_id")
 
-    hashed = content.join(suspects, "upload_id", "left_semi").selectExpr(
-        "upload_id", "line_no", f"line_no DIV {lines_per_block} AS block", "sha2(line, 256) AS hash"
+
+def _digests(content: DataFrame, lines_per_block: int) -> DataFrame:
+    """Lines are numbered without gaps block by block, so that a large file is spread out."""
+    blocks = content.withColumn("block", F.floor(F.col("line_no") / lines_per_block))
+    lines_so_far = F.sum("count").over(Window.partitionBy("upload_id").orderBy("block"))
+    starts = (
+        blocks.groupBy("upload_id", "block")
+        .count()
+        .select("upload_id", "block", (lines_so_far - F.col("count")).alias("start"))
     )
-    words = ", ".join(f"bit_xor(bigint(conv(substr(hash, {start}, 15), 16, 10)))" for start in (1, 16, 31, 46))
-    digests = scratch.store(
-        _with_positions(hashed)
-        .selectExpr("upload_id", "sha2(concat(hash, position), 256) AS hash")
+    place = F.row_number().over(Window.partitionBy("upload_id", "block").orderBy("line_no"))
+    words = [
+        F.conv(F.substring("hash", 1 + index * _WORD_DIGITS, _WORD_DIGITS), 16, 10).cast("bigint")
+        for index in range(_N_WORDS)
+    ]
+    return (
+        blocks.select("upload_id", "block", "line_no", F.sha2("line", 256).alias("hash"))
+        .join(starts, ["upload_id", "block"])
+        .withColumn("hash", F.sha2(F.concat("hash", F.col("start") + place), 256))
         .groupBy("upload_id")
-        .agg(F.expr("count(*) AS n_lines"), F.expr(f"array({words}) AS digest"))
-    )
-    originals = digests.groupBy("digest").agg(F.min("upload_id").alias("original_upload_id"))
-    copies = digests.join(splittable(originals), "digest").where("upload_id > original_upload_id")
-    return copies.select("upload_id", "original_upload_id", "n_lines")
-
-
-def _with_positions(lines: DataFrame) -> DataFrame:
-    """Number each upload's lines without gaps, block by block, so that a large file is spread out."""
-    sizes = lines.groupBy("upload_id", "block").count()
-    starts = sizes.selectExpr("upload_id", "block", "sum(count) OVER (PARTITION BY upload_id ORDER BY block) - count AS start")
-    return lines.join(starts, ["upload_id", "block"]).selectExpr(
-        "*", "start + row_number() OVER (PARTITION BY upload_id, block ORDER BY line_no) AS position"
+        .agg(F.count("*").alias("n_lines"), F.array(*map(F.bit_xor, words)).alias("digest"))
     )

@@ -7,53 +7,52 @@ from pyspark.sql import functions as F
 
 from quayside.functions.conversions import CONVERSIONS
 from quayside.functions.csv_fields import field_value
-from quayside.functions.type_tests import COUNTERS, DECIDING_SHARE
-from quayside.operators.detection import FILE, POOLED_COLUMN, header_columns, pool_columns, profile_files
+from quayside.functions.measures import distinct_sketch
+from quayside.functions.type_tests import DECIDING_SHARE
+from quayside.operators import detection
+from quayside.operators.detection import FILE, POOLED_COLUMN
 from quayside.operators.scaling import computed_once
-from quayside.operators.staging import IS_DATA_LINE, IS_HEADER, split_lines
-from quayside.storage.scratch import Scratch
-
-# 2^14 registers give a distinct count a standard error below 1%.
-SKETCH_PRECISION = 14
+from quayside.operators.staging import IS_DATA_LINE, IS_HEADER, by_position, split_lines
+from quayside.scratch import Scratch
 
 # By Hoeffding's bound, a share of 10,000 sampled values is off by 0.03 with odds below 1e-7.
 ENOUGH_VALUES = 10_000
 SAMPLE_LINES = 50_000
 
+_TABLE_COLUMN = ["table_name", "position"]
+
 
 def misfits(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """Per typed column of each table, the staged values that its type cannot hold.
 
     ``layouts`` has one row per table. ``top_misfit`` is the commonest such text, the smallest on
-    a tie.
+    a tie. All fitting values of a column fall into one group, so only misfits are shuffled. They
+    are then counted by text and by file in one step.
     """
-    types = layouts.selectExpr("table_name", "columns.column_type AS types")
-    staged = split_lines(lines.where(IS_DATA_LINE).join(types, "table_name")).where("n_fields = size(types)")
-    cells = (
-        staged.selectExpr(*FILE, "posexplode(arrays_zip(types, fields)) AS (index, cell)")
-        .where("cell.types <> 'VARCHAR'")
-        .selectExpr(*FILE, "index + 1 AS position", "cell.types AS type", f"{field_value('cell.fields')} AS value")
-    )
-    fails = " ".join(f"WHEN '{name}' THEN {conversion('value')} IS NULL" for name, conversion in CONVERSIONS.items())
-
-    # All fitting values of a column fall into one group, so only misfits make the shuffle grow.
-    column = ["table_name", "position"]
+    is_misfit = F.isnotnull("misfit")
+    by_text, by_file = [*_TABLE_COLUMN, "misfit"], [*_TABLE_COLUMN, "file_id"]
+    commonest_first = F.when(is_misfit, F.struct(-F.col("n"), "misfit"))
     tallies = (
-        computed_once(cells, "misfit", f"IF(CASE type {fails} END, value, NULL)")
-        .groupBy(*column, "misfit", F.expr("IF(misfit IS NULL, NULL, file_id) AS file_id"))
+        _judged_values(lines, layouts)
+        .groupBy(*by_text, F.when(is_misfit, F.col("file_id")).alias("file_id"))
         .agg(F.count("value").alias("n"))
-        .groupingSets([[*column, "misfit"], [*column, "file_id"]], *column, "misfit", "file_id")
-        .agg(F.expr("IF(grouping(misfit) = 0, sum(n), 0) AS n"))
-        .groupBy(*column)
+        .groupingSets([by_text, by_file], *by_text, "file_id")
+        .agg(F.when(F.grouping("misfit") == 0, F.sum("n")).alias("n"))
+        .groupBy(*_TABLE_COLUMN)
         .agg(
-            F.expr("sum(n) AS n_values"),
-            F.expr("sum(IF(misfit IS NULL, 0, n)) AS n_misfits"),
-            F.expr("count(file_id) AS n_files"),
-            F.expr("min_by(misfit, struct(-n, misfit)) FILTER (WHERE misfit IS NOT NULL) AS top_misfit"),
+            F.sum("n").alias("n_values"),
+            F.sum(F.when(is_misfit, F.col("n"))).alias("n_misfits"),
+            F.count("file_id").alias("n_files"),
+            F.min_by("misfit", commonest_first).alias("top_misfit"),
         )
     )
-    typed_columns = layouts.selectExpr("table_name", "inline(columns)").where("column_type <> 'VARCHAR'")
-    return typed_columns.select(*column, "column_type").join(tallies, column, "left").fillna(0)
+    return (
+        layouts.select("table_name", F.inline("columns"))
+        .where("column_type <> 'VARCHAR'")
+        .select(*_TABLE_COLUMN, "column_type")
+        .join(tallies, _TABLE_COLUMN, "left")
+        .fillna(0)
+    )
 
 
 def key_candidates(cells: DataFrame) -> DataFrame:
@@ -61,46 +60,80 @@ def key_candidates(cells: DataFrame) -> DataFrame:
     return (
         cells.groupBy("table_name", F.upper("column_name").alias("column_name"))
         .agg(
-            F.expr("count(*) AS n_cells"),
-            F.expr("count_if(value IS NULL) AS n_nulls"),
-            F.expr(f"hll_sketch_estimate(hll_sketch_agg(value, {SKETCH_PRECISION})) AS approx_distinct"),
+            F.count("*").alias("n_cells"),
+            F.count_if(F.isnull("value")).alias("n_nulls"),
+            F.hll_sketch_estimate(distinct_sketch("value")).alias("approx_distinct"),
         )
-        .selectExpr("*", "least(approx_distinct / n_cells, 1D) AS uniqueness")
+        .withColumn("uniqueness", F.least(F.col("approx_distinct") / F.col("n_cells"), F.lit(1.0)))
     )
 
 
 def estimate_shares(
-    lines: DataFrame, scratch: Scratch, sample_lines: int = SAMPLE_LINES, enough_values: int = ENOUGH_VALUES
+    lines: DataFrame,
+    scratch: Scratch,
+    sample_lines: int = SAMPLE_LINES,
+    enough_values: int = ENOUGH_VALUES,
 ) -> DataFrame:
     """Estimate each column's share of JSON, dates and numbers, and suggest a type.
 
-    Only about ``sample_lines`` lines per table are split and tested, picked by a hash of their
-    position. A column that is too rare or too empty for that sample is then profiled exactly,
-    from just the files that have it.
+    Only about ``sample_lines`` lines per table are split and tested, drawn from all of its files
+    by a hash of their position. A column that is too rare or too empty for that sample is then
+    profiled exactly, from just the files that have it.
     """
-    rates = scratch.store(lines.groupBy("table_name").agg(F.expr(f"{sample_lines} / count(*) AS rate")))
-    draw = f"pmod(xxhash64(file_id, line_no), {2**48}) / {2**48}"
-    sample = lines.join(rates, "table_name").where(f"{IS_HEADER} OR {draw} < rate")
-    estimates, open_columns = scratch.store_measured(
-        pool_columns(profile_files(sample))
-        .join(rates, "table_name")
-        .selectExpr(*POOLED_COLUMN, *COUNTERS, f"rate >= 1 OR n_values >= {enough_values} AS settled"),
-        n="count_if(NOT settled)",
+    rate = (sample_lines / F.count("*")).alias("rate")
+    rates = scratch.store(lines.groupBy("table_name").agg(rate))
+    draw = F.xxhash64("file_id", "line_no") / 2.0**64 + 0.5
+    sample = lines.join(rates, "table_name").where(F.expr(IS_HEADER) | (draw <= F.col("rate")))
+
+    is_settled = (F.col("rate") >= 1) | (F.col("n_values") >= enough_values)
+    estimates, measured = scratch.store_measured(
+        _pooled_profiles(sample).join(rates, "table_name"), n_open=F.count_if(~is_settled)
     )
+    profiles = estimates.where(is_settled).drop("rate")
+    if measured["n_open"]:
+        open_columns = estimates.where(~is_settled).select(*POOLED_COLUMN)
+        profiles = profiles.unionByName(_exact_profiles(lines, open_columns, scratch))
+
+    suggested_type = (
+        F.when(F.col("json_share") >= DECIDING_SHARE, "VARIANT")
+        .when(F.col("date_share") >= DECIDING_SHARE, "DATE")
+        .otherwise("OTHER")
+    )
+    shares = profiles.select(*POOLED_COLUMN, *detection.shares()).drop("whole_share")
+    return shares.withColumn("suggested_type", suggested_type)
+
+
+def _judged_values(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Each staged ``value`` of a typed column, repeated as ``misfit`` if it does not convert."""
+    types = layouts.select("table_name", F.col("columns.column_type").alias("types"))
+    rows = (
+        split_lines(lines.where(IS_DATA_LINE).join(types, "table_name"))
+        .where("n_fields = size(types)")
+        .select(*FILE, F.arrays_zip("types", "fields").alias("cells"))
+    )
+    values = (
+        by_position(rows, "cells", "cell")
+        .where("cell.types <> 'VARCHAR'")
+        .withColumn("value", F.expr(field_value("cell.fields")))
+    )
+    fails = " ".join(
+        f"WHEN '{column_type}' THEN {conversion('value')} IS NULL"
+        for column_type, conversion in CONVERSIONS.items()
+    )
+    return computed_once(values, "misfit", f"IF(CASE cell.types {fails} END, value, NULL)")
+
+
+def _pooled_profiles(lines: DataFrame) -> DataFrame:
+    return detection.pool_columns(detection.profile_files(lines))
+
 
-    counts = estimates.where("settled").drop("settled")
-    if open_columns["n"]:
-        unsettled = estimates.where("NOT settled").select(*POOLED_COLUMN)
-        named = header_columns(lines).withColumn("column_name", F.upper("column_name"))
-        files = scratch.store(named.join(unsettled, POOLED_COLUMN, "left_semi").select(*FILE).distinct())
-        exact = pool_columns(profile_files(lines.join(files, FILE, "left_semi")))
-        counts = counts.unionByName(exact.join(unsettled, POOLED_COLUMN, "left_semi").drop("n_files"))
-
-    return counts.selectExpr(
-        *POOLED_COLUMN,
-        "try_divide(n_json, n_values) AS json_share",
-        "try_divide(greatest(n_iso, n_us, n_eu), n_values) AS date_share",
-        "try_divide(n_number, n_values) AS number_share",
-        f"""CASE WHEN json_share >= {DECIDING_SHARE} THEN 'VARIANT'
-                 WHEN date_share >= {DECIDING_SHARE} THEN 'DATE' ELSE 'OTHER' END AS suggested_type""",
+def _exact_profiles(lines: DataFrame, columns: DataFrame, scratch: Scratch) -> DataFrame:
+    files = (
+        detection.header_columns(lines)
+        .withColumn("column_name", F.upper("column_name"))
+        .join(columns, POOLED_COLUMN, "left_semi")
+        .select(*FILE)
+        .distinct()
     )
+    profiles = _pooled_profiles(lines.join(scratch.store(files), FILE, "left_semi"))
+    return profiles.join(columns, POOLED_COLUMN, "left_semi")

@@ -1,69 +1,82 @@
-"""The successive versions of each event, which the upsert alone would overwrite."""
+"""The successive versions of each event, which the upsert alone would overwrite.
+
+An id may come in every load, so no window spans all of its rows. The loads are cut into ranges.
+Each id's *stretch* of rows within a range is worked on alone, and a one-row summary of each
+stretch links it to its neighbours.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside import events
+from quayside.operators import staging
 from quayside.operators.comparison import with_fingerprint
-from quayside.operators.scaling import in_ranges
-from quayside.storage.scratch import Scratch
+from quayside.operators.scaling import RANGE, in_order
+from quayside.scratch import Scratch
 
-_IN_STRETCH = "(PARTITION BY id, _range ORDER BY load_id)"
-_ACROSS_STRETCHES = "PARTITION BY id ORDER BY _range"
+_STRETCH = ["id", RANGE]
 
 
 def version_history(accepted: DataFrame, scratch: Scratch) -> DataFrame:
-    """One row per id and version, valid from one load up to the load that changes it again.
+    """One row per id and version, valid from one staged load up to the one that changes it again."""
+    in_stretch = Window.partitionBy(*_STRETCH).orderBy("load_id")
+    loads = in_order(accepted.select("load_id").distinct(), ["load_id"], scratch)
 
-    An id may come in every load, so no window spans all of its rows. The loads are cut into
-    ranges; each id's stretch within a range is worked on alone, and a one-row summary of each
-    stretch links it to its neighbours.
-    """
-    ranges = in_ranges(accepted.select("load_id").distinct(), ["load_id"], scratch)
-    last_lines = (
-        accepted.groupBy("id", "load_id")
-        .agg(F.expr(f"max_by(struct({', '.join(events.VALUE_COLUMNS)}), line_no) AS event"))
-        .where("id IS NOT NULL")
-        .select("id", "load_id", "event.*")
-    )
     # "changed" is null on the first row of a stretch, whose predecessor is in another range.
     rows = scratch.store(
-        with_fingerprint(last_lines)
-        .join(ranges, "load_id")
-        .selectExpr("*", f"fingerprint <> lag(fingerprint) OVER {_IN_STRETCH} AS changed")
+        with_fingerprint(_last_line_per_load(accepted))
+        .join(loads.rows.select("load_id", RANGE), "load_id")
+        .withColumn("changed", F.col("fingerprint") != F.lag("fingerprint").over(in_stretch))
         .where("changed IS NOT false")
     )
     return (
-        rows.join(_link_stretches(rows), ["id", "_range"])
-        .where("coalesce(changed, starts_version)")
-        .selectExpr(
+        rows.join(_link_stretches(rows), _STRETCH)
+        .where(F.coalesce("changed", "starts_version"))
+        .select(
             "id",
-            f"versions_before + row_number() OVER {_IN_STRETCH} AS version_no",
-            "load_id AS from_load_id",
-            f"coalesce(lead(load_id) OVER {_IN_STRETCH}, next_version_load) AS to_load_id",
+            (F.col("versions_before") + F.row_number().over(in_stretch)).alias("version_no"),
+            F.col("load_id").alias("from_load_id"),
+            F.coalesce(F.lead("load_id").over(in_stretch), "next_version_load").alias("to_load_id"),
             *events.VALUE_COLUMNS,
         )
     )
 
 
-def _link_stretches(rows: DataFrame) -> DataFrame:
-    """Per stretch: whether its first row starts a version, the versions before it, and the next one's load."""
-    stretches = rows.groupBy("id", "_range").agg(
-        F.expr("min(load_id) AS first_load"),
-        F.expr("min_by(fingerprint, load_id) AS first_fingerprint"),
-        F.expr("max_by(fingerprint, load_id) AS last_fingerprint"),
-        F.expr("count_if(changed) AS n_changes"),
-        F.expr("min(IF(changed, load_id, NULL)) AS first_change"),
+def _last_line_per_load(accepted: DataFrame) -> DataFrame:
+    last_lines = (
+        staging.typed_rows(accepted, only=["id"])
+        .where("id IS NOT NULL")
+        .groupBy("id", "load_id")
+        .agg(F.max_by(F.struct(*events.VALUE_COLUMNS), "line_no").alias("event"))
     )
-    earlier = f"({_ACROSS_STRETCHES} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    later = f"({_ACROSS_STRETCHES} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    starts = f"NOT first_fingerprint <=> lag(last_fingerprint) OVER ({_ACROSS_STRETCHES}) AS starts_version"
-    return stretches.selectExpr("*", starts).selectExpr(
-        "id",
-        "_range",
-        "starts_version",
-        f"coalesce(sum(n_changes + int(starts_version)) OVER {earlier}, 0) AS versions_before",
-        f"min(IF(starts_version, first_load, first_change)) OVER {later} AS next_version_load",
+    return staging.typed_rows(last_lines.select("id", "load_id", "event.*"))
+
+
+def _link_stretches(rows: DataFrame) -> DataFrame:
+    """Per stretch: whether it starts with a new version, how many precede it, and the next one."""
+    upwards = Window.partitionBy("id").orderBy(RANGE)
+    earlier = upwards.rowsBetween(Window.unboundedPreceding, -1)
+    later = earlier.orderBy(F.desc(RANGE))
+
+    continues = F.col("first_fingerprint").eqNullSafe(F.lag("last_fingerprint").over(upwards))
+    n_versions = F.col("n_changes") + F.col("starts_version").cast("int")
+    first_version_load = F.expr("IF(starts_version, first_load, first_change)")
+    return (
+        rows.groupBy(*_STRETCH)
+        .agg(
+            F.min("load_id").alias("first_load"),
+            F.min_by("fingerprint", "load_id").alias("first_fingerprint"),
+            F.max_by("fingerprint", "load_id").alias("last_fingerprint"),
+            F.count_if("changed").alias("n_changes"),
+            F.min(F.when(F.col("changed"), F.col("load_id"))).alias("first_change"),
+        )
+        .withColumn("starts_version", ~continues)
+        .select(
+            *_STRETCH,
+            "starts_version",
+            F.coalesce(F.sum(n_versions).over(earlier), F.lit(0)).alias("versions_before"),
+            F.min(first_version_load).over(later).alias("next_version_load"),
+        )
     )

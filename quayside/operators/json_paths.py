@@ -4,67 +4,89 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.json_values import json_type, strict_json
-from quayside.functions.quoting import literal
-from quayside.storage.scratch import Scratch
+from quayside.operators.scaling import computed_once
+from quayside.scratch import Scratch
 
-LEVELS_PER_PASS = 12
+# Documents that are nested deeper than this take several passes.
+LEVELS_PER_PASS = 8
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NAME_OR_STRING_VALUE = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")'
 _UP_TO_NEXT_NUMBER = rf'\G(?<before>(?:"{_STRING_BODY}"|[^"\d-]++)*+)-?\d[\d.eE+-]*+'
 
 _SHAPE = ["shape_id", "n_rows", "first_date", "last_date"]
-_CHILDREN = """CASE json_type
-    WHEN 'object' THEN transform(map_entries(CAST(value AS MAP<STRING, VARIANT>)),
-        child -> struct(concat(path, '.', child.key) AS path, child.value AS value, string(NULL) AS json_type))
-    WHEN 'array' THEN transform(CAST(value AS ARRAY<VARIANT>),
-        child -> struct(concat(path, '[]') AS path, child AS value, string(NULL) AS json_type)) END"""
 
+# A node that still has its value turns into its type, followed by its members or elements.
+_OPENED_NODE = """concat(
+    array(struct(path, CAST(NULL AS VARIANT) AS value, json_type)),
+    CASE IF(value IS NULL, NULL, json_type)
+        WHEN 'object' THEN transform(map_entries(CAST(value AS MAP<STRING, VARIANT>)), child ->
+            struct(concat(path, '.', child.key) AS path, child.value AS value, NULL AS json_type))
+        WHEN 'array' THEN transform(CAST(value AS ARRAY<VARIANT>), child ->
+            struct(concat(path, '[]') AS path, child AS value, NULL AS json_type))
+        ELSE array() END)"""
 
-def path_census(rows: DataFrame, scratch: Scratch, column: str = "event_metadata", day: str = "event_date") -> DataFrame:
+
+def path_census(
+    rows: DataFrame, scratch: Scratch, column: str = "event_metadata", day: str = "event_date"
+) -> DataFrame:
     """Per path and JSON type: its occurrences, the rows that have it, and their first and last day.
 
     Most documents differ only in their strings and numbers. Those are blanked out first, and
     each remaining shape is walked once, however many rows share it.
     """
-    no_strings = f"regexp_replace({column}, {literal(_NAME_OR_STRING_VALUE)}, '$1$2$3')"
-    shape = f"regexp_replace({no_strings}, {literal(_UP_TO_NEXT_NUMBER)}, {literal('${before}0')})"
     shapes = (
-        rows.where(f"{strict_json(column)} IS NOT NULL")
-        .groupBy(F.expr(f"{shape} AS shape"))
-        .agg(F.count("*").alias("n_rows"), F.min(day).alias("first_date"), F.max(day).alias("last_date"))
+        computed_once(rows, "is_json", f"{strict_json(column)} IS NOT NULL")
+        .where("is_json")
+        .groupBy(_blanked(column).alias("shape"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.min(day).alias("first_date"),
+            F.max(day).alias("last_date"),
+        )
+    )
+    roots = shapes.withColumns(
+        {
+            "shape_id": F.unhex(F.sha2("shape", 256)),
+            "path": F.lit("$"),
+            "value": F.parse_json("shape"),
+            "json_type": F.lit(None).cast("string"),
+        }
     )
-    roots = shapes.selectExpr(
-        "unhex(sha2(shape, 256)) AS shape_id", *_SHAPE[1:], "'$' AS path", "parse_json(shape) AS value"
-    ).selectExpr("*", f"{json_type('value')} AS json_type")
     return (
         _walk(roots, scratch)
         .groupBy("path", "json_type", *_SHAPE)
         .count()
         .groupBy("path", "json_type")
         .agg(
-            F.expr("sum(count * n_rows) AS n_values"),
-            F.expr("sum(n_rows) AS n_rows"),
-            F.expr("min(first_date) AS first_date"),
-            F.expr("max(last_date) AS last_date"),
+            F.sum(F.col("count") * F.col("n_rows")).alias("n_values"),
+            F.sum("n_rows").alias("n_rows"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
         )
     )
 
 
+def _blanked(json_text: str) -> Column:
+    """Valid JSON text with every string value emptied and every number set to 0."""
+    no_strings = F.regexp_replace(json_text, _NAME_OR_STRING_VALUE, "$1$2$3")
+    return F.regexp_replace(no_strings, _UP_TO_NEXT_NUMBER, "${before}0")
+
+
 def _walk(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     """The nodes and all below them. A node keeps its ``value`` only until it has been opened."""
-    opened = "array(struct(path, CAST(NULL AS VARIANT) AS value, json_type))"
+    known_type = F.coalesce("json_type", F.expr(json_type("value")))
+    opened = F.inline(F.expr(_OPENED_NODE))
     finished = []
     while True:
         for _ in range(LEVELS_PER_PASS):
-            nodes = nodes.selectExpr(*_SHAPE, f"inline(concat({opened}, coalesce({_CHILDREN}, array())))")
-            nodes = nodes.withColumn("json_type", F.expr(f"coalesce(json_type, {json_type('value')})"))
-        nodes, remaining = scratch.store_measured(nodes, unopened="count(value)")
+            nodes = nodes.withColumn("json_type", known_type).select(*_SHAPE, opened)
+        nodes, measured = scratch.store_measured(nodes, n_unopened=F.count("value"))
         finished.append(nodes.where("value IS NULL"))
-        if not remaining["unopened"]:
+        if not measured["n_unopened"]:
             return reduce(DataFrame.unionByName, finished)
         nodes = nodes.where("value IS NOT NULL")

@@ -1,4 +1,4 @@
-"""The keyed upsert, as joins.
+"""The keyed upsert: one aggregate decides the changes, and one join applies them.
 
 Nothing enforces a table's key, so it may be null or repeated. A change overwrites every row
 that has its key; null keys never match.
@@ -8,112 +8,129 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.quoting import quote
+from quayside.operators.scaling import splittable
 
 # The load and line that wrote a row. Tables keep them hidden next to their own columns.
 ORIGIN = ("_load_id", "_line_no")
 
+# The columns that :func:`resolve` adds.
+MATCHES = "_matches"
+FIRST_SENT = "_first_sent"
 
-def latest_per_key(rows: DataFrame, key: str, order: Sequence[str] = ORIGIN) -> DataFrame:
-    """The last row of each key by ``order``, and every row without a key.
+# The names that a merge uses itself, and that a table's own columns must avoid.
+RESERVED_NAMES = (*ORIGIN, MATCHES, FIRST_SENT, "_position", "_row", "_winner")
 
-    Each task picks its own winners before the shuffle, so a key that is sent over and over
-    costs one row per task. Rows without a key are grouped by position, which spreads them.
+
+def resolve(
+    source: DataFrame,
+    target: DataFrame,
+    key: str,
+    order: Sequence[str] = ORIGIN,
+    newer_only: bool = False,
+) -> DataFrame:
+    """The changes that a source makes: its last row of each key, and every row without a key.
+
+    ``order`` tells all source rows apart. ``MATCHES`` counts the target rows with the key, and
+    ``FIRST_SENT`` is the key's lowest value in the first column of ``order``. With ``newer_only``
+    the target has the ``order`` columns too, and a change must come after what it overwrites.
+
+    Each task picks its own winners before the shuffle, so a key that is sent or stored over and
+    over costs one row per task. Rows without a key are grouped by position, which spreads them.
     """
-    others = [quote(name) for name in rows.columns if name.lower() != key.lower()]
-    position = f"struct({', '.join(order)})"
+    key_column = F.col(quote(key))
+    position = F.struct(*order).alias("_position")
+    others = [quote(name) for name in source.columns if name.lower() != key.lower()]
+    sent = source.select(key_column, position, F.struct(*others).alias("_row"))
+    held = target.select(key_column, position) if newer_only else target.select(key_column)
+
+    is_held = F.col("_row").isNull()
     return (
-        rows.groupBy(quote(key), F.expr(f"IF({quote(key)} IS NULL, {position}, NULL)"))
-        .agg(F.expr(f"max_by(struct({', '.join(others)}), {position}) AS _winner"))
-        .select(quote(key), "_winner.*")
+        sent.unionByName(held, allowMissingColumns=True)
+        .groupBy(key_column, F.when(key_column.isNull(), F.col("_position")))
+        .agg(
+            F.max_by("_row", F.struct("_position", is_held)).alias("_winner"),
+            F.count_if(is_held).alias(MATCHES),
+            F.min(f"_position.{order[0]}").alias(FIRST_SENT),
+        )
+        .where("_winner IS NOT NULL")
+        .select(key_column, "_winner.*", MATCHES, FIRST_SENT)
     )
 
 
-def rows_with_keys(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """The rows of the target that the changes match."""
-    return target.join(changes.select(quote(key)), key, "left_semi")
+def contested_rows(target: DataFrame, source: DataFrame, key: str, newer_only: bool) -> DataFrame:
+    """The target rows that matter to :func:`resolve`, so that the rest need not be shuffled."""
+    matched = with_keys_of(target, source, key)
+    return matched.unionByName(target.where(F.isnull(quote(key)))) if newer_only else matched
 
 
-def unmatched_changes(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """The changes that match no row. Those without a key skip the join, where they would pile up."""
-    matched_keys = rows_with_keys(target.select(quote(key)), changes, key).distinct()
-    keyed = changes.where(f"{quote(key)} IS NOT NULL").join(matched_keys, key, "left_anti")
-    return keyed.unionByName(changes.where(f"{quote(key)} IS NULL"))
+def inserts(changes: DataFrame) -> DataFrame:
+    return changes.where(F.col(MATCHES) == 0)
 
 
-def overwritten_columns(changes: DataFrame, key: str | None, keep: Collection[str]) -> set[str]:
-    """The lower-case names of the columns that a change replaces in a row it matches."""
-    return {name.lower() for name in changes.columns} - {name.lower() for name in (key, *keep) if name}
+def updates(changes: DataFrame) -> DataFrame:
+    return changes.where(F.col(MATCHES) > 0)
 
 
 def apply_changes(
-    target: DataFrame, changes: DataFrame, key: str | None, keep: Collection[str] = ()
+    target: DataFrame, changes: DataFrame, key: str, keep: Collection[str] = ()
 ) -> DataFrame:
-    """The target after the upsert, with ``_change`` set to 'insert', 'update' or null.
-
-    ``changes`` holds at most one row per non-null key. A matched row takes every column that the
-    changes have, nulls included, except those in ``keep``. Without a key all are inserted.
+    """The target after the changes of :func:`resolve`.
 
-    A full outer join could neither be broadcast nor split at a hot key. The one-sided joins
-    used instead allow both, so a small batch never shuffles the target.
+    A matched row takes every column that the changes have, nulls included, except those in
+    ``keep``. Unlike a full outer join, the left join used here can broadcast a small batch, so
+    that the target is not shuffled, and can be split at a hot key.
     """
-    supplied = {name.lower() for name in changes.columns}
-    inserts = changes.selectExpr(
-        *(
-            f"CAST({quote(name) if name.lower() in supplied else 'NULL'} AS {sql_type}) AS {quote(name)}"
-            for name, sql_type in target.dtypes
-        ),
-        "'insert' AS _change",
-    )
-    if key is None:
-        return target.unionByName(inserts, allowMissingColumns=True)
-
-    has_key = f"{quote(key)} IS NOT NULL"
     overwritten = overwritten_columns(changes, key, keep)
-    existing = (
-        target.alias("old")
-        .join(changes.alias("new"), F.expr(f"old.{quote(key)} = new.{quote(key)}"), "left")
-        .selectExpr(
-            *(
-                f"IF(new.{has_key}, new.{quote(name)}, old.{quote(name)}) AS {quote(name)}"
-                if name.lower() in overwritten
-                else f"old.{quote(name)}"
-                for name in target.columns
-            ),
-            f"IF(new.{has_key}, 'update', NULL) AS _change",
-        )
-    )
-    return existing.unionByName(unmatched_changes(target, inserts, key))
+    old_key, new_key = F.col(f"old.{quote(key)}"), F.col(f"new.{quote(key)}")
+    is_matched = new_key.isNotNull()
 
+    def merged(name: str) -> Column:
+        old = F.col(f"old.{quote(name)}")
+        if name.lower() not in overwritten:
+            return old
+        return F.when(is_matched, F.col(f"new.{quote(name)}")).otherwise(old).alias(name)
 
-def drop_stale(changes: DataFrame, target: DataFrame, key: str) -> DataFrame:
-    """The changes that are news to the target, judged by the ``ORIGIN`` of both.
+    joined = target.alias("old").join(updates(changes).alias("new"), old_key == new_key, "left")
+    existing = joined.select(*map(merged, target.columns))
+    return existing.unionByName(_with_columns_of(target, inserts(changes)))
+
+
+def overwritten_columns(changes: DataFrame, key: str, keep: Collection[str]) -> set[str]:
+    """The lower-case names of the columns that a change replaces in a row it matches."""
+    return {name.lower() for name in changes.columns} - {name.lower() for name in (key, *keep)}
+
+
+def replace_keys(target: DataFrame, rows: DataFrame, key: str | None) -> DataFrame:
+    """The target with ``rows`` in place of all that share a key with them. None only appends."""
+    kept = target if key is None else without_keys_of(target, rows, key)
+    return kept.unionByName(_with_columns_of(target, rows))
+
+
+def with_keys_of(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is among those of ``others``. Either side may repeat a key heavily."""
+    return _filter_by_keys(rows, others, key, "left_semi")
 
-    A keyed change is stale if the same or a later line has written its key. One without a key
-    is stale if the target holds that very line.
-    """
-    origin = f"struct({', '.join(ORIGIN)})"
-    no_key = f"{quote(key)} IS NULL"
-    last_writes = (
-        rows_with_keys(target.where("_load_id IS NOT NULL"), changes, key)
-        .groupBy(quote(key))
-        .agg(F.expr(f"max({origin}) AS _last_write"))
-    )
-    newer = (
-        changes.where(f"NOT {no_key}")
-        .join(last_writes, key, "left")
-        .where(f"_last_write IS NULL OR {origin} > _last_write")
-        .drop("_last_write")
-    )
-    unseen = changes.where(no_key).join(target.where(no_key).select(*ORIGIN), list(ORIGIN), "left_anti")
-    return newer.unionByName(unseen)
 
+def without_keys_of(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows that :func:`with_keys_of` leaves out."""
+    return _filter_by_keys(rows, others, key, "left_anti")
 
-def replace_groups(current: DataFrame, groups: DataFrame, fresh: DataFrame) -> DataFrame:
-    """``current`` with ``fresh`` in place of the rows of ``groups``. Here null matches null."""
-    same_group = " AND ".join(f"old.{quote(name)} <=> new.{quote(name)}" for name in groups.columns)
-    kept = current.alias("old").join(groups.alias("new"), F.expr(same_group), "left_anti")
-    return kept.unionByName(fresh)
+
+def _filter_by_keys(rows: DataFrame, others: DataFrame, key: str, how: str) -> DataFrame:
+    keys = splittable(others.select(quote(key)).distinct())
+    return rows.join(keys, key, how).select(*map(quote, rows.columns))
+
+
+def _with_columns_of(target: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows with exactly the target's columns and types. Those that they lack are null."""
+    supplied = {name.lower(): quote(name) for name in rows.columns}
+    return rows.selectExpr(
+        *(
+            f"CAST({supplied.get(name.lower(), 'NULL')} AS {sql_type}) AS {quote(name)}"
+            for name, sql_type in target.dtypes
+        )
+    )

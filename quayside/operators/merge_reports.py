@@ -2,115 +2,118 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside import events
 from quayside.functions.conversions import to_integer
-from quayside.functions.quoting import literal
-from quayside.operators.comparison import with_values
-from quayside.operators.merge import unmatched_changes
+from quayside.operators import merge
+from quayside.operators.comparison import comparable
 from quayside.operators.scaling import computed_once, splittable
 
 # The frequent-items sketch undercounts by at most 3.5 / 8192 of all rows with this capacity.
 _TRACKED_KEYS = 4096
 _SKETCH_ERROR = 0.0005
+
+# One task merges the sketches of all others, so their number is bounded.
 _MAX_SKETCHES = 2048
 
 
 def strict_check(staged: DataFrame, table: DataFrame) -> DataFrame:
-    """Judge each staged load alone: 'bad_id', 'ambiguous' if it repeats an id of the table, or 'ok'."""
-    ids = (
-        computed_once(staged.select("load_id", "line_no", "id"), "number", to_integer("id"))
-        .selectExpr("load_id", "number AS id", "IF(number IS NULL AND id IS NOT NULL, line_no, NULL) AS bad_line")
-        .groupBy("load_id", "id")
-        .agg(F.count("*").alias("n"), F.count("bad_line").alias("n_bad"), F.min("bad_line").alias("bad_line"))
-    )
+    """Judge each staged load alone: 'bad_id', 'ambiguous' if it repeats a stored id, or 'ok'."""
+    bad_line = F.when(F.isnull("number") & F.isnotnull("id"), F.col("line_no"))
+    totals = [
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("n_bad_ids").alias("n_bad_ids"),
+        F.min("first_bad_line").alias("first_bad_line"),
+    ]
     # Only repeated ids need looking up; all others of a load are first summed into one row.
-    repeated = ids.groupBy("load_id", F.expr("IF(n > 1, id, NULL) AS id")).agg(
-        F.sum("n").alias("n"), F.sum("n_bad").alias("n_bad"), F.min("bad_line").alias("bad_line")
+    repeated_ids = (
+        computed_once(staged, "number", to_integer("id"))
+        .groupBy("load_id", "number")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count(bad_line).alias("n_bad_ids"),
+            F.min(bad_line).alias("first_bad_line"),
+        )
+        .groupBy("load_id", F.when(F.col("n_rows") > 1, F.col("number")).alias("id"))
+        .agg(*totals)
+    )
+    stored_ids = table.select("id", F.lit(True).alias("is_stored")).distinct()
+    verdict = (
+        F.when(F.col("n_bad_ids") > 0, "bad_id")
+        .when(F.col("n_ambiguous_ids") > 0, "ambiguous")
+        .otherwise("ok")
     )
-    existing = splittable(table.selectExpr("id", "true AS existing").distinct())
     return (
-        repeated.join(existing, "id", "left")
+        repeated_ids.join(splittable(stored_ids), "id", "left")
         .groupBy("load_id")
         .agg(
-            F.expr("sum(n) AS n_rows"),
-            F.expr("sum(n_bad) AS n_bad_ids"),
-            F.expr("min(bad_line) AS first_bad_line"),
-            F.expr("count(id) AS n_repeated_ids"),
-            F.expr("count(existing) AS n_ambiguous_ids"),
-        )
-        .selectExpr(
-            "*", "CASE WHEN n_bad_ids > 0 THEN 'bad_id' WHEN n_ambiguous_ids > 0 THEN 'ambiguous' ELSE 'ok' END AS verdict"
+            *totals,
+            F.count("id").alias("n_repeated_ids"),
+            F.count("is_stored").alias("n_ambiguous_ids"),
         )
+        .withColumn("verdict", verdict)
     )
 
 
 def hot_keys(staged: DataFrame, min_share: float = 0.005) -> DataFrame:
-    """The ids on at least ``min_share`` of the staged rows, found in one pass without shuffling them.
+    """The ids on at least ``min_share`` of the staged rows, found without shuffling the rows.
 
     ``approx_rows`` is within 0.05% of all rows, so ids just below the share may be listed too.
     """
-    ids = staged.selectExpr(f"{to_integer('id')} AS id").coalesce(_MAX_SKETCHES)
-    sketch = ids.selectExpr("count(id) AS n_rows", f"approx_top_k(id, {_TRACKED_KEYS}, {_TRACKED_KEYS}) AS frequent")
+    frequent = F.expr(f"approx_top_k(id, {_TRACKED_KEYS}, {_TRACKED_KEYS})")
+    is_hot = F.col("approx_rows") >= (min_share - _SKETCH_ERROR) * F.col("n_rows")
     return (
-        sketch.selectExpr("n_rows", "inline(frequent) AS (id, approx_rows)")
-        .where(f"id IS NOT NULL AND approx_rows >= {min_share - _SKETCH_ERROR} * n_rows")
+        staged.select(F.expr(to_integer("id")).alias("id"))
+        .coalesce(_MAX_SKETCHES)
+        .agg(F.count("id").alias("n_rows"), frequent.alias("frequent"))
+        .select("n_rows", F.inline("frequent").alias("id", "approx_rows"))
+        .where(F.isnotnull("id") & is_hot)
         .drop("n_rows")
     )
 
 
 def change_feed(table: DataFrame, changes: DataFrame) -> DataFrame:
-    """The rows that the changes insert, and the table rows they really alter, with the columns."""
-    pairs = _pairs(table, changes)
-    compared = with_values(with_values(pairs, "before", prefix="old."), "after", prefix="new.")
-    changed = ", ".join(f"IF(before.{name} <=> after.{name}, NULL, '{name}')" for name in events.VALUE_COLUMNS)
-    updates = (
-        computed_once(compared, "changed_columns", f"concat_ws(',', {changed})")
+    """The rows that resolved changes insert, and the table rows that they really alter."""
+    origin = [F.col("_load_id").alias("load_id"), F.col("_line_no").alias("line_no")]
+    old_rows = table.withColumnsRenamed({name: f"old_{name}" for name in events.VALUE_COLUMNS})
+    pairs = comparable(old_rows.join(merge.updates(changes), "id"))
+    differing = ", ".join(f"IF(old_{name} <=> {name}, NULL, '{name}')" for name in events.VALUE_COLUMNS)
+    updated = (
+        computed_once(pairs, "changed_columns", f"concat_ws(',', {differing})")
         .where("changed_columns <> ''")
-        .selectExpr("id", "'update' AS change_type", "load_id", "line_no", "changed_columns")
+        .select("id", F.lit("update").alias("change_type"), *origin, "changed_columns")
     )
-    inserts = unmatched_changes(table, changes, "id").selectExpr("id", "'insert' AS change_type", "load_id", "line_no")
-    return updates.unionByName(inserts, allowMissingColumns=True)
+    inserted = merge.inserts(changes).select("id", F.lit("insert").alias("change_type"), *origin)
+    return updated.unionByName(inserted, allowMissingColumns=True)
 
 
 def overwrite_losses(table: DataFrame, changes: DataFrame) -> DataFrame:
-    """Per load and flattened field, the stored values that its changes replace by null."""
-    fields = events.FLAT_COLUMNS[1:-1]
-    filled = [f"IF({events.MEMBERS.get(name, name)} IS NULL, NULL, '{name}')" for name in fields]
-    filled_fields = f"array({', '.join(filled)})"
-    matched = table.join(changes.selectExpr("id", "load_id", f"{filled_fields} AS still_filled"), "id")
+    """Per load and flattened field, the stored values that resolved changes replace by null."""
+    fields = {name: F.expr(events.MEMBERS.get(name, name)) for name in events.FLAT_COLUMNS[1:-1]}
+    filled = F.array(*(F.when(value.isNotNull(), name) for name, value in fields.items()))
+    winners = merge.updates(changes).select("id", "_load_id", filled.alias("still_filled"))
     return (
-        matched.selectExpr("id", "load_id", f"explode(array_except({filled_fields}, still_filled)) AS field")
+        table.join(winners, "id")
+        .withColumn("field", F.explode(F.array_except(filled, "still_filled")))
         .where("field IS NOT NULL")
-        .groupBy("load_id", "field")
+        .groupBy(F.col("_load_id").alias("load_id"), "field")
         .agg(F.count("*").alias("n_erased"), F.min("id").alias("example_id"))
     )
 
 
-def view_movement(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
-    """Per view, its size before and after a change, and the ids that entered and left it."""
-
-    def movement(name: str) -> DataFrame:
-        rows = before[name].selectExpr("id", "true AS early").union(after[name].selectExpr("id", "false"))
-        per_id = rows.groupBy("id").agg(F.expr("count_if(early) AS n_before"), F.expr("count_if(NOT early) AS n_after"))
-        return per_id.selectExpr(
-            f"{literal(name)} AS view_name",
-            "coalesce(sum(n_before), 0) AS rows_before",
-            "coalesce(sum(n_after), 0) AS rows_after",
-            "count_if(id IS NOT NULL AND n_before = 0) AS ids_entered",
-            "count_if(id IS NOT NULL AND n_after = 0) AS ids_left",
-        )
-
-    return reduce(DataFrame.unionByName, map(movement, before))
-
-
-def _pairs(table: DataFrame, changes: DataFrame) -> DataFrame:
-    values = f"struct({', '.join(events.VALUE_COLUMNS)})"
-    return table.selectExpr("id", f"{values} AS old").join(
-        changes.selectExpr("id", "load_id", "line_no", f"{values} AS new"), "id"
+def view_movement(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row with a view's size before and after a change, and the ids that entered and left."""
+    sightings = before.select("id", F.lit(True).alias("is_before")).union(
+        after.select("id", F.lit(False))
+    )
+    per_id = sightings.groupBy("id").agg(
+        F.count_if("is_before").alias("n_before"), F.count_if(~F.col("is_before")).alias("n_after")
     )
+    return per_id.agg(
+        F.sum("n_before").alias("rows_before"),
+        F.sum("n_after").alias("rows_after"),
+        F.count(F.when(F.col("n_before") == 0, F.col("id"))).alias("ids_entered"),
+        F.count(F.when(F.col("n_after") == 0, F.col("id"))).alias("ids_left"),
+    ).fillna(0)

@@ -2,36 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside import events
 from quayside.functions.conversions import to_date
 from quayside.functions.json_values import json_type, member, member_integer, strict_json
-from quayside.functions.quoting import literal, quote
+from quayside.functions.quoting import quote
 from quayside.operators import staging
 from quayside.operators.comparison import with_fingerprint
 from quayside.operators.scaling import splittable
-from quayside.storage.scratch import Scratch
+from quayside.scratch import Scratch
 
 LATE_AFTER_DAYS = 7
 
 
 def variant_health(rows: DataFrame, table: str, column: str = events.METADATA) -> DataFrame:
     """One row on whether a VARIANT column holds JSON, and how often that has a ``user_id``."""
-    return rows.selectExpr(
-        f"{literal(table.upper())} AS table_name",
-        f"{literal(column.upper())} AS column_name",
-        "count(*) AS total_rows",
-        f"count({quote(column)}) AS non_null_json",
-        f"count({member(quote(column), '$.user_id')}) AS has_user_id",
-        f"count({quote(column)}) > 0 AS valid",
-    )
+    return rows.agg(
+        F.lit(table.upper()).alias("table_name"),
+        F.lit(column.upper()).alias("column_name"),
+        F.count("*").alias("total_rows"),
+        F.count(quote(column)).alias("non_null_json"),
+        F.count(F.expr(member(quote(column), "$.user_id"))).alias("has_user_id"),
+    ).withColumn("valid", F.col("non_null_json") > 0)
 
 
 def key_counts(rows: DataFrame) -> DataFrame:
     """One row with the number of distinct ids and of rows without one."""
-    return rows.selectExpr("count(DISTINCT id) AS distinct_ids", "count_if(id IS NULL) AS null_id_rows")
+    return rows.agg(
+        F.count_distinct("id").alias("distinct_ids"),
+        F.count_if(F.isnull("id")).alias("null_id_rows"),
+    )
 
 
 def key_problems(rows: DataFrame, scratch: Scratch) -> DataFrame:
@@ -40,27 +42,33 @@ def key_problems(rows: DataFrame, scratch: Scratch) -> DataFrame:
     The ids are counted alone first, so only the rows in question are shuffled whole.
     """
     rows = events.print_json(rows)
-    repeated = scratch.store(rows.groupBy("id").count().where("id IS NOT NULL AND count > 1").select("id"))
-    suspects = rows.join(repeated, "id", "left_semi").unionByName(rows.where("id IS NULL"))
+    repeated = rows.groupBy("id").count().where("id IS NOT NULL AND count > 1").select("id")
+    problem = (
+        F.when(F.isnull("id"), "null_id")
+        .when(F.col("n_versions") == 1, "exact_repeat")
+        .otherwise("conflict")
+    )
     return (
-        suspects.groupBy(*events.COLUMNS)
+        rows.join(scratch.store(repeated), "id", "left_semi")
+        .unionByName(rows.where("id IS NULL"))
+        .groupBy(*events.COLUMNS)
         .count()
         .groupBy("id")
         .agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_versions"))
-        .selectExpr(
-            "*", "CASE WHEN id IS NULL THEN 'null_id' WHEN n_versions = 1 THEN 'exact_repeat' ELSE 'conflict' END AS problem"
-        )
+        .withColumn("problem", problem)
     )
 
 
 def cast_failures(rows: DataFrame) -> DataFrame:
     """Count the metadata members that are present and not JSON null, yet flatten to null."""
-    failures = ", ".join(
-        f"'{name}', IF({converted} IS NULL, {json_type(member(events.METADATA, f'$.{name}'))}, NULL)"
-        for name, converted in events.MEMBERS.items()
-    )
+
+    def failure(name: str) -> Column:
+        found = F.expr(json_type(member(events.METADATA, f"$.{name}")))
+        failed = F.expr(events.MEMBERS[name]).isNull()
+        return F.struct(F.lit(name).alias("member"), F.when(failed, found).alias("json_type"))
+
     return (
-        rows.selectExpr("id", f"stack({len(events.MEMBERS)}, {failures}) AS (member, json_type)")
+        rows.select("id", F.inline(F.array(*map(failure, events.MEMBERS))))
         .where("json_type <> 'null'")
         .groupBy("member", "json_type")
         .agg(F.count("*").alias("n_rows"), F.min("id").alias("example_id"))
@@ -69,42 +77,45 @@ def cast_failures(rows: DataFrame) -> DataFrame:
 
 def load_scorecard(staged: DataFrame) -> DataFrame:
     """Per staged load, what lenient typing would silently lose, and its late and future events."""
-    typed = staged.selectExpr("*", f"{to_date('event_date')} AS day", f"{strict_json(events.METADATA)} AS json")
-    counters = {
-        "n_rows": "true",
-        "n_null_ids": "id IS NULL",
-        "n_bad_dates": "day IS NULL AND event_date IS NOT NULL",
-        "n_bad_json": f"json IS NULL AND {events.METADATA} IS NOT NULL",
-        "n_no_user": f"{member_integer('json', '$.user_id')} IS NULL",
-        "n_late": f"datediff(date(staged_at), day) > {LATE_AFTER_DAYS}",
-        "n_future": "day > date(staged_at)",
-    }
-    return typed.groupBy("load_id").agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in counters.items()))
+    typed = staged.withColumns(
+        {"day": F.expr(to_date("event_date")), "json": F.expr(strict_json(events.METADATA))}
+    )
+    days_old = F.datediff(F.col("staged_at").cast("date"), "day")
+    return typed.groupBy("load_id").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(F.isnull("id")).alias("n_null_ids"),
+        (F.count("event_date") - F.count("day")).alias("n_bad_dates"),
+        (F.count(events.METADATA) - F.count("json")).alias("n_bad_json"),
+        F.count_if(F.expr(member_integer("json", "$.user_id")).isNull()).alias("n_no_user"),
+        F.count_if(days_old > LATE_AFTER_DAYS).alias("n_late"),
+        F.count_if(days_old < 0).alias("n_future"),
+    )
 
 
 def reconcile(files: DataFrame, lines: DataFrame, table: DataFrame) -> DataFrame:
-    """Per file, how many of its ids the table lacks, holds as the file has them, or holds otherwise.
+    """Per file, how many of its ids the table lacks, holds as the file has them, or otherwise.
 
     ``files`` has ``object_name`` and ``upload_id``. The last line of each readable id counts.
+    Only ids and fingerprints are shuffled, and the table's repeats are folded before the joins.
     """
-    staged = staging.staged_rows(staging.parse_lines(lines.join(files.select("upload_id"), "upload_id", "left_semi")))
+    parsed = staging.parse_lines(lines.join(files.select("upload_id"), "upload_id", "left_semi"))
     sent = (
-        with_fingerprint(staging.typed_rows(staged))
+        with_fingerprint(staging.typed_rows(staging.staged_rows(parsed)))
+        .where("id IS NOT NULL")
         .groupBy("upload_id", "id")
         .agg(F.max_by("fingerprint", "line_no").alias("fingerprint"))
-        .where("id IS NOT NULL")
     )
-    ids = table.selectExpr("id", "true AS present").distinct()
-    versions = with_fingerprint(table).selectExpr("id", "fingerprint", "true AS equal").distinct()
+    ids = table.select("id", F.lit(True).alias("present")).distinct()
+    versions = with_fingerprint(table).select("id", "fingerprint", F.lit(True).alias("equal"))
     counts = (
         sent.join(splittable(ids), "id", "left")
-        .join(splittable(versions), ["id", "fingerprint"], "left")
+        .join(splittable(versions.distinct()), ["id", "fingerprint"], "left")
         .groupBy("upload_id")
         .agg(
-            F.expr("count(*) AS n_ids"),
-            F.expr("count(*) - count(present) AS n_missing"),
-            F.expr("count(equal) AS n_equal"),
-            F.expr("count(present) - count(equal) AS n_different"),
+            F.count("*").alias("n_ids"),
+            (F.count("*") - F.count("present")).alias("n_missing"),
+            F.count("equal").alias("n_equal"),
+            (F.count("present") - F.count("equal")).alias("n_different"),
         )
     )
     return files.join(counts, "upload_id", "left").fillna(0).select("object_name", *counts.columns)

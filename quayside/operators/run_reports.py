@@ -1,11 +1,9 @@
-"""Reports on the watcher's runs: health, retries, waiting times and expected durations."""
+"""Reports on the watcher's runs: health, retries, waiting times and what the ledger rests on."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import datetime
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,17 +15,24 @@ from quayside.operators.scaling import splittable
 
 def daily_health(runs: DataFrame) -> DataFrame:
     """Per day: attempts, failures, files, rows loaded, time spent and the commonest error."""
-    runs = runs.selectExpr("*", "date(started_at) AS day")
+    runs = runs.withColumn("day", F.col("started_at").cast("date"))
+    succeeded, failed = F.col("status") == "success", F.col("status") == "error"
+    seconds = seconds_between(F.col("started_at"), F.col("completed_at"))
     totals = runs.groupBy("day").agg(
-        F.expr("count(*) AS n_runs"),
-        F.expr("count_if(status = 'success') AS n_success"),
-        F.expr("count_if(status = 'error') AS n_errors"),
-        F.expr("count(DISTINCT file) AS n_files"),
-        F.expr("coalesce(sum(IF(status = 'success', rows_staged, NULL)), 0) AS rows_staged"),
-        F.expr(f"double(sum({seconds_between('started_at', 'completed_at')})) AS run_seconds"),
+        F.count("*").alias("n_runs"),
+        F.count_if(succeeded).alias("n_success"),
+        F.count_if(failed).alias("n_errors"),
+        F.count_distinct("file").alias("n_files"),
+        F.coalesce(F.sum(F.when(succeeded, F.col("rows_staged"))), F.lit(0)).alias("rows_staged"),
+        F.sum(seconds).cast("double").alias("run_seconds"),
+    )
+    commonest = (
+        runs.where(failed & F.isnotnull("error"))
+        .groupBy("day", "error")
+        .count()
+        .groupBy("day")
+        .agg(F.min_by("error", F.struct(-F.col("count"), "error")).alias("top_error"))
     )
-    errors = runs.where("status = 'error' AND error IS NOT NULL").groupBy("day", "error").count()
-    commonest = errors.groupBy("day").agg(F.expr("min_by(error, struct(-count, error)) AS top_error"))
     return totals.join(commonest, "day", "left")
 
 
@@ -36,100 +41,69 @@ def retry_history(runs: DataFrame) -> DataFrame:
 
     Aggregates replace a window per file, since a file that keeps failing has a run in every poll.
     """
-    runs = runs.selectExpr("*", "struct(started_at, upload_id) AS turn", "status = 'error' AS failed")
-    first_errors = runs.where("failed").groupBy("file").agg(F.min("turn").alias("first_error"))
+    succeeded, failed = F.col("status") == "success", F.col("status") == "error"
+    turn = F.struct("started_at", "upload_id")
+    first_errors = runs.where(failed).groupBy("file").agg(F.min(turn).alias("first_error"))
+
+    first_error_at = F.min("started_at")
+    recovered_at = F.min_by("completed_at", F.when(succeeded, turn))
     return (
         runs.join(splittable(first_errors), "file")
-        .where("turn >= first_error")
+        .where(turn >= F.col("first_error"))
         .groupBy("file")
         .agg(
-            F.expr("count_if(failed) AS n_errors"),
-            F.expr("min(started_at) AS first_error_at"),
-            F.expr("max_by(error, turn) FILTER (WHERE failed) AS last_error"),
-            F.expr("min_by(completed_at, turn) FILTER (WHERE status = 'success') AS recovered_at"),
-            F.expr("max_by(failed, turn) AS still_failing"),
-        )
-        .selectExpr(
-            "* EXCEPT (still_failing)",
-            f"double({seconds_between('first_error_at', 'recovered_at')}) AS seconds_to_recover",
-            "still_failing",
+            F.count_if(failed).alias("n_errors"),
+            first_error_at.alias("first_error_at"),
+            F.max_by("error", F.when(failed, turn)).alias("last_error"),
+            recovered_at.alias("recovered_at"),
+            seconds_between(first_error_at, recovered_at).cast("double").alias("seconds_to_recover"),
+            F.max_by(failed, turn).alias("still_failing"),
         )
     )
 
 
-def ingest_latency(uploads: DataFrame, runs: DataFrame, now: datetime, poll_seconds: int) -> DataFrame:
+def ingest_latency(
+    uploads: DataFrame, runs: DataFrame, now: datetime, poll_seconds: int
+) -> DataFrame:
     """How long each event file waited from its first upload until it was loaded, or until now."""
-    landed = event_files(uploads).groupBy("object_name").agg(F.min("uploaded_at").alias("first_uploaded_at"))
-    successes = runs.where("status = 'success'").withColumnRenamed("file", "object_name")
+    landed = (
+        event_files(uploads)
+        .groupBy("object_name")
+        .agg(F.min("uploaded_at").alias("first_uploaded_at"))
+    )
     loaded = (
-        successes.join(splittable(landed), "object_name")
+        runs.where("status = 'success'")
+        .withColumnRenamed("file", "object_name")
+        .join(splittable(landed), "object_name")
         .where("started_at >= first_uploaded_at")
         .groupBy("object_name")
         .agg(F.min("completed_at").alias("loaded_at"))
     )
-    wait = seconds_between("first_uploaded_at", f"coalesce(loaded_at, {literal(now)})")
-    return landed.join(loaded, "object_name", "left").selectExpr(
-        "*", f"double({wait}) AS wait_seconds", f"loaded_at IS NOT NULL AND {wait} <= {poll_seconds} AS within_one_poll"
+    wait = seconds_between(F.col("first_uploaded_at"), F.coalesce("loaded_at", F.expr(literal(now))))
+    return landed.join(loaded, "object_name", "left").withColumns(
+        {
+            "wait_seconds": wait.cast("double"),
+            "within_one_poll": F.isnotnull("loaded_at") & (wait <= poll_seconds),
+        }
     )
 
 
-def ledger_evidence(rebuilt: DataFrame, former: DataFrame, runs: DataFrame, uploads: DataFrame) -> DataFrame:
-    """For each name of a rebuilt ledger: what vouches for it, and whether it is still in the bucket."""
-    evidence = "CASE WHEN last_success_at IS NULL THEN 'ledger_only' WHEN listed THEN 'both' ELSE 'log_only' END"
+def ledger_evidence(
+    rebuilt: DataFrame, former: DataFrame, runs: DataFrame, uploads: DataFrame
+) -> DataFrame:
+    """For each name of a rebuilt ledger: what vouches for it, and whether the bucket has it."""
+    listed = former.select("object_name", F.lit(True).alias("was_listed"))
+    landed = uploads.select("object_name", F.lit(True).alias("in_bucket")).distinct()
+    evidence = (
+        F.when(F.isnull("last_success_at"), "ledger_only")
+        .when(F.col("was_listed"), "both")
+        .otherwise("log_only")
+    )
     return (
         rebuilt.select("object_name")
-        .join(former.selectExpr("object_name", "true AS listed"), "object_name", "left")
+        .join(listed, "object_name", "left")
         .join(last_loads(runs), "object_name", "left")
-        .join(uploads.selectExpr("object_name", "true AS landed").distinct(), "object_name", "left")
-        .selectExpr("object_name", f"{evidence} AS evidence", "last_success_at", "landed IS NOT NULL AS in_bucket")
-    )
-
-
-def measured_loads(runs: DataFrame) -> DataFrame:
-    """The successful runs that report their file size, table size and duration."""
-    return runs.where("status = 'success'").dropna(subset=["rows_staged", "total_rows", "duration_seconds"])
-
-
-@dataclass(frozen=True)
-class DurationModel:
-    """A load takes a fixed time, plus some for each staged row and each row of the table."""
-
-    fixed_seconds: float
-    per_staged_row: float
-    per_table_row: float
-
-    @classmethod
-    def fit(cls, loads: DataFrame) -> DurationModel | None:
-        """Least squares over :func:`measured_loads`, from one pass of covariances; None without any."""
-        moments = loads.selectExpr(
-            "avg(duration_seconds) AS mean_seconds",
-            "array(avg(rows_staged), avg(total_rows)) AS means",
-            "array(stddev_pop(rows_staged), stddev_pop(total_rows)) AS deviations",
-            "covar_pop(rows_staged, total_rows) AS between_inputs",
-            "array(covar_pop(rows_staged, duration_seconds), covar_pop(total_rows, duration_seconds)) AS with_seconds",
-        ).first()
-        if moments.mean_seconds is None:
-            return None
-        # In standard units the pseudo-inverse copes with an input that is constant or redundant.
-        scale = np.array([deviation or 1.0 for deviation in moments.deviations])
-        correlation = moments.between_inputs / scale.prod()
-        inverse = np.linalg.pinv([[1.0, correlation], [correlation, 1.0]], rcond=1e-12)
-        slopes = inverse @ (moments.with_seconds / scale) / scale
-        return cls(float(moments.mean_seconds - slopes @ moments.means), *map(float, slopes))
-
-    def seconds(self) -> str:
-        """SQL for the prediction from ``rows_staged`` and ``total_rows``."""
-        return f"{self.fixed_seconds}D + {self.per_staged_row}D * rows_staged + {self.per_table_row}D * total_rows"
-
-
-def predict_durations(runs: DataFrame, learn_before: datetime) -> DataFrame:
-    """Learn from the loads that started before a time, and predict the duration of the others."""
-    loads = measured_loads(runs)
-    model = DurationModel.fit(loads.where(f"started_at < {literal(learn_before)}"))
-    return loads.where(f"started_at >= {literal(learn_before)}").selectExpr(
-        "upload_id",
-        "rows_staged",
-        "total_rows",
-        "duration_seconds",
-        f"double({model.seconds() if model else 'NULL'}) AS predicted_seconds",
+        .join(landed, "object_name", "left")
+        .select("object_name", evidence.alias("evidence"), "last_success_at", "in_bucket")
+        .fillna({"in_bucket": False})
     )

@@ -3,13 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.quoting import literal
-from quayside.storage.scratch import Scratch
+from quayside.scratch import Scratch
+
+# The columns that :func:`in_order` adds.
+TURN = "_turn"
+RANGE = "_range"
+
+# Up to this size a Parquet file is often a single row group, which only one task can read.
+ROW_GROUP_BYTES = 128 << 20
+
+# Less Parquet than this is parsed sooner than another task is started.
+MIN_TASK_BYTES = 128 << 10
 
 
 def computed_once(rows: DataFrame, name: str, sql: str) -> DataFrame:
@@ -30,27 +40,49 @@ def splittable(aggregated: DataFrame) -> DataFrame:
     return aggregated.hint("rebalance")
 
 
-def in_ranges(rows: DataFrame, order: Sequence[str], scratch: Scratch) -> DataFrame:
-    """The rows with ``_range``, a number that rises with ``order`` and cuts them into even parts."""
-    return scratch.store(rows.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS _range"))
+def spread(rows: DataFrame, n_bytes: int) -> DataFrame:
+    """Share a small Parquet input among the cores before its text is parsed.
+
+    A larger input is read by many tasks anyway, and is returned as it is.
+    """
+    tasks = min(n_bytes // MIN_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if tasks > 1 and n_bytes <= ROW_GROUP_BYTES else rows
+
+
+@dataclass(frozen=True)
+class Ordered:
+    """Stored rows whose ``TURN`` rises with their order, cut into ``n_ranges`` parts by ``RANGE``."""
+
+    rows: DataFrame
+    n_rows: int
+    n_ranges: int
+
 
+def in_order(rows: DataFrame, order: Sequence[str], scratch: Scratch) -> Ordered:
+    """Sort the rows in parallel by columns that tell all of them apart. Turns have gaps."""
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbered = ranged.withColumns(
+        {TURN: F.monotonically_increasing_id(), RANGE: F.spark_partition_id()}
+    )
+    stored, measured = scratch.store_measured(numbered, n_rows=F.count("*"), last=F.max(RANGE))
+    return Ordered(stored, measured["n_rows"], (measured["last"] or 0) + 1)
 
-def running_totals(rows: DataFrame, order: Sequence[str], totals: Mapping[str, str], scratch: Scratch) -> DataFrame:
-    """Add, for each name in ``totals``, the sum of its integer SQL over all rows up to this one.
 
-    A window over the whole table would run in a single task. Here each range of the order is
-    summed in parallel and starts from the total of the ranges before it. Only those totals are
-    collected: one row per shuffle partition.
+def running_totals(rows: DataFrame, n_ranges: int, totals: Mapping[str, Column]) -> DataFrame:
+    """Add, for each name in ``totals``, the sum of its integers over all turns up to this one.
+
+    ``rows`` have the columns of :func:`in_order`. A window over the whole table would run in a
+    single task. Here each range is summed on its own and starts from the total of the ranges
+    before it. Only those totals are collected: at most one row per shuffle partition.
     """
-    ranged = in_ranges(rows, order, scratch)
-    sums = [F.expr(f"coalesce(sum({sql}), 0) AS {name}") for name, sql in totals.items()]
-    by_range = {row["_range"]: row for row in ranged.groupBy("_range").agg(*sums).collect()}
-    ranges = range(max(by_range, default=0))
-
-    so_far = f"(PARTITION BY _range ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING)"
-    columns = []
-    for name, sql in totals.items():
-        starts = accumulate((by_range[index][name] if index in by_range else 0 for index in ranges), initial=0)
-        start = f"array({', '.join(map(literal, starts))})[_range]"
-        columns.append(f"{start} + coalesce(sum({sql}) OVER {so_far}, 0) AS {name}")
-    return ranged.selectExpr("* EXCEPT (_range)", *columns)
+    sums = [F.sum(value).alias(name) for name, value in totals.items()]
+    range_sums = rows.groupBy(RANGE).agg(*sums).collect() if n_ranges > 1 else []
+    so_far = Window.partitionBy(RANGE).orderBy(TURN).rowsBetween(Window.unboundedPreceding, 0)
+
+    def running_total(name: str) -> Column:
+        by_range = {row[RANGE]: row[name] or 0 for row in range_sums}
+        starts = accumulate((by_range.get(index, 0) for index in range(n_ranges)), initial=0)
+        start = F.expr(f"array({', '.join(map(str, starts))})[{RANGE}]")
+        return start + F.coalesce(F.sum(totals[name]).over(so_far), F.lit(0))
+
+    return rows.withColumns({name: running_total(name) for name in totals})

@@ -6,20 +6,26 @@ Loading is by position: line 1 is skipped whatever it holds.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside import events
 from quayside.functions.conversions import convert, to_integer
-from quayside.functions.csv_fields import field_count, field_value, raw_fields
-from quayside.functions.quoting import literal, quote
+from quayside.functions.csv_fields import field_count, field_value, header_names, raw_fields
+from quayside.functions.quoting import quote
+from quayside.operators.merge import ORIGIN
 from quayside.operators.scaling import computed_once
 
 IS_HEADER = "line_no = 1"
 IS_DATA_LINE = "line_no <> 1 AND line <> ''"
+
+# The two outcomes of a data line in the result of :func:`parse_lines`.
 IS_STAGED = "line_no <> 1 AND problem IS NULL"
+IS_REJECTED = "line_no <> 1 AND problem <> 'empty'"
+
+BYTE_ORDER_MARK = "﻿"
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
@@ -28,6 +34,12 @@ def split_lines(lines: DataFrame) -> DataFrame:
     return computed_once(split, "n_fields", field_count("line", "fields"))
 
 
+def by_position(rows: DataFrame, array: str, element: str) -> DataFrame:
+    """One row per element of an array column, with its ``position`` from 1."""
+    exploded = rows.select("*", F.posexplode(array).alias("position", element))
+    return exploded.withColumn("position", F.col("position") + 1).drop(array)
+
+
 def parse_lines(lines: DataFrame, columns: Sequence[str] = events.COLUMNS) -> DataFrame:
     """Every line with its ``problem``: as text columns if it has none, else as it was written."""
     problem = f"""CASE
@@ -35,83 +47,86 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = events.COLUMNS) -> Da
         WHEN n_fields IS NULL THEN 'bad_quoting'
         WHEN n_fields < {len(columns)} THEN 'too_few_fields'
         WHEN n_fields > {len(columns)} THEN 'too_many_fields' END"""
-    values = [
-        f"IF(problem IS NULL, {field_value(f'get(fields, {index})')}, NULL) AS {quote(name)}"
+    values = {
+        name: F.expr(f"IF(problem IS NULL, {field_value(f'get(fields, {index})')}, NULL)")
         for index, name in enumerate(columns)
-    ]
+    }
     return (
         split_lines(lines)
-        .selectExpr("*", f"{problem} AS problem")
-        .selectExpr("* EXCEPT (line, fields)", "IF(problem IS NULL, NULL, line) AS line", *values)
+        .withColumn("problem", F.expr(problem))
+        .withColumns({"line": F.when(F.isnotnull("problem"), F.col("line")), **values})
+        .drop("fields")
     )
 
 
 def staged_rows(parsed: DataFrame) -> DataFrame:
     """The well-formed data lines among those of :func:`parse_lines`."""
-    return parsed.where(IS_STAGED).drop("line", "n_fields", "problem")
+    return parsed.where(IS_STAGED).drop("line", "n_fields", "problem", "damage")
 
 
-def rejected_lines(parsed: DataFrame, file: str = "upload_id") -> DataFrame:
+def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The malformed data lines among those of :func:`parse_lines`, with the reason."""
-    rejected = parsed.where("line_no <> 1 AND problem <> 'empty'")
-    return rejected.selectExpr(file, "line_no", "line", "problem AS reason", "n_fields")
+    reason = F.col("problem").alias("reason")
+    return parsed.where(IS_REJECTED).select("upload_id", "line_no", "line", reason, "n_fields")
 
 
 def check_headers(lines: DataFrame, expected: Sequence[str] = events.COLUMNS) -> DataFrame:
     """Judge the header of each upload, ignoring case, outer spaces and a byte order mark."""
-    headers = lines.where(IS_HEADER).withColumn("line", F.regexp_replace("line", "^\ufeff", ""))
-    names = f"transform(fields, raw -> lower(trim(coalesce({field_value('raw', [''])}, ''))))"
-    wanted = f"array({', '.join(map(literal, expected))})"
-    verdicts = (
-        split_lines(headers.where("line <> ''"))
-        .selectExpr("upload_id", "n_fields", f"{names} AS names")
-        .selectExpr(
-            "upload_id",
-            "n_fields",
-            f"""CASE
-                WHEN n_fields IS NULL THEN NULL
-                WHEN n_fields <> {len(expected)} THEN 'other_width'
-                WHEN names = {wanted} THEN 'ok'
-                WHEN sort_array(names) = sort_array({wanted}) THEN 'reordered'
-                ELSE 'other_names' END AS verdict""",
-        )
+    without_mark = F.regexp_replace("line", f"^{BYTE_ORDER_MARK}", "")
+    headers = split_lines(lines.where(IS_HEADER).withColumn("line", without_mark))
+    names = F.transform(F.expr(header_names("fields")), lambda name: F.lower(F.trim(name)))
+    verdict = (
+        F.when(F.col("n_fields") != len(expected), "other_width")
+        .when(names == F.lit(list(expected)), "ok")
+        .when(F.sort_array(names) == F.lit(sorted(expected)), "reordered")
+        .otherwise("other_names")
     )
-    sizes = lines.groupBy("upload_id").agg(F.expr(f"count_if({IS_DATA_LINE}) AS n_data_lines"))
-    return sizes.join(verdicts, "upload_id", "left").selectExpr(
-        "upload_id", "coalesce(verdict, 'unreadable') AS verdict", "n_fields", "n_data_lines"
+    readable = headers.where("line <> '' AND n_fields IS NOT NULL")
+    verdicts = readable.select("upload_id", verdict.alias("verdict"), "n_fields")
+    return (
+        lines.groupBy("upload_id")
+        .agg(F.count_if(F.expr(IS_DATA_LINE)).alias("n_data_lines"))
+        .join(verdicts, "upload_id", "left")
+        .fillna({"verdict": "unreadable"})
+        .select("upload_id", "verdict", "n_fields", "n_data_lines")
     )
 
 
-def is_unreadable(key: str = events.KEY) -> str:
-    """SQL that tells whether a staged key is neither null nor a whole 64-bit number."""
-    return f"({key} IS NOT NULL AND {to_integer(key)} IS NULL)"
+def is_unreadable(key: str = events.KEY) -> Column:
+    """Whether a staged key is neither null nor a whole 64-bit number."""
+    return F.isnotnull(key) & F.expr(to_integer(key)).isNull()
 
 
-def failed_loads(staged: DataFrame, key: str = events.KEY) -> DataFrame:
-    """The loads that hold an unreadable key, with their first offending line."""
+def failed_loads(staged: DataFrame) -> DataFrame:
+    """The loads that hold an unreadable id, with their first offending line."""
     return (
-        staged.where(is_unreadable(key))
+        staged.where(is_unreadable())
         .groupBy("load_id")
         .agg(
-            F.expr("count(*) AS n_bad_ids"),
-            F.expr("min(line_no) AS first_bad_line"),
-            F.expr(f"min_by({key}, line_no) AS first_bad_id"),
+            F.count("*").alias("n_bad_ids"),
+            F.min("line_no").alias("first_bad_line"),
+            F.min_by(events.KEY, "line_no").alias("first_bad_id"),
         )
     )
 
 
-def typed_rows(staged: DataFrame, layout: Mapping[str, str] = events.LAYOUT) -> DataFrame:
-    """Convert the staged columns that ``layout`` gives a type. What does not fit becomes null."""
-    return staged.selectExpr(
-        *(f"{convert(quote(name), layout.get(name, 'VARCHAR'))} AS {quote(name)}" for name in staged.columns)
-    )
+def without_loads(staged: DataFrame, failed: DataFrame) -> DataFrame:
+    """The staged rows of all loads but the ``failed`` ones, which are left out whole."""
+    return staged.join(failed.select("load_id"), "load_id", "left_anti")
+
 
+def typed_rows(
+    staged: DataFrame, layout: Mapping[str, str] = events.LAYOUT, only: Collection[str] = ()
+) -> DataFrame:
+    """Convert the columns of ``layout`` that are still text. What does not fit becomes null.
 
-def accepted_rows(staged: DataFrame, failed: DataFrame, layout: Mapping[str, str] = events.LAYOUT) -> DataFrame:
-    """The typed rows of all loads but the ``failed`` ones, which are left out whole."""
-    return typed_rows(staged.join(failed.select("load_id"), "load_id", "left_anti"), layout)
+    A merge first converts ``only`` its key, and the costlier rest once the winners are known.
+    """
+    texts = {name for name, sql_type in staged.dtypes if sql_type == "string"}
+    due = [name for name in only or layout if name in texts and layout[name] != "VARCHAR"]
+    return staged.withColumns({name: F.expr(convert(quote(name), layout[name])) for name in due})
 
 
-def with_origin(rows: DataFrame) -> DataFrame:
-    """Rename ``load_id`` and ``line_no`` to the hidden columns in which tables keep them."""
-    return rows.withColumnsRenamed({"load_id": "_load_id", "line_no": "_line_no"})
+def with_origin(rows: DataFrame, load: str = "load_id") -> DataFrame:
+    """Rename the load and ``line_no`` to the hidden columns in which tables keep them."""
+    return rows.withColumnsRenamed(dict(zip((load, "line_no"), ORIGIN, strict=True)))

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import date
 
 from quayside import events
 from quayside.functions.quoting import literal
-from quayside.views.catalog import ViewCatalog
+from quayside.storage.views import ViewCatalog
 
 GERMANY_EVENTS = "GERMANY_EVENTS"
 RECENT_SIGNUPS = "RECENT_SIGNUPS"
@@ -22,24 +21,31 @@ DEFAULT_VIEWS = {
     ),
 }
 
-
-def deploy_defaults(views: ViewCatalog, table: str = events.PARENT_TABLE) -> list[str]:
-    return views.deploy(
-        views.define(name, filter_text, table, columns) for name, (filter_text, columns) in DEFAULT_VIEWS.items()
-    )
+# The custom views that analysts ask for most, with their filters.
+COMMON_FILTERS = {
+    "US_EVENTS": "country='US'",
+    "FR_EVENTS": "country='FR'",
+    "ALL_PURCHASES": "event_type='purchase'",
+    "ALL_SIGNUPS": "event_type='signup'",
+    "RECENT_EVENTS": "event_date >= '2025-01-05'",
+    "LONG_SESSIONS": "event_metadata:session_duration > 30",
+    "DE_SIGNUPS": "country='DE' AND event_type='signup'",
+    "US_HIGH_VALUE": "country='US' AND event_metadata:amount > 50",
+}
 
 
-def deploy_filters(views: ViewCatalog, filters: Mapping[str, str], table: str = events.PARENT_TABLE) -> list[str]:
-    """Deploy one flattened view per name and filter text. If one is refused, none is deployed."""
-    return views.deploy(views.define(name, filter_text, table) for name, filter_text in filters.items())
+def deploy_defaults(views: ViewCatalog, table: str = events.PARENT_TABLE) -> list[str]:
+    """Create or replace the ``DEFAULT_VIEWS`` over a table, and return their names."""
+    for name, (filter_text, columns) in DEFAULT_VIEWS.items():
+        views.deploy(views.define(name, filter_text, table, columns))
+    return list(DEFAULT_VIEWS)
 
 
 def deploy_rolling_signups(
     views: ViewCatalog, today: date | None = None, table: str = events.PARENT_TABLE
-) -> list[str]:
+) -> None:
     """Deploy the signups of the last seven days. Without ``today`` it moves with the calendar."""
     since = f"date_sub({literal(today) if today else 'current_date()'}, 7)"
+    filter_text = f"event_type = 'signup' AND event_date >= {since}"
     columns = (*events.COLUMNS, "user_id", "session_duration")
-    return views.deploy(
-        [views.define(ROLLING_SIGNUPS, f"event_type = 'signup' AND event_date >= {since}", table, columns)]
-    )
+    views.deploy(views.define(ROLLING_SIGNUPS, filter_text, table, columns))

@@ -13,20 +13,23 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from quayside.functions.conversions import SPARK_TYPES, convert
+from quayside.functions.conversions import SPARK_TYPES
 from quayside.functions.csv_fields import field_value
-from quayside.functions.quoting import literal, quote
-from quayside.operators import detection, merge, staging
+from quayside.functions.quoting import quote
+from quayside.operators import merge, staging
+from quayside.operators.layouts import table_layouts
+from quayside.scratch import Scratch
 from quayside.session import concurrently, local_frame
-from quayside.storage.scratch import Scratch
 from quayside.storage.table import StoredTable
 from quayside.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+FAILED_FILES_TABLE = "_FAILED_FEED_FILES"
+
 _COLUMN_TYPES = {sql_type: column_type for column_type, sql_type in SPARK_TYPES.items()}
 
 
@@ -44,65 +47,44 @@ class Feed:
         return name if column_type == "INTEGER" else None
 
 
-def detect_layouts(lines: DataFrame, scratch: Scratch) -> DataFrame:
-    """The layout of each table's first file with a readable header. No other file is profiled."""
-    first_files = scratch.store(detection.first_files(detection.headers(lines)))
-    first_lines = lines.join(first_files, detection.FILE, "left_semi")
-    return scratch.store(detection.file_layouts(detection.detect_files(first_lines)))
-
-
 def create_tables(warehouse: Warehouse, layouts: DataFrame) -> list[Feed]:
-    """Create an empty typed table for each layout. A table that exists keeps its own."""
-    feeds = []
-    for row in layouts.toLocalIterator():
-        table = warehouse.table(stored_name(row.table_name))
-        names = _distinct_names(column.name for column in row.columns)
-        table.create_if_absent(
-            {name: SPARK_TYPES[column.column_type] for name, column in zip(names, row.columns, strict=True)}
-        )
-        layout = {name: _COLUMN_TYPES[sql_type.upper()] for name, sql_type in table.version().columns.items()}
-        feeds.append(Feed(row.table_name, table, layout))
-    return feeds
+    """Create an empty typed table for each table's layout. A table that exists keeps its own."""
+    creations = [partial(_create_table, warehouse, layout) for layout in layouts.collect()]
+    return concurrently(warehouse.spark, creations)
 
 
 def load_feeds(warehouse: Warehouse, lines: DataFrame) -> list[Feed]:
     """Create the missing tables, then upsert into those with a key and append to the others.
 
-    The lines are staged in one pass for all tables. A file with an unreadable key is left out.
+    The lines are staged in one pass for all tables. A file with an unreadable key is left out
+    and reported in a table.
     """
     with Scratch(warehouse.spark) as scratch:
-        feeds = create_tables(warehouse, detect_layouts(lines, scratch))
-        shapes = local_frame(
-            warehouse.spark,
-            [(feed.name, number, len(feed.layout), bool(feed.key)) for number, feed in enumerate(feeds)],
-            "table_name string, feed_no int, width int, keyed boolean",
-        )
-        split = staging.split_lines(lines.where(staging.IS_DATA_LINE).join(shapes, "table_name"))
-        staged = split.where("n_fields = width").selectExpr(
-            "file_id", "line_no", "fields", f"IF(keyed, {field_value('fields[0]')}, NULL) AS key", "feed_no"
-        )
-        staged = scratch.store_partitioned(staged, "feed_no")
-
-        file = ["feed_no", "file_id"]
+        feeds = create_tables(warehouse, table_layouts(lines, scratch))
+        staged = scratch.store_partitioned(_staged_fields(lines, feeds), "feed_no")
+
+        file = ["table_name", "file_id"]
+        failed = warehouse.table(FAILED_FILES_TABLE)
         unreadable = staged.where(staging.is_unreadable("key")).select(*file).distinct()
-        failed, measured = scratch.store_measured(unreadable, files="count(*)")
-        if measured["files"]:
-            log.warning("%d files have an unreadable key and were left out", measured["files"])
-
-        accepted = staged.join(failed, file, "left_anti")
-        concurrently(
-            warehouse.spark,
-            [partial(_load, feed, accepted.where(f"feed_no = {number}")) for number, feed in enumerate(feeds)],
-        )
+        if n_failed := failed.overwrite(unreadable):
+            log.warning("%d files with an unreadable key were left out; see %s", n_failed, failed.name)
+            staged = staged.join(failed.read(), file, "left_anti")
+
+        loads = [
+            partial(_load, feed, staged.where(F.col("feed_no") == number))
+            for number, feed in enumerate(feeds)
+        ]
+        concurrently(warehouse.spark, loads)
     return feeds
 
 
 def describe(warehouse: Warehouse, feeds: list[Feed]) -> DataFrame:
     """Per stored column: the rows of its table, its non-null values and its distinct values."""
+    sizes = {feed.name: feed.table.row_count() for feed in feeds}
     columns = local_frame(
         warehouse.spark,
         [
-            (feed.name, position, column_type, feed.table.row_count())
+            (feed.name, position, column_type, sizes[feed.name])
             for feed in feeds
             for position, column_type in enumerate(feed.layout.values(), 1)
         ],
@@ -112,12 +94,12 @@ def describe(warehouse: Warehouse, feeds: list[Feed]) -> DataFrame:
     counts = (
         reduce(DataFrame.unionByName, map(_cells, feeds), no_cells)
         .groupBy("table_name", "position")
-        .agg(F.count("value").alias("filled"), F.countDistinct("value").alias("different"))
+        .agg(F.count("value").alias("n_filled"), F.count_distinct("value").alias("n_distinct"))
     )
-    return columns.join(counts, ["table_name", "position"], "left").selectExpr(
-        *columns.columns,
-        "coalesce(filled, 0) AS n_filled",
-        "IF(column_type = 'VARIANT', NULL, coalesce(different, 0)) AS n_distinct",
+    return (
+        columns.join(counts, ["table_name", "position"], "left")
+        .fillna(0)
+        .withColumn("n_distinct", F.when(F.col("column_type") != "VARIANT", F.col("n_distinct")))
     )
 
 
@@ -129,10 +111,22 @@ def stored_name(feed_name: str) -> str:
     return f"feed_{readable}_{hashlib.sha256(feed_name.encode()).hexdigest()[:16]}"
 
 
+def _create_table(warehouse: Warehouse, detected: Row) -> Feed:
+    names = _distinct_names(column.name for column in detected.columns)
+    types = [SPARK_TYPES[column.column_type] for column in detected.columns]
+    table = warehouse.table(stored_name(detected.table_name))
+    table.create_if_absent(dict(zip(names, types, strict=True)))
+    stored = table.version().columns
+    layout = {name: _COLUMN_TYPES[sql_type.upper()] for name, sql_type in stored.items()}
+    return Feed(detected.table_name, table, layout)
+
+
 def _distinct_names(header: Iterable[str]) -> list[str]:
     """The header's names, with the position added to those that are empty or already taken."""
-    taken, names = {"", "_change", "_winner", *merge.ORIGIN}, []
-    for position, name in enumerate(header, 1):
+    taken, names = {"", *merge.RESERVED_NAMES}, []
+    for position, written in enumerate(header, 1):
+        # Spark would take ${...} for a setting wherever the name appears in SQL text.
+        name = written.replace("${", "$_{")
         while name.casefold() in taken:
             name = f"{name}_{position}"
         taken.add(name.casefold())
@@ -140,19 +134,40 @@ def _distinct_names(header: Iterable[str]) -> list[str]:
     return names
 
 
+def _staged_fields(lines: DataFrame, feeds: list[Feed]) -> DataFrame:
+    """The data lines that have as many ``fields`` as their table has columns, with their ``key``."""
+    shapes = local_frame(
+        lines.sparkSession,
+        [(feed.name, number, len(feed.layout), bool(feed.key)) for number, feed in enumerate(feeds)],
+        "table_name string, feed_no int, width int, keyed boolean",
+    )
+    key = F.when(F.col("keyed"), F.expr(field_value("fields[0]"))).alias("key")
+    return (
+        staging.split_lines(lines.where(staging.IS_DATA_LINE).join(shapes, "table_name"))
+        .where("n_fields = width")
+        .select("table_name", "file_id", "line_no", "fields", key, "feed_no")
+    )
+
+
 def _load(feed: Feed, staged: DataFrame) -> None:
-    texts = [f"{field_value(f'fields[{index}]')} AS {quote(name)}" for index, name in enumerate(feed.layout)]
-    typed = [f"{convert(quote(name), column_type)} AS {quote(name)}" for name, column_type in feed.layout.items()]
-    rows = staged.selectExpr("file_id AS _load_id", "line_no AS _line_no", *texts).selectExpr(*merge.ORIGIN, *typed)
-    feed.table.upsert(rows, feed.key)
+    texts = [
+        F.expr(field_value(f"fields[{index}]")).alias(name) for index, name in enumerate(feed.layout)
+    ]
+    rows = staging.with_origin(staged, "file_id").select(*merge.ORIGIN, *texts)
+    typed = partial(staging.typed_rows, layout=feed.layout)
+    if feed.key:
+        feed.table.upsert(typed(rows, only=[feed.key]), feed.key, convert=typed)
+    else:
+        feed.table.replace_keys(typed(rows), key=None)
 
 
 def _cells(feed: Feed) -> DataFrame:
-    """The values of a table as texts that are equal when the values are. Adding 0 turns -0.0 into 0.0."""
+    """The values of a table as texts that are equal when the values are."""
+    # Adding 0 turns -0.0 into 0.0. JSON values are only counted, so their text does not matter.
     as_text = {"FLOAT": "string({} + 0D)", "VARIANT": "IF({} IS NULL, NULL, '')"}
-    stacked = ", ".join(
-        f"{position}, {as_text.get(column_type, 'string({})').format(quote(name))}"
-        for position, (name, column_type) in enumerate(feed.layout.items(), 1)
-    )
-    cells = feed.table.read().selectExpr(f"stack({len(feed.layout)}, {stacked}) AS (position, value)")
-    return cells.selectExpr(f"{literal(feed.name)} AS table_name", "*")
+    texts = [
+        F.expr(as_text.get(column_type, "string({})").format(quote(name)))
+        for name, column_type in feed.layout.items()
+    ]
+    rows = feed.table.read().select(F.lit(feed.name).alias("table_name"), F.array(*texts).alias("all"))
+    return staging.by_position(rows, "all", "value")

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from quayside import events
-from quayside.plans.load import PARENT_COLUMNS
+from quayside.plans.default_views import deploy_defaults
 from quayside.storage.warehouse import Warehouse
-from quayside.views.defaults import deploy_defaults
 
 
 def set_up(warehouse: Warehouse, table: str = events.PARENT_TABLE) -> None:
     """Create the event table if it is absent, and deploy its default views."""
-    warehouse.table(table).create_if_absent(PARENT_COLUMNS)
+    warehouse.table(table).create_if_absent(events.TABLE_COLUMNS)
     deploy_defaults(warehouse.views, table)
 
 
@@ -20,7 +19,7 @@ def tear_down(warehouse: Warehouse) -> None:
     What is missing is no error. No file is removed: landed files, logs and the folders of
     dropped tables stay where they are.
     """
-    for view in reversed(warehouse.views.definitions()):
+    for view in warehouse.views.definitions():
         warehouse.views.drop(view)
     for table in warehouse.table_names():
         warehouse.table(table).drop()

@@ -2,56 +2,44 @@
 
 from __future__ import annotations
 
-import json
 import logging
-from collections.abc import Callable
 from dataclasses import asdict, dataclass
-from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside import events
-from quayside.functions.conversions import SPARK_TYPES
-from quayside.functions.quoting import literal
-from quayside.operators import attempts as outcomes
-from quayside.operators import detection, discovery, merge, staging
+from quayside.files import Location
+from quayside.operators import attempts, detection, staging
+from quayside.operators.scaling import TURN, Ordered, in_order
 from quayside.plans import validation
+from quayside.plans.batch import Batch, rejected_lines_path, results_path
+from quayside.plans.default_views import DEFAULT_VIEWS, deploy_defaults
+from quayside.scratch import Scratch
 from quayside.session import concurrently, utc_now
 from quayside.sources.landing import BY_NAME, Landing, LandingFolder
-from quayside.storage.files import Location
 from quayside.storage.logs import RunLog, WorkLog
-from quayside.storage.scratch import Scratch
-from quayside.storage.table import Version
+from quayside.storage.versions import Version
 from quayside.storage.warehouse import Warehouse
-from quayside.views.defaults import DEFAULT_VIEWS, deploy_defaults
 
 log = logging.getLogger(__name__)
 
-PARENT_COLUMNS = {name.upper(): SPARK_TYPES[column_type] for name, column_type in events.LAYOUT.items()}
-
-_RESULTS = """upload_id bigint, object_name string, status string, error string,
-    rows_staged bigint, inserted bigint, updated bigint, total_rows bigint"""
-
 
 @dataclass(frozen=True)
-class Batch:
-    """The receipt for files that were loaded together. ``folder`` holds the result of each."""
+class _Staging:
+    """The files of a batch after they have been read and judged. ``lines`` are parsed."""
 
-    folder: str
-    started_at: str
-    completed_at: str
-    files_tried: int
-    files_loaded: int
-    rows_staged: int
-    column_types: dict[str, str]
-    validated: bool
-    poll_no: int | None
+    lines: DataFrame
+    attempts: DataFrame
+    n_ranges: int
+    first_file: int | None
+    totals: dict[str, int]
 
-    @property
-    def report_path(self) -> str | None:
-        return f"{self.folder}/validation.txt" if self.validated else None
+    def accepted_rows(self) -> DataFrame:
+        """The staged rows of the successful files, each with its file's turn."""
+        files = self.attempts.where(attempts.IS_SUCCESS).select("upload_id", TURN)
+        return staging.staged_rows(self.lines).join(files, "upload_id")
 
 
 class LoadJob:
@@ -62,7 +50,11 @@ class LoadJob:
     """
 
     def __init__(
-        self, warehouse: Warehouse, table: str = events.PARENT_TABLE, validate: bool = True, name: str = "load"
+        self,
+        warehouse: Warehouse,
+        table: str = events.PARENT_TABLE,
+        validate: bool = True,
+        name: str = "load",
     ):
         self.table = warehouse.table(table)
         self._warehouse = warehouse
@@ -84,122 +76,125 @@ class LoadJob:
         uploads: DataFrame,
         work: WorkLog,
         poll_no: int | None = None,
-        choose: Callable[[DataFrame], DataFrame] = lambda attempts: attempts,
+        names_repeat: bool = False,
     ) -> Batch | None:
-        """Stage, judge and merge the uploads. ``choose`` may leave some out once they are judged."""
+        """Stage, judge and merge the uploads. The staged text is dropped again in any case.
+
+        If ``names_repeat``, the uploads of a name after its first successful one are ignored.
+        """
         started_at = utc_now()
         folder = f"{self._warehouse.root}/batches/{uuid4().hex}"
         with Scratch(self._spark) as scratch:
             with work.statement("LIST the files to load"):
-                uploads, found = scratch.store_measured(uploads, files="count(*)")
-            if not found["files"]:
+                queue = in_order(uploads, landing.order, scratch)
+            if not queue.n_rows:
                 return None
-
             with work.statement("COPY the files INTO staging"):
-                parsed = landing.read(uploads, staging.parse_lines, scratch)
-                attempts, totals = scratch.store_measured(
-                    choose(outcomes.judge_uploads(uploads, parsed, landing.order)),
-                    files_tried="count(*)",
-                    files_loaded="count_if(status = 'success')",
-                    rows_staged="sum(IF(status = 'success', rows_staged, 0))",
-                )
-            accepted = attempts.where("status = 'success' AND rows_staged > 0").select("upload_id", "turn")
-            staged = staging.staged_rows(parsed)
-
+                staged = _stage(landing, queue, names_repeat, scratch)
             with work.statement(f"CREATE TABLE IF NOT EXISTS {self.table.name}"):
-                self.table.create_if_absent(PARENT_COLUMNS)
-                column_types = self._column_types(staged, accepted) if totals["rows_staged"] else {}
-
+                is_new = self.table.create_if_absent(events.TABLE_COLUMNS)
+                column_types = _detect_types(staged) if is_new else events.LAYOUT
             with work.statement(f"MERGE INTO {self.table.name} USING staging"):
-                draft = self._write(staged.join(accepted, "upload_id"), attempts, totals, folder, scratch)
+                draft = self._write(staged, folder, scratch)
 
         batch = Batch(
+            self.table.name,
             folder,
             started_at.isoformat(),
             utc_now().isoformat(),
-            **totals,
+            **staged.totals,
             column_types=column_types,
             validated=self._validate,
             poll_no=poll_no,
         )
         self.table.publish(draft, {self._name: asdict(batch)})
-        log.info("loaded %d of %d files with %d rows", batch.files_loaded, batch.files_tried, batch.rows_staged)
+        log.info("%s", batch)
         return batch
 
     def finish(self, batch: Batch, work: WorkLog) -> None:
         """Deploy the default views, validate, and log every attempt of a published batch."""
-        with work.statement(f"CREATE OR REPLACE VIEW {', '.join(DEFAULT_VIEWS)}"):
-            deploy_defaults(self._warehouse.views, self.table.name)
-        if batch.validated:
-            with work.statement(f"SELECT counts and samples FROM {self.table.name}"):
-                report = validation.validate(self._warehouse, self.table.name)
+
+        def deploy_and_validate() -> None:
+            with work.statement(f"CREATE OR REPLACE VIEW {', '.join(DEFAULT_VIEWS)}"):
+                deploy_defaults(self._warehouse.views, batch.table)
+            if batch.validated:
+                with work.statement(f"SELECT counts and samples FROM {batch.table}"):
+                    report = validation.validate(self._warehouse, batch.table)
                 Location(self._spark, batch.report_path).create_text(str(report))
-        with work.statement("INSERT INTO the run log"):
-            RunLog(self._warehouse).append(self._documents(batch))
+
+        def log_attempts() -> None:
+            with work.statement("INSERT INTO the run log"):
+                RunLog(self._warehouse).append(batch.run_log_documents(self._spark))
+
+        concurrently(self._spark, [deploy_and_validate, log_attempts])
 
     def last_batch(self) -> Batch | None:
         """The latest batch that a job of this name has published to the table."""
-        receipt = self.table.note(self._name)
+        receipt = self.table.notes().get(self._name)
         return Batch(**receipt) if receipt else None
 
-    def results(self, batch: Batch) -> DataFrame:
-        """One row per file of the batch, with its status and counts."""
-        return self._spark.read.schema(_RESULTS).parquet(f"{batch.folder}/results")
-
-    def _column_types(self, staged: DataFrame, accepted: DataFrame) -> dict[str, str]:
-        """The types to record: detected from the first file ever loaded, later those of the table."""
-        if self.table.version().rows != 0:
-            return events.LAYOUT
-        first_file = accepted.agg(F.min_by("upload_id", "turn")).first()[0]
-        detected = detection.detect_table(staged.where(f"upload_id = {literal(first_file)}"), events.COLUMNS)
-        column_types = {row.column_name: row.column_type for row in detected.collect()}
-        if column_types != events.LAYOUT:
-            log.warning("the first file looks like %s; it is loaded as %s", column_types, events.LAYOUT)
-        return column_types
-
-    def _write(self, staged: DataFrame, attempts: DataFrame, totals: dict, folder: str, scratch: Scratch) -> Version:
-        """Write the merged table and the result of each file, side by side."""
-        typed = staging.typed_rows(staged)
-        rows = typed.withColumnsRenamed({"upload_id": "_load_id", "line_no": "_line_no"})
-        changes = scratch.store(merge.latest_per_key(rows, events.KEY, ["turn", "_line_no"]).drop("turn"))
-        matched = merge.rows_with_keys(self.table.read().select(events.KEY), changes, events.KEY)
+    def _write(self, staged: _Staging, folder: str, scratch: Scratch) -> Version:
+        """Write the merged table, the result of each file and the rejected lines, side by side."""
+        rows = staging.typed_rows(staged.accepted_rows(), only=[events.KEY])
+        changes = self.table.prepare_merge(
+            staging.with_origin(rows, "upload_id"),
+            events.KEY,
+            scratch,
+            order=[TURN, "_line_no"],
+            convert=staging.typed_rows,
+        )
 
         def write_table() -> Version:
-            return self.table.write_merged(changes, events.KEY)[0] if totals["rows_staged"] else self.table.unchanged()
+            has_rows = staged.totals["rows_staged"]
+            return self.table.write_merged(changes) if has_rows else self.table.unchanged()
 
         def write_results() -> None:
-            results = outcomes.file_results(attempts, typed, matched, self.table.row_count(), scratch)
-            results.write.parquet(f"{folder}/results")
-
-        return concurrently(self._spark, [write_table, write_results])[0]
-
-    def _documents(self, batch: Batch) -> DataFrame:
-        """The run log of a batch. Its files are loaded together and share their times."""
-        start, end = literal(batch.started_at), literal(batch.completed_at)
-        duration = datetime.fromisoformat(batch.completed_at) - datetime.fromisoformat(batch.started_at)
-        return self.results(batch).selectExpr(f"""to_json(struct(
-            object_name AS file, upload_id, {literal(batch.poll_no)} AS poll_no, status, error,
-            {start} AS started_at, {end} AS completed_at,
-            struct(
-                {start} AS start_time,
-                object_name AS csv_file,
-                {literal(self.table.name)} AS parent_table,
-                parse_json({literal(json.dumps(batch.column_types))}) AS schema,
-                rows_staged,
-                struct(inserted AS merge_result, updated, total_rows) AS merge_result,
-                array({", ".join(map(literal, DEFAULT_VIEWS))}) AS views_created,
-                {literal(batch.report_path)} AS validation_report,
-                {end} AS end_time,
-                {duration.total_seconds()}D AS duration_seconds
-            ) AS etl_result))""")
+            results = attempts.file_results(
+                staged.attempts, staged.n_ranges, rows, changes.rows, self.table.row_count()
+            )
+            results.write.parquet(results_path(folder))
+
+        def write_rejects() -> None:
+            if staged.totals["rows_rejected"]:
+                staging.rejected_lines(staged.lines).write.parquet(rejected_lines_path(folder))
+
+        return concurrently(self._spark, [write_table, write_results, write_rejects])[0]
 
 
 def load_files(
-    warehouse: Warehouse, path: str, table: str = events.PARENT_TABLE, validate: bool = True
+    warehouse: Warehouse,
+    path: str,
+    table: str = events.PARENT_TABLE,
+    validate: bool = True,
+    multiline: bool = False,
 ) -> Batch | None:
-    """Load one CSV file, or the ``.csv`` and ``.csv.gz`` files of a folder in the order of their names."""
-    landing = LandingFolder(warehouse.spark, path, order=BY_NAME)
-    uploads = landing.uploads()
-    if not Location(warehouse.spark, path).is_file():
-        uploads = discovery.event_files(uploads, suffixes=(".csv", ".csv.gz"))
-    return LoadJob(warehouse, table, validate).run(landing, uploads)
+    """Load one CSV file, or a folder's ``.csv`` and ``.csv.gz`` files in the order of their names."""
+    landing = LandingFolder(warehouse.spark, path, order=BY_NAME, multiline=multiline)
+    return LoadJob(warehouse, table, validate).run(landing, landing.csv_files())
+
+
+def _stage(landing: Landing, queue: Ordered, names_repeat: bool, scratch: Scratch) -> _Staging:
+    lines = landing.read(queue.rows, staging.parse_lines, scratch)
+    judged = attempts.judge_uploads(queue.rows, lines)
+    is_loaded = F.expr(attempts.IS_SUCCESS)
+    rows_loaded = F.when(is_loaded, F.col("rows_staged")).otherwise(0)
+    judged, totals = scratch.store_measured(
+        attempts.until_first_success(judged) if names_repeat else judged,
+        files_tried=F.count("*"),
+        files_loaded=F.count_if(is_loaded),
+        rows_staged=F.sum(rows_loaded),
+        rows_rejected=F.sum("rows_rejected"),
+        first_file=F.min_by("upload_id", F.when(rows_loaded > 0, F.col(TURN))),
+    )
+    first_file = totals.pop("first_file")
+    return _Staging(lines, judged, queue.n_ranges, first_file, totals)
+
+
+def _detect_types(staged: _Staging) -> dict[str, str]:
+    """The column types of the first file. They are recorded; the views fix those of the table."""
+    rows = staging.staged_rows(staged.lines).where(F.col("upload_id") == staged.first_file)
+    detected = detection.detect_table(rows, events.COLUMNS).collect()
+    column_types = {row.column_name: row.column_type for row in detected}
+    if column_types != events.LAYOUT:
+        log.warning("the first file looks like %s; it is loaded as %s", column_types, events.LAYOUT)
+    return column_types

@@ -1,19 +1,16 @@
-"""Staging and merging as jobs of their own, for teams that run them apart."""
+"""Staging as a job of its own: from files to a table of text, with what was set aside next to it."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from quayside import events
 from quayside.operators import staging
+from quayside.scratch import Scratch
 from quayside.session import concurrently
 from quayside.sources import archives, run_logs
-from quayside.storage.scratch import Scratch
-from quayside.storage.table import MergeResult
 from quayside.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -21,7 +18,6 @@ log = logging.getLogger(__name__)
 STAGING_TABLE = "STAGING_EVENTS"
 QUARANTINE_TABLE = "REJECTED_LINES"
 DAMAGED_FILES_TABLE = "DAMAGED_FILES"
-FAILED_LOADS_TABLE = "FAILED_LOADS"
 RUNS_TABLE = "RUNS"
 UNREADABLE_LOGS_TABLE = "UNREADABLE_RUN_LOGS"
 
@@ -32,71 +28,43 @@ def stage_lines(warehouse: Warehouse, lines: DataFrame, quarantine: bool = False
     With ``quarantine``, the malformed lines replace the quarantine table.
     """
     parsed = staging.parse_lines(lines)
-    if not quarantine:
-        return _replace_tables(warehouse, {STAGING_TABLE: staging.staged_rows(parsed)})[0]
-    with Scratch(warehouse.spark) as scratch:
-        parsed = scratch.store(parsed)
-        tables = {STAGING_TABLE: staging.staged_rows(parsed), QUARANTINE_TABLE: staging.rejected_lines(parsed)}
-        return _replace_tables(warehouse, tables)[0]
+    tables = {STAGING_TABLE: staging.staged_rows(parsed)}
+    if quarantine:
+        tables[QUARANTINE_TABLE] = staging.rejected_lines(parsed)
+    return _replace_tables(warehouse, tables)[STAGING_TABLE]
 
 
 def stage_archives(warehouse: Warehouse, folder: str) -> int:
-    """Replace the staging table by the records of a folder's ``.csv.gz`` files; return their number.
+    """Replace the staging table by the records of a folder's ``.csv.gz`` files, and count them.
 
     Damaged files give no rows and are listed in a table of their own.
     """
     with Scratch(warehouse.spark) as scratch:
-        records = scratch.store(archives.unpack(archives.read_archives(warehouse.spark, folder)))
-        staged = staging.staged_rows(staging.parse_lines(records.where("damage IS NULL").drop("damage")))
-        damaged = records.where("damage IS NOT NULL").select("file_name", "damage")
-        n_staged, n_damaged = _replace_tables(warehouse, {STAGING_TABLE: staged, DAMAGED_FILES_TABLE: damaged})
-    if n_damaged:
+        records = scratch.store(archives.read_archives(warehouse.spark, folder))
+        tables = {
+            STAGING_TABLE: staging.staged_rows(staging.parse_lines(records)),
+            DAMAGED_FILES_TABLE: records.where("damage IS NOT NULL").select("file_name", "damage"),
+        }
+        sizes = _replace_tables(warehouse, tables)
+    if n_damaged := sizes[DAMAGED_FILES_TABLE]:
         log.warning("%d damaged files were left out; see %s", n_damaged, DAMAGED_FILES_TABLE)
-    return n_staged
+    return sizes[STAGING_TABLE]
 
 
 def stage_run_logs(warehouse: Warehouse, logs: DataFrame) -> int:
     """Replace the table of runs, set unreadable logs aside, and return the number of runs."""
     with Scratch(warehouse.spark) as scratch:
         parsed = scratch.store(run_logs.parse_logs(logs))
-        tables = {RUNS_TABLE: run_logs.runs(parsed), UNREADABLE_LOGS_TABLE: run_logs.unreadable_logs(parsed)}
-        return _replace_tables(warehouse, tables)[0]
-
-
-def accept_loads(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    """The typed rows of the staged loads. Loads with an unreadable id are reported and left out."""
-    failed = warehouse.table(FAILED_LOADS_TABLE)
-    if n_failed := failed.overwrite(staging.failed_loads(staged)):
-        log.warning("%d loads have an unreadable id and were left out; see %s", n_failed, failed.name)
-    return staging.accepted_rows(staged, failed.read())
-
-
-def merge_loads(
-    warehouse: Warehouse,
-    staged: DataFrame,
-    table: str = events.PARENT_TABLE,
-    key: str = events.KEY,
-    columns: Sequence[str] = events.COLUMNS,
-) -> MergeResult:
-    """Upsert ``columns`` of the staged loads by ``key``. The highest load and line win.
-
-    A matched row keeps its id even when the key is another column.
-    """
-    accepted = accept_loads(warehouse, staged.select("load_id", "line_no", *columns))
-    return warehouse.table(table).upsert(staging.with_origin(accepted), key, keep=[events.KEY])
-
-
-def merge_staging_table(warehouse: Warehouse, **options) -> MergeResult:
-    """:func:`merge_loads` for the staging table, which is dropped once the merge is published."""
-    staging_table = warehouse.table(STAGING_TABLE)
-    result = merge_loads(warehouse, staging_table.read().withColumnRenamed("upload_id", "load_id"), **options)
-    staging_table.drop()
-    return result
+        tables = {
+            RUNS_TABLE: run_logs.runs(parsed),
+            UNREADABLE_LOGS_TABLE: run_logs.unreadable_logs(parsed),
+        }
+        return _replace_tables(warehouse, tables)[RUNS_TABLE]
 
 
-def _replace_tables(warehouse: Warehouse, tables: dict[str, DataFrame]) -> list[int]:
+def _replace_tables(warehouse: Warehouse, tables: dict[str, DataFrame]) -> dict[str, int]:
     writes = [partial(warehouse.table(name).overwrite, rows) for name, rows in tables.items()]
-    counts = concurrently(warehouse.spark, writes)
-    for name, count in zip(tables, counts, strict=True):
-        log.info("%s now has %d rows", name, count)
-    return counts
+    sizes = dict(zip(tables, concurrently(warehouse.spark, writes), strict=True))
+    for name, n_rows in sizes.items():
+        log.info("%s now has %d rows", name, n_rows)
+    return sizes

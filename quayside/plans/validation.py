@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from quayside import events
 from quayside.errors import SPARK_ERRORS, brief
 from quayside.operators.quality import variant_health
+from quayside.plans.default_views import DEFAULT_VIEWS
 from quayside.session import concurrently, local_frame
 from quayside.storage.warehouse import Warehouse
-from quayside.views.defaults import DEFAULT_VIEWS
 
 log = logging.getLogger(__name__)
 
@@ -53,15 +53,16 @@ class ValidationReport:
         return all(passed for *_, passed in self.checks())
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        return local_frame(spark, self.checks(), "check_name string, subject string, value bigint, ok boolean")
+        schema = "check_name string, subject string, value bigint, ok boolean"
+        return local_frame(spark, self.checks(), schema)
 
     def __str__(self) -> str:
         lines = [f"Validation of {self.table}: {'passed' if self.ok else 'FAILED'}"]
         for check, subject, value, passed in self.checks():
             lines.append(f"  {'ok' if passed else 'FAILED':6}  {check:13}  {subject}: {value}")
         lines += [f"{count.name}: {count.error}" for count in self.counts if count.error]
-        if self.metadata:
-            lines.append(f"user_id is present in {self.metadata.has_user_id} of {self.metadata.total_rows} rows.")
+        if health := self.metadata:
+            lines.append(f"user_id is present in {health.has_user_id} of {health.total_rows} rows.")
         return "\n".join([*lines, "Sample:", *(f"  {row.asDict()}" for row in self.sample)])
 
 
@@ -73,7 +74,9 @@ def count_rows(warehouse: Warehouse, names: Iterable[str], minimum: int = 1) ->
             rows = warehouse.read(name).count()
         except SPARK_ERRORS as error:
             return RowCount(name, UNREADABLE, False, brief(error))
-        return RowCount(name, rows, rows >= minimum, None if rows >= minimum else f"fewer than {minimum} rows")
+        if rows < minimum:
+            return RowCount(name, rows, False, f"fewer than {minimum} rows")
+        return RowCount(name, rows, True, None)
 
     return concurrently(warehouse.spark, [partial(count, name) for name in names])
 
@@ -83,7 +86,9 @@ def sample_rows(warehouse: Warehouse, name: str = events.PARENT_TABLE, size: int
     return events.print_json(warehouse.read(name).limit(size))
 
 
-def validate(warehouse: Warehouse, table: str = events.PARENT_TABLE, minimum: int = 1) -> ValidationReport:
+def validate(
+    warehouse: Warehouse, table: str = events.PARENT_TABLE, minimum: int = 1
+) -> ValidationReport:
     """Count the table and its default views, check its metadata column and take a sample."""
     counts, metadata, sample = concurrently(
         warehouse.spark,

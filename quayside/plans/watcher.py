@@ -10,19 +10,16 @@ from __future__ import annotations
 import itertools
 import logging
 import time
-from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside import events
 from quayside.errors import SPARK_ERRORS, QuaysideError
-from quayside.functions.quoting import literal
 from quayside.operators import discovery
-from quayside.operators.attempts import until_first_success
-from quayside.plans.load import Batch, LoadJob
-from quayside.sources.landing import BY_ARRIVAL, Landing, LandingFolder
+from quayside.plans.batch import Batch
+from quayside.plans.load import LoadJob
+from quayside.sources.landing import Landing, LandingFolder
 from quayside.storage.ledger import LEDGER_TABLE, Ledger
 from quayside.storage.logs import WorkLog
 from quayside.storage.warehouse import Warehouse
@@ -53,16 +50,17 @@ class Watcher:
         """List the landing area and load what is waiting. None means that the poll was idle."""
         with WorkLog(self._warehouse) as work:
             self._settle(work)
-            waiting = self._discover(self._landing.uploads(), self.ledger.entries(), self._landing.prefix)
-            return self._load(waiting, work, poll_no=poll_no)
+            uploads = self._landing.uploads()
+            waiting = self._discover(uploads, self.ledger.entries(), self._landing.prefix)
+            return self._load(waiting, work, poll_no, names_repeat=False)
 
     def take(self, arrivals: DataFrame, poll_no: int | None = None) -> Batch | None:
-        """Load announced uploads without a listing. Of each name, the first that succeeds counts."""
+        """Load announced uploads without a listing. Of each name, the first to succeed counts."""
         with WorkLog(self._warehouse) as work:
             self._settle(work)
             files = discovery.event_files(arrivals, self._landing.prefix).distinct()
             waiting = discovery.not_in_ledger(files, self.ledger.entries())
-            return self._load(waiting, work, poll_no=poll_no, choose=until_first_success)
+            return self._load(waiting, work, poll_no, names_repeat=True)
 
     def run(self, interval_seconds: float = POLL_SECONDS, polls: int | None = None) -> None:
         """Keep polling, by default for ever. A poll that breaks down is logged and made up for."""
@@ -75,14 +73,24 @@ class Watcher:
                 log.exception("poll %d failed", poll_no)
 
     def loaded_files(self) -> DataFrame:
-        """The files that a watcher has marked, with the number of table rows that each wrote last."""
-        rows = self._job.table.read(with_origin=True)
-        written = rows.groupBy(F.col("_load_id").alias("upload_id")).agg(F.count("*").alias("rows_in_table"))
-        marked = self.ledger.entries().where("upload_id IS NOT NULL").join(written, "upload_id", "left")
-        return marked.selectExpr("object_name", "upload_id", "rows_staged", "coalesce(rows_in_table, 0) AS rows_in_table")
-
-    def _load(self, waiting: DataFrame, work: WorkLog, **options) -> Batch | None:
-        batch = self._job.merge(self._landing, waiting, work, **options)
+        """The files that a watcher has marked, with the number of table rows each wrote last."""
+        written = (
+            self._job.table.read(with_origin=True)
+            .groupBy(F.col("_load_id").alias("upload_id"))
+            .agg(F.count("*").alias("rows_in_table"))
+        )
+        return (
+            self.ledger.entries()
+            .where("upload_id IS NOT NULL")
+            .join(written, "upload_id", "left")
+            .select("object_name", "upload_id", "rows_staged", "rows_in_table")
+            .fillna({"rows_in_table": 0})
+        )
+
+    def _load(
+        self, waiting: DataFrame, work: WorkLog, poll_no: int | None, names_repeat: bool
+    ) -> Batch | None:
+        batch = self._job.merge(self._landing, waiting, work, poll_no, names_repeat)
         if batch:
             self._settle(work)
         else:
@@ -93,18 +101,16 @@ class Watcher:
         """Log and mark the table's last batch, unless the ledger shows that this was done."""
         batch = self._job.last_batch()
         marker = f"last batch of {self._job.table.name}"
-        if batch is None or self.ledger.note(marker) == batch.folder:
+        if batch is None or self.ledger.notes().get(marker) == batch.folder:
             return
         self._job.finish(batch, work)
-        loaded_at = literal(datetime.fromisoformat(batch.started_at))
-        loaded = self._job.results(batch).where("status = 'success'")
         with work.statement(f"MERGE INTO {LEDGER_TABLE}"):
-            entries = loaded.selectExpr("object_name", "upload_id", f"{loaded_at} AS loaded_at", "rows_staged")
-            self.ledger.mark(entries, {marker: batch.folder})
+            self.ledger.mark(batch.ledger_entries(self._warehouse.spark), {marker: batch.folder})
 
 
 def poll_folder(
-    warehouse: Warehouse, folder: str, prefix: str = "", validate: bool = True, order: Sequence[str] = BY_ARRIVAL
+    warehouse: Warehouse, folder: str, prefix: str = "", validate: bool = True, **options
 ) -> Batch | None:
-    """One poll of a landing folder: load its new CSV files, by default in the order of their arrival."""
-    return Watcher(warehouse, LandingFolder(warehouse.spark, folder, prefix, order), validate=validate).poll()
+    """One poll of a landing folder. The options are those of :class:`LandingFolder`."""
+    landing = LandingFolder(warehouse.spark, folder, prefix, **options)
+    return Watcher(warehouse, landing, validate=validate).poll()

@@ -1,10 +1,9 @@
-"""Queries that turn the flattened events into business figures."""
+"""Queries that turn the events into business figures."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside import events
 from quayside.operators import analytics
 from quayside.queries.common import parent_events
 from quayside.storage.warehouse import Warehouse
@@ -15,24 +14,20 @@ SUMMARY_TABLE = "DAILY_COUNTRY_SUMMARY"
 def daily_country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish signups, purchases, revenue and session length per day and country."""
     table = Warehouse.temporary(spark).table(SUMMARY_TABLE)
-    table.overwrite(analytics.daily_country_summary(_flat(spark, data_dir)))
+    table.overwrite(analytics.daily_country_summary(parent_events(spark, data_dir)))
     return table.read()
 
 
 def signup_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per signup day, the share of users who bought within a week."""
-    return analytics.signup_conversion(_flat(spark, data_dir))
+    return analytics.signup_conversion(parent_events(spark, data_dir))
 
 
 def top_spenders_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten users with the highest purchase total in each country."""
-    return analytics.top_spenders(_flat(spark, data_dir))
+    return analytics.top_spenders(parent_events(spark, data_dir))
 
 
 def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of users per country, per month and overall."""
-    return analytics.distinct_users(_flat(spark, data_dir))
-
-
-def _flat(spark: SparkSession, data_dir: str) -> DataFrame:
-    return events.flatten(parent_events(spark, data_dir))
+    return analytics.distinct_users(parent_events(spark, data_dir))

@@ -7,23 +7,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside import events
-from quayside.operators import staging
-from quayside.plans.load import PARENT_COLUMNS
 from quayside.sources import run_logs
-from quayside.sources.dataset import read_table, table_path
+from quayside.sources.dataset import read_table, read_to_parse, table_path
 from quayside.sources.landing import UploadLog
 from quayside.storage.ledger import Ledger
-from quayside.storage.scratch import Scratch
 from quayside.storage.warehouse import Warehouse
 
 # The moment of the export. Reports look back from it unless they are given another.
 EXPORTED_AT = datetime(2025, 3, 1)
 
 
-def open_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+def open_warehouse(spark: SparkSession, data_dir: str, **options) -> Warehouse:
     """A temporary warehouse whose event table starts as that of the dataset, without a copy."""
-    warehouse = Warehouse.temporary(spark)
-    warehouse.table(events.PARENT_TABLE).adopt(table_path(data_dir, "parent_events"), PARENT_COLUMNS)
+    warehouse = Warehouse.temporary(spark, **options)
+    files = table_path(data_dir, "parent_events")
+    warehouse.table(events.PARENT_TABLE).adopt(files, events.TABLE_COLUMNS)
     return warehouse
 
 
@@ -35,21 +33,19 @@ def open_ledger(warehouse: Warehouse, data_dir: str) -> Ledger:
 
 
 def upload_log(spark: SparkSession, data_dir: str) -> UploadLog:
-    return UploadLog(read_table(spark, data_dir, "bucket_uploads"), read_table(spark, data_dir, "event_lines"))
+    """The dataset's landing area."""
+    uploads = read_table(spark, data_dir, "bucket_uploads")
+    return UploadLog(uploads, read_to_parse(spark, data_dir, "event_lines"))
 
 
 def parent_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return events.parse_metadata(read_table(spark, data_dir, "parent_events"))
-
-
-def accepted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed rows of the staged loads that have no unreadable id."""
-    staged = read_table(spark, data_dir, "staging_events").drop("staged_at")
-    return staging.accepted_rows(staged, Scratch(spark).store(staging.failed_loads(staged)))
+    """The dataset's event table, with its metadata parsed."""
+    return events.parse_metadata(read_to_parse(spark, data_dir, "parent_events"))
 
 
 def logged_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_logs.runs(run_logs.parse_logs(read_table(spark, data_dir, "run_logs")))
+    """The runs that the dataset's readable run logs describe."""
+    return run_logs.runs(run_logs.parse_logs(read_to_parse(spark, data_dir, "run_logs")))
 
 
 def as_result(rows: DataFrame) -> DataFrame:

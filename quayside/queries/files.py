@@ -9,31 +9,33 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.operators import discovery, duplicates, staging
 from quayside.plans import stage
 from quayside.queries.common import logged_runs, open_ledger
-from quayside.sources.dataset import read_table
-from quayside.storage.scratch import Scratch
+from quayside.scratch import Scratch
+from quayside.sources.dataset import read_table, read_to_parse
 from quayside.storage.warehouse import Warehouse
 
 
 def csv_stage_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the event files as six text columns, skipping headers and malformed lines."""
     warehouse = Warehouse.temporary(spark)
-    stage.stage_lines(warehouse, read_table(spark, data_dir, "event_lines"))
+    stage.stage_lines(warehouse, read_to_parse(spark, data_dir, "event_lines"))
     return warehouse.read(stage.STAGING_TABLE)
 
 
 def csv_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The malformed lines that staging sets aside, with the reason, for senders to repair."""
     warehouse = Warehouse.temporary(spark)
-    stage.stage_lines(warehouse, read_table(spark, data_dir, "event_lines"), quarantine=True)
+    stage.stage_lines(warehouse, read_to_parse(spark, data_dir, "event_lines"), quarantine=True)
     return warehouse.read(stage.QUARANTINE_TABLE)
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per event file, whether loading by position would misplace its columns or lose its first row."""
+    """Per event file, whether loading by position would misplace columns or lose its first row."""
     return staging.check_headers(read_table(spark, data_dir, "event_lines"))
 
 
-def bucket_listing(spark: SparkSession, data_dir: str, prefixes: Sequence[str] = ("", "archive/", "logs/")) -> DataFrame:
+def bucket_listing(
+    spark: SparkSession, data_dir: str, prefixes: Sequence[str] = ("", "archive/", "logs/")
+) -> DataFrame:
     """The landing area under each prefix, one level deep, with object counts and sizes."""
     return discovery.list_entries(read_table(spark, data_dir, "bucket_uploads"), prefixes)
 

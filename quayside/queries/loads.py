@@ -9,16 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside import events
 from quayside.plans import installation
+from quayside.plans.default_views import DEFAULT_VIEWS
 from quayside.plans.load import LoadJob
 from quayside.plans.validation import count_rows
 from quayside.plans.watcher import Watcher
-from quayside.queries.common import EXPORTED_AT, flat_events, logged_runs, open_ledger, open_warehouse, upload_log
+from quayside.queries.common import (
+    EXPORTED_AT,
+    flat_events,
+    logged_runs,
+    open_ledger,
+    open_warehouse,
+    upload_log,
+)
 from quayside.session import local_frame
-from quayside.sources.dataset import read_table
+from quayside.sources.dataset import read_to_parse
 from quayside.sources.landing import UploadLog
 from quayside.storage.logs import RunLog
 from quayside.storage.warehouse import Warehouse
-from quayside.views.defaults import DEFAULT_VIEWS
 
 NIGHTLY_POLLS = tuple(EXPORTED_AT - timedelta(days=days) for days in (2, 1, 0))
 
@@ -26,26 +33,30 @@ NIGHTLY_POLLS = tuple(EXPORTED_AT - timedelta(days=days) for days in (2, 1, 0))
 def etl_run_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every event file, and return the stored result of each."""
     warehouse = open_warehouse(spark, data_dir)
-    landing = UploadLog.of_lines(read_table(spark, data_dir, "event_lines"))
+    landing = UploadLog.of_lines(read_to_parse(spark, data_dir, "event_lines"))
     LoadJob(warehouse, validate=False).run(landing, landing.uploads())
-    return RunLog(warehouse).attempts().select("upload_id", "status", "rows_staged", "inserted", "updated", "total_rows")
+    results = RunLog(warehouse).attempts()
+    return results.select("upload_id", "status", "rows_staged", "inserted", "updated", "total_rows")
 
 
-def watch_retry_failed(spark: SparkSession, data_dir: str, poll_times: Sequence[datetime] = NIGHTLY_POLLS) -> DataFrame:
-    """Poll the bucket as it was at each time, and return the run log. Failed files are tried again."""
+def watch_retry_failed(
+    spark: SparkSession, data_dir: str, poll_times: Sequence[datetime] = NIGHTLY_POLLS
+) -> DataFrame:
+    """Poll the bucket as it was at each time, and return the run log. Failed files are retried."""
     warehouse = open_warehouse(spark, data_dir)
     open_ledger(warehouse, data_dir)
     landing = upload_log(spark, data_dir)
     for poll_no, time in enumerate(poll_times, 1):
         Watcher(warehouse, landing.as_of(time), validate=False).poll(poll_no)
     rows_loaded = "IF(status = 'success', rows_staged, NULL) AS rows_staged"
-    return RunLog(warehouse).attempts().selectExpr("poll_no", "object_name", "upload_id", "status", rows_loaded)
+    attempts = RunLog(warehouse).attempts()
+    return attempts.selectExpr("poll_no", "object_name", "upload_id", "status", rows_loaded)
 
 
 def watch_reload_changed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One poll that also loads the files replaced since their last load; returns the event table."""
+    """One poll that also loads the files replaced since their last load; gives the event table."""
     warehouse = open_warehouse(spark, data_dir)
-    open_ledger(warehouse, data_dir).learn_load_times(logged_runs(spark, data_dir))
+    open_ledger(warehouse, data_dir).rebuild(logged_runs(spark, data_dir), add_names=False)
     Watcher(warehouse, upload_log(spark, data_dir), validate=False, reload_changed=True).poll()
     return flat_events(warehouse)
 
@@ -68,4 +79,5 @@ def teardown_and_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     new = Warehouse(spark, old.root, old.namespace)
     installation.set_up(new)
     Watcher(new, upload_log(spark, data_dir), validate=False).poll()
-    return local_frame(spark, phases + counts("rebuilt", new), "phase string, relation_name string, row_count bigint")
+    phases += counts("rebuilt", new)
+    return local_frame(spark, phases, "phase string, relation_name string, row_count bigint")

@@ -3,64 +3,79 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside import events
 from quayside.functions.quoting import literal
 from quayside.operators import conflicts, history, merge, merge_reports, quality, staging
-from quayside.plans import stage, validation
-from quayside.queries.common import accepted_rows, as_result, flat_events, open_warehouse, parent_events
-from quayside.sources.dataset import read_table, table_path
+from quayside.plans import upsert, validation
+from quayside.plans.default_views import DEFAULT_VIEWS, deploy_defaults
+from quayside.plans.stage import STAGING_TABLE
+from quayside.queries.common import as_result, flat_events, open_warehouse, parent_events
+from quayside.scratch import Scratch
+from quayside.sources.dataset import read_table, read_to_parse, table_path
 from quayside.storage.logs import LOAD_TAG, WorkLog
-from quayside.storage.scratch import Scratch
 from quayside.storage.warehouse import Warehouse
-from quayside.views.defaults import DEFAULT_VIEWS, deploy_defaults
 
 HISTORY_TABLE = "EVENT_HISTORY"
 
 
 def staging_typed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows as typed rows: strict for the id, lenient for dates and JSON."""
-    accepted = stage.accept_loads(Warehouse.temporary(spark), _staged(spark, data_dir).drop("staged_at"))
-    return as_result(accepted.selectExpr("*", f"{events.METADATA} IS NOT NULL AS has_metadata"))
+    staged = read_to_parse(spark, data_dir, "staging_events").drop("staged_at")
+    typed = staging.typed_rows(upsert.accept_loads(Warehouse.temporary(spark), staged))
+    return as_result(typed.withColumn("has_metadata", F.isnotnull(events.METADATA)))
 
 
 def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the staging table by id, drop it, and return the stored event table."""
     warehouse = _with_staging_table(spark, data_dir)
-    stage.merge_staging_table(warehouse)
+    upsert.merge_staging_table(warehouse)
     return flat_events(warehouse)
 
 
 def merge_partial_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert a source without name and country. Matched rows keep theirs."""
     warehouse = open_warehouse(spark, data_dir)
-    stage.merge_loads(warehouse, _staged(spark, data_dir), columns=("id", "event_type", "event_date", "event_metadata"))
+    columns = ("id", "event_type", "event_date", "event_metadata")
+    upsert.merge_loads(warehouse, _staged(spark, data_dir), columns=columns)
     return flat_events(warehouse)
 
 
 def merge_on_other_key(spark: SparkSession, data_dir: str, key: str = "name") -> DataFrame:
     """Upsert by another column than the id."""
     warehouse = open_warehouse(spark, data_dir)
-    stage.merge_loads(warehouse, _staged(spark, data_dir), key=key)
+    upsert.merge_loads(warehouse, _staged(spark, data_dir), key=key)
+    return flat_events(warehouse)
+
+
+def merge_strict_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert only the loads that pass the strict check, so no stored row gets a guessed value."""
+    warehouse = open_warehouse(spark, data_dir)
+    upsert.merge_loads(warehouse, _staged(spark, data_dir), strict=True)
+    return flat_events(warehouse)
+
+
+def merge_without_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert as into a very large table: only changed rows are written, and reads combine both."""
+    warehouse = open_warehouse(spark, data_dir, rewrite_below_bytes=0)
+    upsert.merge_loads(warehouse, _staged(spark, data_dir))
     return flat_events(warehouse)
 
 
 def merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts of merging the same loads twice. The second time adds only rows without an id."""
-    table = open_warehouse(spark, data_dir).table(events.PARENT_TABLE)
-    changes = _changes(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
+    table = warehouse.table(events.PARENT_TABLE)
+    accepted = upsert.accept_loads(warehouse, _staged(spark, data_dir))
 
     def run(run_no: int) -> DataFrame:
-        result = table.merge(changes, events.KEY)
-        return quality.key_counts(table.read()).selectExpr(
-            f"{run_no} AS run_no",
-            f"{literal(result.inserted)} AS inserted",
-            f"{literal(result.updated)} AS updated",
-            f"{literal(result.total_rows)} AS total_rows",
-            "*",
-        )
+        result = upsert.merge_accepted(table, accepted)
+        counts = [F.lit(n).cast("bigint").alias(name) for name, n in vars(result).items()]
+        return quality.key_counts(table.read()).select(F.lit(run_no).alias("run_no"), *counts, "*")
 
     return run(1).unionByName(run(2))
 
@@ -70,20 +85,23 @@ def event_lookup_by_id(spark: SparkSession, data_dir: str, event_id: int = 1) ->
     warehouse = open_warehouse(spark, data_dir)
 
     def look_up(phase: str) -> DataFrame:
-        return flat_events(warehouse).where(f"id = {literal(event_id)}").selectExpr(f"{literal(phase)} AS phase", "*")
+        found = flat_events(warehouse).where(F.col("id") == event_id)
+        return found.select(F.lit(phase).alias("phase"), "*")
 
     before = look_up("before")
-    stage.merge_loads(warehouse, _staged(spark, data_dir))
+    upsert.merge_loads(warehouse, _staged(spark, data_dir))
     return before.unionByName(look_up("after"))
 
 
-def parent_rollback(spark: SparkSession, data_dir: str, undo_from: datetime = datetime(2025, 2, 26)) -> DataFrame:
+def parent_rollback(
+    spark: SparkSession, data_dir: str, undo_from: datetime = datetime(2025, 2, 26)
+) -> DataFrame:
     """Merge the rows staged before a time, then the rest, and undo the second merge."""
     warehouse = open_warehouse(spark, data_dir)
     table = warehouse.table(events.PARENT_TABLE)
-    accepted = staging.with_origin(stage.accept_loads(warehouse, _staged(spark, data_dir)))
-    table.upsert(accepted.where(f"staged_at < {literal(undo_from)}"), events.KEY)
-    table.upsert(accepted.where(f"staged_at >= {literal(undo_from)}"), events.KEY)
+    accepted = upsert.accept_loads(warehouse, _staged(spark, data_dir))
+    upsert.merge_accepted(table, accepted.where(f"staged_at < {literal(undo_from)}"))
+    upsert.merge_accepted(table, accepted.where(f"staged_at >= {literal(undo_from)}"))
     table.rollback()
     return flat_events(warehouse)
 
@@ -91,28 +109,38 @@ def parent_rollback(spark: SparkSession, data_dir: str, undo_from: datetime = da
 def views_follow_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the merge shows in the default views, which are deployed only once, before it."""
     warehouse = open_warehouse(spark, data_dir)
-    views = deploy_defaults(warehouse.views)
-    before = {name: warehouse.read(name) for name in views}
-    stage.merge_loads(warehouse, _staged(spark, data_dir))
-    return merge_reports.view_movement(before, {name: warehouse.read(name) for name in views})
+    before = {name: warehouse.read(name) for name in deploy_defaults(warehouse.views)}
+    upsert.merge_loads(warehouse, _staged(spark, data_dir))
+
+    def movement(name: str) -> DataFrame:
+        counts = merge_reports.view_movement(before[name], warehouse.read(name))
+        return counts.select(F.lit(name).alias("view_name"), "*")
+
+    return reduce(DataFrame.unionByName, map(movement, before))
 
 
 def tag_and_record_work(spark: SparkSession, data_dir: str, tag: str = LOAD_TAG) -> DataFrame:
-    """Run a merge under a tag, and return the statement history that it stored."""
+    """Run the steps of a load under a tag, and return the statement history that they stored."""
     warehouse = _with_staging_table(spark, data_dir)
+    table, staging_table = warehouse.table(events.PARENT_TABLE), warehouse.table(STAGING_TABLE)
     with WorkLog(warehouse, tag) as work:
-        with work.statement(f"MERGE INTO {events.PARENT_TABLE} USING {stage.STAGING_TABLE}"):
-            stage.merge_staging_table(warehouse)
+        with work.statement(f"INSERT OVERWRITE {upsert.FAILED_LOADS_TABLE}"):
+            accepted = upsert.accept_loads(warehouse, staging_table.read())
+        with work.statement(f"MERGE INTO {table.name} USING {staging_table.name}"):
+            upsert.merge_accepted(table, accepted)
         with work.statement(f"CREATE OR REPLACE VIEW {', '.join(DEFAULT_VIEWS)}"):
             deploy_defaults(warehouse.views)
-        with work.statement(f"SELECT counts and samples FROM {events.PARENT_TABLE}"):
+        with work.statement(f"DROP TABLE {staging_table.name}"):
+            staging_table.drop()
+        with work.statement(f"SELECT counts and samples FROM {table.name}"):
             validation.validate(warehouse)
     return work.history()
 
 
 def merge_strict_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which loads a strict merge would refuse, for unreadable ids or several rows for an existing one."""
-    return merge_reports.strict_check(_staged(spark, data_dir), parent_events(spark, data_dir))
+    """Which loads a strict merge would refuse: for unreadable ids, or for repeating a stored id."""
+    table = read_table(spark, data_dir, "parent_events")
+    return merge_reports.strict_check(_staged(spark, data_dir), table)
 
 
 def merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,14 +157,15 @@ def event_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the successive versions of each staged event."""
     table = Warehouse.temporary(spark).table(HISTORY_TABLE)
     with Scratch(spark) as scratch:
-        table.overwrite(history.version_history(accepted_rows(spark, data_dir), scratch))
+        table.overwrite(history.version_history(_accepted(spark, data_dir, scratch), scratch))
     columns = ("id", "version_no", "from_load_id", "to_load_id", *events.FLAT_COLUMNS[1:])
     return as_result(events.flatten(table.read(), columns))
 
 
 def load_conflict_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged loads in groups that share no id with each other."""
-    return conflicts.conflict_groups(accepted_rows(spark, data_dir), Scratch(spark))
+    scratch = Scratch(spark)
+    return conflicts.conflict_groups(_accepted(spark, data_dir, scratch), scratch)
 
 
 def approx_hot_merge_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,12 +177,23 @@ def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "staging_events")
 
 
+def _accepted(spark: SparkSession, data_dir: str, scratch: Scratch) -> DataFrame:
+    """The rows of the loads without an unreadable id. Only the id is typed yet."""
+    staged = _staged(spark, data_dir).drop("staged_at")
+    accepted = staging.without_loads(staged, scratch.store(staging.failed_loads(staged)))
+    return staging.typed_rows(accepted, only=[events.KEY])
+
+
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Scratch(spark).store(merge.latest_per_key(accepted_rows(spark, data_dir), events.KEY, ["load_id", "line_no"]))
+    """What merging the staged loads would change, without merging them."""
+    scratch = Scratch(spark)
+    rows = staging.with_origin(_accepted(spark, data_dir, scratch))
+    winners = merge.resolve(rows, read_table(spark, data_dir, "parent_events"), events.KEY)
+    return scratch.store(staging.typed_rows(winners))
 
 
 def _with_staging_table(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = open_warehouse(spark, data_dir)
     columns = dict(_staged(spark, data_dir).dtypes)
-    warehouse.table(stage.STAGING_TABLE).adopt(table_path(data_dir, "staging_events"), columns)
+    warehouse.table(STAGING_TABLE).adopt(table_path(data_dir, "staging_events"), columns)
     return warehouse

@@ -6,13 +6,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.operators import audit, run_reports
+from quayside.operators import audit, durations, run_reports
 from quayside.plans import stage
 from quayside.plans.watcher import POLL_SECONDS
 from quayside.queries.common import EXPORTED_AT, logged_runs, open_ledger
-from quayside.sources.dataset import read_table
+from quayside.scratch import Scratch
+from quayside.sources.dataset import read_table, read_to_parse
 from quayside.storage.logs import LOAD_TAG
-from quayside.storage.scratch import Scratch
 from quayside.storage.warehouse import Warehouse
 
 
@@ -21,7 +21,9 @@ def audit_recent_queries(spark: SparkSession, data_dir: str, tag: str = LOAD_TAG
     return audit.recent_statements(_history(spark, data_dir), tag)
 
 
-def audit_cost_7d(spark: SparkSession, data_dir: str, tag: str = LOAD_TAG, now: datetime = EXPORTED_AT) -> DataFrame:
+def audit_cost_7d(
+    spark: SparkSession, data_dir: str, tag: str = LOAD_TAG, now: datetime = EXPORTED_AT
+) -> DataFrame:
     """The load job's statements and minutes over the last seven days."""
     return audit.recent_cost(_history(spark, data_dir), tag, now)
 
@@ -39,7 +41,7 @@ def approx_query_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 def run_log_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the JSON run logs as a typed table of runs, setting damaged ones aside."""
     warehouse = Warehouse.temporary(spark)
-    stage.stage_run_logs(warehouse, read_table(spark, data_dir, "run_logs"))
+    stage.stage_run_logs(warehouse, read_to_parse(spark, data_dir, "run_logs"))
     return warehouse.read(stage.RUNS_TABLE)
 
 
@@ -55,7 +57,8 @@ def run_retry_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_cost_attribution(spark: SparkSession, data_dir: str, tag: str = LOAD_TAG) -> DataFrame:
     """The tagged statements and their time, by the runs during which they started."""
-    return audit.cost_per_run(logged_runs(spark, data_dir), _history(spark, data_dir), tag, Scratch(spark))
+    runs = logged_runs(spark, data_dir)
+    return audit.cost_per_run(runs, _history(spark, data_dir), tag, Scratch(spark))
 
 
 def ingest_latency(spark: SparkSession, data_dir: str, now: datetime = EXPORTED_AT) -> DataFrame:
@@ -65,16 +68,19 @@ def ingest_latency(spark: SparkSession, data_dir: str, now: datetime = EXPORTED_
 
 
 def ledger_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair the ledger from the run logs, so that files whose mark was lost are not loaded again."""
+    """Repair the ledger from the run logs, so that files whose mark was lost are not reloaded."""
     ledger = open_ledger(Warehouse.temporary(spark), data_dir)
     former, runs = ledger.entries(), _stored_runs(spark, data_dir)
     ledger.rebuild(runs)
-    return run_reports.ledger_evidence(ledger.entries(), former, runs, read_table(spark, data_dir, "bucket_uploads"))
+    uploads = read_table(spark, data_dir, "bucket_uploads")
+    return run_reports.ledger_evidence(ledger.entries(), former, runs, uploads)
 
 
-def learn_run_duration(spark: SparkSession, data_dir: str, learn_before: datetime = datetime(2025, 2, 12)) -> DataFrame:
-    """Predict how long the later loads take from the earlier ones, for planning polls and capacity."""
-    return run_reports.predict_durations(_stored_runs(spark, data_dir), learn_before)
+def learn_run_duration(
+    spark: SparkSession, data_dir: str, learn_before: datetime = datetime(2025, 2, 12)
+) -> DataFrame:
+    """Predict how long the later loads take from the earlier ones, to plan polls and capacity."""
+    return durations.predict_durations(_stored_runs(spark, data_dir), learn_before)
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside import events
+from quayside.files import Location
 from quayside.operators import discovery, json_paths, quality
 from quayside.plans import validation
+from quayside.plans.default_views import DEFAULT_VIEWS, deploy_defaults
 from quayside.queries.common import as_result, open_warehouse, parent_events
+from quayside.scratch import Scratch
 from quayside.session import local_frame
-from quayside.sources.dataset import read_table
-from quayside.storage.files import Location
-from quayside.storage.scratch import Scratch
-from quayside.views.defaults import DEFAULT_VIEWS, deploy_defaults
+from quayside.sources.dataset import read_table, read_to_parse
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,11 +35,13 @@ def validate_row_counts(
     """Check tables and views against a minimum size. One that cannot be read counts -1 rows."""
     warehouse = open_warehouse(spark, data_dir)
     deploy_defaults(warehouse.views)
-    counts = validation.count_rows(warehouse, names, minimum)
-    return local_frame(spark, counts, "table_name string, row_count bigint, ok boolean, error string")
+    schema = "table_name string, row_count bigint, ok boolean, error string"
+    return local_frame(spark, validation.count_rows(warehouse, names, minimum), schema)
 
 
-def validate_sample_rows(spark: SparkSession, data_dir: str, table: str = events.PARENT_TABLE, size: int = 5) -> DataFrame:
+def validate_sample_rows(
+    spark: SparkSession, data_dir: str, table: str = events.PARENT_TABLE, size: int = 5
+) -> DataFrame:
     """A few rows of a table, for a person to look at."""
     return as_result(validation.sample_rows(open_warehouse(spark, data_dir), table, size))
 
@@ -61,18 +63,17 @@ def metadata_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metadata_path_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every path in the metadata with its types and dates, for deciding what to flatten."""
-    return json_paths.path_census(read_table(spark, data_dir, "parent_events"), Scratch(spark))
+    return json_paths.path_census(read_to_parse(spark, data_dir, "parent_events"), Scratch(spark))
 
 
 def load_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per staged load, the values that typing would lose and the late or future events."""
-    return quality.load_scorecard(read_table(spark, data_dir, "staging_events"))
+    return quality.load_scorecard(read_to_parse(spark, data_dir, "staging_events"))
 
 
 def reconcile_files_to_parent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the files in the ledger really are reflected in the event table."""
     landed = discovery.current_objects(read_table(spark, data_dir, "bucket_uploads"))
-    files = landed.join(read_table(spark, data_dir, "processed_files"), "object_name", "left_semi")
-    return quality.reconcile(
-        Scratch(spark).store(files), read_table(spark, data_dir, "event_lines"), parent_events(spark, data_dir)
-    )
+    files = discovery.in_ledger(landed, read_table(spark, data_dir, "processed_files"))
+    lines = read_to_parse(spark, data_dir, "event_lines")
+    return quality.reconcile(Scratch(spark).store(files), lines, parent_events(spark, data_dir))

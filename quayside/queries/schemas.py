@@ -5,64 +5,71 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside import events
-from quayside.operators import detection, feed_checks
+from quayside.operators import detection, feed_checks, layouts
 from quayside.plans import feeds
-from quayside.sources.dataset import read_table
-from quayside.storage.scratch import Scratch
+from quayside.scratch import Scratch
+from quayside.sources.dataset import read_table, read_to_parse
 from quayside.storage.warehouse import QUALIFIER, Warehouse
 
 
 def csv_scan_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every feed file, as text under the file's own header."""
-    lines = read_table(spark, data_dir, "feed_lines")
-    return detection.scan_cells(lines, Scratch(spark).store(detection.headers(lines)))
+    headers = Scratch(spark).store(detection.headers(read_table(spark, data_dir, "feed_lines")))
+    return detection.scan_cells(_lines(spark, data_dir), headers)
 
 
 def schema_profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file and column, how many values look like JSON, dates and numbers."""
-    return detection.profile_files(read_table(spark, data_dir, "feed_lines"))
+    return detection.profile_files(_lines(spark, data_dir))
 
 
 def schema_detect_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detected type of every column of every feed file."""
-    return detection.detect_files(read_table(spark, data_dir, "feed_lines"))
+    return detection.detect_files(_lines(spark, data_dir))
 
 
 def schema_detect_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detected type of each column of the whole staging table, with the shares behind it."""
-    return detection.detect_table(read_table(spark, data_dir, "staging_events"), events.COLUMNS)
+    return detection.detect_table(read_to_parse(spark, data_dir, "staging_events"), events.COLUMNS)
 
 
 def ddl_generate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create each feed's table from its first file, and return the definitions."""
-    layouts = feeds.detect_layouts(read_table(spark, data_dir, "feed_lines"), Scratch(spark))
-    feeds.create_tables(Warehouse.temporary(spark), layouts)
-    return detection.table_definitions(layouts, QUALIFIER)
+    detected = _table_layouts(spark, data_dir)
+    feeds.create_tables(Warehouse.temporary(spark), detected)
+    return layouts.table_definitions(detected, QUALIFIER)
 
 
 def etl_load_any_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every feed into a table of its detected types, and describe the stored columns."""
     warehouse = Warehouse.temporary(spark)
-    return feeds.describe(warehouse, feeds.load_feeds(warehouse, read_table(spark, data_dir, "feed_lines")))
+    loaded = feeds.load_feeds(warehouse, read_table(spark, data_dir, "feed_lines"))
+    return feeds.describe(warehouse, loaded)
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How later feed files differ from the first, whose layout the table keeps."""
-    layouts = detection.file_layouts(schema_detect_files(spark, data_dir))
-    return detection.drift(Scratch(spark).store(layouts))
+    return layouts.drift(Scratch(spark).store(layouts.file_layouts(_lines(spark, data_dir))))
 
 
 def schema_misfit_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per typed feed column, the values that loading would turn into null."""
-    lines = read_table(spark, data_dir, "feed_lines")
-    return feed_checks.misfits(lines, feeds.detect_layouts(lines, Scratch(spark)))
+    return feed_checks.misfits(_lines(spark, data_dir), _table_layouts(spark, data_dir))
 
 
 def approx_schema_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap estimate of which feed columns hold JSON or dates."""
-    return feed_checks.estimate_shares(read_table(spark, data_dir, "feed_lines"), Scratch(spark))
+    return feed_checks.estimate_shares(_lines(spark, data_dir), Scratch(spark))
 
 
 def approx_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how unique each feed column is, for choosing a merge key."""
     return feed_checks.key_candidates(csv_scan_cells(spark, data_dir))
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_to_parse(spark, data_dir, "feed_lines")
+
+
+def _table_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return layouts.table_layouts(read_table(spark, data_dir, "feed_lines"), Scratch(spark))

@@ -4,31 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside import events
-from quayside.functions.quoting import literal
+from quayside.plans import default_views, view_tool
 from quayside.queries.common import EXPORTED_AT, as_result, open_warehouse, parent_events
 from quayside.sources.dataset import read_table, table_path
 from quayside.storage.warehouse import Warehouse
-from quayside.views import defaults, tool
 
 EXPORT_DAY = EXPORTED_AT.date()
 
-# The custom views that analysts ask for most, with their filters.
-COMMON_FILTERS = {
-    "US_EVENTS": "country='US'",
-    "FR_EVENTS": "country='FR'",
-    "ALL_PURCHASES": "event_type='purchase'",
-    "ALL_SIGNUPS": "event_type='signup'",
-    "RECENT_EVENTS": "event_date >= '2025-01-05'",
-    "LONG_SESSIONS": "event_metadata:session_duration > 30",
-    "DE_SIGNUPS": "country='DE' AND event_type='signup'",
-    "US_HIGH_VALUE": "country='US' AND event_metadata:amount > 50",
-}
-
 LARGE_PURCHASES_BY_CHANNEL = """
     SELECT p.country,
            p.event_metadata:channel::VARCHAR AS channel,
@@ -50,29 +36,36 @@ def flatten_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_germany_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default view of German events."""
-    return _default_view(spark, data_dir, defaults.GERMANY_EVENTS)
+    return _default_view(spark, data_dir, default_views.GERMANY_EVENTS)
 
 
 def view_recent_signups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default view of signups, which has no date limit."""
-    return _default_view(spark, data_dir, defaults.RECENT_SIGNUPS)
+    return _default_view(spark, data_dir, default_views.RECENT_SIGNUPS)
 
 
-def view_recent_signups_7d(spark: SparkSession, data_dir: str, today: date | None = EXPORT_DAY) -> DataFrame:
+def view_recent_signups_7d(
+    spark: SparkSession, data_dir: str, today: date | None = EXPORT_DAY
+) -> DataFrame:
     """The rolling view of the signups of the last seven days. None stands for the current date."""
     warehouse = open_warehouse(spark, data_dir)
-    defaults.deploy_rolling_signups(warehouse.views, today)
-    return as_result(warehouse.read(defaults.ROLLING_SIGNUPS))
+    default_views.deploy_rolling_signups(warehouse.views, today)
+    return as_result(warehouse.read(default_views.ROLLING_SIGNUPS))
 
 
 def view_date_range_unflattened(
-    spark: SparkSession, data_dir: str, filter_text: str = "event_date BETWEEN '2025-01-01' AND '2025-01-31'"
+    spark: SparkSession,
+    data_dir: str,
+    filter_text: str = "event_date BETWEEN '2025-01-01' AND '2025-01-31'",
 ) -> DataFrame:
     """A custom view of one date range that keeps the table's own columns."""
-    return as_result(open_warehouse(spark, data_dir).views.create("JAN_EVENTS", filter_text, columns=None))
+    views = open_warehouse(spark, data_dir).views
+    return as_result(views.create("JAN_EVENTS", filter_text, columns=None))
 
 
-def view_high_value(spark: SparkSession, data_dir: str, filter_text: str = "event_metadata:amount > 100") -> DataFrame:
+def view_high_value(
+    spark: SparkSession, data_dir: str, filter_text: str = "event_metadata:amount > 100"
+) -> DataFrame:
     """A custom view that filters on a JSON member written without a cast."""
     return as_result(open_warehouse(spark, data_dir).views.create("HIGH_VALUE", filter_text))
 
@@ -85,25 +78,22 @@ def view_over_other_table(
 ) -> DataFrame:
     """A custom view of another table, with a filter on JSON that is stored there as text."""
     warehouse = Warehouse.temporary(spark)
-    warehouse.table(source).adopt(table_path(data_dir, source), dict(read_table(spark, data_dir, source).dtypes))
+    columns = dict(read_table(spark, data_dir, source).dtypes)
+    warehouse.table(source).adopt(table_path(data_dir, source), columns)
     return warehouse.views.create(f"FILTERED_{source}", filter_text, source=source, columns=None)
 
 
-def view_set_counts(spark: SparkSession, data_dir: str, filters: Mapping[str, str] = COMMON_FILTERS) -> DataFrame:
+def view_set_counts(
+    spark: SparkSession, data_dir: str, filters: Mapping[str, str] = default_views.COMMON_FILTERS
+) -> DataFrame:
     """Deploy a set of custom views, and count the rows and users of each."""
-    warehouse = open_warehouse(spark, data_dir)
-    sizes = [
-        warehouse.read(name).selectExpr(
-            f"{literal(name)} AS view_name", "count(*) AS row_count", "count(DISTINCT user_id) AS n_users"
-        )
-        for name in defaults.deploy_filters(warehouse.views, filters)
-    ]
-    return reduce(DataFrame.unionByName, sizes)
+    return view_tool.create_views(open_warehouse(spark, data_dir), filters)
 
 
 def view_tool_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out the users' view requests, and return the outcome of each."""
-    return tool.apply_requests(open_warehouse(spark, data_dir), read_table(spark, data_dir, "view_requests"))
+    requests = read_table(spark, data_dir, "view_requests")
+    return view_tool.apply_requests(open_warehouse(spark, data_dir), requests)
 
 
 def view_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,22 +103,26 @@ def view_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_stack_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The views that exist after the users' requests, showing those that a drop has broken."""
-    return tool.stack_health(_after_requests(spark, data_dir))
+    return view_tool.stack_health(_after_requests(spark, data_dir))
 
 
-def adhoc_sql(spark: SparkSession, data_dir: str, query: str = LARGE_PURCHASES_BY_CHANNEL) -> DataFrame:
+def adhoc_sql(
+    spark: SparkSession, data_dir: str, query: str = LARGE_PURCHASES_BY_CHANNEL
+) -> DataFrame:
     """An analyst's own query over the event table and its default views."""
     warehouse = open_warehouse(spark, data_dir)
-    defaults.deploy_defaults(warehouse.views)
+    default_views.deploy_defaults(warehouse.views)
     return events.print_json(warehouse.sql(query))
 
 
 def _default_view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    filter_text, columns = defaults.DEFAULT_VIEWS[name]
-    return as_result(open_warehouse(spark, data_dir).views.create(name, filter_text, columns=columns))
+    filter_text, columns = default_views.DEFAULT_VIEWS[name]
+    views = open_warehouse(spark, data_dir).views
+    return as_result(views.create(name, filter_text, columns=columns))
 
 
 def _after_requests(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = open_warehouse(spark, data_dir)
-    tool.apply_requests(warehouse, read_table(spark, data_dir, "view_requests"), preview_rows=0)
+    requests = read_table(spark, data_dir, "view_requests")
+    view_tool.apply_requests(warehouse, requests, preview_rows=0)
     return warehouse

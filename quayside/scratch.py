@@ -11,14 +11,14 @@ import tempfile
 from typing import Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from quayside.errors import QuaysideError
-from quayside.storage.files import OwnFolder, write_parquet
+from quayside.files import OwnFolder, write_parquet
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The library's folder under ``spark.checkpoint.dir``, which only local runs may leave unset."""
+    """The library's folder under ``spark.checkpoint.dir``. Only local runs may leave that unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
@@ -50,16 +50,17 @@ class Scratch:
         return f"{self._folder.path}/{uuid4().hex}"
 
     def store(self, rows: DataFrame) -> DataFrame:
+        """Write the rows and read them back."""
         return self.store_measured(rows)[0]
 
+    def store_measured(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+        """Store the rows, and take aggregates over them in the same pass."""
+        path = self.new_path()
+        measured = write_parquet(rows, path, **measures)
+        return self._spark.read.schema(rows.schema).parquet(path), measured
+
     def store_partitioned(self, rows: DataFrame, column: str) -> DataFrame:
         """Store the rows so that a filter on ``column`` reads only the matching ones."""
         path = self.new_path()
         rows.write.partitionBy(column).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
-
-    def store_measured(self, rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
-        """Store the rows, and take SQL aggregates over them in the same pass."""
-        path = self.new_path()
-        measured = write_parquet(rows, path, **measures)
-        return self._spark.read.schema(rows.schema).parquet(path), measured

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
-from typing import TypeVar
+from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -13,29 +13,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-T = TypeVar("T")
-
-REQUIRED_SETTINGS = {
+SETTINGS = {
     # A JSON object that repeats a member is valid, and the last value wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Views may be stacked to any height; cycles are refused when a view is created.
     "spark.sql.view.maxNestedViewDepth": str(2**31 - 1),
+    # Split the hot keys of a join even if the aggregate after it then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 MAX_CONCURRENT_JOBS = 8
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that results depend on to a session made elsewhere."""
-    for name, value in REQUIRED_SETTINGS.items():
+    """Apply the library's ``SETTINGS`` to a session made elsewhere."""
+    for name, value in SETTINGS.items():
         spark.conf.set(name, value)
     return spark
 
 
 def get_session(app_name: str = "quayside") -> SparkSession:
     """The session of the command line. Master and resources come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
-    return configure(builder.getOrCreate())
+    options = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    return configure(SparkSession.builder.appName(app_name).config(map=options).getOrCreate())
 
 
 def utc_now() -> datetime:
@@ -50,7 +50,7 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list:
     """Run independent Spark actions side by side, under the caller's job tags."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

@@ -1,8 +1,9 @@
-"""Gzip-compressed CSV files whose records may span lines and whose archives may be damaged.
+"""CSV files that must be read whole: gzip archives, and files whose records span lines.
 
 Spark's readers either fail the whole job at a damaged archive or keep the rows before the
-damage, and they do not say which file it was. So archives are unpacked in Python, one task per
-file as gzip demands, in pieces of bounded size. Splitting records into fields stays in Spark.
+damage, and they do not say which file it was. So these files are cut into records in Python,
+one task per file as gzip demands, in pieces of bounded size. Splitting records into fields
+stays in Spark.
 """
 
 from __future__ import annotations
@@ -25,52 +26,56 @@ from quayside.functions.csv_fields import FIELD, OPEN_FIELD
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RECORDS_PER_BATCH = 4096
-_RECORDS = pa.schema({"file_name": pa.string(), "line_no": pa.int64(), "line": pa.string(), "damage": pa.string()})
+
+_RECORD_FIELDS = [("line_no", pa.int64()), ("line", pa.string()), ("damage", pa.string())]
 _ENDS_INSIDE_QUOTES = re.compile(rf"(?:(?:{FIELD}),)*+{OPEN_FIELD}")
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` and compressed ``content`` of the ``.csv.gz`` files in a folder."""
+    """The records of the ``.csv.gz`` files in a folder, by ``file_name``, as :func:`unpack` has them."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv.gz").load(folder)
-    return files.selectExpr("substring_index(path, '/', -1) AS file_name", "content")
+    named = files.selectExpr("substring_index(path, '/', -1) AS file_name", "content", "true AS gzip")
+    return unpack(named, "file_name")
 
 
-def unpack(archives: DataFrame) -> DataFrame:
-    """The records of each archive as ``line_no`` and ``line``.
+def unpack(files: DataFrame, key: str) -> DataFrame:
+    """The records of each file's ``content``, as ``line_no`` and ``line`` next to its ``key``.
 
-    An archive that cannot be decompressed and decoded to its end gives a single row instead,
-    which describes the ``damage``.
+    The column ``gzip`` tells which files are compressed. A file that cannot be decompressed and
+    decoded to its end gives a single row instead, which describes the ``damage``.
     """
-    schema = "file_name string, line_no bigint, line string, damage string"
-    return archives.select("file_name", "content").mapInArrow(_unpack_batches, schema)
+    schema = f"{key} {dict(files.dtypes)[key]}, line_no bigint, line string, damage string"
+    return files.select(key, "content", "gzip").mapInArrow(_unpack_batches, schema)
 
 
 def _unpack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (
-        row
-        for batch in batches
-        for name, content in zip(batch["file_name"], batch["content"], strict=True)
-        for row in _unpack_one(name.as_py(), content.as_py())
-    )
-    for chunk in batched(rows, RECORDS_PER_BATCH):
-        yield pa.record_batch(list(zip(*chunk, strict=True)), schema=_RECORDS)
-
-
-def _unpack_one(name: str, content: bytes) -> Iterator[tuple]:
+    for batch in batches:
+        schema = pa.schema([batch.schema.field(0), *_RECORD_FIELDS])
+        rows = (
+            (key, *record)
+            for key, content, is_gzip in zip(*batch.to_pydict().values(), strict=True)
+            for record in _unpack_one(content, is_gzip)
+        )
+        for chunk in batched(rows, RECORDS_PER_BATCH):
+            yield pa.record_batch(list(zip(*chunk, strict=True)), schema=schema)
+
+
+def _unpack_one(content: bytes, is_gzip: bool) -> Iterator[tuple]:
     try:
-        with _open(content) as text:
+        with _open(content, is_gzip) as text:
             while text.read(1 << 20):
                 pass
     except (EOFError, OSError, UnicodeDecodeError, zlib.error) as error:
-        yield name, None, None, str(error)
+        yield None, None, str(error)
         return
-    with _open(content) as text:
+    with _open(content, is_gzip) as text:
         for number, record in enumerate(_records(text), 1):
-            yield name, number, record, None
+            yield number, record, None
 
 
-def _open(content: bytes) -> io.TextIOWrapper:
-    return gzip.open(io.BytesIO(content), "rt", encoding="utf-8", newline="\n")
+def _open(content: bytes, is_gzip: bool) -> io.TextIOWrapper:
+    stream = gzip.GzipFile(fileobj=io.BytesIO(content)) if is_gzip else io.BytesIO(content)
+    return io.TextIOWrapper(stream, encoding="utf-8", newline="\n")
 
 
 def _records(lines: Iterable[str]) -> Iterator[str]:

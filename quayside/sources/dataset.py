@@ -1,29 +1,43 @@
-"""A dataset: one installation's files, tables and logs, exported as ``NAME.parquet`` to a folder."""
+"""A dataset: one installation's files, tables and logs, exported to a folder as ``NAME.parquet``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.files import Location
+from quayside.operators.scaling import spread
 from quayside.session import configure
 
 SCHEMAS = {
-    "bucket_uploads": "upload_id bigint, object_name string, uploaded_at timestamp_ntz, size_bytes bigint",
+    # Every write of an object to the landing area, and the lines of those that are event files.
+    "bucket_uploads": (
+        "upload_id bigint, object_name string, uploaded_at timestamp_ntz, size_bytes bigint"
+    ),
     "event_lines": "upload_id bigint, line_no bigint, line string",
-    "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string",
+    # The lines of CSV exports with other layouts, and event files as whole gzip archives.
     "feed_lines": "file_id bigint, table_name string, line_no bigint, line string",
-    "parent_events": (
-        "id bigint, name string, country string, event_type string, event_date date, event_metadata string"
-    ),
-    "processed_files": "object_name string",
-    "query_history": (
-        "query_id bigint, query_text string, query_tag string, start_time timestamp_ntz, total_elapsed_time bigint"
-    ),
-    "run_logs": "upload_id bigint, body string",
     "stage_files": "file_name string, content binary",
+    # Loads that are staged as text, and the table that they are waiting to be merged into.
     "staging_events": (
         "load_id bigint, line_no bigint, staged_at timestamp_ntz, id string, name string, "
         "country string, event_type string, event_date string, event_metadata string"
     ),
+    "parent_events": (
+        "id bigint, name string, country string, event_type string, event_date date, "
+        "event_metadata string"
+    ),
+    # Another table with a JSON column, for views that do not read the event table.
+    "events": (
+        "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, "
+        "props string"
+    ),
+    # The watcher's ledger and run logs, the log of statements, and the calls of the view tool.
+    "processed_files": "object_name string",
+    "run_logs": "upload_id bigint, body string",
+    "query_history": (
+        "query_id bigint, query_text string, query_tag string, start_time timestamp_ntz, "
+        "total_elapsed_time bigint"
+    ),
     "view_requests": (
         "request_id bigint, requested_at timestamp_ntz, command string, view_name string, "
         "source_table string, filter_text string, flatten_json boolean"
@@ -38,3 +52,9 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema, so that no file is opened to infer one."""
     return configure(spark).read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_to_parse(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table whose CSV or JSON text is about to be parsed, on all cores even if it is small."""
+    n_bytes = Location(spark, table_path(data_dir, name)).size()
+    return spread(read_table(spark, data_dir, name), n_bytes)

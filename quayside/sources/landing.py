@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
+from functools import reduce
 from itertools import batched
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quayside.errors import QuaysideError
+from quayside.files import Location
 from quayside.functions.quoting import literal, one_of
+from quayside.operators.discovery import event_files
+from quayside.operators.scaling import TURN, in_order
+from quayside.scratch import Scratch
 from quayside.session import configure, local_frame
-from quayside.storage.files import Location
-from quayside.storage.scratch import Scratch
+from quayside.sources import archives
 
 LineParser = Callable[[DataFrame], DataFrame]
 
@@ -23,12 +28,15 @@ BY_NAME = ("object_name",)
 # The files to read are named in the plan of a scan. More than this many take several scans.
 FILES_PER_SCAN = 50_000
 
-# Writing a file again makes it another upload. Spark opens only the files that pass a filter on this.
+# Writing a file again makes it another upload. Spark opens only files that pass a filter on this.
 _UPLOAD_ID = "xxhash64(_metadata.file_path, _metadata.file_modification_time, _metadata.file_size)"
 
+_MODIFIED_UTC = "timestampadd(MILLISECOND, unix_millis(modificationTime), TIMESTAMP_NTZ'1970-01-01')"
+_WITHOUT_CARRIAGE_RETURN = r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)"
+
 
 class Landing(Protocol):
-    """``order`` names the columns of :meth:`uploads` by which files are loaded; the last one wins."""
+    """``order`` names the columns of :meth:`uploads` by which files load. The last one wins."""
 
     order: Sequence[str]
     prefix: str
@@ -37,81 +45,120 @@ class Landing(Protocol):
         """One row per upload: ``upload_id``, ``object_name``, ``uploaded_at``, ``size_bytes``."""
 
     def read(self, uploads: DataFrame, parse: LineParser, scratch: Scratch) -> DataFrame:
-        """Read the uploads once, and store what ``parse`` makes of each ``line``.
+        """Read one or more uploads once, and store what ``parse`` makes of each ``line``.
 
         ``parse`` returns one row per line and keeps the other columns. The result also has
-        ``upload_id`` and ``line_no``.
+        ``upload_id``, ``line_no`` and ``damage``, which is set if the file could not be read.
         """
 
 
 class LandingFolder:
-    """The files below a folder or bucket URI, or a single file. Gzip is decoded by extension.
+    """The files below a folder or bucket URI, or a single file.
 
-    As everywhere in Spark, names that start with ``_`` or ``.`` are hidden, which lets senders
-    upload under such a name and rename the file when it is complete.
+    A plain file is read line by line, by as many tasks as its size calls for. A ``.gz`` file is
+    read by one task, and so is every file with ``multiline``; then quoted fields may hold line
+    breaks. As everywhere in Spark, names that start with ``_`` or ``.`` are hidden, which lets
+    senders upload under such a name and rename the file when it is complete.
     """
 
-    def __init__(self, spark: SparkSession, path: str, prefix: str = "", order: Sequence[str] = BY_ARRIVAL):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        prefix: str = "",
+        order: Sequence[str] = BY_ARRIVAL,
+        multiline: bool = False,
+    ):
         self.order = order
         self.prefix = prefix
         self._spark = configure(spark)
         self._path = path
+        self._multiline = multiline
 
     def uploads(self) -> DataFrame:
         files = self._reader().format("binaryFile").load(self._path)
         described = files.selectExpr(
             f"{_UPLOAD_ID} AS upload_id",
             f"{self._object_name('_metadata.file_path')} AS object_name",
-            "TIMESTAMP_NTZ'1970-01-01' + make_dt_interval(0, 0, 0, unix_millis(modificationTime) * 0.001) AS uploaded_at",
+            f"{_MODIFIED_UTC} AS uploaded_at",
             "length AS size_bytes",
         )
         # Scans pass over empty files. Only the file index knows them, and they must be reported.
         indexed = local_frame(self._spark, ((uri,) for uri in files.inputFiles()), "uri string")
         names = indexed.selectExpr(f"{self._object_name('uri')} AS object_name")
-        return names.join(described, "object_name", "left").selectExpr(
-            "coalesce(upload_id, xxhash64(object_name)) AS upload_id", "object_name", "uploaded_at", "size_bytes"
-        )
+        listed = names.join(described, "object_name", "left")
+        return listed.withColumn("upload_id", F.coalesce("upload_id", F.xxhash64("object_name")))
+
+    def csv_files(self) -> DataFrame:
+        """The single file, whatever its name, or the ``.csv`` and ``.csv.gz`` files of the folder."""
+        if Location(self._spark, self._path).is_file():
+            return self.uploads()
+        return event_files(self.uploads(), self.prefix, (".csv", ".csv.gz"))
 
     def read(self, uploads: DataFrame, parse: LineParser, scratch: Scratch) -> DataFrame:
-        text = self._reader().text(self._path, lineSep="\n")
-
-        def scan(which_files: str) -> DataFrame:
-            lines = text.where(which_files).selectExpr(
-                f"{_UPLOAD_ID} AS upload_id",
-                "_metadata.file_block_start AS _split",
-                "monotonically_increasing_id() AS _serial",
-                r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
-            )
-            return parse(lines)
-
-        nothing = scan("false")
-        path = scratch.new_path()
-        upload_ids = (row.upload_id for row in uploads.select("upload_id").toLocalIterator(prefetchPartitions=True))
-        for chunk in batched(upload_ids, FILES_PER_SCAN):
-            scan(one_of(_UPLOAD_ID, chunk)).write.mode("append").parquet(path)
-        written = Location(self._spark, path).exists()
-        return _number_lines(self._spark.read.schema(nothing.schema).parquet(path) if written else nothing, scratch)
-
-    def _reader(self):
+        return reduce(DataFrame.unionByName, self._scans(uploads, parse, scratch))
+
+    def _scans(self, uploads: DataFrame, parse: LineParser, scratch: Scratch) -> Iterator[DataFrame]:
+        whole = F.col("object_name").endswith(".gz") | self._multiline
+        wanted = uploads.select("upload_id", whole.alias("whole")).toLocalIterator()
+        for files in batched(wanted, FILES_PER_SCAN):
+            if upload_ids := [file.upload_id for file in files if not file.whole]:
+                lines = _number_lines(scratch.store(parse(self._splits(upload_ids))), scratch)
+                yield lines.withColumn("damage", F.lit(None).cast("string"))
+            if upload_ids := [file.upload_id for file in files if file.whole]:
+                yield scratch.store(parse(self._records(upload_ids)))
+
+    def _splits(self, upload_ids: list[int]) -> DataFrame:
+        text = self._reader().text(self._path, lineSep="\n").where(one_of(_UPLOAD_ID, upload_ids))
+        return text.selectExpr(
+            f"{_UPLOAD_ID} AS upload_id",
+            "_metadata.file_block_start AS split",
+            "monotonically_increasing_id() AS serial",
+            f"{_WITHOUT_CARRIAGE_RETURN} AS line",
+        )
+
+    def _records(self, upload_ids: list[int]) -> DataFrame:
+        files = self._reader().format("binaryFile").load(self._path)
+        wanted = files.where(one_of(_UPLOAD_ID, upload_ids)).selectExpr(
+            f"{_UPLOAD_ID} AS upload_id", "content", "endswith(path, '.gz') AS gzip"
+        )
+        return archives.unpack(wanted, "upload_id")
+
+    def _reader(self) -> DataFrameReader:
         return self._spark.read.option("recursiveFileLookup", True)
 
     def _object_name(self, uri: str) -> str:
+        """SQL for the part of a file's URI that follows the landing folder, decoded."""
         path = f"url_decode(replace(regexp_replace({uri}, '^[^:]+:(//[^/]*)?', ''), '+', '%2B'))"
         return f"substr({path}, {len(Location(self._spark, self._path).folder_path()) + 2})"
 
 
+def read_feed(landing: LandingFolder, table_name: str, scratch: Scratch) -> DataFrame:
+    """The CSV files of a folder as the lines of a feed. ``file_id`` rises with their order."""
+    files = in_order(landing.csv_files(), landing.order, scratch)
+    if not files.n_rows:
+        raise QuaysideError("the folder holds no CSV files")
+    lines = landing.read(files.rows, lambda lines: lines, scratch).join(files.rows, "upload_id")
+    file = [F.lit(table_name).alias("table_name"), F.col(TURN).alias("file_id"), "object_name"]
+    return lines.where("damage IS NULL").select(*file, "line_no", "line")
+
+
 def _number_lines(rows: DataFrame, scratch: Scratch) -> DataFrame:
-    """Replace ``_split`` and ``_serial`` by ``line_no``.
+    """Replace ``split`` and ``serial`` by ``line_no``.
 
     A large file is read by many tasks, each numbering its own split. The sizes of the splits
     give each its offset in the file, so the lines themselves need no sorting.
     """
-    splits = rows.groupBy("upload_id", "_split").agg(F.min("_serial").alias("first"), F.count("*").alias("size"))
-    offsets = splits.selectExpr(
-        "upload_id", "_split", "sum(size) OVER (PARTITION BY upload_id ORDER BY _split) - size - first + 1 AS _offset"
+    splits = rows.groupBy("upload_id", "split").agg(
+        F.max("serial").alias("last_serial"), F.count("*").alias("n_lines")
+    )
+    last_line = F.sum("n_lines").over(Window.partitionBy("upload_id").orderBy("split"))
+    offsets = splits.select("upload_id", "split", (last_line - F.col("last_serial")).alias("shift"))
+    return (
+        rows.join(scratch.store(offsets), ["upload_id", "split"])
+        .withColumn("line_no", F.col("serial") + F.col("shift"))
+        .drop("split", "serial", "shift")
     )
-    numbered = rows.join(scratch.store(offsets), ["upload_id", "_split"])
-    return numbered.selectExpr("_serial + _offset AS line_no", "* EXCEPT (_split, _serial, _offset)")
 
 
 class UploadLog:
@@ -127,7 +174,8 @@ class UploadLog:
     @classmethod
     def of_lines(cls, lines: DataFrame) -> UploadLog:
         """The uploads that these lines belong to, named and ordered by their ``upload_id``."""
-        uploads = lines.select("upload_id").distinct().selectExpr(
+        upload_ids = lines.select("upload_id").distinct()
+        uploads = upload_ids.selectExpr(
             "upload_id",
             "string(upload_id) AS object_name",
             "CAST(NULL AS TIMESTAMP_NTZ) AS uploaded_at",
@@ -137,10 +185,12 @@ class UploadLog:
 
     def as_of(self, time: datetime) -> UploadLog:
         """The landing area as it was at that time."""
-        return UploadLog(self._uploads.where(f"uploaded_at <= {literal(time)}"), self._lines, self.prefix)
+        earlier = self._uploads.where(f"uploaded_at <= {literal(time)}")
+        return UploadLog(earlier, self._lines, self.prefix)
 
     def uploads(self) -> DataFrame:
         return self._uploads
 
     def read(self, uploads: DataFrame, parse: LineParser, scratch: Scratch) -> DataFrame:
-        return scratch.store(parse(self._lines.join(uploads.select("upload_id"), "upload_id", "left_semi")))
+        lines = self._lines.join(uploads.select("upload_id"), "upload_id", "left_semi")
+        return scratch.store(parse(lines)).withColumn("damage", F.lit(None).cast("string"))

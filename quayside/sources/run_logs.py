@@ -10,38 +10,20 @@ from quayside.functions.json_values import member, member_text, strict_json
 from quayside.operators.scaling import computed_once
 from quayside.session import configure
 
-
-def _string(path: str) -> str:
-    return f"IF(schema_of_variant({member('document', path)}) = 'STRING', {member_text('document', path)}, NULL)"
-
-
-def _time(path: str) -> str:
-    return to_timestamp(member_text("document", path))
-
-
-def _integer(path: str) -> str:
-    value = member("document", path)
-    return f"IF(schema_of_variant({value}) = 'BIGINT', try_cast({value} AS BIGINT), NULL)"
-
-
-def _number(path: str) -> str:
-    return f"try_cast(to_json({member('document', path)}) AS DOUBLE)"
-
-
-# The schema of a run log. Spark's JSON reader would coerce a member of another type; here it is null.
-FIELDS = {
-    "file": _string("$.file"),
-    "status": _string("$.status"),
-    "started_at": _time("$.started_at"),
-    "completed_at": _time("$.completed_at"),
-    "error": _string("$.error"),
-    "rows_staged": _integer("$.etl_result.rows_staged"),
-    "inserted": _integer("$.etl_result.merge_result.merge_result"),
-    "total_rows": _integer("$.etl_result.merge_result.total_rows"),
-    "duration_seconds": _number("$.etl_result.duration_seconds"),
+# The declared schema of a run log: each column with its place in the document and its type.
+SCHEMA = {
+    "file": ("$.file", "STRING"),
+    "status": ("$.status", "STRING"),
+    "started_at": ("$.started_at", "TIMESTAMP_NTZ"),
+    "completed_at": ("$.completed_at", "TIMESTAMP_NTZ"),
+    "error": ("$.error", "STRING"),
+    "rows_staged": ("$.etl_result.rows_staged", "BIGINT"),
+    "inserted": ("$.etl_result.merge_result.merge_result", "BIGINT"),
+    "total_rows": ("$.etl_result.merge_result.total_rows", "BIGINT"),
+    "duration_seconds": ("$.etl_result.duration_seconds", "DOUBLE"),
 }
-REQUIRED_FIELDS = ("file", "status", "started_at", "completed_at")
-IS_READABLE = " AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_FIELDS)
+REQUIRED_COLUMNS = ("file", "status", "started_at", "completed_at")
+IS_READABLE = " AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_COLUMNS)
 
 
 def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,22 +33,37 @@ def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_logs(logs: DataFrame) -> DataFrame:
-    """Each log with its ``FIELDS`` and a ``digest`` of its body. Only unreadable ones keep the body."""
+    """Each log with its ``SCHEMA`` columns and a ``digest``. Only unreadable ones keep their body."""
+    columns = ", ".join(f"{_read_member(*SCHEMA[name])} AS {name}" for name in SCHEMA)
     documents = computed_once(logs, "document", strict_json("body"))
-    fields = ", ".join(f"{sql} AS {name}" for name, sql in FIELDS.items())
-    typed = computed_once(documents, "run", f"struct({fields})").select("upload_id", "body", "run.*")
-    return typed.selectExpr(
-        "upload_id", *FIELDS, "unhex(sha2(body, 256)) AS digest", f"IF({IS_READABLE}, NULL, body) AS body"
+    return (
+        computed_once(documents, "run", f"struct({columns})")
+        .select("upload_id", "run.*", F.unhex(F.sha2("body", 256)).alias("digest"), "body")
+        .withColumn("body", F.when(~F.expr(IS_READABLE), F.col("body")))
     )
 
 
 def runs(parsed: DataFrame) -> DataFrame:
     """The readable logs. Copies of one body are a single run, under their lowest ``upload_id``."""
-    distinct = parsed.where(IS_READABLE).groupBy("digest", *FIELDS).agg(F.min("upload_id").alias("upload_id"))
-    return distinct.select("upload_id", *FIELDS)
+    return (
+        parsed.where(IS_READABLE)
+        .groupBy("digest", *SCHEMA)
+        .agg(F.min("upload_id").alias("upload_id"))
+        .select("upload_id", *SCHEMA)
+    )
 
 
 def unreadable_logs(parsed: DataFrame) -> DataFrame:
     """The logs that are no run, with the required members that could not be read."""
-    lacking = ", ".join(f"IF({name} IS NULL, '{name}', NULL)" for name in REQUIRED_FIELDS)
-    return parsed.where(f"NOT ({IS_READABLE})").selectExpr("upload_id", "body", f"concat_ws(',', {lacking}) AS lacks")
+    lacking = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in REQUIRED_COLUMNS))
+    return parsed.where(~F.expr(IS_READABLE)).select("upload_id", "body", lacking.alias("lacks"))
+
+
+def _read_member(path: str, sql_type: str) -> str:
+    """Spark's JSON reader would coerce a member of another JSON type; here it is null."""
+    value = member("document", path)
+    if sql_type == "TIMESTAMP_NTZ":
+        return to_timestamp(member_text("document", path))
+    if sql_type == "DOUBLE":
+        return f"try_cast(to_json({value}) AS DOUBLE)"
+    return f"IF(schema_of_variant({value}) = '{sql_type}', try_cast({value} AS {sql_type}), NULL)"

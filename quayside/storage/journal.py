@@ -7,19 +7,22 @@ import json
 from pyspark.sql import SparkSession
 
 from quayside.errors import ConcurrentWriteError
-from quayside.storage.files import Location
+from quayside.files import Location
 
 
 class Journal:
-    """Records are added whole or not at all, and never changed. Numbers start at 0."""
+    """Records are added whole or not at all, and never changed. Numbers start at 0.
+
+    An empty record says that the table or view that the journal describes has been dropped.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-        self._latest: tuple[int, dict | None] = (-1, None)
+        self._latest: tuple[int, dict] = (-1, {})
 
-    def latest(self) -> tuple[int, dict | None]:
-        """The current number and record, or ``(-1, None)``.
+    def latest(self) -> tuple[int, dict]:
+        """The current number and record, or ``(-1, {})``.
 
         Numbers have no gaps, so probing in growing steps finds the last without a listing.
         """

@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quayside.operators.discovery import last_loads
+from quayside.files import Location
+from quayside.operators.discovery import last_loads, not_in_ledger
 from quayside.session import local_frame
-from quayside.storage.files import Location
-from quayside.storage.scratch import Scratch
 from quayside.storage.warehouse import Warehouse
 
 LEDGER_TABLE = "PROCESSED_FILES"
 
 # Entries that were taken over from elsewhere may have nothing but a name.
-COLUMNS = {"object_name": "STRING", "upload_id": "BIGINT", "loaded_at": "TIMESTAMP_NTZ", "rows_staged": "BIGINT"}
+COLUMNS = {
+    "object_name": "STRING",
+    "upload_id": "BIGINT",
+    "loaded_at": "TIMESTAMP_NTZ",
+    "rows_staged": "BIGINT",
+}
 
 
 class Ledger:
@@ -28,13 +33,13 @@ class Ledger:
             return self._table.read()
         return local_frame(self._spark, [], ", ".join(map(" ".join, COLUMNS.items())))
 
-    def note(self, name: str):
-        return self._table.note(name)
+    def notes(self) -> dict:
+        return self._table.notes()
 
     def mark(self, loaded: DataFrame, notes: dict | None = None) -> None:
-        """Add or update entries, given one per name with any of the ``COLUMNS``."""
+        """Add or replace entries, given one per name with any of the ``COLUMNS``."""
         self._table.create_if_absent(COLUMNS)
-        self._table.merge(loaded, "object_name", notes=notes)
+        self._table.replace_keys(loaded, "object_name", notes)
 
     def adopt(self, path: str) -> None:
         """Start from a Parquet table of distinct ``object_name`` values, if there is one."""
@@ -43,26 +48,19 @@ class Ledger:
 
     def import_json(self, path: str) -> None:
         """Add the names from a file that holds them as one JSON array."""
-        names = "from_json(value, 'array<string>', map('mode', 'FAILFAST'))"
-        listed = self._spark.read.text(path, wholetext=True).selectExpr(f"explode({names}) AS object_name")
-        self.mark(listed.dropna().distinct())
+        names = F.explode(F.from_json("value", "array<string>", {"mode": "FAILFAST"}))
+        listed = self._spark.read.text(path, wholetext=True).select(names.alias("object_name"))
+        self.mark(not_in_ledger(listed.dropna().distinct(), self.entries()))
 
-    def learn_load_times(self, runs: DataFrame) -> None:
-        """Give the entries that have only a name the start of their last successful run."""
-        undated = self.entries().where("loaded_at IS NULL").select("object_name")
-        dated = undated.join(last_loads(runs), "object_name").selectExpr("object_name", "last_loaded_at AS loaded_at")
-        with Scratch(self._spark) as scratch:
-            self.mark(scratch.store(dated))
+    def rebuild(self, runs: DataFrame, add_names: bool = True) -> None:
+        """Replace the ledger by one that has learnt from the successful runs.
 
-    def rebuild(self, runs: DataFrame) -> None:
-        """Replace the ledger by one that also lists each file with a successful run.
-
-        Entries that lack a load time get the start of that run.
+        Entries that lack a load time get the start of their last such run. With ``add_names``,
+        files that have one but are not listed get an entry.
         """
-        merged = self.entries().join(last_loads(runs), "object_name", "full")
-        self._table.overwrite(
-            merged.selectExpr("object_name", "upload_id", "coalesce(loaded_at, last_loaded_at) AS loaded_at", "rows_staged")
-        )
+        known = self.entries().join(last_loads(runs), "object_name", "full" if add_names else "left")
+        dated = known.withColumn("loaded_at", F.coalesce("loaded_at", "last_loaded_at"))
+        self._table.overwrite(dated.select(*COLUMNS))
 
     def clear(self) -> None:
         """Forget all names, so that the next poll loads every file again."""

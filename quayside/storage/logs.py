@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import json
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Self
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from quayside.files import Location
 from quayside.session import local_frame, utc_now
 from quayside.sources.dataset import SCHEMAS
-from quayside.storage.files import Location
 from quayside.storage.warehouse import Warehouse
 
 LOAD_TAG = "event_etl"
@@ -21,6 +24,7 @@ _ATTEMPT = """
     started_at timestamp_ntz, completed_at timestamp_ntz,
     etl_result struct<
         rows_staged: bigint,
+        rows_rejected: bigint,
         merge_result: struct<merge_result: bigint, updated: bigint, total_rows: bigint>,
         duration_seconds: double>"""
 
@@ -42,25 +46,27 @@ class RunLog:
         """The documents in the form that :mod:`quayside.sources.run_logs` parses."""
         if not Location(self._spark, self._folder).exists():
             return local_frame(self._spark, [], SCHEMAS["run_logs"])
-        return self._spark.read.text(self._folder).selectExpr("xxhash64(value) AS upload_id", "value AS body")
+        lines = self._spark.read.text(self._folder)
+        return lines.select(F.xxhash64("value").alias("upload_id"), F.col("value").alias("body"))
 
     def attempts(self) -> DataFrame:
         """One row per attempt, with the upload that was tried and its counts."""
-        parsed = self.documents().selectExpr(f"inline(array(from_json(body, '{_ATTEMPT}')))")
-        return parsed.selectExpr(
+        parsed = self.documents().select(F.from_json("body", _ATTEMPT).alias("attempt")).distinct()
+        return parsed.select("attempt.*").selectExpr(
             "poll_no",
             "file AS object_name",
             "upload_id",
             "status",
             "error",
             "etl_result.rows_staged",
+            "etl_result.rows_rejected",
             "etl_result.merge_result.merge_result AS inserted",
             "etl_result.merge_result.updated",
             "etl_result.merge_result.total_rows",
             "started_at",
             "completed_at",
             "etl_result.duration_seconds",
-        ).distinct()
+        )
 
 
 class WorkLog:
@@ -70,19 +76,17 @@ class WorkLog:
         self._spark = warehouse.spark
         self._folder = f"{warehouse.root}/query_history"
         self._tag = tag
-        self._statements: list[tuple] = []
+        self._statements: list[dict] = []
 
     def __enter__(self) -> Self:
         self._spark.sparkContext.addJobTag(self._tag)
         return self
 
     def __exit__(self, *error: object) -> None:
+        self._spark.sparkContext.removeJobTag(self._tag)
         statements, self._statements = self._statements, []
-        try:
-            rows = local_frame(self._spark, statements, SCHEMAS["query_history"])
-            rows.coalesce(1).write.mode("append").parquet(self._folder)
-        finally:
-            self._spark.sparkContext.removeJobTag(self._tag)
+        lines = "".join(f"{json.dumps(statement)}\n" for statement in statements)
+        Location(self._spark, f"{self._folder}/{uuid4().hex}.json").create_text(lines)
 
     @contextmanager
     def statement(self, text: str) -> Iterator[None]:
@@ -90,15 +94,22 @@ class WorkLog:
         context = self._spark.sparkContext
         outer = context.getLocalProperty("spark.job.description")
         context.setJobDescription(text)
-        query_id, start_time, started = time.time_ns(), utc_now(), time.monotonic()
+        record = {
+            "query_id": time.time_ns(),
+            "query_text": text,
+            "query_tag": self._tag,
+            "start_time": utc_now().isoformat(),
+        }
+        started = time.monotonic()
         try:
             yield
         finally:
             context.setJobDescription(outer)
-            self._statements.append((query_id, text, self._tag, start_time, int((time.monotonic() - started) * 1000)))
+            elapsed_ms = round((time.monotonic() - started) * 1000)
+            self._statements.append(record | {"total_elapsed_time": elapsed_ms})
 
     def history(self) -> DataFrame:
         """All statements stored so far, under any tag."""
         if not Location(self._spark, self._folder).exists():
             return local_frame(self._spark, [], SCHEMAS["query_history"])
-        return self._spark.read.schema(SCHEMAS["query_history"]).parquet(self._folder)
+        return self._spark.read.schema(SCHEMAS["query_history"]).json(self._folder)

@@ -1,9 +1,8 @@
 """A Parquet table whose changes appear whole or not at all.
 
 Spark can neither MERGE into Parquet nor overwrite a folder that it reads. So every change
-writes a new folder and then publishes a version that points to it. The table's catalog name is
-a view of the current version; other views refer to that name and follow at once. No folder is
-ever changed or removed, which keeps running queries and earlier versions readable.
+writes a new folder and then publishes a version that points to it. No folder is ever changed
+or removed, which keeps running queries and earlier versions readable.
 
 Rewriting a large table for each batch would be wasteful. It keeps its *base* folder instead,
 and merges into a small *recent* folder whose rows hide the base rows with the same key. The
@@ -12,43 +11,34 @@ two are folded together once rewriting the recent rows has cost as much as that
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.errors import MissingTableError
-from quayside.functions.json_values import strict_json
-from quayside.functions.quoting import literal, quote
+from quayside.files import Location, write_parquet
 from quayside.operators import merge
-from quayside.storage.files import Location, OwnFolder, write_parquet
+from quayside.scratch import Scratch
 from quayside.storage.journal import Journal
-from quayside.storage.scratch import Scratch
+from quayside.storage.naming import CatalogName
+from quayside.storage.versions import Folder, Version
 
 # A table below this size is simply rewritten by every merge.
 REWRITE_BELOW_BYTES = 1 << 30
 
 
 @dataclass(frozen=True)
-class Version:
-    """One state of a table.
-
-    ``notes`` are published with the rows and inherited by later versions. A job that records
-    its progress there can tell after a crash whether its last batch is in the table.
-    """
-
-    number: int
-    columns: dict[str, str]
-    base: str | None = None
-    base_bytes: int = 0
-    base_has_json_text: bool = False
-    recent: str | None = None
-    recent_key: str | None = None
-    recent_bytes_written: int = 0
-    rows: int | None = 0
-    previous: int | None = None
-    notes: dict = field(default_factory=dict)
+class Changes:
+    """The stored result of :func:`~quayside.operators.merge.resolve` against one version."""
+
+    rows: DataFrame
+    key: str
+    version: Version
+    inserted: int
+    updated: int
 
 
 @dataclass(frozen=True)
@@ -71,12 +61,12 @@ class StoredTable:
     ):
         self.name = name
         self._spark = spark
-        self._folder = folder
-        self._namespace = namespace
+        self._data_folder = f"{folder}/data"
         self._rewrite_below_bytes = rewrite_below_bytes
         self._journal = Journal(spark, f"{folder}/versions")
-        self._file_tables_prefix = f"_files_{_digest(folder)}_"
-        self._file_tables: set[str] = set()
+        self._catalog_name = CatalogName(spark, namespace, name, folder)
+
+    # Reading
 
     def exists(self) -> bool:
         return bool(self._journal.latest()[1])
@@ -89,25 +79,37 @@ class StoredTable:
         if not record:
             what = self.name if number is None else f"version {number} of {self.name}"
             raise MissingTableError(f"{what} does not exist")
-        return Version(**record)
+        return Version.from_record(record)
 
-    def note(self, name: str):
-        """What was last published under this name, or None."""
-        return self.version().notes.get(name) if self.exists() else None
+    def notes(self) -> dict:
+        """What has been published along with the rows. A missing table has no notes."""
+        return self._journal.latest()[1].get("notes", {})
 
     def read(self, number: int | None = None, with_origin: bool = False) -> DataFrame:
         """The rows of one version, by default the current. Later changes do not affect them."""
-        return self._spark.sql(self._query(self.version(number), with_origin))
+        rows = self.version(number).read(self._spark)
+        return rows if with_origin else rows.drop(*merge.ORIGIN)
 
-    def row_count(self) -> int:
-        known = self.version().rows
-        return self.read().count() if known is None else known
+    def row_count(self, number: int | None = None) -> int:
+        known = self.version(number).n_rows
+        return self.read(number).count() if known is None else known
 
-    def create_if_absent(self, columns: Mapping[str, str], notes: dict | None = None) -> bool:
+    def unused_folders(self, keep_versions: int) -> list[str]:
+        """The table's data folders that its last versions do not read, for a retention policy."""
+        latest, _ = self._journal.latest()
+        kept = map(self._journal.read, range(max(0, latest - keep_versions + 1), latest + 1))
+        versions = [Version.from_record(record) for record in kept if record]
+        used = {part.path for version in versions for part in (version.base, version.recent) if part}
+        names = Location(self._spark, self._data_folder).children()
+        return sorted({f"{self._data_folder}/{name}" for name in names} - used)
+
+    # Changes that publish themselves
+
+    def create_if_absent(self, columns: Mapping[str, str]) -> bool:
         """Create the table empty, from names and SQL types. An existing one is left untouched."""
         if self.exists():
             return False
-        self.publish(self._successor(columns), notes)
+        self.publish(self._empty_draft(columns))
         return True
 
     def adopt(self, path: str, columns: Mapping[str, str]) -> None:
@@ -116,185 +118,154 @@ class StoredTable:
         The files hold VARIANT columns as JSON text, and columns that they lack read as null.
         """
         files = Location(self._spark, path)
-        self.publish(
-            replace(
-                self._successor(columns),
-                base=files.absolute(),
-                base_bytes=files.size(),
-                base_has_json_text=True,
-                rows=None,
-            )
-        )
+        base = Folder(files.absolute(), files.size(), json_as_text=True)
+        self.publish(replace(self._empty_draft(columns), base=base, n_rows=None))
 
     def overwrite(self, rows: DataFrame, notes: dict | None = None) -> int:
         """Create the table from these rows or replace all that it holds; return their number."""
-        draft, _ = self._write_base(self._successor(dict(rows.dtypes)), rows)
-        self.publish(draft, notes)
-        return draft.rows
-
-    def upsert(
-        self,
-        rows: DataFrame,
-        key: str | None,
-        *,
-        order: Sequence[str] = merge.ORIGIN,
-        keep: Collection[str] = (),
-    ) -> MergeResult:
-        """Merge the last row of each key, by ``order``. Without a key, all rows are appended."""
-        with Scratch(self._spark) as scratch:
-            changes = scratch.store(merge.latest_per_key(rows, key, order)) if key else rows
-            return self.merge(changes, key, keep)
-
-    def merge(
-        self, changes: DataFrame, key: str | None, keep: Collection[str] = (), notes: dict | None = None
-    ) -> MergeResult:
-        """Upsert changes that have one row per key. Matched rows keep the columns in ``keep``."""
-        draft, result = self.write_merged(changes, key, keep)
+        draft = self._with_base(self._empty_draft(dict(rows.dtypes)), rows)
         self.publish(draft, notes)
-        return result
+        return draft.n_rows
 
-    def write_merged(
-        self, changes: DataFrame, key: str | None, keep: Collection[str] = ()
-    ) -> tuple[Version, MergeResult]:
-        """The first half of :meth:`merge`: write the rows, and return a draft for :meth:`publish`."""
+    def replace_keys(self, rows: DataFrame, key: str | None, notes: dict | None = None) -> None:
+        """Put the rows in place of all that share a key with them. Without a key, append them."""
         current = self.version()
-        counts = {"inserted": "count_if(_change = 'insert')", "updated": "count_if(_change = 'update')"}
-        if not self._keeps_base(current, key):
-            merged = merge.apply_changes(self.read(current.number, with_origin=True), changes, key, keep)
-            draft = Version(current.number + 1, current.columns, previous=current.number, notes=current.notes)
-            draft, counted = self._write_base(draft, merged, **counts)
+        if self._keeps_base(current, key):
+            recent = merge.replace_keys(current.scan(self._spark, current.recent), rows, key)
+            draft = replace(self._with_recent(_after(current), recent, key), n_rows=None)
         else:
-            folder = self._new_folder()
-            merged = merge.apply_changes(self._open_rows(current, changes, key, keep), changes, key, keep)
-            counted = write_parquet(merged.hint("rebalance"), folder.path, **counts)
-            draft = replace(
-                current,
-                number=current.number + 1,
-                previous=current.number,
-                recent=folder.path,
-                recent_key=key and key.lower(),
-                recent_bytes_written=current.recent_bytes_written + folder.size(),
-                rows=self.row_count() + counted["inserted"],
-            )
-        return draft, MergeResult(counted["inserted"], counted["updated"], draft.rows)
-
-    def unchanged(self) -> Version:
-        """A draft with the current rows, for publishing notes alone. A rollback passes over it."""
-        current = self.version()
-        return replace(current, number=current.number + 1)
+            replaced = merge.replace_keys(current.read(self._spark), rows, key)
+            draft = self._with_base(_after(current), replaced)
+        self.publish(draft, notes)
 
-    def publish(self, draft: Version, notes: dict | None = None) -> None:
-        """Make a draft the current version. Fails if the table has changed since it was made."""
-        outgoing = self.version() if self.exists() else draft
-        self._journal.add(draft.number, asdict(replace(draft, notes=draft.notes | (notes or {}))))
-        self.attach()
-        self._drop_file_tables(keep=[draft, outgoing])
+    def upsert(self, rows: DataFrame, key: str, keep: Collection[str] = (), **options) -> MergeResult:
+        """Merge the last row of each key. The options are those of :meth:`prepare_merge`."""
+        with Scratch(self._spark) as scratch:
+            changes = self.prepare_merge(rows, key, scratch, **options)
+            draft = self.write_merged(changes, keep)
+        self.publish(draft)
+        return MergeResult(changes.inserted, changes.updated, draft.n_rows)
 
     def compact(self) -> None:
         """Fold the recent rows into a new base now, so that reading needs no join."""
-        current = self.version()
-        if current.recent:
-            draft = replace(self._successor(current.columns), previous=current.previous)
-            self.publish(self._write_base(draft, self.read(with_origin=True))[0])
+        draft = self.unchanged()
+        if draft.recent:
+            self.publish(self._with_base(draft, draft.read(self._spark, whole_rows=True)))
 
     def rollback(self) -> int:
         """Undo the last change without writing any rows; return the number of the version restored."""
         current = self.version()
         if current.previous is None:
             raise MissingTableError(f"{self.name} has no earlier version")
-        self.publish(replace(self.version(current.previous), number=current.number + 1, notes=current.notes))
+        restored = self.version(current.previous)
+        self.publish(replace(restored, number=current.number + 1, notes=current.notes))
         return current.previous
 
     def drop(self) -> None:
         """Drop the table if it exists. As with any external table, its files stay."""
-        number, record = self._journal.latest()
-        if record:
-            self._journal.add(number + 1, {})
-            self._spark.sql(f"DROP VIEW IF EXISTS {self._in_catalog(self.name)}")
-            self._drop_file_tables(keep=[])
+        if self.exists():
+            current = self.version()
+            self._journal.add(current.number + 1, {})
+            self._catalog_name.drop(current)
+
+    # The steps of a merge, for jobs that have work to do in between
+
+    def prepare_merge(
+        self,
+        rows: DataFrame,
+        key: str,
+        scratch: Scratch,
+        order: Sequence[str] = merge.ORIGIN,
+        newer_only: bool = False,
+        convert: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> Changes:
+        """Work out what the rows would change. ``convert`` is applied to the winning rows only.
+
+        Of the table only the key is read, and a large one is first narrowed to the keys sent.
+        """
+        current = self.version()
+        stored = current.read(self._spark)
+        if self._keeps_base(current, key):
+            stored = merge.contested_rows(stored, rows, key, newer_only)
+        winners = merge.resolve(rows, stored, key, order, newer_only)
+        winners, counts = scratch.store_measured(
+            convert(winners) if convert else winners,
+            inserted=F.count_if(F.col(merge.MATCHES) == 0),
+            updated=F.sum(merge.MATCHES),
+        )
+        return Changes(winners, key, current, counts["inserted"], counts["updated"] or 0)
+
+    def write_merged(self, changes: Changes, keep: Collection[str] = ()) -> Version:
+        """Write the changed table and return its draft. Matched rows keep the ``keep`` columns."""
+        current, key = changes.version, changes.key
+        draft = _after(current)
+        if changes.inserted or changes.updated:
+            if not self._keeps_base(current, key):
+                stored = current.read(self._spark, whole_rows=True)
+                return self._with_base(draft, merge.apply_changes(stored, changes.rows, key, keep))
+            recent = merge.apply_changes(self._open_rows(changes, keep), changes.rows, key, keep)
+            draft = self._with_recent(draft, recent, key)
+        return replace(draft, n_rows=self.row_count(current.number) + changes.inserted)
+
+    def unchanged(self) -> Version:
+        """A draft with the current rows, for publishing notes alone. A rollback passes over it."""
+        current = self.version()
+        return replace(current, number=current.number + 1)
+
+    def publish(self, draft: Version, notes: dict | None = None) -> None:
+        """Make a draft the current version. Fails if the table has changed since it was made."""
+        version = replace(draft, notes=draft.notes | (notes or {}))
+        self._journal.add(version.number, asdict(version))
+        self._catalog_name.point_to(version)
 
     def attach(self) -> None:
-        """Point the table's catalog name at the current version."""
-        query = self._query(self.version(), with_origin=False)
-        self._spark.sql(f"CREATE OR REPLACE VIEW {self._in_catalog(self.name)} AS {query}")
+        """Give this session's catalog the table's name."""
+        self._catalog_name.point_to(self.version())
 
-    def _successor(self, columns: Mapping[str, str]) -> Version:
+    def _empty_draft(self, columns: Mapping[str, str]) -> Version:
         number, record = self._journal.latest()
         if not record:
             return Version(number + 1, dict(columns))
         return Version(number + 1, dict(columns), previous=number, notes=record["notes"])
 
-    def _new_folder(self) -> OwnFolder:
-        return OwnFolder(self._spark, f"{self._folder}/data")
-
-    def _write_base(self, draft: Version, rows: DataFrame, **measures: str) -> tuple[Version, dict]:
-        folder = self._new_folder()
-        measured = write_parquet(rows, folder.path, n_rows="count(*)", **measures)
-        return replace(draft, base=folder.path, base_bytes=folder.size(), rows=measured["n_rows"]), measured
-
     def _keeps_base(self, current: Version, key: str | None) -> bool:
-        same_key = current.recent is None or current.recent_key == (key and key.lower())
-        worthwhile = max(self._rewrite_below_bytes, current.recent_bytes_written) < current.base_bytes
-        return same_key and worthwhile
+        if current.base is None or (current.recent and current.recent_key != _folded(key)):
+            return False
+        return current.base.n_bytes > max(self._rewrite_below_bytes, current.recent_bytes_written)
 
-    def _open_rows(
-        self, current: Version, changes: DataFrame, key: str | None, keep: Collection[str]
-    ) -> DataFrame:
+    def _open_rows(self, changes: Changes, keep: Collection[str]) -> DataFrame:
         """The recent rows, and the base rows that these changes are the first to match."""
-        recent = self._spark.sql(self._scan(current, current.recent))
-        if key is None:
+        current, key = changes.version, changes.key
+        recent = current.scan(self._spark, current.recent)
+        if not changes.updated:
             return recent
-        base = self._spark.sql(self._scan(current, current.base))
-        overwritten = merge.overwritten_columns(changes, key, keep)
-        still_needed = base.select(*(quote(name) for name in base.columns if name.lower() not in overwritten))
-        matched = merge.rows_with_keys(still_needed, changes, key)
-        first_time = matched.join(recent.select(quote(key)).distinct(), key, "left_anti")
-        return recent.unionByName(first_time, allowMissingColumns=True)
-
-    def _query(self, version: Version, with_origin: bool) -> str:
-        names = ", ".join(map(quote, [*version.columns, *(merge.ORIGIN if with_origin else ())]))
-        query = f"SELECT {names} FROM ({self._scan(version, version.base)})"
-        if version.recent:
-            recent = f"({self._scan(version, version.recent)})"
-            if version.recent_key:
-                key = quote(version.recent_key)
-                query += f" LEFT ANTI JOIN (SELECT {key} FROM {recent}) USING ({key})"
-            query += f" UNION ALL SELECT {names} FROM {recent}"
-        return query
-
-    def _scan(self, version: Version, path: str | None) -> str:
-        """SQL for the typed rows of one folder, which gets an external table of its own."""
-        columns = version.columns | dict.fromkeys(merge.ORIGIN, "BIGINT")
-        if path is None:
-            nulls = (f"CAST(NULL AS {sql_type}) AS {quote(name)}" for name, sql_type in columns.items())
-            return f"SELECT {', '.join(nulls)} WHERE false"
-
-        has_json_text = version.base_has_json_text and path == version.base
-        texts = {name for name, sql_type in columns.items() if has_json_text and sql_type.upper() == "VARIANT"}
-        table = self._file_table(version, path)
-        if table not in self._file_tables:
-            stored = ", ".join(f"{quote(name)} {'STRING' if name in texts else columns[name]}" for name in columns)
-            self._spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self._in_catalog(table)} ({stored}) USING parquet LOCATION {literal(path)}"
-            )
-            self._file_tables.add(table)
-        typed = (f"{strict_json(quote(name))} AS {quote(name)}" if name in texts else quote(name) for name in columns)
-        return f"SELECT {', '.join(typed)} FROM {self._in_catalog(table)}"
-
-    def _file_table(self, version: Version, path: str | None) -> str:
-        return self._file_tables_prefix + _digest(f"{path} {version.columns}")
-
-    def _drop_file_tables(self, keep: Sequence[Version]) -> None:
-        """Take the external tables of other versions out of the catalog. Their files stay."""
-        needed = {self._file_table(version, path) for version in keep for path in (version.base, version.recent)}
-        listed = self._spark.sql(f"SHOW TABLES IN {quote(self._namespace)} LIKE '{self._file_tables_prefix}*'")
-        for table in {row.tableName for row in listed.collect()} - needed:
-            self._spark.sql(f"DROP TABLE IF EXISTS {self._in_catalog(table)}")
-            self._file_tables.discard(table)
-
-    def _in_catalog(self, name: str) -> str:
-        return f"{quote(self._namespace)}.{quote(name)}"
-
-
-def _digest(text: str) -> str:
-    return hashlib.sha256(text.encode()).hexdigest()[:16]
+        overwritten = merge.overwritten_columns(changes.rows, key, keep)
+        base = current.scan(self._spark, current.base).drop(*overwritten)
+        newly_matched = merge.without_keys_of(merge.updates(changes.rows), recent, key)
+        opened = merge.with_keys_of(base, newly_matched, key)
+        return recent.unionByName(opened, allowMissingColumns=True)
+
+    def _with_base(self, draft: Version, rows: DataFrame) -> Version:
+        base, n_rows = self._write(rows)
+        return Version(
+            draft.number, draft.columns, base, n_rows=n_rows, previous=draft.previous, notes=draft.notes
+        )
+
+    def _with_recent(self, draft: Version, rows: DataFrame, key: str | None) -> Version:
+        recent, _ = self._write(rows.hint("rebalance"))
+        written = draft.recent_bytes_written + recent.n_bytes
+        return replace(draft, recent=recent, recent_key=_folded(key), recent_bytes_written=written)
+
+    def _write(self, rows: DataFrame) -> tuple[Folder, int]:
+        path = f"{self._data_folder}/{uuid4().hex}"
+        n_rows = write_parquet(rows, path, n_rows=F.count("*"))["n_rows"]
+        return Folder(path, Location(self._spark, path).size()), n_rows
+
+
+def _after(version: Version) -> Version:
+    """The draft of the next version, which a rollback would undo."""
+    return replace(version, number=version.number + 1, previous=version.number)
+
+
+def _folded(key: str | None) -> str | None:
+    return None if key is None else key.lower()

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-import re
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.errors import QuaysideError
+from quayside.errors import SPARK_ERRORS, QuaysideError, brief
+from quayside.files import Location
 from quayside.functions import shorthand
-from quayside.functions.quoting import is_identifier, literal, quote
+from quayside.functions.quoting import is_identifier, literal, qualified, quote
+from quayside.scratch import shared_folder
 from quayside.session import configure
-from quayside.storage.files import Location
-from quayside.storage.scratch import shared_folder
 from quayside.storage.table import REWRITE_BELOW_BYTES, StoredTable
-from quayside.views.catalog import ViewCatalog
+from quayside.storage.views import ViewCatalog
 
 DEFAULT_NAMESPACE = "staging_db"
 
@@ -35,9 +34,9 @@ class Warehouse:
         self.spark = configure(spark)
         self.root = Location(spark, root).absolute()
         self.namespace = namespace
+        self.views = ViewCatalog(spark, f"{self.root}/views", namespace, self.has_table)
         self._rewrite_below_bytes = rewrite_below_bytes
         self._tables: dict[str, StoredTable] = {}
-        self.views = ViewCatalog(spark, f"{self.root}/views", namespace, self.has_table)
 
         self._made_namespace = not spark.catalog.databaseExists(quote(namespace))
         if self._made_namespace:
@@ -56,32 +55,35 @@ class Warehouse:
 
     def table(self, name: str) -> StoredTable:
         """The table with this name, in any case. It need not exist yet."""
-        if not is_identifier(name):
-            raise QuaysideError(f"{name!r} is not a valid table name")
+        if not self._can_name_table(name):
+            raise QuaysideError(f"{name!r} cannot be the name of a table")
         name = name.upper()
         folder = f"{self.root}/tables/{name}"
         table = StoredTable(self.spark, folder, self.namespace, name, self._rewrite_below_bytes)
         return self._tables.setdefault(name, table)
 
     def has_table(self, name: str) -> bool:
-        return is_identifier(name) and self.table(name).exists()
+        return self._can_name_table(name) and self.table(name).exists()
 
     def table_names(self) -> list[str]:
-        return [name for name in Location(self.spark, f"{self.root}/tables").children() if self.has_table(name)]
+        return list(filter(self.has_table, Location(self.spark, f"{self.root}/tables").children()))
 
     def read(self, name: str) -> DataFrame:
         """The rows that a table or view has now."""
-        return self.spark.table(f"{quote(self.namespace)}.{quote(name)}")
+        return self.spark.table(qualified(self.namespace, name))
 
     def sql(self, query: str) -> DataFrame:
-        """Run a query over the tables and views, with JSON paths and casts in their short form."""
-        query = shorthand.expand(query, qualifier=QUALIFIER)
-        if not re.match(r"[\s(]*(SELECT|WITH)\b", query, re.IGNORECASE):
-            raise QuaysideError("only queries can be run here; tables and views have their own commands")
+        """Run a query over the tables and views, with JSON paths and casts in their short form.
+
+        The brackets around it make Spark refuse any statement that is not a query.
+        """
+        query = shorthand.expand(query, qualifier=QUALIFIER).rstrip("; \t\r\n")
         outer = self.spark.catalog.currentDatabase()
         self.spark.catalog.setCurrentDatabase(quote(self.namespace))
         try:
-            return self.spark.sql(query)
+            return self.spark.sql(f"({query})")
+        except SPARK_ERRORS as error:
+            raise QuaysideError(brief(error)) from error
         finally:
             self.spark.catalog.setCurrentDatabase(outer)
 
@@ -93,3 +95,6 @@ class Warehouse:
         self.spark.sql(f"DROP NAMESPACE IF EXISTS {name}")
         self._made_namespace = False
         return True
+
+    def _can_name_table(self, name: str) -> bool:
+        return is_identifier(name) and name.upper() not in self.views.definitions()

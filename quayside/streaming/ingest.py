@@ -5,14 +5,16 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside import events
-from quayside.operators import analytics, merge, staging
+from quayside.operators import merge, staging
+from quayside.operators.analytics import contributions, group_totals
 from quayside.plans.watcher import Watcher
+from quayside.scratch import Scratch
 from quayside.session import concurrently
-from quayside.storage.scratch import Scratch
-from quayside.storage.table import StoredTable
+from quayside.storage.table import Changes, StoredTable
 from quayside.streaming.runner import BatchMark, Schedule, start
 
 log = logging.getLogger(__name__)
@@ -20,7 +22,11 @@ log = logging.getLogger(__name__)
 
 def watch_uploads(watcher: Watcher, uploads: DataFrame, schedule: Schedule) -> StreamingQuery:
     """The standing watcher, fed by a stream of upload notifications instead of listings."""
-    return start(uploads, lambda arrivals, mark: watcher.take(arrivals, poll_no=mark.number + 1), schedule)
+
+    def handle(arrivals: DataFrame, mark: BatchMark) -> None:
+        watcher.take(arrivals, poll_no=mark.number + 1)
+
+    return start(uploads, handle, schedule)
 
 
 def merge_any_order(table: StoredTable, loads: DataFrame, schedule: Schedule) -> StreamingQuery:
@@ -32,53 +38,58 @@ def merge_any_order(table: StoredTable, loads: DataFrame, schedule: Schedule) ->
 
     def handle(staged: DataFrame, mark: BatchMark) -> None:
         with Scratch(loads.sparkSession) as scratch:
-            news = merge.drop_stale(_changes(staged, scratch), table.read(with_origin=True), events.KEY)
-            news, measured = scratch.store_measured(news, n_rows="count(*)")
-            if measured["n_rows"]:
-                table.merge(news, events.KEY)
+            changes = _prepare_merge(table, staged, scratch, newer_only=True)
+            if changes.inserted or changes.updated:
+                table.publish(table.write_merged(changes))
 
     return start(loads, handle, schedule)
 
 
-def merge_with_totals(table: StoredTable, totals: StoredTable, loads: DataFrame, schedule: Schedule) -> StreamingQuery:
+def merge_with_totals(
+    table: StoredTable, totals: StoredTable, loads: DataFrame, schedule: Schedule
+) -> StreamingQuery:
     """Upsert a stream of whole loads in order, and keep totals per country and event type in step.
 
     The totals are computed from the table once. After that each batch takes out the rows it
     overwrites and adds the rows it writes, so nothing else may change the table. They are
     published before the table, while the overwritten rows can still be read after a crash.
     """
+    spark = loads.sparkSession
     if not totals.exists():
-        totals.overwrite(analytics.group_totals(analytics.contributions(events.flatten(table.read()))))
+        totals.overwrite(group_totals(contributions(table.read(), F.lit(1))))
+
+    def update_totals(changes: Changes, mark: BatchMark) -> None:
+        if mark.is_in(totals):
+            return
+        overwritten = table.read().join(merge.updates(changes.rows), events.KEY, "left_semi")
+        leaving = contributions(overwritten, F.lit(-1))
+        joining = contributions(changes.rows, F.greatest(merge.MATCHES, F.lit(1)))
+        totals.overwrite(group_totals(totals.read(), leaving, joining), mark.notes)
 
     def handle(staged: DataFrame, mark: BatchMark) -> None:
         if mark.is_in(table):
             return
-        with Scratch(loads.sparkSession) as scratch:
-            changes = _changes(staged, scratch)
-
-            def update_totals() -> None:
-                if not mark.is_in(totals):
-                    totals.overwrite(_totals_after(totals.read(), table.read(), changes), mark.notes)
-
-            (draft, _), _ = concurrently(
-                loads.sparkSession, [lambda: table.write_merged(changes, events.KEY), update_totals]
-            )
+        with Scratch(spark) as scratch:
+            changes = _prepare_merge(table, staged, scratch, newer_only=False)
+            writes = [lambda: table.write_merged(changes), lambda: update_totals(changes, mark)]
+            draft, _ = concurrently(spark, writes)
         table.publish(draft, mark.notes)
 
     return start(loads, handle, schedule)
 
 
-def _changes(staged: DataFrame, scratch: Scratch) -> DataFrame:
-    failed, measured = scratch.store_measured(staging.failed_loads(staged), loads="count(*)")
-    if measured["loads"]:
-        log.warning("%d loads have an unreadable id and were left out", measured["loads"])
-    accepted = staging.accepted_rows(staged.select("load_id", "line_no", *events.COLUMNS), failed)
-    return scratch.store(merge.latest_per_key(staging.with_origin(accepted), events.KEY))
-
-
-def _totals_after(totals: DataFrame, rows: DataFrame, changes: DataFrame) -> DataFrame:
-    overwritten = merge.rows_with_keys(rows, changes, events.KEY)
-    written = merge.apply_changes(overwritten, changes, events.KEY)
-    return analytics.group_totals(
-        totals, analytics.contributions(events.flatten(overwritten), -1), analytics.contributions(events.flatten(written))
+def _prepare_merge(
+    table: StoredTable, staged: DataFrame, scratch: Scratch, newer_only: bool
+) -> Changes:
+    failed, found = scratch.store_measured(staging.failed_loads(staged), n_loads=F.count("*"))
+    if found["n_loads"]:
+        log.warning("%d loads have an unreadable id and were left out", found["n_loads"])
+        staged = staging.without_loads(staged, failed)
+    rows = staging.with_origin(staged.select("load_id", "line_no", *events.COLUMNS))
+    return table.prepare_merge(
+        staging.typed_rows(rows, only=[events.KEY]),
+        events.KEY,
+        scratch,
+        newer_only=newer_only,
+        convert=staging.typed_rows,
     )

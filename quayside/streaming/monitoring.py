@@ -3,32 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.functions.type_tests import detected_type
 from quayside.operators import audit, detection, merge
 from quayside.operators.bursts import failure_bursts
-from quayside.operators.scaling import splittable
+from quayside.scratch import Scratch
+from quayside.session import concurrently
 from quayside.sources import run_logs
-from quayside.storage.scratch import Scratch
 from quayside.storage.table import StoredTable
 from quayside.streaming.runner import BatchMark, Schedule, start
 
+_FAILURE_COLUMNS = {"digest": "BINARY", "file": "STRING", "started_at": "TIMESTAMP_NTZ"}
+
 
 def track_hourly_cost(hours: StoredTable, history: DataFrame, schedule: Schedule) -> StreamingQuery:
     """Keep statement counts and time per tag and hour.
 
-    Spark's state holds one row per hour and tag and emits the full totals of those that change.
-    They replace the stored ones, so a replayed batch counts nothing twice.
+    Spark's state holds one row per hour and tag, however many statements there are. Its totals
+    replace the stored ones, so a replayed batch counts nothing twice.
     """
 
-    def handle(changed: DataFrame, mark: BatchMark) -> None:
-        with Scratch(history.sparkSession) as scratch:
-            changed = scratch.store(changed)
-            _replace_groups(hours, changed.select("hour_start", "query_tag"), changed)
+    def handle(totals: DataFrame, mark: BatchMark) -> None:
+        hours.overwrite(totals)
 
-    return start(audit.hourly_cost(history), handle, schedule, output_mode="update")
+    return start(audit.hourly_cost(history), handle, schedule, output_mode="complete")
 
 
 def track_column_types(types: StoredTable, lines: DataFrame, schedule: Schedule) -> StreamingQuery:
@@ -40,14 +38,10 @@ def track_column_types(types: StoredTable, lines: DataFrame, schedule: Schedule)
     def handle(files: DataFrame, mark: BatchMark) -> None:
         if mark.is_in(types):
             return
-        counts = detection.pool_columns(detection.profile_files(files))
+        profiles = detection.pool_columns(detection.profile_files(files))
         if types.exists():
-            counts = (
-                counts.unionByName(types.read().drop("column_type"))
-                .groupBy(*detection.POOLED_COLUMN)
-                .agg(F.sum("n_files").alias("n_files"), *detection.summed_counters())
-            )
-        types.overwrite(counts.selectExpr("*", f"{detected_type()} AS column_type"), mark.notes)
+            profiles = detection.add_pools(profiles, types.read())
+        types.overwrite(detection.with_type(profiles), mark.notes)
 
     return start(lines, handle, schedule)
 
@@ -60,18 +54,23 @@ def track_failure_bursts(
     A late log can extend a burst or join two, so failures are kept, keyed by the digest of their
     log, and the alerts of the files in a batch are worked out anew. Both steps can be repeated.
     """
+    spark = logs.sparkSession
+    failures.create_if_absent(_FAILURE_COLUMNS)
+    if not alerts.exists():
+        alerts.create_if_absent(dict(failure_bursts(failures.read()).dtypes))
 
     def handle(batch: DataFrame, mark: BatchMark) -> None:
-        errors = run_logs.parse_logs(batch).where(f"{run_logs.IS_READABLE} AND status = 'error'")
-        with Scratch(logs.sparkSession) as scratch:
-            errors = scratch.store(errors.select("digest", "file", "started_at").distinct())
-            failures.create_if_absent(dict(errors.dtypes))
-            failures.merge(errors, "digest")
-            files = errors.select("file").distinct()
-            _replace_groups(alerts, files, failure_bursts(failures.read().join(splittable(files), "file", "left_semi")))
+        errors = run_logs.parse_logs(batch).where(run_logs.IS_READABLE).where("status = 'error'")
+        with Scratch(spark) as scratch:
+            new = scratch.store(errors.select(*_FAILURE_COLUMNS).distinct())
+            of_same_files = merge.with_keys_of(failures.read(), new, "file").union(new).distinct()
+            bursts = scratch.store(failure_bursts(of_same_files))
+            concurrently(
+                spark,
+                [
+                    lambda: failures.replace_keys(new, "digest"),
+                    lambda: alerts.replace_keys(bursts, "file"),
+                ],
+            )
 
     return start(logs, handle, schedule)
-
-
-def _replace_groups(table: StoredTable, groups: DataFrame, fresh: DataFrame) -> None:
-    table.overwrite(merge.replace_groups(table.read(), groups, fresh) if table.exists() else fresh)

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from quayside.files import Location
+from quayside.plans.watcher import POLL_SECONDS
 from quayside.session import configure
 from quayside.sources.dataset import SCHEMAS
 from quayside.storage.table import StoredTable
@@ -22,7 +24,7 @@ class Schedule:
     """
 
     checkpoint: str
-    interval_seconds: float = 60
+    interval_seconds: float = POLL_SECONDS
     once: bool = False
 
 
@@ -34,38 +36,45 @@ class BatchMark:
     that is already in the table.
     """
 
-    stream_id: str
+    stream: str
     number: int
 
     @property
     def notes(self) -> dict[str, int]:
-        return {f"stream {self.stream_id}": self.number}
+        return {self.stream: self.number}
 
     def is_in(self, table: StoredTable) -> bool:
-        applied = table.note(f"stream {self.stream_id}")
-        return applied is not None and applied >= self.number
+        return table.notes().get(self.stream, -1) >= self.number
 
 
 def read_inbox(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Stream the Parquet files that appear below a folder, with the declared schema of a dataset table.
+    """Stream the Parquet files that appear below a folder, with the schema of a dataset table.
 
     Files that must be taken in together, such as those of one load, are delivered by renaming
     their folder into the inbox.
     """
-    return configure(spark).readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True).parquet(folder)
+    Location(spark, folder).make_folder()
+    reader = configure(spark).readStream.schema(SCHEMAS[table])
+    return reader.option("recursiveFileLookup", True).parquet(folder)
 
 
 def start(
-    stream: DataFrame, handle: Callable[[DataFrame, BatchMark], object], schedule: Schedule, output_mode: str = "append"
+    stream: DataFrame,
+    handle: Callable[[DataFrame, BatchMark], None],
+    schedule: Schedule,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Pass each batch of the stream to ``handle``. A run-once schedule returns when it is done."""
 
     def handle_batch(batch: DataFrame, number: int) -> None:
         stream_id = stream.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, BatchMark(stream_id, number))
+        handle(batch, BatchMark(f"stream {stream_id}", number))
 
-    writer = stream.writeStream.foreachBatch(handle_batch).outputMode(output_mode)
-    writer = writer.option("checkpointLocation", schedule.checkpoint)
+    writer = (
+        stream.writeStream.foreachBatch(handle_batch)
+        .outputMode(output_mode)
+        .option("checkpointLocation", schedule.checkpoint)
+    )
     if not schedule.once:
         return writer.trigger(processingTime=f"{schedule.interval_seconds} seconds").start()
     query = writer.trigger(availableNow=True).start()

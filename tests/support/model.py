@@ -423,7 +423,11 @@ class Model:
     def merge_upsert(self):
         return self.merged(self.accepted).flat()
 
-    stream_merge_out_of_order = merge_upsert
+    merge_without_rewrite = stream_merge_out_of_order = merge_upsert
+
+    def merge_strict_upsert(self):
+        passed = {row[0] for row in self.merge_strict_check() if row[-1] == "ok"}
+        return self.merged(row for row in self.accepted if row.load_id in passed).flat()
 
     def merge_partial_columns(self):
         source = [row._replace(name=None, country=None) for row in self.accepted]

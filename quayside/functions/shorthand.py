@@ -46,30 +46,44 @@ _SHORTHAND = re.compile(
     _FLAGS,
 )
 
-_COMPARISON = r"(?:[<>=!]+|\b(?:NOT\s+)?(?:BETWEEN|IN)\b|\bIS\s+(?:NOT\s+)?DISTINCT\s+FROM)"
+_COMPARISON = r"\s*(?:[<>=!]+|\b(?:NOT\s+)?(?:BETWEEN|IN)\b|\bIS\s+(?:NOT\s+)?(?:DISTINCT\s+FROM)?)"
+_ARITHMETIC = r"[-+*/%]"
+_ORDERING = r"(?<![<=])[<>]=?(?![=>])"
 _NUMERIC_FUNCTION = r"\b(?:SUM|AVG|MEDIAN|ABS|ROUND|FLOOR|CEIL|CEILING|SQRT)\s*\("
 
-# The type of a path without a cast, by what stands just before or just after it.
-_NEIGHBOURS = {
-    "DOUBLE": (
-        rf"(?:\b\d[\d.]*(?:E[+-]?\d+)?\s*{_COMPARISON}|[-+*/%]|{_NUMERIC_FUNCTION})[\s(]*\Z",
-        rf"\s*[-+*/%]|\s*{_COMPARISON}[\s(+-]*\.?\d",
-    ),
-    "BOOLEAN": (
-        rf"\b(?:TRUE|FALSE)\s*{_COMPARISON}[\s(]*\Z",
-        rf"\s*(?:{_COMPARISON}|IS(?:\s+NOT)?)[\s(]*(?:TRUE|FALSE)\b",
-    ),
+# How the constants of each type are written.
+_CONSTANTS = {
+    "DATE": rf"\bDATE\s*(?:{_TEXT})|\bCURRENT_DATE(?:\(\))?",
+    "STRING": _TEXT,
+    "BOOLEAN": r"\b(?:TRUE|FALSE)\b",
+    "DOUBLE": r"[+-]?\s*\.?\b\d[\d.]*(?:E[+-]?\d+)?",
 }
+
+# A path without a type gets that of the first rule that fits the text before it or after it.
+_TYPE_RULES = [
+    *(
+        (
+            sql_type,
+            rf"(?:{constant})(?:{_COMPARISON}|\s+(?:NOT\s+)?BETWEEN\s+\S+\s+AND)",
+            rf"{_COMPARISON}[\s(]*(?:{constant})",
+        )
+        for sql_type, constant in _CONSTANTS.items()
+    ),
+    ("DOUBLE", f"{_ARITHMETIC}|{_ORDERING}|{_NUMERIC_FUNCTION}", f"{_ARITHMETIC}|{_ORDERING}"),
+]
+_CAST = re.compile(r"\b(?:TRY_)?CAST\s*\(\s*\Z", _FLAGS)
+_CAST_TYPE = re.compile(rf"\s+AS\s+({_TYPE})", _FLAGS)
+_FALLBACK = re.compile(r"\b(?:COALESCE|NVL|IFNULL)\s*\(\s*\Z", _FLAGS)
 _GROUPING_BRACKET = re.compile(r"(?:\A|[^\w\s]|\b(?:AND|OR|NOT|WHERE|WHEN|ON))\s*\(\s*\Z", _FLAGS)
 
 
 def expand(sql: str, text_columns: Collection[str] = (), qualifier: str | None = None) -> str:
     """Rewrite JSON paths, type names, ``"quoted"`` names and ``DATEADD('day', ...)``.
 
-    A path takes its ``::`` type if it has one. Otherwise it is read as a number or a boolean
-    where it is used as one, and else as text. ``text_columns`` names, in lower case, the
-    columns that hold JSON as text rather than as VARIANT. String constants stay as they are;
-    comments are dropped, and so is ``qualifier`` in front of a name.
+    A path takes the type that it is cast to, or else that of the constant it is compared with.
+    Failing that, it is a number where it is computed with or ordered, and text elsewhere.
+    ``text_columns`` names, in lower case, the columns that hold JSON as text rather than as
+    VARIANT. Comments are dropped, and so is ``qualifier`` in front of a name.
     """
 
     def substitute(found: re.Match) -> str:
@@ -108,10 +122,17 @@ def _spark_type(written: str) -> str:
 
 
 def _implied_type(before: str, after: str) -> str:
+    if _CAST.search(before) and (cast := _CAST_TYPE.match(after)):
+        return _spark_type(cast[1])
+    if _FALLBACK.search(before):
+        # The value to fall back on tells the type just as one to compare with would.
+        after = after.replace(",", "=", 1)
     while after.lstrip().startswith(")") and _GROUPING_BRACKET.search(before):
         before, after = before.rstrip()[:-1], after.lstrip()[1:]
-    for sql_type, (left, right) in _NEIGHBOURS.items():
-        if re.search(left, before, _FLAGS) or re.match(right, after, _FLAGS):
+    for sql_type, left, right in _TYPE_RULES:
+        if re.search(rf"(?:{left})[\s(]*\Z", before, _FLAGS):
+            return sql_type
+        if re.match(rf"\s*(?:{right})", after, _FLAGS):
             return sql_type
     return "STRING"
 

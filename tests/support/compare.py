@@ -3,6 +3,9 @@
 from collections import Counter
 from math import isclose
 
+import duckdb
+
+from quayside.sources.dataset import SCHEMAS, table_path
 from tests.support.rules import Json, to_json
 
 
@@ -11,21 +14,36 @@ def rows_of(frame):
     return [tuple(row) for row in frame.collect()]
 
 
+def run_sql(sql, data_dir):
+    """The column names and rows that DuckDB gives for a statement over a dataset."""
+    with duckdb.connect() as database:
+        for name in SCHEMAS:
+            database.read_parquet(table_path(data_dir, name)).create_view(name)
+        result = database.sql(sql)
+        return result.columns, result.fetchall()
+
+
 def assert_same_rows(frame, expected):
-    json_columns = [name.lower() == "event_metadata" for name in frame.columns]
+    assert_same_bags(frame.columns, rows_of(frame), expected)
+
+
+def assert_same_bags(columns, actual, expected):
+    json_columns = [name.lower() == "event_metadata" for name in columns]
 
     def comparable(row):
-        assert len(row) == len(json_columns), f"{row} does not fit {frame.columns}"
+        assert len(row) == len(columns), f"{row} does not fit {columns}"
         return tuple(
             (to_json(value) or value) if is_json and not isinstance(value, Json) else value
             for is_json, value in zip(json_columns, row, strict=True)
         )
 
-    actual, expected = Counter(map(comparable, rows_of(frame))), Counter(map(comparable, expected))
+    actual, expected = Counter(map(comparable, actual)), Counter(map(comparable, expected))
     surplus = sorted((actual - expected).elements(), key=_without_doubles)
     lacking = sorted((expected - actual).elements(), key=_without_doubles)
-    agree = len(surplus) == len(lacking) and all(map(_nearly_equal, surplus, lacking))
-    assert agree, f"{len(surplus)} unexpected, such as {surplus[:3]}; {len(lacking)} missing, such as {lacking[:3]}"
+    assert len(surplus) == len(lacking) and all(map(_nearly_equal, surplus, lacking)), (
+        f"{len(surplus)} unexpected, such as {surplus[:3]}; "
+        f"{len(lacking)} missing, such as {lacking[:3]}"
+    )
 
 
 def _without_doubles(row):
@@ -34,6 +52,6 @@ def _without_doubles(row):
 
 def _nearly_equal(left, right):
     return all(
-        isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) if isinstance(a, float) and isinstance(b, float) else a == b
+        isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) if type(a) is type(b) is float else a == b
         for a, b in zip(left, right, strict=True)
     )

@@ -1,0 +1,71 @@
+"""The Spark session, datasets and warehouses that the tests share."""
+
+import os
+
+import pytest
+from pyspark.sql import SparkSession
+
+from quayside.session import configure
+from quayside.storage.warehouse import Warehouse
+from tests.support.odd_dataset import OddDataset, write_dataset
+
+SESSION_OPTIONS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.log.level": "OFF",
+    "spark.driver.memory": "3g",
+    "spark.sql.shuffle.partitions": "8",
+    # No result may depend on the session's zone, so the tests use one with daylight saving.
+    "spark.sql.session.timeZone": "America/New_York",
+    # The tests run thousands of tiny jobs; these settings only shorten their planning.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    folders = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+    }
+    builder = SparkSession.builder.master("local[*]").config(map=SESSION_OPTIONS | folders)
+    return configure(builder.getOrCreate())
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings until the end of the test."""
+    former = {}
+
+    def change(values):
+        for name, value in values.items():
+            former.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in former.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def warehouse(spark):
+    return Warehouse.temporary(spark)
+
+
+@pytest.fixture(scope="session")
+def sample_dataset():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dataset(tmp_path_factory):
+    return OddDataset(seed=2).write(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_dataset(tmp_path_factory):
+    return write_dataset(tmp_path_factory.mktemp("empty"))

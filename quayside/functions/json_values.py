@@ -9,7 +9,7 @@ _NUMERIC_STRING = r'\A"(-?0*\d{1,308}(?:\.\d+)?)"\z'
 
 # How to_json prints a number that was written with an exponent: 100.0 or 1.0E7.
 _PRINTED_DOUBLE = r"\d(?:\.0|E-?\d+)(?:[,\]}]|\z)"
-_STRING_NUMBER_OR_OTHER = r'"(?:[^"\\]++|\\.)*+"|\d[\d.]*(?:E-?\d+)?|[^"\d]+'
+_STRING_NUMBER_OR_OTHER = r'"(?:[^"\\]++|\\.)*+"|-0\.0(?!\d)|\d[\d.]*(?:E-?\d+)?|-|[^"\d-]+'
 
 
 def strict_json(text: str) -> str:
@@ -65,14 +65,19 @@ def canonical_json(json_text: str) -> str:
     Members are already sorted and decimals stripped of trailing zeros. Only numbers that came
     with an exponent are printed differently, and they are written out in full here.
     """
-    digits = "replace(substring_index(piece, 'E', 1), '.')"
-    exponent = "int(substring_index(piece, 'E', -1))"
+    pieces = f"regexp_extract_all({json_text}, {literal(_STRING_NUMBER_OR_OTHER)}, 0)"
+    respelled = f"array_join(transform({pieces}, piece -> {_written_out('piece')}), '')"
+    return f"IF({json_text} RLIKE {literal(_PRINTED_DOUBLE)}, {respelled}, {json_text})"
+
+
+def _written_out(piece: str) -> str:
+    """A printed double without exponent and trailing zeros. Any other piece of JSON stays."""
+    digits = f"replace(substring_index({piece}, 'E', 1), '.')"
+    exponent = f"int(substring_index({piece}, 'E', -1))"
     with_point = f"""CASE
-        WHEN NOT contains(piece, 'E') THEN piece
+        WHEN NOT contains({piece}, 'E') THEN {piece}
         WHEN {exponent} < 0 THEN concat('0.', repeat('0', -{exponent} - 1), {digits})
         ELSE overlay(concat({digits}, repeat('0', {exponent})), '.', {exponent} + 2, 0) END"""
-    has_point = matches("piece", r"\d+\..*")
-    respelled = f"IF({has_point}, trim(TRAILING '.' FROM trim(TRAILING '0' FROM {with_point})), piece)"
-    pieces = f"regexp_extract_all({json_text}, {literal(_STRING_NUMBER_OR_OTHER)}, 0)"
-    return f"""IF({json_text} RLIKE {literal(_PRINTED_DOUBLE)},
-        array_join(transform({pieces}, piece -> {respelled}), ''), {json_text})"""
+    shortened = f"trim(TRAILING '.' FROM trim(TRAILING '0' FROM {with_point}))"
+    has_point = matches(piece, r"\d+\..*")
+    return f"CASE WHEN {piece} = '-0.0' THEN '0' WHEN {has_point} THEN {shortened} ELSE {piece} END"

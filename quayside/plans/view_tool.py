@@ -106,7 +106,7 @@ def stack_health(warehouse: Warehouse) -> DataFrame:
 def _run_and_deploy(warehouse: Warehouse, view: ViewDefinition, preview_rows: int) -> Preview:
     """The query runs first, so a filter that only fails on the data replaces no working view."""
     try:
-        rows = warehouse.spark.sql(view.query)
+        rows = warehouse.spark.sql(view.query(warehouse.namespace))
         first_rows = events.print_json(rows).limit(preview_rows)
         preview = Preview(view.name, *concurrently(warehouse.spark, [rows.count, first_rows.collect]))
     except SPARK_ERRORS as error:

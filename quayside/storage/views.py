@@ -38,7 +38,7 @@ _REACHES_OUTSIDE = re.compile(
 
 @dataclass(frozen=True)
 class ViewDefinition:
-    """``condition`` is the filter in Spark SQL, and ``query`` all of the view.
+    """``condition`` is the filter in Spark SQL. Without ``columns``, those of the source are kept.
 
     ``sequence`` orders views that were created at the same time. ``secure`` is a flag for the
     catalog's access rules; Spark itself does not enforce it.
@@ -47,11 +47,22 @@ class ViewDefinition:
     name: str
     source: str
     condition: str
-    query: str
+    columns: Sequence[str] | None
+    json_as_text: bool
     created_at: str
     sequence: int = 0
     secure: bool = True
 
+    def query(self, namespace: str) -> str:
+        """The SELECT statement of the view, for a warehouse that is open under this namespace."""
+        rows = f"SELECT * FROM {qualified(namespace, self.source)} WHERE ({self.condition})"
+        if self.columns is None:
+            return rows
+        if self.json_as_text:
+            parsed = f"{strict_json(events.METADATA)} AS {events.METADATA}"
+            rows = f"SELECT * EXCEPT ({events.METADATA}), {parsed} FROM ({rows})"
+        return f"SELECT {', '.join(events.select_list(map(str.upper, self.columns)))} FROM ({rows})"
+
 
 class ViewCatalog:
     """The views of one warehouse. Names ignore case. Threads may work on unrelated views."""
@@ -78,7 +89,7 @@ class ViewCatalog:
         source: str = events.PARENT_TABLE,
         columns: Sequence[str] | None = events.FLAT_COLUMNS,
     ) -> ViewDefinition:
-        """Check a view and work out its query, without creating it.
+        """Check a view's name, source and filter, without creating it.
 
         ``columns`` may name event columns and flattened members; None keeps those of the source.
         """
@@ -89,15 +100,13 @@ class ViewCatalog:
         name, source = name.upper(), source.upper()
         if name in (source, *self.sources_below(source)):
             raise InvalidViewError(f"{name} would read from itself")
-
-        relation = qualified(self._namespace, source)
         try:
-            rows = self._spark.table(relation)
+            rows = self._spark.table(qualified(self._namespace, source))
             condition = _condition(filter_text or "", rows)
         except SPARK_ERRORS as error:
             raise InvalidViewError(brief(error)) from error
-        query = _query(relation, condition, columns, events.METADATA in _text_columns(rows))
-        return ViewDefinition(name, source, condition, query, utc_now().isoformat())
+        json_as_text = events.METADATA in _text_columns(rows)
+        return ViewDefinition(name, source, condition, columns, json_as_text, utc_now().isoformat())
 
     def deploy(self, view: ViewDefinition) -> None:
         """Create or replace a view."""
@@ -163,7 +172,8 @@ class ViewCatalog:
         secure, created_at = literal(str(view.secure).lower()), literal(view.created_at)
         self._spark.sql(
             f"CREATE OR REPLACE VIEW {qualified(self._namespace, view.name)} WITH SCHEMA EVOLUTION "
-            f"TBLPROPERTIES ('secure' = {secure}, 'created_at' = {created_at}) AS {view.query}"
+            f"TBLPROPERTIES ('secure' = {secure}, 'created_at' = {created_at}) "
+            f"AS {view.query(self._namespace)}"
         )
         self._unattached.discard(view.name)
 
@@ -186,13 +196,3 @@ def _condition(filter_text: str, rows: DataFrame) -> str:
     # Spark parses this as one expression, so it cannot end the statement that it is put in.
     rows.where(condition)
     return condition
-
-
-def _query(relation: str, condition: str, columns: Sequence[str] | None, json_as_text: bool) -> str:
-    query = f"SELECT * FROM {relation} WHERE ({condition})"
-    if columns is None:
-        return query
-    if json_as_text:
-        parsed = f"{strict_json(events.METADATA)} AS {events.METADATA}"
-        query = f"SELECT * EXCEPT ({events.METADATA}), {parsed} FROM ({query})"
-    return f"SELECT {', '.join(events.select_list(map(str.upper, columns)))} FROM ({query})"

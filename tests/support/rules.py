@@ -4,7 +4,7 @@ import json
 import math
 import re
 from datetime import date, datetime
-from decimal import ROUND_HALF_UP, Context, Decimal
+from decimal import MAX_EMAX, MIN_EMIN, ROUND_HALF_UP, Context, Decimal
 from fractions import Fraction
 
 NULL_WORDS = {"", "NULL", "null"}
@@ -13,7 +13,7 @@ MISSING_WORDS = NULL_WORDS | {
     "<NA>", "N/A", "NA", "NaN", "None", "n/a", "nan",
 }
 WHITE_SPACE = " \t\n\r\f\v"
-EXACT = Context(prec=1000, rounding=ROUND_HALF_UP)
+EXACT = Context(prec=1000, rounding=ROUND_HALF_UP, Emin=MIN_EMIN, Emax=MAX_EMAX)
 
 
 def fits(pattern, text):
@@ -117,7 +117,7 @@ class Json:
             return "{" + ",".join(f"{name!r}:{cls._spell(value[name])}" for name in sorted(value)) + "}"
         if isinstance(value, list):
             return "[" + ",".join(map(cls._spell, value)) + "]"
-        return str(Fraction(value)) if json_type(value) == "number" else repr(value)
+        return str(EXACT.normalize(value or 0)) if json_type(value) == "number" else repr(value)
 
     def __eq__(self, other):
         return isinstance(other, Json) and self.key == other.key
@@ -181,7 +181,7 @@ def profile(values):
 
     tests = (
         lambda text: True,
-        lambda text: isinstance(member(to_json(text)), dict | list),
+        lambda text: text.startswith(("{", "[")) and to_json(text),
         lambda text: fits(r"\d{4}-\d\d-\d\d", text),
         lambda text: fits(r"\d\d/\d\d/\d{4}", text),
         lambda text: fits(r"\d\d-\d\d-\d{4}", text),

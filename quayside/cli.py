@@ -22,7 +22,7 @@ VIEW_EXAMPLES = "examples:\n" + "\n".join(
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The status is 1 if a file or check failed, and 2 if nothing could be done."""
+    """Run one command. The status is 1 if a file or check failed, 2 if nothing could be done."""
     options = vars(build_parser().parse_args(argv))
     command, root, namespace = map(options.pop, ("command", "warehouse", "namespace"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

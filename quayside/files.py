@@ -6,6 +6,10 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+# Spark splits its input by bytes. Without this limit, millions of equal rows that compress to
+# almost nothing would all be read by one task.
+MAX_ROWS_PER_FILE = 4_000_000
+
 
 class Location:
     """A path or URI, accessed with the Hadoop settings and credentials of the session."""
@@ -80,10 +84,8 @@ class OwnFolder(Location):
 
 def write_parquet(rows: DataFrame, path: str, **measures: Column) -> dict:
     """Write a new folder, and return aggregates that were measured while the rows went by."""
-    if not measures:
-        rows.write.parquet(path)
-        return {}
     seen = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    rows.observe(seen, *named).write.parquet(path)
-    return seen.get
+    if measures:
+        rows = rows.observe(seen, *(measure.alias(name) for name, measure in measures.items()))
+    rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(path)
+    return seen.get if measures else {}

@@ -13,7 +13,7 @@ SKETCH_PRECISION = 14
 
 
 def money(amount: str) -> Column:
-    """A column of amounts rounded half away from zero to two decimals; 0 where :func:`oversized`."""
+    """Amounts rounded half away from zero to two decimals; 0 where :func:`oversized`."""
     fitting = F.when(F.abs(amount) >= OVERSIZED_AMOUNT, 0.0).otherwise(F.col(amount))
     return fitting.cast("decimal(28, 2)")
 

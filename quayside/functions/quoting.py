@@ -7,10 +7,11 @@ from collections.abc import Iterable
 from datetime import date, datetime
 
 IDENTIFIER = r"[A-Za-z_][A-Za-z0-9_]*"
+MAX_NAME_LENGTH = 255
 
 
 def is_identifier(name: str) -> bool:
-    return re.fullmatch(IDENTIFIER, name) is not None
+    return len(name) <= MAX_NAME_LENGTH and re.fullmatch(IDENTIFIER, name) is not None
 
 
 def quote(name: str) -> str:

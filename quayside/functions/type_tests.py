@@ -31,12 +31,13 @@ COUNTERS = {
 
 
 def value_kind(trimmed: str) -> str:
-    """Sort a trimmed value into one of the kinds in ``COUNTERS``, stopping at the first that fits."""
+    """Sort a trimmed value into the first kind of ``COUNTERS`` that fits."""
     real_day = f"{calendar_date(f'left({trimmed}, 10)')} IS NOT NULL"
     has_time = matches(trimmed, rf"{ISO_DATE}[ T]{TIME_OF_DAY}(?:\.\d+)?")
     return f"""CASE
         WHEN {trimmed} IS NULL THEN NULL
-        WHEN left({trimmed}, 1) IN ('{{', '[') THEN IF({strict_json(trimmed)} IS NULL, 'text', 'json')
+        WHEN left({trimmed}, 1) IN ('{{', '[')
+            THEN IF({strict_json(trimmed)} IS NULL, 'text', 'json')
         WHEN {matches(trimmed, NUMBER)} THEN IF({whole_number(trimmed)} IS NULL, 'number', 'whole')
         WHEN {matches(trimmed, ISO_DATE)} THEN IF({real_day}, 'date', 'no_such_date')
         WHEN {matches(trimmed, US_DATE)} THEN 'us'

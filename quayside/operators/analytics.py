@@ -104,7 +104,7 @@ def distinct_users(rows: DataFrame) -> DataFrame:
 
 
 def contributions(rows: DataFrame, weight: Column) -> DataFrame:
-    """What each event adds to the totals of its group if it counts ``weight`` times, or minus once."""
+    """What each event adds to the totals of its group ``weight`` times; -1 takes it out."""
     return _with_members(rows.withColumn("weight", weight.cast("bigint")), "amount").select(
         *GROUP,
         F.col("weight").alias("n_events"),

@@ -37,7 +37,8 @@ def judge_uploads(uploads: DataFrame, parsed: DataFrame) -> DataFrame:
     return (
         uploads.select("upload_id", "object_name", TURN, RANGE)
         .join(contents, "upload_id", "left")
-        .withColumns({"status": F.when(error.isNull(), "success").otherwise("error"), "error": error})
+        .withColumn("error", error)
+        .withColumn("status", F.when(F.isnull("error"), "success").otherwise("error"))
         .fillna(0, ["rows_staged", "rows_rejected"])
         .drop("first_bad_line", "is_damaged")
     )
@@ -68,7 +69,7 @@ def file_results(
     updated = (
         sent.select(TURN, "id")
         .distinct()
-        .join(changes.select("id", merge.MATCHES, merge.FIRST_SENT), "id")
+        .join(changes, "id")
         .where((F.col(merge.MATCHES) > 0) | (F.col(TURN) > F.col(merge.FIRST_SENT)))
         .select(TURN, F.greatest(merge.MATCHES, F.lit(1)).alias("updated"))
     )
@@ -83,3 +84,10 @@ def file_results(
         .withColumn("total_rows", F.col("grown_by") + rows_before)
         .drop(TURN, RANGE, "grown_by")
     )
+
+
+def empty_results(attempts: DataFrame, n_rows: int) -> DataFrame:
+    """:func:`file_results` for a batch that has no accepted rows."""
+    counts = {"inserted": 0, "updated": 0, "total_rows": n_rows}
+    columns = {name: F.lit(count).cast("bigint") for name, count in counts.items()}
+    return attempts.drop(TURN, RANGE).withColumns(columns)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside import events
 from quayside.functions.json_values import canonical_json
+from quayside.operators.scaling import computed_once
 
 
 def comparable(rows: DataFrame) -> DataFrame:
@@ -18,10 +19,7 @@ def comparable(rows: DataFrame) -> DataFrame:
 
 def with_fingerprint(rows: DataFrame) -> DataFrame:
     """Add the SHA-256 of an event's non-key columns, which is cheaper to shuffle than they are."""
-    metadata = F.expr(canonical_json("json_text")).alias(events.METADATA)
-    values = F.to_json(F.struct(*events.VALUE_COLUMNS[:-1], metadata))
-    return (
-        rows.withColumn("json_text", F.to_json(events.METADATA))
-        .withColumn("fingerprint", F.unhex(F.sha2(values, 256)))
-        .drop("json_text")
-    )
+    plain = ", ".join(f"{name} AS {name}" for name in events.VALUE_COLUMNS[:-1])
+    values = f"to_json(struct({plain}, {canonical_json('json_text')} AS {events.METADATA}))"
+    printed = rows.withColumn("json_text", F.to_json(events.METADATA))
+    return computed_once(printed, "fingerprint", f"unhex(sha2({values}, 256))").drop("json_text")

@@ -36,7 +36,7 @@ def current_objects(uploads: DataFrame) -> DataFrame:
 
 
 def list_entries(uploads: DataFrame, prefixes: Sequence[str] = ("",)) -> DataFrame:
-    """List each prefix one level deep. Deeper objects are summed up in an entry for their folder."""
+    """List each prefix one level deep. Deeper objects are summed up by folder."""
     is_folder = F.col("slash") > 0
     entry = F.when(is_folder, F.left("object_name", "slash")).otherwise(F.col("object_name"))
     return (
@@ -104,7 +104,9 @@ def missed_reuploads(uploads: DataFrame, ledger: DataFrame, runs: DataFrame) ->
         .where("uploaded_at > last_loaded_at")
         .groupBy("object_name", "last_loaded_at")
         .agg(F.count("*").alias("n_missed"), _newest_upload())
-        .select("object_name", "last_loaded_at", "n_missed", "newest.upload_id", "newest.uploaded_at")
+        .select(
+            "object_name", "last_loaded_at", "n_missed", "newest.upload_id", "newest.uploaded_at"
+        )
     )
 
 

@@ -19,7 +19,7 @@ _N_WORDS = 4
 def duplicate_uploads(
     lines: DataFrame, scratch: Scratch, lines_per_block: int = LINES_PER_BLOCK
 ) -> DataFrame:
-    """Each upload whose data lines equal, in order, those of a lower ``upload_id``, with the lowest.
+    """Each upload that repeats the data lines of a lower ``upload_id``, with the lowest such.
 
     No file is gathered in one place. A checksum that ignores order rules out most uploads without
     shuffling their lines. The others get a 240-bit digest: the XOR of the SHA-256 of each line

@@ -1,13 +1,13 @@
 """The successive versions of each event, which the upsert alone would overwrite.
 
-An id may come in every load, so no window spans all of its rows. The loads are cut into ranges.
-Each id's *stretch* of rows within a range is worked on alone, and a one-row summary of each
-stretch links it to its neighbours.
+An ordinary id takes one window over its few rows. A busy id may come in every load, so for
+those the loads are cut into ranges. Its *stretch* of rows within a range is worked on alone, and
+a one-row summary of each stretch links it to its neighbours.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quayside import events
@@ -16,42 +16,66 @@ from quayside.operators.comparison import with_fingerprint
 from quayside.operators.scaling import RANGE, in_order
 from quayside.scratch import Scratch
 
-_STRETCH = ["id", RANGE]
+# An id on more staged rows than this is busy.
+MAX_ORDINARY_ROWS = 10_000
 
+_STRETCH = ["id", RANGE]
 
-def version_history(accepted: DataFrame, scratch: Scratch) -> DataFrame:
-    """One row per id and version, valid from one staged load up to the one that changes it again."""
-    in_stretch = Window.partitionBy(*_STRETCH).orderBy("load_id")
-    loads = in_order(accepted.select("load_id").distinct(), ["load_id"], scratch)
 
-    # "changed" is null on the first row of a stretch, whose predecessor is in another range.
-    rows = scratch.store(
-        with_fingerprint(_last_line_per_load(accepted))
-        .join(loads.rows.select("load_id", RANGE), "load_id")
-        .withColumn("changed", F.col("fingerprint") != F.lag("fingerprint").over(in_stretch))
-        .where("changed IS NOT false")
+def version_history(
+    accepted: DataFrame, scratch: Scratch, max_ordinary_rows: int = MAX_ORDINARY_ROWS
+) -> DataFrame:
+    """One row per id and version, valid from one staged load up to the next that changes it."""
+    rows = staging.typed_rows(accepted, only=["id"]).where("id IS NOT NULL")
+    busy_ids, found = scratch.store_measured(
+        rows.groupBy("id").count().where(F.col("count") > max_ordinary_rows), n_ids=F.count("*")
     )
-    return (
-        rows.join(_link_stretches(rows), _STRETCH)
-        .where(F.coalesce("changed", "starts_version"))
-        .select(
-            "id",
-            (F.col("versions_before") + F.row_number().over(in_stretch)).alias("version_no"),
-            F.col("load_id").alias("from_load_id"),
-            F.coalesce(F.lead("load_id").over(in_stretch), "next_version_load").alias("to_load_id"),
-            *events.VALUE_COLUMNS,
-        )
+    if not found["n_ids"]:
+        return _ordinary_versions(rows)
+    ordinary = _ordinary_versions(rows.join(busy_ids, "id", "left_anti"))
+    return ordinary.unionByName(_busy_versions(rows.join(busy_ids, "id", "left_semi"), scratch))
+
+
+def _ordinary_versions(rows: DataFrame) -> DataFrame:
+    by_load = Window.partitionBy("id").orderBy("load_id")
+    starts = _changing_rows(_last_line_per_load(rows.repartition("id")), by_load)
+    return _as_versions(starts, by_load, versions_before=F.lit(0), next_load=F.lit(None))
+
+
+def _busy_versions(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    by_load = Window.partitionBy(*_STRETCH).orderBy("load_id")
+    loads = in_order(rows.select("load_id").distinct(), ["load_id"], scratch)
+    ranged = _last_line_per_load(rows).join(loads.rows.select("load_id", RANGE), "load_id")
+    candidates = scratch.store(_changing_rows(ranged, by_load))
+    starts = candidates.join(_link_stretches(candidates).hint("merge"), _STRETCH).where(
+        F.coalesce("changed", "starts_version")
     )
+    return _as_versions(starts, by_load, F.col("versions_before"), F.col("next_version_load"))
+
+
+def _last_line_per_load(rows: DataFrame) -> DataFrame:
+    event = F.max_by(F.struct(*events.VALUE_COLUMNS), "line_no").alias("event")
+    last_lines = rows.groupBy("id", "load_id").agg(event).select("id", "load_id", "event.*")
+    return staging.typed_rows(last_lines)
+
+
+def _changing_rows(rows: DataFrame, by_load: WindowSpec) -> DataFrame:
+    """The rows that have ``changed`` from the one before, and the first, where that is null."""
+    changed = F.col("fingerprint") != F.lag("fingerprint").over(by_load)
+    return with_fingerprint(rows).withColumn("changed", changed).where("changed IS NOT false")
 
 
-def _last_line_per_load(accepted: DataFrame) -> DataFrame:
-    last_lines = (
-        staging.typed_rows(accepted, only=["id"])
-        .where("id IS NOT NULL")
-        .groupBy("id", "load_id")
-        .agg(F.max_by(F.struct(*events.VALUE_COLUMNS), "line_no").alias("event"))
+def _as_versions(
+    starts: DataFrame, by_load: WindowSpec, versions_before: Column, next_load: Column
+) -> DataFrame:
+    """Number the rows that start a version, given what lies before and after their window."""
+    return starts.select(
+        "id",
+        (versions_before + F.row_number().over(by_load).cast("bigint")).alias("version_no"),
+        F.col("load_id").alias("from_load_id"),
+        F.coalesce(F.lead("load_id").over(by_load), next_load).alias("to_load_id"),
+        *events.VALUE_COLUMNS,
     )
-    return staging.typed_rows(last_lines.select("id", "load_id", "event.*"))
 
 
 def _link_stretches(rows: DataFrame) -> DataFrame:

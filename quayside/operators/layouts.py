@@ -20,7 +20,8 @@ def file_layouts(lines: DataFrame) -> DataFrame:
 
 def table_layouts(lines: DataFrame, scratch: Scratch) -> DataFrame:
     """The layout of each table's first file with a readable header. No other file is profiled."""
-    first_files = detection.headers(lines).groupBy("table_name").agg(F.min("file_id").alias("file_id"))
+    headers = detection.headers(lines)
+    first_files = headers.groupBy("table_name").agg(F.min("file_id").alias("file_id"))
     first_lines = lines.join(scratch.store(first_files), FILE, "left_semi")
     return scratch.store(file_layouts(first_lines))
 

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.quoting import quote
-from quayside.operators.scaling import splittable
 
 # The load and line that wrote a row. Tables keep them hidden next to their own columns.
 ORIGIN = ("_load_id", "_line_no")
@@ -61,12 +60,6 @@ def resolve(
     )
 
 
-def contested_rows(target: DataFrame, source: DataFrame, key: str, newer_only: bool) -> DataFrame:
-    """The target rows that matter to :func:`resolve`, so that the rest need not be shuffled."""
-    matched = with_keys_of(target, source, key)
-    return matched.unionByName(target.where(F.isnull(quote(key)))) if newer_only else matched
-
-
 def inserts(changes: DataFrame) -> DataFrame:
     return changes.where(F.col(MATCHES) == 0)
 
@@ -95,8 +88,7 @@ def apply_changes(
         return F.when(is_matched, F.col(f"new.{quote(name)}")).otherwise(old).alias(name)
 
     joined = target.alias("old").join(updates(changes).alias("new"), old_key == new_key, "left")
-    existing = joined.select(*map(merged, target.columns))
-    return existing.unionByName(_with_columns_of(target, inserts(changes)))
+    return append(joined.select(*map(merged, target.columns)), inserts(changes))
 
 
 def overwritten_columns(changes: DataFrame, key: str, keep: Collection[str]) -> set[str]:
@@ -104,33 +96,21 @@ def overwritten_columns(changes: DataFrame, key: str, keep: Collection[str]) ->
     return {name.lower() for name in changes.columns} - {name.lower() for name in (key, *keep)}
 
 
-def replace_keys(target: DataFrame, rows: DataFrame, key: str | None) -> DataFrame:
-    """The target with ``rows`` in place of all that share a key with them. None only appends."""
-    kept = target if key is None else without_keys_of(target, rows, key)
-    return kept.unionByName(_with_columns_of(target, rows))
-
-
-def with_keys_of(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is among those of ``others``. Either side may repeat a key heavily."""
-    return _filter_by_keys(rows, others, key, "left_semi")
-
-
-def without_keys_of(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The rows that :func:`with_keys_of` leaves out."""
-    return _filter_by_keys(rows, others, key, "left_anti")
+def append(target: DataFrame, rows: DataFrame) -> DataFrame:
+    """The target and more rows, in the target's columns and types. What the rows lack is null."""
+    supplied = {name.lower(): quote(name) for name in rows.columns}
+    columns = [
+        f"CAST({supplied.get(name.lower(), 'NULL')} AS {sql_type}) AS {quote(name)}"
+        for name, sql_type in target.dtypes
+    ]
+    return target.union(rows.selectExpr(*columns))
 
 
-def _filter_by_keys(rows: DataFrame, others: DataFrame, key: str, how: str) -> DataFrame:
-    keys = splittable(others.select(quote(key)).distinct())
-    return rows.join(keys, key, how).select(*map(quote, rows.columns))
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of the ``keys``, which are one column of distinct values."""
+    return rows.join(keys, keys.columns, "left_semi").select(*map(quote, rows.columns))
 
 
-def _with_columns_of(target: DataFrame, rows: DataFrame) -> DataFrame:
-    """The rows with exactly the target's columns and types. Those that they lack are null."""
-    supplied = {name.lower(): quote(name) for name in rows.columns}
-    return rows.selectExpr(
-        *(
-            f"CAST({supplied.get(name.lower(), 'NULL')} AS {sql_type}) AS {quote(name)}"
-            for name, sql_type in target.dtypes
-        )
-    )
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that :func:`with_keys` leaves out."""
+    return rows.join(keys, keys.columns, "left_anti").select(*map(quote, rows.columns))

@@ -46,7 +46,7 @@ def strict_check(staged: DataFrame, table: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        repeated_ids.join(splittable(stored_ids), "id", "left")
+        repeated_ids.join(splittable(stored_ids).hint("merge"), "id", "left")
         .groupBy("load_id")
         .agg(
             *totals,
@@ -79,7 +79,9 @@ def change_feed(table: DataFrame, changes: DataFrame) -> DataFrame:
     origin = [F.col("_load_id").alias("load_id"), F.col("_line_no").alias("line_no")]
     old_rows = table.withColumnsRenamed({name: f"old_{name}" for name in events.VALUE_COLUMNS})
     pairs = comparable(old_rows.join(merge.updates(changes), "id"))
-    differing = ", ".join(f"IF(old_{name} <=> {name}, NULL, '{name}')" for name in events.VALUE_COLUMNS)
+    differing = ", ".join(
+        f"IF(old_{name} <=> {name}, NULL, '{name}')" for name in events.VALUE_COLUMNS
+    )
     updated = (
         computed_once(pairs, "changed_columns", f"concat_ws(',', {differing})")
         .where("changed_columns <> ''")
@@ -95,8 +97,9 @@ def overwrite_losses(table: DataFrame, changes: DataFrame) -> DataFrame:
     filled = F.array(*(F.when(value.isNotNull(), name) for name, value in fields.items()))
     winners = merge.updates(changes).select("id", "_load_id", filled.alias("still_filled"))
     return (
-        table.join(winners, "id")
-        .withColumn("field", F.explode(F.array_except(filled, "still_filled")))
+        table.select("id", filled.alias("filled"))
+        .join(winners.hint("merge"), "id")
+        .withColumn("field", F.explode(F.array_except("filled", "still_filled")))
         .where("field IS NOT NULL")
         .groupBy(F.col("_load_id").alias("load_id"), "field")
         .agg(F.count("*").alias("n_erased"), F.min("id").alias("example_id"))

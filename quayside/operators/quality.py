@@ -108,8 +108,8 @@ def reconcile(files: DataFrame, lines: DataFrame, table: DataFrame) -> DataFrame
     ids = table.select("id", F.lit(True).alias("present")).distinct()
     versions = with_fingerprint(table).select("id", "fingerprint", F.lit(True).alias("equal"))
     counts = (
-        sent.join(splittable(ids), "id", "left")
-        .join(splittable(versions.distinct()), ["id", "fingerprint"], "left")
+        sent.join(splittable(ids).hint("merge"), "id", "left")
+        .join(splittable(versions.distinct()).hint("merge"), ["id", "fingerprint"], "left")
         .groupBy("upload_id")
         .agg(
             F.count("*").alias("n_ids"),

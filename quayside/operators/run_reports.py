@@ -47,6 +47,7 @@ def retry_history(runs: DataFrame) -> DataFrame:
 
     first_error_at = F.min("started_at")
     recovered_at = F.min_by("completed_at", F.when(succeeded, turn))
+    seconds_to_recover = seconds_between(first_error_at, recovered_at)
     return (
         runs.join(splittable(first_errors), "file")
         .where(turn >= F.col("first_error"))
@@ -56,7 +57,7 @@ def retry_history(runs: DataFrame) -> DataFrame:
             first_error_at.alias("first_error_at"),
             F.max_by("error", F.when(failed, turn)).alias("last_error"),
             recovered_at.alias("recovered_at"),
-            seconds_between(first_error_at, recovered_at).cast("double").alias("seconds_to_recover"),
+            seconds_to_recover.cast("double").alias("seconds_to_recover"),
             F.max_by(failed, turn).alias("still_failing"),
         )
     )
@@ -79,7 +80,8 @@ def ingest_latency(
         .groupBy("object_name")
         .agg(F.min("completed_at").alias("loaded_at"))
     )
-    wait = seconds_between(F.col("first_uploaded_at"), F.coalesce("loaded_at", F.expr(literal(now))))
+    waited_until = F.coalesce("loaded_at", F.expr(literal(now)))
+    wait = seconds_between(F.col("first_uploaded_at"), waited_until)
     return landed.join(loaded, "object_name", "left").withColumns(
         {
             "wait_seconds": wait.cast("double"),

@@ -15,6 +15,8 @@ from quayside.scratch import Scratch
 TURN = "_turn"
 RANGE = "_range"
 
+MAX_BROADCAST_ROWS = 1_000_000
+
 # Up to this size a Parquet file is often a single row group, which only one task can read.
 ROW_GROUP_BYTES = 128 << 20
 
@@ -40,6 +42,15 @@ def splittable(aggregated: DataFrame) -> DataFrame:
     return aggregated.hint("rebalance")
 
 
+def broadcast_only_if_few(narrow: DataFrame, n_rows: int) -> DataFrame:
+    """Rule out a broadcast of more than ``MAX_BROADCAST_ROWS`` rows, for a sort-merge join.
+
+    Spark takes a VARIANT for 2 KB, and so thinks the other columns of a stored table far smaller
+    than they are.
+    """
+    return narrow if n_rows <= MAX_BROADCAST_ROWS else narrow.hint("merge")
+
+
 def spread(rows: DataFrame, n_bytes: int) -> DataFrame:
     """Share a small Parquet input among the cores before its text is parsed.
 
@@ -51,7 +62,7 @@ def spread(rows: DataFrame, n_bytes: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class Ordered:
-    """Stored rows whose ``TURN`` rises with their order, cut into ``n_ranges`` parts by ``RANGE``."""
+    """Stored rows whose ``TURN`` rises with their order. ``RANGE`` cuts them into even parts."""
 
     rows: DataFrame
     n_rows: int

@@ -67,7 +67,7 @@ def load_feeds(warehouse: Warehouse, lines: DataFrame) -> list[Feed]:
         failed = warehouse.table(FAILED_FILES_TABLE)
         unreadable = staged.where(staging.is_unreadable("key")).select(*file).distinct()
         if n_failed := failed.overwrite(unreadable):
-            log.warning("%d files with an unreadable key were left out; see %s", n_failed, failed.name)
+            log.warning("%d files were left out; see %s", n_failed, failed.name)
             staged = staged.join(failed.read(), file, "left_anti")
 
         loads = [
@@ -135,10 +135,13 @@ def _distinct_names(header: Iterable[str]) -> list[str]:
 
 
 def _staged_fields(lines: DataFrame, feeds: list[Feed]) -> DataFrame:
-    """The data lines that have as many ``fields`` as their table has columns, with their ``key``."""
+    """The ``fields`` and ``key`` of the data lines that are as wide as their table."""
     shapes = local_frame(
         lines.sparkSession,
-        [(feed.name, number, len(feed.layout), bool(feed.key)) for number, feed in enumerate(feeds)],
+        [
+            (feed.name, number, len(feed.layout), bool(feed.key))
+            for number, feed in enumerate(feeds)
+        ],
         "table_name string, feed_no int, width int, keyed boolean",
     )
     key = F.when(F.col("keyed"), F.expr(field_value("fields[0]"))).alias("key")
@@ -151,14 +154,16 @@ def _staged_fields(lines: DataFrame, feeds: list[Feed]) -> DataFrame:
 
 def _load(feed: Feed, staged: DataFrame) -> None:
     texts = [
-        F.expr(field_value(f"fields[{index}]")).alias(name) for index, name in enumerate(feed.layout)
+        F.expr(
+            field_value(f"fields[{index}]")
+        ).alias(name) for index, name in enumerate(feed.layout)
     ]
     rows = staging.with_origin(staged, "file_id").select(*merge.ORIGIN, *texts)
     typed = partial(staging.typed_rows, layout=feed.layout)
     if feed.key:
         feed.table.upsert(typed(rows, only=[feed.key]), feed.key, convert=typed)
     else:
-        feed.table.replace_keys(typed(rows), key=None)
+        feed.table.append(typed(rows))
 
 
 def _cells(feed: Feed) -> DataFrame:
@@ -169,5 +174,5 @@ def _cells(feed: Feed) -> DataFrame:
         F.expr(as_text.get(column_type, "string({})").format(quote(name)))
         for name, column_type in feed.layout.items()
     ]
-    rows = feed.table.read().select(F.lit(feed.name).alias("table_name"), F.array(*texts).alias("all"))
-    return staging.by_position(rows, "all", "value")
+    rows = feed.table.read().select(F.array(*texts).alias("texts"))
+    return staging.by_position(rows, "texts", "value").withColumn("table_name", F.lit(feed.name))

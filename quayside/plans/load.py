@@ -77,10 +77,12 @@ class LoadJob:
         work: WorkLog,
         poll_no: int | None = None,
         names_repeat: bool = False,
+        notes: dict | None = None,
     ) -> Batch | None:
         """Stage, judge and merge the uploads. The staged text is dropped again in any case.
 
         If ``names_repeat``, the uploads of a name after its first successful one are ignored.
+        ``notes`` are published with the rows.
         """
         started_at = utc_now()
         folder = f"{self._warehouse.root}/batches/{uuid4().hex}"
@@ -92,10 +94,15 @@ class LoadJob:
             with work.statement("COPY the files INTO staging"):
                 staged = _stage(landing, queue, names_repeat, scratch)
             with work.statement(f"CREATE TABLE IF NOT EXISTS {self.table.name}"):
-                is_new = self.table.create_if_absent(events.TABLE_COLUMNS)
-                column_types = _detect_types(staged) if is_new else events.LAYOUT
+                self.table.create_if_absent(events.TABLE_COLUMNS)
+                is_first = staged.totals["rows_staged"] and self.table.version().n_rows == 0
+                column_types = _detect_types(staged) if is_first else events.LAYOUT
             with work.statement(f"MERGE INTO {self.table.name} USING staging"):
-                draft = self._write(staged, folder, scratch)
+                writes = [
+                    lambda: self._write_merged(staged, folder, scratch),
+                    lambda: _write_rejects(staged, folder),
+                ]
+                draft, _ = concurrently(self._spark, writes)
 
         batch = Batch(
             self.table.name,
@@ -107,7 +114,7 @@ class LoadJob:
             validated=self._validate,
             poll_no=poll_no,
         )
-        self.table.publish(draft, {self._name: asdict(batch)})
+        self.table.publish(draft, {self._name: asdict(batch)} | (notes or {}))
         log.info("%s", batch)
         return batch
 
@@ -133,8 +140,13 @@ class LoadJob:
         receipt = self.table.notes().get(self._name)
         return Batch(**receipt) if receipt else None
 
-    def _write(self, staged: _Staging, folder: str, scratch: Scratch) -> Version:
-        """Write the merged table, the result of each file and the rejected lines, side by side."""
+    def _write_merged(self, staged: _Staging, folder: str, scratch: Scratch) -> Version:
+        """Write the merged table and the result of each file side by side; return the draft."""
+        if not staged.totals["rows_staged"]:
+            results = attempts.empty_results(staged.attempts, self.table.row_count())
+            results.write.parquet(results_path(folder))
+            return self.table.unchanged()
+
         rows = staging.typed_rows(staged.accepted_rows(), only=[events.KEY])
         changes = self.table.prepare_merge(
             staging.with_origin(rows, "upload_id"),
@@ -144,21 +156,14 @@ class LoadJob:
             convert=staging.typed_rows,
         )
 
-        def write_table() -> Version:
-            has_rows = staged.totals["rows_staged"]
-            return self.table.write_merged(changes) if has_rows else self.table.unchanged()
-
         def write_results() -> None:
             results = attempts.file_results(
-                staged.attempts, staged.n_ranges, rows, changes.rows, self.table.row_count()
+                staged.attempts, staged.n_ranges, rows, changes.matches(), self.table.row_count()
             )
             results.write.parquet(results_path(folder))
 
-        def write_rejects() -> None:
-            if staged.totals["rows_rejected"]:
-                staging.rejected_lines(staged.lines).write.parquet(rejected_lines_path(folder))
-
-        return concurrently(self._spark, [write_table, write_results, write_rejects])[0]
+        writes = [lambda: self.table.write_merged(changes), write_results]
+        return concurrently(self._spark, writes)[0]
 
 
 def load_files(
@@ -168,7 +173,7 @@ def load_files(
     validate: bool = True,
     multiline: bool = False,
 ) -> Batch | None:
-    """Load one CSV file, or a folder's ``.csv`` and ``.csv.gz`` files in the order of their names."""
+    """Load one CSV file, or a folder's ``.csv`` and ``.csv.gz`` files in order of name."""
     landing = LandingFolder(warehouse.spark, path, order=BY_NAME, multiline=multiline)
     return LoadJob(warehouse, table, validate).run(landing, landing.csv_files())
 
@@ -190,6 +195,11 @@ def _stage(landing: Landing, queue: Ordered, names_repeat: bool, scratch: Scratc
     return _Staging(lines, judged, queue.n_ranges, first_file, totals)
 
 
+def _write_rejects(staged: _Staging, folder: str) -> None:
+    if staged.totals["rows_rejected"]:
+        staging.rejected_lines(staged.lines).write.parquet(rejected_lines_path(folder))
+
+
 def _detect_types(staged: _Staging) -> dict[str, str]:
     """The column types of the first file. They are recorded; the views fix those of the table."""
     rows = staging.staged_rows(staged.lines).where(F.col("upload_id") == staged.first_file)

@@ -1,4 +1,4 @@
-"""Staging as a job of its own: from files to a table of text, with what was set aside next to it."""
+"""Staging as a job of its own: from files to a table of text, and one of what was set aside."""
 
 from __future__ import annotations
 

@@ -63,7 +63,7 @@ def accept_loads(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
 
 
 def merge_accepted(table: StoredTable, accepted: DataFrame, key: str = events.KEY) -> MergeResult:
-    """Type and upsert accepted rows. A matched row keeps its id even if the key is another column."""
+    """Type and upsert accepted rows. A matched row keeps its id whatever the key is."""
     rows = staging.typed_rows(staging.with_origin(accepted), only=[key.lower()])
     return table.upsert(rows, key.lower(), keep=[events.KEY], convert=staging.typed_rows)
 

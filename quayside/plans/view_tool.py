@@ -83,7 +83,8 @@ def apply_requests(
     def carry_out_all(related: list[Row]) -> list[tuple]:
         return [_outcome(warehouse, request, preview_rows) for request in related]
 
-    groups = _related_requests(warehouse, sorted(requests.collect(), key=lambda row: row.request_id))
+    in_turn = sorted(requests.collect(), key=lambda request: request.request_id)
+    groups = _related_requests(warehouse, in_turn)
     outcomes = concurrently(warehouse.spark, [partial(carry_out_all, group) for group in groups])
     schema = "request_id bigint, view_name string, ok boolean, row_count bigint"
     return local_frame(warehouse.spark, sorted(chain.from_iterable(outcomes)), schema)
@@ -108,11 +109,11 @@ def _run_and_deploy(warehouse: Warehouse, view: ViewDefinition, preview_rows: in
     try:
         rows = warehouse.spark.sql(view.query(warehouse.namespace))
         first_rows = events.print_json(rows).limit(preview_rows)
-        preview = Preview(view.name, *concurrently(warehouse.spark, [rows.count, first_rows.collect]))
+        row_count, shown = concurrently(warehouse.spark, [rows.count, first_rows.collect])
     except SPARK_ERRORS as error:
         raise InvalidViewError(brief(error)) from error
     warehouse.views.deploy(view)
-    return preview
+    return Preview(view.name, row_count, shown)
 
 
 def _outcome(warehouse: Warehouse, request: Row, preview_rows: int) -> tuple:

@@ -40,6 +40,7 @@ class Watcher:
         validate: bool = True,
         reload_changed: bool = False,
     ):
+        self.table = warehouse.table(table)
         self.ledger = Ledger(warehouse)
         self._warehouse = warehouse
         self._landing = landing
@@ -48,19 +49,31 @@ class Watcher:
 
     def poll(self, poll_no: int | None = None) -> Batch | None:
         """List the landing area and load what is waiting. None means that the poll was idle."""
-        with WorkLog(self._warehouse) as work:
-            self._settle(work)
-            uploads = self._landing.uploads()
-            waiting = self._discover(uploads, self.ledger.entries(), self._landing.prefix)
-            return self._load(waiting, work, poll_no, names_repeat=False)
+        self.catch_up()
+        uploads = self._landing.uploads()
+        waiting = self._discover(uploads, self.ledger.entries(), self._landing.prefix)
+        return self._load(waiting, poll_no=poll_no)
 
-    def take(self, arrivals: DataFrame, poll_no: int | None = None) -> Batch | None:
+    def take(
+        self, arrivals: DataFrame, poll_no: int | None = None, notes: dict | None = None
+    ) -> Batch | None:
         """Load announced uploads without a listing. Of each name, the first to succeed counts."""
+        self.catch_up()
+        files = discovery.event_files(arrivals, self._landing.prefix).distinct()
+        waiting = discovery.not_in_ledger(files, self.ledger.entries())
+        return self._load(waiting, poll_no=poll_no, notes=notes, names_repeat=True)
+
+    def catch_up(self) -> None:
+        """Log and mark the table's last batch, unless the ledger shows that this was done."""
+        batch = self._job.last_batch()
+        marker = f"last batch of {self.table.name}"
+        if batch is None or self.ledger.notes().get(marker) == batch.folder:
+            return
         with WorkLog(self._warehouse) as work:
-            self._settle(work)
-            files = discovery.event_files(arrivals, self._landing.prefix).distinct()
-            waiting = discovery.not_in_ledger(files, self.ledger.entries())
-            return self._load(waiting, work, poll_no, names_repeat=True)
+            self._job.finish(batch, work)
+            with work.statement(f"MERGE INTO {LEDGER_TABLE}"):
+                loaded = batch.ledger_entries(self._warehouse.spark)
+                self.ledger.mark(loaded, {marker: batch.folder})
 
     def run(self, interval_seconds: float = POLL_SECONDS, polls: int | None = None) -> None:
         """Keep polling, by default for ever. A poll that breaks down is logged and made up for."""
@@ -75,7 +88,7 @@ class Watcher:
     def loaded_files(self) -> DataFrame:
         """The files that a watcher has marked, with the number of table rows each wrote last."""
         written = (
-            self._job.table.read(with_origin=True)
+            self.table.read(with_origin=True)
             .groupBy(F.col("_load_id").alias("upload_id"))
             .agg(F.count("*").alias("rows_in_table"))
         )
@@ -87,26 +100,14 @@ class Watcher:
             .fillna({"rows_in_table": 0})
         )
 
-    def _load(
-        self, waiting: DataFrame, work: WorkLog, poll_no: int | None, names_repeat: bool
-    ) -> Batch | None:
-        batch = self._job.merge(self._landing, waiting, work, poll_no, names_repeat)
-        if batch:
-            self._settle(work)
-        else:
+    def _load(self, waiting: DataFrame, **options) -> Batch | None:
+        with WorkLog(self._warehouse) as work:
+            batch = self._job.merge(self._landing, waiting, work, **options)
+        if batch is None:
             log.info("idle: no new files")
+        self.catch_up()
         return batch
 
-    def _settle(self, work: WorkLog) -> None:
-        """Log and mark the table's last batch, unless the ledger shows that this was done."""
-        batch = self._job.last_batch()
-        marker = f"last batch of {self._job.table.name}"
-        if batch is None or self.ledger.notes().get(marker) == batch.folder:
-            return
-        self._job.finish(batch, work)
-        with work.statement(f"MERGE INTO {LEDGER_TABLE}"):
-            self.ledger.mark(batch.ledger_entries(self._warehouse.spark), {marker: batch.folder})
-
 
 def poll_folder(
     warehouse: Warehouse, folder: str, prefix: str = "", validate: bool = True, **options

@@ -18,6 +18,7 @@ from quayside.queries.common import as_result, flat_events, open_warehouse, pare
 from quayside.scratch import Scratch
 from quayside.sources.dataset import read_table, read_to_parse, table_path
 from quayside.storage.logs import LOAD_TAG, WorkLog
+from quayside.storage.table import REWRITE_RARELY
 from quayside.storage.warehouse import Warehouse
 
 HISTORY_TABLE = "EVENT_HISTORY"
@@ -61,7 +62,7 @@ def merge_strict_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_without_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert as into a very large table: only changed rows are written, and reads combine both."""
-    warehouse = open_warehouse(spark, data_dir, rewrite_below_bytes=0)
+    warehouse = open_warehouse(spark, data_dir, policy=REWRITE_RARELY)
     upsert.merge_loads(warehouse, _staged(spark, data_dir))
     return flat_events(warehouse)
 

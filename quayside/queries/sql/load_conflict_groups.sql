@@ -1,5 +1,6 @@
 WITH RECURSIVE ids AS (SELECT DISTINCT id, load_id FROM @accepted), links AS (
-    SELECT DISTINCT one.load_id, other.load_id AS linked FROM ids AS one JOIN ids AS other USING (id)
+    SELECT DISTINCT one.load_id, other.load_id AS linked
+    FROM ids AS one JOIN ids AS other USING (id)
 ), reached AS (
     SELECT load_id, load_id AS origin FROM ids
     UNION

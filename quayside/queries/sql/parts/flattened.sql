@@ -6,7 +6,8 @@ SELECT * EXCLUDE (numbers),
        numbers[3]::DOUBLE AS amount
 FROM (
     SELECT *,
-           [IF(regexp_full_match(member::VARCHAR, '-?\d.*|"-?\d+(\.\d+)?"'), trim(member::VARCHAR, '"'), NULL)
+           [IF(regexp_full_match(member::VARCHAR, '-?\d.*|"-?\d+(\.\d+)?"'),
+               trim(member::VARCHAR, '"'), NULL)
             FOR member IN json_extract(
                 TRY_CAST(event_metadata AS JSON), ['$.user_id', '$.session_duration', '$.amount'])
            ] AS numbers

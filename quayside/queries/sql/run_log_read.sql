@@ -9,7 +9,8 @@ WITH documents AS (
 ), converted AS (
     SELECT upload_id, members,
            [IF(json_type(member) = 'VARCHAR', member ->> '$', NULL) FOR member IN members] AS texts,
-           [IF(regexp_full_match(text, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?'),
+           [IF(regexp_full_match(
+                   text, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?'),
                TRY_CAST(text AS TIMESTAMP), NULL) FOR text IN texts] AS times,
            [IF(regexp_full_match(member::VARCHAR, '-?\d+'), TRY_CAST(member AS BIGINT), NULL)
             FOR member IN members] AS counts

@@ -8,7 +8,8 @@ WITH named AS (
     FROM named
     QUALIFY file_id = min(file_id) OVER (PARTITION BY table_name)
 ), expected AS (
-    SELECT * FROM first_files JOIN (SELECT DISTINCT table_name, file_id FROM named) USING (table_name)
+    SELECT *
+    FROM first_files JOIN (SELECT DISTINCT table_name, file_id FROM named) USING (table_name)
 )
 SELECT table_name, file_id, column_name,
        unnest(list_distinct([

@@ -4,7 +4,8 @@ FROM (
                AS check_name,
            unnest(['PARENT_EVENTS', 'GERMANY_EVENTS', 'RECENT_SIGNUPS', 'PARENT_EVENTS',
                    'PARENT_EVENTS']) AS subject,
-           unnest([count(*), count(*) FILTER (country = 'DE'), count(*) FILTER (event_type = 'signup'),
+           unnest([count(*), count(*) FILTER (country = 'DE'),
+                   count(*) FILTER (event_type = 'signup'),
                    count(TRY_CAST(event_metadata AS JSON)), least(count(*), 3)]) AS value
     FROM parent_events
 )

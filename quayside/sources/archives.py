@@ -32,9 +32,11 @@ _ENDS_INSIDE_QUOTES = re.compile(rf"(?:(?:{FIELD}),)*+{OPEN_FIELD}")
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of the ``.csv.gz`` files in a folder, by ``file_name``, as :func:`unpack` has them."""
+    """:func:`unpack` the ``.csv.gz`` files of a folder, by ``file_name``."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv.gz").load(folder)
-    named = files.selectExpr("substring_index(path, '/', -1) AS file_name", "content", "true AS gzip")
+    named = files.selectExpr(
+        "substring_index(path, '/', -1) AS file_name", "content", "true AS gzip"
+    )
     return unpack(named, "file_name")
 
 
@@ -79,7 +81,7 @@ def _open(content: bytes, is_gzip: bool) -> io.TextIOWrapper:
 
 
 def _records(lines: Iterable[str]) -> Iterator[str]:
-    """Join lines while a quoted field is open. One that never closes runs to the end of the file."""
+    """Join lines while a quoted field is open. One that never closes runs to the file's end."""
     pending: list[str] = []
     for line in lines:
         still_open = _ENDS_INSIDE_QUOTES.fullmatch('"' + line if pending else line)

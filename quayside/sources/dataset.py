@@ -1,4 +1,4 @@
-"""A dataset: one installation's files, tables and logs, exported to a folder as ``NAME.parquet``."""
+"""A dataset: one installation's files, tables and logs, exported as ``NAME.parquet``."""
 
 from __future__ import annotations
 
@@ -55,6 +55,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_to_parse(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose CSV or JSON text is about to be parsed, on all cores even if it is small."""
+    """Read a table whose text is about to be parsed, on all cores even if it is small."""
     n_bytes = Location(spark, table_path(data_dir, name)).size()
     return spread(read_table(spark, data_dir, name), n_bytes)

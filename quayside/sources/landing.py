@@ -31,7 +31,9 @@ FILES_PER_SCAN = 50_000
 # Writing a file again makes it another upload. Spark opens only files that pass a filter on this.
 _UPLOAD_ID = "xxhash64(_metadata.file_path, _metadata.file_modification_time, _metadata.file_size)"
 
-_MODIFIED_UTC = "timestampadd(MILLISECOND, unix_millis(modificationTime), TIMESTAMP_NTZ'1970-01-01')"
+_MODIFIED_UTC = (
+    "timestampadd(MILLISECOND, unix_millis(modificationTime), TIMESTAMP_NTZ'1970-01-01')"
+)
 _WITHOUT_CARRIAGE_RETURN = r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)"
 
 
@@ -90,7 +92,7 @@ class LandingFolder:
         return listed.withColumn("upload_id", F.coalesce("upload_id", F.xxhash64("object_name")))
 
     def csv_files(self) -> DataFrame:
-        """The single file, whatever its name, or the ``.csv`` and ``.csv.gz`` files of the folder."""
+        """The single file, whatever its name, or the folder's ``.csv`` and ``.csv.gz`` files."""
         if Location(self._spark, self._path).is_file():
             return self.uploads()
         return event_files(self.uploads(), self.prefix, (".csv", ".csv.gz"))
@@ -98,7 +100,9 @@ class LandingFolder:
     def read(self, uploads: DataFrame, parse: LineParser, scratch: Scratch) -> DataFrame:
         return reduce(DataFrame.unionByName, self._scans(uploads, parse, scratch))
 
-    def _scans(self, uploads: DataFrame, parse: LineParser, scratch: Scratch) -> Iterator[DataFrame]:
+    def _scans(
+        self, uploads: DataFrame, parse: LineParser, scratch: Scratch
+    ) -> Iterator[DataFrame]:
         whole = F.col("object_name").endswith(".gz") | self._multiline
         wanted = uploads.select("upload_id", whole.alias("whole")).toLocalIterator()
         for files in batched(wanted, FILES_PER_SCAN):

@@ -33,7 +33,7 @@ def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_logs(logs: DataFrame) -> DataFrame:
-    """Each log with its ``SCHEMA`` columns and a ``digest``. Only unreadable ones keep their body."""
+    """Each log with its ``SCHEMA`` columns and a ``digest``. Unreadable ones keep their body."""
     columns = ", ".join(f"{_read_member(*SCHEMA[name])} AS {name}" for name in SCHEMA)
     documents = computed_once(logs, "document", strict_json("body"))
     return (

@@ -39,7 +39,7 @@ class Ledger:
     def mark(self, loaded: DataFrame, notes: dict | None = None) -> None:
         """Add or replace entries, given one per name with any of the ``COLUMNS``."""
         self._table.create_if_absent(COLUMNS)
-        self._table.replace_keys(loaded, "object_name", notes)
+        self._table.append(loaded, replacing=loaded.select("object_name"), notes=notes)
 
     def adopt(self, path: str) -> None:
         """Start from a Parquet table of distinct ``object_name`` values, if there is one."""
@@ -58,7 +58,8 @@ class Ledger:
         Entries that lack a load time get the start of their last such run. With ``add_names``,
         files that have one but are not listed get an entry.
         """
-        known = self.entries().join(last_loads(runs), "object_name", "full" if add_names else "left")
+        how = "full" if add_names else "left"
+        known = self.entries().join(last_loads(runs), "object_name", how)
         dated = known.withColumn("loaded_at", F.coalesce("loaded_at", "last_loaded_at"))
         self._table.overwrite(dated.select(*COLUMNS))
 

@@ -11,7 +11,7 @@ import hashlib
 from pyspark.sql import SparkSession
 
 from quayside.functions.quoting import literal, qualified, quote
-from quayside.storage.versions import Folder, Version
+from quayside.storage.versions import Version
 
 
 class CatalogName:
@@ -24,43 +24,35 @@ class CatalogName:
         self._prefix = f"_files_{hashlib.sha256(table_folder.encode()).hexdigest()[:16]}"
 
     def point_to(self, version: Version) -> None:
-        """Switch to a version. The one before it stays resolvable for queries being analysed."""
+        for part, folder in version.folders.items():
+            self._spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self._external_table(version, part)} "
+                f"({folder.schema}) USING parquet LOCATION {literal(folder.path)}"
+            )
         self._spark.sql(f"CREATE OR REPLACE VIEW {self._view} AS {self._query(version)}")
-        self._drop_external_tables(version.number - 2)
 
-    def drop(self, version: Version) -> None:
-        """Remove the name, which points to this version."""
+    def release(self, version: Version) -> None:
+        """Drop the external tables of a version that the name no longer points to."""
+        for part in version.folders:
+            self._spark.sql(f"DROP TABLE IF EXISTS {self._external_table(version, part)}")
+
+    def drop(self) -> None:
         self._spark.sql(f"DROP VIEW IF EXISTS {self._view}")
-        self._drop_external_tables(version.number)
-        self._drop_external_tables(version.number - 1)
 
     def _query(self, version: Version) -> str:
         """The SQL form of :meth:`Version.read`."""
-        columns = ", ".join(map(quote, version.columns))
-        query = f"SELECT {columns} FROM ({self._scan(version, version.base, 'base')})"
-        if version.recent is None:
-            return query
-        recent = self._scan(version, version.recent, "recent")
-        if version.recent_key:
-            key = quote(version.recent_key)
-            keys = f"SELECT /*+ REBALANCE */ DISTINCT {key} FROM ({recent})"
-            query += f" LEFT ANTI JOIN ({keys}) USING ({key})"
-        return f"{query} UNION ALL SELECT {columns} FROM ({recent})"
-
-    def _scan(self, version: Version, folder: Folder | None, part: str) -> str:
-        if folder is None:
-            return version.empty_query()
-        table = self._external_table(version.number, part)
-        self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({version.file_schema(folder)}) "
-            f"USING parquet LOCATION {literal(folder.path)}"
-        )
-        return f"SELECT {', '.join(version.select_list(folder))} FROM {table}"
-
-    def _drop_external_tables(self, number: int) -> None:
-        if number >= 0:
-            for part in ("base", "recent"):
-                self._spark.sql(f"DROP TABLE IF EXISTS {self._external_table(number, part)}")
-
-    def _external_table(self, number: int, part: str) -> str:
-        return qualified(self._namespace, f"{self._prefix}_{number}_{part}")
+        query = self._rows(version, "base")
+        if version.hidden:
+            (key,) = map(quote, version.hidden.columns)
+            query += f" LEFT ANTI JOIN {self._external_table(version, 'hidden')} USING ({key})"
+        return f"{query} UNION ALL {self._rows(version, 'recent')}" if version.recent else query
+
+    def _rows(self, version: Version, part: str) -> str:
+        stored = version.empty_query()
+        if folder := version.folders.get(part):
+            table = self._external_table(version, part)
+            stored = f"SELECT {', '.join(version.select_list(folder))} FROM {table}"
+        return f"SELECT {', '.join(map(quote, version.columns))} FROM ({stored})"
+
+    def _external_table(self, version: Version, part: str) -> str:
+        return qualified(self._namespace, f"{self._prefix}_{version.number}_{part}")

@@ -1,12 +1,12 @@
 """A Parquet table whose changes appear whole or not at all.
 
 Spark can neither MERGE into Parquet nor overwrite a folder that it reads. So every change
-writes a new folder and then publishes a version that points to it. No folder is ever changed
+writes new folders and then publishes a version that points to them. No folder is ever changed
 or removed, which keeps running queries and earlier versions readable.
 
-Rewriting a large table for each batch would be wasteful. It keeps its *base* folder instead,
-and merges into a small *recent* folder whose rows hide the base rows with the same key. The
-two are folded together once rewriting the recent rows has cost as much as that would.
+Rewriting a large table for a small batch would be wasteful. It keeps its *base* folder instead.
+New and changed rows go to a small *recent* folder, and the keys of the base rows that they
+replace to a *hidden* one.
 """
 
 from __future__ import annotations
@@ -20,14 +20,27 @@ from pyspark.sql import functions as F
 
 from quayside.errors import MissingTableError
 from quayside.files import Location, write_parquet
+from quayside.functions.quoting import quote
 from quayside.operators import merge
+from quayside.operators.scaling import broadcast_only_if_few
 from quayside.scratch import Scratch
 from quayside.storage.journal import Journal
 from quayside.storage.naming import CatalogName
 from quayside.storage.versions import Folder, Version
 
-# A table below this size is simply rewritten by every merge.
-REWRITE_BELOW_BYTES = 1 << 30
+
+@dataclass(frozen=True)
+class RewritePolicy:
+    """A table is written anew if it is small, or if a merge touches a large share of its rows.
+
+    So is one for which more has been written since its base than the base is large.
+    """
+
+    below_bytes: int = 1 << 30
+    above_share: float = 0.1
+
+
+REWRITE_RARELY = RewritePolicy(below_bytes=0, above_share=float("inf"))
 
 
 @dataclass(frozen=True)
@@ -37,9 +50,20 @@ class Changes:
     rows: DataFrame
     key: str
     version: Version
+    n_rows: int
     inserted: int
     updated: int
 
+    def matches(self) -> DataFrame:
+        """The key of each change with the columns that resolving added, ready to be joined."""
+        narrow = self.rows.select(quote(self.key), merge.MATCHES, merge.FIRST_SENT)
+        return broadcast_only_if_few(narrow, self.n_rows)
+
+    def updated_keys(self) -> DataFrame:
+        """The keys that match stored rows, ready to be joined."""
+        keys = merge.updates(self.rows).select(quote(self.key))
+        return broadcast_only_if_few(keys, self.n_rows - self.inserted)
+
 
 @dataclass(frozen=True)
 class MergeResult:
@@ -52,17 +76,12 @@ class StoredTable:
     """A table of a :class:`~quayside.storage.warehouse.Warehouse`, for one writer at a time."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        namespace: str,
-        name: str,
-        rewrite_below_bytes: int = REWRITE_BELOW_BYTES,
+        self, spark: SparkSession, folder: str, namespace: str, name: str, policy: RewritePolicy
     ):
         self.name = name
         self._spark = spark
         self._data_folder = f"{folder}/data"
-        self._rewrite_below_bytes = rewrite_below_bytes
+        self._policy = policy
         self._journal = Journal(spark, f"{folder}/versions")
         self._catalog_name = CatalogName(spark, namespace, name, folder)
 
@@ -95,13 +114,13 @@ class StoredTable:
         return self.read(number).count() if known is None else known
 
     def unused_folders(self, keep_versions: int) -> list[str]:
-        """The table's data folders that its last versions do not read, for a retention policy."""
-        latest, _ = self._journal.latest()
-        kept = map(self._journal.read, range(max(0, latest - keep_versions + 1), latest + 1))
-        versions = [Version.from_record(record) for record in kept if record]
-        used = {part.path for version in versions for part in (version.base, version.recent) if part}
-        names = Location(self._spark, self._data_folder).children()
-        return sorted({f"{self._data_folder}/{name}" for name in names} - used)
+        """The data folders that only versions before the last ones read, for a retention job."""
+        end = self._journal.latest()[0] + 1
+
+        def paths(numbers: range) -> set[str]:
+            return {part.path for old in self._versions(numbers) for part in old.folders.values()}
+
+        return sorted(paths(range(end)) - paths(range(end - max(keep_versions, 1), end)))
 
     # Changes that publish themselves
 
@@ -117,9 +136,10 @@ class StoredTable:
 
         The files hold VARIANT columns as JSON text, and columns that they lack read as null.
         """
-        files = Location(self._spark, path)
-        base = Folder(files.absolute(), files.size(), json_as_text=True)
-        self.publish(replace(self._empty_draft(columns), base=base, n_rows=None))
+        draft, files = self._empty_draft(columns), Location(self._spark, path)
+        in_files = draft.stored_columns | dict.fromkeys(draft.variant_columns(), "STRING")
+        base = Folder(files.absolute(), files.size(), in_files)
+        self.publish(replace(draft, base=base, n_rows=None))
 
     def overwrite(self, rows: DataFrame, notes: dict | None = None) -> int:
         """Create the table from these rows or replace all that it holds; return their number."""
@@ -127,18 +147,26 @@ class StoredTable:
         self.publish(draft, notes)
         return draft.n_rows
 
-    def replace_keys(self, rows: DataFrame, key: str | None, notes: dict | None = None) -> None:
-        """Put the rows in place of all that share a key with them. Without a key, append them."""
+    def append(
+        self, rows: DataFrame, replacing: DataFrame | None = None, notes: dict | None = None
+    ) -> None:
+        """Add rows. ``replacing`` is one column of distinct keys whose stored rows are removed."""
         current = self.version()
-        if self._keeps_base(current, key):
-            recent = merge.replace_keys(current.scan(self._spark, current.recent), rows, key)
-            draft = replace(self._with_recent(_after(current), recent, key), n_rows=None)
+
+        def appended_to(stored: DataFrame) -> DataFrame:
+            kept = stored if replacing is None else merge.without_keys(stored, replacing)
+            return merge.append(kept, rows)
+
+        if self._can_keep_base(current, None if replacing is None else replacing.columns[0]):
+            recent = appended_to(current.scan(self._spark, current.recent))
+            draft = replace(self._with_recent(_after(current), recent, replacing), n_rows=None)
         else:
-            replaced = merge.replace_keys(current.read(self._spark), rows, key)
-            draft = self._with_base(_after(current), replaced)
+            draft = self._with_base(_after(current), appended_to(current.read(self._spark)))
         self.publish(draft, notes)
 
-    def upsert(self, rows: DataFrame, key: str, keep: Collection[str] = (), **options) -> MergeResult:
+    def upsert(
+        self, rows: DataFrame, key: str, keep: Collection[str] = (), **options
+    ) -> MergeResult:
         """Merge the last row of each key. The options are those of :meth:`prepare_merge`."""
         with Scratch(self._spark) as scratch:
             changes = self.prepare_merge(rows, key, scratch, **options)
@@ -153,7 +181,7 @@ class StoredTable:
             self.publish(self._with_base(draft, draft.read(self._spark, whole_rows=True)))
 
     def rollback(self) -> int:
-        """Undo the last change without writing any rows; return the number of the version restored."""
+        """Undo the last change without writing rows; return the number of the version restored."""
         current = self.version()
         if current.previous is None:
             raise MissingTableError(f"{self.name} has no earlier version")
@@ -164,9 +192,10 @@ class StoredTable:
     def drop(self) -> None:
         """Drop the table if it exists. As with any external table, its files stay."""
         if self.exists():
-            current = self.version()
-            self._journal.add(current.number + 1, {})
-            self._catalog_name.drop(current)
+            number = self.version().number + 1
+            self._journal.add(number, {})
+            self._catalog_name.drop()
+            self._release(range(number - 2, number))
 
     # The steps of a merge, for jobs that have work to do in between
 
@@ -185,27 +214,29 @@ class StoredTable:
         """
         current = self.version()
         stored = current.read(self._spark)
-        if self._keeps_base(current, key):
-            stored = merge.contested_rows(stored, rows, key, newer_only)
+        if self._can_keep_base(current, key):
+            keyless = stored.where(F.isnull(quote(key)) & newer_only)
+            sent_keys = scratch.store(rows.select(quote(key)).distinct())
+            stored = current.read_matching(sent_keys).unionByName(keyless)
         winners = merge.resolve(rows, stored, key, order, newer_only)
         winners, counts = scratch.store_measured(
             convert(winners) if convert else winners,
+            n_rows=F.count("*"),
             inserted=F.count_if(F.col(merge.MATCHES) == 0),
-            updated=F.sum(merge.MATCHES),
+            updated=F.coalesce(F.sum(merge.MATCHES), F.lit(0)),
         )
-        return Changes(winners, key, current, counts["inserted"], counts["updated"] or 0)
+        return Changes(winners, key, current, **counts)
 
     def write_merged(self, changes: Changes, keep: Collection[str] = ()) -> Version:
         """Write the changed table and return its draft. Matched rows keep the ``keep`` columns."""
         current, key = changes.version, changes.key
-        draft = _after(current)
-        if changes.inserted or changes.updated:
-            if not self._keeps_base(current, key):
-                stored = current.read(self._spark, whole_rows=True)
-                return self._with_base(draft, merge.apply_changes(stored, changes.rows, key, keep))
-            recent = merge.apply_changes(self._open_rows(changes, keep), changes.rows, key, keep)
-            draft = self._with_recent(draft, recent, key)
-        return replace(draft, n_rows=self.row_count(current.number) + changes.inserted)
+        if self._can_keep_base(current, key):
+            n_rows = self.row_count(current.number)
+            if changes.inserted + changes.updated <= self._policy.above_share * n_rows:
+                return replace(self._merge_recent(changes, keep), n_rows=n_rows + changes.inserted)
+        stored = current.read(self._spark, whole_rows=True)
+        merged = merge.apply_changes(stored, changes.rows, key, keep)
+        return self._with_base(_after(current), merged)
 
     def unchanged(self) -> Version:
         """A draft with the current rows, for publishing notes alone. A rollback passes over it."""
@@ -217,55 +248,68 @@ class StoredTable:
         version = replace(draft, notes=draft.notes | (notes or {}))
         self._journal.add(version.number, asdict(version))
         self._catalog_name.point_to(version)
+        # The version just replaced stays in the catalog for queries that are being analysed.
+        self._release(range(version.number - 2, version.number - 1))
 
     def attach(self) -> None:
         """Give this session's catalog the table's name."""
         self._catalog_name.point_to(self.version())
 
+    def _versions(self, numbers: range) -> list[Version]:
+        records = (self._journal.read(number) for number in numbers if number >= 0)
+        return [Version.from_record(record) for record in records if record]
+
+    def _release(self, numbers: range) -> None:
+        for version in self._versions(numbers):
+            self._catalog_name.release(version)
+
     def _empty_draft(self, columns: Mapping[str, str]) -> Version:
         number, record = self._journal.latest()
         if not record:
             return Version(number + 1, dict(columns))
         return Version(number + 1, dict(columns), previous=number, notes=record["notes"])
 
-    def _keeps_base(self, current: Version, key: str | None) -> bool:
-        if current.base is None or (current.recent and current.recent_key != _folded(key)):
+    def _can_keep_base(self, current: Version, key: str | None) -> bool:
+        """Base rows can be hidden by one key column only."""
+        if key and current.hidden and key.lower() not in map(str.lower, current.hidden.columns):
             return False
-        return current.base.n_bytes > max(self._rewrite_below_bytes, current.recent_bytes_written)
+        n_bytes = current.base.n_bytes if current.base else 0
+        return n_bytes > max(self._policy.below_bytes, current.bytes_since_base)
 
-    def _open_rows(self, changes: Changes, keep: Collection[str]) -> DataFrame:
-        """The recent rows, and the base rows that these changes are the first to match."""
+    def _merge_recent(self, changes: Changes, keep: Collection[str]) -> Version:
+        """Matched base rows move to the recent ones, without the columns that they lose anyway."""
         current, key = changes.version, changes.key
-        recent = current.scan(self._spark, current.recent)
-        if not changes.updated:
-            return recent
-        overwritten = merge.overwritten_columns(changes.rows, key, keep)
-        base = current.scan(self._spark, current.base).drop(*overwritten)
-        newly_matched = merge.without_keys_of(merge.updates(changes.rows), recent, key)
-        opened = merge.with_keys_of(base, newly_matched, key)
-        return recent.unionByName(opened, allowMissingColumns=True)
+        rows = current.scan(self._spark, current.recent)
+        keys = changes.updated_keys() if changes.updated else None
+        if keys is not None:
+            base = current.scan(self._spark, current.base)
+            matched = current.visible(merge.with_keys(base, keys))
+            moved = matched.drop(*merge.overwritten_columns(changes.rows, key, keep))
+            rows = rows.unionByName(moved, allowMissingColumns=True)
+        merged = merge.apply_changes(rows, changes.rows, key, keep)
+        return self._with_recent(_after(current), merged, keys)
 
     def _with_base(self, draft: Version, rows: DataFrame) -> Version:
-        base, n_rows = self._write(rows)
-        return Version(
-            draft.number, draft.columns, base, n_rows=n_rows, previous=draft.previous, notes=draft.notes
+        base, n_rows = self._write(rows, draft.stored_columns)
+        return replace(
+            draft, base=base, recent=None, hidden=None, bytes_since_base=0, n_rows=n_rows
         )
 
-    def _with_recent(self, draft: Version, rows: DataFrame, key: str | None) -> Version:
-        recent, _ = self._write(rows.hint("rebalance"))
-        written = draft.recent_bytes_written + recent.n_bytes
-        return replace(draft, recent=recent, recent_key=_folded(key), recent_bytes_written=written)
+    def _with_recent(self, draft: Version, rows: DataFrame, hide: DataFrame | None) -> Version:
+        recent, _ = self._write(rows.hint("rebalance"), draft.stored_columns)
+        hidden = draft.hidden
+        if hide is not None:
+            keys = hidden.read(self._spark).union(hide).distinct() if hidden else hide
+            hidden, _ = self._write(keys, dict(keys.dtypes))
+        written = draft.bytes_since_base + recent.n_bytes
+        return replace(draft, recent=recent, hidden=hidden, bytes_since_base=written)
 
-    def _write(self, rows: DataFrame) -> tuple[Folder, int]:
+    def _write(self, rows: DataFrame, columns: dict[str, str]) -> tuple[Folder, int]:
         path = f"{self._data_folder}/{uuid4().hex}"
         n_rows = write_parquet(rows, path, n_rows=F.count("*"))["n_rows"]
-        return Folder(path, Location(self._spark, path).size()), n_rows
+        return Folder(path, Location(self._spark, path).size(), columns), n_rows
 
 
 def _after(version: Version) -> Version:
     """The draft of the next version, which a rollback would undo."""
     return replace(version, number=version.number + 1, previous=version.number)
-
-
-def _folded(key: str | None) -> str | None:
-    return None if key is None else key.lower()

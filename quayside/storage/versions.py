@@ -11,19 +11,29 @@ from quayside.functions.quoting import quote
 from quayside.operators import merge
 from quayside.operators.scaling import spread
 
+# The fields of a version that name a folder.
+PARTS = ("base", "recent", "hidden")
+
 
 @dataclass(frozen=True)
 class Folder:
-    """Parquet files that never change. Those written elsewhere hold their JSON as text."""
+    """Parquet files that never change, with the names and SQL types of their columns."""
 
     path: str
     n_bytes: int
-    json_as_text: bool = False
+    columns: dict[str, str]
+
+    @property
+    def schema(self) -> str:
+        return ", ".join(f"{quote(name)} {sql_type}" for name, sql_type in self.columns.items())
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(self.path)
 
 
 @dataclass(frozen=True)
 class Version:
-    """The rows of ``recent``, and those of ``base`` that share no ``recent_key`` with them.
+    """The rows of ``base`` whose key is not in ``hidden``, and those of ``recent``.
 
     ``previous`` is the version that a rollback returns to. ``notes`` are published with the rows
     and inherited by later versions. A job that records its progress there can tell after a crash
@@ -34,44 +44,54 @@ class Version:
     columns: dict[str, str]
     base: Folder | None = None
     recent: Folder | None = None
-    recent_key: str | None = None
-    recent_bytes_written: int = 0
+    hidden: Folder | None = None
+    bytes_since_base: int = 0
     n_rows: int | None = 0
     previous: int | None = None
     notes: dict = field(default_factory=dict)
 
     @classmethod
     def from_record(cls, record: dict) -> Version:
-        folders = {name: Folder(**record[name]) for name in ("base", "recent") if record[name]}
-        return cls(**(record | folders))
+        return cls(**(record | {part: Folder(**record[part]) for part in PARTS if record[part]}))
+
+    @property
+    def folders(self) -> dict[str, Folder]:
+        """Those of the ``PARTS`` that this version has."""
+        return {part: getattr(self, part) for part in PARTS if getattr(self, part)}
 
     @property
     def stored_columns(self) -> dict[str, str]:
-        """The SQL types of the table's own columns and of the hidden origin of each row."""
+        """The SQL types of the table's own columns and of the origin of each row."""
         return self.columns | dict.fromkeys(merge.ORIGIN, "BIGINT")
 
     def read(self, spark: SparkSession, whole_rows: bool = False) -> DataFrame:
         """All rows with their ``stored_columns``. ``whole_rows`` says that all will be used."""
-        rows = self.scan(spark, self.base, whole_rows)
-        if self.recent is None:
-            return rows
-        return merge.replace_keys(rows, self.scan(spark, self.recent), self.recent_key)
-
-    def scan(self, spark: SparkSession, folder: Folder | None, whole_rows: bool = False) -> DataFrame:
-        """The rows of one folder. No folder means no rows."""
+        rows = self.visible(self.scan(spark, self.base, whole_rows))
+        return rows.unionByName(self.scan(spark, self.recent)) if self.recent else rows
+
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The rows with these keys. They are picked out first, so the others join nothing else."""
+        base, recent = (self.scan(keys.sparkSession, part) for part in (self.base, self.recent))
+        return self.visible(merge.with_keys(base, keys)).unionByName(merge.with_keys(recent, keys))
+
+    def visible(self, base_rows: DataFrame) -> DataFrame:
+        if self.hidden is None:
+            return base_rows
+        return merge.without_keys(base_rows, self.hidden.read(base_rows.sparkSession))
+
+    def scan(
+        self, spark: SparkSession, folder: Folder | None, whole_rows: bool = False
+    ) -> DataFrame:
+        """The rows of the base or the recent folder. No folder means no rows."""
         if folder is None:
             return spark.sql(self.empty_query())
-        rows = spark.read.schema(self.file_schema(folder)).parquet(folder.path)
+        rows = folder.read(spark)
         if whole_rows and self._json_texts(folder):
             rows = spread(rows, folder.n_bytes)
         return rows.selectExpr(*self.select_list(folder))
 
-    def file_schema(self, folder: Folder) -> str:
-        types = self.stored_columns | dict.fromkeys(self._json_texts(folder), "STRING")
-        return ", ".join(f"{quote(name)} {sql_type}" for name, sql_type in types.items())
-
     def select_list(self, folder: Folder) -> list[str]:
-        """SQL that turns the columns of :meth:`file_schema` into the ``stored_columns``."""
+        """SQL for the ``stored_columns``. Files that were written elsewhere hold JSON as text."""
         texts = self._json_texts(folder)
         return [
             f"{strict_json(quote(name))} AS {quote(name)}" if name in texts else quote(name)
@@ -83,7 +103,8 @@ class Version:
         nulls = ", ".join(f"CAST(NULL AS {types[name]}) AS {quote(name)}" for name in types)
         return f"SELECT {nulls} WHERE false"
 
-    def _json_texts(self, folder: Folder) -> list[str]:
-        if not folder.json_as_text:
-            return []
+    def variant_columns(self) -> list[str]:
         return [name for name, sql_type in self.columns.items() if sql_type.upper() == "VARIANT"]
+
+    def _json_texts(self, folder: Folder) -> list[str]:
+        return [name for name in self.variant_columns() if folder.columns[name].upper() == "STRING"]

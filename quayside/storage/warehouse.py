@@ -12,7 +12,7 @@ from quayside.functions import shorthand
 from quayside.functions.quoting import is_identifier, literal, qualified, quote
 from quayside.scratch import shared_folder
 from quayside.session import configure
-from quayside.storage.table import REWRITE_BELOW_BYTES, StoredTable
+from quayside.storage.table import RewritePolicy, StoredTable
 from quayside.storage.views import ViewCatalog
 
 DEFAULT_NAMESPACE = "staging_db"
@@ -29,13 +29,13 @@ class Warehouse:
         spark: SparkSession,
         root: str,
         namespace: str = DEFAULT_NAMESPACE,
-        rewrite_below_bytes: int = REWRITE_BELOW_BYTES,
+        policy: RewritePolicy | None = None,
     ):
         self.spark = configure(spark)
         self.root = Location(spark, root).absolute()
         self.namespace = namespace
         self.views = ViewCatalog(spark, f"{self.root}/views", namespace, self.has_table)
-        self._rewrite_below_bytes = rewrite_below_bytes
+        self._policy = policy or RewritePolicy()
         self._tables: dict[str, StoredTable] = {}
 
         self._made_namespace = not spark.catalog.databaseExists(quote(namespace))
@@ -59,7 +59,7 @@ class Warehouse:
             raise QuaysideError(f"{name!r} cannot be the name of a table")
         name = name.upper()
         folder = f"{self.root}/tables/{name}"
-        table = StoredTable(self.spark, folder, self.namespace, name, self._rewrite_below_bytes)
+        table = StoredTable(self.spark, folder, self.namespace, name, self._policy)
         return self._tables.setdefault(name, table)
 
     def has_table(self, name: str) -> bool:

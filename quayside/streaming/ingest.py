@@ -24,7 +24,10 @@ def watch_uploads(watcher: Watcher, uploads: DataFrame, schedule: Schedule) -> S
     """The standing watcher, fed by a stream of upload notifications instead of listings."""
 
     def handle(arrivals: DataFrame, mark: BatchMark) -> None:
-        watcher.take(arrivals, poll_no=mark.number + 1)
+        if mark.is_in(watcher.table):
+            watcher.catch_up()
+        else:
+            watcher.take(arrivals, poll_no=mark.number + 1, notes=mark.notes)
 
     return start(uploads, handle, schedule)
 
@@ -61,7 +64,7 @@ def merge_with_totals(
     def update_totals(changes: Changes, mark: BatchMark) -> None:
         if mark.is_in(totals):
             return
-        overwritten = table.read().join(merge.updates(changes.rows), events.KEY, "left_semi")
+        overwritten = changes.version.read_matching(changes.updated_keys())
         leaving = contributions(overwritten, F.lit(-1))
         joining = contributions(changes.rows, F.greatest(merge.MATCHES, F.lit(1)))
         totals.overwrite(group_totals(totals.read(), leaving, joining), mark.notes)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.operators import audit, detection, merge
 from quayside.operators.bursts import failure_bursts
+from quayside.operators.scaling import splittable
 from quayside.scratch import Scratch
 from quayside.session import concurrently
 from quayside.sources import run_logs
@@ -63,14 +64,12 @@ def track_failure_bursts(
         errors = run_logs.parse_logs(batch).where(run_logs.IS_READABLE).where("status = 'error'")
         with Scratch(spark) as scratch:
             new = scratch.store(errors.select(*_FAILURE_COLUMNS).distinct())
-            of_same_files = merge.with_keys_of(failures.read(), new, "file").union(new).distinct()
-            bursts = scratch.store(failure_bursts(of_same_files))
-            concurrently(
-                spark,
-                [
-                    lambda: failures.replace_keys(new, "digest"),
-                    lambda: alerts.replace_keys(bursts, "file"),
-                ],
-            )
+            files = splittable(new.select("file").distinct())
+            bursts = failure_bursts(merge.with_keys(failures.read(), files).union(new).distinct())
+            writes = [
+                lambda: failures.append(new, replacing=new.select("digest")),
+                lambda: alerts.append(bursts, replacing=files),
+            ]
+            concurrently(spark, writes)
 
     return start(logs, handle, schedule)

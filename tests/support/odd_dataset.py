@@ -1,6 +1,6 @@
 """A small dataset in which nearly every row is an edge case.
 
-Everything here is made up for the tests, including the deliberately corrupted lines, JSON and archives.
+Everything here is made up for the tests, including the corrupted lines, JSON and archives.
 """
 
 import gzip
@@ -12,72 +12,122 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from quayside.sources.dataset import SCHEMAS
+from tests.support.models.view_requests import FILTERS
 
 HEADER = "id,name,country,event_type,event_date,event_metadata"
 
 GOOD_IDS = [
-    "1", "1", "1", " 7 ", "007", "7.0", "0.7e1", "+7", "70E-1", "-3", "0", "-0.0", "0e999", "1e1", "12.",
-    "9007199254740993", "9007199254740993.000", "9223372036854775807", "-9223372036854775808", None, None,
+    "1", "1", "1", " 7 ", "007", "7.0", "0.7e1", "+7", "70E-1", "-3", "0", "-0.0", "0e999", "1e1",
+    "12.", "9007199254740993", "9007199254740993.000", "9223372036854775807",
+    "-9223372036854775808", None, None,
 ]
 BAD_IDS = [
-    "7.5", "5d", "abc", " ", "1,000", "9223372036854775808", "1e19", "1e-1", "\t7", "NaN", "inf", "0x10", "٧",
-    "7.00000000000000000000000000000000000000001", "1e99999999999", "e5", ".",
+    "7.5", "5d", "abc", " ", "1,000", "9223372036854775808", "1e19", "1e-1", "\t7", "NaN", "inf",
+    "0x10", "٧", "7.00000000000000000000000000000000000000001", "1e99999999999", "e5", ".",
 ]
 DATES = [
-    "2025-01-01", "2025-01-31", "2025-02-22", "2025-02-21", "2025-02-28 23:59:59", "2025-02-18Tanything",
-    " 2025-02-25 ", "02/03/2025", "02-03-2025", "2024-02-29", "1970-01-01", "2026-01-01", "1582-10-10", "2025-02-29",
-    "13/01/2025", "31-04-2025", "2025-1-5", "20250105", "2025-01-05x", "0000-01-01", "01/02/2025 10:00", "junk", None,
+    "2025-01-01", "2025-01-31", "2025-02-22", "2025-02-21", "2025-02-28 23:59:59",
+    "2025-02-18Tanything", " 2025-02-25 ", "02/03/2025", "02-03-2025", "2024-02-29", "1970-01-01",
+    "2026-01-01", "1582-10-10", "2025-02-29", "13/01/2025", "31-04-2025", "2025-1-5", "20250105",
+    "2025-01-05x", "0000-01-01", "01/02/2025 10:00", "junk", None,
 ]
 MEMBER_VALUES = [
-    "1", "2", "3", "1000", "45", "30", "30.25", "100", "100.01", "2.5", "-2.5", "1.005", "2.675", "0.125", "1e2",
-    "1.5E3", "3000000001", "9223372036854775807", "9223372036854775807.5", "1e19", '"12"', '"100.5"', '"-0.5"',
-    '"007"', '"1e3"', '" 5"', '"5\\n"', '"+5"', '"5."', '"NaN"', '"guest"', '""', "null", "true", "[1]", '{"value": 1}',
+    "1", "2", "3", "1000", "45", "30", "30.25", "100", "100.01", "2.5", "-2.5", "1.005", "2.675",
+    "0.125", "1e2", "1.5E3", "3000000001", "9223372036854775807", "9223372036854775807.5", "1e19",
+    '"12"', '"100.5"', '"-0.5"', '"007"', '"1e3"', '" 5"', '"5\\n"', '"+5"', '"5."', '"NaN"',
+    '"guest"', '""', "null", "true", "[1]", '{"value": 1}',
 ]
 DOCUMENTS = [
-    None, "null", "7", '"text"', "true", "[]", "{}", ' {"user_id": 1} ', '[{"user_id": 1}]', '{"User_ID": 5}',
-    '{"user_id": 1, "user_id": 2}', '{"\\u0075ser_id": 3}', '{"amount": 100.0}', '{"amount":1e2}', '{"amount": 100}',
-    '{"a": 1, "b": 12000000}', '{"b": 1.2e7, "a": 1.0}', '{"n": 0.00000015}', '{"n": 1.5e-7}', '{"s": "1.0E7}"}',
+    None, "null", "7", '"text"', "true", "[]", "{}", ' {"user_id": 1} ', '[{"user_id": 1}]',
+    '{"User_ID": 5}', '{"user_id": 1, "user_id": 2}', '{"\\u0075ser_id": 3}', '{"amount": 100.0}',
+    '{"amount":1e2}', '{"amount": 100}', '{"a": 1, "b": 12000000}', '{"b": 1.2e7, "a": 1.0}',
+    '{"n": 0.00000015}', '{"n": 1.5e-7}', '{"s": "1.0E7}"}',
     '{"a.b": 1, "a": {"b": "x:1", "": [[1, "2"], [null], []]}, "k9": -1, "q\\"": "é😀"}',
-    '{"deep": ' * 30 + "1" + "}" * 30,
-    '{"user_id": 1', '{"user_id": 1} x', '{"user_id": 1}}', '{"user_id": 1}]', "[1],", "1, 2", '1, "v": 2', "{'a': 1}",
-    '{"a": NaN}', '{"a": 01}', '{"a": 1,}', " ", "user_id=1",
+    '{"deep": ' * 30 + "1" + "}" * 30, '{"user_id": 1', '{"user_id": 1} x', '{"user_id": 1}}',
+    '{"user_id": 1}]', "[1],", "1, 2", '1, "v": 2', "{'a': 1}", '{"a": NaN}', '{"a": 01}',
+    '{"a": 1,}', " ", "user_id=1",
+]
+NAMES = [
+    "Ada",
+    "Ada",
+    "ada",
+    "Ada ",
+    "O'Neil, Bo",
+    'Cy "C" D',
+    "back\\slash",
+    "Zo\u00eb",
+    "Zoe\u0308",
+    "NA",
+    "Null",
+    None,
 ]
-NAMES = ["Ada", "Ada", "ada", "Ada ", "O'Neil, Bo", 'Cy "C" D', "back\\slash", "Zo\u00eb", "Zoe\u0308", "NA", "Null", None]
 COUNTRIES = ["DE", "DE", "de", " DE", "US", "FR", "NA", None]
 EVENT_TYPES = ["signup", "signup", "purchase", "purchase", "purchase", "signup ", "Signup", None]
 MALFORMED_LINES = [
-    "", "", " ", ",,,,,", ",,,,", ",,,,,,", '"', '""', '1,"open,DE,signup,,', '1,"a"b,DE,signup,,', '1,"a" ,DE,signup,,',
-    '2,a"b,DE,signup,,', '3, "a,DE,signup,,', '4,"a\\",DE,signup,,', '5,"""",DE,signup,,"x""', "x,too,few",
-    '"NULL","null","",Null,NA,',
+    "", "", " ", ",,,,,", ",,,,", ",,,,,,", '"', '""', '1,"open,DE,signup,,', '1,"a"b,DE,signup,,',
+    '1,"a" ,DE,signup,,', '2,a"b,DE,signup,,', '3, "a,DE,signup,,', '4,"a\\",DE,signup,,',
+    '5,"""",DE,signup,,"x""', "x,too,few", '"NULL","null","",Null,NA,',
 ]
 HEADERS = [
-    HEADER, HEADER, HEADER, "\ufeff" + HEADER, "\ufeff\ufeff" + HEADER, "\ufeff", HEADER.upper().replace(",", ", "),
-    '\ufeff"id"' + HEADER[2:], "id,country,name,event_type,event_date,event_metadata", HEADER + ",extra",
-    "id,id,country,event_type,event_date,event_metadata", '"id,name', "", "5,Ada,DE,signup,2025-01-01,{}", None,
+    HEADER, HEADER, HEADER, "\ufeff" + HEADER, "\ufeff\ufeff" + HEADER, "\ufeff",
+    HEADER.upper().replace(",", ", "), '\ufeff"id"' + HEADER[2:],
+    "id,country,name,event_type,event_date,event_metadata", HEADER + ",extra",
+    "id,id,country,event_type,event_date,event_metadata", '"id,name', "",
+    "5,Ada,DE,signup,2025-01-01,{}", None,
 ]
 FEED_VALUES = {
     "key": ["1", "2", "3", "007", "3.0", " 4 ", "1e1", ""],
     "whole": ["1", "2024", "007", "1.0", "1e3", "\t5", "NA", "None"],
-    "number": ["1.5", "-0.0", "0", ".5", "inf", "-INF", "+Inf", "1e-3", " 2.50 ", "2.5", "1e30", "n/a"],
+    "number": [
+        "1.5", "-0.0", "0", ".5", "inf", "-INF", "+Inf", "1e-3", " 2.50 ", "2.5", "1e30", "n/a"
+    ],
     "date": ["2025-01-01", "2025-01-02", " 2025-01-03", "2025-02-30", "01/02/2025", "#N/A"],
     "time": ["2025-01-01 10:00:00", "2025-01-01T23:59:59.123456789", "2025-01-02"],
     "json": ['{"a": 1}', "[]", ' {"a": [1, "x,y"]}', "[1]", "{}", '{"a": 1} x', "<NA>"],
-    "text": ["x", "é", "😀", "\uffff", "5d", "infinity", "2025-01-01 24:00:00", "1,5", '"q"', " ", "31-12-2024", "7"],
+    "text": [
+        "x",
+        "é",
+        "😀",
+        "\uffff",
+        "5d",
+        "infinity",
+        "2025-01-01 24:00:00",
+        "1,5",
+        '"q"',
+        " ",
+        "31-12-2024",
+        "7",
+    ],
     "empty": ["", "NULL", "nan"],
 }
 FEEDS = {
-    "orders": [("id", "key"), ("größe", "number"), ("Day", "date"), ("payload", "json"), ("line", "text")],
+    "orders": [
+        ("id", "key"), ("größe", "number"), ("Day", "date"), ("payload", "json"), ("line", "text")
+    ],
     "Orders": [("n", "whole"), ("at", "time"), ("fax", "empty")],
-    "odd name; `x`": [("a, b", "text"), ("", "whole"), ("dup", "date"), ("DUP", "number"), ("_load_id", "json")],
+    "odd name; `x`": [
+        ("a, b", "text"), ("", "whole"), ("dup", "date"), ("DUP", "number"), ("_load_id", "json")
+    ],
     "single": [("only.`one`", "key")],
 }
 OBJECT_NAMES = [
-    *(f"batch_{number}.csv" for number in range(14)), "_hidden.csv", ".csv", "a b:c*[1]%20.csv", "b\u00fcro.csv",
-    "bu\u0308ro.csv", "Batch_1.csv", "upper.CSV", "x.csv.gz", "x.csv ", "archive/a.csv", "archive/2024/b.csv", "archive/",
-    "archive//c.csv", "archive", "logs/run.json", "metadata/x.csv",
+    *(f"batch_{number}.csv" for number in range(14)), "_hidden.csv", ".csv", "a b:c*[1]%20.csv",
+    "b\u00fcro.csv", "bu\u0308ro.csv", "Batch_1.csv", "upper.CSV", "x.csv.gz", "x.csv ",
+    "archive/a.csv", "archive/2024/b.csv", "archive/", "archive//c.csv", "archive", "logs/run.json",
+    "metadata/x.csv",
 ]
 TAGS = ["event_etl", "event_etl", "event_etl", "EVENT_ETL", "event_etl ", "", None]
-STATEMENTS = ["SELECT 1", "\n\t select 2", "\x0bMerge into t", "(select 3)", "/* c */ select", "éa", "copy2", "", None]
+STATEMENTS = [
+    "SELECT 1",
+    "\n\t select 2",
+    "\x0bMerge into t",
+    "(select 3)",
+    "/* c */ select",
+    "éa",
+    "copy2",
+    "",
+    None,
+]
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -94,7 +144,9 @@ def write_dataset(folder, **tables):
     """Write a dataset from lists of tuples. The tables that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, columns in SCHEMAS.items():
-        schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in map(str.split, columns.split(","))})
+        schema = pa.schema(
+            {column: _ARROW_TYPES[kind] for column, kind in map(str.split, columns.split(","))}
+        )
         rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
     return str(folder)
@@ -114,29 +166,41 @@ class OddDataset:
         self.pick = self.random.choice
 
     def write(self, folder):
-        names = SCHEMAS.keys() - {"view_requests"}
-        tables = {name: list(getattr(self, name)()) for name in sorted(names)}
+        tables = {name: list(getattr(self, name)()) for name in sorted(SCHEMAS)}
         for rows in tables.values():
             self.random.shuffle(rows)
         return write_dataset(folder, **tables)
 
     def time(self):
-        offset = self.pick([0, 0, 1, 60_000_000, 299_999_999, 300_000_000, 450_000_000, 3_600_000_000, -1])
-        return datetime(2025, 2, self.pick([11, 22, 26, 27, 27, 28])) + timedelta(microseconds=offset)
+        offset = self.pick(
+            [0, 0, 1, 60_000_000, 299_999_999, 300_000_000, 450_000_000, 3_600_000_000, -1]
+        )
+        return datetime(
+            2025, 2, self.pick([11, 22, 26, 27, 27, 28])
+        ) + timedelta(microseconds=offset)
 
     def document(self):
         if self.random.random() < 0.35:
             return self.pick(DOCUMENTS)
         names = self.random.sample(["user_id", "session_duration", "amount"], self.pick([2, 3, 3]))
-        members = [f'"{name}": {self.pick(MEMBER_VALUES[: self.pick([3, 14, 99, 99])])}' for name in names]
+        members = [
+            f'"{name}": {self.pick(MEMBER_VALUES[: self.pick([3, 14, 99, 99])])}' for name in names
+        ]
         return "{" + ", ".join(members + self.pick([[], ['"channel": "web"']])) + "}"
 
     def event_texts(self, own_ids, bad=False):
         key = self.pick(BAD_IDS) if bad else self.pick(own_ids)
-        return key, self.pick(NAMES), self.pick(COUNTRIES), self.pick(EVENT_TYPES), self.pick(DATES), self.document()
+        return (
+            key,
+            self.pick(NAMES),
+            self.pick(COUNTRIES),
+            self.pick(EVENT_TYPES),
+            self.pick(DATES),
+            self.document(),
+        )
 
     def batch(self, number):
-        """The rows of one file or load. Some share ids with all others, some only with their neighbours."""
+        """The rows of one file or load. Some share ids widely, some only with their neighbours."""
         own_ids = GOOD_IDS + [str(self.random.randrange(60)) for _ in range(20)]
         if number % 10 >= 4:
             own_ids = [str(100 + number), str(101 + number), None]
@@ -156,7 +220,9 @@ class OddDataset:
                 lines = self.pick([earlier, ["", *earlier, ""], earlier[::-1], earlier + earlier])
             contents.append(lines)
             numbered = enumerate([self.pick(HEADERS), *lines], 1)
-            yield from ((number - 3, line_no, line) for line_no, line in numbered if line is not None)
+            yield from (
+                (number - 3, line_no, line) for line_no, line in numbered if line is not None
+            )
 
     def bucket_uploads(self):
         for upload_id in range(-2, 66):
@@ -172,15 +238,30 @@ class OddDataset:
 
     def parent_events(self):
         days = [None, date(1970, 1, 1), *(date(2025, 1, day) for day in (1, 4, 5, 8, 9, 31))]
-        days += [date(2024, 12, 31), date(2025, 2, 1), date(2025, 2, 21), date(2025, 2, 22), date(2026, 1, 1)]
-        ids = [None, None, 1, 7, 9007199254740992, 9007199254740993, *range(20, 50), *range(1000, 1100)]
-        rows = [(self.pick(ids), *self.event_texts([None])[1:4], self.pick(days), self.document()) for _ in range(400)]
+        days += [
+            date(2024, 12, 31),
+            date(2025, 2, 1),
+            date(2025, 2, 21),
+            date(2025, 2, 22),
+            date(2026, 1, 1),
+        ]
+        ids = [
+            None, None, 1, 7, 9007199254740992, 9007199254740993, *range(20, 50), *range(1000, 1100)
+        ]
+        rows = [
+            (self.pick(ids), *self.event_texts([None])[1:4], self.pick(days), self.document())
+            for _ in range(400)
+        ]
         rows += [(500, "Ada", "DE", "signup", date(2025, 1, 1), document) for document in DOCUMENTS]
         return rows + rows[:20] + [(2000, None, None, None, None, None)] * 2
 
     def events(self):
         for number in range(200):
-            props = self.pick([f'{{"k": {self.pick(MEMBER_VALUES)}}}'] * 4 + ['{"K": 99}', '{"k": 99} x', "[99]", None])
+            props = self.pick(
+                [f'{{"k": {self.pick(MEMBER_VALUES)}}}'] * 4 + [
+                    '{"K": 99}', '{"k": 99} x', "[99]", None
+                ]
+            )
             yield number // 2, self.time(), self.pick([1, None]), self.pick(EVENT_TYPES), 1.5, props
 
     def feed_lines(self):
@@ -195,17 +276,30 @@ class OddDataset:
                     yield file_id, table, 1, csv_line(name for name, _ in columns)
                 for line_no in range(2, 2 if file_id == 3 else self.pick([7, 12, 17])):
                     line = csv_line(self.pick(FEED_VALUES[kind]) for _, kind in columns)
-                    yield file_id, table, line_no, self.pick([line] * 9 + ["", line + ",x", line[: len(line) // 2]])
+                    yield (
+                        file_id,
+                        table,
+                        line_no,
+                        self.pick([line] * 9 + ["", line + ",x", line[: len(line) // 2]]),
+                    )
         yield 1, "headless", 2, "1,2"
 
     def stage_files(self):
         for number in range(12):
-            records = [csv_line(row) for row in self.batch(number)] + ['9,"two\nlines","cr\r\nlf",lone\rcr,,"{\n}"']
+            records = [csv_line(row) for row in self.batch(number)] + [
+                '9,"two\nlines","cr\r\nlf",lone\rcr,,"{\n}"'
+            ]
             records += self.random.sample(MALFORMED_LINES, 3)
             self.random.shuffle(records)
             header = self.pick([HEADER, HEADER, "", '"multi\nline",header', "\ufeff" + HEADER])
-            text = (self.pick(["\n", "\r\n"]).join([header, *records]) + self.pick(["", "\n", "\r\n", "\r"])).encode()
-            yield f"b\u00fcro {number}.csv.gz", gzip.compress(text[:100]) + gzip.compress(text[100:])
+            text = (
+                self.pick(["\n", "\r\n"]).join([header, *records]) + self.pick(
+                    ["", "\n", "\r\n", "\r"]
+                )
+            ).encode()
+            yield (
+                f"b\u00fcro {number}.csv.gz", gzip.compress(text[:100]) + gzip.compress(text[100:])
+            )
         sound = f"{HEADER}\n1,a,b,c,d,e\n".encode()
         yield "cut.csv.gz", gzip.compress(sound * 50)[:-5]
         yield "checksum.csv.gz", gzip.compress(sound)[:-8] + bytes(8)
@@ -216,7 +310,13 @@ class OddDataset:
 
     def query_history(self):
         for query_id in range(300):
-            yield query_id, self.pick(STATEMENTS), self.pick(TAGS), self.time(), self.pick([None, 0, 300, 1500, query_id])
+            yield (
+                query_id,
+                self.pick(STATEMENTS),
+                self.pick(TAGS),
+                self.time(),
+                self.pick([None, 0, 300, 1500, query_id]),
+            )
         yield 300, "SELECT 0", None, datetime(2025, 3, 9, 2, 30), 0
         yield 301, "SELECT NULL", "event_etl", datetime(1969, 12, 31, 23, 59, 59), None
 
@@ -227,20 +327,43 @@ class OddDataset:
             counts = [self.pick([5, 70, 900, 900, 5.0, "5", None, True, 2**63]) for _ in range(3)]
             log = {
                 "file": self.pick(OBJECT_NAMES[: self.pick([2, 99])]),
-                "status": self.pick(["success", "success", "error", "error", "error", "Error", "pending"]),
+                "status": self.pick(
+                    ["success", "success", "error", "error", "error", "Error", "pending"]
+                ),
                 "started_at": started.isoformat(),
-                "completed_at": (started + timedelta(seconds=self.pick([0, 1.5, 60, 60, 4000, -1]))).isoformat(),
+                "completed_at": (
+                    started + timedelta(seconds=self.pick([0, 1.5, 60, 60, 4000, -1]))
+                ).isoformat(),
                 "error": self.pick([None, "locked", "Locked", "é", "", 5]),
                 "etl_result": {
                     "rows_staged": counts[0],
-                    "merge_result": self.pick([{"merge_result": counts[1], "total_rows": counts[2]}] * 5 + [3]),
+                    "merge_result": self.pick(
+                        [{"merge_result": counts[1], "total_rows": counts[2]}] * 5 + [3]
+                    ),
                     "duration_seconds": self.pick([1.5, 2, 1e-7, "3", None]),
                 },
             }
             if self.random.random() < 0.15:
-                odd_times = ["2025-02-30T00:00:00", "2025-02-01 00:00:00", "2025-02-01T00:00:00Z", "2025-02-01T00:00:60"]
-                odd_values = [*odd_times, "2025-02-01T00:00:00.1234567", "2025-02-01T00:00:00.5", None, 5]
+                odd_times = [
+                    "2025-02-30T00:00:00",
+                    "2025-02-01 00:00:00",
+                    "2025-02-01T00:00:00Z",
+                    "2025-02-01T00:00:60",
+                ]
+                odd_values = [
+                    *odd_times, "2025-02-01T00:00:00.1234567", "2025-02-01T00:00:00.5", None, 5
+                ]
                 log[self.pick(list(log))] = self.pick(odd_values)
             body = json.dumps(log, indent=2)
-            bodies += self.pick([[body]] * 12 + [[body, body], [body, body + "\n"], [body[:-9]], [body + body]])
+            bodies += self.pick(
+                [[body]] * 12 + [[body, body], [body, body + "\n"], [body[:-9]], [body + body]]
+            )
         return enumerate(bodies, 1000)
+
+    def view_requests(self):
+        names = ["low", "LOW", "Middle", "middle", "high", "top", "parent_events", "no name"]
+        filters = [*FILTERS, *FILTERS, None, "id >", "id = 1; DROP VIEW low"]
+        for request_id in range(30):
+            command = self.pick(["create"] * 9 + ["drop", "CREATE"])
+            view = self.pick(names), self.pick([None, None, *names]), self.pick(filters)
+            yield request_id, self.time(), command, *view, self.pick([True, True, False])

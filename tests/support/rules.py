@@ -1,4 +1,4 @@
-"""The rules for single values, spelled out in plain Python without any of the library's patterns."""
+"""The rules for single values, spelled out in plain Python without the library's patterns."""
 
 import json
 import math
@@ -21,7 +21,7 @@ def fits(pattern, text):
 
 
 def read_record(text, start=0):
-    """The fields of the record at ``start``, or None if it is badly quoted, and where the next begins."""
+    """The fields of the record at ``start`` (None if badly quoted), and where the next begins."""
     fields, at = [], start
     while True:
         field = []
@@ -99,7 +99,8 @@ def to_date(text):
 
 def to_time(text):
     try:
-        return datetime.fromisoformat(text) if fits(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?", text) else None
+        is_time = fits(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?", text)
+        return datetime.fromisoformat(text) if is_time else None
     except (TypeError, ValueError):
         return None
 
@@ -114,7 +115,8 @@ class Json:
     @classmethod
     def _spell(cls, value):
         if isinstance(value, dict):
-            return "{" + ",".join(f"{name!r}:{cls._spell(value[name])}" for name in sorted(value)) + "}"
+            members = (f"{name!r}:{cls._spell(value[name])}" for name in sorted(value))
+            return "{" + ",".join(members) + "}"
         if isinstance(value, list):
             return "[" + ",".join(map(cls._spell, value)) + "]"
         return str(EXACT.normalize(value or 0)) if json_type(value) == "number" else repr(value)
@@ -131,7 +133,9 @@ class Json:
 
 def to_json(text):
     try:
-        return None if text is None else Json(json.loads(text, parse_float=Decimal, parse_constant=int))
+        return None if text is None else Json(
+            json.loads(text, parse_float=Decimal, parse_constant=int)
+        )
     except ValueError:
         return None
 
@@ -203,4 +207,10 @@ def column_type(values):
     return "INTEGER" if n_whole == n else "FLOAT" if n_number == n else "VARCHAR"
 
 
-CONVERT = {"INTEGER": to_id, "FLOAT": to_float, "DATE": to_date, "VARIANT": to_json, "VARCHAR": lambda text: text}
+CONVERT = {
+    "INTEGER": to_id,
+    "FLOAT": to_float,
+    "DATE": to_date,
+    "VARIANT": to_json,
+    "VARCHAR": lambda text: text,
+}

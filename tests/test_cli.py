@@ -28,12 +28,16 @@ def test_the_life_of_a_warehouse(run, tmp_path):
     count = "SELECT COUNT(*) || ' events' FROM PARENT_EVENTS"
     run("setup")
     assert "FAILED" in run("validate", status=1)
-    assert "loaded 1 of 1 files" in run("load", land(tmp_path, "a.csv", event_file(samples.FIRST_FILE)))
+    assert "loaded 1 of 1 files" in run(
+        "load", land(tmp_path, "a.csv", event_file(samples.FIRST_FILE))
+    )
     assert "passed" in run("validate")
 
     land(tmp_path / "bucket", "good.csv", named_rows("9,new"))
     land(tmp_path / "bucket", "bad.csv", named_rows("nine,new"))
-    assert "unreadable id" in run("watch", tmp_path / "bucket", "--once", "--no-validation", status=1)
+    assert "unreadable id" in run(
+        "watch", tmp_path / "bucket", "--once", "--no-validation", status=1
+    )
     assert "9 events" in run("sql", count)
     assert "bad.csv" in run("runs")
     assert "MERGE INTO" in run("audit")
@@ -44,7 +48,9 @@ def test_the_life_of_a_warehouse(run, tmp_path):
     assert "8 events" in run("sql", count)
     assert run("unused", "--keep-versions", 1).count("/data/") == 1
 
-    assert "RICH: 3 rows" in run("view", "--name", "rich", "--filter", "event_metadata:amount > 100")
+    assert "RICH: 3 rows" in run(
+        "view", "--name", "rich", "--filter", "event_metadata:amount > 100"
+    )
     assert "error:" in run("view", "--name", "rich", "--filter", "nope = 1", status=2)
     assert "RICH" in run("view", "--list")
     run("view", "--drop", "rich")

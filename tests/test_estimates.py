@@ -15,7 +15,7 @@ from quayside.scratch import Scratch
 from quayside.session import local_frame
 from quayside.sources.dataset import SCHEMAS
 from tests.support import rules
-from tests.support.model import Model
+from tests.support.models import Model
 from tests.support.odd_dataset import write_dataset
 
 NOON = datetime(2025, 2, 1, 12)
@@ -74,7 +74,9 @@ def test_quantiles_are_values_near_their_rank(spark, tmp_path):
 
 def test_key_candidates_on_odd_feeds(spark, odd_dataset):
     cells = {pair: cells for pair, _, cells in Model(odd_dataset).pooled_columns() if cells}
-    found = {tuple(row[:2]): row for row in schemas.approx_key_candidates(spark, odd_dataset).collect()}
+    found = {
+        tuple(row[:2]): row for row in schemas.approx_key_candidates(spark, odd_dataset).collect()
+    }
     assert found.keys() == cells.keys()
     for pair, row in found.items():
         assert (row.n_cells, row.n_nulls) == (len(cells[pair]), cells[pair].count(None))
@@ -86,7 +88,9 @@ def test_shares_of_a_small_feed_are_exact(spark, odd_dataset):
     expected = {}
     for pair, _, cells in Model(odd_dataset).pooled_columns():
         n, n_json, *shapes, _, n_number, _ = rules.profile(cells)
-        expected[pair] = tuple(count / n if n else None for count in (n_json, max(shapes), n_number))
+        expected[pair] = tuple(
+            count / n if n else None for count in (n_json, max(shapes), n_number)
+        )
     found = schemas.approx_schema_shares(spark, odd_dataset).collect()
     assert {tuple(row[:2]): tuple(row[2:5]) for row in found} == expected
 

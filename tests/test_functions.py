@@ -57,7 +57,9 @@ def test_only_exactly_one_json_value_parses(spark):
 
 
 def test_canonical_texts_are_equal_exactly_when_values_are(spark):
-    numbers = ["1e2", "100", "100.0", "1.5e-7", "0.00000015", "12e6", "12000000", "-0.0", "-0e0", "0"]
+    numbers = [
+        "1e2", "100", "100.0", "1.5e-7", "0.00000015", "12e6", "12000000", "-0.0", "-0e0", "0"
+    ]
     valid = [text for text in [*DOCUMENTS, *numbers] if rules.to_json(text)]
     canonical = evaluate(spark, json_values.canonical_json("to_json(parse_json(text))"), valid)
     pairs = {(rules.to_json(text), spelling) for text, spelling in canonical.items()}

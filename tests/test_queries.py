@@ -7,7 +7,7 @@ import pytest
 from quayside.queries import sql
 from quayside.queries.index import queries_in
 from tests.support.compare import assert_same_rows, run_sql
-from tests.support.model import Model
+from tests.support.models import Model
 
 QUERIES = queries_in()
 MODELLED = [name for name in QUERIES if hasattr(Model, name)]

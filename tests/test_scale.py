@@ -6,12 +6,13 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.operators import conflicts, duplicates, merge, scaling
+from quayside import events
+from quayside.operators import conflicts, duplicates, history, merge, scaling, staging
 from quayside.queries.index import queries_in
 from quayside.scratch import Scratch
 from quayside.sources.dataset import read_table
 from tests.support.compare import assert_same_rows
-from tests.support.model import Model
+from tests.support.models import Model
 
 QUERIES = queries_in()
 
@@ -51,7 +52,9 @@ def test_a_view_is_one_filtered_scan(spark, sample_dataset, plan_of, name, pushe
 
 def hot_table(spark, scratch):
     """A third of the rows share one id."""
-    rows = spark.range(0, 30_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS id", "md5(string(id)) AS v")
+    rows = spark.range(0, 30_000, 1, 8).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS id", "md5(string(id)) AS v"
+    )
     return scratch.store(rows)
 
 
@@ -96,12 +99,26 @@ def test_running_totals_continue_across_ranges(spark, settings):
     assert [row.total for row in found] == list(accumulate(row.n or 0 for row in found))
 
 
-@pytest.mark.parametrize("name", ["etl_run_results", "event_version_history", "run_cost_attribution"])
+@pytest.mark.parametrize("name", ["etl_run_results", "run_cost_attribution"])
 def test_results_do_not_depend_on_partitioning(spark, settings, odd_dataset, name):
     settings(AS_IF_LARGE)
     assert_same_rows(QUERIES[name](spark, odd_dataset), getattr(Model(odd_dataset), name)())
 
 
+def test_the_history_of_busy_ids_continues_across_ranges(spark, settings, odd_dataset):
+    settings(AS_IF_LARGE)
+    staged = read_table(spark, odd_dataset, "staging_events")
+    accepted = staging.without_loads(staged, staging.failed_loads(staged))
+    found = history.version_history(accepted, Scratch(spark), max_ordinary_rows=4)
+    expected = [(*row[:8], row[-1]) for row in Model(odd_dataset).event_version_history()]
+    assert_same_rows(events.print_json(found), expected)
+
+
+def test_many_keys_are_not_broadcast_however_small_they_seem(spark, plan_of):
+    keys = scaling.broadcast_only_if_few(spark.range(5), scaling.MAX_BROADCAST_ROWS + 1)
+    assert "Broadcast" not in plan_of(merge.with_keys(spark.range(10), keys))
+
+
 def test_duplicates_are_found_across_blocks_of_lines(spark, odd_dataset):
     lines = read_table(spark, odd_dataset, "event_lines")
     found = duplicates.duplicate_uploads(lines, Scratch(spark), lines_per_block=3)

@@ -1,4 +1,4 @@
-"""The streams: late and repeated deliveries, restarts, and batches that Spark runs a second time."""
+"""The streams: late and repeated deliveries, restarts, and batches that Spark runs again."""
 
 import json
 from datetime import datetime, timedelta
@@ -90,7 +90,9 @@ def test_hours_count_late_statements_once(warehouse, inbox):
     history.deliver((1, "", "a", NOON, 10), (2, "", None, NOON + timedelta(minutes=59), None))
     history.deliver((3, "", "a", NOON, 5), (4, "", "a", skipped + timedelta(minutes=30), 1))
     history.repeat_last_batch()
-    assert_same_rows(hours.read(), [(NOON, "a", 2, 15), (NOON, None, 1, None), (skipped, "a", 1, 1)])
+    assert_same_rows(
+        hours.read(), [(NOON, "a", 2, 15), (NOON, None, 1, None), (skipped, "a", 1, 1)]
+    )
 
 
 def test_a_column_type_widens_as_files_arrive(warehouse, inbox):

@@ -7,7 +7,7 @@ import pytest
 from quayside.errors import SPARK_ERRORS, ConcurrentWriteError, MissingTableError, QuaysideError
 from quayside.scratch import Scratch
 from quayside.session import local_frame
-from quayside.storage.table import MergeResult
+from quayside.storage.table import REWRITE_RARELY, MergeResult, RewritePolicy
 from quayside.storage.warehouse import Warehouse
 from tests.support.compare import assert_same_rows
 
@@ -29,9 +29,9 @@ def started_table(warehouse):
     return table
 
 
-@pytest.fixture(params=[1 << 30, 0], ids=["small table", "large table"])
+@pytest.fixture(params=[None, REWRITE_RARELY], ids=["small table", "large table"])
 def any_warehouse(spark, request):
-    return Warehouse.temporary(spark, rewrite_below_bytes=request.param)
+    return Warehouse.temporary(spark, policy=request.param)
 
 
 def test_merges_overwrite_insert_and_can_be_undone(spark, any_warehouse):
@@ -65,14 +65,14 @@ def test_only_newer_lines_change_anything(spark, any_warehouse):
 
 def test_replacing_keys_and_appending(spark, any_warehouse):
     table = started_table(any_warehouse)
-    table.replace_keys(local_frame(spark, [(1, "only", 1)], COLUMNS), "id")
-    table.replace_keys(local_frame(spark, [(2, "again", 2)], COLUMNS), None)
+    table.append(local_frame(spark, [(1, "only", 1)], COLUMNS), replacing=spark.range(1, 2))
+    table.append(local_frame(spark, [(2, "again", 2)], COLUMNS))
     assert_same_rows(any_warehouse.read("things"), [(1, "only", 1), (2, "again", 2), *START[2:]])
     assert table.row_count() == len(START)
 
 
 def test_a_large_table_keeps_its_base_until_it_is_compacted(spark):
-    table = started_table(Warehouse.temporary(spark, rewrite_below_bytes=0))
+    table = started_table(Warehouse.temporary(spark, policy=REWRITE_RARELY))
     base = table.version().base
     table.upsert(load(spark, 1, [(2, "pink", 2)]), "id")
     assert table.version().base == base
@@ -86,6 +86,21 @@ def test_a_large_table_keeps_its_base_until_it_is_compacted(spark):
     assert table.unused_folders(keep_versions=2) == []
 
 
+def test_a_large_table_is_rewritten_for_a_large_batch_or_another_key(spark):
+    table = started_table(Warehouse.temporary(spark, policy=RewritePolicy(0, above_share=0.001)))
+    table.upsert(load(spark, 1, [(3, "new", 30)]), "id")
+    assert table.version().folders.keys() == {"base", "recent"}
+    table.upsert(load(spark, 2, [(2, "pink", 20), (4, "gold", 40)]), "id")
+    assert table.version().folders.keys() == {"base"}
+
+    table.upsert(load(spark, 3, [(2, "teal", 20)]), "id")
+    assert table.version().folders.keys() == {"base", "recent", "hidden"}
+    table.upsert(load(spark, 4, [(99, "teal", 21)]), "colour", keep=["id"])
+    assert table.version().folders.keys() == {"base"}
+    changed = table.read().where("id BETWEEN 2 AND 99")
+    assert_same_rows(changed, [(2, "teal", 21), (3, "new", 30), (4, "gold", 40)])
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     table = started_table(warehouse)
     with pytest.raises(SPARK_ERRORS):

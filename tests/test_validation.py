@@ -8,7 +8,8 @@ from quayside.plans import validation
 from quayside.queries import merges, quality
 from quayside.storage.logs import WorkLog
 from tests.support import rules, samples
-from tests.support.model import Model, view_sizes
+from tests.support.models import Model
+from tests.support.models.base import view_sizes
 
 
 def test_an_unreadable_name_does_not_stop_the_other_counts(spark, odd_dataset):
@@ -47,7 +48,9 @@ def test_work_is_tagged_and_a_failed_step_is_recorded(spark, warehouse):
             assert "nightly" in spark.sparkContext.getJobTags()
             raise ZeroDivisionError
     assert "nightly" not in spark.sparkContext.getJobTags()
-    assert work.history().select("query_text", "query_tag").collect() == [("SELECT 1 / 0", "nightly")]
+    assert work.history().select("query_text", "query_tag").collect() == [
+        ("SELECT 1 / 0", "nightly")
+    ]
 
 
 def test_a_tagged_load_records_each_step_in_order(spark, sample_dataset):

@@ -113,7 +113,8 @@ def test_the_rolling_view_moves_with_the_calendar_by_default(shared):
 
 def test_ad_hoc_sql_reads_paths_in_any_clause(shared):
     query = """
-        WITH paid AS (SELECT * FROM staging_db.public.parent_events p WHERE p.event_metadata:amount > 0)
+        WITH paid AS (
+            SELECT * FROM staging_db.public.parent_events p WHERE p.event_metadata:amount > 0)
         SELECT country, SUM(event_metadata:amount), MAX(event_metadata:app.build::INT)
         FROM paid GROUP BY 1;"""
     assert_same_rows(shared.sql(query), [("DE", 200.5, 20)])

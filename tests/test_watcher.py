@@ -15,7 +15,9 @@ from tests.support.samples import land, named_rows, stored_names
 
 
 def watcher_of(warehouse, folder, **options):
-    return Watcher(warehouse, LandingFolder(warehouse.spark, str(folder)), validate=False, **options)
+    return Watcher(
+        warehouse, LandingFolder(warehouse.spark, str(folder)), validate=False, **options
+    )
 
 
 def listed(warehouse):

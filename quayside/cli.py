@@ -15,6 +15,9 @@ from quayside.queries.index import queries_in
 from quayside.session import get_session
 from quayside.storage.logs import LOAD_TAG
 from quayside.storage.warehouse import DEFAULT_NAMESPACE, Warehouse
+from quayside.streaming.jobs import STREAM_JOBS
+
+CommandAdder = Callable[..., argparse.ArgumentParser]
 
 VIEW_EXAMPLES = "examples:\n" + "\n".join(
     f'  --name {name} --filter "{filter_text}"' for name, filter_text in COMMON_FILTERS.items()
@@ -51,19 +54,40 @@ def build_parser() -> argparse.ArgumentParser:
             add_arguments(sub)
         return sub
 
-    add(commands.setup, _table)
+    _add_loading(add)
+    _add_reading(add)
+    _add_upkeep(add)
+    return parser
+
+
+def _add_loading(add: CommandAdder) -> None:
     add(commands.load, _path, _table, _validation, _multiline)
 
-    watch = add(commands.watch, _table, _validation, _multiline)
+    watch = add(commands.watch, _table, _validation, _multiline, _schedule)
     watch.add_argument("folder", help="the landing folder or bucket URI")
     watch.add_argument("--prefix", default="", help="take only the names that start with this")
-    watch.add_argument("--interval", type=float, default=POLL_SECONDS, help="seconds between polls")
-    watch.add_argument("--once", action="store_true", help="poll once and exit")
     watch.add_argument("--reload-changed", action="store_true", help="also load replaced files")
 
+    merge = add(commands.merge, _table)
+    merge.add_argument("path", help="rows with load_id, line_no and the event columns")
+    merge.add_argument("--key", choices=events.COLUMNS[:-1], default=events.KEY)
+    merge.add_argument("--columns", nargs="+", choices=events.COLUMNS, default=events.COLUMNS)
+    merge.add_argument("--strict", action="store_true", help="refuse loads that repeat a stored id")
+
+    listen = add(commands.listen, _table, _validation, _schedule)
+    listen.add_argument("inbox", help="the folder in which the notifications arrive, as Parquet")
+    listen.add_argument("--lines", required=True, help="the Parquet table of the uploads' lines")
+
+    stream = add(commands.stream, _schedule)
+    kept = "; ".join(f"{name}: {', '.join(job.tables)}" for name, job in STREAM_JOBS.items())
+    stream.add_argument("job", choices=STREAM_JOBS, help=kept)
+    stream.add_argument("inbox", help="the folder in which the rows arrive")
+
     for command in (commands.detect, commands.feed):
         add(command, _path, _multiline).add_argument("--table", required=True, help="their table")
 
+
+def _add_reading(add: CommandAdder) -> None:
     formatter = argparse.RawDescriptionHelpFormatter
     view = add(commands.view, _table, epilog=VIEW_EXAMPLES, formatter_class=formatter)
     action = view.add_mutually_exclusive_group(required=True)
@@ -84,6 +108,11 @@ def build_parser() -> argparse.ArgumentParser:
     add(commands.audit).add_argument("--tag", default=LOAD_TAG)
     add(commands.runs, _log_folder)
 
+
+def _add_upkeep(add: CommandAdder) -> None:
+    setup = add(commands.setup, _table)
+    setup.add_argument("--adopt", metavar="PATH", help="start from these Parquet files, uncopied")
+
     ledger = add(commands.ledger, _log_folder).add_mutually_exclusive_group()
     ledger.add_argument("--import-json", metavar="FILE", help="add the names in a JSON array")
     ledger.add_argument("--rebuild", action="store_true", help="add the files that logs vouch for")
@@ -93,7 +122,11 @@ def build_parser() -> argparse.ArgumentParser:
     add(commands.compact, _table)
     add(commands.unused, _table).add_argument("--keep-versions", type=int, default=10)
     add(commands.teardown)
-    return parser
+
+
+def _schedule(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--interval", type=float, default=POLL_SECONDS, help="seconds per poll")
+    parser.add_argument("--once", action="store_true", help="take what has arrived and exit")
 
 
 def _path(parser: argparse.ArgumentParser) -> None:

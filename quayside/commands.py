@@ -11,24 +11,29 @@ from quayside.operators.audit import recent_cost, recent_statements
 from quayside.plans import feeds, installation, view_tool
 from quayside.plans.batch import Batch
 from quayside.plans.load import load_files
+from quayside.plans.upsert import merge_loads
 from quayside.plans.validation import validate as run_checks
 from quayside.plans.watcher import Watcher
 from quayside.queries.index import queries_in
 from quayside.scratch import Scratch
 from quayside.session import utc_now
 from quayside.sources import run_logs
-from quayside.sources.landing import BY_NAME, LandingFolder, read_feed
+from quayside.sources.dataset import SCHEMAS
+from quayside.sources.landing import BY_NAME, LandingFolder, UploadLog, read_feed
 from quayside.storage.ledger import Ledger
 from quayside.storage.logs import RunLog, WorkLog
 from quayside.storage.warehouse import QUALIFIER, Warehouse
+from quayside.streaming.ingest import watch_uploads
+from quayside.streaming.jobs import STREAM_JOBS
+from quayside.streaming.runner import Schedule, read_inbox
 
 # A terminal gets this many rows of a result, and a line that says so if there are more.
 SHOWN_ROWS = 50
 
 
-def setup(warehouse: Warehouse, table: str) -> None:
-    """Create the empty event table and its default views."""
-    installation.set_up(warehouse, table)
+def setup(warehouse: Warehouse, table: str, adopt: str | None) -> None:
+    """Create the event table, if it is absent, and its default views."""
+    installation.set_up(warehouse, table, adopt)
 
 
 def load(warehouse: Warehouse, path: str, table: str, validation: bool, multiline: bool) -> bool:
@@ -53,6 +58,39 @@ def watch(
     return _show_batch(warehouse, watcher.poll()) if once else watcher.run(interval)
 
 
+def merge(
+    warehouse: Warehouse, path: str, table: str, key: str, columns: list[str], strict: bool
+) -> None:
+    """Upsert loads that are already staged as Parquet text columns."""
+    staged = warehouse.spark.read.schema(SCHEMAS["staging_events"]).parquet(path)
+    columns = list(dict.fromkeys([events.KEY, key, *columns]))
+    result = merge_loads(warehouse, staged, table, key, columns, strict)
+    print(f"{result.inserted} rows inserted, {result.updated} updated, {result.total_rows} in all")
+
+
+def listen(
+    warehouse: Warehouse,
+    inbox: str,
+    lines: str,
+    table: str,
+    validation: bool,
+    interval: float,
+    once: bool,
+) -> None:
+    """Keep loading the uploads that a stream of notifications announces."""
+    spark = warehouse.spark
+    landing = UploadLog.of_lines(lambda: spark.read.schema(SCHEMAS["event_lines"]).parquet(lines))
+    watcher = Watcher(warehouse, landing, table, validation)
+    schedule = Schedule(f"{warehouse.root}/streams/uploads/{watcher.table.name}", interval, once)
+    watch_uploads(watcher, read_inbox(spark, inbox, "bucket_uploads"), schedule).awaitTermination()
+
+
+def stream(warehouse: Warehouse, job: str, inbox: str, interval: float, once: bool) -> None:
+    """Keep a table current from the Parquet files that arrive in a folder."""
+    schedule = Schedule(f"{warehouse.root}/streams/{job}", interval, once)
+    STREAM_JOBS[job].start(warehouse, inbox, schedule).awaitTermination()
+
+
 def detect(warehouse: Warehouse, path: str, table: str, multiline: bool) -> None:
     """Print the table that CSV files of any layout call for, and how later files differ."""
     with Scratch(warehouse.spark) as scratch:

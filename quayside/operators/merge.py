@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.quoting import quote
@@ -61,11 +61,11 @@ def resolve(
 
 
 def inserts(changes: DataFrame) -> DataFrame:
-    return changes.where(F.col(MATCHES) == 0)
+    return changes.where(f"{MATCHES} = 0")
 
 
 def updates(changes: DataFrame) -> DataFrame:
-    return changes.where(F.col(MATCHES) > 0)
+    return changes.where(f"{MATCHES} > 0")
 
 
 def apply_changes(
@@ -78,17 +78,17 @@ def apply_changes(
     that the target is not shuffled, and can be split at a hot key.
     """
     overwritten = overwritten_columns(changes, key, keep)
-    old_key, new_key = F.col(f"old.{quote(key)}"), F.col(f"new.{quote(key)}")
-    is_matched = new_key.isNotNull()
+    is_matched = f"new.{quote(key)} IS NOT NULL"
 
-    def merged(name: str) -> Column:
-        old = F.col(f"old.{quote(name)}")
+    def merged(name: str) -> str:
+        column = quote(name)
         if name.lower() not in overwritten:
-            return old
-        return F.when(is_matched, F.col(f"new.{quote(name)}")).otherwise(old).alias(name)
+            return f"old.{column}"
+        return f"IF({is_matched}, new.{column}, old.{column}) AS {column}"
 
-    joined = target.alias("old").join(updates(changes).alias("new"), old_key == new_key, "left")
-    return append(joined.select(*map(merged, target.columns)), inserts(changes))
+    same_key = F.expr(f"old.{quote(key)} = new.{quote(key)}")
+    joined = target.alias("old").join(updates(changes).alias("new"), same_key, "left")
+    return append(joined.selectExpr(*map(merged, target.columns)), inserts(changes))
 
 
 def overwritten_columns(changes: DataFrame, key: str, keep: Collection[str]) -> set[str]:

@@ -7,8 +7,15 @@ from quayside.plans.default_views import deploy_defaults
 from quayside.storage.warehouse import Warehouse
 
 
-def set_up(warehouse: Warehouse, table: str = events.PARENT_TABLE) -> None:
-    """Create the event table if it is absent, and deploy its default views."""
+def set_up(
+    warehouse: Warehouse, table: str = events.PARENT_TABLE, existing_files: str | None = None
+) -> None:
+    """Create the event table if it is absent, and deploy its default views.
+
+    The table starts empty, or from ``existing_files``: Parquet with the metadata as JSON text.
+    """
+    if existing_files and not warehouse.has_table(table):
+        warehouse.table(table).adopt(existing_files, events.TABLE_COLUMNS)
     warehouse.table(table).create_if_absent(events.TABLE_COLUMNS)
     deploy_defaults(warehouse.views, table)
 

@@ -184,7 +184,7 @@ def _stage(landing: Landing, queue: Ordered, names_repeat: bool, scratch: Scratc
     is_loaded = F.expr(attempts.IS_SUCCESS)
     rows_loaded = F.when(is_loaded, F.col("rows_staged")).otherwise(0)
     judged, totals = scratch.store_measured(
-        attempts.until_first_success(judged) if names_repeat else judged,
+        attempts.until_first_success(scratch.store(judged)) if names_repeat else judged,
         files_tried=F.count("*"),
         files_loaded=F.count_if(is_loaded),
         rows_staged=F.sum(rows_loaded),

@@ -12,22 +12,37 @@ SUMMARY_TABLE = "DAILY_COUNTRY_SUMMARY"
 
 
 def daily_country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish signups, purchases, revenue and session length per day and country."""
+    """Publish signups, purchases, revenue and session length per day and country.
+
+    The summary replaces the stored one. Null dates and countries are groups of their own, so
+    ``n_events`` adds up to the size of the table.
+    """
     table = Warehouse.temporary(spark).table(SUMMARY_TABLE)
     table.overwrite(analytics.daily_country_summary(parent_events(spark, data_dir)))
     return table.read()
 
 
 def signup_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per signup day, the share of users who bought within a week."""
+    """Per signup day, the share of users who bought within a week.
+
+    A user counts once, on the day of their first signup, and is linked to purchases by the user
+    in the metadata.
+    """
     return analytics.signup_conversion(parent_events(spark, data_dir))
 
 
 def top_spenders_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten users with the highest purchase total in each country."""
+    """The ten users with the highest purchase total in each country.
+
+    Amounts are rounded to cents and added exactly. Ties go to the lower user id.
+    """
     return analytics.top_spenders(parent_events(spark, data_dir))
 
 
 def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated number of users per country, per month and overall."""
+    """The estimated number of users per country, per month and overall.
+
+    ``level`` says which of the two a row is grouped by. A user counts once in every group, and
+    the estimate is within a few percent.
+    """
     return analytics.distinct_users(parent_events(spark, data_dir))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,8 +35,10 @@ def open_ledger(warehouse: Warehouse, data_dir: str) -> Ledger:
 
 def upload_log(spark: SparkSession, data_dir: str) -> UploadLog:
     """The dataset's landing area."""
-    uploads = read_table(spark, data_dir, "bucket_uploads")
-    return UploadLog(uploads, read_to_parse(spark, data_dir, "event_lines"))
+    return UploadLog(
+        partial(read_table, spark, data_dir, "bucket_uploads"),
+        partial(read_to_parse, spark, data_dir, "event_lines"),
+    )
 
 
 def parent_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,39 +15,63 @@ from quayside.storage.warehouse import Warehouse
 
 
 def csv_stage_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the event files as six text columns, skipping headers and malformed lines."""
+    """Stage the event files as six text columns, skipping headers and malformed lines.
+
+    One row per well-formed data line, with its upload and line number. Null words become null;
+    nothing is trimmed or converted, so a bad id or date rejects no line here.
+    """
     warehouse = Warehouse.temporary(spark)
     stage.stage_lines(warehouse, read_to_parse(spark, data_dir, "event_lines"))
     return warehouse.read(stage.STAGING_TABLE)
 
 
 def csv_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The malformed lines that staging sets aside, with the reason, for senders to repair."""
+    """The malformed lines that staging sets aside, with the reason, for senders to repair.
+
+    The reason is 'bad_quoting', 'too_few_fields' or 'too_many_fields'. Every non-empty line after
+    the header ends up either here or in the staging table.
+    """
     warehouse = Warehouse.temporary(spark)
     stage.stage_lines(warehouse, read_to_parse(spark, data_dir, "event_lines"), quarantine=True)
     return warehouse.read(stage.QUARANTINE_TABLE)
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per event file, whether loading by position would misplace columns or lose its first row."""
+    """Per event file, whether loading by position would misplace columns or lose its first row.
+
+    The verdict on the header is 'ok', 'reordered', 'other_names', 'other_width' or 'unreadable'.
+    Loading never looks at headers, so this is the only place where they are noticed.
+    """
     return staging.check_headers(read_table(spark, data_dir, "event_lines"))
 
 
 def bucket_listing(
     spark: SparkSession, data_dir: str, prefixes: Sequence[str] = ("", "archive/", "logs/")
 ) -> DataFrame:
-    """The landing area under each prefix, one level deep, with object counts and sizes."""
+    """The landing area under each prefix, one level deep, with object counts and sizes.
+
+    Only the newest upload of each name counts. Deeper objects are summed up in one entry for
+    their folder.
+    """
     return discovery.list_entries(read_table(spark, data_dir, "bucket_uploads"), prefixes)
 
 
 def new_file_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event files that the ledger does not list yet."""
+    """The event files that the ledger does not list yet.
+
+    One row per top-level ``.csv`` name, with its newest upload. This is what the next poll would
+    try to load; a missing ledger counts as empty.
+    """
     ledger = open_ledger(Warehouse.temporary(spark), data_dir)
     return discovery.new_files(read_table(spark, data_dir, "bucket_uploads"), ledger.entries())
 
 
 def missed_reuploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files that were replaced after they were loaded, which a plain poll never picks up."""
+    """The files that were replaced after they were loaded, which a plain poll never picks up.
+
+    One row per name in the ledger that has uploads after the start of its last successful run,
+    with their number and the newest.
+    """
     return discovery.missed_reuploads(
         read_table(spark, data_dir, "bucket_uploads"),
         read_table(spark, data_dir, "processed_files"),
@@ -56,5 +80,9 @@ def missed_reuploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uploads that repeat the content of an earlier one."""
+    """The uploads that repeat the content of an earlier one.
+
+    Headers and empty lines are ignored; the other lines must be equal and in the same order. Each
+    copy points to the lowest upload with that content.
+    """
     return duplicates.duplicate_uploads(read_table(spark, data_dir, "event_lines"), Scratch(spark))

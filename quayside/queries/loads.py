@@ -31,9 +31,13 @@ NIGHTLY_POLLS = tuple(EXPORTED_AT - timedelta(days=days) for days in (2, 1, 0))
 
 
 def etl_run_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every event file, and return the stored result of each."""
+    """Load every event file, and return the stored result of each.
+
+    One row per file, as if they had been loaded one at a time: its status, the rows staged,
+    inserted and updated, and the size of the table after it.
+    """
     warehouse = open_warehouse(spark, data_dir)
-    landing = UploadLog.of_lines(read_to_parse(spark, data_dir, "event_lines"))
+    landing = UploadLog.of_lines(lambda: read_to_parse(spark, data_dir, "event_lines"))
     LoadJob(warehouse, validate=False).run(landing, landing.uploads())
     results = RunLog(warehouse).attempts()
     return results.select("upload_id", "status", "rows_staged", "inserted", "updated", "total_rows")
@@ -42,7 +46,11 @@ def etl_run_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def watch_retry_failed(
     spark: SparkSession, data_dir: str, poll_times: Sequence[datetime] = NIGHTLY_POLLS
 ) -> DataFrame:
-    """Poll the bucket as it was at each time, and return the run log. Failed files are retried."""
+    """Poll the bucket as it was at each time, and return the run log. Failed files are retried.
+
+    One row per attempt. A bad file blocks no other and stays out of the ledger, so every poll
+    tries its newest upload until one succeeds.
+    """
     warehouse = open_warehouse(spark, data_dir)
     open_ledger(warehouse, data_dir)
     landing = upload_log(spark, data_dir)
@@ -54,7 +62,11 @@ def watch_retry_failed(
 
 
 def watch_reload_changed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One poll that also loads the files replaced since their last load; gives the event table."""
+    """One poll that also loads the files replaced since their last load; gives the event table.
+
+    This lets corrections arrive that are sent under the same name. A reload only upserts, so rows
+    that the new content lacks stay in the table.
+    """
     warehouse = open_warehouse(spark, data_dir)
     open_ledger(warehouse, data_dir).rebuild(logged_runs(spark, data_dir), add_names=False)
     Watcher(warehouse, upload_log(spark, data_dir), validate=False, reload_changed=True).poll()
@@ -62,7 +74,11 @@ def watch_reload_changed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def teardown_and_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop views, tables and ledger, reload the whole bucket, and count the rows in each phase."""
+    """Drop views, tables and ledger, reload the whole bucket, and count the rows in each phase.
+
+    One row per phase ('before', 'dropped', 'rebuilt') and table or view. A count of -1 means that
+    it did not exist then. Landed files are never touched.
+    """
 
     def counts(phase: str, warehouse: Warehouse) -> list[tuple]:
         counted = count_rows(warehouse, [events.PARENT_TABLE, *DEFAULT_VIEWS])

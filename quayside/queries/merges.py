@@ -25,21 +25,32 @@ HISTORY_TABLE = "EVENT_HISTORY"
 
 
 def staging_typed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged rows as typed rows: strict for the id, lenient for dates and JSON."""
+    """The staged rows as typed rows: strict for the id, lenient for dates and JSON.
+
+    A load with an unreadable id gives no rows and is reported in a table of failed loads. A bad
+    date or broken JSON only becomes null.
+    """
     staged = read_to_parse(spark, data_dir, "staging_events").drop("staged_at")
     typed = staging.typed_rows(upsert.accept_loads(Warehouse.temporary(spark), staged))
     return as_result(typed.withColumn("has_metadata", F.isnotnull(events.METADATA)))
 
 
 def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the staging table by id, drop it, and return the stored event table."""
+    """Upsert the staging table by id, drop it, and return the stored event table.
+
+    Per id the highest load and line win. They replace all other columns of every row with that
+    id, or are inserted once. Rows without an id are always inserted. The result is flattened.
+    """
     warehouse = _with_staging_table(spark, data_dir)
     upsert.merge_staging_table(warehouse)
     return flat_events(warehouse)
 
 
 def merge_partial_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert a source without name and country. Matched rows keep theirs."""
+    """Upsert a source without name and country. Matched rows keep theirs.
+
+    Inserted rows have null in both. The result is the whole stored table, flattened.
+    """
     warehouse = open_warehouse(spark, data_dir)
     columns = ("id", "event_type", "event_date", "event_metadata")
     upsert.merge_loads(warehouse, _staged(spark, data_dir), columns=columns)
@@ -47,28 +58,44 @@ def merge_partial_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_on_other_key(spark: SparkSession, data_dir: str, key: str = "name") -> DataFrame:
-    """Upsert by another column than the id."""
+    """Upsert by another column than the id.
+
+    Matched rows keep their own id. A winner that matches nothing is inserted with its id, even if
+    the table has that id already. The result is the whole stored table, flattened.
+    """
     warehouse = open_warehouse(spark, data_dir)
     upsert.merge_loads(warehouse, _staged(spark, data_dir), key=key)
     return flat_events(warehouse)
 
 
 def merge_strict_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert only the loads that pass the strict check, so no stored row gets a guessed value."""
+    """Upsert only the loads that pass the strict check, so no stored row gets a guessed value.
+
+    Each load is judged against the table as it was before the merge, and the refused ones are
+    reported in a table. The result is the whole stored table, flattened.
+    """
     warehouse = open_warehouse(spark, data_dir)
     upsert.merge_loads(warehouse, _staged(spark, data_dir), strict=True)
     return flat_events(warehouse)
 
 
 def merge_without_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert as into a very large table: only changed rows are written, and reads combine both."""
+    """Upsert as into a very large table: only changed rows are written, and reads combine both.
+
+    The files of the existing table stay as they are. The result equals that of
+    :func:`merge_upsert`.
+    """
     warehouse = open_warehouse(spark, data_dir, policy=REWRITE_RARELY)
     upsert.merge_loads(warehouse, _staged(spark, data_dir))
     return flat_events(warehouse)
 
 
 def merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counts of merging the same loads twice. The second time adds only rows without an id."""
+    """The counts of merging the same loads twice. The second time adds only rows without an id.
+
+    One row per run: the rows inserted and updated, and the table's rows, distinct ids and null
+    ids afterwards. It shows that a load can be repeated safely.
+    """
     warehouse = open_warehouse(spark, data_dir)
     table = warehouse.table(events.PARENT_TABLE)
     accepted = upsert.accept_loads(warehouse, _staged(spark, data_dir))
@@ -82,7 +109,10 @@ def merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_lookup_by_id(spark: SparkSession, data_dir: str, event_id: int = 1) -> DataFrame:
-    """The stored rows of one event before and after the merge."""
+    """The stored rows of one event before and after the merge.
+
+    A spot check: ``phase`` is 'before' or 'after', and the filter on the id reaches both scans.
+    """
     warehouse = open_warehouse(spark, data_dir)
 
     def look_up(phase: str) -> DataFrame:
@@ -97,7 +127,11 @@ def event_lookup_by_id(spark: SparkSession, data_dir: str, event_id: int = 1) ->
 def parent_rollback(
     spark: SparkSession, data_dir: str, undo_from: datetime = datetime(2025, 2, 26)
 ) -> DataFrame:
-    """Merge the rows staged before a time, then the rest, and undo the second merge."""
+    """Merge the rows staged before a time, then the rest, and undo the second merge.
+
+    The rollback writes no rows. It publishes the earlier version again, and the result is what
+    the table's name then shows, flattened.
+    """
     warehouse = open_warehouse(spark, data_dir)
     table = warehouse.table(events.PARENT_TABLE)
     accepted = upsert.accept_loads(warehouse, _staged(spark, data_dir))
@@ -108,7 +142,11 @@ def parent_rollback(
 
 
 def views_follow_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the merge shows in the default views, which are deployed only once, before it."""
+    """How the merge shows in the default views, which are deployed only once, before it.
+
+    One row per view, with its rows before and after and the distinct ids that entered and left
+    it.
+    """
     warehouse = open_warehouse(spark, data_dir)
     before = {name: warehouse.read(name) for name in deploy_defaults(warehouse.views)}
     upsert.merge_loads(warehouse, _staged(spark, data_dir))
@@ -121,7 +159,11 @@ def views_follow_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_and_record_work(spark: SparkSession, data_dir: str, tag: str = LOAD_TAG) -> DataFrame:
-    """Run the steps of a load under a tag, and return the statement history that they stored."""
+    """Run the steps of a load under a tag, and return the statement history that they stored.
+
+    One row per step, in the form that the audit reports read. The tag is also on every Spark job
+    of the load, so the cluster's own history can be searched by it.
+    """
     warehouse = _with_staging_table(spark, data_dir)
     table, staging_table = warehouse.table(events.PARENT_TABLE), warehouse.table(STAGING_TABLE)
     with WorkLog(warehouse, tag) as work:
@@ -139,23 +181,39 @@ def tag_and_record_work(spark: SparkSession, data_dir: str, tag: str = LOAD_TAG)
 
 
 def merge_strict_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which loads a strict merge would refuse: for unreadable ids, or for repeating a stored id."""
+    """Which loads a strict merge would refuse: for unreadable ids, or for repeating a stored id.
+
+    One row per load, judged alone against the table, with its counts and the verdict 'bad_id',
+    'ambiguous' or 'ok'. Nothing is merged.
+    """
     table = read_table(spark, data_dir, "parent_events")
     return merge_reports.strict_check(_staged(spark, data_dir), table)
 
 
 def merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that the merge really changes, leaving out unchanged resends."""
+    """The rows that the merge really changes, leaving out unchanged resends.
+
+    One row per insert and per altered table row, with the staged line behind it and the columns
+    that differ. Metadata compares as JSON, so new spacing is no change.
+    """
     return merge_reports.change_feed(parent_events(spark, data_dir), _changes(spark, data_dir))
 
 
 def merge_overwrite_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which loads erase stored values, since an update overwrites a column even with null."""
+    """Which loads erase stored values, since an update overwrites a column even with null.
+
+    One row per winning load and flattened field, with the table rows that lose a value and the
+    lowest of their ids. Nothing is merged.
+    """
     return merge_reports.overwrite_losses(parent_events(spark, data_dir), _changes(spark, data_dir))
 
 
 def event_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the successive versions of each staged event."""
+    """Store and return the successive versions of each staged event.
+
+    An id gets a new version whenever a load sends other values than the load before did.
+    ``to_load_id`` is null for the current version.
+    """
     table = Warehouse.temporary(spark).table(HISTORY_TABLE)
     with Scratch(spark) as scratch:
         table.overwrite(history.version_history(_accepted(spark, data_dir, scratch), scratch))
@@ -164,13 +222,20 @@ def event_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_conflict_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged loads in groups that share no id with each other."""
+    """The staged loads in groups that share no id with each other.
+
+    One row per accepted load, with its group and its place in it. Separate groups can be merged
+    or replayed in any order; within a group the order matters.
+    """
     scratch = Scratch(spark)
     return conflicts.conflict_groups(_accepted(spark, data_dir, scratch), scratch)
 
 
 def approx_hot_merge_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that are sent so often that they dominate the staged rows."""
+    """The ids that are sent so often that they dominate the staged rows.
+
+    Every id on at least 0.5% of the rows is listed, with an estimate of its rows.
+    """
     return merge_reports.hot_keys(_staged(spark, data_dir))
 
 

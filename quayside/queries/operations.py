@@ -17,7 +17,10 @@ from quayside.storage.warehouse import Warehouse
 
 
 def audit_recent_queries(spark: SparkSession, data_dir: str, tag: str = LOAD_TAG) -> DataFrame:
-    """The load job's ten latest statements."""
+    """The load job's ten latest statements.
+
+    Statements that started at the same time are ranked by the higher id.
+    """
     return audit.recent_statements(_history(spark, data_dir), tag)
 
 
@@ -29,7 +32,11 @@ def audit_cost_7d(
 
 
 def audit_cost_by_statement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Time by day, tag and kind of statement, to see which step costs most."""
+    """Time by day, tag and kind of statement, to see which step costs most.
+
+    The kind is the statement's first word, or 'OTHER'. ``day_share`` is its part of all time
+    spent that day.
+    """
     return audit.cost_by_statement(_history(spark, data_dir))
 
 
@@ -39,7 +46,10 @@ def approx_query_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def run_log_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the JSON run logs as a typed table of runs, setting damaged ones aside."""
+    """Store the JSON run logs as a typed table of runs, setting damaged ones aside.
+
+    A log needs a file, a status and two valid times. Logs that were saved twice are one run.
+    """
     warehouse = Warehouse.temporary(spark)
     stage.stage_run_logs(warehouse, read_to_parse(spark, data_dir, "run_logs"))
     return warehouse.read(stage.RUNS_TABLE)
@@ -51,24 +61,39 @@ def run_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_retry_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every file that ever failed, and whether it recovered."""
+    """Every file that ever failed, and whether it recovered.
+
+    One row per file, with its errors, the time from its first error to the next success, and
+    whether its last run failed.
+    """
     return run_reports.retry_history(_stored_runs(spark, data_dir))
 
 
 def run_cost_attribution(spark: SparkSession, data_dir: str, tag: str = LOAD_TAG) -> DataFrame:
-    """The tagged statements and their time, by the runs during which they started."""
+    """The tagged statements and their time, by the runs during which they started.
+
+    One row per run. Where runs overlap, a statement counts in full for each.
+    """
     runs = logged_runs(spark, data_dir)
     return audit.cost_per_run(runs, _history(spark, data_dir), tag, Scratch(spark))
 
 
 def ingest_latency(spark: SparkSession, data_dir: str, now: datetime = EXPORTED_AT) -> DataFrame:
-    """How long each landed file waited to be loaded, or has been waiting."""
+    """How long each landed file waited to be loaded, or has been waiting.
+
+    The wait runs from a name's first upload to the end of the first successful run after it, or
+    to ``now``. ``within_one_poll`` tells whether the watcher kept up.
+    """
     uploads = read_table(spark, data_dir, "bucket_uploads")
     return run_reports.ingest_latency(uploads, logged_runs(spark, data_dir), now, POLL_SECONDS)
 
 
 def ledger_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair the ledger from the run logs, so that files whose mark was lost are not reloaded."""
+    """Repair the ledger from the run logs, so that files whose mark was lost are not reloaded.
+
+    One row per name in the new ledger. ``evidence`` is 'both', 'ledger_only' or 'log_only'. No
+    name is ever removed.
+    """
     ledger = open_ledger(Warehouse.temporary(spark), data_dir)
     former, runs = ledger.entries(), _stored_runs(spark, data_dir)
     ledger.rebuild(runs)
@@ -79,7 +104,11 @@ def ledger_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_run_duration(
     spark: SparkSession, data_dir: str, learn_before: datetime = datetime(2025, 2, 12)
 ) -> DataFrame:
-    """Predict how long the later loads take from the earlier ones, to plan polls and capacity."""
+    """Predict how long the later loads take from the earlier ones, to plan polls and capacity.
+
+    The model is linear in the rows staged and the size of the table. One row per later run puts
+    the prediction next to its real duration.
+    """
     return durations.predict_durations(_stored_runs(spark, data_dir), learn_before)
 
 

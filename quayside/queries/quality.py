@@ -18,7 +18,11 @@ from quayside.sources.dataset import read_table, read_to_parse
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The checks that end a load. The readable report is logged and written to the warehouse."""
+    """The checks that end a load. The readable report is logged and written to the warehouse.
+
+    Five rows: the sizes of the table and its two default views, the rows that hold JSON, and the
+    sample rows shown. A check passes if its value is above 0.
+    """
     warehouse = open_warehouse(spark, data_dir)
     deploy_defaults(warehouse.views)
     report = validation.validate(warehouse)
@@ -52,27 +56,46 @@ def validate_variant_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_parent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repeated and null ids of the event table, whose key nothing enforces."""
+    """The repeated and null ids of the event table, whose key nothing enforces.
+
+    ``problem`` is 'null_id', 'exact_repeat' if all rows of an id agree, or else 'conflict'.
+    """
     return quality.key_problems(read_table(spark, data_dir, "parent_events"), Scratch(spark))
 
 
 def metadata_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The metadata values that the views cannot convert, by member and JSON type."""
+    """The metadata values that the views cannot convert, by member and JSON type.
+
+    The views show such values as null, so this is where they get noticed. Each row has an id to
+    look up as an example.
+    """
     return quality.cast_failures(parent_events(spark, data_dir))
 
 
 def metadata_path_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every path in the metadata with its types and dates, for deciding what to flatten."""
+    """Every path in the metadata with its types and dates, for deciding what to flatten.
+
+    One row per path and JSON type, at any depth: ``$`` is the whole value, ``.name`` a member and
+    ``[]`` any element of an array.
+    """
     return json_paths.path_census(read_to_parse(spark, data_dir, "parent_events"), Scratch(spark))
 
 
 def load_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per staged load, the values that typing would lose and the late or future events."""
+    """Per staged load, the values that typing would lose and the late or future events.
+
+    An event is late if it is dated more than seven days before it was staged. Loads that would
+    fail are scored too.
+    """
     return quality.load_scorecard(read_to_parse(spark, data_dir, "staging_events"))
 
 
 def reconcile_files_to_parent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the files in the ledger really are reflected in the event table."""
+    """Whether the files in the ledger really are reflected in the event table.
+
+    One row per listed file that is still in the bucket, with how many of its ids the table lacks,
+    holds with the same values, or holds with others, as after a later update.
+    """
     landed = discovery.current_objects(read_table(spark, data_dir, "bucket_uploads"))
     files = discovery.in_ledger(landed, read_table(spark, data_dir, "processed_files"))
     lines = read_to_parse(spark, data_dir, "event_lines")

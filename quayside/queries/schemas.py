@@ -13,57 +13,96 @@ from quayside.storage.warehouse import QUALIFIER, Warehouse
 
 
 def csv_scan_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cell of every feed file, as text under the file's own header."""
+    """Every cell of every feed file, as text under the file's own header.
+
+    This is what type detection sees: the usual spellings of a missing value are null, short lines
+    are padded, and lines that are too long or badly quoted are skipped.
+    """
     headers = Scratch(spark).store(detection.headers(read_table(spark, data_dir, "feed_lines")))
     return detection.scan_cells(_lines(spark, data_dir), headers)
 
 
 def schema_profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file and column, how many values look like JSON, dates and numbers."""
+    """Per file and column, how many values look like JSON, dates and numbers.
+
+    These counters explain every detected type. A value may count in several of them, and a column
+    without data has zeros.
+    """
     return detection.profile_files(_lines(spark, data_dir))
 
 
 def schema_detect_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The detected type of every column of every feed file."""
+    """The detected type of every column of every feed file.
+
+    The first that fits all of a column's values well enough wins: VARIANT, DATE, INTEGER, FLOAT,
+    and else VARCHAR.
+    """
     return detection.detect_files(_lines(spark, data_dir))
 
 
 def schema_detect_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The detected type of each column of the whole staging table, with the shares behind it."""
+    """The detected type of each column of the whole staging table, with the shares behind it.
+
+    Six rows, from one pass over all staged rows, including those of loads that would fail.
+    """
     return detection.detect_table(read_to_parse(spark, data_dir, "staging_events"), events.COLUMNS)
 
 
 def ddl_generate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create each feed's table from its first file, and return the definitions."""
+    """Create each feed's table from its first file, and return the definitions.
+
+    One CREATE TABLE statement per feed, with upper-case column names. Later files never change
+    it.
+    """
     detected = _table_layouts(spark, data_dir)
     feeds.create_tables(Warehouse.temporary(spark), detected)
     return layouts.table_definitions(detected, QUALIFIER)
 
 
 def etl_load_any_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every feed into a table of its detected types, and describe the stored columns."""
+    """Load every feed into a table of its detected types, and describe the stored columns.
+
+    A feed whose first column is INTEGER is upserted by it, and any other is appended. One row per
+    table and column gives the rows, filled values and distinct values that were read back.
+    """
     warehouse = Warehouse.temporary(spark)
     loaded = feeds.load_feeds(warehouse, read_table(spark, data_dir, "feed_lines"))
     return feeds.describe(warehouse, loaded)
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How later feed files differ from the first, whose layout the table keeps."""
+    """How later feed files differ from the first, whose layout the table keeps.
+
+    One row per later file, column and change: 'added', 'missing', 'moved' or 'retyped'. Loading
+    is by position, so each of them can put values into the wrong column.
+    """
     return layouts.drift(Scratch(spark).store(layouts.file_layouts(_lines(spark, data_dir))))
 
 
 def schema_misfit_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per typed feed column, the values that loading would turn into null."""
+    """Per typed feed column, the values that loading would turn into null.
+
+    With their number come the files that hold any and the commonest offender, which is usually a
+    spelling of "missing" that the sender should change.
+    """
     return feed_checks.misfits(_lines(spark, data_dir), _table_layouts(spark, data_dir))
 
 
 def approx_schema_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A cheap estimate of which feed columns hold JSON or dates."""
+    """A cheap estimate of which feed columns hold JSON or dates.
+
+    The shares of JSON, dates and numbers are within 0.03 of the exact ones over all files of a
+    table. Use it to decide where full detection is worth its cost.
+    """
     return feed_checks.estimate_shares(_lines(spark, data_dir), Scratch(spark))
 
 
 def approx_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of how unique each feed column is, for choosing a merge key."""
+    """An estimate of how unique each feed column is, for choosing a merge key.
+
+    Cells and nulls are counted exactly over all files of a table, and distinct texts to within a
+    few percent. A good key has a ``uniqueness`` near 1.
+    """
     return feed_checks.key_candidates(csv_scan_cells(spark, data_dir))
 
 

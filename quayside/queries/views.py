@@ -30,17 +30,27 @@ LARGE_PURCHASES_BY_CHANNEL = """
 
 
 def flatten_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event table with user, session duration and amount as typed columns."""
+    """The event table with user, session duration and amount as typed columns.
+
+    A JSON number converts, and so does a string that holds only a decimal number. Anything else
+    is null rather than an error. User and duration are rounded half away from zero.
+    """
     return as_result(events.flatten(parent_events(spark, data_dir)))
 
 
 def view_germany_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The default view of German events."""
+    """The default view of German events.
+
+    The country must be exactly 'DE'. Bad metadata gives null members and never removes a row.
+    """
     return _default_view(spark, data_dir, default_views.GERMANY_EVENTS)
 
 
 def view_recent_signups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The default view of signups, which has no date limit."""
+    """The default view of signups, which has no date limit.
+
+    The event type must be exactly 'signup'. User and session duration are flattened.
+    """
     return _default_view(spark, data_dir, default_views.RECENT_SIGNUPS)
 
 
@@ -66,7 +76,10 @@ def view_date_range_unflattened(
 def view_high_value(
     spark: SparkSession, data_dir: str, filter_text: str = "event_metadata:amount > 100"
 ) -> DataFrame:
-    """A custom view that filters on a JSON member written without a cast."""
+    """A custom view that filters on a JSON member written without a cast.
+
+    The member is read as a number because it is compared with one, so "100.01" passes as well.
+    """
     return as_result(open_warehouse(spark, data_dir).views.create("HIGH_VALUE", filter_text))
 
 
@@ -86,12 +99,19 @@ def view_over_other_table(
 def view_set_counts(
     spark: SparkSession, data_dir: str, filters: Mapping[str, str] = default_views.COMMON_FILTERS
 ) -> DataFrame:
-    """Deploy a set of custom views, and count the rows and users of each."""
+    """Deploy a set of custom views, and count the rows and users of each.
+
+    ``filters`` maps view names to filter texts. Every view gets a row, even if it is empty.
+    """
     return view_tool.create_views(open_warehouse(spark, data_dir), filters)
 
 
 def view_tool_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry out the users' view requests, and return the outcome of each."""
+    """Carry out the users' view requests, and return the outcome of each.
+
+    A bad name, source or filter, a cycle or a hidden statement is refused and changes nothing.
+    ``row_count`` is the size of a new view at the moment it was created.
+    """
     requests = read_table(spark, data_dir, "view_requests")
     return view_tool.apply_requests(open_warehouse(spark, data_dir), requests)
 
@@ -102,14 +122,22 @@ def view_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def view_stack_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The views that exist after the users' requests, showing those that a drop has broken."""
+    """The views that exist after the users' requests, showing those that a drop has broken.
+
+    ``depth`` counts the views down to the event table. It is null if one of them is missing, and
+    ``row_count`` is -1 if the view can no longer be read.
+    """
     return view_tool.stack_health(_after_requests(spark, data_dir))
 
 
 def adhoc_sql(
     spark: SparkSession, data_dir: str, query: str = LARGE_PURCHASES_BY_CHANNEL
 ) -> DataFrame:
-    """An analyst's own query over the event table and its default views."""
+    """An analyst's own query over the event table and its default views.
+
+    JSON paths and casts are written in their short form. By default it counts the large purchases
+    per country and channel.
+    """
     warehouse = open_warehouse(spark, data_dir)
     default_views.deploy_defaults(warehouse.views)
     return events.print_json(warehouse.sql(query))

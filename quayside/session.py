@@ -22,6 +22,15 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# These can only be chosen when a session starts. A poll is made of many small Spark jobs, and
+# they shorten the planning of each; no result depends on them.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 MAX_CONCURRENT_JOBS = 8
 
 
@@ -34,7 +43,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def get_session(app_name: str = "quayside") -> SparkSession:
     """The session of the command line. Master and resources come from ``spark-submit``."""
-    options = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    options = STARTUP_SETTINGS | {"spark.sql.session.timeZone": "UTC"}
     return configure(SparkSession.builder.appName(app_name).config(map=options).getOrCreate())
 
 

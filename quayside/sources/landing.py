@@ -21,6 +21,7 @@ from quayside.session import configure, local_frame
 from quayside.sources import archives
 
 LineParser = Callable[[DataFrame], DataFrame]
+TableReader = Callable[[], DataFrame]
 
 BY_ARRIVAL = ("uploaded_at", "object_name")
 BY_NAME = ("object_name",)
@@ -108,7 +109,7 @@ class LandingFolder:
         for files in batched(wanted, FILES_PER_SCAN):
             if upload_ids := [file.upload_id for file in files if not file.whole]:
                 lines = _number_lines(scratch.store(parse(self._splits(upload_ids))), scratch)
-                yield lines.withColumn("damage", F.lit(None).cast("string"))
+                yield _undamaged(lines)
             if upload_ids := [file.upload_id for file in files if file.whole]:
                 yield scratch.store(parse(self._records(upload_ids)))
 
@@ -166,35 +167,45 @@ def _number_lines(rows: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 class UploadLog:
-    """A landing area that is kept as tables: every upload of every name, and the lines of each."""
+    """A landing area that is kept as tables: every upload of every name, and the lines of each.
+
+    Each table is given as a function that reads it, so that every poll sees what has been added.
+    """
 
     order = ("uploaded_at", "upload_id")
 
-    def __init__(self, uploads: DataFrame, lines: DataFrame, prefix: str = ""):
+    def __init__(self, uploads: TableReader, lines: TableReader, prefix: str = ""):
         self.prefix = prefix
         self._uploads = uploads
         self._lines = lines
 
     @classmethod
-    def of_lines(cls, lines: DataFrame) -> UploadLog:
-        """The uploads that these lines belong to, named and ordered by their ``upload_id``."""
-        upload_ids = lines.select("upload_id").distinct()
-        uploads = upload_ids.selectExpr(
-            "upload_id",
-            "string(upload_id) AS object_name",
-            "CAST(NULL AS TIMESTAMP_NTZ) AS uploaded_at",
-            "CAST(NULL AS BIGINT) AS size_bytes",
-        )
+    def of_lines(cls, lines: TableReader) -> UploadLog:
+        """The uploads that the lines belong to, named and ordered by their ``upload_id``."""
+
+        def uploads() -> DataFrame:
+            upload_ids = lines().select("upload_id").distinct()
+            return upload_ids.selectExpr(
+                "upload_id",
+                "string(upload_id) AS object_name",
+                "CAST(NULL AS TIMESTAMP_NTZ) AS uploaded_at",
+                "CAST(NULL AS BIGINT) AS size_bytes",
+            )
+
         return cls(uploads, lines)
 
     def as_of(self, time: datetime) -> UploadLog:
         """The landing area as it was at that time."""
-        earlier = self._uploads.where(f"uploaded_at <= {literal(time)}")
-        return UploadLog(earlier, self._lines, self.prefix)
+        is_earlier = f"uploaded_at <= {literal(time)}"
+        return UploadLog(lambda: self._uploads().where(is_earlier), self._lines, self.prefix)
 
     def uploads(self) -> DataFrame:
-        return self._uploads
+        return self._uploads()
 
     def read(self, uploads: DataFrame, parse: LineParser, scratch: Scratch) -> DataFrame:
-        lines = self._lines.join(uploads.select("upload_id"), "upload_id", "left_semi")
-        return scratch.store(parse(lines)).withColumn("damage", F.lit(None).cast("string"))
+        lines = self._lines().join(uploads.select("upload_id"), "upload_id", "left_semi")
+        return _undamaged(scratch.store(parse(lines)))
+
+
+def _undamaged(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("damage", F.lit(None).cast("string"))

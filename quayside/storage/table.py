@@ -114,13 +114,17 @@ class StoredTable:
         return self.read(number).count() if known is None else known
 
     def unused_folders(self, keep_versions: int) -> list[str]:
-        """The data folders that only versions before the last ones read, for a retention job."""
+        """The folders that only versions before the last ones read, for a retention job.
+
+        Adopted files are not the table's own and are never listed.
+        """
         end = self._journal.latest()[0] + 1
 
         def paths(numbers: range) -> set[str]:
             return {part.path for old in self._versions(numbers) for part in old.folders.values()}
 
-        return sorted(paths(range(end)) - paths(range(end - max(keep_versions, 1), end)))
+        unused = paths(range(end)) - paths(range(end - max(keep_versions, 1), end))
+        return sorted(path for path in unused if path.startswith(f"{self._data_folder}/"))
 
     # Changes that publish themselves
 

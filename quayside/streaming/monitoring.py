@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from quayside.functions.type_tests import COUNTERS
 from quayside.operators import audit, detection, merge
 from quayside.operators.bursts import failure_bursts
 from quayside.operators.scaling import splittable
@@ -14,7 +15,24 @@ from quayside.sources import run_logs
 from quayside.storage.table import StoredTable
 from quayside.streaming.runner import BatchMark, Schedule, start
 
+_HOUR_COLUMNS = {
+    "hour_start": "TIMESTAMP_NTZ",
+    "query_tag": "STRING",
+    "query_count": "BIGINT",
+    "total_ms": "BIGINT",
+}
+_TYPE_COLUMNS = {
+    **dict.fromkeys(detection.POOLED_COLUMN, "STRING"),
+    **dict.fromkeys(["n_files", *COUNTERS], "BIGINT"),
+    "column_type": "STRING",
+}
 _FAILURE_COLUMNS = {"digest": "BINARY", "file": "STRING", "started_at": "TIMESTAMP_NTZ"}
+_ALERT_COLUMNS = {
+    "file": "STRING",
+    "burst_start": "TIMESTAMP_NTZ",
+    "burst_end": "TIMESTAMP_NTZ",
+    "n_errors": "BIGINT",
+}
 
 
 def track_hourly_cost(hours: StoredTable, history: DataFrame, schedule: Schedule) -> StreamingQuery:
@@ -23,6 +41,7 @@ def track_hourly_cost(hours: StoredTable, history: DataFrame, schedule: Schedule
     Spark's state holds one row per hour and tag, however many statements there are. Its totals
     replace the stored ones, so a replayed batch counts nothing twice.
     """
+    hours.create_if_absent(_HOUR_COLUMNS)
 
     def handle(totals: DataFrame, mark: BatchMark) -> None:
         hours.overwrite(totals)
@@ -35,12 +54,13 @@ def track_column_types(types: StoredTable, lines: DataFrame, schedule: Schedule)
 
     The counters behind each type are stored with it. They add up, so no file is read twice.
     """
+    types.create_if_absent(_TYPE_COLUMNS)
 
     def handle(files: DataFrame, mark: BatchMark) -> None:
         if mark.is_in(types):
             return
         profiles = detection.pool_columns(detection.profile_files(files))
-        if types.exists():
+        if types.row_count():
             profiles = detection.add_pools(profiles, types.read())
         types.overwrite(detection.with_type(profiles), mark.notes)
 
@@ -57,8 +77,7 @@ def track_failure_bursts(
     """
     spark = logs.sparkSession
     failures.create_if_absent(_FAILURE_COLUMNS)
-    if not alerts.exists():
-        alerts.create_if_absent(dict(failure_bursts(failures.read()).dtypes))
+    alerts.create_if_absent(_ALERT_COLUMNS)
 
     def handle(batch: DataFrame, mark: BatchMark) -> None:
         errors = run_logs.parse_logs(batch).where(run_logs.IS_READABLE).where("status = 'error'")

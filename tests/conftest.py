@@ -1,28 +1,24 @@
 """The Spark session, datasets and warehouses that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
-from quayside.session import configure
+from quayside.session import STARTUP_SETTINGS, configure
 from quayside.storage.warehouse import Warehouse
 from tests.support.odd_dataset import OddDataset, write_dataset
 
-SESSION_OPTIONS = {
-    "spark.ui.enabled": "false",
+SESSION_OPTIONS = STARTUP_SETTINGS | {
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
     "spark.log.level": "OFF",
-    "spark.driver.memory": "3g",
+    "spark.driver.memory": "4g",
     "spark.sql.shuffle.partitions": "8",
     # No result may depend on the session's zone, so the tests use one with daylight saving.
     "spark.sql.session.timeZone": "America/New_York",
-    # The tests run thousands of tiny jobs; these settings only shorten their planning.
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.ui.explainMode": "simple",
-    "spark.sql.ui.retainedExecutions": "10",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -69,3 +65,24 @@ def odd_dataset(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dataset(tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The future columns and rows for each ``name`` and ``dataset`` that the module's tests have.
+
+    The queries, taken from the module's ``QUERIES``, are too small to fill the cores one by one.
+    """
+
+    def run(name, folder):
+        frame = request.module.QUERIES[name](spark, folder)
+        return frame.columns, frame.collect()
+
+    tests = [test for test in request.session.items if test.module is request.module]
+    cases = [(test.callspec.params["name"], test.callspec.params["dataset"]) for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, dataset): pool.submit(run, name, request.getfixturevalue(dataset))
+        for name, dataset in cases
+    }
+    pool.shutdown(cancel_futures=True)

@@ -1,4 +1,4 @@
-"""Small event files and tables for the tests. All people and events are made up."""
+"""Small event files and tables for the tests. All people and events in them are fictional."""
 
 import json
 import os
@@ -6,54 +6,62 @@ import os
 from quayside import events
 from quayside.operators import staging
 from quayside.session import local_frame
-from tests.support.odd_dataset import HEADER, csv_line
+from tests.support import rules
+from tests.support.odd_dataset import HEADER
 
-# id, country, event type, date and metadata of the events in five files that are loaded in turn.
-FIRST_FILE = [
-    (1, "DE", "signup", "2025-01-01", {"user_id": 123, "session_duration": 45, "amount": 120.5}),
-    (2, "FR", "purchase", "2025-01-02", {"user_id": 456, "amount": 120.5}),
-    (3, "DE", "signup", "2025-01-03", {"user_id": 789, "session_duration": 30}),
-    (4, "FR", "signup", "2025-01-04", {"user_id": 101, "session_duration": 60}),
-    (5, "DE", "purchase", "2025-01-05", {"user_id": 123, "amount": 250.0}),
-    (6, "DE", "signup", "2025-01-06", {"user_id": 202, "session_duration": 15}),
-    (7, "US", "purchase", "2025-01-07", {"user_id": 303, "amount": 75.25}),
-    (8, "DE", "purchase", "2025-01-08", {"user_id": 123, "amount": 99.99}),
-]
-UPDATED_FILE = [
-    (1, "DE", "signup", "2025-01-01", {"user_id": 123, "session_duration": 90}),
-    *FIRST_FILE[1:],
-    (9, "UK", "signup", "2025-01-09", {"user_id": 404, "session_duration": 55}),
-    (10, "DE", "purchase", "2025-01-10", {"user_id": 505, "amount": 199.99}),
-]
+# The five sample event files whose counts are known: a first load, its update, and three more.
+FIRST_FILE = HEADER + '''
+1,John,DE,signup,2025-01-01,"{""user_id"": 123, ""session_duration"": 45,""amount"": 120.5}"
+2,Maria,FR,purchase,2025-01-02,"{""user_id"": 456, ""amount"": 120.5}"
+3,Hans,DE,signup,2025-01-03,"{""user_id"": 789, ""session_duration"": 30}"
+4,Pierre,FR,signup,2025-01-04,"{""user_id"": 101, ""session_duration"": 60}"
+5,Anna,DE,purchase,2025-01-05,"{""user_id"": 123, ""amount"": 250.0}"
+6,Klaus,DE,signup,2025-01-06,"{""user_id"": 202, ""session_duration"": 15}"
+7,Sophie,US,purchase,2025-01-07,"{""user_id"": 303, ""amount"": 75.25}"
+8,John,DE,purchase,2025-01-08,"{""user_id"": 123, ""amount"": 99.99}"
+'''
+UPDATED_FILE = HEADER + '''
+1,John,DE,signup,2025-01-01,"{""user_id"": 123, ""session_duration"": 90}"
+2,Maria,FR,purchase,2025-01-02,"{""user_id"": 456, ""amount"": 120.5}"
+3,Hans,DE,signup,2025-01-03,"{""user_id"": 789, ""session_duration"": 30}"
+4,Pierre,FR,signup,2025-01-04,"{""user_id"": 101, ""session_duration"": 60}"
+5,Anna,DE,purchase,2025-01-05,"{""user_id"": 123, ""amount"": 250.0}"
+6,Klaus,DE,signup,2025-01-06,"{""user_id"": 202, ""session_duration"": 15}"
+7,Sophie,US,purchase,2025-01-07,"{""user_id"": 303, ""amount"": 75.25}"
+8,John,DE,purchase,2025-01-08,"{""user_id"": 123, ""amount"": 99.99}"
+9,Emma,UK,signup,2025-01-09,"{""user_id"": 404, ""session_duration"": 55}"
+10,Lucas,DE,purchase,2025-01-10,"{""user_id"": 505, ""amount"": 199.99}"
+'''
 LATER_FILES = [
-    [
-        (101, "US", "signup", "2026-01-10", {"user_id": 501, "session_duration": 120}),
-        (102, "UK", "purchase", "2026-01-11", {"user_id": 502, "amount": 89.99}),
-        (103, "CA", "signup", "2026-01-12", {"user_id": 503, "session_duration": 45}),
-        (104, "US", "purchase", "2026-01-13", {"user_id": 504, "amount": 199.5}),
-        (105, "UK", "signup", "2026-01-14", {"user_id": 505, "session_duration": 90}),
-    ],
-    [
-        (201, "JP", "purchase", "2026-01-15", {"user_id": 601, "amount": 350.0}),
-        (202, "AU", "signup", "2026-01-15", {"user_id": 602, "session_duration": 75}),
-        (203, "JP", "signup", "2026-01-16", {"user_id": 603, "session_duration": 55}),
-        (204, "AU", "purchase", "2026-01-16", {"user_id": 604, "amount": 125.75}),
-    ],
-    [
-        (301, "BR", "signup", "2026-01-17", {"user_id": 701, "session_duration": 30}),
-        (302, "MX", "purchase", "2026-01-17", {"user_id": 702, "amount": 450.0}),
-        (303, "BR", "purchase", "2026-01-18", {"user_id": 703, "amount": 67.25}),
-    ],
+    HEADER + '''
+101,Alice,US,signup,2026-01-10,"{""user_id"": 501, ""session_duration"": 120}"
+102,Bob,UK,purchase,2026-01-11,"{""user_id"": 502, ""amount"": 89.99}"
+103,Charlie,CA,signup,2026-01-12,"{""user_id"": 503, ""session_duration"": 45}"
+104,Diana,US,purchase,2026-01-13,"{""user_id"": 504, ""amount"": 199.50}"
+105,Eve,UK,signup,2026-01-14,"{""user_id"": 505, ""session_duration"": 90}"
+''',
+    HEADER + '''
+201,Frank,JP,purchase,2026-01-15,"{""user_id"": 601, ""amount"": 350.00}"
+202,Grace,AU,signup,2026-01-15,"{""user_id"": 602, ""session_duration"": 75}"
+203,Henry,JP,signup,2026-01-16,"{""user_id"": 603, ""session_duration"": 55}"
+204,Ivy,AU,purchase,2026-01-16,"{""user_id"": 604, ""amount"": 125.75}"
+''',
+    HEADER + '''
+301,Jack,BR,signup,2026-01-17,"{""user_id"": 701, ""session_duration"": 30}"
+302,Kate,MX,purchase,2026-01-17,"{""user_id"": 702, ""amount"": 450.00}"
+303,Leo,BR,purchase,2026-01-18,"{""user_id"": 703, ""amount"": 67.25}"
+''',
 ]
 
 
-def texts_of(event):
-    key, country, event_type, day, metadata = event
-    return str(key), f"Person {key}", country, event_type, day, json.dumps(metadata)
+def rows_in(file_text):
+    """The texts of each event in a file."""
+    return [rules.split_line(line) for line in file_text.splitlines()[1:]]
 
 
-def event_file(file_events):
-    return "".join(f"{line}\n" for line in [HEADER, *map(csv_line, map(texts_of, file_events))])
+def event(key, country, event_type, day, metadata):
+    """The texts of one event."""
+    return str(key), f"Person {key}", country, event_type, day, json.dumps(metadata)
 
 
 def named_rows(*ids_and_names):
@@ -70,9 +78,9 @@ def land(folder, name, content, second=0):
     return str(path)
 
 
-def fill_event_table(warehouse, file_events):
+def fill_event_table(warehouse, text_rows):
     schema = ", ".join(f"{name} string" for name in events.COLUMNS)
-    texts = local_frame(warehouse.spark, map(texts_of, file_events), schema)
+    texts = local_frame(warehouse.spark, text_rows, schema)
     warehouse.table(events.PARENT_TABLE).overwrite(staging.typed_rows(texts))
 
 

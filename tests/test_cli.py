@@ -1,12 +1,14 @@
 """The command line, from setting a warehouse up to tearing it down."""
 
+from datetime import datetime
 from uuid import uuid4
 
 import pytest
 
 from quayside.cli import build_parser, main
 from tests.support import samples
-from tests.support.samples import event_file, land, named_rows
+from tests.support.odd_dataset import write_dataset
+from tests.support.samples import land, named_rows
 
 
 @pytest.fixture
@@ -29,7 +31,7 @@ def test_the_life_of_a_warehouse(run, tmp_path):
     run("setup")
     assert "FAILED" in run("validate", status=1)
     assert "loaded 1 of 1 files" in run(
-        "load", land(tmp_path, "a.csv", event_file(samples.FIRST_FILE))
+        "load", land(tmp_path, "a.csv", samples.FIRST_FILE)
     )
     assert "passed" in run("validate")
 
@@ -74,6 +76,32 @@ def test_files_of_another_layout(run, tmp_path):
     assert "6.5" in run("sql", 'SELECT SUM("UNIT PRICE") FROM prices')
 
 
+def test_merging_and_streaming_into_an_adopted_table(run, tmp_path):
+    noon = datetime(2025, 1, 1, 12)
+    data = tmp_path / "data"
+    write_dataset(
+        data,
+        parent_events=[(1, "old", "DE", "signup", None, '{"user_id": 5}')],
+        staging_events=[(1, 2, noon, "1", "new", "FR", "signup", None, None)],
+        bucket_uploads=[(7, "a.csv", noon, None)],
+        event_lines=[(7, 2, "2,announced,DE,signup,,")],
+        query_history=[(1, "SELECT 1", "nightly", noon, 1500)],
+    )
+    for name in ("bucket_uploads", "query_history"):
+        land(tmp_path / name, "0.parquet", (data / f"{name}.parquet").read_bytes())
+
+    run("setup", "--adopt", data / "parent_events.parquet")
+    merged = run("merge", data / "staging_events.parquet", "--columns", "name")
+    assert "0 rows inserted, 1 updated" in merged
+    run("listen", tmp_path / "bucket_uploads", "--lines", data / "event_lines.parquet", "--once")
+    names = run("sql", "SELECT concat_ws('=', name, user_id) FROM GERMANY_EVENTS")
+    assert "new=5" in names
+    assert "announced" in names
+
+    run("stream", "cost", tmp_path / "query_history", "--once")
+    assert "nightly" in run("sql", "SELECT * FROM HOURLY_COST")
+
+
 def test_a_ready_made_query_is_written_to_a_folder(spark, run, sample_dataset, tmp_path):
     run("report", "audit_recent_queries", sample_dataset, "--output", tmp_path / "latest")
     assert spark.read.parquet(str(tmp_path / "latest")).count() == 10

@@ -12,7 +12,7 @@ from quayside.sources import landing, run_logs
 from quayside.storage.logs import LOAD_TAG, RunLog, WorkLog
 from tests.support import samples
 from tests.support.compare import assert_same_rows
-from tests.support.samples import event_file, land, named_rows, stored_names
+from tests.support.samples import land, named_rows, stored_names
 
 # The rows that pass each filter after the first file, the updated one, and the three later ones.
 EXPECTED_COUNTS = {
@@ -39,19 +39,19 @@ def test_three_loads_in_turn(spark, warehouse, tmp_path):
 
     first_event = "SELECT session_duration, amount FROM GERMANY_EVENTS WHERE id = 1"
 
-    first = load_files(warehouse, land(tmp_path, "first.txt", event_file(samples.FIRST_FILE)))
+    first = load_files(warehouse, land(tmp_path, "first.txt", samples.FIRST_FILE))
     found = [counts()]
     assert warehouse.sql(first_event).first() == (45, 120.5)
     detected = ["INTEGER", "VARCHAR", "VARCHAR", "VARCHAR", "DATE", "VARIANT"]
     assert list(first.column_types.values()) == detected
     assert "Validation of PARENT_EVENTS: passed" in Location(spark, first.report_path).read_text()
 
-    load_files(warehouse, land(tmp_path, "updated.csv", event_file(samples.UPDATED_FILE)))
+    load_files(warehouse, land(tmp_path, "updated.csv", samples.UPDATED_FILE))
     found.append(counts())
     assert warehouse.sql(first_event).first() == (90, None)
 
     for number, file in enumerate(samples.LATER_FILES, 1):
-        land(tmp_path / "later", f"batch_{number}.csv", event_file(file))
+        land(tmp_path / "later", f"batch_{number}.csv", file)
     load_files(warehouse, str(tmp_path / "later"), validate=False)
     found.append(counts())
     assert dict(zip(EXPECTED_COUNTS, zip(*found, strict=True), strict=True)) == EXPECTED_COUNTS

@@ -1,51 +1,54 @@
 """Every ready-made query with an exact result, against a brute-force model and against SQL."""
 
+from functools import cache
 from importlib.resources import files
 
 import pytest
 
 from quayside.queries import sql
 from quayside.queries.index import queries_in
-from tests.support.compare import assert_same_rows, run_sql
+from tests.support.compare import assert_same_bags, run_sql
 from tests.support.models import Model
 
 QUERIES = queries_in()
 MODELLED = [name for name in QUERIES if hasattr(Model, name)]
 STATED_IN_SQL = [name for name in QUERIES if (files(sql) / f"{name}.sql").is_file()]
 
-
-@pytest.fixture(scope="module")
-def model(odd_dataset):
-    return Model(odd_dataset)
-
-
-@pytest.mark.parametrize("name", MODELLED)
-def test_query_equals_the_model_on_odd_rows(spark, odd_dataset, model, name):
-    assert_same_rows(QUERIES[name](spark, odd_dataset), getattr(model, name)())
-
-
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_equals_its_sql_on_the_sample(spark, sample_dataset, name):
-    columns, rows = run_sql(sql.statement(name), sample_dataset)
-    result = QUERIES[name](spark, sample_dataset)
-    assert result.columns == columns
-    assert_same_rows(result, rows)
+# The queries that take other paths, or still return rows, when their tables are empty.
+SENSITIVE_TO_EMPTY_TABLES = [
+    "etl_load_any_layout",
+    "etl_run_results",
+    "event_version_history",
+    "load_conflict_groups",
+    "merge_counts",
+    "metadata_path_census",
+    "parent_rollback",
+    "schema_detect_staging",
+    "teardown_and_rebuild",
+    "validate_variant_column",
+    "view_set_counts",
+    "views_follow_merge",
+]
+
+model_of = cache(Model)
 
 
 @pytest.mark.parametrize(
-    "name",
+    ("name", "dataset"),
     [
-        "etl_load_any_layout",
-        "etl_run_results",
-        "load_conflict_groups",
-        "merge_counts",
-        "metadata_path_census",
-        "parent_rollback",
-        "schema_detect_staging",
-        "teardown_and_rebuild",
-        "validate_variant_column",
-        "view_set_counts",
+        *((name, "odd_dataset") for name in MODELLED),
+        *((name, "empty_dataset") for name in SENSITIVE_TO_EMPTY_TABLES),
     ],
 )
-def test_query_copes_with_empty_tables(spark, empty_dataset, name):
-    assert_same_rows(QUERIES[name](spark, empty_dataset), getattr(Model(empty_dataset), name)())
+def test_query_equals_the_model(request, results, name, dataset):
+    expected = getattr(model_of(request.getfixturevalue(dataset)), name)()
+    assert_same_bags(*results[name, dataset].result(), expected)
+
+
+@pytest.mark.parametrize("dataset", ["sample_dataset"])
+@pytest.mark.parametrize("name", STATED_IN_SQL)
+def test_query_equals_its_sql(request, results, name, dataset):
+    sql_columns, expected = run_sql(sql.statement(name), request.getfixturevalue(dataset))
+    columns, rows = results[name, dataset].result()
+    assert columns == sql_columns
+    assert_same_bags(columns, rows, expected)

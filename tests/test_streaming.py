@@ -57,7 +57,6 @@ def staged(load_id, line_no, key, name, country="DE", amount=None):
 
 def test_an_older_load_never_overwrites_a_newer_one(warehouse, inbox):
     table = warehouse.table(events.PARENT_TABLE)
-    table.create_if_absent(events.TABLE_COLUMNS)
     loads = inbox("staging_events", ingest.merge_any_order, table)
     newer = [staged(2, 2, "1", "newer"), staged(2, 3, None, "keyless")]
     older = [staged(1, 2, "01", "older"), staged(1, 3, "2", "older")]
@@ -70,7 +69,7 @@ def test_an_older_load_never_overwrites_a_newer_one(warehouse, inbox):
 
 
 def test_totals_follow_events_from_group_to_group(warehouse, inbox):
-    samples.fill_event_table(warehouse, [(1, "FR", "purchase", "", {"amount": 5})] * 2)
+    samples.fill_event_table(warehouse, [samples.event(1, "FR", "purchase", "", {"amount": 5})] * 2)
     table, totals = warehouse.table(events.PARENT_TABLE), warehouse.table("totals")
     loads = inbox("staging_events", ingest.merge_with_totals, table, totals)
 
@@ -129,7 +128,7 @@ def test_the_standing_watcher_loads_the_first_good_upload_of_a_name(spark, wareh
     uploads = [(number, "a.csv", NOON, None) for number in (1, 2, 3)]
     uploads = local_frame(spark, uploads, SCHEMAS["bucket_uploads"])
     lines = [(1, 2, "x,bad,,,,"), (2, 2, "1,good,,,,"), (3, 2, "1,ignored,,,,")]
-    landing = UploadLog(uploads, local_frame(spark, lines, SCHEMAS["event_lines"]))
+    landing = UploadLog.of_lines(lambda: local_frame(spark, lines, SCHEMAS["event_lines"]))
     arrivals = read_inbox(spark, f"{tmp_path}/inbox", "bucket_uploads")
     schedule = Schedule(f"{tmp_path}/progress", interval_seconds=0.2)
 

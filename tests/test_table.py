@@ -78,11 +78,11 @@ def test_a_large_table_keeps_its_base_until_it_is_compacted(spark):
     assert table.version().base == base
     assert spark.read.parquet(table.version().recent.path).count() == 1
 
-    recent = table.version().recent
+    former = sorted(folder.path for folder in table.version().folders.values())
     table.compact()
     assert table.version().recent is None
     assert_same_rows(table.read(), [*START[:2], (2, "pink", 2), *START[3:]])
-    assert table.unused_folders(keep_versions=1) == sorted([base.path, recent.path])
+    assert table.unused_folders(keep_versions=1) == former
     assert table.unused_folders(keep_versions=2) == []
 
 
@@ -135,6 +135,7 @@ def test_dropping_leaves_adopted_files_and_no_catalog_entries(spark, warehouse,
         table.publish(table.unchanged())
     table.drop()
     table.drop()
+    assert table.unused_folders(keep_versions=1) == []
     assert not table.exists()
     assert spark.catalog.listTables(warehouse.namespace) == []
     assert sorted(tmp_path.rglob("*")) == files

@@ -31,7 +31,7 @@ def test_sample_rows_are_whole_rows_of_the_table(spark, odd_dataset):
 def test_the_report_names_the_checks_that_failed(warehouse):
     assert [value for _, _, value, _ in validation.validate(warehouse).checks()] == [-1] * 4 + [0]
 
-    samples.fill_event_table(warehouse, samples.FIRST_FILE)
+    samples.fill_event_table(warehouse, samples.rows_in(samples.FIRST_FILE))
     report = validation.validate(warehouse)
     assert not report.ok
     assert [subject for _, subject, _, ok in report.checks() if not ok] == [
@@ -39,7 +39,7 @@ def test_the_report_names_the_checks_that_failed(warehouse):
         "RECENT_SIGNUPS",
     ]
     assert "user_id is present in 8 of 8 rows" in str(report)
-    assert str(report).count("Person") == 3
+    assert str(report).count("event_date") == 3
 
 
 def test_work_is_tagged_and_a_failed_step_is_recorded(spark, warehouse):

@@ -76,7 +76,7 @@ def ids(rows):
 @pytest.fixture(scope="module")
 def shared(spark):
     warehouse = Warehouse.temporary(spark)
-    samples.fill_event_table(warehouse, EVENTS)
+    samples.fill_event_table(warehouse, [samples.event(*event) for event in EVENTS])
     warehouse.views.create("kept", "id = 1")
     return warehouse
 
@@ -153,7 +153,7 @@ def test_requests_build_on_each_other(spark, warehouse):
         ("create", "itself", "itself", "true", True, (False, None)),
         ("rename", "top", None, "true", True, (False, None)),
     ]
-    samples.fill_event_table(warehouse, samples.FIRST_FILE)
+    samples.fill_event_table(warehouse, samples.rows_in(samples.FIRST_FILE))
     noon = datetime(2025, 1, 1, 12)
     requests = [(number, noon, *step[:-1]) for number, step in enumerate(steps)]
 

@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators import merge
-from quayside.operators.scaling import RANGE, TURN, running_totals, splittable
+from quayside.operators.scaling import (
+    RANGE,
+    TURN,
+    broadcast_only_if_few,
+    running_totals,
+    splittable,
+)
 from quayside.operators.staging import IS_REJECTED, IS_STAGED, is_unreadable
 
 IS_SUCCESS = "status = 'success'"
@@ -55,7 +61,7 @@ def until_first_success(attempts: DataFrame) -> DataFrame:
 
 
 def file_results(
-    attempts: DataFrame, n_ranges: int, sent: DataFrame, changes: DataFrame, rows_before: int
+    attempts: DataFrame, n_ranges: int, sent: DataFrame, changes: merge.Changes, rows_before: int
 ) -> DataFrame:
     """Add the rows that each attempt ``inserted`` and ``updated``, and the ``total_rows`` after it.
 
@@ -63,13 +69,14 @@ def file_results(
     when ordered by turn. A new id is inserted by the first file that has it, and every later file
     updates that one row.
     """
-    inserted = merge.inserts(changes).select(
+    matches = changes.rows.select("id", merge.MATCHES, merge.FIRST_SENT)
+    inserted = changes.inserts().select(
         F.col(merge.FIRST_SENT).alias(TURN), F.lit(1).alias("inserted")
     )
     updated = (
         sent.select(TURN, "id")
         .distinct()
-        .join(changes, "id")
+        .join(broadcast_only_if_few(matches, changes.n_rows), "id")
         .where((F.col(merge.MATCHES) > 0) | (F.col(TURN) > F.col(merge.FIRST_SENT)))
         .select(TURN, F.greatest(merge.MATCHES, F.lit(1)).alias("updated"))
     )

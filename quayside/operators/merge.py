@@ -7,13 +7,16 @@ that has its key; null keys never match.
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.quoting import quote
+from quayside.operators.scaling import broadcast_only_if_few
+from quayside.scratch import Scratch
 
-# The load and line that wrote a row. Tables keep them hidden next to their own columns.
+# The load and line that wrote a row. Tables keep them out of sight next to their own columns.
 ORIGIN = ("_load_id", "_line_no")
 
 # The columns that :func:`resolve` adds.
@@ -23,6 +26,11 @@ FIRST_SENT = "_first_sent"
 # The names that a merge uses itself, and that a table's own columns must avoid.
 RESERVED_NAMES = (*ORIGIN, MATCHES, FIRST_SENT, "_position", "_row", "_winner")
 
+# A key is hot if it matches more than this many rows, and more than its share of all matched
+# rows if they were divided among MAX_HOT_KEYS keys. So there are never more hot keys than that.
+MIN_HOT_ROWS = 10_000
+MAX_HOT_KEYS = 1000
+
 
 def resolve(
     source: DataFrame,
@@ -60,40 +68,91 @@ def resolve(
     )
 
 
-def inserts(changes: DataFrame) -> DataFrame:
-    return changes.where(f"{MATCHES} = 0")
-
-
-def updates(changes: DataFrame) -> DataFrame:
-    return changes.where(f"{MATCHES} > 0")
-
-
-def apply_changes(
-    target: DataFrame, changes: DataFrame, key: str, keep: Collection[str] = ()
-) -> DataFrame:
-    """The target after the changes of :func:`resolve`.
+@dataclass(frozen=True)
+class Changes:
+    """The stored result of :func:`resolve`, with the counts that decide how it is joined.
 
-    A matched row takes every column that the changes have, nulls included, except those in
-    ``keep``. Unlike a full outer join, the left join used here can broadcast a small batch, so
-    that the target is not shuffled, and can be split at a hot key.
+    ``inserted`` and ``updated`` count rows of the target.
     """
-    overwritten = overwritten_columns(changes, key, keep)
-    is_matched = f"new.{quote(key)} IS NOT NULL"
-
-    def merged(name: str) -> str:
-        column = quote(name)
-        if name.lower() not in overwritten:
-            return f"old.{column}"
-        return f"IF({is_matched}, new.{column}, old.{column}) AS {column}"
-
-    same_key = F.expr(f"old.{quote(key)} = new.{quote(key)}")
-    joined = target.alias("old").join(updates(changes).alias("new"), same_key, "left")
-    return append(joined.selectExpr(*map(merged, target.columns)), inserts(changes))
 
-
-def overwritten_columns(changes: DataFrame, key: str, keep: Collection[str]) -> set[str]:
-    """The lower-case names of the columns that a change replaces in a row it matches."""
-    return {name.lower() for name in changes.columns} - {name.lower() for name in (key, *keep)}
+    rows: DataFrame
+    key: str
+    n_rows: int
+    inserted: int
+    updated: int
+    most_matches: int
+
+    @classmethod
+    def store(cls, resolved: DataFrame, key: str, scratch: Scratch) -> Changes:
+        rows, counts = scratch.store_measured(
+            resolved,
+            n_rows=F.count("*"),
+            inserted=F.count_if(F.col(MATCHES) == 0),
+            updated=F.sum(MATCHES),
+            most_matches=F.max(MATCHES),
+        )
+        return cls(rows, key, **{name: count or 0 for name, count in counts.items()})
+
+    def inserts(self) -> DataFrame:
+        return self.rows.where(f"{MATCHES} = 0")
+
+    def updates(self) -> DataFrame:
+        return self.rows.where(f"{MATCHES} > 0")
+
+    def updated_keys(self) -> DataFrame:
+        return self.updates().select(quote(self.key))
+
+    def overwritten_columns(self, keep: Collection[str]) -> set[str]:
+        """The lower-case names of the columns that a change replaces in a row it matches."""
+        return set(map(str.lower, self.rows.columns)) - set(map(str.lower, (self.key, *keep)))
+
+    def matched_rows(self, target: DataFrame) -> DataFrame:
+        """The rows of the target that will be overwritten."""
+        keys = broadcast_only_if_few(self.updated_keys(), self.n_rows - self.inserted)
+        if (hot := self._hot_updates()) is None:
+            return with_keys(target, keys)
+        hot_keys = hot.select(quote(self.key))
+        return with_keys(without_keys(target, hot_keys), keys).union(with_keys(target, hot_keys))
+
+    def apply_to(self, target: DataFrame, keep: Collection[str] = ()) -> DataFrame:
+        """The target after the changes.
+
+        A matched row takes every column that the changes have, nulls included, except those in
+        ``keep``. Unlike a full outer join, the left join used here can broadcast a small batch,
+        so that the target is not shuffled.
+        """
+        if (hot := self._hot_updates()) is None:
+            existing = self._overwrite(target, self.updates(), keep, "left")
+        else:
+            others = without_keys(target, hot.select(quote(self.key)))
+            existing = self._overwrite(others, self.updates(), keep, "left")
+            existing = existing.union(self._overwrite(target, hot, keep, "inner"))
+        return append(existing, self.inserts())
+
+    def _hot_updates(self) -> DataFrame | None:
+        """The changes of the hot keys, if any. They are broadcast, so their rows need no shuffle.
+
+        Adaptive execution cannot be relied on for these. It goes by bytes, and the rows of a key
+        that has been overwritten once are all equal and compress to almost nothing.
+        """
+        hot_above = max(MIN_HOT_ROWS, self.updated // MAX_HOT_KEYS)
+        if self.most_matches <= hot_above:
+            return None
+        return F.broadcast(self.rows.where(F.col(MATCHES) > hot_above))
+
+    def _overwrite(
+        self, rows: DataFrame, updates: DataFrame, keep: Collection[str], how: str
+    ) -> DataFrame:
+        key, overwritten = quote(self.key), self.overwritten_columns(keep)
+
+        def merged(name: str) -> str:
+            column = quote(name)
+            if name.lower() not in overwritten:
+                return f"old.{column}"
+            return f"IF(new.{key} IS NULL, old.{column}, new.{column}) AS {column}"
+
+        joined = rows.alias("old").join(updates.alias("new"), F.expr(f"old.{key} = new.{key}"), how)
+        return joined.selectExpr(*map(merged, rows.columns))
 
 
 def append(target: DataFrame, rows: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from quayside import events
 from quayside.functions.conversions import to_integer
-from quayside.operators import merge
 from quayside.operators.comparison import comparable
+from quayside.operators.merge import Changes
 from quayside.operators.scaling import computed_once, splittable
 
 # The frequent-items sketch undercounts by at most 3.5 / 8192 of all rows with this capacity.
@@ -74,11 +74,11 @@ def hot_keys(staged: DataFrame, min_share: float = 0.005) -> DataFrame:
     )
 
 
-def change_feed(table: DataFrame, changes: DataFrame) -> DataFrame:
-    """The rows that resolved changes insert, and the table rows that they really alter."""
+def change_feed(table: DataFrame, changes: Changes) -> DataFrame:
+    """The rows that the changes insert, and the table rows that they really alter."""
     origin = [F.col("_load_id").alias("load_id"), F.col("_line_no").alias("line_no")]
     old_rows = table.withColumnsRenamed({name: f"old_{name}" for name in events.VALUE_COLUMNS})
-    pairs = comparable(old_rows.join(merge.updates(changes), "id"))
+    pairs = comparable(old_rows.join(changes.updates(), "id"))
     differing = ", ".join(
         f"IF(old_{name} <=> {name}, NULL, '{name}')" for name in events.VALUE_COLUMNS
     )
@@ -87,22 +87,22 @@ def change_feed(table: DataFrame, changes: DataFrame) -> DataFrame:
         .where("changed_columns <> ''")
         .select("id", F.lit("update").alias("change_type"), *origin, "changed_columns")
     )
-    inserted = merge.inserts(changes).select("id", F.lit("insert").alias("change_type"), *origin)
+    inserted = changes.inserts().select("id", F.lit("insert").alias("change_type"), *origin)
     return updated.unionByName(inserted, allowMissingColumns=True)
 
 
-def overwrite_losses(table: DataFrame, changes: DataFrame) -> DataFrame:
-    """Per load and flattened field, the stored values that resolved changes replace by null."""
+def overwrite_losses(table: DataFrame, changes: Changes) -> DataFrame:
+    """Per load and flattened field, the stored values that the changes replace by null."""
     fields = {name: F.expr(events.MEMBERS.get(name, name)) for name in events.FLAT_COLUMNS[1:-1]}
     filled = F.array(*(F.when(value.isNotNull(), name) for name, value in fields.items()))
-    winners = merge.updates(changes).select("id", "_load_id", filled.alias("still_filled"))
+    winners = changes.updates().select("id", "_load_id", filled.alias("still_filled"))
+    stored = table.groupBy("id", filled.alias("filled")).count()
     return (
-        table.select("id", filled.alias("filled"))
-        .join(winners.hint("merge"), "id")
+        stored.join(winners.hint("merge"), "id")
         .withColumn("field", F.explode(F.array_except("filled", "still_filled")))
         .where("field IS NOT NULL")
         .groupBy(F.col("_load_id").alias("load_id"), "field")
-        .agg(F.count("*").alias("n_erased"), F.min("id").alias("example_id"))
+        .agg(F.sum("count").alias("n_erased"), F.min("id").alias("example_id"))
     )
 
 

@@ -148,7 +148,7 @@ class LoadJob:
             return self.table.unchanged()
 
         rows = staging.typed_rows(staged.accepted_rows(), only=[events.KEY])
-        changes = self.table.prepare_merge(
+        pending = self.table.prepare_merge(
             staging.with_origin(rows, "upload_id"),
             events.KEY,
             scratch,
@@ -158,11 +158,11 @@ class LoadJob:
 
         def write_results() -> None:
             results = attempts.file_results(
-                staged.attempts, staged.n_ranges, rows, changes.matches(), self.table.row_count()
+                staged.attempts, staged.n_ranges, rows, pending.changes, self.table.row_count()
             )
             results.write.parquet(results_path(folder))
 
-        writes = [lambda: self.table.write_merged(changes), write_results]
+        writes = [lambda: self.table.write_merged(pending), write_results]
         return concurrently(self._spark, writes)[0]
 
 

@@ -71,6 +71,9 @@ class Watcher:
             return
         with WorkLog(self._warehouse) as work:
             self._job.finish(batch, work)
+            if not batch.files_loaded:
+                self.ledger.add_notes({marker: batch.folder})
+                return
             with work.statement(f"MERGE INTO {LEDGER_TABLE}"):
                 loaded = batch.ledger_entries(self._warehouse.spark)
                 self.ledger.mark(loaded, {marker: batch.folder})

@@ -250,12 +250,12 @@ def _accepted(spark: SparkSession, data_dir: str, scratch: Scratch) -> DataFrame
     return staging.typed_rows(accepted, only=[events.KEY])
 
 
-def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def _changes(spark: SparkSession, data_dir: str) -> merge.Changes:
     """What merging the staged loads would change, without merging them."""
     scratch = Scratch(spark)
     rows = staging.with_origin(_accepted(spark, data_dir, scratch))
     winners = merge.resolve(rows, read_table(spark, data_dir, "parent_events"), events.KEY)
-    return scratch.store(staging.typed_rows(winners))
+    return merge.Changes.store(staging.typed_rows(winners), events.KEY, scratch)
 
 
 def _with_staging_table(spark: SparkSession, data_dir: str) -> Warehouse:

@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.view.maxNestedViewDepth": str(2**31 - 1),
     # Split the hot keys of a join even if the aggregate after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # JSON is parsed after shuffles, so even a small one is worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 # These can only be chosen when a session starts. A poll is made of many small Spark jobs, and

@@ -41,6 +41,11 @@ class Ledger:
         self._table.create_if_absent(COLUMNS)
         self._table.append(loaded, replacing=loaded.select("object_name"), notes=notes)
 
+    def add_notes(self, notes: dict) -> None:
+        """Record notes without writing any entries."""
+        self._table.create_if_absent(COLUMNS)
+        self._table.publish(self._table.unchanged(), notes)
+
     def adopt(self, path: str) -> None:
         """Start from a Parquet table of distinct ``object_name`` values, if there is one."""
         if Location(self._spark, path).exists():

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,6 @@ from quayside.errors import MissingTableError
 from quayside.files import Location, write_parquet
 from quayside.functions.quoting import quote
 from quayside.operators import merge
-from quayside.operators.scaling import broadcast_only_if_few
 from quayside.scratch import Scratch
 from quayside.storage.journal import Journal
 from quayside.storage.naming import CatalogName
@@ -36,7 +36,7 @@ class RewritePolicy:
     So is one for which more has been written since its base than the base is large.
     """
 
-    below_bytes: int = 1 << 30
+    below_bytes: int = 256 << 20
     above_share: float = 0.1
 
 
@@ -44,25 +44,11 @@ REWRITE_RARELY = RewritePolicy(below_bytes=0, above_share=float("inf"))
 
 
 @dataclass(frozen=True)
-class Changes:
-    """The stored result of :func:`~quayside.operators.merge.resolve` against one version."""
+class PendingMerge:
+    """Changes, and the version that they were worked out against."""
 
-    rows: DataFrame
-    key: str
+    changes: merge.Changes
     version: Version
-    n_rows: int
-    inserted: int
-    updated: int
-
-    def matches(self) -> DataFrame:
-        """The key of each change with the columns that resolving added, ready to be joined."""
-        narrow = self.rows.select(quote(self.key), merge.MATCHES, merge.FIRST_SENT)
-        return broadcast_only_if_few(narrow, self.n_rows)
-
-    def updated_keys(self) -> DataFrame:
-        """The keys that match stored rows, ready to be joined."""
-        keys = merge.updates(self.rows).select(quote(self.key))
-        return broadcast_only_if_few(keys, self.n_rows - self.inserted)
 
 
 @dataclass(frozen=True)
@@ -173,10 +159,10 @@ class StoredTable:
     ) -> MergeResult:
         """Merge the last row of each key. The options are those of :meth:`prepare_merge`."""
         with Scratch(self._spark) as scratch:
-            changes = self.prepare_merge(rows, key, scratch, **options)
-            draft = self.write_merged(changes, keep)
+            pending = self.prepare_merge(rows, key, scratch, **options)
+            draft = self.write_merged(pending, keep)
         self.publish(draft)
-        return MergeResult(changes.inserted, changes.updated, draft.n_rows)
+        return MergeResult(pending.changes.inserted, pending.changes.updated, draft.n_rows)
 
     def compact(self) -> None:
         """Fold the recent rows into a new base now, so that reading needs no join."""
@@ -211,7 +197,7 @@ class StoredTable:
         order: Sequence[str] = merge.ORIGIN,
         newer_only: bool = False,
         convert: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> Changes:
+    ) -> PendingMerge:
         """Work out what the rows would change. ``convert`` is applied to the winning rows only.
 
         Of the table only the key is read, and a large one is first narrowed to the keys sent.
@@ -221,25 +207,20 @@ class StoredTable:
         if self._can_keep_base(current, key):
             keyless = stored.where(F.isnull(quote(key)) & newer_only)
             sent_keys = scratch.store(rows.select(quote(key)).distinct())
-            stored = current.read_matching(sent_keys).unionByName(keyless)
+            matched = current.read_picked(self._spark, partial(merge.with_keys, keys=sent_keys))
+            stored = matched.unionByName(keyless)
         winners = merge.resolve(rows, stored, key, order, newer_only)
-        winners, counts = scratch.store_measured(
-            convert(winners) if convert else winners,
-            n_rows=F.count("*"),
-            inserted=F.count_if(F.col(merge.MATCHES) == 0),
-            updated=F.coalesce(F.sum(merge.MATCHES), F.lit(0)),
-        )
-        return Changes(winners, key, current, **counts)
+        changes = merge.Changes.store(convert(winners) if convert else winners, key, scratch)
+        return PendingMerge(changes, current)
 
-    def write_merged(self, changes: Changes, keep: Collection[str] = ()) -> Version:
+    def write_merged(self, pending: PendingMerge, keep: Collection[str] = ()) -> Version:
         """Write the changed table and return its draft. Matched rows keep the ``keep`` columns."""
-        current, key = changes.version, changes.key
-        if self._can_keep_base(current, key):
+        changes, current = pending.changes, pending.version
+        if self._can_keep_base(current, changes.key):
             n_rows = self.row_count(current.number)
             if changes.inserted + changes.updated <= self._policy.above_share * n_rows:
-                return replace(self._merge_recent(changes, keep), n_rows=n_rows + changes.inserted)
-        stored = current.read(self._spark, whole_rows=True)
-        merged = merge.apply_changes(stored, changes.rows, key, keep)
+                return replace(self._merge_recent(pending, keep), n_rows=n_rows + changes.inserted)
+        merged = changes.apply_to(current.read(self._spark, whole_rows=True), keep)
         return self._with_base(_after(current), merged)
 
     def unchanged(self) -> Version:
@@ -280,18 +261,16 @@ class StoredTable:
         n_bytes = current.base.n_bytes if current.base else 0
         return n_bytes > max(self._policy.below_bytes, current.bytes_since_base)
 
-    def _merge_recent(self, changes: Changes, keep: Collection[str]) -> Version:
+    def _merge_recent(self, pending: PendingMerge, keep: Collection[str]) -> Version:
         """Matched base rows move to the recent ones, without the columns that they lose anyway."""
-        current, key = changes.version, changes.key
-        rows = current.scan(self._spark, current.recent)
-        keys = changes.updated_keys() if changes.updated else None
-        if keys is not None:
-            base = current.scan(self._spark, current.base)
-            matched = current.visible(merge.with_keys(base, keys))
-            moved = matched.drop(*merge.overwritten_columns(changes.rows, key, keep))
-            rows = rows.unionByName(moved, allowMissingColumns=True)
-        merged = merge.apply_changes(rows, changes.rows, key, keep)
-        return self._with_recent(_after(current), merged, keys)
+        changes, current = pending.changes, pending.version
+        recent = current.scan(self._spark, current.recent)
+        if not changes.updated:
+            return self._with_recent(_after(current), merge.append(recent, changes.rows), None)
+        matched = current.visible(changes.matched_rows(current.scan(self._spark, current.base)))
+        moved = matched.drop(*changes.overwritten_columns(keep))
+        merged = changes.apply_to(recent.unionByName(moved, allowMissingColumns=True), keep)
+        return self._with_recent(_after(current), merged, changes.updated_keys())
 
     def _with_base(self, draft: Version, rows: DataFrame) -> Version:
         base, n_rows = self._write(rows, draft.stored_columns)

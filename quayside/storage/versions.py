@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,10 +70,10 @@ class Version:
         rows = self.visible(self.scan(spark, self.base, whole_rows))
         return rows.unionByName(self.scan(spark, self.recent)) if self.recent else rows
 
-    def read_matching(self, keys: DataFrame) -> DataFrame:
-        """The rows with these keys. They are picked out first, so the others join nothing else."""
-        base, recent = (self.scan(keys.sparkSession, part) for part in (self.base, self.recent))
-        return self.visible(merge.with_keys(base, keys)).unionByName(merge.with_keys(recent, keys))
+    def read_picked(self, spark: SparkSession, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows that ``pick`` keeps. It goes first, so the others never meet the hidden keys."""
+        rows = self.visible(pick(self.scan(spark, self.base)))
+        return rows.unionByName(pick(self.scan(spark, self.recent))) if self.recent else rows
 
     def visible(self, base_rows: DataFrame) -> DataFrame:
         if self.hidden is None:

@@ -14,7 +14,7 @@ from quayside.operators.analytics import contributions, group_totals
 from quayside.plans.watcher import Watcher
 from quayside.scratch import Scratch
 from quayside.session import concurrently
-from quayside.storage.table import Changes, StoredTable
+from quayside.storage.table import PendingMerge, StoredTable
 from quayside.streaming.runner import BatchMark, Schedule, start
 
 log = logging.getLogger(__name__)
@@ -42,9 +42,9 @@ def merge_any_order(table: StoredTable, loads: DataFrame, schedule: Schedule) ->
 
     def handle(staged: DataFrame, mark: BatchMark) -> None:
         with Scratch(loads.sparkSession) as scratch:
-            changes = _prepare_merge(table, staged, scratch, newer_only=True)
-            if changes.inserted or changes.updated:
-                table.publish(table.write_merged(changes))
+            pending = _prepare_merge(table, staged, scratch, newer_only=True)
+            if pending.changes.n_rows:
+                table.publish(table.write_merged(pending))
 
     return start(loads, handle, schedule)
 
@@ -63,20 +63,20 @@ def merge_with_totals(
     if not totals.exists():
         totals.overwrite(group_totals(contributions(table.read(), F.lit(1))))
 
-    def update_totals(changes: Changes, mark: BatchMark) -> None:
+    def update_totals(pending: PendingMerge, mark: BatchMark) -> None:
         if mark.is_in(totals):
             return
-        overwritten = changes.version.read_matching(changes.updated_keys())
+        overwritten = pending.version.read_picked(spark, pending.changes.matched_rows)
         leaving = contributions(overwritten, F.lit(-1))
-        joining = contributions(changes.rows, F.greatest(merge.MATCHES, F.lit(1)))
+        joining = contributions(pending.changes.rows, F.greatest(merge.MATCHES, F.lit(1)))
         totals.overwrite(group_totals(totals.read(), leaving, joining), mark.notes)
 
     def handle(staged: DataFrame, mark: BatchMark) -> None:
         if mark.is_in(table):
             return
         with Scratch(spark) as scratch:
-            changes = _prepare_merge(table, staged, scratch, newer_only=False)
-            writes = [lambda: table.write_merged(changes), lambda: update_totals(changes, mark)]
+            pending = _prepare_merge(table, staged, scratch, newer_only=False)
+            writes = [lambda: table.write_merged(pending), lambda: update_totals(pending, mark)]
             draft, _ = concurrently(spark, writes)
         table.publish(draft, mark.notes)
 
@@ -85,7 +85,7 @@ def merge_with_totals(
 
 def _prepare_merge(
     table: StoredTable, staged: DataFrame, scratch: Scratch, newer_only: bool
-) -> Changes:
+) -> PendingMerge:
     failed, found = scratch.store_measured(staging.failed_loads(staged), n_loads=F.count("*"))
     if found["n_loads"]:
         log.warning("%d loads have an unreadable id and were left out", found["n_loads"])

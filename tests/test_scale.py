@@ -1,6 +1,7 @@
 """What must hold on a cluster: pruned scans, no needless shuffles, and hot keys that are split."""
 
 import re
+from collections import Counter
 from itertools import accumulate
 
 import pytest
@@ -50,43 +51,43 @@ def test_a_view_is_one_filtered_scan(spark, sample_dataset, plan_of, name, pushe
     assert "Python" not in plan
 
 
-def hot_table(spark, scratch):
-    """A third of the rows share one id."""
-    rows = spark.range(0, 30_000, 1, 8).selectExpr(
-        "IF(id % 3 = 0, 0, id) AS id", "md5(string(id)) AS v"
-    )
-    return scratch.store(rows)
-
-
-def changes_to(spark, target, scratch):
-    sent = spark.range(100).selectExpr("id", "'new' AS v", "1 AS _load_id", "id AS _line_no")
-    return scratch.store(merge.resolve(sent, target, "id"))
-
-
-def test_a_small_batch_does_not_shuffle_the_table(spark, plan_of):
+def table_and_changes(spark, n_rows, crowded_id):
+    """A table in which a third of the rows share one id, and changes to its first 100 ids."""
     scratch = Scratch(spark)
-    target = hot_table(spark, scratch)
-    plan = plan_of(merge.apply_changes(target, changes_to(spark, target, scratch), "id"))
-    assert not re.search(r"\bExchange", plan)
+    columns = f"IF(id % 3 = 0, {crowded_id}, id) AS id", "md5(string(id)) AS value"
+    table = scratch.store(spark.range(0, n_rows, 1, 8).selectExpr(*columns))
+    sent = spark.range(100).selectExpr("id", "'new' AS value", "1 AS _load_id", "id AS _line_no")
+    return table, merge.Changes.store(merge.resolve(sent, table, "id"), "id", scratch)
 
 
-def test_a_large_batch_splits_the_hot_key_of_the_table(spark, settings, plan_of):
-    scratch = Scratch(spark)
-    target = hot_table(spark, scratch)
-    changes = changes_to(spark, target, scratch)
-    settings(
-        AS_IF_LARGE
-        | {
-            "spark.sql.shuffle.partitions": "16",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
-        }
-    )
-    merged = merge.apply_changes(target, changes, "id").withColumn("task", F.spark_partition_id())
-    hot = [row for row in merged.collect() if row.id == 0]
+def test_a_small_batch_does_not_shuffle_the_table(spark, plan_of):
+    table, changes = table_and_changes(spark, 3000, crowded_id=0)
+    assert not re.search(r"\bExchange", plan_of(changes.apply_to(table)))
+
+
+def test_the_rows_of_a_hot_key_stay_spread_out(spark, settings):
+    table, changes = table_and_changes(spark, 60_000, crowded_id=0)
+    settings(AS_IF_LARGE | {"spark.sql.files.minPartitionNum": "8"})
+    for rows, size in [(changes.apply_to(table), 60_033), (changes.matched_rows(table), 20_066)]:
+        found = rows.withColumn("task", F.spark_partition_id()).collect()
+        assert len(found) == size
+        assert max(Counter(row.task for row in found if row.id == 0).values()) <= 5000
+    assert changes.apply_to(table).where("value = 'new'").count() == 20_099
+
+
+def test_a_large_batch_splits_the_rows_without_a_key(spark, settings, plan_of):
+    table, changes = table_and_changes(spark, 30_000, crowded_id="NULL")
+    small_tasks = {
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+    }
+    settings(AS_IF_LARGE | small_tasks)
+    merged = changes.apply_to(table).withColumn("task", F.spark_partition_id())
+    tasks = Counter(row.task for row in merged.collect() if row.id is None)
     assert "skew=true" in plan_of(merged, "simple")
-    assert [row.v for row in hot] == ["new"] * 10_000
-    assert len({row.task for row in hot}) > 1
+    assert tasks.total() == 10_000
+    assert len(tasks) > 1
 
 
 def test_running_totals_continue_across_ranges(spark, settings):

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from quayside.errors import SPARK_ERRORS, ConcurrentWriteError, MissingTableError, QuaysideError
+from quayside.operators import merge
 from quayside.scratch import Scratch
 from quayside.session import local_frame
 from quayside.storage.table import REWRITE_RARELY, MergeResult, RewritePolicy
@@ -34,7 +35,9 @@ def any_warehouse(spark, request):
     return Warehouse.temporary(spark, policy=request.param)
 
 
-def test_merges_overwrite_insert_and_can_be_undone(spark, any_warehouse):
+@pytest.mark.parametrize("min_hot_rows", [merge.MIN_HOT_ROWS, 1], ids=["no hot key", "hot key"])
+def test_merges_overwrite_insert_and_can_be_undone(spark, any_warehouse, monkeypatch, min_hot_rows):
+    monkeypatch.setattr(merge, "MIN_HOT_ROWS", min_hot_rows)
     table = started_table(any_warehouse)
     rows = [(1, "old", 1), (1, None, 12), (3, "new", 30), (None, "grey", 0), (None, "grey", 0)]
     assert table.upsert(load(spark, 1, rows), "id") == MergeResult(3, 2, len(START) + 3)

@@ -46,6 +46,7 @@ PASSING_IDS = {
     "event_metadata:on::DATE = '2025-01-31'": [3],
     "event_metadata:on > DATE '2025-01-30'": [3],
     "country = 'a:b > 1; --'": [5],
+    "length('it''s:x') = 6 AND id = 1": [1],
     "country <> '${spark.app.name}' AND length('${spark.app.name}') = 17 AND id = 1": [1],
     "\"COUNTRY\" = 'FR' -- a comment": [3],
     "event_date >= DATEADD('day', -1, '2025-01-03') AND id < 4": [2, 3],

@@ -74,6 +74,8 @@ _TYPE_RULES = [
 _CAST = re.compile(r"\b(?:TRY_)?CAST\s*\(\s*\Z", _FLAGS)
 _CAST_TYPE = re.compile(rf"\s+AS\s+({_TYPE})", _FLAGS)
 _FALLBACK = re.compile(r"\b(?:COALESCE|NVL|IFNULL)\s*\(\s*\Z", _FLAGS)
+_CONDITION_START = re.compile(r"(?:\A|\b(?:WHERE|AND|OR|NOT))\s*\Z", _FLAGS)
+_CONDITION_END = re.compile(r"\s*(?:\Z|\)|(?:AND|OR)\b)", _FLAGS)
 _GROUPING_BRACKET = re.compile(r"(?:\A|[^\w\s]|\b(?:AND|OR|NOT|WHERE|WHEN|ON))\s*\(\s*\Z", _FLAGS)
 
 
@@ -81,7 +83,9 @@ def expand(sql: str, text_columns: Collection[str] = (), qualifier: str | None =
     """Rewrite JSON paths, type names, ``"quoted"`` names and ``DATEADD('day', ...)``.
 
     A path takes the type that it is cast to, or else that of the constant it is compared with.
-    Failing that, it is a number where it is computed with or ordered, and text elsewhere.
+    Failing that, it is a number where it is computed with or ordered, a boolean where it is a
+    whole condition, and text elsewhere.
+
     ``text_columns`` names, in lower case, the columns that hold JSON as text rather than as
     VARIANT. Comments are dropped, and so is ``qualifier`` in front of a name.
     """
@@ -134,7 +138,8 @@ def _implied_type(before: str, after: str) -> str:
             return sql_type
         if re.match(rf"\s*(?:{right})", after, _FLAGS):
             return sql_type
-    return "STRING"
+    is_condition = _CONDITION_START.search(before) and _CONDITION_END.match(after)
+    return "BOOLEAN" if is_condition else "STRING"
 
 
 def _read_path(found: re.Match, text_columns: Collection[str]) -> str:

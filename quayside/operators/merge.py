@@ -6,7 +6,7 @@ that has its key; null keys never match.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -106,13 +106,27 @@ class Changes:
         """The lower-case names of the columns that a change replaces in a row it matches."""
         return set(map(str.lower, self.rows.columns)) - set(map(str.lower, (self.key, *keep)))
 
+    def join(
+        self, target: DataFrame, joined: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> DataFrame:
+        """``joined(target, updates)``, done separately for the hot keys if there are any.
+
+        Their updates are broadcast, so their rows need no shuffle. Adaptive execution cannot be
+        relied on to split them: it goes by bytes, and the rows of a key that has been overwritten
+        once are all equal and compress to almost nothing.
+        """
+        updates = broadcast_only_if_few(self.updates(), self.n_rows - self.inserted)
+        hot_above = max(MIN_HOT_ROWS, self.updated // MAX_HOT_KEYS)
+        if self.most_matches <= hot_above:
+            return joined(target, updates)
+        hot = F.broadcast(self.rows.where(F.col(MATCHES) > hot_above))
+        hot_keys = hot.select(quote(self.key))
+        hot_rows, other_rows = with_keys(target, hot_keys), without_keys(target, hot_keys)
+        return joined(other_rows, updates).union(joined(hot_rows, hot))
+
     def matched_rows(self, target: DataFrame) -> DataFrame:
         """The rows of the target that will be overwritten."""
-        keys = broadcast_only_if_few(self.updated_keys(), self.n_rows - self.inserted)
-        if (hot := self._hot_updates()) is None:
-            return with_keys(target, keys)
-        hot_keys = hot.select(quote(self.key))
-        return with_keys(without_keys(target, hot_keys), keys).union(with_keys(target, hot_keys))
+        return self.join(target, lambda rows, new: with_keys(rows, new.select(quote(self.key))))
 
     def apply_to(self, target: DataFrame, keep: Collection[str] = ()) -> DataFrame:
         """The target after the changes.
@@ -121,28 +135,6 @@ class Changes:
         ``keep``. Unlike a full outer join, the left join used here can broadcast a small batch,
         so that the target is not shuffled.
         """
-        if (hot := self._hot_updates()) is None:
-            existing = self._overwrite(target, self.updates(), keep, "left")
-        else:
-            others = without_keys(target, hot.select(quote(self.key)))
-            existing = self._overwrite(others, self.updates(), keep, "left")
-            existing = existing.union(self._overwrite(target, hot, keep, "inner"))
-        return append(existing, self.inserts())
-
-    def _hot_updates(self) -> DataFrame | None:
-        """The changes of the hot keys, if any. They are broadcast, so their rows need no shuffle.
-
-        Adaptive execution cannot be relied on for these. It goes by bytes, and the rows of a key
-        that has been overwritten once are all equal and compress to almost nothing.
-        """
-        hot_above = max(MIN_HOT_ROWS, self.updated // MAX_HOT_KEYS)
-        if self.most_matches <= hot_above:
-            return None
-        return F.broadcast(self.rows.where(F.col(MATCHES) > hot_above))
-
-    def _overwrite(
-        self, rows: DataFrame, updates: DataFrame, keep: Collection[str], how: str
-    ) -> DataFrame:
         key, overwritten = quote(self.key), self.overwritten_columns(keep)
 
         def merged(name: str) -> str:
@@ -151,8 +143,12 @@ class Changes:
                 return f"old.{column}"
             return f"IF(new.{key} IS NULL, old.{column}, new.{column}) AS {column}"
 
-        joined = rows.alias("old").join(updates.alias("new"), F.expr(f"old.{key} = new.{key}"), how)
-        return joined.selectExpr(*map(merged, rows.columns))
+        def overwrite(old: DataFrame, new: DataFrame) -> DataFrame:
+            same_key = F.expr(f"old.{key} = new.{key}")
+            pairs = old.alias("old").join(new.alias("new"), same_key, "left")
+            return pairs.selectExpr(*map(merged, target.columns))
+
+        return append(self.join(target, overwrite), self.inserts())
 
 
 def append(target: DataFrame, rows: DataFrame) -> DataFrame:

@@ -78,7 +78,7 @@ def change_feed(table: DataFrame, changes: Changes) -> DataFrame:
     """The rows that the changes insert, and the table rows that they really alter."""
     origin = [F.col("_load_id").alias("load_id"), F.col("_line_no").alias("line_no")]
     old_rows = table.withColumnsRenamed({name: f"old_{name}" for name in events.VALUE_COLUMNS})
-    pairs = comparable(old_rows.join(changes.updates(), "id"))
+    pairs = comparable(changes.join(old_rows, lambda old, new: old.join(new, "id")))
     differing = ", ".join(
         f"IF(old_{name} <=> {name}, NULL, '{name}')" for name in events.VALUE_COLUMNS
     )

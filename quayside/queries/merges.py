@@ -129,10 +129,11 @@ def parent_rollback(
 ) -> DataFrame:
     """Merge the rows staged before a time, then the rest, and undo the second merge.
 
-    The rollback writes no rows. It publishes the earlier version again, and the result is what
-    the table's name then shows, flattened.
+    The rollback writes no rows. It publishes the earlier version again, and the views follow. The
+    result is what the table's name then shows, flattened.
     """
     warehouse = open_warehouse(spark, data_dir)
+    deploy_defaults(warehouse.views)
     table = warehouse.table(events.PARENT_TABLE)
     accepted = upsert.accept_loads(warehouse, _staged(spark, data_dir))
     upsert.merge_accepted(table, accepted.where(f"staged_at < {literal(undo_from)}"))

@@ -48,10 +48,8 @@ class CatalogName:
         return f"{query} UNION ALL {self._rows(version, 'recent')}" if version.recent else query
 
     def _rows(self, version: Version, part: str) -> str:
-        stored = version.empty_query()
-        if folder := version.folders.get(part):
-            table = self._external_table(version, part)
-            stored = f"SELECT {', '.join(version.select_list(folder))} FROM {table}"
+        columns = ", ".join(version.select_list(version.folders[part]))
+        stored = f"SELECT {columns} FROM {self._external_table(version, part)}"
         return f"SELECT {', '.join(map(quote, version.columns))} FROM ({stored})"
 
     def _external_table(self, version: Version, part: str) -> str:

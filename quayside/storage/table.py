@@ -118,7 +118,9 @@ class StoredTable:
         """Create the table empty, from names and SQL types. An existing one is left untouched."""
         if self.exists():
             return False
-        self.publish(self._empty_draft(columns))
+        draft, path = self._empty_draft(columns), self._new_path()
+        Location(self._spark, path).make_folder()
+        self.publish(replace(draft, base=Folder(path, 0, draft.stored_columns)))
         return True
 
     def adopt(self, path: str, columns: Mapping[str, str]) -> None:
@@ -258,8 +260,7 @@ class StoredTable:
         """Base rows can be hidden by one key column only."""
         if key and current.hidden and key.lower() not in map(str.lower, current.hidden.columns):
             return False
-        n_bytes = current.base.n_bytes if current.base else 0
-        return n_bytes > max(self._policy.below_bytes, current.bytes_since_base)
+        return current.base.n_bytes > max(self._policy.below_bytes, current.bytes_since_base)
 
     def _merge_recent(self, pending: PendingMerge, keep: Collection[str]) -> Version:
         """Matched base rows move to the recent ones, without the columns that they lose anyway."""
@@ -287,8 +288,11 @@ class StoredTable:
         written = draft.bytes_since_base + recent.n_bytes
         return replace(draft, recent=recent, hidden=hidden, bytes_since_base=written)
 
+    def _new_path(self) -> str:
+        return f"{self._data_folder}/{uuid4().hex}"
+
     def _write(self, rows: DataFrame, columns: dict[str, str]) -> tuple[Folder, int]:
-        path = f"{self._data_folder}/{uuid4().hex}"
+        path = self._new_path()
         n_rows = write_parquet(rows, path, n_rows=F.count("*"))["n_rows"]
         return Folder(path, Location(self._spark, path).size(), columns), n_rows
 

@@ -20,7 +20,7 @@ from quayside.errors import SPARK_ERRORS, InvalidViewError, brief
 from quayside.files import Location
 from quayside.functions import shorthand
 from quayside.functions.json_values import strict_json
-from quayside.functions.quoting import is_identifier, literal, qualified
+from quayside.functions.quoting import is_identifier, literal, qualified, quote
 from quayside.session import local_frame, utc_now
 from quayside.storage.journal import Journal
 
@@ -55,7 +55,9 @@ class ViewDefinition:
 
     def query(self, namespace: str) -> str:
         """The SELECT statement of the view, for a warehouse that is open under this namespace."""
-        rows = f"SELECT * FROM {qualified(namespace, self.source)} WHERE ({self.condition})"
+        # Without an alias, Spark would take "WHERE (word)" for one.
+        source = f"{qualified(namespace, self.source)} AS {quote(self.source)}"
+        rows = f"SELECT * FROM {source} WHERE ({self.condition})"
         if self.columns is None:
             return rows
         if self.json_as_text:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.events import PARENT_TABLE
@@ -26,9 +27,11 @@ class StreamJob:
     function: Callable[..., StreamingQuery]
     reads: str
     tables: tuple[str, ...]
+    has_state: bool = False
 
     def start(self, warehouse: Warehouse, inbox: str, schedule: Schedule) -> StreamingQuery:
-        rows = read_inbox(warehouse.spark, inbox, self.reads)
+        spark = _session_for_state(warehouse.spark) if self.has_state else warehouse.spark
+        rows = read_inbox(spark, inbox, self.reads)
         return self.function(*map(warehouse.table, self.tables), rows, schedule)
 
 
@@ -36,8 +39,19 @@ STREAM_JOBS = {
     "loads": StreamJob(ingest.merge_any_order, "staging_events", (PARENT_TABLE,)),
     "totals": StreamJob(ingest.merge_with_totals, "staging_events", (PARENT_TABLE, TOTALS_TABLE)),
     "types": StreamJob(monitoring.track_column_types, "feed_lines", (TYPES_TABLE,)),
-    "cost": StreamJob(monitoring.track_hourly_cost, "query_history", (HOURS_TABLE,)),
+    "cost": StreamJob(
+        monitoring.track_hourly_cost, "query_history", (HOURS_TABLE,), has_state=True
+    ),
     "alerts": StreamJob(
         monitoring.track_failure_bursts, "run_logs", (ALERTS_TABLE, FAILURES_TABLE)
     ),
 }
+
+
+def _session_for_state(spark: SparkSession) -> SparkSession:
+    """Each shuffle partition writes state files in every batch, so one per core is enough."""
+    setting = "spark.sql.shuffle.partitions"
+    partitions = min(int(spark.conf.get(setting)), spark.sparkContext.defaultParallelism)
+    session = spark.newSession()
+    session.conf.set(setting, partitions)
+    return session

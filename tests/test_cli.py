@@ -48,7 +48,7 @@ def test_the_life_of_a_warehouse(run, tmp_path):
     run("rollback")
     run("compact")
     assert "8 events" in run("sql", count)
-    assert run("unused", "--keep-versions", 1).count("/data/") == 1
+    assert run("unused", "--keep-versions", 1).count("/data/") == 2
 
     assert "RICH: 3 rows" in run(
         "view", "--name", "rich", "--filter", "event_metadata:amount > 100"

@@ -4,13 +4,18 @@ from pathlib import Path
 
 import pytest
 
+from quayside import events
 from quayside.errors import SPARK_ERRORS, ConcurrentWriteError, MissingTableError, QuaysideError
 from quayside.operators import merge
+from quayside.queries.common import flat_events
 from quayside.scratch import Scratch
 from quayside.session import local_frame
+from quayside.sources.dataset import SCHEMAS
 from quayside.storage.table import REWRITE_RARELY, MergeResult, RewritePolicy
 from quayside.storage.warehouse import Warehouse
+from tests.support import rules
 from tests.support.compare import assert_same_rows
+from tests.support.models.base import Event, flat
 
 COLUMNS = "id bigint, colour string, size int"
 
@@ -49,8 +54,10 @@ def test_merges_overwrite_insert_and_can_be_undone(spark, any_warehouse, monkeyp
     second = [*first[:2], (2, "pink", 20), (3, "teal", 30), (4, "gold", None), *first[4:]]
     assert_same_rows(table.read(), second + UNTOUCHED)
 
+    any_warehouse.views.create("everything", "true", source="things", columns=None)
     assert (table.rollback(), table.rollback()) == (1, 0)
     assert_same_rows(any_warehouse.read("things"), START)
+    assert_same_rows(any_warehouse.read("everything"), START)
     assert_same_rows(table.read(1), first + UNTOUCHED)
     with pytest.raises(MissingTableError):
         table.rollback()
@@ -104,6 +111,28 @@ def test_a_large_table_is_rewritten_for_a_large_batch_or_another_key(spark):
     assert_same_rows(changed, [(2, "teal", 21), (3, "new", 30), (4, "gold", 40)])
 
 
+@pytest.mark.parametrize(
+    "documents",
+    [
+        ['{"user_id": 1}', '{"User_ID": 2}', '{"USER_ID": 3, "user_id": null}', None],
+        ['{"": 1, "a.b": 2, "a b": 3, "`": 4, "é": 5, "value": 6, "typed_value": {"metadata": 7}}'],
+        ['{"amount": 9223372036854775807}', '{"amount": 0.00000000000000000000000000001}'],
+        ['{"amount": 1}', '{"amount": 1.50}', '{"amount": 0.001}', '{"amount": 10000000000000000}'],
+        ['{"amount": 1e-7}', '{"amount": "1"}', "[[], [1], [null, {}]]", "null", "7", "{}"],
+        ["[1, 2.5]", "[]", "[null]"],
+    ],
+    ids=["case", "names", "range", "scales", "kinds", "arrays"],
+)
+def test_json_survives_storage(spark, warehouse, documents):
+    rows = [(key, "", "", "", None, text) for key, text in enumerate(documents)]
+    texts = local_frame(spark, rows, SCHEMAS["parent_events"]).coalesce(1)
+    warehouse.table(events.PARENT_TABLE).overwrite(events.parse_metadata(texts))
+    expected = [flat(Event(*row[:5], rules.to_json(row[5]))) for row in rows]
+    assert_same_rows(flat_events(warehouse), expected)
+    members = flat_events(warehouse).select("id", "user_id", "amount")
+    assert_same_rows(members, [(row.id, row.user_id, row.amount) for row in expected])
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     table = started_table(warehouse)
     with pytest.raises(SPARK_ERRORS):

@@ -22,6 +22,17 @@ EVENTS = [
 ]
 
 PASSING_IDS = {
+    "TRUE": [1, 2, 3, 4, 5],
+    "event_metadata:paid": [1],
+    "NOT event_metadata:paid OR id = 2": [2],
+    "parent_events.event_metadata:amount>1e2": [2],
+    "event_metadata:amount != .5": [1, 2],
+    "event_metadata:channel <> 'app'": [3],
+    "event_metadata:channel IN ('web', 'app')": [3],
+    "event_metadata:channel >= 'w'": [3],
+    "upper(event_metadata:channel) = 'WEB'": [3],
+    "id = 2 AND event_metadata:tags[0] = 'a'": [2],
+    "id BETWEEN 1 AND 3 AND event_metadata:channel = 'web'": [3],
     "event_metadata:amount > 100": [2],
     "100 <= EVENT_METADATA:amount": [1, 2],
     "event_metadata:Amount > 100": [4],

@@ -60,7 +60,7 @@ def test_polls_with_only_failing_files_change_no_rows(warehouse, tmp_path):
     land(tmp_path, "bad.csv", named_rows("one,wrong"))
     watcher = watcher_of(warehouse, tmp_path)
     watcher.run(interval_seconds=0, polls=2)
-    assert (watcher.table.version().folders, listed(warehouse)) == ({}, [])
+    assert (watcher.table.version().base.n_bytes, listed(warehouse)) == (0, [])
     attempts = RunLog(warehouse).attempts().select("poll_no", "status", "inserted", "total_rows")
     assert_same_rows(attempts, [(1, "error", 0, 0), (2, "error", 0, 0)])
 

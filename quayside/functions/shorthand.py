@@ -11,6 +11,7 @@ import re
 from collections.abc import Collection
 
 from quayside.functions.conversions import to_date
+from quayside.functions.implied_types import FLAGS, TEXT, TYPE_NAME, implied_type
 from quayside.functions.json_values import (
     member,
     member_integer,
@@ -27,65 +28,29 @@ TYPE_NAMES = {
     **dict.fromkeys(("VARCHAR", "CHAR", "TEXT"), "STRING"),
 }
 
-_TEXT = r"\br'[^']*'|'(?:[^'\\]|\\.|'')*+'"
 _QUOTED_NAME = r'"(?:[^"]|"")*+"'
 _BACKTICKED = r"`(?:[^`]|``)*+`"
 _NAME = rf"(?:{IDENTIFIER}|{_QUOTED_NAME}|{_BACKTICKED})"
 _STEP = rf"[.:]{IDENTIFIER}|[.:]{_QUOTED_NAME}|\[\d+\]|\['[^']*'\]"
-_TYPE = rf"{IDENTIFIER}(?:\s+PRECISION\b)?(?:\s*\([\d\s,]+\))?"
 _COMMENT = r"--[^\r\n]*|/\*.*?\*/"
-_FLAGS = re.IGNORECASE | re.DOTALL
 
-_QUOTED = re.compile(rf"{_TEXT}|{_QUOTED_NAME}|{_BACKTICKED}", _FLAGS)
+_QUOTED = re.compile(rf"{TEXT}|{_QUOTED_NAME}|{_BACKTICKED}", FLAGS)
+
+# Quoted text is matched too, so that nothing inside it is taken for a path or a cast.
 _SHORTHAND = re.compile(
     rf"(?<!\w)(?P<column>{_NAME}(?:\.{_NAME})*)(?=:)(?P<path>(?:{_STEP})+)"
-    rf"(?:\s*::\s*(?P<path_type>{_TYPE}))?"
-    rf"|::\s*(?P<cast>{_TYPE})"
+    rf"(?:\s*::\s*(?P<path_type>{TYPE_NAME}))?"
+    rf"|::\s*(?P<cast>{TYPE_NAME})"
     rf"|\b(?P<date_function>DATEADD|DATEDIFF)\s*\(\s*'(?P<unit>\w+)'"
     rf"|{_QUOTED.pattern}",
-    _FLAGS,
+    FLAGS,
 )
 
-_COMPARISON = r"\s*(?:[<>=!]+|\b(?:NOT\s+)?(?:BETWEEN|IN)\b|\bIS\s+(?:NOT\s+)?(?:DISTINCT\s+FROM)?)"
-_ARITHMETIC = r"[-+*/%]"
-_ORDERING = r"(?<![<=])[<>]=?(?![=>])"
-_NUMERIC_FUNCTION = r"\b(?:SUM|AVG|MEDIAN|ABS|ROUND|FLOOR|CEIL|CEILING|SQRT)\s*\("
-
-# How the constants of each type are written.
-_CONSTANTS = {
-    "DATE": rf"\bDATE\s*(?:{_TEXT})|\bCURRENT_DATE(?:\(\))?",
-    "STRING": _TEXT,
-    "BOOLEAN": r"\b(?:TRUE|FALSE)\b",
-    "DOUBLE": r"[+-]?\s*\.?\b\d[\d.]*(?:E[+-]?\d+)?",
-}
-
-# A path without a type gets that of the first rule that fits the text before it or after it.
-_TYPE_RULES = [
-    *(
-        (
-            sql_type,
-            rf"(?:{constant})(?:{_COMPARISON}|\s+(?:NOT\s+)?BETWEEN\s+\S+\s+AND)",
-            rf"{_COMPARISON}[\s(]*(?:{constant})",
-        )
-        for sql_type, constant in _CONSTANTS.items()
-    ),
-    ("DOUBLE", f"{_ARITHMETIC}|{_ORDERING}|{_NUMERIC_FUNCTION}", f"{_ARITHMETIC}|{_ORDERING}"),
-]
-_CAST = re.compile(r"\b(?:TRY_)?CAST\s*\(\s*\Z", _FLAGS)
-_CAST_TYPE = re.compile(rf"\s+AS\s+({_TYPE})", _FLAGS)
-_FALLBACK = re.compile(r"\b(?:COALESCE|NVL|IFNULL)\s*\(\s*\Z", _FLAGS)
-_CONDITION_START = re.compile(r"(?:\A|\b(?:WHERE|AND|OR|NOT))\s*\Z", _FLAGS)
-_CONDITION_END = re.compile(r"\s*(?:\Z|\)|(?:AND|OR)\b)", _FLAGS)
-_GROUPING_BRACKET = re.compile(r"(?:\A|[^\w\s]|\b(?:AND|OR|NOT|WHERE|WHEN|ON))\s*\(\s*\Z", _FLAGS)
-
 
 def expand(sql: str, text_columns: Collection[str] = (), qualifier: str | None = None) -> str:
     """Rewrite JSON paths, type names, ``"quoted"`` names and ``DATEADD('day', ...)``.
 
-    A path takes the type that it is cast to, or else that of the constant it is compared with.
-    Failing that, it is a number where it is computed with or ordered, a boolean where it is a
-    whole condition, and text elsewhere.
-
+    A path without a ``::`` type gets its :func:`~quayside.functions.implied_types.implied_type`.
     ``text_columns`` names, in lower case, the columns that hold JSON as text rather than as
     VARIANT. Comments are dropped, and so is ``qualifier`` in front of a name.
     """
@@ -100,7 +65,7 @@ def expand(sql: str, text_columns: Collection[str] = (), qualifier: str | None =
         return _requote(found)
 
     dropped = _COMMENT + (rf"|\b{re.escape(qualifier)}" if qualifier else "")
-    quoted_or_dropped = re.compile(rf"({_QUOTED.pattern})|{dropped}", _FLAGS)
+    quoted_or_dropped = re.compile(rf"({_QUOTED.pattern})|{dropped}", FLAGS)
     return _SHORTHAND.sub(substitute, quoted_or_dropped.sub(lambda found: found[1] or " ", sql))
 
 
@@ -125,32 +90,13 @@ def _spark_type(written: str) -> str:
     return TYPE_NAMES.get(name, name + bracket + size)
 
 
-def _implied_type(before: str, after: str) -> str:
-    if _CAST.search(before) and (cast := _CAST_TYPE.match(after)):
-        return _spark_type(cast[1])
-    if _FALLBACK.search(before):
-        # The value to fall back on tells the type just as one to compare with would.
-        after = after.replace(",", "=", 1)
-    while after.lstrip().startswith(")") and _GROUPING_BRACKET.search(before):
-        before, after = before.rstrip()[:-1], after.lstrip()[1:]
-    for sql_type, left, right in _TYPE_RULES:
-        if re.search(rf"(?:{left})[\s(]*\Z", before, _FLAGS):
-            return sql_type
-        if re.match(rf"\s*(?:{right})", after, _FLAGS):
-            return sql_type
-    is_condition = _CONDITION_START.search(before) and _CONDITION_END.match(after)
-    return "BOOLEAN" if is_condition else "STRING"
-
-
 def _read_path(found: re.Match, text_columns: Collection[str]) -> str:
     column = _QUOTED.sub(_requote, found["column"])
     holds_text = column.rpartition(".")[2].strip("`").lower() in text_columns
     variant = strict_json(column) if holds_text else column
     path = "$" + "".join(map(_path_step, re.findall(_STEP, found["path"])))
-    if found["path_type"]:
-        sql_type = _spark_type(found["path_type"])
-    else:
-        sql_type = _implied_type(found.string[: found.start()], found.string[found.end() :])
+    before, after = found.string[: found.start()], found.string[found.end() :]
+    sql_type = _spark_type(found["path_type"] or implied_type(before, after))
 
     match sql_type.partition("(")[0]:
         case "VARIANT":

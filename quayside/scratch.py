@@ -7,15 +7,18 @@ and can split the hot keys of a join with it when it is not.
 
 from __future__ import annotations
 
+import logging
 import tempfile
 from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from quayside.errors import QuaysideError
+from quayside.errors import SPARK_ERRORS, QuaysideError, brief
 from quayside.files import OwnFolder, write_parquet
 
+log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The library's folder under ``spark.checkpoint.dir``. Only local runs may leave that unset."""
@@ -44,7 +47,10 @@ class Scratch:
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._folder.remove()
+        try:
+            self._folder.remove()
+        except SPARK_ERRORS as failure:
+            log.warning("%s could not be removed: %s", self._folder.path, brief(failure))
 
     def new_path(self) -> str:
         return f"{self._folder.path}/{uuid4().hex}"

@@ -23,6 +23,7 @@ from quayside.errors import MissingTableError
 from quayside.files import Location, write_parquet
 from quayside.functions.quoting import quote
 from quayside.operators import merge
+from quayside.operators.scaling import MAX_BROADCAST_ROWS
 from quayside.scratch import Scratch
 from quayside.storage.journal import Journal
 from quayside.storage.naming import CatalogName
@@ -202,15 +203,10 @@ class StoredTable:
     ) -> PendingMerge:
         """Work out what the rows would change. ``convert`` is applied to the winning rows only.
 
-        Of the table only the key is read, and a large one is first narrowed to the keys sent.
+        Of the table only the key is read, and with ``newer_only`` the origin.
         """
         current = self.version()
-        stored = current.read(self._spark)
-        if self._can_keep_base(current, key):
-            keyless = stored.where(F.isnull(quote(key)) & newer_only)
-            sent_keys = scratch.store(rows.select(quote(key)).distinct())
-            matched = current.read_picked(self._spark, partial(merge.with_keys, keys=sent_keys))
-            stored = matched.unionByName(keyless)
+        stored = self._contested_rows(current, rows, key, scratch, keyless_too=newer_only)
         winners = merge.resolve(rows, stored, key, order, newer_only)
         changes = merge.Changes.store(convert(winners) if convert else winners, key, scratch)
         return PendingMerge(changes, current)
@@ -262,6 +258,22 @@ class StoredTable:
             return False
         return current.base.n_bytes > max(self._policy.below_bytes, current.bytes_since_base)
 
+    def _contested_rows(
+        self, current: Version, sent: DataFrame, key: str, scratch: Scratch, keyless_too: bool
+    ) -> DataFrame:
+        """At least the stored rows whose key is sent, and on request those without a key.
+
+        A large table is narrowed to these if the keys sent are few enough to broadcast.
+        """
+        stored = current.read(self._spark)
+        if not self._can_keep_base(current, key):
+            return stored
+        keys, found = scratch.store_measured(sent.select(quote(key)).distinct(), n=F.count("*"))
+        if found["n"] > MAX_BROADCAST_ROWS:
+            return stored
+        matched = current.read_picked(self._spark, partial(merge.with_keys, keys=F.broadcast(keys)))
+        return matched.unionByName(stored.where(F.isnull(quote(key)))) if keyless_too else matched
+
     def _merge_recent(self, pending: PendingMerge, keep: Collection[str]) -> Version:
         """Matched base rows move to the recent ones, without the columns that they lose anyway."""
         changes, current = pending.changes, pending.version

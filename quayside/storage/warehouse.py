@@ -22,7 +22,11 @@ QUALIFIER = "STAGING_DB.PUBLIC."
 
 
 class Warehouse:
-    """All state lives below ``root``, so any session can open it, with or without a metastore."""
+    """All state lives below ``root``, so any session can open it, with or without a metastore.
+
+    Without one, names show the state at opening and this session's own changes. Open the
+    warehouse again to see those of other sessions.
+    """
 
     def __init__(
         self,

@@ -81,6 +81,15 @@ def test_replacing_keys_and_appending(spark, any_warehouse):
     assert table.row_count() == len(START)
 
 
+def test_a_batch_with_too_many_keys_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("quayside.storage.table.MAX_BROADCAST_ROWS", 1)
+    monkeypatch.setattr("quayside.operators.scaling.MAX_BROADCAST_ROWS", 1)
+    table = started_table(Warehouse.temporary(spark, policy=REWRITE_RARELY))
+    rows = [(1, "pink", 1), (2, "teal", 2), (None, "gold", 3)]
+    assert table.upsert(load(spark, 1, rows), "id") == MergeResult(1, 3, len(START) + 1)
+    assert_same_rows(table.read(), [rows[0], *rows, *START[3:]])
+
+
 def test_a_large_table_keeps_its_base_until_it_is_compacted(spark):
     table = started_table(Warehouse.temporary(spark, policy=REWRITE_RARELY))
     base = table.version().base

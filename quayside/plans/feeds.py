@@ -48,7 +48,11 @@ class Feed:
 
 
 def create_tables(warehouse: Warehouse, layouts: DataFrame) -> list[Feed]:
-    """Create an empty typed table for each table's layout. A table that exists keeps its own."""
+    """Create an empty typed table for each table's layout. A table that exists keeps its own.
+
+    The layouts are fetched because each becomes a catalog command. There is one per table,
+    however many files and lines it has.
+    """
     creations = [partial(_create_table, warehouse, layout) for layout in layouts.collect()]
     return concurrently(warehouse.spark, creations)
 

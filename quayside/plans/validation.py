@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -63,7 +64,12 @@ class ValidationReport:
         lines += [f"{count.name}: {count.error}" for count in self.counts if count.error]
         if health := self.metadata:
             lines.append(f"user_id is present in {health.has_user_id} of {health.total_rows} rows.")
-        return "\n".join([*lines, "Sample:", *(f"  {row.asDict()}" for row in self.sample)])
+        return "\n".join([*lines, "Sample:", *map(row_line, self.sample)])
+
+
+def row_line(row: Row) -> str:
+    """A row as one indented line of a report."""
+    return "  " + json.dumps(row.asDict(), default=str, ensure_ascii=False)
 
 
 def count_rows(warehouse: Warehouse, names: Iterable[str], minimum: int = 1) -> list[RowCount]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quayside import events
 from quayside.errors import SPARK_ERRORS, InvalidViewError, brief
-from quayside.plans.validation import count_rows
+from quayside.plans.validation import count_rows, row_line
 from quayside.session import concurrently, local_frame
 from quayside.storage.views import ViewDefinition
 from quayside.storage.warehouse import Warehouse
@@ -30,8 +30,7 @@ class Preview:
     rows: list[Row]
 
     def __str__(self) -> str:
-        rows = "".join(f"\n  {row.asDict()}" for row in self.rows)
-        return f"{self.name}: {self.row_count} rows{rows}"
+        return "\n".join([f"{self.name}: {self.row_count} rows", *map(row_line, self.rows)])
 
 
 def create_view(

@@ -1,5 +1,6 @@
 """The command line, from setting a warehouse up to tearing it down."""
 
+import json
 from datetime import datetime
 from uuid import uuid4
 
@@ -102,6 +103,16 @@ def test_merging_and_streaming_into_an_adopted_table(run, tmp_path):
     assert "nightly" in run("sql", "SELECT * FROM HOURLY_COST")
 
 
+def test_run_logs_of_one_file_each_repair_the_ledger(run, tmp_path):
+    times = dict.fromkeys(("started_at", "completed_at"), "2025-01-01T12:00:00")
+    log = json.dumps({"file": "loaded.csv", "status": "success", **times}, indent=2)
+    land(tmp_path / "logs", "run_1.json", log)
+    land(tmp_path / "logs", "run_2.json", log.replace("loaded", "cut_off")[:-1])
+    ledger = run("ledger", "--rebuild", "--log-folder", tmp_path / "logs")
+    assert "loaded.csv" in ledger
+    assert "cut_off.csv" not in ledger
+
+
 def test_a_ready_made_query_is_written_to_a_folder(spark, run, sample_dataset, tmp_path):
     run("report", "audit_recent_queries", sample_dataset, "--output", tmp_path / "latest")
     assert spark.read.parquet(str(tmp_path / "latest")).count() == 10

@@ -1,6 +1,7 @@
 """Stored tables: merging, publishing whole or not at all, and going back."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -194,3 +195,9 @@ def test_scratch_tables_live_in_the_shared_folder_and_are_removed(spark):
         assert file.exists()
         assert file.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert not file.exists()
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(QuaysideError, match="spark.checkpoint.dir"):
+        Scratch(SimpleNamespace(sparkContext=context, conf={}))

@@ -41,6 +41,7 @@ _SHORTHAND = re.compile(
     rf"(?<!\w)(?P<column>{_NAME}(?:\.{_NAME})*)(?=:)(?P<path>(?:{_STEP})+)"
     rf"(?:\s*::\s*(?P<path_type>{TYPE_NAME}))?"
     rf"|::\s*(?P<cast>{TYPE_NAME})"
+    rf"|\bAS\s+(?=(?:{'|'.join(TYPE_NAMES)})\b)(?P<cast_as>{TYPE_NAME})(?=\s*\))"
     rf"|\b(?P<date_function>DATEADD|DATEDIFF)\s*\(\s*'(?P<unit>\w+)'"
     rf"|{_QUOTED.pattern}",
     FLAGS,
@@ -60,6 +61,8 @@ def expand(sql: str, text_columns: Collection[str] = (), qualifier: str | None =
             return _read_path(found, text_columns)
         if found["cast"]:
             return "::" + _spark_type(found["cast"])
+        if found["cast_as"]:
+            return "AS " + _spark_type(found["cast_as"])
         if found["date_function"]:
             return f"{found['date_function']}({found['unit']}"
         return _requote(found)

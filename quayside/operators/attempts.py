@@ -23,7 +23,7 @@ from quayside.operators.staging import IS_REJECTED, IS_STAGED, is_unreadable
 IS_SUCCESS = "status = 'success'"
 
 
-def judge_uploads(uploads: DataFrame, parsed: DataFrame) -> DataFrame:
+def check_uploads(uploads: DataFrame, parsed: DataFrame) -> DataFrame:
     """Add ``rows_staged``, ``rows_rejected``, ``status`` and ``error`` to each upload.
 
     A file fails if it has no lines at all, is damaged, or stages an unreadable id.

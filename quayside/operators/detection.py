@@ -79,7 +79,7 @@ def with_type(profiles: DataFrame) -> DataFrame:
 
 
 def detect_files(lines: DataFrame) -> DataFrame:
-    """The ``column_type`` of every column of every file, judged on all of its values."""
+    """The ``column_type`` of every column of every file, from all of its values."""
     return with_type(profile_files(lines)).select(*FILE_COLUMN, "column_type")
 
 

@@ -69,7 +69,7 @@ def new_files(uploads: DataFrame, ledger: DataFrame, prefix: str = "") -> DataFr
 def new_or_changed_files(uploads: DataFrame, ledger: DataFrame, prefix: str = "") -> DataFrame:
     """:func:`new_files`, and the listed files that have been replaced since they were loaded.
 
-    A ledger entry that does not say which upload was loaded is judged by its ``loaded_at``.
+    A ledger entry that does not say which upload was loaded goes by its ``loaded_at``.
     """
     entries = ledger.select("object_name", F.struct("upload_id", "loaded_at").alias("entry"))
     is_replaced = F.coalesce(

@@ -33,7 +33,7 @@ def misfits(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     by_text, by_file = [*_TABLE_COLUMN, "misfit"], [*_TABLE_COLUMN, "file_id"]
     commonest_first = F.when(is_misfit, F.struct(-F.col("n"), "misfit"))
     tallies = (
-        _judged_values(lines, layouts)
+        _checked_values(lines, layouts)
         .groupBy(*by_text, F.when(is_misfit, F.col("file_id")).alias("file_id"))
         .agg(F.count("value").alias("n"))
         .groupingSets([by_text, by_file], *by_text, "file_id")
@@ -103,7 +103,7 @@ def estimate_shares(
     return shares.withColumn("suggested_type", suggested_type)
 
 
-def _judged_values(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+def _checked_values(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """Each staged ``value`` of a typed column, repeated as ``misfit`` if it does not convert."""
     types = layouts.select("table_name", F.col("columns.column_type").alias("types"))
     rows = (

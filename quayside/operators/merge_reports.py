@@ -20,7 +20,7 @@ _MAX_SKETCHES = 2048
 
 
 def strict_check(staged: DataFrame, table: DataFrame) -> DataFrame:
-    """Judge each staged load alone: 'bad_id', 'ambiguous' if it repeats a stored id, or 'ok'."""
+    """Check each staged load alone: 'bad_id', 'ambiguous' if it repeats a stored id, or 'ok'."""
     bad_line = F.when(F.isnull("number") & F.isnotnull("id"), F.col("line_no"))
     totals = [
         F.sum("n_rows").alias("n_rows"),

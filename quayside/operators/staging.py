@@ -71,7 +71,7 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 
 def check_headers(lines: DataFrame, expected: Sequence[str] = events.COLUMNS) -> DataFrame:
-    """Judge the header of each upload, ignoring case, outer spaces and a byte order mark."""
+    """Check the header of each upload, ignoring case, outer spaces and a byte order mark."""
     without_mark = F.regexp_replace("line", f"^{BYTE_ORDER_MARK}", "")
     headers = split_lines(lines.where(IS_HEADER).withColumn("line", without_mark))
     names = F.transform(F.expr(header_names("fields")), lambda name: F.lower(F.trim(name)))

@@ -28,7 +28,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class _Staging:
-    """The files of a batch after they have been read and judged. ``lines`` are parsed."""
+    """The files of a batch after they have been read and checked. ``lines`` are parsed."""
 
     lines: DataFrame
     attempts: DataFrame
@@ -79,7 +79,7 @@ class LoadJob:
         names_repeat: bool = False,
         notes: dict | None = None,
     ) -> Batch | None:
-        """Stage, judge and merge the uploads. The staged text is dropped again in any case.
+        """Stage, check and merge the uploads. The staged text is dropped again in any case.
 
         If ``names_repeat``, the uploads of a name after its first successful one are ignored.
         ``notes`` are published with the rows.
@@ -180,11 +180,11 @@ def load_files(
 
 def _stage(landing: Landing, queue: Ordered, names_repeat: bool, scratch: Scratch) -> _Staging:
     lines = landing.read(queue.rows, staging.parse_lines, scratch)
-    judged = attempts.judge_uploads(queue.rows, lines)
+    checked = attempts.check_uploads(queue.rows, lines)
     is_loaded = F.expr(attempts.IS_SUCCESS)
     rows_loaded = F.when(is_loaded, F.col("rows_staged")).otherwise(0)
-    judged, totals = scratch.store_measured(
-        attempts.until_first_success(scratch.store(judged)) if names_repeat else judged,
+    checked, totals = scratch.store_measured(
+        attempts.until_first_success(scratch.store(checked)) if names_repeat else checked,
         files_tried=F.count("*"),
         files_loaded=F.count_if(is_loaded),
         rows_staged=F.sum(rows_loaded),
@@ -192,7 +192,7 @@ def _stage(landing: Landing, queue: Ordered, names_repeat: bool, scratch: Scratc
         first_file=F.min_by("upload_id", F.when(rows_loaded > 0, F.col(TURN))),
     )
     first_file = totals.pop("first_file")
-    return _Staging(lines, judged, queue.n_ranges, first_file, totals)
+    return _Staging(lines, checked, queue.n_ranges, first_file, totals)
 
 
 def _write_rejects(staged: _Staging, folder: str) -> None:

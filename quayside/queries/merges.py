@@ -71,7 +71,7 @@ def merge_on_other_key(spark: SparkSession, data_dir: str, key: str = "name") ->
 def merge_strict_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert only the loads that pass the strict check, so no stored row gets a guessed value.
 
-    Each load is judged against the table as it was before the merge, and the refused ones are
+    Each load is checked against the table as it was before the merge, and the refused ones are
     reported in a table. The result is the whole stored table, flattened.
     """
     warehouse = open_warehouse(spark, data_dir)
@@ -184,7 +184,7 @@ def tag_and_record_work(spark: SparkSession, data_dir: str, tag: str = LOAD_TAG)
 def merge_strict_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which loads a strict merge would refuse: for unreadable ids, or for repeating a stored id.
 
-    One row per load, judged alone against the table, with its counts and the verdict 'bad_id',
+    One row per load, checked alone against the table, with its counts and the verdict 'bad_id',
     'ambiguous' or 'ok'. Nothing is merged.
     """
     table = read_table(spark, data_dir, "parent_events")

@@ -46,6 +46,9 @@ PASSING_IDS = {
     "event_metadata:amount > id": [1, 2],
     "coalesce(event_metadata:amount, 0) < 1": [3, 4, 5],
     "CAST(event_metadata:amount AS FLOAT) > 100": [2],
+    "CAST(event_metadata:user_id AS INT) = 3000000001": [4],
+    "CAST(id AS VARCHAR) = '2'": [2],
+    "event_date >= DATEADD('day', -7, CURRENT_DATE())": [4],
     "10 BETWEEN event_metadata:app.build AND event_metadata:amount": [1],
     "event_metadata:user_id::INTEGER = 3000000001": [4],
     "event_metadata:app.build >= 10": [2],

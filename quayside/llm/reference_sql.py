@@ -1,0 +1,59 @@
+"""DuckDB statements that give the results of two queries by brute force, for small corpora."""
+
+WORDS_NOT_IN_EARLIER_WINDOWS = r"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
+), windows AS (
+    SELECT doc_id, place, word,
+        CASE WHEN count(*) OVER ahead = 50 THEN md5(string_agg(word, ' ') OVER ahead) END AS content
+    FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
+), judged AS (
+    SELECT *, content IS NOT NULL AND min(doc_id) OVER (PARTITION BY content) < doc_id AS is_repeat
+    FROM windows
+), covered AS (
+    SELECT *, sum(is_repeat::INT) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS n
+    FROM judged
+)
+SELECT
+    doc_id,
+    count(word) AS n_words,
+    count(*) FILTER (n > 0) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (n = 0), '')) AS kept_sha256,
+    count(*) FILTER (is_repeat AND n = 1) AS n_repeats
+FROM split LEFT JOIN covered USING (doc_id)
+GROUP BY doc_id
+"""
+
+SHINGLE_COMPONENTS = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))])
+            AS shingle
+    FROM split WHERE len(words) > 0
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n FROM split LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), shared AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+), links AS (
+    SELECT one, other
+    FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * shared.n >= 85 * (a.n + b.n - shared.n)
+), reached AS (
+    SELECT doc_id, doc_id AS other FROM split
+    UNION
+    SELECT doc_id, links.other FROM reached JOIN links ON links.one = reached.other
+)
+SELECT doc_id, n AS n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
+FROM reached JOIN sizes USING (doc_id)
+GROUP BY doc_id, n
+"""

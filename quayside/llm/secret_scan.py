@@ -65,8 +65,10 @@ class RandomnessModel:
     def log_likelihood_ratio(self, value: Column) -> Column:
         """The bits in favour of randomness, for a string of key characters."""
         listed = ",".join(f"{bits:.2f}" for bits in self.step_bits)
-        table = F.split(F.lit(listed), ",").cast("array<double>")
-        return F.aggregate(_steps(value), F.lit(0.0), lambda bits, step: bits + table[step])
+        return let(
+            F.split(F.lit(listed), ",").cast("array<double>"),
+            lambda table: F.aggregate(_steps(value), F.lit(0.0), lambda n, step: n + table[step]),
+        )
 
     def is_random(self, value: Column) -> Column:
         needed = F.greatest(F.lit(self.min_bits), self.min_bits_per_char * F.length(value))

@@ -13,7 +13,7 @@ from quayside.plans.default_views import COMMON_FILTERS
 from quayside.plans.watcher import POLL_SECONDS
 from quayside.queries.index import queries_in
 from quayside.session import get_session
-from quayside.storage.logs import LOAD_TAG
+from quayside.storage.history import LOAD_TAG
 from quayside.storage.warehouse import DEFAULT_NAMESPACE, Warehouse
 from quayside.streaming.jobs import STREAM_JOBS
 
@@ -83,8 +83,10 @@ def _add_loading(add: CommandAdder) -> None:
     stream.add_argument("job", choices=STREAM_JOBS, help=kept)
     stream.add_argument("inbox", help="the folder in which the rows arrive")
 
-    for command in (commands.detect, commands.feed):
-        add(command, _path, _multiline).add_argument("--table", required=True, help="their table")
+    detect, feed = (add(command, _path, _multiline) for command in (commands.detect, commands.feed))
+    for parser in (detect, feed):
+        parser.add_argument("--table", required=True, help="their table")
+    feed.add_argument("--evolve", action="store_true", help="rebuild it, matching columns by name")
 
 
 def _add_reading(add: CommandAdder) -> None:
@@ -96,6 +98,14 @@ def _add_reading(add: CommandAdder) -> None:
     action.add_argument("--list", dest="show_list", action="store_true", help="list the views")
     view.add_argument("--filter", dest="filter_text", help="the SQL condition of the new view")
     view.add_argument("--no-flatten", dest="flatten", action="store_false", help="keep its columns")
+    view.add_argument(
+        "--member",
+        dest="members",
+        action="append",
+        nargs=3,
+        metavar=("NAME", "PATH", "TYPE"),
+        help="flatten this JSON member instead of the usual ones; may be repeated",
+    )
 
     sql = add(commands.sql, _output)
     sql.add_argument("query", help="for example: SELECT event_metadata:user_id::INT FROM a_view")
@@ -120,6 +130,7 @@ def _add_upkeep(add: CommandAdder) -> None:
 
     add(commands.rollback, _table)
     add(commands.compact, _table)
+    add(commands.maintain, _table).add_argument("--keep-versions", type=int, default=2)
     add(commands.unused, _table).add_argument("--keep-versions", type=int, default=10)
     add(commands.teardown)
 
@@ -142,7 +153,8 @@ def _validation(parser: argparse.ArgumentParser) -> None:
 
 
 def _multiline(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--multiline", action="store_true", help="quoted fields may span lines")
+    switch = argparse.BooleanOptionalAction
+    parser.add_argument("--multiline", action=switch, default=True, help="records may span lines")
 
 
 def _output(parser: argparse.ArgumentParser) -> None:

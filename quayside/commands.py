@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from quayside import events
 from quayside.operators import layouts, run_reports
 from quayside.operators.audit import recent_cost, recent_statements
-from quayside.plans import feeds, installation, view_tool
+from quayside.plans import feeds, installation, maintenance, view_tool
 from quayside.plans.batch import Batch
+from quayside.plans.evolving_feeds import rebuild_feeds
 from quayside.plans.load import load_files
 from quayside.plans.upsert import merge_loads
 from quayside.plans.validation import validate as run_checks
@@ -19,9 +20,9 @@ from quayside.scratch import Scratch
 from quayside.session import utc_now
 from quayside.sources import run_logs
 from quayside.sources.dataset import SCHEMAS
-from quayside.sources.landing import BY_NAME, LandingFolder, UploadLog, read_feed
+from quayside.sources.landing import BY_NAME, FolderContents, LandingFolder, UploadLog, read_feed
 from quayside.storage.ledger import Ledger
-from quayside.storage.logs import RunLog, WorkLog
+from quayside.storage.logs import RunLog
 from quayside.storage.warehouse import QUALIFIER, Warehouse
 from quayside.streaming.ingest import watch_uploads
 from quayside.streaming.jobs import STREAM_JOBS
@@ -91,26 +92,29 @@ def stream(warehouse: Warehouse, job: str, inbox: str, interval: float, once: bo
     STREAM_JOBS[job].start(warehouse, inbox, schedule).awaitTermination()
 
 
-def detect(warehouse: Warehouse, path: str, table: str, multiline: bool) -> None:
+def detect(warehouse: Warehouse, path: str, table: str, multiline: bool) -> bool:
     """Print the table that CSV files of any layout call for, and how later files differ."""
     with Scratch(warehouse.spark) as scratch:
-        lines = _feed_lines(warehouse, path, table.upper(), multiline, scratch)
+        lines, _, n_damaged = _read_feed(warehouse, path, table.upper(), multiline, scratch)
         detected = scratch.store(layouts.file_layouts(lines))
         for definition in layouts.table_definitions(detected, QUALIFIER).orderBy("file_id").take(1):
             print(definition.ddl)
         names = lines.select("file_id", "object_name").distinct()
         _show(names.join(layouts.drift(detected), "file_id").drop("file_id", "table_name"))
+        return not n_damaged
 
 
-def feed(warehouse: Warehouse, path: str, table: str, multiline: bool) -> bool:
+def feed(warehouse: Warehouse, path: str, table: str, multiline: bool, evolve: bool) -> bool:
     """Load CSV files of any layout into a table of their detected types."""
     with Scratch(warehouse.spark) as scratch:
-        lines = _feed_lines(warehouse, path, table.lower(), multiline, scratch)
-        _show(feeds.describe(warehouse, feeds.load_feeds(warehouse, lines)).orderBy("position"))
+        lines, _, n_failed = _read_feed(warehouse, path, table.lower(), multiline, scratch)
+        loaded = (rebuild_feeds if evolve else feeds.load_feeds)(warehouse, lines)
+        _show(feeds.describe(warehouse, loaded).orderBy("position"))
         failed = warehouse.table(feeds.FAILED_FILES_TABLE)
-        if failed.row_count():
+        if not evolve and failed.row_count():
             _show(lines.join(failed.read(), "file_id").select("object_name").distinct())
-        return not failed.row_count()
+            n_failed += failed.row_count()
+        return not n_failed
 
 
 def view(
@@ -119,6 +123,7 @@ def view(
     filter_text: str | None,
     table: str,
     flatten: bool,
+    members: list[list[str]] | None,
     drop: str | None,
     show_list: bool,
 ) -> None:
@@ -128,7 +133,8 @@ def view(
     elif drop is not None:
         print(f"dropped {drop}" if warehouse.views.drop(drop) else f"there is no view {drop}")
     else:
-        print(view_tool.create_view(warehouse, name, filter_text, table, flatten))
+        chosen = [events.Member(*member) for member in members or events.USUAL_MEMBERS]
+        print(view_tool.create_view(warehouse, name, filter_text, table, flatten, chosen))
 
 
 def sql(warehouse: Warehouse, query: str, output: str | None) -> None:
@@ -150,7 +156,7 @@ def validate(warehouse: Warehouse, table: str, min_rows: int) -> bool:
 
 def audit(warehouse: Warehouse, tag: str) -> None:
     """Show the latest tagged statements and their cost over seven days."""
-    history = WorkLog(warehouse).history()
+    history = warehouse.work.history()
     _show(recent_statements(history, tag))
     _show(recent_cost(history, tag, utc_now()))
 
@@ -191,6 +197,12 @@ def compact(warehouse: Warehouse, table: str) -> None:
     warehouse.table(table).compact()
 
 
+def maintain(warehouse: Warehouse, table: str, keep_versions: int) -> None:
+    """Compact a table, expire its old versions and list the folders that can then go."""
+    for folder in maintenance.maintain(warehouse, table, keep_versions):
+        print(folder)
+
+
 def unused(warehouse: Warehouse, table: str, keep_versions: int) -> None:
     """List the data folders that a table's last versions do not need."""
     for folder in warehouse.table(table).unused_folders(keep_versions):
@@ -222,11 +234,14 @@ def _show_batch(warehouse: Warehouse, batch: Batch | None) -> bool:
     return batch.files_loaded == batch.files_tried
 
 
-def _feed_lines(
+def _read_feed(
     warehouse: Warehouse, path: str, table: str, multiline: bool, scratch: Scratch
-) -> DataFrame:
+) -> FolderContents:
     landing = LandingFolder(warehouse.spark, path, order=BY_NAME, multiline=multiline)
-    return read_feed(landing, table, scratch)
+    contents = read_feed(landing, table, scratch)
+    if contents.n_damaged:
+        _show(contents.damaged)
+    return contents
 
 
 def _logged_runs(warehouse: Warehouse, folder: str | None) -> DataFrame:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.conversions import SPARK_TYPES
-from quayside.functions.json_values import member_integer, member_number, strict_json
+from quayside.functions.json_values import strict_json
 from quayside.functions.quoting import quote
+from quayside.functions.shorthand import json_path, read_member
 
 PARENT_TABLE = "PARENT_EVENTS"
 KEY = "id"
@@ -30,18 +32,41 @@ VALUE_COLUMNS = COLUMNS[1:]
 # The same columns as the stored table names and types them.
 TABLE_COLUMNS = {name.upper(): SPARK_TYPES[column_type] for name, column_type in LAYOUT.items()}
 
-# The metadata members that flattening turns into columns, with the SQL that reads each.
-MEMBERS = {
-    "user_id": member_integer(METADATA, "$.user_id"),
-    "session_duration": member_integer(METADATA, "$.session_duration"),
-    "amount": member_number(METADATA, "$.amount"),
-}
-FLAT_COLUMNS = (*COLUMNS[:-1], *MEMBERS, METADATA)
+
+class Member(NamedTuple):
+    """A column that is read from the metadata, at a path such as ``basket[0].sku``."""
+
+    name: str
+    path: str
+    column_type: str
+
+    def sql(self) -> str:
+        """Null where the path leads nowhere or its value does not convert."""
+        if self.column_type.upper() not in SPARK_TYPES:
+            raise ValueError(f"the type of {self.name} must be one of {', '.join(SPARK_TYPES)}")
+        return read_member(METADATA, json_path(self.path), SPARK_TYPES[self.column_type.upper()])
+
+
+# The members that flattening turns into columns unless others are chosen, and their SQL.
+USUAL_MEMBERS = (
+    Member("user_id", "user_id", "INTEGER"),
+    Member("session_duration", "session_duration", "INTEGER"),
+    Member("amount", "amount", "FLOAT"),
+)
+MEMBERS = {member.name: member.sql() for member in USUAL_MEMBERS}
+
+
+def flat_columns(members: Iterable[Member]) -> tuple[str, ...]:
+    return *COLUMNS[:-1], *(member.name for member in members), METADATA
+
+
+FLAT_COLUMNS = flat_columns(USUAL_MEMBERS)
 
 
-def select_list(columns: Iterable[str]) -> list[str]:
-    """SQL for the named columns, reading those that are ``MEMBERS`` from the metadata."""
-    return [f"{MEMBERS.get(name.lower(), quote(name))} AS {quote(name)}" for name in columns]
+def select_list(columns: Iterable[str], members: Iterable[Member] = USUAL_MEMBERS) -> list[str]:
+    """SQL for the named columns, reading those that are ``members`` from the metadata."""
+    read = {member.name.lower(): member.sql() for member in members}
+    return [f"{read.get(name.lower(), quote(name))} AS {quote(name)}" for name in columns]
 
 
 def flatten(events: DataFrame, columns: Iterable[str] = FLAT_COLUMNS) -> DataFrame:

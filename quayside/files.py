@@ -22,11 +22,6 @@ class Location:
     def absolute(self) -> str:
         return self._files.makeQualified(self._path).toString()
 
-    def folder_path(self) -> str:
-        """The absolute path, without scheme and host, of this folder or of this file's folder."""
-        path = self._files.makeQualified(self._path)
-        return (path.getParent() if self.is_file() else path).toUri().getPath().rstrip("/")
-
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 

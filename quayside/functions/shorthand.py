@@ -8,10 +8,18 @@ the lenient member readers for such paths; all parsing is left to Spark.
 from __future__ import annotations
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from quayside.functions.conversions import to_date
-from quayside.functions.implied_types import FLAGS, TEXT, TYPE_NAME, implied_type
+from quayside.functions.implied_types import (
+    FLAGS,
+    NUMBER_OR_REFUSE,
+    SORT_KEY,
+    TEXT,
+    TYPE_NAME,
+    implied_type,
+    is_unnamed_result,
+)
 from quayside.functions.json_values import (
     member,
     member_integer,
@@ -19,7 +27,7 @@ from quayside.functions.json_values import (
     member_text,
     strict_json,
 )
-from quayside.functions.quoting import IDENTIFIER, quote
+from quayside.functions.quoting import IDENTIFIER, literal, matches, quote
 
 # Warehouse type names with the Spark types they mean: all integers and floats have 64 bits.
 TYPE_NAMES = {
@@ -32,6 +40,7 @@ _QUOTED_NAME = r'"(?:[^"]|"")*+"'
 _BACKTICKED = r"`(?:[^`]|``)*+`"
 _NAME = rf"(?:{IDENTIFIER}|{_QUOTED_NAME}|{_BACKTICKED})"
 _STEP = rf"[.:]{IDENTIFIER}|[.:]{_QUOTED_NAME}|\[\d+\]|\['[^']*'\]"
+_PRINTED_NUMBER = r"-?\d+(?:\.\d+)?(?:E-?\d+)?"
 _COMMENT = r"--[^\r\n]*|/\*.*?\*/"
 
 _QUOTED = re.compile(rf"{TEXT}|{_QUOTED_NAME}|{_BACKTICKED}", FLAGS)
@@ -48,17 +57,23 @@ _SHORTHAND = re.compile(
 )
 
 
-def expand(sql: str, text_columns: Collection[str] = (), qualifier: str | None = None) -> str:
+def expand(
+    sql: str,
+    text_columns: Collection[str] = (),
+    qualifier: str | None = None,
+    column_types: Mapping[str, str] | None = None,
+) -> str:
     """Rewrite JSON paths, type names, ``"quoted"`` names and ``DATEADD('day', ...)``.
 
     A path without a ``::`` type gets its :func:`~quayside.functions.implied_types.implied_type`.
     ``text_columns`` names, in lower case, the columns that hold JSON as text rather than as
-    VARIANT. Comments are dropped, and so is ``qualifier`` in front of a name.
+    VARIANT, and ``column_types`` gives the SQL types of those that a path may be compared with.
+    Comments are dropped, and so is ``qualifier`` in front of a name.
     """
 
     def substitute(found: re.Match) -> str:
         if found["column"]:
-            return _read_path(found, text_columns)
+            return _read_path(found, text_columns, column_types or {})
         if found["cast"]:
             return "::" + _spark_type(found["cast"])
         if found["cast_as"]:
@@ -72,6 +87,31 @@ def expand(sql: str, text_columns: Collection[str] = (), qualifier: str | None =
     return _SHORTHAND.sub(substitute, quoted_or_dropped.sub(lambda found: found[1] or " ", sql))
 
 
+def json_path(written: str) -> str:
+    """Spark's form of a path such as ``basket[0].sku`` or ``"odd key".b``."""
+    steps = written if written.startswith((":", "[")) else f":{written}"
+    if not re.fullmatch(f"(?:{_STEP})+", steps):
+        raise ValueError(f"{written!r} is not a JSON path")
+    return "$" + "".join(map(_path_step, re.findall(_STEP, steps)))
+
+
+def read_member(variant: str, path: str, sql_type: str) -> str:
+    """SQL for a member as a value of this type, or null if it does not convert."""
+    match sql_type.partition("(")[0]:
+        case "VARIANT":
+            return member(variant, path)
+        case "STRING":
+            return member_text(variant, path)
+        case "BIGINT":
+            return member_integer(variant, path)
+        case "DOUBLE" | "DECIMAL" | "NUMERIC":
+            return member_number(variant, path, sql_type)
+        case "DATE":
+            return to_date(member_text(variant, path))
+        case _:
+            return f"try_cast({member_text(variant, path)} AS {sql_type})"
+
+
 def without_texts(sql: str) -> str:
     """Expanded SQL with its string constants emptied, for looking at what it would run."""
     return _QUOTED.sub(lambda found: found[0] if found[0].startswith("`") else "''", sql)
@@ -93,27 +133,27 @@ def _spark_type(written: str) -> str:
     return TYPE_NAMES.get(name, name + bracket + size)
 
 
-def _read_path(found: re.Match, text_columns: Collection[str]) -> str:
+def _read_path(
+    found: re.Match, text_columns: Collection[str], column_types: Mapping[str, str]
+) -> str:
     column = _QUOTED.sub(_requote, found["column"])
     holds_text = column.rpartition(".")[2].strip("`").lower() in text_columns
-    variant = strict_json(column) if holds_text else column
-    path = "$" + "".join(map(_path_step, re.findall(_STEP, found["path"])))
+    variant, path = strict_json(column) if holds_text else column, json_path(found["path"])
     before, after = found.string[: found.start()], found.string[found.end() :]
-    sql_type = _spark_type(found["path_type"] or implied_type(before, after))
-
-    match sql_type.partition("(")[0]:
-        case "VARIANT":
-            return member(variant, path)
-        case "STRING":
-            return member_text(variant, path)
-        case "BIGINT":
-            return member_integer(variant, path)
-        case "DOUBLE" | "DECIMAL" | "NUMERIC":
-            return member_number(variant, path, sql_type)
-        case "DATE":
-            return to_date(member_text(variant, path))
-        case _:
-            return f"try_cast({member_text(variant, path)} AS {sql_type})"
+    name = re.findall(r"[^\W\d]\w*", f"member {found['path']}")[-1]
+    written_type = found["path_type"] or implied_type(before, after, name, column_types)
+
+    text = member_text(variant, path)
+    number = f"IF({matches(text, _PRINTED_NUMBER)}, try_cast({text} AS DOUBLE), NULL)"
+    if written_type == SORT_KEY:
+        exact = f"try_cast({text} AS DECIMAL(38, 0))"
+        return f"IF({text} IS NULL, NULL, struct({number} IS NULL, {number}, {exact}, {text}))"
+    if written_type == NUMBER_OR_REFUSE:
+        refusal = literal(f"{found[0]} is ordered but not always a plain number: add a ::TYPE")
+        value = f"IF({text} IS NULL OR abs({number}) < {2**53}, {number}, raise_error({refusal}))"
+    else:
+        value = read_member(variant, path, _spark_type(written_type))
+    return f"{value} AS {quote(name)}" if is_unnamed_result(before, after) else value
 
 
 def _path_step(step: str) -> str:

@@ -39,6 +39,7 @@ def value_kind(trimmed: str) -> str:
         WHEN left({trimmed}, 1) IN ('{{', '[')
             THEN IF({strict_json(trimmed)} IS NULL, 'text', 'json')
         WHEN {matches(trimmed, NUMBER)} THEN IF({whole_number(trimmed)} IS NULL, 'number', 'whole')
+        WHEN ascii({trimmed}) NOT BETWEEN ascii('0') AND ascii('9') THEN 'text'
         WHEN {matches(trimmed, ISO_DATE)} THEN IF({real_day}, 'date', 'no_such_date')
         WHEN {matches(trimmed, US_DATE)} THEN 'us'
         WHEN {matches(trimmed, EU_DATE)} THEN 'eu'
@@ -46,6 +47,20 @@ def value_kind(trimmed: str) -> str:
         ELSE 'text' END"""
 
 
+def value_shape(trimmed: str) -> str:
+    """A cheaper :func:`value_kind` that tells only JSON, numbers and the date shapes from text."""
+    return f"""CASE
+        WHEN {trimmed} IS NULL THEN NULL
+        WHEN left({trimmed}, 1) IN ('{{', '[')
+            THEN IF({strict_json(trimmed)} IS NULL, 'text', 'json')
+        WHEN {matches(trimmed, NUMBER)} THEN 'number'
+        WHEN octet_length({trimmed}) <> 10 THEN 'text'
+        WHEN {matches(trimmed, ISO_DATE)} THEN 'date'
+        WHEN {matches(trimmed, US_DATE)} THEN 'us'
+        WHEN {matches(trimmed, EU_DATE)} THEN 'eu'
+        ELSE 'text' END"""
+
+
 def detected_type() -> str:
     """The type of a column, from its ``COUNTERS``. Different date shapes do not add up."""
     return f"""CASE

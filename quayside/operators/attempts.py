@@ -18,35 +18,43 @@ from quayside.operators.scaling import (
     running_totals,
     splittable,
 )
-from quayside.operators.staging import IS_REJECTED, IS_STAGED, is_unreadable
+from quayside.operators.staging import IS_REJECTED, IS_STAGED
 
 IS_SUCCESS = "status = 'success'"
 
+# The column in which parsed lines have their id as a number, or null if it is none.
+TYPED_KEY = "typed_id"
+
+ALL_REJECTED = "every record was rejected: check the delimiter, the quoting and --multiline"
+
 
 def check_uploads(uploads: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Add ``rows_staged``, ``rows_rejected``, ``status`` and ``error`` to each upload.
+    """Add ``rows_staged``, ``rows_rejected``, ``status``, ``error`` and ``warning`` to each upload.
 
     A file fails if it has no lines at all, is damaged, or stages an unreadable id.
     """
-    is_staged = F.expr(IS_STAGED)
-    contents = parsed.groupBy("upload_id").agg(
+    is_staged, own_columns = F.expr(IS_STAGED), ["object_name", TURN, RANGE]
+    is_unreadable = is_staged & F.isnotnull("id") & F.isnull(TYPED_KEY)
+    contents = parsed.groupBy("upload_id", "damage").agg(
         F.count_if(is_staged).alias("rows_staged"),
         F.count_if(F.expr(IS_REJECTED)).alias("rows_rejected"),
-        F.min(F.when(is_staged & is_unreadable(), F.col("line_no"))).alias("first_bad_line"),
-        F.bool_or(F.isnotnull("damage")).alias("is_damaged"),
+        F.min(F.when(is_unreadable, F.col("line_no"))).alias("first_bad_line"),
     )
-    error = (
-        F.when(F.isnull("rows_staged"), "the file is empty")
-        .when(F.col("is_damaged"), "the file cannot be decompressed or decoded")
-        .otherwise(F.concat(F.lit("unreadable id in line "), "first_bad_line"))
+    facts = contents.unionByName(uploads.select("upload_id", *own_columns), True)
+    error = F.coalesce(
+        "damage",
+        F.when(F.isnull("rows_staged"), "the file is empty"),
+        F.concat(F.lit("unreadable id in line "), "first_bad_line"),
     )
+    all_rejected = F.expr("error IS NULL AND rows_staged = 0 AND rows_rejected > 0")
     return (
-        uploads.select("upload_id", "object_name", TURN, RANGE)
-        .join(contents, "upload_id", "left")
+        facts.groupBy("upload_id")
+        .agg(*(F.max(name).alias(name) for name in facts.columns[1:]))
         .withColumn("error", error)
         .withColumn("status", F.when(F.isnull("error"), "success").otherwise("error"))
+        .withColumn("warning", F.when(all_rejected, ALL_REJECTED))
         .fillna(0, ["rows_staged", "rows_rejected"])
-        .drop("first_bad_line", "is_damaged")
+        .drop("first_bad_line", "damage")
     )
 
 

@@ -42,6 +42,23 @@ def recent_cost(history: DataFrame, tag: str, now: datetime, days: int = 7) -> D
     )
 
 
+def history_totals(history: DataFrame, imported: DataFrame, tag: str) -> DataFrame:
+    """One row: the tag's statements and time, imported and recorded here, and all repeated ids."""
+    is_tagged = F.col("query_tag") == tag
+    by_id = history.groupBy("query_id").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(is_tagged).alias("count"),
+        F.sum(F.when(is_tagged, F.col("total_elapsed_time"))).alias("ms"),
+    )
+    marked = by_id.join(imported.select("query_id", F.lit(True).alias("given")), "query_id", "left")
+    totals = [
+        F.coalesce(F.sum(F.when(belongs, F.col(figure))), F.lit(0)).alias(f"{part}_{figure}")
+        for part, belongs in {"given": F.isnotnull("given"), "own": F.isnull("given")}.items()
+        for figure in ("count", "ms")
+    ]
+    return marked.agg(*totals, F.count_if(F.col("n_rows") > 1).alias("repeated_ids"))
+
+
 def cost_by_statement(history: DataFrame) -> DataFrame:
     """Time per day, tag and first word of the statement, with its share of the whole day."""
     history = history.withColumn("day", F.col("start_time").cast("date"))

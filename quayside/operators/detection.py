@@ -6,17 +6,23 @@ names its columns.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.conversions import trim_white_space
-from quayside.functions.csv_fields import MISSING_WORDS, field_value, header_names
+from quayside.functions.csv_fields import MISSING_WORDS, field_value, header_names, raw_fields
 from quayside.functions.quoting import one_of, quote
 from quayside.functions.type_tests import COUNTERS, detected_type, value_kind
 from quayside.operators.scaling import computed_once
-from quayside.operators.staging import IS_DATA_LINE, IS_HEADER, by_position, split_lines
+from quayside.operators.staging import (
+    IS_DATA_LINE,
+    IS_HEADER,
+    by_position,
+    split_lines,
+    without_byte_order_mark,
+)
 from quayside.session import local_frame
 
 FILE = ["table_name", "file_id"]
@@ -24,10 +30,10 @@ FILE_COLUMN = [*FILE, "position", "column_name"]
 POOLED_COLUMN = ["table_name", "column_name"]
 
 
-def headers(lines: DataFrame) -> DataFrame:
+def headers(lines: DataFrame, file: Sequence[str] = FILE) -> DataFrame:
     """The column ``names`` of each file that has a non-empty, well-quoted header."""
     readable = split_lines(lines.where(IS_HEADER)).where("line <> '' AND n_fields IS NOT NULL")
-    return readable.select(*FILE, F.expr(header_names("fields")).alias("names"))
+    return readable.select(*file, F.expr(header_names("fields")).alias("names"))
 
 
 def header_columns(lines: DataFrame) -> DataFrame:
@@ -54,7 +60,7 @@ def scan_cells(lines: DataFrame, file_headers: DataFrame) -> DataFrame:
     )
 
 
-def profile_files(lines: DataFrame) -> DataFrame:
+def profile_files(lines: DataFrame, kind_of: Callable[[str], str] = value_kind) -> DataFrame:
     """The ``COUNTERS`` of every column of every file, even of a file without data.
 
     Values are counted per line width before the header is looked at. Only those counts are
@@ -63,7 +69,7 @@ def profile_files(lines: DataFrame) -> DataFrame:
     rows = split_lines(lines.where(IS_DATA_LINE)).where("n_fields IS NOT NULL")
     cells = by_position(rows.select(*FILE, "n_fields", "fields"), "fields", "raw")
     values = cells.withColumn("value", F.expr(field_value("raw", MISSING_WORDS)))
-    kinds = _count_kinds(values, [*FILE, "position", "n_fields"])
+    kinds = _count_kinds(values, [*FILE, "position", "n_fields"], kind_of)
     return (
         header_columns(lines)
         .join(kinds, [*FILE, "position"], "left")
@@ -83,6 +89,33 @@ def detect_files(lines: DataFrame) -> DataFrame:
     return with_type(profile_files(lines)).select(*FILE_COLUMN, "column_type")
 
 
+def detect_parsed_files(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """As :func:`detect_files`, for uploads whose lines have been parsed into ``columns`` already.
+
+    Gives each ``upload_id`` with a readable header its ``columns`` as (position, name, type).
+    Only the few lines of another width are split again.
+    """
+    resplit = f"transform({raw_fields('line')}, raw -> {field_value('raw')})"
+    texts = f"IF(problem IS NULL, array({', '.join(map(quote, columns))}), {resplit}) AS texts"
+    rows = parsed.where("line_no <> 1 AND n_fields IS NOT NULL")
+    cells = by_position(rows.selectExpr("upload_id", "n_fields", texts), "texts", "value")
+    values = cells.where(f"NOT {one_of('value', MISSING_WORDS)}")
+    kinds = _count_kinds(values, ["upload_id", "position", "n_fields"])
+
+    written = without_byte_order_mark(parsed.select("upload_id", "line_no", "line"))
+    names = headers(written, ["upload_id"])
+    no_values = by_position(names, "names", "name").select("upload_id", "position")
+    profiles = (
+        kinds.unionByName(no_values, allowMissingColumns=True)
+        .join(names.hint("merge"), "upload_id")
+        .where("n_fields IS NULL OR n_fields <= size(names)")
+        .groupBy("upload_id", "position", F.element_at("names", F.col("position")).alias("name"))
+        .agg(*_counters())
+    )
+    column = F.struct("position", "name", F.expr(detected_type()).alias("type"))
+    return profiles.groupBy("upload_id").agg(F.sort_array(F.collect_list(column)).alias("columns"))
+
+
 def pool_columns(profiles: DataFrame) -> DataFrame:
     """Add up file profiles by table and upper-cased column name, and count the files."""
     return (
@@ -118,10 +151,12 @@ def shares() -> list[Column]:
     ]
 
 
-def _count_kinds(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+def _count_kinds(
+    cells: DataFrame, by: Sequence[str], kind_of: Callable[[str], str] = value_kind
+) -> DataFrame:
     """The ``count`` of each ``kind`` of ``value`` in each group of cells."""
     trimmed = cells.withColumn("value", F.expr(trim_white_space("value")))
-    return computed_once(trimmed, "kind", value_kind("value")).groupBy(*by, "kind").count()
+    return computed_once(trimmed, "kind", kind_of("value")).groupBy(*by, "kind").count()
 
 
 def _counters() -> list[Column]:

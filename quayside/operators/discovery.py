@@ -27,12 +27,10 @@ def event_files(
 
 
 def current_objects(uploads: DataFrame) -> DataFrame:
-    """The newest upload of each name."""
-    return (
-        uploads.groupBy("object_name")
-        .agg(_newest_upload())
-        .select("object_name", "newest.upload_id", "newest.uploaded_at", "newest.size_bytes")
-    )
+    """The newest upload of each name, with all of its columns."""
+    others = [name for name in uploads.columns if name != "object_name"]
+    newest = F.max_by(F.struct(*others), F.struct("uploaded_at", "upload_id")).alias("newest")
+    return uploads.groupBy("object_name").agg(newest).select("object_name", "newest.*")
 
 
 def list_entries(uploads: DataFrame, prefixes: Sequence[str] = ("",)) -> DataFrame:

@@ -8,16 +8,11 @@ from pyspark.sql import functions as F
 from quayside.functions.conversions import CONVERSIONS
 from quayside.functions.csv_fields import field_value
 from quayside.functions.measures import distinct_sketch
-from quayside.functions.type_tests import DECIDING_SHARE
+from quayside.functions.type_tests import DECIDING_SHARE, value_shape
 from quayside.operators import detection
 from quayside.operators.detection import FILE, POOLED_COLUMN
 from quayside.operators.scaling import computed_once
-from quayside.operators.staging import IS_DATA_LINE, IS_HEADER, by_position, split_lines
-from quayside.scratch import Scratch
-
-# By Hoeffding's bound, a share of 10,000 sampled values is off by 0.03 with odds below 1e-7.
-ENOUGH_VALUES = 10_000
-SAMPLE_LINES = 50_000
+from quayside.operators.staging import IS_DATA_LINE, by_position, split_lines
 
 _TABLE_COLUMN = ["table_name", "position"]
 
@@ -68,32 +63,12 @@ def key_candidates(cells: DataFrame) -> DataFrame:
     )
 
 
-def estimate_shares(
-    lines: DataFrame,
-    scratch: Scratch,
-    sample_lines: int = SAMPLE_LINES,
-    enough_values: int = ENOUGH_VALUES,
-) -> DataFrame:
-    """Estimate each column's share of JSON, dates and numbers, and suggest a type.
+def estimate_shares(lines: DataFrame) -> DataFrame:
+    """Each column's share of JSON, dates and numbers in one pass over all lines, and a likely type.
 
-    Only about ``sample_lines`` lines per table are split and tested, drawn from all of its files
-    by a hash of their position. A column that is too rare or too empty for that sample is then
-    profiled exactly, from just the files that have it.
+    It is cheaper than detection, which also tests for whole numbers, real days and times.
     """
-    rate = (sample_lines / F.count("*")).alias("rate")
-    rates = scratch.store(lines.groupBy("table_name").agg(rate))
-    draw = F.xxhash64("file_id", "line_no") / 2.0**64 + 0.5
-    sample = lines.join(rates, "table_name").where(F.expr(IS_HEADER) | (draw <= F.col("rate")))
-
-    is_settled = (F.col("rate") >= 1) | (F.col("n_values") >= enough_values)
-    estimates, measured = scratch.store_measured(
-        _pooled_profiles(sample).join(rates, "table_name"), n_open=F.count_if(~is_settled)
-    )
-    profiles = estimates.where(is_settled).drop("rate")
-    if measured["n_open"]:
-        open_columns = estimates.where(~is_settled).select(*POOLED_COLUMN)
-        profiles = profiles.unionByName(_exact_profiles(lines, open_columns, scratch))
-
+    profiles = detection.pool_columns(detection.profile_files(lines, value_shape))
     suggested_type = (
         F.when(F.col("json_share") >= DECIDING_SHARE, "VARIANT")
         .when(F.col("date_share") >= DECIDING_SHARE, "DATE")
@@ -121,19 +96,3 @@ def _checked_values(lines: DataFrame, layouts: DataFrame) -> DataFrame:
         for column_type, conversion in CONVERSIONS.items()
     )
     return computed_once(values, "misfit", f"IF(CASE cell.types {fails} END, value, NULL)")
-
-
-def _pooled_profiles(lines: DataFrame) -> DataFrame:
-    return detection.pool_columns(detection.profile_files(lines))
-
-
-def _exact_profiles(lines: DataFrame, columns: DataFrame, scratch: Scratch) -> DataFrame:
-    files = (
-        detection.header_columns(lines)
-        .withColumn("column_name", F.upper("column_name"))
-        .join(columns, POOLED_COLUMN, "left_semi")
-        .select(*FILE)
-        .distinct()
-    )
-    profiles = _pooled_profiles(lines.join(scratch.store(files), FILE, "left_semi"))
-    return profiles.join(columns, POOLED_COLUMN, "left_semi")

@@ -1,4 +1,4 @@
-"""The keyed upsert: one aggregate decides the changes, and one join applies them.
+"""The keyed upsert: the batch is reduced to its winners, and one join applies them.
 
 Nothing enforces a table's key, so it may be null or repeated. A change overwrites every row
 that has its key; null keys never match.
@@ -6,14 +6,14 @@ that has its key; null keys never match.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.quoting import quote
-from quayside.operators.scaling import broadcast_only_if_few
+from quayside.operators import scaling
 from quayside.scratch import Scratch
 
 # The load and line that wrote a row. Tables keep them out of sight next to their own columns.
@@ -24,10 +24,9 @@ MATCHES = "_matches"
 FIRST_SENT = "_first_sent"
 
 # The names that a merge uses itself, and that a table's own columns must avoid.
-RESERVED_NAMES = (*ORIGIN, MATCHES, FIRST_SENT, "_position", "_row", "_winner")
+RESERVED_NAMES = (*ORIGIN, MATCHES, FIRST_SENT, "_last_held", "_layer", "_winner")
 
-# A key is hot if it matches more than this many rows, and more than its share of all matched
-# rows if they were divided among MAX_HOT_KEYS keys. So there are never more hot keys than that.
+# The hot keys are the commonest MAX_HOT_KEYS among those on more than MIN_HOT_ROWS rows.
 MIN_HOT_ROWS = 10_000
 MAX_HOT_KEYS = 1000
 
@@ -41,38 +40,50 @@ def resolve(
 ) -> DataFrame:
     """The changes that a source makes: its last row of each key, and every row without a key.
 
-    ``order`` tells all source rows apart. ``MATCHES`` counts the target rows with the key, and
-    ``FIRST_SENT`` is the key's lowest value in the first column of ``order``. With ``newer_only``
+    ``order`` is a load and a line, which tell all source rows apart. ``MATCHES`` counts the
+    target rows with the key, and ``FIRST_SENT`` is the key's lowest load. With ``newer_only``
     the target has the ``order`` columns too, and a change must come after what it overwrites.
 
-    Each task picks its own winners before the shuffle, so a key that is sent or stored over and
-    over costs one row per task. Rows without a key are grouped by position, which spreads them.
+    Keys that crowd the target but are not changed, null among them, get a row as well, without
+    ``FIRST_SENT``. Only the source's rows are sorted, and both sides shrink before their shuffle.
     """
-    key_column = F.col(quote(key))
-    position = F.struct(*order).alias("_position")
+    key_column, first_sent = F.col(quote(key)), F.col(order[0])
     others = [quote(name) for name in source.columns if name.lower() != key.lower()]
-    sent = source.select(key_column, position, F.struct(*others).alias("_row"))
-    held = target.select(key_column, position) if newer_only else target.select(key_column)
-
-    is_held = F.col("_row").isNull()
-    return (
-        sent.unionByName(held, allowMissingColumns=True)
-        .groupBy(key_column, F.when(key_column.isNull(), F.col("_position")))
+    winners = (
+        source.where(key_column.isNotNull())
+        .groupBy(key_column)
         .agg(
-            F.max_by("_row", F.struct("_position", is_held)).alias("_winner"),
-            F.count_if(is_held).alias(MATCHES),
-            F.min(f"_position.{order[0]}").alias(FIRST_SENT),
+            F.max_by(F.struct(*others), F.struct(*order)).alias("_winner"),
+            F.min(first_sent).alias(FIRST_SENT),
+        )
+    )
+    keyless = source.where(key_column.isNull())
+    held, is_change = [F.count("*").alias(MATCHES)], F.col(FIRST_SENT).isNotNull()
+    if newer_only:
+        held.append(F.max(_position(*order)).alias("_last_held"))
+        is_newer = _position(*(f"_winner.{name}" for name in order)) > F.col("_last_held")
+        is_change &= F.coalesce(is_newer, F.lit(True))
+        stored = target.where(key_column.isNull()).select(*order)
+        keyless = keyless.dropDuplicates(list(order)).join(stored, list(order), "left_anti")
+
+    keyed = (
+        winners.join(target.groupBy(key_column).agg(*held), [key], "full")
+        .where(is_change | (F.col(MATCHES) > MIN_HOT_ROWS))
+        .select(
+            key_column,
+            "_winner.*",
+            F.coalesce(MATCHES, F.lit(0)).alias(MATCHES),
+            F.when(is_change, F.col(FIRST_SENT)).alias(FIRST_SENT),
         )
-        .where("_winner IS NOT NULL")
-        .select(key_column, "_winner.*", MATCHES, FIRST_SENT)
     )
+    return keyed.union(keyless.select(key_column, *others, F.lit(0), first_sent))
 
 
 @dataclass(frozen=True)
 class Changes:
     """The stored result of :func:`resolve`, with the counts that decide how it is joined.
 
-    ``inserted`` and ``updated`` count rows of the target.
+    ``inserted`` and ``updated`` count rows of the target. ``hot_keys`` are hashes of its hot keys.
     """
 
     rows: DataFrame
@@ -80,18 +91,27 @@ class Changes:
     n_rows: int
     inserted: int
     updated: int
-    most_matches: int
+    has_few_keys: bool
+    hot_keys: tuple[int, ...]
 
     @classmethod
     def store(cls, resolved: DataFrame, key: str, scratch: Scratch) -> Changes:
-        rows, counts = scratch.store_measured(
+        is_change, matches = F.col(FIRST_SENT).isNotNull(), F.col(MATCHES)
+        rows, found = scratch.store_measured(
             resolved,
-            n_rows=F.count("*"),
-            inserted=F.count_if(F.col(MATCHES) == 0),
-            updated=F.sum(MATCHES),
-            most_matches=F.max(MATCHES),
+            n_changes=F.count_if(is_change),
+            inserted=F.count_if(matches == 0),
+            updated=F.sum(F.when(is_change, matches)),
+            n_hot=F.count_if(matches > MIN_HOT_ROWS),
+            **scaling.key_sizes(F.when(matches > 0, F.col(quote(key)))),
+        )
+        return cls(
+            rows.where(is_change),
+            key,
+            *(found[name] or 0 for name in ("n_changes", "inserted", "updated")),
+            has_few_keys=scaling.can_broadcast(found["n_rows"] or 0, found["n_bytes"]),
+            hot_keys=_hottest(rows, key) if found["n_hot"] else (),
         )
-        return cls(rows, key, **{name: count or 0 for name, count in counts.items()})
 
     def inserts(self) -> DataFrame:
         return self.rows.where(f"{MATCHES} = 0")
@@ -109,23 +129,24 @@ class Changes:
     def join(
         self, target: DataFrame, joined: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> DataFrame:
-        """``joined(target, updates)``, done separately for the hot keys if there are any.
+        """``joined(target, updates)``, done separately for hot and null keys if any are hot.
 
         Their updates are broadcast, so their rows need no shuffle. Adaptive execution cannot be
         relied on to split them: it goes by bytes, and the rows of a key that has been overwritten
         once are all equal and compress to almost nothing.
         """
-        updates = broadcast_only_if_few(self.updates(), self.n_rows - self.inserted)
-        hot_above = max(MIN_HOT_ROWS, self.updated // MAX_HOT_KEYS)
-        if self.most_matches <= hot_above:
+        updates = scaling.broadcast_only_if_few(self.updates(), self.n_rows - self.inserted)
+        if not self.hot_keys:
             return joined(target, updates)
-        hot = F.broadcast(self.rows.where(F.col(MATCHES) > hot_above))
-        hot_keys = hot.select(quote(self.key))
-        hot_rows, other_rows = with_keys(target, hot_keys), without_keys(target, hot_keys)
-        return joined(other_rows, updates).union(joined(hot_rows, hot))
+        key = F.col(quote(self.key))
+        is_crowded = key.isNull() | F.xxhash64(key).isin(*self.hot_keys)
+        of_crowded = joined(target.where(is_crowded), F.broadcast(self.updates().where(is_crowded)))
+        return joined(target.where(~is_crowded), updates).union(of_crowded)
 
     def matched_rows(self, target: DataFrame) -> DataFrame:
         """The rows of the target that will be overwritten."""
+        if self.has_few_keys:
+            return with_keys(target, F.broadcast(self.updated_keys()))
         return self.join(target, lambda rows, new: with_keys(rows, new.select(quote(self.key))))
 
     def apply_to(self, target: DataFrame, keep: Collection[str] = ()) -> DataFrame:
@@ -151,14 +172,24 @@ class Changes:
         return append(self.join(target, overwrite), self.inserts())
 
 
-def append(target: DataFrame, rows: DataFrame) -> DataFrame:
-    """The target and more rows, in the target's columns and types. What the rows lack is null."""
+def hot_key_hashes(rows: DataFrame, key: str) -> tuple[int, ...]:
+    return _hottest(rows.groupBy(quote(key)).agg(F.count("*").alias(MATCHES)), key)
+
+
+def conformed(rows: DataFrame, columns: Iterable[tuple[str, str]]) -> DataFrame:
+    """The rows in the given columns and SQL types. What they lack is null."""
     supplied = {name.lower(): quote(name) for name in rows.columns}
-    columns = [
-        f"CAST({supplied.get(name.lower(), 'NULL')} AS {sql_type}) AS {quote(name)}"
-        for name, sql_type in target.dtypes
-    ]
-    return target.union(rows.selectExpr(*columns))
+    return rows.selectExpr(
+        *(
+            f"CAST({supplied.get(name.lower(), 'NULL')} AS {sql_type}) AS {quote(name)}"
+            for name, sql_type in columns
+        )
+    )
+
+
+def append(target: DataFrame, rows: DataFrame) -> DataFrame:
+    """The target and more rows, :func:`conformed` to it."""
+    return target.union(conformed(rows, target.dtypes))
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -169,3 +200,13 @@ def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that :func:`with_keys` leaves out."""
     return rows.join(keys, keys.columns, "left_anti").select(*map(quote, rows.columns))
+
+
+def _hottest(counted: DataFrame, key: str) -> tuple[int, ...]:
+    hot = counted.where(F.col(MATCHES) > MIN_HOT_ROWS).orderBy(F.desc(MATCHES))
+    return tuple(row[0] for row in hot.select(F.xxhash64(quote(key))).take(MAX_HOT_KEYS))
+
+
+def _position(load: str, line: str) -> Column:
+    """One number that orders like the pair. Unlike a struct, its maximum needs no sort."""
+    return F.expr(f"CAST({load} AS DECIMAL(19, 0)) * 10000000000000000000BD + {line}")

@@ -14,17 +14,21 @@ from quayside.operators.scaling import splittable
 
 
 def daily_health(runs: DataFrame) -> DataFrame:
-    """Per day: attempts, failures, files, rows loaded, time spent and the commonest error."""
+    """Per day: attempts, failures, files, rows loaded, time spent and the commonest error.
+
+    A run that was part of a batch counts with its share of the batch's time.
+    """
     runs = runs.withColumn("day", F.col("started_at").cast("date"))
     succeeded, failed = F.col("status") == "success", F.col("status") == "error"
     seconds = seconds_between(F.col("started_at"), F.col("completed_at"))
+    share = F.col("share_seconds").try_cast("decimal(20, 6)")
     totals = runs.groupBy("day").agg(
         F.count("*").alias("n_runs"),
         F.count_if(succeeded).alias("n_success"),
         F.count_if(failed).alias("n_errors"),
         F.count_distinct("file").alias("n_files"),
         F.coalesce(F.sum(F.when(succeeded, F.col("rows_staged"))), F.lit(0)).alias("rows_staged"),
-        F.sum(seconds).cast("double").alias("run_seconds"),
+        F.sum(F.coalesce(share, seconds)).cast("double").alias("run_seconds"),
     )
     commonest = (
         runs.where(failed & F.isnotnull("error"))
@@ -36,6 +40,21 @@ def daily_health(runs: DataFrame) -> DataFrame:
     return totals.join(commonest, "day", "left")
 
 
+def logged_drift(attempts: DataFrame, table_types: list[str]) -> DataFrame:
+    """Each attempt's detected columns beside the types that the table has at their positions."""
+    table_type = F.try_element_at(F.lit(table_types), "column.position")
+    differs = ~F.col("column.type").eqNullSafe(table_type)
+    return attempts.withColumn("column", F.explode_outer("columns")).select(
+        "upload_id",
+        "status",
+        "column.position",
+        F.col("column.name").alias("column_name"),
+        F.col("column.type").alias("column_type"),
+        table_type.alias("table_type"),
+        F.when(F.isnotnull("column"), differs).alias("drifted"),
+    )
+
+
 def retry_history(runs: DataFrame) -> DataFrame:
     """For each file that ever failed: how often, and whether and how fast it recovered.
 

@@ -16,6 +16,7 @@ TURN = "_turn"
 RANGE = "_range"
 
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 # Up to this size a Parquet file is often a single row group, which only one task can read.
 ROW_GROUP_BYTES = 128 << 20
@@ -42,6 +43,15 @@ def splittable(aggregated: DataFrame) -> DataFrame:
     return aggregated.hint("rebalance")
 
 
+def key_sizes(key: Column) -> dict[str, Column]:
+    """The aggregates over a column of keys that :func:`can_broadcast` needs."""
+    return {"n_rows": F.count(key), "n_bytes": F.sum(F.octet_length(key.cast("string")))}
+
+
+def can_broadcast(n_rows: int, n_bytes: int | None) -> bool:
+    return n_rows <= MAX_BROADCAST_ROWS and (n_bytes or 0) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_only_if_few(narrow: DataFrame, n_rows: int) -> DataFrame:
     """Rule out a broadcast of more than ``MAX_BROADCAST_ROWS`` rows, for a sort-merge join.
 
@@ -67,16 +77,20 @@ class Ordered:
     rows: DataFrame
     n_rows: int
     n_ranges: int
+    measured: dict
 
 
-def in_order(rows: DataFrame, order: Sequence[str], scratch: Scratch) -> Ordered:
+def in_order(
+    rows: DataFrame, order: Sequence[str], scratch: Scratch, **measures: Column
+) -> Ordered:
     """Sort the rows in parallel by columns that tell all of them apart. Turns have gaps."""
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     numbered = ranged.withColumns(
         {TURN: F.monotonically_increasing_id(), RANGE: F.spark_partition_id()}
     )
-    stored, measured = scratch.store_measured(numbered, n_rows=F.count("*"), last=F.max(RANGE))
-    return Ordered(stored, measured["n_rows"], (measured["last"] or 0) + 1)
+    measures |= {"n_rows": F.count("*"), "last": F.max(RANGE)}
+    stored, measured = scratch.store_measured(numbered, **measures)
+    return Ordered(stored, measured["n_rows"], (measured["last"] or 0) + 1, measured)
 
 
 def running_totals(rows: DataFrame, n_ranges: int, totals: Mapping[str, Column]) -> DataFrame:

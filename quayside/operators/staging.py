@@ -25,7 +25,7 @@ IS_DATA_LINE = "line_no <> 1 AND line <> ''"
 IS_STAGED = "line_no <> 1 AND problem IS NULL"
 IS_REJECTED = "line_no <> 1 AND problem <> 'empty'"
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
@@ -41,10 +41,13 @@ def by_position(rows: DataFrame, array: str, element: str) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, columns: Sequence[str] = events.COLUMNS) -> DataFrame:
-    """Every line with its ``problem``: as text columns if it has none, else as it was written."""
+    """Every line with its ``problem``: as text columns if it has none, else as it was written.
+
+    A header also stays as it was written.
+    """
     problem = f"""CASE
         WHEN line = '' THEN 'empty'
-        WHEN n_fields IS NULL THEN 'bad_quoting'
+        WHEN n_fields IS NULL THEN IF(is_valid_utf8(line), 'bad_quoting', 'bad_encoding')
         WHEN n_fields < {len(columns)} THEN 'too_few_fields'
         WHEN n_fields > {len(columns)} THEN 'too_many_fields' END"""
     values = {
@@ -54,7 +57,8 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = events.COLUMNS) -> Da
     return (
         split_lines(lines)
         .withColumn("problem", F.expr(problem))
-        .withColumns({"line": F.when(F.isnotnull("problem"), F.col("line")), **values})
+        .withColumn("line", F.expr(f"IF(problem IS NOT NULL OR {IS_HEADER}, line, NULL)"))
+        .withColumns(values)
         .drop("fields")
     )
 
@@ -70,10 +74,15 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(IS_REJECTED).select("upload_id", "line_no", "line", reason, "n_fields")
 
 
+def without_byte_order_mark(lines: DataFrame) -> DataFrame:
+    has_mark = F.expr(IS_HEADER) & F.col("line").startswith(BYTE_ORDER_MARK)
+    rest = F.substr("line", F.lit(2))
+    return lines.withColumn("line", F.when(has_mark, rest).otherwise(F.col("line")))
+
+
 def check_headers(lines: DataFrame, expected: Sequence[str] = events.COLUMNS) -> DataFrame:
     """Check the header of each upload, ignoring case, outer spaces and a byte order mark."""
-    without_mark = F.regexp_replace("line", f"^{BYTE_ORDER_MARK}", "")
-    headers = split_lines(lines.where(IS_HEADER).withColumn("line", without_mark))
+    headers = split_lines(without_byte_order_mark(lines.where(IS_HEADER)))
     names = F.transform(F.expr(header_names("fields")), lambda name: F.lower(F.trim(name)))
     verdict = (
         F.when(F.col("n_fields") != len(expected), "other_width")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -10,17 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions.quoting import literal
 from quayside.operators.attempts import IS_SUCCESS
-from quayside.plans.default_views import DEFAULT_VIEWS
+from quayside.plans.default_views import default_view_names
 
-_RESULTS = """upload_id bigint, object_name string, status string, error string,
+RESULTS = """upload_id bigint, object_name string, status string, error string, warning string,
     rows_staged bigint, rows_rejected bigint, inserted bigint, updated bigint, total_rows bigint"""
+_COLUMN_TYPES = "upload_id bigint, columns array<struct<position: int, name: string, type: string>>"
+
+# The detected type of each column by its name. Of a repeated name, the first column counts.
+_TYPES_BY_NAME = """map_from_entries(transform(
+    array_distinct(columns.name),
+    name -> struct(name, element_at(columns.type, int(array_position(columns.name, name))))))"""
 
 
 @dataclass(frozen=True)
 class Batch:
     """The receipt is published with the table's new rows, so all of its values are plain JSON.
 
-    ``folder`` holds the result of each file, the rejected lines and the validation report.
+    ``folder`` holds each file's result and types, the rejected lines and the validation report.
     """
 
     table: str
@@ -31,7 +36,6 @@ class Batch:
     files_loaded: int
     rows_staged: int
     rows_rejected: int
-    column_types: dict[str, str]
     validated: bool
     poll_no: int | None
 
@@ -46,7 +50,7 @@ class Batch:
 
     def results(self, spark: SparkSession) -> DataFrame:
         """One row per file, with its status and counts."""
-        return spark.read.schema(_RESULTS).parquet(results_path(self.folder))
+        return spark.read.schema(RESULTS).parquet(results_path(self.folder))
 
     def ledger_entries(self, spark: SparkSession) -> DataFrame:
         loaded_at = f"{literal(datetime.fromisoformat(self.started_at))} AS loaded_at"
@@ -54,24 +58,37 @@ class Batch:
         return loaded.selectExpr("object_name", "upload_id", loaded_at, "rows_staged")
 
     def run_log_documents(self, spark: SparkSession) -> DataFrame:
-        """One JSON document per file. The files were loaded together and share their times."""
+        """One JSON document per file, with its own result if it loaded and its error if not.
+
+        The files were loaded together, so they share their start and end. The batch's seconds
+        are divided among them by their lines, and the shares add up to the time that it took.
+        """
         start, end = literal(self.started_at), literal(self.completed_at)
+        all_work = self.files_tried + self.rows_staged + self.rows_rejected
+        own_work = f"1 + IF({IS_SUCCESS}, rows_staged, 0) + rows_rejected"
+        share = f"{self.duration_seconds}D * ({own_work}) / {all_work}"
         etl_result = f"""struct(
             {start} AS start_time,
             object_name AS csv_file,
             {literal(self.table)} AS parent_table,
-            parse_json({literal(json.dumps(self.column_types))}) AS schema,
+            {_TYPES_BY_NAME} AS schema,
+            columns,
             rows_staged,
             rows_rejected,
+            warning,
             struct(inserted AS merge_result, updated, total_rows) AS merge_result,
-            array({", ".join(map(literal, DEFAULT_VIEWS))}) AS views_created,
+            array({", ".join(map(literal, default_view_names(self.table)))}) AS views_created,
             {literal(self.report_path)} AS validation_report,
             {end} AS end_time,
-            {self.duration_seconds}D AS duration_seconds)"""
+            {share} AS duration_seconds)"""
         document = f"""struct(
-            object_name AS file, upload_id, {literal(self.poll_no)} AS poll_no, status, error,
-            {start} AS started_at, {end} AS completed_at, {etl_result} AS etl_result)"""
-        return self.results(spark).selectExpr(f"to_json({document})")
+            object_name AS file, upload_id, {literal(self.folder.rpartition("/")[2])} AS batch_id,
+            {literal(self.poll_no)} AS poll_no, status, error,
+            {start} AS started_at, {end} AS completed_at, {share} AS share_seconds,
+            IF({IS_SUCCESS}, {etl_result}, NULL) AS etl_result)"""
+        types = spark.read.schema(_COLUMN_TYPES).parquet(column_types_path(self.folder))
+        files = self.results(spark).join(types, "upload_id", "left")
+        return files.selectExpr(f"to_json({document}) AS document")
 
     def __str__(self) -> str:
         return (
@@ -85,6 +102,10 @@ def results_path(batch_folder: str) -> str:
     return f"{batch_folder}/results"
 
 
+def column_types_path(batch_folder: str) -> str:
+    return f"{batch_folder}/column_types"
+
+
 def rejected_lines_path(batch_folder: str) -> str:
     """The Parquet folder of a batch's malformed lines. It exists only if there were any."""
     return f"{batch_folder}/rejected_lines"

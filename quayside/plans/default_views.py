@@ -34,11 +34,18 @@ COMMON_FILTERS = {
 }
 
 
+def default_view_names(table: str) -> list[str]:
+    """Those of another table than the main one start with its name, so that they replace none."""
+    prefix = "" if table.upper() == events.PARENT_TABLE else f"{table.upper()}_"
+    return [prefix + name for name in DEFAULT_VIEWS]
+
+
 def deploy_defaults(views: ViewCatalog, table: str = events.PARENT_TABLE) -> list[str]:
     """Create or replace the ``DEFAULT_VIEWS`` over a table, and return their names."""
-    for name, (filter_text, columns) in DEFAULT_VIEWS.items():
+    names = default_view_names(table)
+    for name, (filter_text, columns) in zip(names, DEFAULT_VIEWS.values(), strict=True):
         views.deploy(views.define(name, filter_text, table, columns))
-    return list(DEFAULT_VIEWS)
+    return names
 
 
 def deploy_rolling_signups(

@@ -35,11 +35,15 @@ _COLUMN_TYPES = {sql_type: column_type for column_type, sql_type in SPARK_TYPES.
 
 @dataclass(frozen=True)
 class Feed:
-    """The files that are bound for one table. An INTEGER first column is its merge key."""
+    """The files that are bound for one table. An INTEGER first column is its merge key.
+
+    ``headings`` are the names as the files have them, which the table may have had to change.
+    """
 
     name: str
     table: StoredTable
     layout: dict[str, str]
+    headings: list[str]
 
     @property
     def key(self) -> str | None:
@@ -65,7 +69,8 @@ def load_feeds(warehouse: Warehouse, lines: DataFrame) -> list[Feed]:
     """
     with Scratch(warehouse.spark) as scratch:
         feeds = create_tables(warehouse, table_layouts(lines, scratch))
-        staged = scratch.store_partitioned(_staged_fields(lines, feeds), "feed_no")
+        with warehouse.work.statement(f"COPY INTO staging FROM the files of {len(feeds)} feeds"):
+            staged = scratch.store_partitioned(_staged_fields(lines, feeds), "feed_no")
 
         file = ["table_name", "file_id"]
         failed = warehouse.table(FAILED_FILES_TABLE)
@@ -88,11 +93,11 @@ def describe(warehouse: Warehouse, feeds: list[Feed]) -> DataFrame:
     columns = local_frame(
         warehouse.spark,
         [
-            (feed.name, position, column_type, sizes[feed.name])
+            (feed.name, position, feed.headings[position - 1], column_type, sizes[feed.name])
             for feed in feeds
             for position, column_type in enumerate(feed.layout.values(), 1)
         ],
-        "table_name string, position int, column_type string, n_rows bigint",
+        "table_name string, position int, column_name string, column_type string, n_rows bigint",
     )
     no_cells = local_frame(warehouse.spark, [], "table_name string, position int, value string")
     counts = (
@@ -116,16 +121,16 @@ def stored_name(feed_name: str) -> str:
 
 
 def _create_table(warehouse: Warehouse, detected: Row) -> Feed:
-    names = _distinct_names(column.name for column in detected.columns)
+    names = distinct_names(column.name for column in detected.columns)
     types = [SPARK_TYPES[column.column_type] for column in detected.columns]
     table = warehouse.table(stored_name(detected.table_name))
     table.create_if_absent(dict(zip(names, types, strict=True)))
     stored = table.version().columns
     layout = {name: _COLUMN_TYPES[sql_type.upper()] for name, sql_type in stored.items()}
-    return Feed(detected.table_name, table, layout)
+    return Feed(detected.table_name, table, layout, list(layout))
 
 
-def _distinct_names(header: Iterable[str]) -> list[str]:
+def distinct_names(header: Iterable[str]) -> list[str]:
     """The header's names, with the position added to those that are empty or already taken."""
     taken, names = {"", *merge.RESERVED_NAMES}, []
     for position, written in enumerate(header, 1):

@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 
 from quayside import events
 from quayside.files import Location
+from quayside.functions.conversions import to_integer
+from quayside.functions.quoting import literal
 from quayside.operators import attempts, detection, staging
-from quayside.operators.scaling import TURN, Ordered, in_order
+from quayside.operators.scaling import TURN, Ordered
 from quayside.plans import validation
-from quayside.plans.batch import Batch, rejected_lines_path, results_path
-from quayside.plans.default_views import DEFAULT_VIEWS, deploy_defaults
+from quayside.plans.batch import Batch, column_types_path, rejected_lines_path, results_path
+from quayside.plans.default_views import deploy_defaults
 from quayside.scratch import Scratch
 from quayside.session import concurrently, utc_now
-from quayside.sources.landing import BY_NAME, Landing, LandingFolder
-from quayside.storage.logs import RunLog, WorkLog
+from quayside.sources.landing import BY_NAME, Landing, LandingFolder, queue_of
+from quayside.storage.logs import RunLog
 from quayside.storage.versions import Version
 from quayside.storage.warehouse import Warehouse
 
@@ -33,13 +35,13 @@ class _Staging:
     lines: DataFrame
     attempts: DataFrame
     n_ranges: int
-    first_file: int | None
     totals: dict[str, int]
 
     def accepted_rows(self) -> DataFrame:
-        """The staged rows of the successful files, each with its file's turn."""
+        """The staged rows of the successful files, each with its typed id and its file's turn."""
         files = self.attempts.where(attempts.IS_SUCCESS).select("upload_id", TURN)
-        return staging.staged_rows(self.lines).join(files, "upload_id")
+        rows = staging.staged_rows(self.lines).drop(events.KEY)
+        return rows.withColumnRenamed(attempts.TYPED_KEY, events.KEY).join(files, "upload_id")
 
 
 class LoadJob:
@@ -64,17 +66,15 @@ class LoadJob:
 
     def run(self, landing: Landing, uploads: DataFrame) -> Batch | None:
         """Load these uploads of the landing area. None means that there were none."""
-        with WorkLog(self._warehouse) as work:
-            batch = self.merge(landing, uploads, work)
-            if batch:
-                self.finish(batch, work)
-            return batch
+        batch = self.merge(landing, uploads)
+        if batch:
+            self.finish(batch)
+        return batch
 
     def merge(
         self,
         landing: Landing,
         uploads: DataFrame,
-        work: WorkLog,
         poll_no: int | None = None,
         names_repeat: bool = False,
         notes: dict | None = None,
@@ -84,25 +84,24 @@ class LoadJob:
         If ``names_repeat``, the uploads of a name after its first successful one are ignored.
         ``notes`` are published with the rows.
         """
-        started_at = utc_now()
+        started_at, work = utc_now(), self._warehouse.work
         folder = f"{self._warehouse.root}/batches/{uuid4().hex}"
         with Scratch(self._spark) as scratch:
-            with work.statement("LIST the files to load"):
-                queue = in_order(uploads, landing.order, scratch)
+            with work.statement(f"LIST {literal(landing.prefix)}"):
+                queue = queue_of(uploads, landing.order, scratch)
             if not queue.n_rows:
                 return None
-            with work.statement("COPY the files INTO staging"):
+            columns = ", ".join(events.COLUMNS)
+            with work.statement(f"COPY INTO staging ({columns}) FROM {queue.n_rows} files"):
                 staged = _stage(landing, queue, names_repeat, scratch)
-            with work.statement(f"CREATE TABLE IF NOT EXISTS {self.table.name}"):
-                self.table.create_if_absent(events.TABLE_COLUMNS)
-                is_first = staged.totals["rows_staged"] and self.table.version().n_rows == 0
-                column_types = _detect_types(staged) if is_first else events.LAYOUT
-            with work.statement(f"MERGE INTO {self.table.name} USING staging"):
+            self.table.create_if_absent(events.TABLE_COLUMNS)
+            with self.table.merge_statement(events.KEY):
                 writes = [
                     lambda: self._write_merged(staged, folder, scratch),
+                    lambda: _write_column_types(staged, folder),
                     lambda: _write_rejects(staged, folder),
                 ]
-                draft, _ = concurrently(self._spark, writes)
+                draft = concurrently(self._spark, writes)[0]
 
         batch = Batch(
             self.table.name,
@@ -110,7 +109,6 @@ class LoadJob:
             started_at.isoformat(),
             utc_now().isoformat(),
             **staged.totals,
-            column_types=column_types,
             validated=self._validate,
             poll_no=poll_no,
         )
@@ -118,20 +116,17 @@ class LoadJob:
         log.info("%s", batch)
         return batch
 
-    def finish(self, batch: Batch, work: WorkLog) -> None:
+    def finish(self, batch: Batch) -> None:
         """Deploy the default views, validate, and log every attempt of a published batch."""
 
         def deploy_and_validate() -> None:
-            with work.statement(f"CREATE OR REPLACE VIEW {', '.join(DEFAULT_VIEWS)}"):
-                deploy_defaults(self._warehouse.views, batch.table)
+            deploy_defaults(self._warehouse.views, batch.table)
             if batch.validated:
-                with work.statement(f"SELECT counts and samples FROM {batch.table}"):
-                    report = validation.validate(self._warehouse, batch.table)
+                report = validation.validate(self._warehouse, batch.table)
                 Location(self._spark, batch.report_path).create_text(str(report))
 
         def log_attempts() -> None:
-            with work.statement("INSERT INTO the run log"):
-                RunLog(self._warehouse).append(batch.run_log_documents(self._spark))
+            RunLog(self._warehouse).append(batch.run_log_documents(self._spark))
 
         concurrently(self._spark, [deploy_and_validate, log_attempts])
 
@@ -147,7 +142,7 @@ class LoadJob:
             results.write.parquet(results_path(folder))
             return self.table.unchanged()
 
-        rows = staging.typed_rows(staged.accepted_rows(), only=[events.KEY])
+        rows = staged.accepted_rows()
         pending = self.table.prepare_merge(
             staging.with_origin(rows, "upload_id"),
             events.KEY,
@@ -171,7 +166,7 @@ def load_files(
     path: str,
     table: str = events.PARENT_TABLE,
     validate: bool = True,
-    multiline: bool = False,
+    multiline: bool = True,
 ) -> Batch | None:
     """Load one CSV file, or a folder's ``.csv`` and ``.csv.gz`` files in order of name."""
     landing = LandingFolder(warehouse.spark, path, order=BY_NAME, multiline=multiline)
@@ -179,7 +174,9 @@ def load_files(
 
 
 def _stage(landing: Landing, queue: Ordered, names_repeat: bool, scratch: Scratch) -> _Staging:
-    lines = landing.read(queue.rows, staging.parse_lines, scratch)
+    """Files are read, split and their ids converted here, once. All later steps read the result."""
+    parsed = staging.parse_lines(landing.read(queue))
+    lines = scratch.store(parsed.withColumn(attempts.TYPED_KEY, F.expr(to_integer(events.KEY))))
     checked = attempts.check_uploads(queue.rows, lines)
     is_loaded = F.expr(attempts.IS_SUCCESS)
     rows_loaded = F.when(is_loaded, F.col("rows_staged")).otherwise(0)
@@ -189,10 +186,8 @@ def _stage(landing: Landing, queue: Ordered, names_repeat: bool, scratch: Scratc
         files_loaded=F.count_if(is_loaded),
         rows_staged=F.sum(rows_loaded),
         rows_rejected=F.sum("rows_rejected"),
-        first_file=F.min_by("upload_id", F.when(rows_loaded > 0, F.col(TURN))),
     )
-    first_file = totals.pop("first_file")
-    return _Staging(lines, checked, queue.n_ranges, first_file, totals)
+    return _Staging(lines, checked, queue.n_ranges, totals)
 
 
 def _write_rejects(staged: _Staging, folder: str) -> None:
@@ -200,11 +195,7 @@ def _write_rejects(staged: _Staging, folder: str) -> None:
         staging.rejected_lines(staged.lines).write.parquet(rejected_lines_path(folder))
 
 
-def _detect_types(staged: _Staging) -> dict[str, str]:
-    """The column types of the first file. They are recorded; the views fix those of the table."""
-    rows = staging.staged_rows(staged.lines).where(F.col("upload_id") == staged.first_file)
-    detected = detection.detect_table(rows, events.COLUMNS).collect()
-    column_types = {row.column_name: row.column_type for row in detected}
-    if column_types != events.LAYOUT:
-        log.warning("the first file looks like %s; it is loaded as %s", column_types, events.LAYOUT)
-    return column_types
+def _write_column_types(staged: _Staging, folder: str) -> None:
+    """Each file's own types are recorded to show drift. They never change what is loaded."""
+    types = detection.detect_parsed_files(staged.lines, events.COLUMNS)
+    types.write.parquet(column_types_path(folder))

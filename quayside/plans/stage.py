@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from quayside.operators import staging
 from quayside.scratch import Scratch
 from quayside.session import concurrently
-from quayside.sources import archives, run_logs
+from quayside.sources import run_logs
+from quayside.sources.landing import LandingFolder, read_files
 from quayside.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -37,13 +38,14 @@ def stage_lines(warehouse: Warehouse, lines: DataFrame, quarantine: bool = False
 def stage_archives(warehouse: Warehouse, folder: str) -> int:
     """Replace the staging table by the records of a folder's ``.csv.gz`` files, and count them.
 
-    Damaged files give no rows and are listed in a table of their own.
+    Damaged and empty files give no rows and are listed in a table of their own.
     """
     with Scratch(warehouse.spark) as scratch:
-        records = scratch.store(archives.read_archives(warehouse.spark, folder))
+        contents = read_files(LandingFolder(warehouse.spark, folder), scratch, [".csv.gz"])
+        records = contents.lines.selectExpr("object_name AS file_name", "line_no", "line")
         tables = {
             STAGING_TABLE: staging.staged_rows(staging.parse_lines(records)),
-            DAMAGED_FILES_TABLE: records.where("damage IS NOT NULL").select("file_name", "damage"),
+            DAMAGED_FILES_TABLE: contents.damaged.withColumnRenamed("object_name", "file_name"),
         }
         sizes = _replace_tables(warehouse, tables)
     if n_damaged := sizes[DAMAGED_FILES_TABLE]:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from quayside import events
 from quayside.errors import SPARK_ERRORS, brief
 from quayside.operators.quality import variant_health
-from quayside.plans.default_views import DEFAULT_VIEWS
+from quayside.plans.default_views import default_view_names
 from quayside.session import concurrently, local_frame
 from quayside.storage.warehouse import Warehouse
 
@@ -96,14 +96,14 @@ def validate(
     warehouse: Warehouse, table: str = events.PARENT_TABLE, minimum: int = 1
 ) -> ValidationReport:
     """Count the table and its default views, check its metadata column and take a sample."""
-    counts, metadata, sample = concurrently(
-        warehouse.spark,
-        [
-            lambda: count_rows(warehouse, [table, *DEFAULT_VIEWS], minimum),
-            lambda: _rows_or_none(lambda: variant_health(warehouse.read(table), table)),
-            lambda: _rows_or_none(lambda: sample_rows(warehouse, table, REPORT_SAMPLE_ROWS)),
-        ],
-    )
+    checks = [
+        lambda: count_rows(warehouse, [table, *default_view_names(table)], minimum),
+        lambda: _rows_or_none(lambda: variant_health(warehouse.read(table), table)),
+        lambda: _rows_or_none(lambda: sample_rows(warehouse, table, REPORT_SAMPLE_ROWS)),
+    ]
+    counted = f"COUNT(*), COUNT({events.METADATA}), COUNT({events.METADATA}:user_id)"
+    with warehouse.work.statement(f"SELECT {counted} FROM {table}"):
+        counts, metadata, sample = concurrently(warehouse.spark, checks)
     report = ValidationReport(table, counts, metadata[0] if metadata else None, sample or [])
     log.log(logging.INFO if report.ok else logging.WARNING, "%s", report)
     return report

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import chain
@@ -39,10 +39,11 @@ def create_view(
     filter_text: str,
     source: str = events.PARENT_TABLE,
     flatten: bool = True,
+    members: Sequence[events.Member] = events.USUAL_MEMBERS,
 ) -> Preview:
     """Create or replace a view, and return its size and first rows."""
-    columns = events.FLAT_COLUMNS if flatten else None
-    view = warehouse.views.define(name, filter_text, source, columns)
+    columns = events.flat_columns(members) if flatten else None
+    view = warehouse.views.define(name, filter_text, source, columns, members)
     return _run_and_deploy(warehouse, view, PREVIEW_ROWS)
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 import itertools
 import logging
 import time
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +19,12 @@ from pyspark.sql import functions as F
 from quayside import events
 from quayside.errors import SPARK_ERRORS, QuaysideError
 from quayside.operators import discovery
+from quayside.operators.attempts import IS_SUCCESS
 from quayside.plans.batch import Batch
 from quayside.plans.load import LoadJob
+from quayside.session import local_frame
 from quayside.sources.landing import Landing, LandingFolder
-from quayside.storage.ledger import LEDGER_TABLE, Ledger
-from quayside.storage.logs import WorkLog
+from quayside.storage.ledger import Ledger
 from quayside.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -69,14 +72,11 @@ class Watcher:
         marker = f"last batch of {self.table.name}"
         if batch is None or self.ledger.notes().get(marker) == batch.folder:
             return
-        with WorkLog(self._warehouse) as work:
-            self._job.finish(batch, work)
-            if not batch.files_loaded:
-                self.ledger.add_notes({marker: batch.folder})
-                return
-            with work.statement(f"MERGE INTO {LEDGER_TABLE}"):
-                loaded = batch.ledger_entries(self._warehouse.spark)
-                self.ledger.mark(loaded, {marker: batch.folder})
+        self._job.finish(batch)
+        if batch.files_loaded:
+            self.ledger.mark(batch.ledger_entries(self._warehouse.spark), {marker: batch.folder})
+        else:
+            self.ledger.add_notes({marker: batch.folder})
 
     def run(self, interval_seconds: float = POLL_SECONDS, polls: int | None = None) -> None:
         """Keep polling, by default for ever. A poll that breaks down is logged and made up for."""
@@ -104,8 +104,7 @@ class Watcher:
         )
 
     def _load(self, waiting: DataFrame, **options) -> Batch | None:
-        with WorkLog(self._warehouse) as work:
-            batch = self._job.merge(self._landing, waiting, work, **options)
+        batch = self._job.merge(self._landing, waiting, **options)
         if batch is None:
             log.info("idle: no new files")
         self.catch_up()
@@ -118,3 +117,24 @@ def poll_folder(
     """One poll of a landing folder. The options are those of :class:`LandingFolder`."""
     landing = LandingFolder(warehouse.spark, folder, prefix, **options)
     return Watcher(warehouse, landing, validate=validate).poll()
+
+
+def poll_prefixes(
+    warehouse: Warehouse, folder: str, prefixes: Sequence[str], validate: bool = True, **options
+) -> DataFrame:
+    """Poll a bucket once under each prefix in turn, and return a row for every attempt.
+
+    ``total_rows`` is the table's size after that whole poll. A poll without files has one row
+    with the status "idle".
+    """
+    spark, table, polls = warehouse.spark, warehouse.table(events.PARENT_TABLE), []
+    attempt = "object_name string, upload_id bigint, status string, rows_staged bigint"
+    loaded = f"IF({IS_SUCCESS}, rows_staged, NULL) AS rows_staged"
+    for prefix in prefixes:
+        if batch := poll_folder(warehouse, folder, prefix, validate, **options):
+            rows = batch.results(spark).selectExpr("object_name", "upload_id", "status", loaded)
+        else:
+            rows = local_frame(spark, [(None, None, "idle", None)], attempt)
+        size = F.lit(table.row_count() if table.exists() else 0).cast("long")
+        polls.append(rows.select(F.lit(prefix).alias("prefix"), "*", size.alias("total_rows")))
+    return reduce(DataFrame.union, polls)

@@ -8,7 +8,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside import events
+from quayside.operators.run_reports import logged_drift
 from quayside.plans import installation
+from quayside.plans.batch import RESULTS, Batch
 from quayside.plans.default_views import DEFAULT_VIEWS
 from quayside.plans.load import LoadJob
 from quayside.plans.validation import count_rows
@@ -36,13 +38,22 @@ def etl_run_results(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per file, as if they had been loaded one at a time: its status, the rows staged,
     inserted and updated, and the size of the table after it.
     """
-    warehouse = open_warehouse(spark, data_dir)
-    landing = UploadLog.of_lines(lambda: read_to_parse(spark, data_dir, "event_lines"))
-    LoadJob(warehouse, validate=False).run(landing, landing.uploads())
-    results = RunLog(warehouse).attempts()
+    batch = _load_all_lines(open_warehouse(spark, data_dir), data_dir)
+    results = batch.results(spark) if batch else local_frame(spark, [], RESULTS)
     return results.select("upload_id", "status", "rows_staged", "inserted", "updated", "total_rows")
 
 
+def etl_logged_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every event file, and return the column types that the run log has for each.
+
+    One row per loaded file and column of its own header, with the table's type at that position
+    and whether the file has drifted from it. Other files have one row without a column.
+    """
+    warehouse = open_warehouse(spark, data_dir)
+    _load_all_lines(warehouse, data_dir)
+    return logged_drift(RunLog(warehouse).attempts(), list(events.LAYOUT.values()))
+
+
 def watch_retry_failed(
     spark: SparkSession, data_dir: str, poll_times: Sequence[datetime] = NIGHTLY_POLLS
 ) -> DataFrame:
@@ -55,10 +66,9 @@ def watch_retry_failed(
     open_ledger(warehouse, data_dir)
     landing = upload_log(spark, data_dir)
     for poll_no, time in enumerate(poll_times, 1):
-        Watcher(warehouse, landing.as_of(time), validate=False).poll(poll_no)
-    rows_loaded = "IF(status = 'success', rows_staged, NULL) AS rows_staged"
+        Watcher(warehouse, landing.as_of(time)).poll(poll_no)
     attempts = RunLog(warehouse).attempts()
-    return attempts.selectExpr("poll_no", "object_name", "upload_id", "status", rows_loaded)
+    return attempts.select("poll_no", "object_name", "upload_id", "status", "rows_staged")
 
 
 def watch_reload_changed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +79,7 @@ def watch_reload_changed(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = open_warehouse(spark, data_dir)
     open_ledger(warehouse, data_dir).rebuild(logged_runs(spark, data_dir), add_names=False)
-    Watcher(warehouse, upload_log(spark, data_dir), validate=False, reload_changed=True).poll()
+    Watcher(warehouse, upload_log(spark, data_dir), reload_changed=True).poll()
     return flat_events(warehouse)
 
 
@@ -94,6 +104,11 @@ def teardown_and_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
     new = Warehouse(spark, old.root, old.namespace)
     installation.set_up(new)
-    Watcher(new, upload_log(spark, data_dir), validate=False).poll()
+    Watcher(new, upload_log(spark, data_dir)).poll()
     phases += counts("rebuilt", new)
     return local_frame(spark, phases, "phase string, relation_name string, row_count bigint")
+
+
+def _load_all_lines(warehouse: Warehouse, data_dir: str) -> Batch | None:
+    landing = UploadLog.of_lines(lambda: read_to_parse(warehouse.spark, data_dir, "event_lines"))
+    return LoadJob(warehouse).run(landing, landing.uploads())

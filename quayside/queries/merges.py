@@ -12,13 +12,15 @@ from quayside import events
 from quayside.functions.quoting import literal
 from quayside.operators import conflicts, history, merge, merge_reports, quality, staging
 from quayside.plans import upsert, validation
-from quayside.plans.default_views import DEFAULT_VIEWS, deploy_defaults
+from quayside.plans.default_views import deploy_defaults
+from quayside.plans.maintenance import maintain
 from quayside.plans.stage import STAGING_TABLE
 from quayside.queries.common import as_result, flat_events, open_warehouse, parent_events
 from quayside.scratch import Scratch
+from quayside.session import local_frame
 from quayside.sources.dataset import read_table, read_to_parse, table_path
-from quayside.storage.logs import LOAD_TAG, WorkLog
-from quayside.storage.table import REWRITE_RARELY
+from quayside.storage.history import LOAD_TAG
+from quayside.storage.layout import REWRITE_RARELY
 from quayside.storage.warehouse import Warehouse
 
 HISTORY_TABLE = "EVENT_HISTORY"
@@ -142,6 +144,40 @@ def parent_rollback(
     return flat_events(warehouse)
 
 
+def parent_maintenance(spark: SparkSession, data_dir: str, keep_versions: int = 2) -> DataFrame:
+    """Merge the staged rows day by day, as into a large table, then compact it and expire versions.
+
+    One row per version, from 0 for the table as it was: its day, its rows when it was published,
+    and for those that are kept what they hold afterwards.
+    """
+    warehouse = open_warehouse(spark, data_dir, policy=REWRITE_RARELY)
+    deploy_defaults(warehouse.views)
+    table = warehouse.table(events.PARENT_TABLE)
+    accepted = upsert.accept_loads(warehouse, _staged(spark, data_dir))
+    staged_on = F.col("staged_at").cast("date")
+    versions, numbers = [(0, None, table.row_count())], [table.version().number]
+    for (day,) in sorted(accepted.select(staged_on).distinct().collect()):
+        result = upsert.merge_accepted(table, accepted.where(staged_on == day))
+        versions.append((len(versions), day, result.total_rows))
+        numbers.append(table.version().number)
+
+    maintain(warehouse, table.name, keep_versions)
+    numbers[-1] = table.version().number
+    contents = [
+        table.read(number).agg(
+            F.lit(version_no).alias("version_no"),
+            F.lit(True).alias("kept"),
+            F.count("*").alias("rows_now"),
+            F.count_distinct("id").alias("distinct_ids"),
+            F.count_if(F.col("country") == "DE").alias("german_rows"),
+        )
+        for version_no, number in enumerate(numbers)
+        if table.has_version(number)
+    ]
+    listed = local_frame(spark, versions, "version_no int, staged_on date, rows_published bigint")
+    return listed.join(reduce(DataFrame.union, contents), "version_no", "left").fillna(False)
+
+
 def views_follow_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the merge shows in the default views, which are deployed only once, before it.
 
@@ -162,23 +198,15 @@ def views_follow_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_and_record_work(spark: SparkSession, data_dir: str, tag: str = LOAD_TAG) -> DataFrame:
     """Run the steps of a load under a tag, and return the statement history that they stored.
 
-    One row per step, in the form that the audit reports read. The tag is also on every Spark job
-    of the load, so the cluster's own history can be searched by it.
+    One row per statement, in the form that the audit reports read. The tag is also on every Spark
+    job of the load, so the cluster's own history can be searched by it.
     """
     warehouse = _with_staging_table(spark, data_dir)
-    table, staging_table = warehouse.table(events.PARENT_TABLE), warehouse.table(STAGING_TABLE)
-    with WorkLog(warehouse, tag) as work:
-        with work.statement(f"INSERT OVERWRITE {upsert.FAILED_LOADS_TABLE}"):
-            accepted = upsert.accept_loads(warehouse, staging_table.read())
-        with work.statement(f"MERGE INTO {table.name} USING {staging_table.name}"):
-            upsert.merge_accepted(table, accepted)
-        with work.statement(f"CREATE OR REPLACE VIEW {', '.join(DEFAULT_VIEWS)}"):
-            deploy_defaults(warehouse.views)
-        with work.statement(f"DROP TABLE {staging_table.name}"):
-            staging_table.drop()
-        with work.statement(f"SELECT counts and samples FROM {table.name}"):
-            validation.validate(warehouse)
-    return work.history()
+    with warehouse.work.tagged(tag):
+        upsert.merge_staging_table(warehouse)
+        deploy_defaults(warehouse.views)
+        validation.validate(warehouse)
+    return warehouse.work.history().where(F.col("query_tag") == tag)
 
 
 def merge_strict_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from quayside.plans.watcher import POLL_SECONDS
 from quayside.queries.common import EXPORTED_AT, logged_runs, open_ledger
 from quayside.scratch import Scratch
 from quayside.sources.dataset import read_table, read_to_parse
-from quayside.storage.logs import LOAD_TAG
+from quayside.storage.history import LOAD_TAG
 from quayside.storage.warehouse import Warehouse
 
 
@@ -52,7 +52,7 @@ def run_log_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.temporary(spark)
     stage.stage_run_logs(warehouse, read_to_parse(spark, data_dir, "run_logs"))
-    return warehouse.read(stage.RUNS_TABLE)
+    return warehouse.read(stage.RUNS_TABLE).drop("share_seconds")
 
 
 def run_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside import events
 from quayside.operators import detection, feed_checks, layouts
 from quayside.plans import feeds
+from quayside.plans.evolving_feeds import rebuild_feeds
 from quayside.scratch import Scratch
 from quayside.sources.dataset import read_table, read_to_parse
 from quayside.storage.warehouse import QUALIFIER, Warehouse
@@ -67,7 +68,7 @@ def etl_load_any_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.temporary(spark)
     loaded = feeds.load_feeds(warehouse, read_table(spark, data_dir, "feed_lines"))
-    return feeds.describe(warehouse, loaded)
+    return feeds.describe(warehouse, loaded).drop("column_name")
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,13 +89,23 @@ def schema_misfit_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_checks.misfits(_lines(spark, data_dir), _table_layouts(spark, data_dir))
 
 
+def etl_evolve_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild each feed with every column that it ever had, and count what the tables hold.
+
+    Columns are matched by their upper-cased names, so a changed header loses nothing. One row per
+    table and column, with its type and its rows, filled values and distinct values.
+    """
+    warehouse = Warehouse.temporary(spark)
+    return feeds.describe(warehouse, rebuild_feeds(warehouse, _lines(spark, data_dir)))
+
+
 def approx_schema_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap estimate of which feed columns hold JSON or dates.
 
-    The shares of JSON, dates and numbers are within 0.03 of the exact ones over all files of a
-    table. Use it to decide where full detection is worth its cost.
+    The shares of JSON, dates and numbers cover all files of a table, but only the cheap tests are
+    made. Use it to decide where full detection is worth its cost.
     """
-    return feed_checks.estimate_shares(_lines(spark, data_dir), Scratch(spark))
+    return feed_checks.estimate_shares(_lines(spark, data_dir))
 
 
 def approx_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

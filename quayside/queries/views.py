@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,16 @@ from quayside.storage.warehouse import Warehouse
 
 EXPORT_DAY = EXPORTED_AT.date()
 
+DEVICE_AND_BASKET_MEMBERS = (
+    events.Member("channel", "channel", "VARCHAR"),
+    events.Member("device_os", "device.os", "VARCHAR"),
+    events.Member("app_build", "device.app.build", "INTEGER"),
+    events.Member("first_sku", "basket[0].sku", "VARCHAR"),
+    events.Member("previous_page", "referrer.from.page", "VARCHAR"),
+    events.Member("seconds", "session_duration", "FLOAT"),
+    events.Member("user_id", "user_id", "INTEGER"),
+)
+
 LARGE_PURCHASES_BY_CHANNEL = """
     SELECT p.country,
            p.event_metadata:channel::VARCHAR AS channel,
@@ -38,6 +48,18 @@ def flatten_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_result(events.flatten(parent_events(spark, data_dir)))
 
 
+def flatten_chosen_members(
+    spark: SparkSession, data_dir: str, members: Sequence[events.Member] = DEVICE_AND_BASKET_MEMBERS
+) -> DataFrame:
+    """A view of all events with the caller's own JSON members, at any depth, as typed columns.
+
+    A path that leads nowhere, or to a value that does not convert, gives null.
+    """
+    views = open_warehouse(spark, data_dir).views
+    columns = events.flat_columns(members)
+    return as_result(views.create("CHOSEN_MEMBERS", "true", columns=columns, members=members))
+
+
 def view_germany_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default view of German events.
 

@@ -35,11 +35,14 @@ STARTUP_SETTINGS = {
 
 MAX_CONCURRENT_JOBS = 8
 
+_CONFIGURED = "spark.quayside.configured"
+
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the library's ``SETTINGS`` to a session made elsewhere."""
-    for name, value in SETTINGS.items():
-        spark.conf.set(name, value)
+    """Apply the library's ``SETTINGS`` to a session once. What its owner changes later stays."""
+    if spark.conf.get(_CONFIGURED, None) is None:
+        for name, value in (SETTINGS | {_CONFIGURED: "true"}).items():
+            spark.conf.set(name, value)
     return spark
 
 

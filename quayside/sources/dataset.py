@@ -17,6 +17,9 @@ SCHEMAS = {
     # The lines of CSV exports with other layouts, and event files as whole gzip archives.
     "feed_lines": "file_id bigint, table_name string, line_no bigint, line string",
     "stage_files": "file_name string, content binary",
+    # Plain event files, whole, in a bucket with folders; and the ledgers of other watchers.
+    "landed_files": "file_id bigint, object_name string, uploaded_at timestamp_ntz, content binary",
+    "ledger_documents": "ledger_id bigint, body string",
     # Loads that are staged as text, and the table that they are waiting to be merged into.
     "staging_events": (
         "load_id bigint, line_no bigint, staged_at timestamp_ntz, id string, name string, "

@@ -2,40 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
-from functools import reduce
-from itertools import batched
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.errors import QuaysideError
 from quayside.files import Location
-from quayside.functions.quoting import literal, one_of
-from quayside.operators.discovery import event_files
-from quayside.operators.scaling import TURN, in_order
+from quayside.functions.quoting import literal
+from quayside.operators.discovery import current_objects, event_files
+from quayside.operators.scaling import TURN, Ordered, in_order
+from quayside.operators.staging import without_byte_order_mark
 from quayside.scratch import Scratch
-from quayside.session import configure, local_frame
-from quayside.sources import archives
+from quayside.session import configure
+from quayside.sources import records
 
-LineParser = Callable[[DataFrame], DataFrame]
 TableReader = Callable[[], DataFrame]
 
 BY_ARRIVAL = ("uploaded_at", "object_name")
 BY_NAME = ("object_name",)
+BY_UPLOAD = ("uploaded_at", "upload_id")
 
-# The files to read are named in the plan of a scan. More than this many take several scans.
-FILES_PER_SCAN = 50_000
+CSV_SUFFIXES = (".csv", ".csv.gz")
 
-# Writing a file again makes it another upload. Spark opens only files that pass a filter on this.
-_UPLOAD_ID = "xxhash64(_metadata.file_path, _metadata.file_modification_time, _metadata.file_size)"
-
-_MODIFIED_UTC = (
-    "timestampadd(MILLISECOND, unix_millis(modificationTime), TIMESTAMP_NTZ'1970-01-01')"
-)
-_WITHOUT_CARRIAGE_RETURN = r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)"
+_MODIFIED_UTC = "timestampadd(MICROSECOND, modified_ns DIV 1000, TIMESTAMP_NTZ'1970-01-01')"
 
 
 class Landing(Protocol):
@@ -47,21 +39,32 @@ class Landing(Protocol):
     def uploads(self) -> DataFrame:
         """One row per upload: ``upload_id``, ``object_name``, ``uploaded_at``, ``size_bytes``."""
 
-    def read(self, uploads: DataFrame, parse: LineParser, scratch: Scratch) -> DataFrame:
-        """Read one or more uploads once, and store what ``parse`` makes of each ``line``.
+    def read(self, queue: Ordered) -> DataFrame:
+        """The ``upload_id``, ``line_no`` and ``line`` of all lines of a :func:`queue_of` uploads.
 
-        ``parse`` returns one row per line and keeps the other columns. The result also has
-        ``upload_id``, ``line_no`` and ``damage``, which is set if the file could not be read.
+        A file that could not be read has a row with its ``damage``, and its lines are void.
         """
 
 
+def queue_of(uploads: DataFrame, order: Sequence[str], scratch: Scratch) -> Ordered:
+    """Store the uploads in their order, with the figures by which their reading is planned."""
+    return in_order(
+        uploads,
+        order,
+        scratch,
+        n_bytes=F.try_sum("size_bytes"),
+        largest=F.max("size_bytes"),
+        first_id=F.min("upload_id"),
+        last_id=F.max("upload_id"),
+    )
+
+
 class LandingFolder:
-    """The files below a folder or bucket URI, or a single file.
+    """The files directly under a prefix of a folder or bucket URI, or a single file.
 
-    A plain file is read line by line, by as many tasks as its size calls for. A ``.gz`` file is
-    read by one task, and so is every file with ``multiline``; then quoted fields may hold line
-    breaks. As everywhere in Spark, names that start with ``_`` or ``.`` are hidden, which lets
-    senders upload under such a name and rename the file when it is complete.
+    No name is hidden. Senders who must not be read early upload under another suffix and rename.
+    Without ``multiline`` every line is a record, so a stray quote spoils only its own line.
+    ``announced`` is the bucket's own log of uploads, if it has one; its ids and times then count.
     """
 
     def __init__(
@@ -70,100 +73,77 @@ class LandingFolder:
         path: str,
         prefix: str = "",
         order: Sequence[str] = BY_ARRIVAL,
-        multiline: bool = False,
+        multiline: bool = True,
+        announced: DataFrame | None = None,
     ):
         self.order = order
         self.prefix = prefix
         self._spark = configure(spark)
-        self._path = path
+        self._location = Location(spark, path)
         self._multiline = multiline
+        self._announced = announced
 
     def uploads(self) -> DataFrame:
-        files = self._reader().format("binaryFile").load(self._path)
-        described = files.selectExpr(
-            f"{_UPLOAD_ID} AS upload_id",
-            f"{self._object_name('_metadata.file_path')} AS object_name",
+        """One listing, one level deep. What lies in other folders costs nothing."""
+        if not self._location.exists():
+            raise QuaysideError(f"{self._location.absolute()} does not exist")
+        folder = "".join(self.prefix.rpartition("/")[:2])
+        uri = f"{self._location.absolute().rstrip('/')}/{folder}".removesuffix("/")
+        listed = records.list_files(self._spark, uri).selectExpr(
+            f"xxhash64({literal(folder)}, name, modified_ns, size_bytes) AS upload_id",
+            f"concat({literal(folder)}, name) AS object_name",
             f"{_MODIFIED_UTC} AS uploaded_at",
-            "length AS size_bytes",
+            "size_bytes",
+            "uri",
+            "modified_ns",
         )
-        # Scans pass over empty files. Only the file index knows them, and they must be reported.
-        indexed = local_frame(self._spark, ((uri,) for uri in files.inputFiles()), "uri string")
-        names = indexed.selectExpr(f"{self._object_name('uri')} AS object_name")
-        listed = names.join(described, "object_name", "left")
-        return listed.withColumn("upload_id", F.coalesce("upload_id", F.xxhash64("object_name")))
-
-    def csv_files(self) -> DataFrame:
-        """The single file, whatever its name, or the folder's ``.csv`` and ``.csv.gz`` files."""
-        if Location(self._spark, self._path).is_file():
+        return listed if self._announced is None else self._as_announced(listed)
+
+    def csv_files(self, suffixes: Sequence[str] = CSV_SUFFIXES) -> DataFrame:
+        """The single file, whatever its name, or the folder's files with one of the suffixes."""
+        if self._location.is_file():
             return self.uploads()
-        return event_files(self.uploads(), self.prefix, (".csv", ".csv.gz"))
-
-    def read(self, uploads: DataFrame, parse: LineParser, scratch: Scratch) -> DataFrame:
-        return reduce(DataFrame.unionByName, self._scans(uploads, parse, scratch))
-
-    def _scans(
-        self, uploads: DataFrame, parse: LineParser, scratch: Scratch
-    ) -> Iterator[DataFrame]:
-        whole = F.col("object_name").endswith(".gz") | self._multiline
-        wanted = uploads.select("upload_id", whole.alias("whole")).toLocalIterator()
-        for files in batched(wanted, FILES_PER_SCAN):
-            if upload_ids := [file.upload_id for file in files if not file.whole]:
-                lines = _number_lines(scratch.store(parse(self._splits(upload_ids))), scratch)
-                yield _undamaged(lines)
-            if upload_ids := [file.upload_id for file in files if file.whole]:
-                yield scratch.store(parse(self._records(upload_ids)))
-
-    def _splits(self, upload_ids: list[int]) -> DataFrame:
-        text = self._reader().text(self._path, lineSep="\n").where(one_of(_UPLOAD_ID, upload_ids))
-        return text.selectExpr(
-            f"{_UPLOAD_ID} AS upload_id",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS serial",
-            f"{_WITHOUT_CARRIAGE_RETURN} AS line",
-        )
+        return current_objects(event_files(self.uploads(), self.prefix, suffixes))
 
-    def _records(self, upload_ids: list[int]) -> DataFrame:
-        files = self._reader().format("binaryFile").load(self._path)
-        wanted = files.where(one_of(_UPLOAD_ID, upload_ids)).selectExpr(
-            f"{_UPLOAD_ID} AS upload_id", "content", "endswith(path, '.gz') AS gzip"
-        )
-        return archives.unpack(wanted, "upload_id")
+    def read(self, queue: Ordered) -> DataFrame:
+        sizes = queue.measured["n_bytes"] or 0, queue.measured["largest"] or 0
+        return records.read_records(queue.rows, *sizes, self._multiline)
 
-    def _reader(self) -> DataFrameReader:
-        return self._spark.read.option("recursiveFileLookup", True)
+    def _as_announced(self, listed: DataFrame) -> DataFrame:
+        known = current_objects(self._announced).select("object_name", F.struct("*").alias("known"))
+        columns = {name: F.coalesce(f"known.{name}", name) for name in BY_UPLOAD}
+        return listed.join(known, "object_name", "left").withColumns(columns).drop("known")
 
-    def _object_name(self, uri: str) -> str:
-        """SQL for the part of a file's URI that follows the landing folder, decoded."""
-        path = f"url_decode(replace(regexp_replace({uri}, '^[^:]+:(//[^/]*)?', ''), '+', '%2B'))"
-        return f"substr({path}, {len(Location(self._spark, self._path).folder_path()) + 2})"
 
+class FolderContents(NamedTuple):
+    """The ``lines`` of the files that could be read, and the others with their ``damage``."""
 
-def read_feed(landing: LandingFolder, table_name: str, scratch: Scratch) -> DataFrame:
-    """The CSV files of a folder as the lines of a feed. ``file_id`` rises with their order."""
-    files = in_order(landing.csv_files(), landing.order, scratch)
-    if not files.n_rows:
-        raise QuaysideError("the folder holds no CSV files")
-    lines = landing.read(files.rows, lambda lines: lines, scratch).join(files.rows, "upload_id")
-    file = [F.lit(table_name).alias("table_name"), F.col(TURN).alias("file_id"), "object_name"]
-    return lines.where("damage IS NULL").select(*file, "line_no", "line")
+    lines: DataFrame
+    damaged: DataFrame
+    n_damaged: int
 
 
-def _number_lines(rows: DataFrame, scratch: Scratch) -> DataFrame:
-    """Replace ``split`` and ``serial`` by ``line_no``.
+def read_files(
+    landing: LandingFolder, scratch: Scratch, suffixes: Sequence[str] = CSV_SUFFIXES
+) -> FolderContents:
+    """Read a folder's files once. Each has its ``object_name`` and a ``file_id`` in their order."""
+    queue = queue_of(landing.csv_files(suffixes), landing.order, scratch)
+    read, found = scratch.store_measured(landing.read(queue), n=F.count("damage"))
+    files = queue.rows.select("upload_id", F.col(TURN).alias("file_id"), "object_name")
+    damage = read.where("damage IS NOT NULL").dropDuplicates(["upload_id"])
+    sound = files.join(damage, "upload_id", "left_anti") if found["n"] else files
+    damaged = files.join(damage, "upload_id").select("object_name", "damage")
+    lines = read.join(sound, "upload_id").select("file_id", "object_name", "line_no", "line")
+    return FolderContents(lines, damaged, damaged.count() if found["n"] else 0)
 
-    A large file is read by many tasks, each numbering its own split. The sizes of the splits
-    give each its offset in the file, so the lines themselves need no sorting.
-    """
-    splits = rows.groupBy("upload_id", "split").agg(
-        F.max("serial").alias("last_serial"), F.count("*").alias("n_lines")
-    )
-    last_line = F.sum("n_lines").over(Window.partitionBy("upload_id").orderBy("split"))
-    offsets = splits.select("upload_id", "split", (last_line - F.col("last_serial")).alias("shift"))
-    return (
-        rows.join(scratch.store(offsets), ["upload_id", "split"])
-        .withColumn("line_no", F.col("serial") + F.col("shift"))
-        .drop("split", "serial", "shift")
-    )
+
+def read_feed(landing: LandingFolder, table_name: str, scratch: Scratch) -> FolderContents:
+    """The CSV files of a folder as the lines of a feed."""
+    contents = read_files(landing, scratch)
+    if not contents.n_damaged and contents.lines.isEmpty():
+        raise QuaysideError("the folder holds no CSV files")
+    lines = without_byte_order_mark(contents.lines).withColumn("table_name", F.lit(table_name))
+    return contents._replace(lines=lines)
 
 
 class UploadLog:
@@ -172,7 +152,7 @@ class UploadLog:
     Each table is given as a function that reads it, so that every poll sees what has been added.
     """
 
-    order = ("uploaded_at", "upload_id")
+    order = BY_UPLOAD
 
     def __init__(self, uploads: TableReader, lines: TableReader, prefix: str = ""):
         self.prefix = prefix
@@ -202,10 +182,9 @@ class UploadLog:
     def uploads(self) -> DataFrame:
         return self._uploads()
 
-    def read(self, uploads: DataFrame, parse: LineParser, scratch: Scratch) -> DataFrame:
-        lines = self._lines().join(uploads.select("upload_id"), "upload_id", "left_semi")
-        return _undamaged(scratch.store(parse(lines)))
-
-
-def _undamaged(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("damage", F.lit(None).cast("string"))
+    def read(self, queue: Ordered) -> DataFrame:
+        """Ids rise roughly with time, so their bounds let the scan skip old uploads' lines."""
+        bounds = queue.measured["first_id"], queue.measured["last_id"]
+        lines = self._lines().where(F.col("upload_id").between(*bounds))
+        wanted = lines.join(queue.rows.select("upload_id"), "upload_id", "left_semi")
+        return wanted.withColumn("damage", F.lit(None).cast("string"))

@@ -21,6 +21,7 @@ SCHEMA = {
     "inserted": ("$.etl_result.merge_result.merge_result", "BIGINT"),
     "total_rows": ("$.etl_result.merge_result.total_rows", "BIGINT"),
     "duration_seconds": ("$.etl_result.duration_seconds", "DOUBLE"),
+    "share_seconds": ("$.share_seconds", "DOUBLE"),
 }
 REQUIRED_COLUMNS = ("file", "status", "started_at", "completed_at")
 IS_READABLE = " AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_COLUMNS)

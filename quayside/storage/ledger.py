@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.errors import QuaysideError
 from quayside.files import Location
 from quayside.operators.discovery import last_loads, not_in_ledger
+from quayside.scratch import Scratch
 from quayside.session import local_frame
+from quayside.sources.name_lists import read_names
 from quayside.storage.warehouse import Warehouse
 
 LEDGER_TABLE = "PROCESSED_FILES"
@@ -52,10 +55,36 @@ class Ledger:
             self._table.adopt(path, COLUMNS)
 
     def import_json(self, path: str) -> None:
-        """Add the names from a file that holds them as one JSON array."""
-        names = F.explode(F.from_json("value", "array<string>", {"mode": "FAILFAST"}))
-        listed = self._spark.read.text(path, wholetext=True).select(names.alias("object_name"))
-        self.mark(not_in_ledger(listed.dropna().distinct(), self.entries()))
+        """Add the names from a file that holds them as one JSON array, or refuse it whole."""
+        file = [(0, Location(self._spark, path).absolute())]
+        report = self.import_files(local_frame(self._spark, file, "ledger_id bigint, uri string"))
+        if refused := report.where("status = 'refused'").first():
+            raise QuaysideError(f"{path} was not imported: {refused.damage}")
+
+    def import_files(self, files: DataFrame) -> DataFrame:
+        """Add the names of JSON ledgers, given by ``ledger_id`` and ``uri``, as if in that order.
+
+        Gives a row with the ``status`` "imported" for each document and name, and says whether it
+        was ``added`` by that one. Other documents have one row: "empty", also if the file is
+        missing, or "refused" with its ``damage``. A refused document adds no name.
+        """
+        scratch = Scratch(self._spark)
+        read = scratch.store(read_names(files))
+        documents = read.where("object_name IS NULL").select("ledger_id", "damage")
+        refused = documents.where("damage IS NOT NULL")
+        names = read.where("object_name IS NOT NULL").join(refused, "ledger_id", "left_anti")
+        names = scratch.store(names.select("ledger_id", "object_name").distinct())
+        firsts = names.groupBy("object_name").agg(F.min("ledger_id").alias("ledger_id"))
+        new = scratch.store(not_in_ledger(firsts, self.entries()).withColumn("added", F.lit(True)))
+        self.mark(new.select("object_name"))
+
+        imported = names.join(new, ["ledger_id", "object_name"], "left")
+        others = documents.join(names.select("ledger_id").distinct(), "ledger_id", "left_anti")
+        status = """CASE WHEN object_name IS NOT NULL THEN 'imported'
+            WHEN damage IS NULL THEN 'empty' ELSE 'refused' END AS status"""
+        return imported.unionByName(others, allowMissingColumns=True).selectExpr(
+            "ledger_id", "object_name", status, "added IS NOT NULL AS added", "damage"
+        )
 
     def rebuild(self, runs: DataFrame, add_names: bool = True) -> None:
         """Replace the ledger by one that has learnt from the successful runs.

@@ -1,28 +1,20 @@
-"""The two logs of a warehouse, which only ever grow: load attempts and tagged statements."""
+"""The run log of a warehouse, which only ever grows."""
 
 from __future__ import annotations
 
-import json
-import time
-from collections.abc import Iterator
-from contextlib import contextmanager
-from typing import Self
-from uuid import uuid4
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.files import Location
-from quayside.session import local_frame, utc_now
+from quayside.session import local_frame
 from quayside.sources.dataset import SCHEMAS
 from quayside.storage.warehouse import Warehouse
 
-LOAD_TAG = "event_etl"
-
 _ATTEMPT = """
     file string, upload_id bigint, poll_no int, status string, error string,
     started_at timestamp_ntz, completed_at timestamp_ntz,
     etl_result struct<
+        columns: array<struct<position: int, name: string, type: string>>,
         rows_staged: bigint,
         rows_rejected: bigint,
         merge_result: struct<merge_result: bigint, updated: bigint, total_rows: bigint>,
@@ -37,10 +29,12 @@ class RunLog:
 
     def __init__(self, warehouse: Warehouse):
         self._spark = warehouse.spark
+        self._work = warehouse.work
         self._folder = f"{warehouse.root}/run_log"
 
     def append(self, documents: DataFrame) -> None:
-        documents.write.mode("append").text(self._folder)
+        with self._work.statement("INSERT INTO run_log SELECT to_json(attempt) FROM source"):
+            documents.write.mode("append").text(self._folder)
 
     def documents(self) -> DataFrame:
         """The documents in the form that :mod:`quayside.sources.run_logs` parses."""
@@ -50,7 +44,7 @@ class RunLog:
         return lines.select(F.xxhash64("value").alias("upload_id"), F.col("value").alias("body"))
 
     def attempts(self) -> DataFrame:
-        """One row per attempt, with the upload that was tried and its counts."""
+        """One row per attempt, with the upload that was tried and, if it loaded, its counts."""
         parsed = self.documents().select(F.from_json("body", _ATTEMPT).alias("attempt")).distinct()
         return parsed.select("attempt.*").selectExpr(
             "poll_no",
@@ -66,50 +60,5 @@ class RunLog:
             "started_at",
             "completed_at",
             "etl_result.duration_seconds",
+            "etl_result.columns",
         )
-
-
-class WorkLog:
-    """Tags the Spark jobs of a ``with`` block and stores its statements for the audit reports."""
-
-    def __init__(self, warehouse: Warehouse, tag: str = LOAD_TAG):
-        self._spark = warehouse.spark
-        self._folder = f"{warehouse.root}/query_history"
-        self._tag = tag
-        self._statements: list[dict] = []
-
-    def __enter__(self) -> Self:
-        self._spark.sparkContext.addJobTag(self._tag)
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        self._spark.sparkContext.removeJobTag(self._tag)
-        statements, self._statements = self._statements, []
-        lines = "".join(f"{json.dumps(statement)}\n" for statement in statements)
-        Location(self._spark, f"{self._folder}/{uuid4().hex}.json").create_text(lines)
-
-    @contextmanager
-    def statement(self, text: str) -> Iterator[None]:
-        """Describe and time one step. A step that fails is recorded too."""
-        context = self._spark.sparkContext
-        outer = context.getLocalProperty("spark.job.description")
-        context.setJobDescription(text)
-        record = {
-            "query_id": time.time_ns(),
-            "query_text": text,
-            "query_tag": self._tag,
-            "start_time": utc_now().isoformat(),
-        }
-        started = time.monotonic()
-        try:
-            yield
-        finally:
-            context.setJobDescription(outer)
-            elapsed_ms = round((time.monotonic() - started) * 1000)
-            self._statements.append(record | {"total_elapsed_time": elapsed_ms})
-
-    def history(self) -> DataFrame:
-        """All statements stored so far, under any tag."""
-        if not Location(self._spark, self._folder).exists():
-            return local_frame(self._spark, [], SCHEMAS["query_history"])
-        return self._spark.read.schema(SCHEMAS["query_history"]).json(self._folder)

@@ -7,50 +7,67 @@ view switches all readers at once, and other views follow because they refer to
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions.quoting import literal, qualified, quote
-from quayside.storage.versions import Version
+from quayside.storage.versions import Folder, Version
 
 
 class CatalogName:
-    """Only catalog entries are created and dropped here. Files are never touched."""
+    """Only catalog entries are created and dropped here. No file is ever removed."""
 
     def __init__(self, spark: SparkSession, namespace: str, name: str, table_folder: str):
         self._spark = spark
         self._namespace = namespace
         self._view = qualified(namespace, name)
-        self._prefix = f"_files_{hashlib.sha256(table_folder.encode()).hexdigest()[:16]}"
+        self._prefix = f"_files_{_short_hash(table_folder)}"
+        self._registered: set[str] = set()
 
     def point_to(self, version: Version) -> None:
-        for part, folder in version.folders.items():
-            self._spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self._external_table(version, part)} "
-                f"({folder.schema}) USING parquet LOCATION {literal(folder.path)}"
-            )
-        self._spark.sql(f"CREATE OR REPLACE VIEW {self._view} AS {self._query(version)}")
-
-    def release(self, version: Version) -> None:
-        """Drop the external tables of a version that the name no longer points to."""
-        for part in version.folders:
-            self._spark.sql(f"DROP TABLE IF EXISTS {self._external_table(version, part)}")
+        self.register(version)
+        columns = ", ".join(map(quote, version.columns))
+        query = f"SELECT {columns} FROM ({version.query(self.table_of)})"
+        self._spark.sql(f"CREATE OR REPLACE VIEW {self._view} AS {query}")
+
+    def register(self, version: Version) -> None:
+        """Give each folder of a version its external table. Only that knows of buckets."""
+        for folder in version.folders:
+            if self.table_of(folder) not in self._registered:
+                layout = _bucket_clause(version.key, folder.n_buckets) if folder.n_buckets else ""
+                self._spark.sql(
+                    f"CREATE TABLE IF NOT EXISTS {self.table_of(folder)} ({folder.schema}) "
+                    f"USING parquet {layout} LOCATION {literal(folder.path)}"
+                )
+                self._registered.add(self.table_of(folder))
+
+    def write_buckets(self, rows: DataFrame, key: str, folder: Folder) -> None:
+        """Write a new folder with one sorted file for each of its buckets."""
+        writer = rows.repartition(folder.n_buckets, quote(key)).write.option("path", folder.path)
+        bucketed = writer.bucketBy(folder.n_buckets, key).sortBy(key)
+        bucketed.saveAsTable(self.table_of(folder), "parquet")
+        self._registered.add(self.table_of(folder))
+
+    def release_all_but(self, versions: Iterable[Version]) -> None:
+        """Drop the external tables that none of these versions reads."""
+        needed = {self.table_of(folder) for version in versions for folder in version.folders}
+        for table in self._registered - needed:
+            self._spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self._registered &= needed
 
     def drop(self) -> None:
         self._spark.sql(f"DROP VIEW IF EXISTS {self._view}")
+        self.release_all_but([])
+
+    def table_of(self, folder: Folder) -> str:
+        name = f"{self._prefix}_{_short_hash(folder.path + folder.schema)}"
+        return qualified(self._namespace, name)
+
+
+def _bucket_clause(key: str, n_buckets: int) -> str:
+    return f"CLUSTERED BY ({quote(key)}) SORTED BY ({quote(key)}) INTO {n_buckets} BUCKETS"
+
 
-    def _query(self, version: Version) -> str:
-        """The SQL form of :meth:`Version.read`."""
-        query = self._rows(version, "base")
-        if version.hidden:
-            (key,) = map(quote, version.hidden.columns)
-            query += f" LEFT ANTI JOIN {self._external_table(version, 'hidden')} USING ({key})"
-        return f"{query} UNION ALL {self._rows(version, 'recent')}" if version.recent else query
-
-    def _rows(self, version: Version, part: str) -> str:
-        columns = ", ".join(version.select_list(version.folders[part]))
-        stored = f"SELECT {columns} FROM {self._external_table(version, part)}"
-        return f"SELECT {', '.join(map(quote, version.columns))} FROM ({stored})"
-
-    def _external_table(self, version: Version, part: str) -> str:
-        return qualified(self._namespace, f"{self._prefix}_{version.number}_{part}")
+def _short_hash(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:16]

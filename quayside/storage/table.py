@@ -1,47 +1,32 @@
 """A Parquet table whose changes appear whole or not at all.
 
 Spark can neither MERGE into Parquet nor overwrite a folder that it reads. So every change
-writes new folders and then publishes a version that points to them. No folder is ever changed
-or removed, which keeps running queries and earlier versions readable.
-
-Rewriting a large table for a small batch would be wasteful. It keeps its *base* folder instead.
-New and changed rows go to a small *recent* folder, and the keys of the base rows that they
-replace to a *hidden* one.
+writes new folders and then publishes a version that points to them. No folder is ever changed,
+which keeps running queries and earlier versions readable until those are expired.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass, replace
-from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.errors import MissingTableError
-from quayside.files import Location, write_parquet
-from quayside.functions.quoting import quote
-from quayside.operators import merge
-from quayside.operators.scaling import MAX_BROADCAST_ROWS
+from quayside.files import Location
+from quayside.functions.quoting import literal, quote
+from quayside.operators import merge, scaling
 from quayside.scratch import Scratch
+from quayside.storage.history import WorkLog
 from quayside.storage.journal import Journal
+from quayside.storage.layout import RewritePolicy, TableFiles
 from quayside.storage.naming import CatalogName
 from quayside.storage.versions import Folder, Version
 
-
-@dataclass(frozen=True)
-class RewritePolicy:
-    """A table is written anew if it is small, or if a merge touches a large share of its rows.
-
-    So is one for which more has been written since its base than the base is large.
-    """
-
-    below_bytes: int = 256 << 20
-    above_share: float = 0.1
-
-
-REWRITE_RARELY = RewritePolicy(below_bytes=0, above_share=float("inf"))
+# The note that says which versions are left: all from "first" on, and those in "spared".
+_RETENTION = "retention"
 
 
 @dataclass(frozen=True)
@@ -63,14 +48,20 @@ class StoredTable:
     """A table of a :class:`~quayside.storage.warehouse.Warehouse`, for one writer at a time."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, namespace: str, name: str, policy: RewritePolicy
+        self,
+        spark: SparkSession,
+        folder: str,
+        namespace: str,
+        name: str,
+        policy: RewritePolicy,
+        work: WorkLog,
     ):
         self.name = name
         self._spark = spark
-        self._data_folder = f"{folder}/data"
-        self._policy = policy
+        self._work = work
         self._journal = Journal(spark, f"{folder}/versions")
         self._catalog_name = CatalogName(spark, namespace, name, folder)
+        self._files = TableFiles(spark, f"{folder}/data", self._catalog_name, policy)
 
     # Reading
 
@@ -81,47 +72,38 @@ class StoredTable:
         """The current version, or the one with this number."""
         latest, record = self._journal.latest()
         if number not in (None, latest):
-            record = self._journal.read(number) if 0 <= number < latest else None
+            record = self._journal.read(number) if self.has_version(number) else None
         if not record:
             what = self.name if number is None else f"version {number} of {self.name}"
             raise MissingTableError(f"{what} does not exist")
         return Version.from_record(record)
 
+    def has_version(self, number: int) -> bool:
+        """Whether this number has been published and has not expired."""
+        left = self.notes().get(_RETENTION, {"first": 0, "spared": []})
+        return left["first"] <= number <= self._journal.latest()[0] or number in left["spared"]
+
     def notes(self) -> dict:
         """What has been published along with the rows. A missing table has no notes."""
         return self._journal.latest()[1].get("notes", {})
 
     def read(self, number: int | None = None, with_origin: bool = False) -> DataFrame:
         """The rows of one version, by default the current. Later changes do not affect them."""
-        rows = self.version(number).read(self._spark)
+        rows = self._files.read(self.version(number))
         return rows if with_origin else rows.drop(*merge.ORIGIN)
 
     def row_count(self, number: int | None = None) -> int:
         known = self.version(number).n_rows
         return self.read(number).count() if known is None else known
 
-    def unused_folders(self, keep_versions: int) -> list[str]:
-        """The folders that only versions before the last ones read, for a retention job.
-
-        Adopted files are not the table's own and are never listed.
-        """
-        end = self._journal.latest()[0] + 1
-
-        def paths(numbers: range) -> set[str]:
-            return {part.path for old in self._versions(numbers) for part in old.folders.values()}
-
-        unused = paths(range(end)) - paths(range(end - max(keep_versions, 1), end))
-        return sorted(path for path in unused if path.startswith(f"{self._data_folder}/"))
-
-    # Changes that publish themselves
+    # Changes that publish and record themselves
 
     def create_if_absent(self, columns: Mapping[str, str]) -> bool:
         """Create the table empty, from names and SQL types. An existing one is left untouched."""
         if self.exists():
             return False
-        draft, path = self._empty_draft(columns), self._new_path()
-        Location(self._spark, path).make_folder()
-        self.publish(replace(draft, base=Folder(path, 0, draft.stored_columns)))
+        with self._work.statement(f"CREATE TABLE IF NOT EXISTS {self._definition(columns)}"):
+            self.publish(self._files.empty(self._empty_draft(columns)))
         return True
 
     def adopt(self, path: str, columns: Mapping[str, str]) -> None:
@@ -129,69 +111,107 @@ class StoredTable:
 
         The files hold VARIANT columns as JSON text, and columns that they lack read as null.
         """
-        draft, files = self._empty_draft(columns), Location(self._spark, path)
-        in_files = draft.stored_columns | dict.fromkeys(draft.variant_columns(), "STRING")
-        base = Folder(files.absolute(), files.size(), in_files)
-        self.publish(replace(draft, base=base, n_rows=None))
+        text = f"CREATE OR REPLACE TABLE {self._definition(columns)} LOCATION {literal(path)}"
+        with self._work.statement(text):
+            draft, files = self._empty_draft(columns), Location(self._spark, path)
+            in_files = draft.stored_columns | dict.fromkeys(draft.variant_columns(), "STRING")
+            base = Folder(files.absolute(), files.size(), in_files)
+            self.publish(replace(draft, base=base, n_rows=None))
 
     def overwrite(self, rows: DataFrame, notes: dict | None = None) -> int:
         """Create the table from these rows or replace all that it holds; return their number."""
-        draft = self._with_base(self._empty_draft(dict(rows.dtypes)), rows)
-        self.publish(draft, notes)
+        with self._work.statement(f"CREATE OR REPLACE TABLE {self.name} AS {_select(rows)}"):
+            draft = self._files.with_base(self._empty_draft(dict(rows.dtypes)), rows)
+            self.publish(draft, notes)
         return draft.n_rows
 
     def append(
         self, rows: DataFrame, replacing: DataFrame | None = None, notes: dict | None = None
     ) -> None:
         """Add rows. ``replacing`` is one column of distinct keys whose stored rows are removed."""
-        current = self.version()
-
-        def appended_to(stored: DataFrame) -> DataFrame:
-            kept = stored if replacing is None else merge.without_keys(stored, replacing)
-            return merge.append(kept, rows)
-
-        if self._can_keep_base(current, None if replacing is None else replacing.columns[0]):
-            recent = appended_to(current.scan(self._spark, current.recent))
-            draft = replace(self._with_recent(_after(current), recent, replacing), n_rows=None)
-        else:
-            draft = self._with_base(_after(current), appended_to(current.read(self._spark)))
-        self.publish(draft, notes)
+        current, key = self.version(), None if replacing is None else replacing.columns[0]
+        replaced = f" REPLACE USING ({quote(key)})" if key else ""
+        with self._work.statement(f"INSERT INTO {self.name}{replaced} {_select(rows)}"):
+            if self._files.takes_layer(current, key):
+                added = merge.conformed(rows, current.stored_columns.items())
+                draft = replace(_after(current), n_rows=None)
+                draft = self._files.with_layer(draft, added, replacing)
+            else:
+                stored = self._files.read(current)
+                kept = merge.without_keys(stored, replacing) if key else stored
+                draft = self._files.with_base(_after(current), merge.append(kept, rows), key)
+            self.publish(draft, notes)
 
     def upsert(
         self, rows: DataFrame, key: str, keep: Collection[str] = (), **options
     ) -> MergeResult:
         """Merge the last row of each key. The options are those of :meth:`prepare_merge`."""
-        with Scratch(self._spark) as scratch:
+        with self.merge_statement(key), Scratch(self._spark) as scratch:
             pending = self.prepare_merge(rows, key, scratch, **options)
             draft = self.write_merged(pending, keep)
-        self.publish(draft)
+            self.publish(draft)
         return MergeResult(pending.changes.inserted, pending.changes.updated, draft.n_rows)
 
-    def compact(self) -> None:
-        """Fold the recent rows into a new base now, so that reading needs no join."""
-        draft = self.unchanged()
-        if draft.recent:
-            self.publish(self._with_base(draft, draft.read(self._spark, whole_rows=True)))
-
     def rollback(self) -> int:
         """Undo the last change without writing rows; return the number of the version restored."""
         current = self.version()
         if current.previous is None:
             raise MissingTableError(f"{self.name} has no earlier version")
-        restored = self.version(current.previous)
-        self.publish(replace(restored, number=current.number + 1, notes=current.notes))
+        with self._work.statement(f"RESTORE TABLE {self.name} TO VERSION {current.previous}"):
+            restored = self.version(current.previous)
+            self.publish(replace(restored, number=current.number + 1, notes=current.notes))
         return current.previous
 
     def drop(self) -> None:
         """Drop the table if it exists. As with any external table, its files stay."""
         if self.exists():
-            number = self.version().number + 1
-            self._journal.add(number, {})
-            self._catalog_name.drop()
-            self._release(range(number - 2, number))
+            with self._work.statement(f"DROP TABLE {self.name}"):
+                self._journal.add(self.version().number + 1, {})
+                self._catalog_name.drop()
+
+    # Upkeep, which changes no row
+
+    def compact(self) -> None:
+        """Fold the layers that merges have added into a new base now."""
+        draft = self.unchanged()
+        if draft.bytes_since_base:
+            with self._work.statement(f"INSERT OVERWRITE {self.name} SELECT * FROM {self.name}"):
+                self.publish(self._files.compacted(draft))
+
+    def unused_folders(self, keep_versions: int) -> list[str]:
+        """The folders that only versions before the last ones read, for a retention job.
+
+        Adopted files are not the table's own and are never listed.
+        """
+        end = self._journal.latest()[0] + 1
+        return self._folders_outside(range(end - max(keep_versions, 1), end))
+
+    def expire(self, keep_versions: int) -> list[str]:
+        """Give up all but the last states of the rows. Compactions and notes are no new states.
+
+        The expiry is published before a folder goes, so an interruption harms no reader. Only
+        folders that this process wrote are removed. The others are returned, for a retention job.
+        """
+        kept = [self.version()]
+        while len(kept) < keep_versions and kept[-1].previous is not None:
+            if not self.has_version(kept[-1].previous):
+                break
+            kept.append(self.version(kept[-1].previous))
+        numbers = [version.number for version in kept]
+        self.publish(self.unchanged(), {_RETENTION: {"first": numbers[0], "spared": numbers[1:]}})
+        unused = self._folders_outside(numbers)
+        return [path for path in unused if not self._files.remove_if_own(path)]
 
     # The steps of a merge, for jobs that have work to do in between
 
+    def merge_statement(self, key: str) -> AbstractContextManager:
+        """Record all work of a ``with`` block as one merge into this table."""
+        return self._work.statement(
+            f"MERGE INTO {self.name} AS target USING source "
+            f"ON target.{quote(key)} = source.{quote(key)} "
+            "WHEN MATCHED THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *"
+        )
+
     def prepare_merge(
         self,
         rows: DataFrame,
@@ -211,15 +231,30 @@ class StoredTable:
         changes = merge.Changes.store(convert(winners) if convert else winners, key, scratch)
         return PendingMerge(changes, current)
 
+    def overwritten_rows(self, pending: PendingMerge) -> DataFrame:
+        """The stored rows that the merge will overwrite."""
+        changes, version = pending.changes, pending.version
+        if changes.has_few_keys:
+            return changes.matched_rows(self._files.read(version))
+        return changes.matched_rows(self._files.read_around(version, changes.updated_keys()))
+
     def write_merged(self, pending: PendingMerge, keep: Collection[str] = ()) -> Version:
         """Write the changed table and return its draft. Matched rows keep the ``keep`` columns."""
         changes, current = pending.changes, pending.version
-        if self._can_keep_base(current, changes.key):
-            n_rows = self.row_count(current.number)
-            if changes.inserted + changes.updated <= self._policy.above_share * n_rows:
-                return replace(self._merge_recent(pending, keep), n_rows=n_rows + changes.inserted)
-        merged = changes.apply_to(current.read(self._spark, whole_rows=True), keep)
-        return self._with_base(_after(current), merged)
+        if not self._files.takes_layer(current, changes.key):
+            merged = changes.apply_to(self._files.read(current, whole_rows=True), keep)
+            return self._files.with_base(_after(current), merged, changes.key)
+
+        n_rows = self.row_count(current.number) + changes.inserted
+        hot_keys = tuple({*current.hot_keys, *changes.hot_keys})
+        draft = replace(_after(current), n_rows=n_rows, hot_keys=hot_keys)
+        types = current.stored_columns.items()
+        if not changes.updated:
+            return self._files.with_layer(draft, merge.conformed(changes.rows, types), None)
+        # The columns that matched rows lose anyway are not read.
+        moved = self.overwritten_rows(pending).drop(*changes.overwritten_columns(keep))
+        merged = changes.apply_to(merge.conformed(moved, types), keep)
+        return self._files.with_layer(draft, merged, changes.updated_keys())
 
     def unchanged(self) -> Version:
         """A draft with the current rows, for publishing notes alone. A rollback passes over it."""
@@ -232,19 +267,27 @@ class StoredTable:
         self._journal.add(version.number, asdict(version))
         self._catalog_name.point_to(version)
         # The version just replaced stays in the catalog for queries that are being analysed.
-        self._release(range(version.number - 2, version.number - 1))
+        self._catalog_name.release_all_but([version, *self._versions([version.number - 1])])
 
     def attach(self) -> None:
         """Give this session's catalog the table's name."""
         self._catalog_name.point_to(self.version())
 
-    def _versions(self, numbers: range) -> list[Version]:
+    def _versions(self, numbers: Iterable[int]) -> list[Version]:
         records = (self._journal.read(number) for number in numbers if number >= 0)
         return [Version.from_record(record) for record in records if record]
 
-    def _release(self, numbers: range) -> None:
-        for version in self._versions(numbers):
-            self._catalog_name.release(version)
+    def _folders_outside(self, kept: Iterable[int]) -> list[str]:
+        def paths(numbers: Iterable[int]) -> set[str]:
+            return {folder.path for old in self._versions(numbers) for folder in old.folders}
+
+        unused = paths(range(self._journal.latest()[0] + 1)) - paths(kept)
+        own = (path for path in unused if path.startswith(f"{self._files.folder}/"))
+        return sorted(path for path in own if Location(self._spark, path).exists())
+
+    def _definition(self, columns: Mapping[str, str]) -> str:
+        typed = ", ".join(f"{quote(name)} {sql_type}" for name, sql_type in columns.items())
+        return f"{self.name} ({typed})"
 
     def _empty_draft(self, columns: Mapping[str, str]) -> Version:
         number, record = self._journal.latest()
@@ -252,61 +295,31 @@ class StoredTable:
             return Version(number + 1, dict(columns))
         return Version(number + 1, dict(columns), previous=number, notes=record["notes"])
 
-    def _can_keep_base(self, current: Version, key: str | None) -> bool:
-        """Base rows can be hidden by one key column only."""
-        if key and current.hidden and key.lower() not in map(str.lower, current.hidden.columns):
-            return False
-        return current.base.n_bytes > max(self._policy.below_bytes, current.bytes_since_base)
-
     def _contested_rows(
         self, current: Version, sent: DataFrame, key: str, scratch: Scratch, keyless_too: bool
     ) -> DataFrame:
-        """At least the stored rows whose key is sent, and on request those without a key.
+        """At least the stored rows whose key is sent, and on request the sent loads' keyless ones.
 
-        A large table is narrowed to these if the keys sent are few enough to broadcast.
+        A large table is narrowed to these without a shuffle: by a broadcast or bucket by bucket.
         """
-        stored = current.read(self._spark)
-        if not self._can_keep_base(current, key):
-            return stored
-        keys, found = scratch.store_measured(sent.select(quote(key)).distinct(), n=F.count("*"))
-        if found["n"] > MAX_BROADCAST_ROWS:
+        stored = self._files.read(current)
+        if not self._files.takes_layer(current, key):
             return stored
-        matched = current.read_picked(self._spark, partial(merge.with_keys, keys=F.broadcast(keys)))
-        return matched.unionByName(stored.where(F.isnull(quote(key)))) if keyless_too else matched
+        distinct = sent.select(quote(key)).distinct()
+        keys, size = scratch.store_measured(distinct, **scaling.key_sizes(F.col(quote(key))))
+        if scaling.can_broadcast(**size):
+            matched = merge.with_keys(stored, F.broadcast(keys))
+        else:
+            matched = self._files.read_around(current, keys).where(F.isnotnull(quote(key)))
+        if not keyless_too:
+            return matched
+        load = F.col(merge.ORIGIN[0])
+        in_sent_loads = load.between(*sent.agg(F.min(load), F.max(load)).first())
+        return matched.union(stored.where(F.isnull(quote(key)) & in_sent_loads))
 
-    def _merge_recent(self, pending: PendingMerge, keep: Collection[str]) -> Version:
-        """Matched base rows move to the recent ones, without the columns that they lose anyway."""
-        changes, current = pending.changes, pending.version
-        recent = current.scan(self._spark, current.recent)
-        if not changes.updated:
-            return self._with_recent(_after(current), merge.append(recent, changes.rows), None)
-        matched = current.visible(changes.matched_rows(current.scan(self._spark, current.base)))
-        moved = matched.drop(*changes.overwritten_columns(keep))
-        merged = changes.apply_to(recent.unionByName(moved, allowMissingColumns=True), keep)
-        return self._with_recent(_after(current), merged, changes.updated_keys())
-
-    def _with_base(self, draft: Version, rows: DataFrame) -> Version:
-        base, n_rows = self._write(rows, draft.stored_columns)
-        return replace(
-            draft, base=base, recent=None, hidden=None, bytes_since_base=0, n_rows=n_rows
-        )
 
-    def _with_recent(self, draft: Version, rows: DataFrame, hide: DataFrame | None) -> Version:
-        recent, _ = self._write(rows.hint("rebalance"), draft.stored_columns)
-        hidden = draft.hidden
-        if hide is not None:
-            keys = hidden.read(self._spark).union(hide).distinct() if hidden else hide
-            hidden, _ = self._write(keys, dict(keys.dtypes))
-        written = draft.bytes_since_base + recent.n_bytes
-        return replace(draft, recent=recent, hidden=hidden, bytes_since_base=written)
-
-    def _new_path(self) -> str:
-        return f"{self._data_folder}/{uuid4().hex}"
-
-    def _write(self, rows: DataFrame, columns: dict[str, str]) -> tuple[Folder, int]:
-        path = self._new_path()
-        n_rows = write_parquet(rows, path, n_rows=F.count("*"))["n_rows"]
-        return Folder(path, Location(self._spark, path).size(), columns), n_rows
+def _select(rows: DataFrame) -> str:
+    return f"SELECT {', '.join(map(quote, rows.columns))} FROM source"
 
 
 def _after(version: Version) -> Version:

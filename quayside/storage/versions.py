@@ -1,28 +1,29 @@
-"""One state of a table: which Parquet folders hold its rows, and how to read them."""
+"""One state of a table: which Parquet folders hold its rows, and the query that reads them."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions.json_values import strict_json
-from quayside.functions.quoting import quote
-from quayside.operators import merge
-from quayside.operators.scaling import spread
-
-# The fields of a version that name a folder.
-PARTS = ("base", "recent", "hidden")
+from quayside.functions.quoting import one_of, quote
+from quayside.operators import merge, scaling
 
 
 @dataclass(frozen=True)
 class Folder:
-    """Parquet files that never change, with the names and SQL types of their columns."""
+    """Parquet files that never change, with the names and SQL types of their columns.
+
+    ``n_buckets`` is set if Spark has bucketed and sorted them by the version's key.
+    """
 
     path: str
     n_bytes: int
     columns: dict[str, str]
+    n_rows: int | None = None
+    n_buckets: int = 0
 
     @property
     def schema(self) -> str:
@@ -32,9 +33,31 @@ class Folder:
         return spark.read.schema(self.schema).parquet(self.path)
 
 
+@dataclass(frozen=True)
+class Layer:
+    """More rows, and the keys of the rows in the base and in earlier layers that they replace."""
+
+    rows: Folder
+    hidden: Folder | None = None
+
+    @property
+    def folders(self) -> list[Folder]:
+        return [self.rows, self.hidden] if self.hidden else [self.rows]
+
+    @property
+    def n_bytes(self) -> int:
+        return sum(folder.n_bytes for folder in self.folders)
+
+
+TableNamer = Callable[[Folder], str]
+
+
 @dataclass(frozen=True)
 class Version:
-    """The rows of ``base`` whose key is not in ``hidden``, and those of ``recent``.
+    """The rows of ``base`` and of the ``layers``, except those whose ``key`` a later layer hides.
+
+    A bucketed base has no null key and none of the ``hot_keys``, which are given by their hashes.
+    Such rows would swell one bucket, and are in the first layer instead.
 
     ``previous`` is the version that a rollback returns to. ``notes`` are published with the rows
     and inherited by later versions. A job that records its progress there can tell after a crash
@@ -44,8 +67,9 @@ class Version:
     number: int
     columns: dict[str, str]
     base: Folder | None = None
-    recent: Folder | None = None
-    hidden: Folder | None = None
+    layers: tuple[Layer, ...] = ()
+    key: str | None = None
+    hot_keys: tuple[int, ...] = ()
     bytes_since_base: int = 0
     n_rows: int | None = 0
     previous: int | None = None
@@ -53,59 +77,91 @@ class Version:
 
     @classmethod
     def from_record(cls, record: dict) -> Version:
-        return cls(**(record | {part: Folder(**record[part]) for part in PARTS if record[part]}))
+        layers = tuple(
+            Layer(**{part: Folder(**folder) for part, folder in layer.items() if folder})
+            for layer in record["layers"]
+        )
+        nested = {"base": Folder(**record["base"]), "hot_keys": tuple(record["hot_keys"])}
+        return cls(**record | nested | {"layers": layers})
 
     @property
-    def folders(self) -> dict[str, Folder]:
-        """Those of the ``PARTS`` that this version has."""
-        return {part: getattr(self, part) for part in PARTS if getattr(self, part)}
+    def folders(self) -> list[Folder]:
+        return [self.base, *(folder for layer in self.layers for folder in layer.folders)]
 
     @property
     def stored_columns(self) -> dict[str, str]:
         """The SQL types of the table's own columns and of the origin of each row."""
         return self.columns | dict.fromkeys(merge.ORIGIN, "BIGINT")
 
-    def read(self, spark: SparkSession, whole_rows: bool = False) -> DataFrame:
-        """All rows with their ``stored_columns``. ``whole_rows`` says that all will be used."""
-        rows = self.visible(self.scan(spark, self.base, whole_rows))
-        return rows.unionByName(self.scan(spark, self.recent)) if self.recent else rows
-
-    def read_picked(self, spark: SparkSession, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The rows that ``pick`` keeps. It goes first, so the others never meet the hidden keys."""
-        rows = self.visible(pick(self.scan(spark, self.base)))
-        return rows.unionByName(pick(self.scan(spark, self.recent))) if self.recent else rows
-
-    def visible(self, base_rows: DataFrame) -> DataFrame:
-        if self.hidden is None:
-            return base_rows
-        return merge.without_keys(base_rows, self.hidden.read(base_rows.sparkSession))
-
-    def scan(
-        self, spark: SparkSession, folder: Folder | None, whole_rows: bool = False
-    ) -> DataFrame:
-        """The rows of the base or the recent folder. No folder means no rows."""
-        if folder is None:
-            return spark.sql(self.empty_query())
-        rows = folder.read(spark)
-        if whole_rows and self._json_texts(folder):
-            rows = spread(rows, folder.n_bytes)
-        return rows.selectExpr(*self.select_list(folder))
+    @property
+    def hides_few_keys(self) -> bool:
+        hidden = [layer.hidden for layer in self.layers if layer.hidden]
+        sizes = sum(keys.n_rows for keys in hidden), sum(keys.n_bytes for keys in hidden)
+        return scaling.can_broadcast(*sizes)
+
+    @property
+    def is_crowded(self) -> str:
+        """SQL for whether a row's key is one that must not be shuffled."""
+        key = quote(self.key)
+        is_hot = one_of(f"xxhash64({key})", self.hot_keys) if self.hot_keys else "false"
+        return f"({key} IS NULL OR {is_hot})"
+
+    def query(self, table_of: TableNamer) -> str:
+        """SQL for all rows with their ``stored_columns``."""
+        layers = [self.layers_query(table_of)] if self.layers else []
+        return _union([self.base_query(table_of), *layers])
+
+    def base_query(self, table_of: TableNamer) -> str:
+        """The base is not shuffled: hidden keys are broadcast if few, or sent to their buckets."""
+        return self._visible({0: self.base}, table_of, bucketed=bool(self.base.n_buckets))
+
+    def layers_query(self, table_of: TableNamer, skipped: int = 0) -> str:
+        folders = {age: layer.rows for age, layer in enumerate(self.layers, 1) if age > skipped}
+        return self._visible(folders, table_of, bucketed=False)
 
     def select_list(self, folder: Folder) -> list[str]:
         """SQL for the ``stored_columns``. Files that were written elsewhere hold JSON as text."""
-        texts = self._json_texts(folder)
+        texts = self.json_texts(folder)
         return [
             f"{strict_json(quote(name))} AS {quote(name)}" if name in texts else quote(name)
             for name in self.stored_columns
         ]
 
-    def empty_query(self) -> str:
-        types = self.stored_columns
-        nulls = ", ".join(f"CAST(NULL AS {types[name]}) AS {quote(name)}" for name in types)
-        return f"SELECT {nulls} WHERE false"
-
     def variant_columns(self) -> list[str]:
         return [name for name, sql_type in self.columns.items() if sql_type.upper() == "VARIANT"]
 
-    def _json_texts(self, folder: Folder) -> list[str]:
+    def json_texts(self, folder: Folder) -> list[str]:
         return [name for name in self.variant_columns() if folder.columns[name].upper() == "STRING"]
+
+    def _visible(self, folders: dict[int, Folder], table_of: TableNamer, bucketed: bool) -> str:
+        rows = _union(
+            f"SELECT {', '.join(self.select_list(folder))}, {age} AS _layer FROM {table_of(folder)}"
+            for age, folder in folders.items()
+        )
+        selected = f"{', '.join(map(quote, self.stored_columns))} FROM ({rows}) AS own"
+        hidden = _union(
+            f"SELECT *, {age} AS _layer FROM {table_of(layer.hidden)}"
+            for age, layer in enumerate(self.layers, 1)
+            if layer.hidden and age > min(folders)
+        )
+        if not hidden:
+            return f"SELECT {selected}"
+
+        def without_hidden(strategy: str, condition: str = "true") -> str:
+            key = quote(self.key)
+            return (
+                f"SELECT /*+ {strategy}(later) */ {selected}"
+                f" LEFT ANTI JOIN (SELECT * FROM ({hidden}) AS keys WHERE {condition}) AS later"
+                f" ON own.{key} = later.{key} AND own._layer < later._layer WHERE {condition}"
+            )
+
+        if self.hides_few_keys:
+            return without_hidden("BROADCAST")
+        if bucketed:
+            return without_hidden("SHUFFLE_HASH")
+        ordinary = without_hidden("MERGE", f"NOT {self.is_crowded}")
+        return _union([ordinary, without_hidden("BROADCAST", self.is_crowded)])
+
+
+def _union(queries: Iterable[str]) -> str:
+    return " UNION ALL ".join(queries)

@@ -22,6 +22,7 @@ from quayside.functions import shorthand
 from quayside.functions.json_values import strict_json
 from quayside.functions.quoting import is_identifier, literal, qualified, quote
 from quayside.session import local_frame, utc_now
+from quayside.storage.history import WorkLog
 from quayside.storage.journal import Journal
 
 log = logging.getLogger(__name__)
@@ -52,6 +53,7 @@ class ViewDefinition:
     created_at: str
     sequence: int = 0
     secure: bool = True
+    members: Sequence[Sequence[str]] = events.USUAL_MEMBERS
 
     def query(self, namespace: str) -> str:
         """The SELECT statement of the view, for a warehouse that is open under this namespace."""
@@ -63,16 +65,24 @@ class ViewDefinition:
         if self.json_as_text:
             parsed = f"{strict_json(events.METADATA)} AS {events.METADATA}"
             rows = f"SELECT * EXCEPT ({events.METADATA}), {parsed} FROM ({rows})"
-        return f"SELECT {', '.join(events.select_list(map(str.upper, self.columns)))} FROM ({rows})"
+        members = [events.Member(*member) for member in self.members]
+        columns = events.select_list(map(str.upper, self.columns), members)
+        return f"SELECT {', '.join(columns)} FROM ({rows})"
 
 
 class ViewCatalog:
     """The views of one warehouse. Names ignore case. Threads may work on unrelated views."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, namespace: str, is_table: Callable[[str], bool]
+        self,
+        spark: SparkSession,
+        folder: str,
+        namespace: str,
+        is_table: Callable[[str], bool],
+        work: WorkLog,
     ):
         self._spark = spark
+        self._work = work
         self._folder = folder
         self._namespace = namespace
         self._is_table = is_table
@@ -90,11 +100,13 @@ class ViewCatalog:
         filter_text: str | None,
         source: str = events.PARENT_TABLE,
         columns: Sequence[str] | None = events.FLAT_COLUMNS,
+        members: Sequence[events.Member] = events.USUAL_MEMBERS,
     ) -> ViewDefinition:
         """Check a view's name, source and filter, without creating it.
 
-        ``columns`` may name event columns and flattened members; None keeps those of the source.
+        ``columns`` may name event columns and ``members``; None keeps those of the source.
         """
+        _check_members(members)
         if not is_identifier(name) or self._is_table(name):
             raise InvalidViewError(f"{name!r} cannot be the name of a view")
         if not is_identifier(source):
@@ -108,12 +120,14 @@ class ViewCatalog:
         except SPARK_ERRORS as error:
             raise InvalidViewError(brief(error)) from error
         json_as_text = events.METADATA in _text_columns(rows)
-        return ViewDefinition(name, source, condition, columns, json_as_text, utc_now().isoformat())
+        now = utc_now().isoformat()
+        return ViewDefinition(name, source, condition, columns, json_as_text, now, members=members)
 
     def deploy(self, view: ViewDefinition) -> None:
         """Create or replace a view."""
         try:
-            self._create_in_catalog(view)
+            with self._work.statement(self._create_statement(view)):
+                self._create_in_catalog(view)
         except SPARK_ERRORS as error:
             raise InvalidViewError(brief(error)) from error
         self._record(view.name, asdict(view))
@@ -131,7 +145,9 @@ class ViewCatalog:
             return False
         self._record(name.upper(), {})
         del self._views[name.upper()]
-        self._spark.sql(f"DROP VIEW IF EXISTS {qualified(self._namespace, name)}")
+        statement = f"DROP VIEW IF EXISTS {qualified(self._namespace, name)}"
+        with self._work.statement(statement):
+            self._spark.sql(statement)
         return True
 
     def listing(self) -> DataFrame:
@@ -170,13 +186,16 @@ class ViewCatalog:
                 else:
                     self._attach_above(view.name)
 
-    def _create_in_catalog(self, view: ViewDefinition) -> None:
+    def _create_statement(self, view: ViewDefinition) -> str:
         secure, created_at = literal(str(view.secure).lower()), literal(view.created_at)
-        self._spark.sql(
+        return (
             f"CREATE OR REPLACE VIEW {qualified(self._namespace, view.name)} WITH SCHEMA EVOLUTION "
             f"TBLPROPERTIES ('secure' = {secure}, 'created_at' = {created_at}) "
             f"AS {view.query(self._namespace)}"
         )
+
+    def _create_in_catalog(self, view: ViewDefinition) -> None:
+        self._spark.sql(self._create_statement(view))
         self._unattached.discard(view.name)
 
     def _journal(self, name: str) -> Journal:
@@ -187,12 +206,23 @@ class ViewCatalog:
         journal.add(journal.latest()[0] + 1, record)
 
 
+def _check_members(members: Sequence[events.Member]) -> None:
+    names = [name.lower() for name in events.flat_columns(members)]
+    if len(set(names)) < len(names) or not all(map(is_identifier, names)):
+        raise InvalidViewError("each member needs a name that no other column has")
+    try:
+        events.select_list(names, members)
+    except ValueError as error:
+        raise InvalidViewError(str(error)) from error
+
+
 def _text_columns(rows: DataFrame) -> set[str]:
     return {name.lower() for name, sql_type in rows.dtypes if sql_type == "string"}
 
 
 def _condition(filter_text: str, rows: DataFrame) -> str:
-    condition = shorthand.expand(filter_text, _text_columns(rows))
+    types = {name.lower(): sql_type for name, sql_type in rows.dtypes}
+    condition = shorthand.expand(filter_text, _text_columns(rows), column_types=types)
     if _REACHES_OUTSIDE.search(shorthand.without_texts(condition)):
         raise InvalidViewError("a filter may only use the columns of its source")
     # Spark parses this as one expression, so it cannot end the statement that it is put in.

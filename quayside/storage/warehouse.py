@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside import events
 from quayside.errors import SPARK_ERRORS, QuaysideError, brief
 from quayside.files import Location
 from quayside.functions import shorthand
+from quayside.functions.conversions import SPARK_TYPES
 from quayside.functions.quoting import is_identifier, literal, qualified, quote
 from quayside.scratch import shared_folder
 from quayside.session import configure
-from quayside.storage.table import RewritePolicy, StoredTable
+from quayside.storage.history import HISTORY_VIEW, WorkLog
+from quayside.storage.layout import RewritePolicy
+from quayside.storage.table import StoredTable
 from quayside.storage.views import ViewCatalog
 
 DEFAULT_NAMESPACE = "staging_db"
@@ -20,6 +25,9 @@ DEFAULT_NAMESPACE = "staging_db"
 # Table definitions and analysts' queries name objects by database and schema.
 QUALIFIER = "STAGING_DB.PUBLIC."
 
+# A session has one current namespace, so its threads take turns at having a query analysed.
+_CURRENT_NAMESPACE = Lock()
+
 
 class Warehouse:
     """All state lives below ``root``, so any session can open it, with or without a metastore.
@@ -38,7 +46,8 @@ class Warehouse:
         self.spark = configure(spark)
         self.root = Location(spark, root).absolute()
         self.namespace = namespace
-        self.views = ViewCatalog(spark, f"{self.root}/views", namespace, self.has_table)
+        self.work = WorkLog(spark, f"{self.root}/query_history")
+        self.views = ViewCatalog(spark, f"{self.root}/views", namespace, self.has_table, self.work)
         self._policy = policy or RewritePolicy()
         self._tables: dict[str, StoredTable] = {}
 
@@ -63,7 +72,7 @@ class Warehouse:
             raise QuaysideError(f"{name!r} cannot be the name of a table")
         name = name.upper()
         folder = f"{self.root}/tables/{name}"
-        table = StoredTable(self.spark, folder, self.namespace, name, self._policy)
+        table = StoredTable(self.spark, folder, self.namespace, name, self._policy, self.work)
         return self._tables.setdefault(name, table)
 
     def has_table(self, name: str) -> bool:
@@ -79,17 +88,16 @@ class Warehouse:
     def sql(self, query: str) -> DataFrame:
         """Run a query over the tables and views, with JSON paths and casts in their short form.
 
-        The brackets around it make Spark refuse any statement that is not a query.
+        The statements recorded so far can be read as QUERY_HISTORY. The brackets around the query
+        make Spark refuse any other kind of statement.
         """
-        query = shorthand.expand(query, qualifier=QUALIFIER).rstrip("; \t\r\n")
-        outer = self.spark.catalog.currentDatabase()
-        self.spark.catalog.setCurrentDatabase(quote(self.namespace))
+        query = shorthand.expand(query, qualifier=QUALIFIER, column_types=self._column_types())
+        query = query.rstrip("; \t\r\n")
         try:
-            return self.spark.sql(f"({query})")
+            with _CURRENT_NAMESPACE:
+                return self._analyse(f"({query})")
         except SPARK_ERRORS as error:
             raise QuaysideError(brief(error)) from error
-        finally:
-            self.spark.catalog.setCurrentDatabase(outer)
 
     def drop_namespace(self) -> bool:
         """Drop the namespace if it was created on opening and nothing is left in it."""
@@ -101,4 +109,24 @@ class Warehouse:
         return True
 
     def _can_name_table(self, name: str) -> bool:
-        return is_identifier(name) and name.upper() not in self.views.definitions()
+        return is_identifier(name) and name.upper() not in (HISTORY_VIEW, *self.views.definitions())
+
+    def _column_types(self) -> dict[str, str]:
+        """The SQL type of each column name of any table or flattened view, in lower case."""
+        types = {member.name: SPARK_TYPES[member.column_type] for member in events.USUAL_MEMBERS}
+        for name in self.table_names():
+            types |= self.table(name).version().columns
+        return {name.lower(): sql_type for name, sql_type in types.items()}
+
+    def _analyse(self, query: str) -> DataFrame:
+        catalog, outer = self.spark.catalog, self.spark.catalog.currentDatabase()
+        history = f"history_{uuid4().hex}"
+        catalog.setCurrentDatabase(quote(self.namespace))
+        try:
+            if HISTORY_VIEW in query.upper():
+                self.work.history().createTempView(history)
+                query = f"WITH {HISTORY_VIEW} AS (SELECT * FROM {history}) {query}"
+            return self.spark.sql(query)
+        finally:
+            catalog.dropTempView(history)
+            catalog.setCurrentDatabase(outer)

@@ -41,7 +41,7 @@ def merge_any_order(table: StoredTable, loads: DataFrame, schedule: Schedule) ->
     table.create_if_absent(events.TABLE_COLUMNS)
 
     def handle(staged: DataFrame, mark: BatchMark) -> None:
-        with Scratch(loads.sparkSession) as scratch:
+        with table.merge_statement(events.KEY), Scratch(loads.sparkSession) as scratch:
             pending = _prepare_merge(table, staged, scratch, newer_only=True)
             if pending.changes.n_rows:
                 table.publish(table.write_merged(pending))
@@ -66,15 +66,14 @@ def merge_with_totals(
     def update_totals(pending: PendingMerge, mark: BatchMark) -> None:
         if mark.is_in(totals):
             return
-        overwritten = pending.version.read_picked(spark, pending.changes.matched_rows)
-        leaving = contributions(overwritten, F.lit(-1))
+        leaving = contributions(table.overwritten_rows(pending), F.lit(-1))
         joining = contributions(pending.changes.rows, F.greatest(merge.MATCHES, F.lit(1)))
         totals.overwrite(group_totals(totals.read(), leaving, joining), mark.notes)
 
     def handle(staged: DataFrame, mark: BatchMark) -> None:
         if mark.is_in(table):
             return
-        with Scratch(spark) as scratch:
+        with table.merge_statement(events.KEY), Scratch(spark) as scratch:
             pending = _prepare_merge(table, staged, scratch, newer_only=False)
             writes = [lambda: table.write_merged(pending), lambda: update_totals(pending, mark)]
             draft, _ = concurrently(spark, writes)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.type_tests import COUNTERS
@@ -38,15 +39,21 @@ _ALERT_COLUMNS = {
 def track_hourly_cost(hours: StoredTable, history: DataFrame, schedule: Schedule) -> StreamingQuery:
     """Keep statement counts and time per tag and hour.
 
-    Spark's state holds one row per hour and tag, however many statements there are. Its totals
-    replace the stored ones, so a replayed batch counts nothing twice.
+    Spark's state holds one row per hour and tag, however many statements there are. The totals
+    that a batch changes replace the stored ones, so a replayed batch counts nothing twice.
     """
     hours.create_if_absent(_HOUR_COLUMNS)
 
     def handle(totals: DataFrame, mark: BatchMark) -> None:
-        hours.overwrite(totals)
-
-    return start(audit.hourly_cost(history), handle, schedule, output_mode="complete")
+        same_group = F.expr("old.hour_start = new.hour_start AND old.query_tag <=> new.query_tag")
+        with Scratch(history.sparkSession) as scratch:
+            changed = scratch.store(totals)
+            touched = changed.select("hour_start").distinct()
+            stored = merge.with_keys(hours.read(), touched).alias("old")
+            unchanged = stored.join(changed.alias("new"), same_group, "left_anti")
+            hours.append(unchanged.unionByName(changed), replacing=touched)
+
+    return start(audit.hourly_cost(history), handle, schedule, output_mode="update")
 
 
 def track_column_types(types: StoredTable, lines: DataFrame, schedule: Schedule) -> StreamingQuery:

@@ -2,10 +2,10 @@
 
 from collections import Counter
 from math import isclose
+from pathlib import Path
 
 import duckdb
 
-from quayside.sources.dataset import SCHEMAS, table_path
 from tests.support.rules import Json, to_json
 
 
@@ -17,8 +17,8 @@ def rows_of(frame):
 def run_sql(sql, data_dir):
     """The column names and rows that DuckDB gives for a statement over a dataset."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.read_parquet(table_path(data_dir, name)).create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         result = database.sql(sql)
         return result.columns, result.fetchall()
 

@@ -166,6 +166,27 @@ class Feeds(Dataset):
                     None if kind == "VARIANT" else len(set(filled)),
                 )
 
+    def etl_evolve_tables(self):
+        for table, columns in grouped(self.stream_schema_detect(), lambda row: row[0]).items():
+            types, stored = {row[1]: row[-1] for row in columns}, defaultdict(dict)
+            key_name = columns[0][1] if columns[0][-1] == "INTEGER" else None
+            for texts in self.named_texts(table):
+                values = {name: rules.CONVERT[types[name]](text) for name, text in texts.items()}
+                key = values.get(key_name)
+                stored[object() if key is None else key] |= values
+            for position, (name, kind) in enumerate(types.items(), 1):
+                filled = present(values.get(name) for values in stored.values())
+                n_distinct = None if kind == "VARIANT" else len(set(filled))
+                yield table, position, name, kind, len(stored), len(filled), n_distinct
+
+    def named_texts(self, table):
+        """The staged rows of a table's files, each under the upper-cased names of its header."""
+        for (own_table, _), lines in self.feed_files.items():
+            names = [name.upper() for name in lines.get(1) or [] if own_table == table]
+            for line_no, fields in lines.items():
+                if line_no != 1 and (texts := rules.stage_fields(fields, len(names))):
+                    yield dict(reversed(list(zip(names, texts, strict=True))))
+
     def stream_schema_detect(self):
         return [
             (*pair, n, len(present(cells)), rules.column_type(cells))

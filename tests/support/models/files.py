@@ -22,6 +22,23 @@ from tests.support.models.base import (
 from tests.support.models.operations import Operations
 
 
+def staged_records(text):
+    _, at = rules.read_record(text)
+    while at < len(text):
+        fields, at = rules.read_record(text, at)
+        if staged := rules.stage_fields(fields, 6):
+            yield Staged(None, None, *staged)
+
+
+def loadable_records(content):
+    """The staged rows of a plain file, or None if it fails."""
+    try:
+        rows = list(staged_records(content.decode()))
+    except UnicodeDecodeError:
+        return None
+    return rows if content and not has_bad_id(rows) else None
+
+
 class Files(Operations):
     @cached_property
     def files(self):
@@ -98,11 +115,66 @@ class Files(Operations):
                 text = gzip.decompress(file.content).decode()
             except (EOFError, OSError, ValueError, zlib.error):
                 continue
-            _, at = rules.read_record(text)
-            while at < len(text):
-                fields, at = rules.read_record(text, at)
-                if staged := rules.stage_fields(fields, 6):
-                    yield file.file_name, *staged
+            yield from ((file.file_name, *row[2:]) for row in staged_records(text))
+
+    @cached_property
+    def landed(self):
+        return sorted(self.table("landed_files"), key=lambda file: (file.uploaded_at, file.file_id))
+
+    def etl_multiline_load(self):
+        table = Table(self.parent)
+        for file in self.landed:
+            table.merge(map(typed, loadable_records(file.content) or []))
+        return table.flat()
+
+    def watch_prefix(self):
+        table, ledger = Table(self.parent), set(self.ledger)
+        newest = {file.object_name: file for file in self.landed}
+        for prefix in ("partner", "partner/", "archive/", "archive/logs/", "logs/", "metadata/", ""):
+            attempts = []
+            for file in self.landed:
+                name = file.object_name
+                if newest[name] != file or name in ledger or name.startswith(("logs/", "metadata/")):
+                    continue
+                if not name.startswith(prefix) or not is_event_file(name.removeprefix(prefix)):
+                    continue
+                if (rows := loadable_records(file.content)) is None:
+                    attempts.append((name, file.file_id, "error", None))
+                    continue
+                table.merge(map(typed, rows))
+                ledger.add(name)
+                attempts.append((name, file.file_id, "success", len(rows)))
+            for attempt in attempts or [(None, None, "idle", None)]:
+                yield prefix, *attempt, len(table.rows)
+
+    def ledger_json_import(self):
+        ledger = set(self.ledger)
+        for ledger_id, body in sorted(self.table("ledger_documents")):
+            document = rules.to_json("[]" if body is None else body)
+            if document is None or not isinstance(document.value, list):
+                yield ledger_id, None, "refused", False
+            elif names := {name for name in document.value if isinstance(name, str)}:
+                yield from ((ledger_id, name, "imported", name not in ledger) for name in names)
+                ledger |= names
+            else:
+                yield ledger_id, None, "empty", False
+
+    def etl_logged_schemas(self):
+        table_types = dict(enumerate(["INTEGER", *["VARCHAR"] * 3, "DATE", "VARIANT"]))
+        for upload_id, lines in self.files.items():
+            texts = {row.line_no: row.line for row in lines}
+            header = texts.pop(1, "").removeprefix("\ufeff")
+            status = "success" if self.loads_well(upload_id) else "error"
+            names = rules.split_line(header) if header and status == "success" else None
+            if not names:
+                yield upload_id, status, *[None] * 5
+                continue
+            rows = [rules.split_line(text) or [] for text in texts.values()]
+            for index, name in enumerate(names):
+                values = [row[index] for row in rows if index < len(row) <= len(names)]
+                kind = rules.column_type([one for one in values if one not in rules.MISSING_WORDS])
+                expected = table_types.get(index)
+                yield upload_id, status, index + 1, name, kind, expected, kind != expected
 
     def bucket_listing(self):
         for prefix in ("", "archive/", "logs/"):

@@ -53,6 +53,17 @@ class Merges(Dataset):
 
     merge_without_rewrite = stream_merge_out_of_order = merge_upsert
 
+    def parent_maintenance(self):
+        table, versions = Table(self.parent), [(None, self.parent)]
+        days = grouped(self.accepted_texts, lambda row: row.staged_at.date())
+        for day in sorted(days):
+            table.merge(map(typed, days[day]))
+            versions.append((day, list(table.rows)))
+        for number, (day, rows) in enumerate(versions):
+            kept, ids = number >= len(versions) - 2, set(present(row.id for row in rows))
+            counts = len(rows), len(ids), sum(row.country == "DE" for row in rows)
+            yield number, day, len(rows), kept, *(count if kept else None for count in counts)
+
     def merge_strict_upsert(self):
         passed = {row[0] for row in self.merge_strict_check() if row[-1] == "ok"}
         return self.merged(row for row in self.accepted if row.load_id in passed).flat()

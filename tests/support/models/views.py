@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from datetime import date
+from functools import partial
 
 from tests.support import rules
 from tests.support.models.base import Dataset, grouped, present, sum_or_none
@@ -11,6 +12,23 @@ class Views(Dataset):
     def flatten_metadata(self):
         return self.flat_parent
 
+    def flatten_chosen_members(self):
+        for row in self.parent:
+            member = partial(rules.member, row.event_metadata)
+            basket = member("basket")
+            first = rules.Json(basket[0]) if isinstance(basket, list) and basket else None
+            yield (
+                *row[:5],
+                member("channel"),
+                member("device", "os"),
+                rules.as_integer(member("device", "app", "build")),
+                rules.member(first, "sku"),
+                member("referrer", "from", "page"),
+                rules.as_float(member("session_duration")),
+                rules.as_integer(member("user_id")),
+                row.event_metadata,
+            )
+
     def view_germany_events(self):
         return [row for row in self.flat_parent if row.country == "DE"]
 

@@ -308,6 +308,24 @@ class OddDataset:
         yield "plain.csv.gz", sound
         yield "empty.csv.gz", b""
 
+    def landed_files(self):
+        own = OddDataset(seed=3)
+        folders = ["", "", "partner", "partner/", "archive/", "archive/logs/", "logs/"]
+        for number in range(40):
+            records = [*map(csv_line, own.batch(number)), *own.random.sample(MALFORMED_LINES, 2)]
+            records += [f'{number},"two\n\n1,a,b,c,d,e",DE,,,"{{\r\n""amount"": 1}}"']
+            own.random.shuffle(records)
+            content = own.pick(["\n", "\r\n"]).join([HEADER, *records]).encode()
+            content = own.pick([content] * 9 + [b"", HEADER.encode(), content + b"\xe9"])
+            yield -number, own.pick(folders) + own.pick(OBJECT_NAMES[10:]), own.time(), content
+
+    def ledger_documents(self):
+        whole = json.dumps([*OBJECT_NAMES, "a.csv", "a.csv", '"],\\', ""], indent=2)
+        accepted = [None, "[]", " [ ]\n", whole, '["a.csv", 1e5, null, ["b"], {"c": "d"}, "\\u00e9"]']
+        refused = ["", whole[:-1], whole[:40], '["e",]', '["f"] x', '["g"][]', '{"h": []}', "null"]
+        refused += ['["i", NaN]', '["j" "k"]', "['l']", '["m\n"]', "\ufeff[]", "[01]"]
+        return enumerate([*refused, *accepted, "[1]", whole])
+
     def query_history(self):
         for query_id in range(300):
             yield (

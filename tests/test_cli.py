@@ -1,5 +1,6 @@
 """The command line, from setting a warehouse up to tearing it down."""
 
+import gzip
 import json
 from datetime import datetime
 from uuid import uuid4
@@ -77,6 +78,16 @@ def test_files_of_another_layout(run, tmp_path):
     assert "6.5" in run("sql", 'SELECT SUM("UNIT PRICE") FROM prices')
 
 
+def test_a_feed_evolves_and_a_damaged_file_is_reported(run, tmp_path):
+    folder = tmp_path / "prices"
+    land(folder, "1.csv", "sku,price\n1,2.50\n")
+    land(folder, "2.csv", "colour,SKU\nred,1\n")
+    # This archive is cut off on purpose.
+    land(folder, "3.csv.gz", gzip.compress(b"sku,price\n2,4\n")[:-4])
+    assert "3.csv.gz" in run("feed", folder, "--table", "prices", "--evolve", status=1)
+    assert "[{1, 2.5, red}]" in run("sql", "SELECT collect_list(struct(*)) FROM prices")
+
+
 def test_merging_and_streaming_into_an_adopted_table(run, tmp_path):
     noon = datetime(2025, 1, 1, 12)
     data = tmp_path / "data"

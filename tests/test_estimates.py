@@ -11,7 +11,6 @@ import pytest
 from quayside.operators import feed_checks
 from quayside.operators.durations import DurationModel
 from quayside.queries import analytics, merges, operations, schemas
-from quayside.scratch import Scratch
 from quayside.session import local_frame
 from quayside.sources.dataset import SCHEMAS
 from tests.support import rules
@@ -95,15 +94,15 @@ def test_shares_of_a_small_feed_are_exact(spark, odd_dataset):
     assert {tuple(row[:2]): tuple(row[2:5]) for row in found} == expected
 
 
-def test_shares_of_a_large_feed_come_from_a_sample_unless_a_column_is_rare(spark):
+def test_shares_of_a_large_feed_cover_all_of_its_lines(spark):
     def line(n):
         return ",".join(["{}" if n <= 54_000 else "7", "2025-01-01" if n == 31_337 else "", ""])
 
     lines = [(1, "t", 1, "payload,rare,empty"), *((1, "t", n, line(n)) for n in range(2, 60_002))]
     feed = local_frame(spark, lines, SCHEMAS["feed_lines"])
-    shares = feed_checks.estimate_shares(feed, Scratch(spark), sample_lines=12_000)
+    shares = feed_checks.estimate_shares(feed)
     found = {row.column_name: tuple(row[2:]) for row in shares.collect()}
-    assert found["PAYLOAD"] == pytest.approx((0.9, 0, 0.1, "VARIANT"), abs=0.03)
+    assert found["PAYLOAD"] == (0.9, 0, 0.1, "VARIANT")
     assert found["RARE"] == (0, 1, 0, "DATE")
     assert found["EMPTY"] == (None, None, None, "OTHER")
 

@@ -1,16 +1,22 @@
 """The batch job on real files. The damaged and malformed ones are made up for the tests."""
 
 import gzip
+import json
+import random
+
+import pytest
 
 from quayside.files import Location
-from quayside.operators import audit
+from quayside.operators import attempts, audit, run_reports
+from quayside.plans import stage
 from quayside.plans.batch import rejected_lines_path
 from quayside.plans.load import load_files
 from quayside.scratch import Scratch
 from quayside.session import utc_now
-from quayside.sources import landing, run_logs
-from quayside.storage.logs import LOAD_TAG, RunLog, WorkLog
-from tests.support import samples
+from quayside.sources import landing, records, run_logs
+from quayside.storage.history import LOAD_TAG
+from quayside.storage.logs import RunLog
+from tests.support import rules, samples
 from tests.support.compare import assert_same_rows
 from tests.support.samples import land, named_rows, stored_names
 
@@ -43,7 +49,7 @@ def test_three_loads_in_turn(spark, warehouse, tmp_path):
     found = [counts()]
     assert warehouse.sql(first_event).first() == (45, 120.5)
     detected = ["INTEGER", "VARCHAR", "VARCHAR", "VARCHAR", "DATE", "VARIANT"]
-    assert list(first.column_types.values()) == detected
+    assert [column.type for column in RunLog(warehouse).attempts().first().columns] == detected
     assert "Validation of PARENT_EVENTS: passed" in Location(spark, first.report_path).read_text()
 
     load_files(warehouse, land(tmp_path, "updated.csv", samples.UPDATED_FILE))
@@ -67,7 +73,7 @@ def test_three_loads_in_turn(spark, warehouse, tmp_path):
             ("batch_3.csv", "success", 3, 3, 22),
         ],
     )
-    history = WorkLog(warehouse).history()
+    history = warehouse.work.history()
     assert history.where("query_text LIKE 'MERGE%' AND total_elapsed_time > 0").count() == 3
     assert audit.recent_cost(history, LOAD_TAG, utc_now()).first().query_count == history.count()
 
@@ -82,9 +88,10 @@ def test_each_bad_file_fails_alone(spark, warehouse, tmp_path):
     land(tmp_path, "ignored.txt", named_rows("6,ignored"))
     land(tmp_path, "folder/ignored.csv", named_rows("7,ignored"))
 
-    batch = load_files(warehouse, str(tmp_path), table="other_events", validate=False)
+    batch = load_files(warehouse, str(tmp_path), "other_events", validate=False, multiline=False)
 
-    assert stored_names(warehouse, "GERMANY_EVENTS") == ["1,b", "5,two\nlines"]
+    assert stored_names(warehouse, "OTHER_EVENTS_GERMANY_EVENTS") == ["1,b", "5,two\nlines"]
+    assert "GERMANY_EVENTS" not in warehouse.views.definitions()
     assert_same_rows(
         batch.results(spark).select("object_name", "error", "inserted", "updated", "total_rows"),
         [
@@ -105,21 +112,62 @@ def test_a_folder_without_files_loads_nothing(warehouse, tmp_path):
     assert warehouse.table_names() == []
 
 
-def test_lines_are_numbered_across_splits_and_scans(spark, settings, monkeypatch, tmp_path):
-    settings({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
-    monkeypatch.setattr(landing, "FILES_PER_SCAN", 2)
-    sizes = {"long.csv": 900, "short.csv": 3, "middle.csv": 200}
-    for name, size in sizes.items():
-        land(tmp_path, name, "\n".join(map(str, range(1, size + 1))))
-
-    lines = landing.read_feed(landing.LandingFolder(spark, str(tmp_path)), "feed", Scratch(spark))
-
-    expected = [(name, n, str(n)) for name, size in sizes.items() for n in range(1, size + 1)]
+def test_the_run_log_tells_each_file_s_own_story(warehouse, tmp_path):
+    land(tmp_path, "bad.csv", named_rows("one,wrong"))
+    land(tmp_path, "drifted.csv", f"{samples.HEADER}\n9,1,2,3.5,junk,junk\n")
+    land(tmp_path, "semicolons.csv", named_rows("1,a").replace(",", ";"))
+    batch = load_files(warehouse, str(tmp_path), validate=False)
+
+    documents = RunLog(warehouse).documents()
+    logs = {log["file"]: log for log in (json.loads(row.body) for row in documents.collect())}
+    assert "etl_result" not in logs["bad.csv"]
+    types = ["INTEGER", "INTEGER", "INTEGER", "FLOAT", "VARCHAR", "VARCHAR"]
+    assert list(logs["drifted.csv"]["etl_result"]["schema"].values()) == types
+    assert logs["semicolons.csv"]["etl_result"]["warning"] == attempts.ALL_REJECTED
+    health = run_reports.daily_health(run_logs.runs(run_logs.parse_logs(documents))).first()
+    assert health.run_seconds == pytest.approx(batch.duration_seconds, abs=1e-4)
+
+
+def test_hidden_archives_are_staged_and_empty_ones_reported(warehouse, tmp_path):
+    land(tmp_path, "_u.csv.gz", gzip.compress(named_rows("1,a").encode()))
+    land(tmp_path, "empty.csv.gz", b"")
+    assert stage.stage_archives(warehouse, str(tmp_path)) == 1
+    damaged = warehouse.read(stage.DAMAGED_FILES_TABLE)
+    assert_same_rows(damaged, [("empty.csv.gz", records.IS_EMPTY)])
+
+
+def records_of(text, multiline):
+    start = 0
+    while start < len(text):
+        end = rules.read_record(text, start)[1] if multiline else text.find("\n", start) + 1
+        record = text[start : end or None]
+        yield record[:-2] if record.endswith("\r\n") else record.removesuffix("\n")
+        start += len(record)
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+def test_records_are_whole_and_numbered_across_splits(spark, monkeypatch, tmp_path, multiline):
+    monkeypatch.setattr(records, "SPLIT_BYTES", 400)
+    monkeypatch.setattr(records, "PIECE_BYTES", 30)
+    draw, pieces = random.Random(1), ['"', '""', ',"', ",", "\n", "\r\n", "é", "text"]
+    texts = {f"{n}.csv": "".join(draw.choices(pieces, k=n)) for n in (3, 700, 900, 1500)}
+    texts["long.csv"] = 'a\n"' + "a line in a field\n" * 80 + '",b\n' + "c" * 900 + "\nd"
+    for name, text in texts.items():
+        land(tmp_path, name, text)
+
+    folder = landing.LandingFolder(spark, str(tmp_path), multiline=multiline)
+    lines = landing.read_files(folder, Scratch(spark)).lines
+
+    expected = [
+        (name, *numbered)
+        for name, text in texts.items()
+        for numbered in enumerate(records_of(text, multiline), 1)
+    ]
     assert_same_rows(lines.select("object_name", "line_no", "line"), expected)
 
 
-def test_plain_files_may_hold_line_breaks_on_request(spark, tmp_path):
-    land(tmp_path, "notes.csv", 'id,note\r\n1,"a\r\nb"\r\n2,c')
-    folder = landing.LandingFolder(spark, str(tmp_path), multiline=True)
-    lines = landing.read_feed(folder, "notes", Scratch(spark)).select("line_no", "line")
-    assert_same_rows(lines, [(1, "id,note"), (2, '1,"a\r\nb"'), (3, "2,c")])
+def test_plain_files_may_hold_line_breaks_by_default(spark, tmp_path):
+    land(tmp_path, "notes.csv", '\ufeffid,note\r\n1,"a\r\nb"\r\n2,c')
+    feed = landing.read_feed(landing.LandingFolder(spark, str(tmp_path)), "notes", Scratch(spark))
+    expected = [(1, "id,note"), (2, '1,"a\r\nb"'), (3, "2,c")]
+    assert_same_rows(feed.lines.select("line_no", "line"), expected)

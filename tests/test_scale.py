@@ -12,6 +12,9 @@ from quayside.operators import conflicts, duplicates, history, merge, scaling, s
 from quayside.queries.index import queries_in
 from quayside.scratch import Scratch
 from quayside.sources.dataset import read_table
+from quayside.sources.landing import UploadLog, queue_of
+from quayside.storage.layout import REWRITE_RARELY
+from quayside.storage.warehouse import Warehouse
 from tests.support.compare import assert_same_rows
 from tests.support.models import Model
 
@@ -90,6 +93,52 @@ def test_a_large_batch_splits_the_rows_without_a_key(spark, settings, plan_of):
     assert len(tasks) > 1
 
 
+@pytest.mark.parametrize("crowded_id", [-1, None], ids=["unmatched key", "null key"])
+def test_a_crowd_that_no_change_matches_stays_spread_out(spark, settings, crowded_id):
+    table, changes = table_and_changes(spark, 60_000, crowded_id or "NULL")
+    no_help = {"spark.sql.files.minPartitionNum": "8", "spark.sql.adaptive.enabled": "false"}
+    settings(AS_IF_LARGE | no_help)
+    found = changes.apply_to(table).withColumn("task", F.spark_partition_id()).collect()
+    tasks = Counter(row.task for row in found if row.id == crowded_id)
+    assert tasks.total() == 20_000
+    assert max(tasks.values()) <= 5000
+
+
+def test_only_the_batch_is_aggregated_by_sorting(spark, plan_of):
+    rows = spark.range(10).selectExpr("id", "'x' AS value", "id AS _load_id", "id AS _line_no")
+    plan = plan_of(merge.resolve(rows, rows, "id", newer_only=True), "simple")
+    sorting = [line for line in plan.splitlines() if "SortAggregate" in line]
+    assert sorting and not any("count(" in line for line in sorting)
+
+
+def test_reading_a_large_merged_table_does_not_shuffle_its_base(
+    spark, settings, monkeypatch, plan_of
+):
+    monkeypatch.setattr(scaling, "MAX_BROADCAST_ROWS", 10)
+    settings(AS_IF_LARGE)
+    warehouse = Warehouse.temporary(spark, policy=REWRITE_RARELY)
+    table = warehouse.table("things")
+    table.overwrite(table_and_changes(spark, 60_000, crowded_id=-1)[0])
+    sent = spark.range(100).selectExpr("id", "'new' AS value", "1 AS _load_id", "id AS _line_no")
+    for _ in range(2):
+        table.upsert(sent, "id")
+    assert (table.version().base.n_rows, table.version().hides_few_keys) == (40_034, False)
+
+    reopened = Warehouse(spark, warehouse.root, f"{warehouse.namespace}_reopened")
+    view = reopened.views.create("new", "value = 'new'", source="things", columns=None)
+    above_the_base, _, rest = plan_of(view, "simple").partition("FileScan")
+    assert "Exchange" not in above_the_base
+    assert "Bucketed: true" in rest.splitlines()[0]
+    assert (view.count(), reopened.read("things").count()) == (100, 60_034)
+
+
+def test_a_batch_reads_only_its_range_of_a_table_of_lines(spark, odd_dataset, plan_of):
+    landing = UploadLog.of_lines(lambda: read_table(spark, odd_dataset, "event_lines"))
+    queue = queue_of(landing.uploads().where("upload_id IN (7, 9)"), landing.order, Scratch(spark))
+    pushed = "GreaterThanOrEqual(upload_id,7), LessThanOrEqual(upload_id,9)"
+    assert pushed in plan_of(landing.read(queue))
+
+
 def test_running_totals_continue_across_ranges(spark, settings):
     settings(AS_IF_LARGE)
     rows = spark.range(1000).selectExpr("-id AS place", "IF(id < 300, NULL, id * 1000000000) AS n")

@@ -1,5 +1,6 @@
 """Stored tables: merging, publishing whole or not at all, and going back."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,11 +9,13 @@ import pytest
 from quayside import events
 from quayside.errors import SPARK_ERRORS, ConcurrentWriteError, MissingTableError, QuaysideError
 from quayside.operators import merge
+from quayside.plans.maintenance import maintain
 from quayside.queries.common import flat_events
 from quayside.scratch import Scratch
 from quayside.session import local_frame
 from quayside.sources.dataset import SCHEMAS
-from quayside.storage.table import REWRITE_RARELY, MergeResult, RewritePolicy
+from quayside.storage.layout import REWRITE_RARELY, RewritePolicy
+from quayside.storage.table import MergeResult
 from quayside.storage.warehouse import Warehouse
 from tests.support import rules
 from tests.support.compare import assert_same_rows
@@ -83,24 +86,66 @@ def test_replacing_keys_and_appending(spark, any_warehouse):
 
 
 def test_a_batch_with_too_many_keys_to_broadcast(spark, monkeypatch):
-    monkeypatch.setattr("quayside.storage.table.MAX_BROADCAST_ROWS", 1)
     monkeypatch.setattr("quayside.operators.scaling.MAX_BROADCAST_ROWS", 1)
     table = started_table(Warehouse.temporary(spark, policy=REWRITE_RARELY))
     rows = [(1, "pink", 1), (2, "teal", 2), (None, "gold", 3)]
     assert table.upsert(load(spark, 1, rows), "id") == MergeResult(1, 3, len(START) + 1)
     assert_same_rows(table.read(), [rows[0], *rows, *START[3:]])
 
+    base = table.version().base
+    assert base.n_buckets
+    for load_id, colour in [(3, "newer"), (2, "older"), (4, "newest")]:
+        table.upsert(load(spark, load_id, [(1, colour, 1), (2, colour, 2)]), "id", newer_only=True)
+    assert table.version().base == base
+    changed = [(1, "newest", 1), (1, "newest", 1), (2, "newest", 2), rows[2]]
+    assert_same_rows(table.read(), [*changed, *START[3:]])
+
+
+def test_a_small_batch_writes_only_itself_until_layers_are_folded(spark):
+    warehouse = Warehouse.temporary(spark, policy=replace(REWRITE_RARELY, max_layers=10))
+    table = warehouse.table("things")
+    table.overwrite(spark.range(5000).selectExpr("id", "md5(string(id)) AS colour", "0 AS size"))
+    written = []
+    for n in range(1, 12):
+        before = set(Path(warehouse.root.removeprefix("file:")).rglob("*.parquet"))
+        rows = local_frame(spark, [(0, "changed", n), (n, "changed", n)], COLUMNS).coalesce(1)
+        table.append(rows, replacing=rows.select("id"))
+        new = set(Path(warehouse.root.removeprefix("file:")).rglob("*.parquet")) - before
+        written.append(sum(file.stat().st_size for file in new))
+    assert written[9] == pytest.approx(written[0], rel=0.02)
+    assert len(table.version().layers) == 1
+    expected = [(0, 11), *((n, n) for n in range(1, 12))]
+    assert_same_rows(warehouse.read("things").where("id < 12").select("id", "size"), expected)
+
+
+def test_maintenance_frees_only_its_own_folders_and_keeps_the_newest_rows(spark):
+    warehouse = Warehouse.temporary(spark, policy=REWRITE_RARELY)
+    table = started_table(warehouse)
+    for load_id, colour in enumerate(["pink", "teal"]):
+        table.upsert(load(spark, load_id, [(2, colour, 2)]), "id")
+    newest_layer = sorted(folder.path for folder in table.version().layers[-1].folders)
+
+    other_process = Warehouse(spark, warehouse.root, f"{warehouse.namespace}_2", REWRITE_RARELY)
+    assert maintain(other_process, "things", keep_versions=2) == newest_layer
+    assert maintain(warehouse, "things", keep_versions=2) == []
+    assert not any(Path(path.removeprefix("file:")).exists() for path in newest_layer)
+    assert_same_rows(warehouse.read("things"), [*START[:2], (2, "teal", 2), *START[3:]])
+    table.rollback()
+    assert_same_rows(warehouse.read("things").where("id = 2"), [(2, "pink", 2)])
+    with pytest.raises(MissingTableError):
+        table.rollback()
+
 
 def test_a_large_table_keeps_its_base_until_it_is_compacted(spark):
     table = started_table(Warehouse.temporary(spark, policy=REWRITE_RARELY))
     base = table.version().base
     table.upsert(load(spark, 1, [(2, "pink", 2)]), "id")
     assert table.version().base == base
-    assert spark.read.parquet(table.version().recent.path).count() == 1
+    assert spark.read.parquet(table.version().layers[0].rows.path).count() == 1
 
-    former = sorted(folder.path for folder in table.version().folders.values())
+    former = sorted(folder.path for folder in table.version().folders)
     table.compact()
-    assert table.version().recent is None
+    assert not any(layer.hidden for layer in table.version().layers)
     assert_same_rows(table.read(), [*START[:2], (2, "pink", 2), *START[3:]])
     assert table.unused_folders(keep_versions=1) == former
     assert table.unused_folders(keep_versions=2) == []
@@ -108,15 +153,16 @@ def test_a_large_table_keeps_its_base_until_it_is_compacted(spark):
 
 def test_a_large_table_is_rewritten_for_a_large_batch_or_another_key(spark):
     table = started_table(Warehouse.temporary(spark, policy=RewritePolicy(0, above_share=0.001)))
-    table.upsert(load(spark, 1, [(3, "new", 30)]), "id")
-    assert table.version().folders.keys() == {"base", "recent"}
-    table.upsert(load(spark, 2, [(2, "pink", 20), (4, "gold", 40)]), "id")
-    assert table.version().folders.keys() == {"base"}
-
-    table.upsert(load(spark, 3, [(2, "teal", 20)]), "id")
-    assert table.version().folders.keys() == {"base", "recent", "hidden"}
-    table.upsert(load(spark, 4, [(99, "teal", 21)]), "colour", keep=["id"])
-    assert table.version().folders.keys() == {"base"}
+
+    def rewrites(load_id, rows, key="id"):
+        base = table.version().base
+        table.upsert(load(spark, load_id, rows), key, keep=["id"])
+        return table.version().base != base
+
+    assert not rewrites(1, [(3, "new", 30)])
+    assert rewrites(2, [(2, "pink", 20), (4, "gold", 40)])
+    assert not rewrites(3, [(2, "teal", 20)])
+    assert rewrites(4, [(99, "teal", 21)], key="colour")
     changed = table.read().where("id BETWEEN 2 AND 99")
     assert_same_rows(changed, [(2, "teal", 21), (3, "new", 30), (4, "gold", 40)])
 

@@ -6,7 +6,6 @@ import pytest
 
 from quayside.plans import validation
 from quayside.queries import merges, quality
-from quayside.storage.logs import WorkLog
 from tests.support import rules, samples
 from tests.support.models import Model
 from tests.support.models.base import view_sizes
@@ -43,7 +42,8 @@ def test_the_report_names_the_checks_that_failed(warehouse):
 
 
 def test_work_is_tagged_and_a_failed_step_is_recorded(spark, warehouse):
-    with pytest.raises(ZeroDivisionError), WorkLog(warehouse, "nightly") as work:
+    work = warehouse.work
+    with pytest.raises(ZeroDivisionError), work.tagged("nightly"):
         with work.statement("SELECT 1 / 0"):
             assert "nightly" in spark.sparkContext.getJobTags()
             raise ZeroDivisionError
@@ -56,6 +56,21 @@ def test_work_is_tagged_and_a_failed_step_is_recorded(spark, warehouse):
 def test_a_tagged_load_records_each_step_in_order(spark, sample_dataset):
     history = merges.tag_and_record_work(spark, sample_dataset).orderBy("start_time").collect()
     steps = [row.query_text.split()[0] for row in history]
-    assert steps == ["INSERT", "MERGE", "CREATE", "DROP", "SELECT"]
-    assert len({row.query_id for row in history}) == 5
+    assert steps == ["CREATE", "MERGE", "DROP", "CREATE", "CREATE", "SELECT"]
+    assert "country = 'DE'" in history[3].query_text
+    assert len({row.query_id for row in history}) == 6
     assert all(row.query_tag == "event_etl" and row.total_elapsed_time > 0 for row in history)
+
+
+def test_the_history_answers_both_audit_questions_in_sql(warehouse):
+    samples.fill_event_table(warehouse, samples.rows_in(samples.FIRST_FILE))
+    warehouse.views.create("german", "country = 'DE'")
+    latest = warehouse.sql("""
+        SELECT query_text, total_elapsed_time / 1000 AS seconds FROM QUERY_HISTORY
+        WHERE query_tag = 'event_etl' ORDER BY start_time DESC LIMIT 10""")
+    assert [row.query_text.split()[3] for row in latest.collect()] == ["VIEW", "TABLE"]
+    cost = warehouse.sql("""
+        WITH week AS (
+            SELECT * FROM query_history WHERE start_time > DATEADD('day', -7, CURRENT_TIMESTAMP()))
+        SELECT query_tag, COUNT(*) FROM week GROUP BY query_tag""")
+    assert cost.collect() == [("event_etl", 2)]

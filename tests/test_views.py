@@ -4,7 +4,8 @@ from datetime import date, datetime
 
 import pytest
 
-from quayside.errors import InvalidViewError, QuaysideError
+from quayside.errors import SPARK_ERRORS, InvalidViewError, QuaysideError
+from quayside.events import Member
 from quayside.plans import view_tool
 from quayside.plans.default_views import ROLLING_SIGNUPS, deploy_rolling_signups
 from quayside.session import local_frame
@@ -44,6 +45,8 @@ PASSING_IDS = {
     "event_metadata:amount = 'n/a'": [3],
     "event_metadata:amount > event_metadata:app.build": [1, 2],
     "event_metadata:amount > id": [1, 2],
+    "event_metadata:amount <> id": [1, 2],
+    "event_date < event_metadata:on": [3],
     "coalesce(event_metadata:amount, 0) < 1": [3, 4, 5],
     "CAST(event_metadata:amount AS FLOAT) > 100": [2],
     "CAST(event_metadata:user_id AS INT) = 3000000001": [4],
@@ -135,6 +138,67 @@ def test_ad_hoc_sql_reads_paths_in_any_clause(shared):
     assert_same_rows(shared.sql(query), [("DE", 200.5, 20)])
 
 
+@pytest.fixture(scope="module")
+def numbers(spark):
+    documents = [
+        {"amount": 99.99, "user_id": 2**53, "note": "b"},
+        {"amount": 250, "user_id": 2**53 + 1, "note": 10},
+        {"amount": 1000, "user_id": "n/a", "note": 9},
+        {"user_id": 4},
+    ]
+    warehouse = Warehouse.temporary(spark)
+    rows = [samples.event(n, "DE", "purchase", "", one) for n, one in enumerate(documents, 1)]
+    samples.fill_event_table(warehouse, rows)
+    return warehouse
+
+
+@pytest.mark.parametrize(
+    ("query", "expected"),
+    [
+        ("SELECT MIN(m:amount), MAX(m:amount) FROM t", [(99.99, 1000)]),
+        ("SELECT GREATEST(300, m:amount) FROM t WHERE id = 3", [(1000,)]),
+        ("SELECT id FROM t ORDER BY m:amount DESC", [(3,), (2,), (1,), (4,)]),
+        ("SELECT id FROM t ORDER BY country, m:note", [(4,), (3,), (2,), (1,)]),
+        ("SELECT id FROM t ORDER BY m:user_id DESC LIMIT 3", [(3,), (2,), (1,)]),
+        ("SELECT m:note FROM t GROUP BY m:note ORDER BY m:note LIMIT 2", [(None,), ("9",)]),
+        ("SELECT id, m:amount FROM t ORDER BY 2 DESC LIMIT 1", [(3, 1000)]),
+        ("SELECT m:amount AS a FROM t ORDER BY a DESC LIMIT 1", [(1000,)]),
+        ("SELECT COUNT(*) FROM (SELECT m:amount AS a FROM t) WHERE a > 100", [(2,)]),
+        ("SELECT MAX(amount) FROM (SELECT id, m:amount FROM t)", [(1000,)]),
+        ("SELECT id FROM t WHERE m:user_id = 9007199254740993", [(2,)]),
+        ("SELECT id FROM t WHERE m:user_id IN (7, 9007199254740993)", [(2,)]),
+        ("SELECT id FROM t WHERE m:user_id = id", [(4,)]),
+    ],
+)
+def test_uncast_paths_compare_as_numbers(numbers, query, expected):
+    query = query.replace("m:", "event_metadata:").replace("FROM t", "FROM PARENT_EVENTS")
+    assert numbers.sql(query).collect() == expected
+
+
+def test_the_largest_of_mixed_values_needs_a_cast(numbers):
+    with pytest.raises(SPARK_ERRORS, match="add a ::TYPE"):
+        numbers.sql("SELECT MAX(event_metadata:note) FROM PARENT_EVENTS").collect()
+
+
+def test_a_path_names_its_result_column(numbers):
+    query = "SELECT event_metadata:user_id::INT, event_metadata:a.b FROM PARENT_EVENTS"
+    assert numbers.sql(query).columns == ["user_id", "b"]
+
+
+def test_chosen_members_are_flattened_in_any_session(spark, shared):
+    members = [Member("build", "app.build", "integer"), Member("tag", "tags[0]", "VARCHAR")]
+    view_tool.create_view(shared, "chosen", "id < 4", members=members)
+    elsewhere = Warehouse(spark, shared.root, f"{shared.namespace}_elsewhere")
+    expected = [(9, None), (20, "a"), (None, None)]
+    assert_same_rows(elsewhere.read("chosen").select("build", "tag"), expected)
+
+
+@pytest.mark.parametrize("member", [("id", "a", "DATE"), ("a", "a..b", "DATE"), ("a", "a", "BLOB")])
+def test_a_bad_member_is_refused(shared, member):
+    with pytest.raises(InvalidViewError):
+        view_tool.create_view(shared, "refused", "true", members=[Member(*member)])
+
+
 @pytest.mark.parametrize(
     "statement",
     [

@@ -2,7 +2,7 @@
 
 import pytest
 
-from quayside.errors import SPARK_ERRORS, QuaysideError
+from quayside.errors import QuaysideError
 from quayside.plans.installation import tear_down
 from quayside.plans.watcher import Watcher, poll_folder
 from quayside.sources.landing import LandingFolder
@@ -56,13 +56,35 @@ def test_a_failed_file_is_retried_and_a_loaded_one_is_not(warehouse, tmp_path):
     )
 
 
+def test_a_file_that_cannot_be_read_blocks_no_other(warehouse, tmp_path, monkeypatch):
+    read = LandingFolder.read
+
+    def read_after_changes(folder, queue):
+        (tmp_path / "moved.csv").rename(tmp_path / "moved.tmp")
+        land(tmp_path, "growing.csv", named_rows("3,growing", "4,grown"))
+        return read(folder, queue)
+
+    for number, name in enumerate(["good", "moved", "growing"], 1):
+        land(tmp_path, f"{name}.csv", named_rows(f"{number},{name}"))
+    watcher = watcher_of(warehouse, tmp_path)
+    with monkeypatch.context() as patch:
+        patch.setattr(LandingFolder, "read", read_after_changes)
+        watcher.poll()
+    assert (stored_names(warehouse), listed(warehouse)) == (["1,good"], ["good.csv"])
+    assert RunLog(warehouse).attempts().where("error LIKE 'the file cannot be read%'").count() == 2
+
+    (tmp_path / "moved.tmp").rename(tmp_path / "moved.csv")
+    watcher.poll()
+    assert stored_names(warehouse) == ["1,good", "2,moved", "3,growing", "4,grown"]
+
+
 def test_polls_with_only_failing_files_change_no_rows(warehouse, tmp_path):
     land(tmp_path, "bad.csv", named_rows("one,wrong"))
     watcher = watcher_of(warehouse, tmp_path)
     watcher.run(interval_seconds=0, polls=2)
     assert (watcher.table.version().base.n_bytes, listed(warehouse)) == (0, [])
     attempts = RunLog(warehouse).attempts().select("poll_no", "status", "inserted", "total_rows")
-    assert_same_rows(attempts, [(1, "error", 0, 0), (2, "error", 0, 0)])
+    assert_same_rows(attempts, [(1, "error", None, None), (2, "error", None, None)])
 
 
 @pytest.mark.parametrize(
@@ -88,10 +110,11 @@ def test_a_crash_loses_and_doubles_nothing(spark, warehouse, tmp_path, monkeypat
 
 def test_only_csv_files_directly_under_the_prefix_load_and_teardown_keeps_them(warehouse, tmp_path):
     names = ["in/a.csv", "in/b.CSV", "in/c.csv.tmp", "in/_d.csv", "in/sub/e.csv", "f.csv"]
+    names += ["in/.g.csv", "in/h_10:00 [1].csv"]
     for number, name in enumerate(names):
         land(tmp_path, name, named_rows(f"{number},{name}"))
-    assert poll_folder(warehouse, str(tmp_path), prefix="in/").files_tried == 1
-    assert stored_names(warehouse) == ["0,in/a.csv"]
+    assert poll_folder(warehouse, str(tmp_path), prefix="in/").files_tried == 4
+    assert stored_names(warehouse) == [f"{number},{names[number]}" for number in (0, 3, 6, 7)]
 
     tear_down(warehouse)
     tear_down(warehouse)
@@ -116,7 +139,7 @@ def test_the_standing_watcher_outlives_a_broken_poll(warehouse, tmp_path, monkey
 def test_a_json_ledger_is_imported_unless_it_is_cut_off(warehouse, tmp_path):
     ledger = Ledger(warehouse)
     ledger.import_json(land(tmp_path, "whole.json", '[\n "a.csv",\n "b\\u00fc.csv", "a.csv"\n]'))
-    with pytest.raises(SPARK_ERRORS):
+    with pytest.raises(QuaysideError, match="cut off"):
         ledger.import_json(land(tmp_path, "cut.json", '["c.csv", "d.c'))
     assert listed(warehouse) == ["a.csv", "bü.csv"]
     ledger.clear()

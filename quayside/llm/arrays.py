@@ -9,8 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 # What a row counts for besides its text, so that a chunk of empty texts is bounded too.
 ROW_BYTES = 128
@@ -22,6 +23,14 @@ _ODD = 0x9E3779B97F4A7C15
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have Spark pass Python a chunk at a time, not 64 MB, unless the session has its own limit."""
+    settings, name = rows.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if settings.get(name, None) is None:
+        settings.set(name, CHUNK_BYTES)
+    return rows
+
+
 def chunked(
     batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.arrays import chunked, utf8
+from quayside.llm.arrays import chunked, in_small_batches, utf8
 from quayside.llm.expressions import whole_text
 from quayside.llm.vocabulary import Vocabulary
 
@@ -40,7 +40,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": encoder.encode(chunk["text"])})
 
     rows = docs.select(docs["doc_id"].cast("long"), whole_text())
-    return rows.mapInArrow(task, "doc_id bigint, ids array<int>")
+    return in_small_batches(rows).mapInArrow(task, "doc_id bigint, ids array<int>")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -59,7 +59,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         joined = pc.binary_join(pa.ListArray.from_arrays(np.insert(ends, 0, 0), tokens), b"")
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
-    return encoded.withColumn("text", F.arrow_udf(spell, "string")("ids"))
+    return in_small_batches(encoded).withColumn("text", F.arrow_udf(spell, "string")("ids"))
 
 
 class Encoder:

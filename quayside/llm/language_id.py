@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.arrays import chunked
+from quayside.llm.arrays import chunked, in_small_batches
 from quayside.llm.expressions import find_all, whole_text
 from quayside.llm.subword_classifier import Classifier, Descent, fit
 
@@ -86,7 +86,7 @@ def identify(docs: DataFrame, classifier: Classifier | None) -> DataFrame:
         return rows.selectExpr(
             "doc_id", f"'{UNDETERMINED}' AS lang_pred", "0D AS score", "true AS rejected"
         )
-    return rows.mapInArrow(task, PREDICTIONS)
+    return in_small_batches(rows).mapInArrow(task, PREDICTIONS)
 
 
 def _sample(docs: DataFrame, max_passages: int) -> list[tuple[str, int, str]]:

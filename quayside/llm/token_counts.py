@@ -15,7 +15,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.arrays import bounds_of, character_starts, chunked, is_first, owners, ranges, utf8
+from quayside.llm.arrays import (
+    bounds_of,
+    character_starts,
+    chunked,
+    in_small_batches,
+    is_first,
+    owners,
+    ranges,
+    utf8,
+)
 from quayside.llm.bpe import Encoder
 from quayside.llm.expressions import find_all, whole_text
 from quayside.llm.vocabulary import Vocabulary
@@ -83,7 +92,8 @@ def _attribute(
     lengths = F.transform(sections, lambda section: F.length(section)).alias("lengths")
     rows = docs.select(docs["doc_id"].cast("long"), text.alias("text"), lengths)
     kind = "double" if rule == "proportional" else "long"
-    return rows.mapInArrow(task, COUNTS).withColumn("n_tokens", F.col("n_tokens").cast(kind))
+    counts = in_small_batches(rows).mapInArrow(task, COUNTS)
+    return counts.withColumn("n_tokens", F.col("n_tokens").cast(kind))
 
 
 def _count_chunk(

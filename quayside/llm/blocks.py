@@ -9,6 +9,7 @@ them. A chunk sends each distinct key once, so even the commonest key does not l
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import groupby
 from operator import attrgetter
@@ -40,6 +41,12 @@ _PARQUET_OPTIONS = {
     "parquet.page.size.row.check.max": "16",
 }
 
+# Shuffle files go as soon as their job has stored its result, and Python gets few blocks at once.
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+}
+
 Columns = Sequence[np.ndarray]
 
 
@@ -141,16 +148,24 @@ def map_blocks(blocks: DataFrame, change: Callable[[Block], Iterable[Block]]) ->
     return blocks.mapInArrow(task, SCHEMA)
 
 
-def store(blocks: DataFrame, path: str) -> DataFrame:
-    """Write the blocks and read them back. Spark frees the shuffles behind them at once."""
-    spark, setting = blocks.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    former = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
+@contextmanager
+def frugal(spark: SparkSession) -> Iterator[None]:
+    """Run the jobs of a ``with`` block under the ``_FRUGAL_SETTINGS``."""
+    former = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
+    for name, value in _FRUGAL_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
-        blocks.write.options(**_PARQUET_OPTIONS).parquet(path)
+        yield
     finally:
-        spark.conf.set(setting, former)
-    return spark.read.schema(SCHEMA).parquet(path)
+        for name, value in former.items():
+            spark.conf.set(name, value)
+
+
+def store(blocks: DataFrame, path: str) -> DataFrame:
+    """Write the blocks and read them back."""
+    with frugal(blocks.sparkSession):
+        blocks.write.options(**_PARQUET_OPTIONS).parquet(path)
+    return blocks.sparkSession.read.schema(SCHEMA).parquet(path)
 
 
 def count_shards(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> int:

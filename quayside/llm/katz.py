@@ -14,11 +14,13 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.files import Location
 from quayside.llm import blocks
@@ -30,6 +32,9 @@ from quayside.scratch import Scratch
 # Counts above this are reliable and are not discounted.
 MAX_DISCOUNTED = 5
 
+# Texts meet their counts in this many jobs, so that only a part of them is in a shuffle at once.
+N_WAVES = 3
+
 SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, unigram_score double, score double"
 
 _START, _END = mix(np.array([1, 2], np.uint64))
@@ -123,9 +128,8 @@ def score(docs: DataFrame, model: KatzModel) -> DataFrame:
     log10 probability under add-one smoothed unigrams. A null or empty text is one end token.
     Null ids and repeated rows are passed on, and an empty table gives an empty result.
     """
-    spark, scratch = docs.sparkSession, Scratch(docs.sparkSession)
-    rows = docs.select(docs["doc_id"].cast("long"), whole_text())
-    chunks = blocks.store(blocks.document_chunks(rows), scratch.new_path())
+    spark, orders = docs.sparkSession, range(1, model.order + 1)
+    rows, results = docs.select(docs["doc_id"].cast("long"), whole_text()), Scratch(spark)
 
     def fetch(table: Table, keys: Callable[[_Tokens, int], np.ndarray], n: int) -> DataFrame:
         def keys_of(chunk: Block) -> np.ndarray:
@@ -133,12 +137,16 @@ def score(docs: DataFrame, model: KatzModel) -> DataFrame:
 
         return blocks.store(blocks.look_up(chunks, keys_of, table), scratch.new_path())
 
-    orders = range(1, model.order + 1)
-    counts = [fetch(model.counts(spark, n), _Tokens.ngrams, n) for n in reversed(orders)][::-1]
-    contexts = [fetch(model.contexts(spark, n), _Tokens.contexts, n) for n in orders[1:]]
-    return blocks.with_replies(
-        chunks, counts + contexts, lambda *parts: [_score_chunk(model, *parts)], SCORES
-    )
+    def scored(wave: int) -> DataFrame:
+        is_due = F.pmod(F.xxhash64("origin"), F.lit(N_WAVES)) == wave
+        due, *replies = (one.where(is_due) for one in [chunks, *counts, *contexts])
+        return results.store(blocks.with_replies(due, replies, partial(_scores, model), SCORES))
+
+    with Scratch(spark) as scratch, blocks.frugal(spark):
+        chunks = blocks.store(blocks.document_chunks(rows), scratch.new_path())
+        counts = [fetch(model.counts(spark, n), _Tokens.ngrams, n) for n in reversed(orders)][::-1]
+        contexts = [fetch(model.contexts(spark, n), _Tokens.contexts, n) for n in orders[1:]]
+        return reduce(DataFrame.union, map(scored, range(N_WAVES)))
 
 
 class _Tokens:
@@ -164,7 +172,11 @@ class _Tokens:
 
 
 def _count_ngrams(texts: DataFrame, n: int, n_shards: int) -> DataFrame:
-    """Blocks of (n-gram, context, count)."""
+    """Blocks of (context, n-gram, count) in the order of the contexts, which then pack well."""
+
+    def by_context(keys: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> blocks.Columns:
+        order = np.argsort(contexts)
+        return contexts[order], keys[order], counts[order]
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunked(batches, blocks.CHUNK_BYTES):
@@ -173,7 +185,7 @@ def _count_ngrams(texts: DataFrame, n: int, n_shards: int) -> DataFrame:
             counted = blocks.totals(tokens.ngrams(n), tokens.contexts(n), ones)
             yield from blocks.to_batches(blocks.by_key(0, counted, n_shards))
 
-    return blocks.add_up(texts.mapInArrow(task, blocks.SCHEMA), n_shards)
+    return blocks.add_up(texts.mapInArrow(task, blocks.SCHEMA), n_shards, by_context)
 
 
 def _counts_of_counts(ngrams: DataFrame) -> tuple[dict[int, int], int]:
@@ -186,8 +198,8 @@ def _counts_of_counts(ngrams: DataFrame) -> tuple[dict[int, int], int]:
             sums = blocks.totals(capped, np.ones_like(counts), counts)
             yield pa.record_batch(sums, ["count", "n_ngrams", "n_tokens"])
 
-    partial = ngrams.mapInArrow(task, "count bigint, n_ngrams bigint, n_tokens bigint")
-    rows = partial.groupBy("count").sum("n_ngrams", "n_tokens").collect()
+    of_shards = ngrams.mapInArrow(task, "count bigint, n_ngrams bigint, n_tokens bigint")
+    rows = of_shards.groupBy("count").sum("n_ngrams", "n_tokens").collect()
     return {count: n_ngrams for count, n_ngrams, _ in rows}, sum(row[2] for row in rows)
 
 
@@ -208,7 +220,7 @@ def _discounted(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Level:
-    """The stored (n-gram, context, count) blocks of one order, and the tables made from them."""
+    """The stored (context, n-gram, count) blocks of one order, and the tables made from them."""
 
     ngrams: DataFrame
     n_shards: int
@@ -217,21 +229,20 @@ class _Level:
 
     def counts(self) -> DataFrame:
         def without_contexts(block: Block) -> Iterator[Block]:
-            keys, _, counts = unpack(block.data)
-            yield block._replace(data=pack(keys, counts))
+            yield _table_block(block, *unpack(block.data)[1:])
 
         return blocks.map_blocks(self.ngrams, without_contexts)
 
     def contexts(self, shorter: Table) -> DataFrame:
-        """Each context's weight: the mass it frees, over what its unseen words have after less."""
+        """Each context's weight: the mass it frees, over its unseen words' mass one order lower."""
         discounts, n_shards = self.discounts, self.n_shards
 
         def suffixes(block: Block) -> np.ndarray:
-            keys, contexts, _ = unpack(block.data)
+            contexts, keys, _ = unpack(block.data)
             return distinct(keys - mix(contexts))
 
         def sums(block: Block, reply: blocks.Columns) -> Iterator[pa.RecordBatch]:
-            keys, contexts, counts = unpack(block.data)
+            contexts, keys, counts = unpack(block.data)
             covered = reply[1][_ranks(keys - mix(contexts))]
             own = blocks.totals(contexts, counts, counts - _discounted(counts, discounts), covered)
             return blocks.to_batches(blocks.by_key(block.origin, own, n_shards))
@@ -243,15 +254,15 @@ class _Level:
             return contexts, total, np.log10(left / np.maximum(1 - covered, np.finfo(float).eps))
 
         replies = blocks.look_up(self.ngrams, suffixes, shorter)
-        partial = blocks.with_replies(self.ngrams, [replies], sums, blocks.SCHEMA)
-        return blocks.add_up(partial, n_shards, weights)
+        of_shards = blocks.with_replies(self.ngrams, [replies], sums, blocks.SCHEMA)
+        return blocks.add_up(of_shards, n_shards, weights)
 
     def unigram_probabilities(self, total: int) -> Table:
         discounts = self.discounts
 
         def divide(block: Block) -> Iterator[Block]:
-            keys, _, counts = unpack(block.data)
-            yield block._replace(data=pack(keys, counts, _discounted(counts, discounts) / total))
+            _, keys, counts = unpack(block.data)
+            yield _table_block(block, keys, counts, _discounted(counts, discounts) / total)
 
         return Table(blocks.map_blocks(self.ngrams, divide), self.n_shards, ["i8", "f8"])
 
@@ -260,22 +271,26 @@ class _Level:
         discounts = self.discounts
 
         def divide(block: Block, reply: blocks.Columns) -> Iterator[pa.RecordBatch]:
-            keys, own, counts = unpack(block.data)
+            own, keys, counts = unpack(block.data)
             probabilities = _discounted(counts, discounts) / reply[0][_ranks(own)]
-            return blocks.to_batches([block._replace(data=pack(keys, counts, probabilities))])
+            return blocks.to_batches([_table_block(block, keys, counts, probabilities)])
 
         table = Table(contexts, self.n_shards, ["i8", "f8"])
-        replies = blocks.look_up(self.ngrams, lambda one: distinct(unpack(one.data)[1]), table)
+        replies = blocks.look_up(self.ngrams, lambda one: distinct(unpack(one.data)[0]), table)
         divided = blocks.with_replies(self.ngrams, [replies], divide, blocks.SCHEMA)
         return Table(blocks.store(divided, self.scratch.new_path()), self.n_shards, ["i8", "f8"])
 
 
+def _table_block(block: Block, *columns: np.ndarray) -> Block:
+    return block._replace(data=pack(*blocks.totals(*columns)))
+
+
 def _ranks(keys: np.ndarray) -> np.ndarray:
     """The place of each key among the sorted distinct ones, which is the order of a reply."""
     return np.unique(keys, return_inverse=True)[1]
 
 
-def _score_chunk(model: KatzModel, chunk: Block, *replies: blocks.Columns) -> pa.RecordBatch:
+def _scores(model: KatzModel, chunk: Block, *replies: blocks.Columns) -> Iterator[pa.RecordBatch]:
     docs = blocks.documents_in(chunk)
     tokens = _Tokens(docs["text"])
     orders = range(1, model.order + 1)
@@ -297,7 +312,7 @@ def _score_chunk(model: KatzModel, chunk: Block, *replies: blocks.Columns) -> pa
 
     add_one = np.log10((counts[1] + 1) / (model.n_tokens + model.n_distinct + 1))
     firsts = tokens.bounds[:-1]
-    return pa.record_batch(
+    yield pa.record_batch(
         {
             "doc_id": docs["doc_id"],
             "n_tokens": np.diff(tokens.bounds),

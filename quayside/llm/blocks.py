@@ -4,6 +4,9 @@ A shuffled Spark row costs some thirty bytes, five times the word that it stands
 row is a *block*: compressed columns of all the keys that one chunk of documents, its ``origin``,
 has in one range of hashes, its ``shard``. Spark shuffles and groups the blocks, and numpy merges
 them. A chunk sends each distinct key once, so even the commonest key does not load its shard.
+
+With very many shards, each would get only a crumb of each chunk. Blocks then travel in several
+hops, to ever finer ranges, and are merged on the way. So their size does not fall with the scale.
 """
 
 from __future__ import annotations
@@ -11,7 +14,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import groupby
+from functools import partial
+from itertools import groupby, pairwise
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -21,7 +25,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.arrays import chunked, is_first
+from quayside.llm.arrays import chunked, in_small_batches, is_first, mix
 
 SCHEMA = "origin bigint, shard int, data binary"
 
@@ -29,6 +33,12 @@ SCHEMA = "origin bigint, shard int, data binary"
 CHUNK_BYTES = 8 << 20
 SHARD_BYTES = 16 << 20
 
+# Data is cut into at most this many ranges in one hop.
+MAX_FAN_OUT = 256
+
+# Beyond this many shards, a task works on several in turn.
+MAX_TASKS = 200_000
+
 # Received blocks are added up whenever this many keys are waiting.
 MAX_PENDING_KEYS = 2_000_000
 
@@ -41,12 +51,6 @@ _PARQUET_OPTIONS = {
     "parquet.page.size.row.check.max": "16",
 }
 
-# Shuffle files go as soon as their job has stored its result, and Python gets few blocks at once.
-_FRUGAL_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
-}
-
 Columns = Sequence[np.ndarray]
 
 
@@ -115,16 +119,13 @@ def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)).astype(np.int32)
 
 
-def dealt(origin: int, shards: np.ndarray, columns: Columns) -> Iterator[Block]:
-    """One block for each shard. The rows are in the order of their shards."""
-    bounds = [*np.flatnonzero(is_first(shards)), len(shards)]
-    for start, end in zip(bounds, bounds[1:]):
-        yield Block(origin, int(shards[start]), pack(*(column[start:end] for column in columns)))
+def first_key_of(shards: np.ndarray, n_shards: int) -> np.ndarray:
+    return ((shards.astype(np.uint64) << 32) + (n_shards - 1)) // n_shards << 32
 
 
 def by_key(origin: int, columns: Columns, n_shards: int) -> Iterator[Block]:
-    """Deal rows by their first column, which holds sorted hashes."""
-    return dealt(origin, shard_of(columns[0], n_shards), columns)
+    """Send rows on their first hop to the shards of their first column, which has sorted hashes."""
+    return _by_range(_hops(n_shards)[0], origin, columns)
 
 
 def to_batches(blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
@@ -149,21 +150,20 @@ def map_blocks(blocks: DataFrame, change: Callable[[Block], Iterable[Block]]) ->
 
 
 @contextmanager
-def frugal(spark: SparkSession) -> Iterator[None]:
-    """Run the jobs of a ``with`` block under the ``_FRUGAL_SETTINGS``."""
-    former = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
-    for name, value in _FRUGAL_SETTINGS.items():
-        spark.conf.set(name, value)
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark remove the shuffle files of each job in a ``with`` block as soon as it ends."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    former = spark.conf.get(name)
+    spark.conf.set(name, "true")
     try:
         yield
     finally:
-        for name, value in former.items():
-            spark.conf.set(name, value)
+        spark.conf.set(name, former)
 
 
 def store(blocks: DataFrame, path: str) -> DataFrame:
     """Write the blocks and read them back."""
-    with frugal(blocks.sparkSession):
+    with freeing_shuffles(blocks.sparkSession):
         blocks.write.options(**_PARQUET_OPTIONS).parquet(path)
     return blocks.sparkSession.read.schema(SCHEMA).parquet(path)
 
@@ -184,7 +184,7 @@ def document_chunks(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFram
                 stream.write(rows)
             yield Block(chunk["origin"][0].as_py(), 0, sink.getvalue().to_pybytes())
 
-    numbered = docs.withColumn("origin", F.monotonically_increasing_id())
+    numbered = in_small_batches(docs).withColumn("origin", F.monotonically_increasing_id())
     return numbered.mapInArrow(lambda batches: to_batches(task(batches)), SCHEMA)
 
 
@@ -192,23 +192,10 @@ def documents_in(chunk: Block) -> pa.RecordBatch:
     return pa.ipc.open_stream(chunk.data).read_next_batch()
 
 
-def each_shard(
-    blocks: DataFrame, n_shards: int, work: Callable[[int, Iterator[Block]], Iterable[Block]]
-) -> DataFrame:
-    """Give the blocks of each shard to ``work``, one by one and in the order of their origins."""
-
-    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, own in groupby(from_batches(batches), attrgetter("shard")):
-            yield from to_batches(work(shard, own))
-
-    grouped = blocks.repartitionById(n_shards, "shard").sortWithinPartitions("shard", "origin")
-    return grouped.mapInArrow(task, SCHEMA)
-
-
 def add_up(
     blocks: DataFrame, n_shards: int, finish: Callable[..., Columns] = lambda *columns: columns
 ) -> DataFrame:
-    """One block per shard, with what ``finish`` makes of the :func:`totals` of its blocks."""
+    """One block per shard: what ``finish`` makes of the totals of all rows sent :func:`by_key`."""
 
     def work(shard: int, own: Iterator[Block]) -> Iterator[Block]:
         pending, n_pending = [], 0
@@ -220,27 +207,66 @@ def add_up(
         pending = concatenated(pending)
         yield Block(shard, shard, pack(*finish(*totals(*pending))))
 
-    return each_shard(blocks, n_shards, work)
+    return _each_shard(_relayed(blocks, n_shards, partial(_by_range, n_shards)), n_shards, work)
+
+
+def ask(
+    askers: DataFrame,
+    question: Callable[[Block], Columns],
+    answer: Callable[..., Columns],
+    n_shards: int,
+    table: DataFrame | None = None,
+) -> DataFrame:
+    """Take each asker's rows to their shards, and the answers back, for :func:`with_replies`.
+
+    ``question`` gives sorted hashes, a *slot* number by which the asker knows each row, and any
+    other columns. ``answer`` gets a shard's columns of the ``table``, and all its rows without
+    their slots. It gives the places of the rows that it answers, and values for them.
+    """
+
+    def request(asker: Block) -> Iterator[Block]:
+        keys, *others = question(asker)
+        return by_key(asker.origin, [keys, np.full(len(keys), asker.origin), *others], n_shards)
+
+    def reply(shard: int, own: Iterator[Block]) -> Iterator[Block]:
+        own = list(own)
+        held = unpack(own.pop(0).data) if own[0].origin < 0 else []
+        if own:
+            keys, origins, slots, *others = concatenated(unpack(block.data) for block in own)
+            places, *values = answer(held, keys, *others)
+            origins = origins[places]
+            rows = _sorted([mix(origins.view(np.uint64)), origins, slots[places], *values])
+            is_last_hop = len(_hops(n_shards)) == 1
+            yield from _by_origin(shard, rows) if is_last_hop else by_key(shard, rows, n_shards)
+
+    arrived = _relayed(map_blocks(askers, request), n_shards, partial(_by_range, n_shards))
+    if table is not None:
+        arrived = table.withColumn("origin", F.lit(-1).cast("long")).union(arrived)
+    return _relayed(_each_shard(arrived, n_shards, reply), n_shards, _by_origin)
 
 
 def look_up(askers: DataFrame, keys_of: Callable[[Block], np.ndarray], table: Table) -> DataFrame:
-    """Replies with the table's values for each asker's sorted keys; zeros for unknown keys."""
-    n_shards, types = table.n_shards, table.types
+    """Replies of a slot and the table's values for each asker's sorted keys; zeros if unknown."""
+    types = table.types
 
-    def answer(shard: int, own: Iterator[Block]) -> Iterator[Block]:
-        keys, values = np.zeros(1, np.uint64), [np.zeros(1, kind) for kind in types]
-        for block in own:
-            if block.origin < 0:
-                keys, *values = (np.pad(column, (0, 1)) for column in unpack(block.data))
-                continue
-            (asked,) = unpack(block.data)
-            places = np.searchsorted(keys[:-1], asked)
-            places[keys[places] != asked] = -1
-            yield Block(block.origin, shard, pack(*(column[places] for column in values)))
+    def question(asker: Block) -> Columns:
+        keys = keys_of(asker)
+        return keys, np.arange(len(keys), dtype=np.int32)
+
+    def answer(held: Columns, asked: np.ndarray) -> Columns:
+        held = held or [np.zeros(0, kind) for kind in ("u8", *types)]
+        keys, *values = (np.pad(column, (0, 1)) for column in held)
+        places = np.searchsorted(keys[:-1], asked)
+        places[keys[places] != asked] = -1
+        return np.arange(len(asked)), *(column[places] for column in values)
 
-    requests = map_blocks(askers, lambda one: by_key(one.origin, [keys_of(one)], n_shards))
-    ahead_of_requests = table.blocks.withColumn("origin", F.lit(-1).cast("long"))
-    return each_shard(ahead_of_requests.union(requests), n_shards, answer)
+    return ask(askers, question, answer, table.n_shards, table.blocks)
+
+
+def values_for(keys: np.ndarray, reply: Columns) -> Columns:
+    """The values for each key, from the reply to a look-up of the distinct ones."""
+    slots = np.unique(keys, return_inverse=True)[1]
+    return [column[slots] for column in reply[1:]]
 
 
 def with_replies(
@@ -249,12 +275,12 @@ def with_replies(
     work: Callable[..., Iterable[pa.RecordBatch]],
     schema: str,
 ) -> DataFrame:
-    """Call ``work`` with each asker and the columns of each kind of reply, none if it got none."""
+    """Call ``work`` with each asker and, of each kind of reply, no columns or all in slot order."""
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, (asker, *own) in groupby(from_batches(batches), attrgetter("origin")):
             parts = [
-                concatenated(unpack(block.data) for block in own if block.part == part)
+                _sorted(concatenated(unpack(block.data) for block in own if block.part == part))
                 for part in range(n_parts)
             ]
             yield from work(asker, *parts)
@@ -264,3 +290,60 @@ def with_replies(
         together = together.union(blocks.withColumn("part", F.lit(part)))
     grouped = together.repartition("origin").sortWithinPartitions("origin", "part", "shard")
     return grouped.mapInArrow(task, schema)
+
+
+def _hops(n_shards: int) -> list[int]:
+    """Into how many ranges the hashes are cut in each hop."""
+    return [*(_hops(-(-n_shards // MAX_FAN_OUT)) if n_shards > MAX_FAN_OUT else []), n_shards]
+
+
+def _relayed(
+    blocks: DataFrame, n_shards: int, deal_last: Callable[[int, Columns], Iterable[Block]]
+) -> DataFrame:
+    """All hops after the first. A range has a relay for each of its shards, to share its load."""
+
+    def forward(deal: Callable, relay: int, own: Iterator[Block]) -> Iterable[Block]:
+        return deal(relay, _sorted(concatenated(unpack(block.data) for block in own)))
+
+    for n_ranges, n_finer in pairwise(_hops(n_shards)):
+        n_lanes = n_shards // n_ranges
+        relay = F.col("shard") * n_lanes + F.pmod(F.hash("origin"), F.lit(n_lanes))
+        deal = deal_last if n_finer == n_shards else partial(_by_range, n_finer)
+        blocks = _each_shard(blocks.withColumn("shard", relay), n_shards, partial(forward, deal))
+    return blocks
+
+
+def _each_shard(
+    blocks: DataFrame, n_shards: int, work: Callable[[int, Iterator[Block]], Iterable[Block]]
+) -> DataFrame:
+    """Give the blocks of each shard to ``work``, one by one and in the order of their origins."""
+
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, own in groupby(from_batches(batches), attrgetter("shard")):
+            yield from to_batches(work(shard, own))
+
+    grouped = blocks.repartitionById(min(n_shards, MAX_TASKS), "shard")
+    return grouped.sortWithinPartitions("shard", "origin").mapInArrow(task, SCHEMA)
+
+
+def _by_range(n_ranges: int, sender: int, columns: Columns) -> Iterator[Block]:
+    for number, data in _runs(shard_of(columns[0], n_ranges), columns):
+        yield Block(sender, number, data)
+
+
+def _by_origin(sender: int, columns: Columns) -> Iterator[Block]:
+    _, origins, *reply = columns
+    for origin, data in _runs(origins, reply):
+        yield Block(origin, sender, data)
+
+
+def _runs(labels: np.ndarray, columns: Columns) -> Iterator[tuple[int, bytes]]:
+    for start, end in pairwise([*np.flatnonzero(is_first(labels)), len(labels)]):
+        yield int(labels[start]), pack(*(column[start:end] for column in columns))
+
+
+def _sorted(columns: Columns) -> Columns:
+    if not columns or (columns[0][:-1] <= columns[0][1:]).all():
+        return columns
+    order = np.argsort(columns[0], kind="stable")
+    return [column[order] for column in columns]

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from quayside.files import Location
 from quayside.llm import blocks
-from quayside.llm.arrays import Words, chunked, distinct, mix
-from quayside.llm.blocks import Block, Table, pack, unpack
+from quayside.llm.arrays import Words, chunked, distinct, in_small_batches, mix
+from quayside.llm.blocks import Block, Table, pack, unpack, values_for
 from quayside.llm.expressions import whole_text
 from quayside.scratch import Scratch
 
@@ -94,7 +94,7 @@ def train(docs: DataFrame, order: int = 2, path: str | None = None) -> KatzModel
     """
     if order < 1:
         raise ValueError("the order must be at least 1")
-    spark, texts = docs.sparkSession, docs.select(whole_text())
+    spark, texts = docs.sparkSession, in_small_batches(docs.select(whole_text()))
     path = path or Scratch(spark).new_path()
     n_shards, discounts = blocks.count_shards(texts), []
     with Scratch(spark) as scratch:
@@ -142,7 +142,7 @@ def score(docs: DataFrame, model: KatzModel) -> DataFrame:
         due, *replies = (one.where(is_due) for one in [chunks, *counts, *contexts])
         return results.store(blocks.with_replies(due, replies, partial(_scores, model), SCORES))
 
-    with Scratch(spark) as scratch, blocks.frugal(spark):
+    with Scratch(spark) as scratch, blocks.freeing_shuffles(spark):
         chunks = blocks.store(blocks.document_chunks(rows), scratch.new_path())
         counts = [fetch(model.counts(spark, n), _Tokens.ngrams, n) for n in reversed(orders)][::-1]
         contexts = [fetch(model.contexts(spark, n), _Tokens.contexts, n) for n in orders[1:]]
@@ -243,7 +243,7 @@ class _Level:
 
         def sums(block: Block, reply: blocks.Columns) -> Iterator[pa.RecordBatch]:
             contexts, keys, counts = unpack(block.data)
-            covered = reply[1][_ranks(keys - mix(contexts))]
+            (covered,) = values_for(keys - mix(contexts), reply)
             own = blocks.totals(contexts, counts, counts - _discounted(counts, discounts), covered)
             return blocks.to_batches(blocks.by_key(block.origin, own, n_shards))
 
@@ -262,39 +262,34 @@ class _Level:
 
         def divide(block: Block) -> Iterator[Block]:
             _, keys, counts = unpack(block.data)
-            yield _table_block(block, keys, counts, _discounted(counts, discounts) / total)
+            yield _table_block(block, keys, _discounted(counts, discounts) / total)
 
-        return Table(blocks.map_blocks(self.ngrams, divide), self.n_shards, ["i8", "f8"])
+        return Table(blocks.map_blocks(self.ngrams, divide), self.n_shards, ["f8"])
 
     def probabilities(self, contexts: DataFrame) -> Table:
-        """Each n-gram's count and probability, which the weights of the next order need."""
+        """Each n-gram's probability, which the weights of the next order need."""
         discounts = self.discounts
 
         def divide(block: Block, reply: blocks.Columns) -> Iterator[pa.RecordBatch]:
             own, keys, counts = unpack(block.data)
-            probabilities = _discounted(counts, discounts) / reply[0][_ranks(own)]
-            return blocks.to_batches([_table_block(block, keys, counts, probabilities)])
+            probabilities = _discounted(counts, discounts) / values_for(own, reply)[0]
+            return blocks.to_batches([_table_block(block, keys, probabilities)])
 
         table = Table(contexts, self.n_shards, ["i8", "f8"])
         replies = blocks.look_up(self.ngrams, lambda one: distinct(unpack(one.data)[0]), table)
         divided = blocks.with_replies(self.ngrams, [replies], divide, blocks.SCHEMA)
-        return Table(blocks.store(divided, self.scratch.new_path()), self.n_shards, ["i8", "f8"])
+        return Table(blocks.store(divided, self.scratch.new_path()), self.n_shards, ["f8"])
 
 
 def _table_block(block: Block, *columns: np.ndarray) -> Block:
     return block._replace(data=pack(*blocks.totals(*columns)))
 
 
-def _ranks(keys: np.ndarray) -> np.ndarray:
-    """The place of each key among the sorted distinct ones, which is the order of a reply."""
-    return np.unique(keys, return_inverse=True)[1]
-
-
 def _scores(model: KatzModel, chunk: Block, *replies: blocks.Columns) -> Iterator[pa.RecordBatch]:
     docs = blocks.documents_in(chunk)
     tokens = _Tokens(docs["text"])
     orders = range(1, model.order + 1)
-    counts = {n: replies[n - 1][0][_ranks(tokens.ngrams(n))] for n in orders}
+    counts = {n: values_for(tokens.ngrams(n), replies[n - 1])[0] for n in orders}
     contexts = dict(zip(orders[1:], replies[model.order :], strict=True))
 
     def log_probabilities(n: int) -> np.ndarray:
@@ -303,9 +298,9 @@ def _scores(model: KatzModel, chunk: Block, *replies: blocks.Columns) -> Iterato
             total = model.unigram_total
             result = np.full(len(counts[n]), np.log10(model.unknown_probability))
         else:
-            (denominators, log_weights), own = contexts[n], _ranks(tokens.contexts(n))
-            total = denominators[own[seen]]
-            result = log_weights[own] + log_probabilities(n - 1)
+            denominators, log_weights = values_for(tokens.contexts(n), contexts[n])
+            total = denominators[seen]
+            result = log_weights + log_probabilities(n - 1)
         discounts = np.array(model.discounts[n - 1])
         result[seen] = np.log10(_discounted(counts[n][seen], discounts) / total)
         return result

@@ -110,7 +110,7 @@ def _candidates(chunks: DataFrame, window: int, n_shards: int, scratch: Scratch)
     def chosen(block: Block, runs: Columns, counts: Columns) -> Iterator[pa.RecordBatch]:
         if counts:
             chunk, (firsts, anchors) = _Chunk(block, window), runs
-            is_shared = counts[0][np.unique(anchors, return_inverse=True)[1]] > 1
+            is_shared = blocks.values_for(anchors, counts)[0] > 1
             starts = chunk.starts[np.repeat(is_shared, np.diff(firsts, append=len(chunk.starts)))]
             yield from blocks.to_batches(_distinct_suffixes(block.origin, chunk, starts, window))
 
@@ -169,25 +169,20 @@ def _prefix_counts(suffixes: DataFrame, partition: Partition) -> DataFrame:
 def _search_subtrees(suffixes: DataFrame, partition: Partition) -> DataFrame:
     """Replies of (slot, first document) for the suffixes that several documents have."""
 
-    def deal(block: Block) -> Iterator[Block]:
+    def question(block: Block) -> Columns:
         columns = unpack(block.data)
         groups = partition.groups(*columns[:2])
         slots = np.argsort(groups, kind="stable")
-        return blocks.dealt(block.origin, groups[slots], [slots, *(one[slots] for one in columns)])
+        addresses = blocks.first_key_of(groups[slots], partition.n_groups)
+        return addresses, slots.astype(np.int32), *(column[slots] for column in columns)
 
-    def search(group: int, own: Iterator[Block]) -> Iterator[Block]:
-        received = {block.origin: unpack(block.data) for block in own}
-        origins = np.repeat(list(received), [len(columns[0]) for columns in received.values()])
-        slots, paths, labels, first_docs, has_later = blocks.concatenated(received.values())
+    def search(table: Columns, *columns: np.ndarray) -> Columns:
+        _, paths, labels, first_docs, has_later = columns
         deep, earliest = suffix_tree.deep_nodes(paths, labels, first_docs, first_docs + has_later)
         as_received = np.argsort(deep)
-        deep, earliest = deep[as_received], earliest[as_received]
-        bounds = [*np.flatnonzero(is_first(origins[deep])), len(deep)]
-        for start, end in zip(bounds, bounds[1:]):
-            reply = pack(slots[deep[start:end]], earliest[start:end])
-            yield Block(int(origins[deep[start]]), group, reply)
+        return deep[as_received], earliest[as_received]
 
-    return blocks.each_shard(blocks.map_blocks(suffixes, deal), partition.n_groups, search)
+    return blocks.ask(suffixes, question, search, partition.n_groups)
 
 
 def _cut(window: int, block: Block, places: Columns, found: Columns) -> pa.RecordBatch:

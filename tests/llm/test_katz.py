@@ -7,7 +7,7 @@ from functools import cache
 
 import pytest
 
-from quayside.llm import katz
+from quayside.llm import blocks, katz
 from tests.llm.corpus import ODD_ROWS, ascii_lower, frame, numbered, prose, words_of
 
 START, END, UNKNOWN = ("start",), ("end",), ("unknown",)
@@ -61,8 +61,9 @@ def zipf_texts(seed, count):
     return [" ".join(draw.choices(words, weights, k=draw.randint(0, 80))) for _ in range(count)]
 
 
-@pytest.mark.parametrize("order", [1, 2, 3])
-def test_scores_equal_the_plain_model(spark, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 2), (2, 3), (3, blocks.MAX_FAN_OUT)])
+def test_scores_equal_the_plain_model(spark, monkeypatch, order, fan_out):
+    monkeypatch.setattr(blocks, "MAX_FAN_OUT", fan_out)
     training = numbered(zipf_texts(1, 300)) + [row for row in ODD_ROWS if row[0] != 9006]
     rows = numbered(zipf_texts(1, 10) + zipf_texts(2, 40)) + ODD_ROWS
     model = katz.load(spark, katz.train(frame(spark, training), order).path)

@@ -43,13 +43,16 @@ def coin_flips(count):
     return [" ".join(draw.choices("aab", k=draw.randint(0, 40))) for _ in range(count)]
 
 
+PASSAGES = [*patchworks(60), "la " * 50, "la " * 49, text(1, 60), text(1, 60).upper()]
+
+
 @pytest.mark.parametrize(
-    ("texts", "window"),
-    [([*patchworks(60), "la " * 50, "la " * 49, text(1, 60), text(1, 60).upper()], 50),
-     (coin_flips(200), 9)],
-    ids=["passages", "two words"],
+    ("texts", "window", "fan_out"),
+    [(PASSAGES, 50, blocks.MAX_FAN_OUT), (coin_flips(200), 9, 3)],
+    ids=["passages", "two words, in several hops"],
 )
-def test_removal_equals_brute_force(spark, texts, window):
+def test_removal_equals_brute_force(spark, monkeypatch, texts, window, fan_out):
+    monkeypatch.setattr(blocks, "MAX_FAN_OUT", fan_out)
     rows = numbered(texts)[::-1] + ODD_ROWS
     found = remove_repeats(frame(spark, rows), window, suffixes_per_group=400, chunk_bytes=8_000)
     kept = [(row.doc_id, words_of(row.text), row.n_words, row.n_removed) for row in found.collect()]

@@ -5,8 +5,9 @@
    *neighbourhood*, so that a text travels once and not once for each band.
 3. A neighbourhood is cut into blocks that fit in a task. There, pairs with an equal band are
    estimated from their sketches and then verified on their full sets. Pairs never become rows.
-4. Where there were several blocks, the pairs across them are judged too, except those within
-   the largest component found so far. So a huge group of near copies costs about linear time.
+4. Where there were several blocks, pairs across them are still open. An exact filter on each
+   text's rarest shingles regroups those nodes, which frees all that only share boilerplate. The
+   rest are judged block against block, except within the largest component found so far.
 """
 
 from __future__ import annotations
@@ -15,11 +16,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm import hyperminhash
-from quayside.llm.arrays import chunked, pieces
+from quayside.llm.arrays import chunked, in_small_batches, pieces
 from quayside.llm.expressions import digest, whole_text
 from quayside.llm.hyperminhash import Similarity
 from quayside.llm.joins import join_back, keyed, measured
@@ -104,7 +105,7 @@ def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
             columns = [chunk["doc_id"], chunk["digest"], np.diff(bounds), packed.cast(pa.binary())]
             yield pa.record_batch(columns, ["doc_id", "digest", "n_shingles", "sketch"])
 
-    return texts.mapInArrow(task, SKETCHES)
+    return in_small_batches(texts).mapInArrow(task, SKETCHES)
 
 
 def _bands(similarity: Similarity) -> Column:
@@ -119,6 +120,14 @@ def _bands(similarity: Similarity) -> Column:
     return F.arrow_udf(keys_of, "array<bigint>")("sketch").alias("bands")
 
 
+def _shingles(similarity: Similarity) -> Column:
+    def sets_of(texts: pa.Array) -> pa.Array:
+        hashes, bounds = hyperminhash.shingle_sets(texts, similarity.shingle_words)
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), hashes.view(np.int64))
+
+    return F.arrow_udf(sets_of, "array<bigint>")("text")
+
+
 def _named_components(nodes: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:
     """For each distinct text its component's smallest id, and whether it is that id's text."""
     narrow = nodes.select("node", "digest", "first_id", "n_copies")
@@ -155,41 +164,64 @@ class _Linker:
         self._similarity, self._block_shingles = similarity, block_shingles
 
     def run(self) -> DataFrame:
-        store = self._scratch.store
-        members = store(self._neighbourhoods())
+        store, band = self._scratch.store, F.explode(_bands(self._similarity)).alias("bucket")
+        banded = store(self._nodes.select("node", "n_shingles", band))
+        members = store(self._neighbourhoods(banded.withColumn("component", F.col("node"))))
         contents = store(self._contents(members))
-        weight = (F.col("n_shingles") + hyperminhash.N_BUCKETS).alias("weight")
-        weighed = store(members.join(contents.select("node", weight), "node"))
-        sized = self._with_totals(weighed, "home", n_blocks=self._n_blocks(F.lit(True)))
+        sized = self._with_totals(members, "home", n_blocks=self._n_blocks(F.lit(True)))
         links = store(self._judge(self._tiles_within_blocks(sized), contents))
 
         split = sized.where("n_blocks > 1")
         if split.isEmpty():
             return links.distinct()
         roots = connected_components(links.distinct(), self._scratch)
-        component = F.coalesce("root", "node").alias("component")
-        known = store(split.join(roots, "node", "left").select("home", "node", "weight", component))
+        components = split.select("node").distinct().join(roots, "node", "left")
+        known = components.select("node", F.coalesce("root", "node").alias("component"))
+        prefixes = self._rarest_shingles(contents.join(measured(known, self._scratch).side, "node"))
+        undecided = store(self._neighbourhoods(store(prefixes)))
         stars = roots.where("node > root").toDF("high", "low")
-        return stars.union(self._judge(self._tiles_across_blocks(known), contents)).distinct()
-
-    def _neighbourhoods(self) -> DataFrame:
-        """Rows of (home, node). A bucket's home is the lowest node that shares a bucket with it."""
-        banded = self._nodes.select("node", F.explode(_bands(self._similarity)).alias("bucket"))
-        banded = self._scratch.store(banded)
-        buckets = banded.groupBy("bucket").agg(F.min("node").alias("low"), F.count("*").alias("n"))
-        shared = measured(buckets.where("n > 1"), self._scratch)
-        placed = self._scratch.store(join_back(banded, shared, "bucket", "n"))
-        nearest = placed.groupBy("node").agg(F.min("low").alias("nearest"))
-        reaching = self._scratch.store(placed.select("bucket", "node").join(nearest, "node"))
-        homed = self._with_totals(reaching, "bucket", home=F.min("nearest"))
-        return homed.select("home", "node").distinct()
+        return stars.union(self._judge(self._tiles_across_blocks(undecided), contents)).distinct()
+
+    def _neighbourhoods(self, bucketed: DataFrame) -> DataFrame:
+        """Each node once for every ``home`` of its buckets that hold more than one component.
+
+        A bucket's home is the lowest component that shares a bucket with one of its members.
+        """
+        buckets = bucketed.groupBy("bucket").agg(
+            F.min("component").alias("low"),
+            F.max("component").alias("high"),
+            F.count("*").alias("n"),
+        )
+        mixed = measured(buckets.where("low < high").drop("high"), self._scratch)
+        nearest = F.min("low").over(Window.partitionBy("node"))
+        placed = join_back(bucketed, mixed, "bucket", "n").withColumn("nearest", nearest)
+        placed = self._scratch.store(placed.drop("low", "n"))
+        homed = self._with_totals(placed, "bucket", home=F.min("nearest"))
+        return homed.select("home", "node", "n_shingles", "component").distinct()
+
+    def _rarest_shingles(self, contents: DataFrame) -> DataFrame:
+        """Buckets in which every linked pair is certain to meet.
+
+        A text has more of these than a partner can lack, and all texts order them the same way.
+        """
+        shingle = F.explode(_shingles(self._similarity)).alias("bucket")
+        shingles = self._scratch.store(contents.select("node", "n_shingles", "component", shingle))
+        shared = shingles.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+        commonest_first = Window.partitionBy("node").orderBy(F.desc("n"), "bucket")
+        return (
+            join_back(shingles, measured(shared, self._scratch), "bucket", "n")
+            .withColumn("place", F.row_number().over(commonest_first).cast("long"))
+            .where(100 * F.col("place") >= self._similarity.percent * F.col("n_shingles"))
+            .drop("n", "place")
+        )
 
     def _contents(self, members: DataFrame) -> DataFrame:
         """The sketch, bands and text of each candidate. Other texts go no further."""
-        wanted = self._nodes.join(members.select("node").distinct(), "node")
+        candidates = measured(members.select("node").distinct(), self._scratch)
+        wanted = self._nodes.join(candidates.side, "node")
         digests = measured(wanted.select("digest", "n_copies"), self._scratch)
         texts = join_back(self._texts.drop("doc_id"), digests, "digest", "n_copies")
-        once_each = texts.select("digest", "text").distinct()
+        once_each = texts.select("digest", "text").dropDuplicates(["digest"])
         return wanted.join(once_each, "digest").select(
             "node", "n_shingles", "sketch", "text", _bands(self._similarity)
         )
@@ -200,7 +232,7 @@ class _Linker:
         return members.withColumn("deal", F.explode(deals)).select(
             "home",
             "node",
-            F.col("node").alias("component"),
+            "component",
             F.col("deal").alias("left"),
             F.pmod(F.xxhash64("node", "deal"), "n_blocks").alias("right"),
             F.lit(0).alias("side"),
@@ -208,11 +240,9 @@ class _Linker:
 
     def _tiles_across_blocks(self, members: DataFrame) -> DataFrame:
         """Pair each block of outsiders with every block. The main component's come last."""
-        sizes = members.groupBy("home", "component").agg(
-            F.sum("weight").alias("weight"), F.count("*").alias("n")
-        )
+        sizes = members.groupBy("home", "component").count()
         mains = sizes.groupBy("home").agg(
-            F.max_by("component", "weight").alias("main"), F.sum("n").alias("n")
+            F.max_by("component", "count").alias("main"), F.sum("count").alias("n")
         )
         in_main = F.col("component") == F.col("main")
         marked = join_back(members, measured(mains, self._scratch), "home", "n").drop("n")
@@ -242,8 +272,8 @@ class _Linker:
         )
 
     def _n_blocks(self, chosen: Column) -> Column:
-        weight = F.when(chosen, F.least("weight", F.lit(self._block_shingles))).otherwise(0)
-        return F.ceil(F.sum(weight) / self._block_shingles)
+        weight = F.least(F.col("n_shingles") + hyperminhash.N_BUCKETS, F.lit(self._block_shingles))
+        return F.ceil(F.sum(F.when(chosen, weight).otherwise(0)) / self._block_shingles)
 
     def _with_totals(self, rows: DataFrame, key: str, **totals: Column) -> DataFrame:
         aggregates = [total.alias(name) for name, total in totals.items()]

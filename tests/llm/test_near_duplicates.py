@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from quayside.llm import hyperminhash
+from quayside.llm import hyperminhash, near_duplicates
 from quayside.llm.arrays import bounds_of, mix
 from quayside.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from tests.llm.corpus import ODD_ROWS, ascii_lower, bag, frame, numbered, prose, text, words_of
@@ -65,6 +65,20 @@ def test_one_row_of_each_group_stays_when_groups_exceed_a_block(spark, nothing_i
     assert bag(row[:4] for row in kept.collect()) == bag(expected)
 
 
+def test_texts_that_only_share_boilerplate_are_not_paired_across_blocks(spark, monkeypatch):
+    texts = [f"{text('boilerplate', 120)} {text(n % 150, 40)} end{n}" for n in range(160)]
+    paired, pair = set(), near_duplicates._Linker._tiles_across_blocks
+
+    def watched(linker, members):
+        paired.update(row.node for row in members.collect())
+        return pair(linker, members)
+
+    monkeypatch.setattr(near_duplicates._Linker, "_tiles_across_blocks", watched)
+    found = find_near_duplicates(frame(spark, numbered(texts)), block_shingles=4_000).collect()
+    assert {row.doc_id: row.component_id for row in found} == {n: n % 150 for n in range(160)}
+    assert 0 < len(paired) <= 20
+
+
 def test_no_documents(spark):
     assert find_near_duplicates(frame(spark, [])).collect() == []
 

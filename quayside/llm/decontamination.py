@@ -20,6 +20,9 @@ from quayside.scratch import Scratch
 # Case and punctuation are ignored.
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
+# The 64-bit words of the filter that stands in for a benchmark too large to broadcast.
+SCREEN_CELLS = 1 << 20
+
 
 def _hashed_offsets(mask: str) -> list[int]:
     return [offset for offset, bit in enumerate(mask) if bit == "1"]
@@ -122,7 +125,8 @@ def _alignments(
     )
     seeds = _seeds(with_computed(texts, words=_words()), tolerance).select("key", "start", "seed")
     shift = (F.col("start") - F.col("item_start")).alias("shift")
-    hits = seeds.join(measured(item_seeds, scratch).side, "seed")
+    index = measured(item_seeds, scratch)
+    hits = (seeds if index.is_small else _screened(seeds, index.rows)).join(index.side, "seed")
     return (
         hits.select("key", "item", "item_size", shift)
         .distinct()
@@ -131,6 +135,15 @@ def _alignments(
     )
 
 
+def _screened(seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
+    """Drop most seeds that no item has before their shuffle, by a Bloom filter of fixed size."""
+    cell = F.pmod("seed", F.lit(SCREEN_CELLS)).alias("cell")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(seed >> {at} & 63))" for at in (40, 46, 52)))
+    screen = item_seeds.groupBy(cell).agg(F.bit_or(bits).alias("set_bits"))
+    probed = seeds.select("*", cell).join(F.broadcast(screen), "cell")
+    return probed.where(F.col("set_bits").bitwiseAND(bits) == bits).select(*seeds.columns)
+
+
 def _seeds(rows: DataFrame, tolerance: Tolerance) -> DataFrame:
     """A row for each ``start`` in ``words`` and each mask that fits there, with its ``seed``."""
     words, start = F.col("words"), F.col("start")

@@ -31,7 +31,7 @@ def test_chunks_are_bounded_and_keep_every_row():
 
 
 def test_columns_survive_packing():
-    columns = [np.array([5, 2**64 - 1, 0], np.uint64), np.array([0.5, -1, np.inf]), np.ones(3, bool)]
+    columns = [np.uint64([5, 2**64 - 1, 0]), np.array([0.5, -1, np.inf]), np.ones(3, bool)]
     for size in (0, 1, 3):
         unpacked = blocks.unpack(blocks.pack(*(column[:size] for column in columns)))
         assert [one.tolist() for one in unpacked] == [one[:size].tolist() for one in columns]

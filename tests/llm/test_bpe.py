@@ -13,7 +13,8 @@ from tests.llm.corpus import ODD_ROWS, bag, frame
 
 PIECES = [
     *"ab e'sStdm 09.!\n\t\r\x00\x1c\x85\xa0 é²٣語😀́՘",
-    *("'ll", "'re", "'ve", "  ", "the", "ing", "aaaa", "====", "<|endoftext|>", "<|end", "oftext|>"),
+    *("'ll", "'re", "'ve", "  ", "the", "ing", "aaaa", "===="),
+    *("<|endoftext|>", "<|end", "oftext|>"),
 ]
 
 

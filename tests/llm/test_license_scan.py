@@ -43,7 +43,8 @@ def test_notices_are_found_by_name_and_by_wording(spark):
     reworded = """/* Redistribution and use in source and binary forms, with or without
      * changes, are permitted provided that the following conditions are met: */"""
     texts = [
-        "CC-BY, cc by cc_by; the MIT\nLicense. MİT license, mit licenseé, GNU general public license",
+        "CC-BY, cc by cc_by; the MIT\nLicense. MİT license, mit licenseé,"
+        " GNU general public license",
         f"{text(1, 85)} {reworded} {text(2, 200)}",
         "Released under the Apache License",
     ]

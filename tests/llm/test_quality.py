@@ -4,7 +4,13 @@ from collections import Counter
 
 import pytest
 
-from quayside.llm.quality import COUNTS, BetaPrior, judge_documents, judge_hosts, keep_good_documents
+from quayside.llm.quality import (
+    COUNTS,
+    BetaPrior,
+    judge_documents,
+    judge_hosts,
+    keep_good_documents,
+)
 from tests.llm.corpus import ODD_ROWS, bag, frame, numbered, text, words_of
 
 

@@ -8,7 +8,7 @@ import pytest
 from quayside.llm.token_counts import LINE, SENTENCE, count_by_field, count_by_section
 from tests.llm.corpus import ODD_ROWS, bag, frame, numbered
 
-TEXTS = ["One. Two!\n\nThree… 語😀 é? a", "internationalization", "a. b.\nc", "\n\nx<|endoftext|>y"]
+TEXTS = ["One. Two!\n\nThree… 語😀 é? a", "international", "a. b.\nc", "\n\nx<|endoftext|>y"]
 TWO_CHARACTERS = "(?s)..?"
 
 

@@ -130,11 +130,12 @@ class Files(Operations):
     def watch_prefix(self):
         table, ledger = Table(self.parent), set(self.ledger)
         newest = {file.object_name: file for file in self.landed}
-        for prefix in ("partner", "partner/", "archive/", "archive/logs/", "logs/", "metadata/", ""):
+        reserved = "logs/", "metadata/"
+        for prefix in ("partner", "partner/", "archive/", "archive/logs/", *reserved, ""):
             attempts = []
             for file in self.landed:
                 name = file.object_name
-                if newest[name] != file or name in ledger or name.startswith(("logs/", "metadata/")):
+                if newest[name] != file or name in ledger or name.startswith(reserved):
                     continue
                 if not name.startswith(prefix) or not is_event_file(name.removeprefix(prefix)):
                     continue

@@ -321,7 +321,7 @@ class OddDataset:
 
     def ledger_documents(self):
         whole = json.dumps([*OBJECT_NAMES, "a.csv", "a.csv", '"],\\', ""], indent=2)
-        accepted = [None, "[]", " [ ]\n", whole, '["a.csv", 1e5, null, ["b"], {"c": "d"}, "\\u00e9"]']
+        accepted = [None, "[]", " [ ]\n", whole, '["a.csv", 1e5, null, ["b"], {"c": 1}, "\\u00e9"]']
         refused = ["", whole[:-1], whole[:40], '["e",]', '["f"] x', '["g"][]', '{"h": []}', "null"]
         refused += ['["i", NaN]', '["j" "k"]', "['l']", '["m\n"]', "\ufeff[]", "[01]"]
         return enumerate([*refused, *accepted, "[1]", whole])

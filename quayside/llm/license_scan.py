@@ -1,7 +1,8 @@
 """Find license notices by an exact set-similarity join of text blocks with templates.
 
-A block matches a template if it holds at least a given share of the template's distinct words.
-Words are ordered from the rarest in the corpus to the commonest, and three filters that lose no
+A block matches a template if it holds at least a given share of the template's distinct tokens.
+Tokens are words and pairs of neighbouring words, so that scattered words do not make a notice.
+They are ordered from the rarest in the corpus to the commonest, and three filters that lose no
 match choose the pairs to compare (Xiao et al., "Efficient Similarity Joins for Near Duplicate
 Detection", 2008). Blocks are never shuffled: the templates' index is broadcast to them.
 """
@@ -11,10 +12,12 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.quoting import one_of
 from quayside.llm.expressions import ascii_lower, find_all, indices, whole_text, with_computed
 from quayside.llm.license_notices import PHRASES, TEMPLATES
 from quayside.scratch import Scratch
@@ -27,9 +30,13 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 MAX_TEMPLATE_WORDS = 50_000
 
 
+def _words_of(template: str) -> list[str]:
+    return re.findall(WORD, template.encode().lower().decode())
+
+
 @dataclass(frozen=True)
 class Catalogue:
-    """Labelled templates, and the percentage of a template's words that a block must hold.
+    """Labelled templates, and the percentage of a template's tokens that a block must hold.
 
     A block starts at every ``stride``-th word and is twice that long. So a notice of up to
     ``stride`` words lies whole in some block, however its lines are wrapped.
@@ -40,22 +47,20 @@ class Catalogue:
     stride: int = 48
 
     def __post_init__(self) -> None:
-        sizes = [len(words) for _, words in self.word_sets()]
+        sizes = [len(_words_of(text)) for _, text in self.templates]
         if not 0 < self.percent <= 100:
             raise ValueError("percent must be from 1 to 100")
         if not sizes or not all(0 < size <= self.stride for size in sizes):
-            raise ValueError(f"templates must have from 1 to {self.stride} distinct words")
+            raise ValueError(f"templates must have from 1 to {self.stride} words")
         if sum(sizes) > MAX_TEMPLATE_WORDS:
             raise ValueError(f"the templates have more than {MAX_TEMPLATE_WORDS} words")
 
-    def word_sets(self) -> list[tuple[str, set[str]]]:
-        return [
-            (label, set(re.findall(WORD, text.encode().lower().decode())))
-            for label, text in self.templates
-        ]
+    def token_sets(self) -> list[tuple[str, set[str]]]:
+        split = ((label, _words_of(text)) for label, text in self.templates)
+        return [(label, {*words, *map(" ".join, pairwise(words))}) for label, words in split]
 
     def vocabulary(self) -> list[str]:
-        return sorted(set().union(*(words for _, words in self.word_sets())))
+        return sorted(set().union(*(tokens for _, tokens in self.token_sets())))
 
 
 def scan_licenses(docs: DataFrame, catalogue: Catalogue = Catalogue()) -> DataFrame:
@@ -71,7 +76,7 @@ def scan_licenses(docs: DataFrame, catalogue: Catalogue = Catalogue()) -> DataFr
     and an empty table gives an empty result.
     """
     reduced = Scratch(docs.sparkSession).store(_reduced(docs, catalogue))
-    blocks = reduced.select("row", F.posexplode("blocks").alias("block", "words"))
+    blocks = reduced.select("row", F.posexplode("blocks").alias("block", "tokens"))
     match = F.struct((F.col("block") * catalogue.stride).alias("word"), "label", "containment")
     found = (
         _containment_join(blocks, catalogue)
@@ -92,17 +97,22 @@ def scan_licenses(docs: DataFrame, catalogue: Catalogue = Catalogue()) -> DataFr
 
 
 def _reduced(docs: DataFrame, catalogue: Catalogue) -> DataFrame:
-    """The only pass over the texts. Words that no template has add nothing to a containment."""
-    words, vocabulary = F.col("words"), catalogue.vocabulary()
+    """The only pass over the texts. Tokens that no template has add nothing to a containment."""
+    words, vocabulary, length = F.col("words"), catalogue.vocabulary(), 2 * catalogue.stride
+    pair = "IF(word IS NULL, NULL, concat(word, ' ', get(known, i + 1)))"
+
+    def if_known(token: str) -> str:
+        return f"IF({one_of(token, vocabulary)}, {token}, NULL)"
 
     def block(start: Column) -> Column:
-        known = F.slice("known", start + 1, 2 * catalogue.stride)
-        return F.array_compact(F.array_distinct(known))
+        tokens = F.slice("known", start + 1, length), F.slice("pairs", start + 1, length - 1)
+        return F.array_compact(F.array_union(*tokens))
 
     split = with_computed(
         docs.select("doc_id", whole_text()),
         words=find_all(ascii_lower("text"), WORD),
-        known=F.transform(words, lambda word: F.when(word.isin(vocabulary), word)),
+        known=F.expr(f"transform(words, word -> {if_known('word')})"),
+        pairs=F.expr(f"transform(known, (word, i) -> {if_known(pair)})"),
     )
     return split.select(
         F.monotonically_increasing_id().alias("row"),
@@ -128,10 +138,10 @@ def _mentions(words: Column) -> Column:
 def _containment_join(blocks: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Each block with the label and containment of every template that it matches."""
     order = _rarest_first(blocks, catalogue.vocabulary())
-    rank_of = {word: rank for rank, word in enumerate(order)}
+    rank_of = {token: rank for rank, token in enumerate(order)}
     postings = []
-    for label, words in catalogue.word_sets():
-        ranks = sorted(rank_of[word] for word in words)
+    for label, tokens in catalogue.token_sets():
+        ranks = sorted(rank_of[token] for token in tokens)
         needed = -(-catalogue.percent * len(ranks) // 100)
         prefix = ranks[: len(ranks) - needed + 1]
         postings += [(needed, rank, place, label, ranks) for place, rank in enumerate(prefix)]
@@ -142,20 +152,21 @@ def _containment_join(blocks: DataFrame, catalogue: Catalogue) -> DataFrame:
         "needed int, rank int, template_place int, label string, template array<int>",
     )
 
-    listed = F.split(F.lit(" ".join(order)), " ")
-    ranks = F.transform("words", lambda word: (F.array_position(listed, word) - 1).cast("int"))
-    ranked = with_computed(blocks.where(F.size("words") >= least_needed), ranks=F.sort_array(ranks))
+    listed = F.split(F.lit(",".join(order)), ",")
+    ranks = F.transform("tokens", lambda token: (F.array_position(listed, token) - 1).cast("int"))
+    promising = blocks.where(F.size("tokens") >= least_needed)
+    ranked = with_computed(promising, ranks=F.sort_array(ranks))
     size, needed = F.size("ranks"), F.col("needed")
     prefixes = ranked.select(
         "*", F.posexplode(F.slice("ranks", 1, size - least_needed + 1)).alias("place", "rank")
     )
     is_long_enough = size >= needed
-    words_left = F.least(size - F.col("place"), F.size("template") - F.col("template_place"))
+    tokens_left = F.least(size - F.col("place"), F.size("template") - F.col("template_place"))
     candidates = prefixes.join(F.broadcast(index), "rank").where(
-        is_long_enough & (words_left >= needed)
+        is_long_enough & (tokens_left >= needed)
     )
 
-    # A pair may share several words of its prefixes. It is reported at the rarest of them.
+    # A pair may share several tokens of its prefixes. It is reported at the rarest of them.
     verified = with_computed(candidates, shared=F.array_intersect("ranks", "template")).where(
         (F.size("shared") >= needed) & (F.array_min("shared") == F.col("rank"))
     )
@@ -164,6 +175,7 @@ def _containment_join(blocks: DataFrame, catalogue: Catalogue) -> DataFrame:
 
 
 def _rarest_first(blocks: DataFrame, vocabulary: list[str]) -> list[str]:
-    """The templates' words by the number of blocks, in the whole corpus, that hold them."""
-    counts = dict(blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect())
-    return sorted(vocabulary, key=lambda word: (counts.get(word, 0), word))
+    """The templates' tokens by the number of blocks, in the whole corpus, that hold them."""
+    tokens = blocks.select(F.explode("tokens").alias("token"))
+    counts = dict(tokens.groupBy("token").count().collect())
+    return sorted(vocabulary, key=lambda token: (counts.get(token, 0), token))

@@ -14,6 +14,10 @@ def split(value):
     return re.findall("[0-9a-z\x80-\U0010ffff]+", ascii_lower(value))
 
 
+def tokens(words):
+    return {*words, *zip(words, words[1:])}
+
+
 def by_brute_force(doc_id, value, catalogue):
     words = split(value)
     mentions = [
@@ -24,9 +28,9 @@ def by_brute_force(doc_id, value, catalogue):
     ]
     matches = []
     for start in range(0, len(words), catalogue.stride):
-        block = set(words[start : start + 2 * catalogue.stride])
+        block = tokens(words[start : start + 2 * catalogue.stride])
         for label, template in catalogue.templates:
-            wanted = set(split(template))
+            wanted = tokens(split(template))
             if 100 * len(block & wanted) >= catalogue.percent * len(wanted):
                 matches.append((start, label, len(block & wanted) / len(wanted)))
     return doc_id, len(words), mentions, sorted(matches)
@@ -47,12 +51,13 @@ def test_notices_are_found_by_name_and_by_wording(spark):
         " GNU general public license",
         f"{text(1, 85)} {reworded} {text(2, 200)}",
         "Released under the Apache License",
+        "All of the seats are reserved, and nobody has rights to more",
     ]
     found = assert_equals_brute_force(spark, numbered(texts) + ODD_ROWS, Catalogue())
     assert found[0].labels == ["cc-by", "gpl", "mit"]
     assert found[1].labels == ["bsd"] and 0.9 <= found[1].score < 1
     assert (found[2].labels, found[2].score) == (["apache"], 0)
-    assert (found[9001].labels, found[9001].score) == ([], 0)
+    assert (found[3].labels, found[9001].labels, found[9001].score) == ([], [], 0)
 
 
 @pytest.mark.parametrize("percent", [50, 75, 100])
@@ -66,7 +71,7 @@ def test_the_filters_lose_no_match(spark, percent):
 
 
 def test_a_template_must_fit_a_block():
-    with pytest.raises(ValueError, match="distinct words"):
+    with pytest.raises(ValueError, match="48 words"):
         Catalogue([("long", text(1, 100))])
 
 

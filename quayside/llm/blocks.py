@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import count, groupby, pairwise, takewhile
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -71,7 +71,11 @@ class Table:
 
 
 def pack(*columns: np.ndarray) -> bytes:
-    """Compress columns byte by byte, the first, which should be sorted integers, as differences."""
+    """Compress columns of numbers. The first should be sorted integers, and goes as differences.
+
+    The first bytes of a column's values are coded together, then the second bytes and so on, so
+    that those which hardly vary cost next to nothing.
+    """
     columns = (np.diff(columns[0], prepend=columns[0].dtype.type(0)), *columns[1:])
     planes = [
         np.ascontiguousarray(column).view(np.uint8).reshape(-1, column.itemsize).T.tobytes()
@@ -294,7 +298,8 @@ def with_replies(
 
 def _hops(n_shards: int) -> list[int]:
     """Into how many ranges the hashes are cut in each hop."""
-    return [*(_hops(-(-n_shards // MAX_FAN_OUT)) if n_shards > MAX_FAN_OUT else []), n_shards]
+    powers = (MAX_FAN_OUT**hop for hop in count(1))
+    return [*takewhile(lambda n_ranges: n_ranges < n_shards, powers), n_shards]
 
 
 def _relayed(

@@ -36,7 +36,7 @@ _DONORS = np.argsort(mix(np.arange(N_BUCKETS**2, dtype=np.uint64)).reshape(N_BUC
 class Similarity:
     """Two texts are linked if the Jaccard similarity of their shingles is ``percent`` or more."""
 
-    percent: int = 85
+    percent: int = 80
     shingle_words: int = 5
 
     def __post_init__(self) -> None:

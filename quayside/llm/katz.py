@@ -19,6 +19,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -179,11 +180,12 @@ def _count_ngrams(texts: DataFrame, n: int, n_shards: int) -> DataFrame:
         return contexts[order], keys[order], counts[order]
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        origin = TaskContext.get().partitionId()
         for chunk in chunked(batches, blocks.CHUNK_BYTES):
             tokens = _Tokens(chunk["text"])
             ones = np.ones(tokens.bounds[-1], np.int64)
             counted = blocks.totals(tokens.ngrams(n), tokens.contexts(n), ones)
-            yield from blocks.to_batches(blocks.by_key(0, counted, n_shards))
+            yield from blocks.to_batches(blocks.by_key(origin, counted, n_shards))
 
     return blocks.add_up(texts.mapInArrow(task, blocks.SCHEMA), n_shards, by_context)
 

@@ -36,7 +36,7 @@ def train(
 ) -> Classifier | None:
     """Fit a classifier on the ``text`` and ``lang`` of the documents.
 
-    It is fitted on the driver, on at most ``max_passages`` passages that are drawn from all parts
+    It is fitted in one place, on at most ``max_passages`` passages that are drawn from all parts
     of the texts, equally many for each language. Rejection is set so that ``precision`` of the
     accepted calibration examples are right. Rows without a language or a letter teach nothing,
     and repeated passages count once. If nothing is left there is no classifier.

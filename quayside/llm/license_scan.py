@@ -9,6 +9,7 @@ Detection", 2008). Blocks are never shuffled: the templates' index is broadcast
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -21,7 +22,6 @@ from quayside.functions.quoting import one_of
 from quayside.llm.expressions import ascii_lower, find_all, indices, whole_text, with_computed
 from quayside.llm.license_notices import PHRASES, TEMPLATES
 from quayside.scratch import Scratch
-from quayside.session import local_frame
 
 # Digits, lower-case ASCII letters and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -29,6 +29,9 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # The templates are broadcast, so more words than this in all of them together are refused.
 MAX_TEMPLATE_WORDS = 50_000
 
+_POSTINGS = """array<struct<
+    rank: int, template_place: int, label: string, template: array<int>, needed: int>>"""
+
 
 def _words_of(template: str) -> list[str]:
     return re.findall(WORD, template.encode().lower().decode())
@@ -138,19 +141,10 @@ def _mentions(words: Column) -> Column:
 def _containment_join(blocks: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Each block with the label and containment of every template that it matches."""
     order = _rarest_first(blocks, catalogue.vocabulary())
-    rank_of = {token: rank for rank, token in enumerate(order)}
-    postings = []
-    for label, tokens in catalogue.token_sets():
-        ranks = sorted(rank_of[token] for token in tokens)
-        needed = -(-catalogue.percent * len(ranks) // 100)
-        prefix = ranks[: len(ranks) - needed + 1]
-        postings += [(needed, rank, place, label, ranks) for place, rank in enumerate(prefix)]
-    least_needed = min(needed for needed, *_ in postings)
-    index = local_frame(
-        blocks.sparkSession,
-        postings,
-        "needed int, rank int, template_place int, label string, template array<int>",
-    )
+    postings = _postings(catalogue, order)
+    least_needed = min(posting["needed"] for posting in postings)
+    listing = F.from_json(F.lit(json.dumps(postings)), _POSTINGS)
+    index = blocks.sparkSession.range(1).select(F.inline(listing))
 
     listed = F.split(F.lit(",".join(order)), ",")
     ranks = F.transform("tokens", lambda token: (F.array_position(listed, token) - 1).cast("int"))
@@ -174,6 +168,18 @@ def _containment_join(blocks: DataFrame, catalogue: Catalogue) -> DataFrame:
     return verified.select("row", "block", "label", containment.alias("containment"))
 
 
+def _postings(catalogue: Catalogue, order: list[str]) -> list[dict]:
+    """Each template under the rank of each token in its prefix, of which a match has one."""
+    rank_of, postings = {token: rank for rank, token in enumerate(order)}, []
+    for label, tokens in catalogue.token_sets():
+        ranks = sorted(rank_of[token] for token in tokens)
+        needed = -(-catalogue.percent * len(ranks) // 100)
+        template = {"label": label, "template": ranks, "needed": needed}
+        for place, rank in enumerate(ranks[: len(ranks) - needed + 1]):
+            postings.append(template | {"rank": rank, "template_place": place})
+    return postings
+
+
 def _rarest_first(blocks: DataFrame, vocabulary: list[str]) -> list[str]:
     """The templates' tokens by the number of blocks, in the whole corpus, that hold them."""
     tokens = blocks.select(F.explode("tokens").alias("token"))

@@ -16,12 +16,14 @@ from quayside.llm import bpe, katz, language_id, secret_scan
 from quayside.llm.dataset import read_benchmark, read_documents
 from quayside.llm.decontamination import find_contamination
 from quayside.llm.expressions import WORD, find_all
+from quayside.llm.hyperminhash import Similarity
 from quayside.llm.license_scan import scan_licenses
 from quayside.llm.near_duplicates import find_near_duplicates
 from quayside.llm.quality import judge_documents
 from quayside.llm.substrings import remove_repeats
 from quayside.llm.token_counts import count_by_section
 from quayside.llm.vocabulary import Vocabulary
+from quayside.scratch import Scratch
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +69,10 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a model that never saw the held-out seventh."""
     docs, held_out = read_documents(spark, data_dir), _in_fold(2, of=7)
-    model = katz.train(docs.where(~held_out))
-    return katz.score(docs, model).select(
+    with Scratch(spark) as scratch:
+        model = katz.train(docs.where(~held_out), path=scratch.new_path())
+        scores = katz.score(docs, model)
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
@@ -119,8 +123,8 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near duplicates, and whether it is the one that stays."""
-    return find_near_duplicates(read_documents(spark, data_dir))
+    """Each document's group of texts linked by 85% similarity, and whether it is the one kept."""
+    return find_near_duplicates(read_documents(spark, data_dir), Similarity(percent=85))
 
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,14 +124,14 @@ def _count_chunk(
 
 
 def _section_spans(lengths: pa.ListArray, doc_bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each section's row, number, start and end. A document's last one reaches to its end."""
+    """Each section's row, number, start and end."""
     given = lengths.value_lengths().to_numpy()
     sizes = np.insert(lengths.flatten().to_numpy(), bounds_of(given)[:-1][given == 0], 0)
     bounds, summed = bounds_of(np.maximum(given, 1)), bounds_of(sizes)
+    if (summed[bounds] != doc_bounds).any():
+        raise ValueError("the matches of the pattern must make up the whole text")
     rows = owners(bounds)
-    starts = doc_bounds[rows] + summed[:-1] - summed[bounds[rows]]
-    ends = np.append(starts[1:], doc_bounds[-1])
-    return rows, np.arange(len(rows)) - bounds[rows], starts, ends
+    return rows, np.arange(len(rows)) - bounds[rows], summed[:-1], summed[1:]
 
 
 def _allocate(

@@ -6,8 +6,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from quayside.llm import hyperminhash, near_duplicates
+from quayside.llm import hyperminhash
 from quayside.llm.arrays import bounds_of, mix
+from quayside.llm.linking import Linker
 from quayside.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from tests.llm.corpus import ODD_ROWS, ascii_lower, bag, frame, numbered, prose, text, words_of
 
@@ -17,12 +18,12 @@ def shingles(value):
     return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, bool(words)))}
 
 
-def by_brute_force(rows):
+def by_brute_force(rows, percent=80):
     sets = [shingles(row[1]) for row in rows]
     groups = list(range(len(rows)))
     for a, b in combinations(range(len(rows)), 2):
         shared = len(sets[a] & sets[b])
-        if shared and 100 * shared >= 85 * (len(sets[a]) + len(sets[b]) - shared):
+        if shared and 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared):
             old, new = groups[a], groups[b]
             groups = [new if group == old else group for group in groups]
     for row, own, group in zip(rows, sets, groups, strict=True):
@@ -53,7 +54,8 @@ def families():
 
 def test_components_equal_brute_force(spark):
     rows = numbered(families()) + ODD_ROWS
-    assert bag(find_near_duplicates(frame(spark, rows)).collect()) == bag(by_brute_force(rows))
+    found = find_near_duplicates(frame(spark, rows), hyperminhash.Similarity(85)).collect()
+    assert bag(found) == bag(by_brute_force(rows, 85))
 
 
 def test_one_row_of_each_group_stays_when_groups_exceed_a_block(spark, nothing_is_small):
@@ -67,13 +69,13 @@ def test_one_row_of_each_group_stays_when_groups_exceed_a_block(spark, nothing_i
 
 def test_texts_that_only_share_boilerplate_are_not_paired_across_blocks(spark, monkeypatch):
     texts = [f"{text('boilerplate', 120)} {text(n % 150, 40)} end{n}" for n in range(160)]
-    paired, pair = set(), near_duplicates._Linker._tiles_across_blocks
+    paired, pair = set(), Linker._tiles_across_blocks
 
     def watched(linker, members):
         paired.update(row.node for row in members.collect())
         return pair(linker, members)
 
-    monkeypatch.setattr(near_duplicates._Linker, "_tiles_across_blocks", watched)
+    monkeypatch.setattr(Linker, "_tiles_across_blocks", watched)
     found = find_near_duplicates(frame(spark, numbered(texts)), block_shingles=4_000).collect()
     assert {row.doc_id: row.component_id for row in found} == {n: n % 150 for n in range(160)}
     assert 0 < len(paired) <= 20
@@ -90,7 +92,7 @@ def sketches(*sets):
 
 @pytest.mark.parametrize("size", [20, 200, 5_000])
 def test_pairs_at_the_threshold_share_a_band_and_pass_the_estimate(size):
-    similarity, estimates = hyperminhash.Similarity(), []
+    similarity, estimates = hyperminhash.Similarity(85), []
     for start in range(0, 300 * size, size):
         pair = sketches(range(start, start + size), range(start, start + size * 85 // 100))
         one, other = hyperminhash.band_keys(pair, similarity.band_width)

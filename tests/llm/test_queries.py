@@ -8,7 +8,7 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 
-from quayside.llm import queries, reference_sql
+from quayside.llm import queries, sql
 from tests.llm.corpus import bag, words_of
 from tests.llm.test_secret_scan import by_patterns
 
@@ -37,8 +37,8 @@ def sha256(data):
 @pytest.mark.parametrize(
     ("query", "statement"),
     [
-        (queries.substring_dedup, reference_sql.WORDS_NOT_IN_EARLIER_WINDOWS),
-        (queries.near_duplicates, reference_sql.SHINGLE_COMPONENTS),
+        (queries.substring_dedup, sql.WORDS_NOT_IN_EARLIER_WINDOWS),
+        (queries.near_duplicates, sql.SHINGLE_COMPONENTS),
     ],
     ids=["substrings", "near duplicates"],
 )

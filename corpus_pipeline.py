@@ -24,7 +24,10 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of copies. Texts without words stay."""
+    """Keep one row, with the smallest id, of each group of texts linked by 80% similarity.
+
+    Texts without words are like no other and stay.
+    """
     return drop_near_duplicates(docs)
 
 

@@ -17,6 +17,7 @@ from quayside.operators.scaling import (
     broadcast_only_if_few,
     running_totals,
     splittable,
+    together_if_few,
 )
 from quayside.operators.staging import IS_REJECTED, IS_STAGED
 
@@ -78,7 +79,7 @@ def file_results(
     updates that one row.
     """
     matches = changes.rows.select("id", merge.MATCHES, merge.FIRST_SENT)
-    inserted = changes.inserts().select(
+    inserted = together_if_few(changes.inserts(), changes.n_rows).select(
         F.col(merge.FIRST_SENT).alias(TURN), F.lit(1).alias("inserted")
     )
     updated = (
@@ -93,7 +94,7 @@ def file_results(
         .groupBy(TURN)
         .agg(F.sum("inserted").alias("inserted"), F.sum("updated").alias("updated"))
     )
-    results = attempts.join(counts, TURN, "left").fillna(0, ["inserted", "updated"])
+    results = attempts.join(counts.hint("merge"), TURN, "left").fillna(0, ["inserted", "updated"])
     return (
         running_totals(results, n_ranges, {"grown_by": F.col("inserted")})
         .withColumn("total_rows", F.col("grown_by") + rows_before)

@@ -15,7 +15,7 @@ from quayside.functions.conversions import trim_white_space
 from quayside.functions.csv_fields import MISSING_WORDS, field_value, header_names, raw_fields
 from quayside.functions.quoting import one_of, quote
 from quayside.functions.type_tests import COUNTERS, detected_type, value_kind
-from quayside.operators.scaling import computed_once
+from quayside.operators.scaling import computed_once, join_to_lines, key_sizes
 from quayside.operators.staging import (
     IS_DATA_LINE,
     IS_HEADER,
@@ -23,6 +23,7 @@ from quayside.operators.staging import (
     split_lines,
     without_byte_order_mark,
 )
+from quayside.scratch import Scratch
 from quayside.session import local_frame
 
 FILE = ["table_name", "file_id"]
@@ -41,13 +42,19 @@ def header_columns(lines: DataFrame) -> DataFrame:
     return by_position(headers(lines).withColumn("width", F.size("names")), "names", "column_name")
 
 
-def scan_cells(lines: DataFrame, file_headers: DataFrame) -> DataFrame:
+def under_headers(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """The split data lines of the files that have a header, each with that header's ``names``."""
+    stored, size = scratch.store_measured(headers(lines), **key_sizes(F.col("names")))
+    return split_lines(join_to_lines(lines.where(IS_DATA_LINE), stored, FILE, **size))
+
+
+def scan_cells(lines: DataFrame, scratch: Scratch) -> DataFrame:
     """One row per data line and header column, with the ``value`` or null if it is missing.
 
     Short lines are padded. Lines that are badly quoted or longer than the header are skipped.
     """
     rows = (
-        split_lines(lines.where(IS_DATA_LINE).join(file_headers, FILE))
+        under_headers(lines, scratch)
         .where("n_fields <= size(names)")
         .select(*FILE, "line_no", F.arrays_zip("names", "fields").alias("cells"))
     )

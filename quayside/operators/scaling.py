@@ -17,12 +17,14 @@ RANGE = "_range"
 
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 32 << 20
+MAX_LONG_FILES = 1000
 
 # Up to this size a Parquet file is often a single row group, which only one task can read.
 ROW_GROUP_BYTES = 128 << 20
 
 # Less Parquet than this is parsed sooner than another task is started.
 MIN_TASK_BYTES = 128 << 10
+FEW_ROWS = 5000
 
 
 def computed_once(rows: DataFrame, name: str, sql: str) -> DataFrame:
@@ -61,6 +63,27 @@ def broadcast_only_if_few(narrow: DataFrame, n_rows: int) -> DataFrame:
     return narrow if n_rows <= MAX_BROADCAST_ROWS else narrow.hint("merge")
 
 
+def join_to_lines(
+    lines: DataFrame, files: DataFrame, keys: Sequence[str], n_rows: int, n_bytes: int | None = 0
+) -> DataFrame:
+    """Give lines the columns of their files, whose size is given. Other lines are left out.
+
+    One file may hold a third of the lines. So if the files are too many to broadcast, those with
+    the most lines still are, and only the lines of the others are shuffled.
+    """
+    if can_broadcast(n_rows, n_bytes):
+        return lines.join(F.broadcast(files), list(keys))
+    sizes = lines.groupBy(F.xxhash64(*keys)).count().orderBy(F.desc("count"))
+    is_long = F.xxhash64(*keys).isin([row[0] for row in sizes.take(MAX_LONG_FILES)])
+    of_long = lines.where(is_long).join(F.broadcast(files.where(is_long)), list(keys))
+    return lines.where(~is_long).join(files.hint("merge"), list(keys)).union(of_long)
+
+
+def together_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Keep a handful of rows in one task, where grouping them takes no shuffle and no extra job."""
+    return rows.coalesce(1) if n_rows <= FEW_ROWS else rows
+
+
 def spread(rows: DataFrame, n_bytes: int) -> DataFrame:
     """Share a small Parquet input among the cores before its text is parsed.
 

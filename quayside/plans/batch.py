@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions.quoting import literal
 from quayside.operators.attempts import IS_SUCCESS
+from quayside.operators.scaling import together_if_few
 from quayside.plans.default_views import default_view_names
 
 RESULTS = """upload_id bigint, object_name string, status string, error string, warning string,
@@ -86,8 +87,10 @@ class Batch:
             {literal(self.poll_no)} AS poll_no, status, error,
             {start} AS started_at, {end} AS completed_at, {share} AS share_seconds,
             IF({IS_SUCCESS}, {etl_result}, NULL) AS etl_result)"""
+        results = self.results(spark)
         types = spark.read.schema(_COLUMN_TYPES).parquet(column_types_path(self.folder))
-        files = self.results(spark).join(types, "upload_id", "left")
+        results, types = (together_if_few(one, self.files_tried) for one in (results, types))
+        files = results.join(types.hint("merge"), "upload_id", "left")
         return files.selectExpr(f"to_json({document}) AS document")
 
     def __str__(self) -> str:

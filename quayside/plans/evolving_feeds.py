@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from quayside.functions.conversions import convert
 from quayside.functions.csv_fields import field_value
 from quayside.functions.quoting import literal
-from quayside.operators import detection, staging
-from quayside.operators.detection import FILE, POOLED_COLUMN
+from quayside.operators import detection
+from quayside.operators.detection import POOLED_COLUMN
 from quayside.plans.feeds import Feed, distinct_names, stored_name
 from quayside.scratch import Scratch
 from quayside.session import concurrently, local_frame
@@ -34,7 +34,7 @@ def rebuild_feeds(warehouse: Warehouse, lines: DataFrame) -> list[Feed]:
             layouts = _widest_layouts(lines, scratch).collect()
             numbered = [(layout.table_name, number) for number, layout in enumerate(layouts)]
             numbers = local_frame(spark, numbered, "table_name string, feed_no int")
-            staged = scratch.store_partitioned(_staged(lines, numbers), "feed_no")
+            staged = scratch.store_partitioned(_staged(lines, numbers, scratch), "feed_no")
         rebuilds = [
             partial(_rebuild, warehouse, layout, staged.where(F.col("feed_no") == number))
             for number, layout in enumerate(layouts)
@@ -57,13 +57,11 @@ def _widest_layouts(lines: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
-def _staged(lines: DataFrame, numbers: DataFrame) -> DataFrame:
+def _staged(lines: DataFrame, numbers: DataFrame, scratch: Scratch) -> DataFrame:
     """The ``fields`` of the data lines that are as wide as their header, with its ``names``."""
-    upper_case = F.transform("names", lambda name: F.upper(name))
-    headers = detection.headers(lines).withColumn("names", upper_case).join(numbers, "table_name")
-    rows = staging.split_lines(lines.where(staging.IS_DATA_LINE).join(headers, FILE))
-    columns = "file_id", "line_no", "names", "fields", "feed_no"
-    return rows.where("n_fields = size(names)").select(*columns)
+    rows = detection.under_headers(lines, scratch).where("n_fields = size(names)")
+    names = F.transform("names", lambda name: F.upper(name)).alias("names")
+    return rows.join(numbers, "table_name").select("file_id", "line_no", names, "fields", "feed_no")
 
 
 def _rebuild(warehouse: Warehouse, layout: Row, staged: DataFrame) -> Feed:

@@ -14,7 +14,7 @@ from quayside.files import Location
 from quayside.functions.conversions import to_integer
 from quayside.functions.quoting import literal
 from quayside.operators import attempts, detection, staging
-from quayside.operators.scaling import TURN, Ordered
+from quayside.operators.scaling import TURN, Ordered, join_to_lines, together_if_few
 from quayside.plans import validation
 from quayside.plans.batch import Batch, column_types_path, rejected_lines_path, results_path
 from quayside.plans.default_views import deploy_defaults
@@ -41,7 +41,8 @@ class _Staging:
         """The staged rows of the successful files, each with its typed id and its file's turn."""
         files = self.attempts.where(attempts.IS_SUCCESS).select("upload_id", TURN)
         rows = staging.staged_rows(self.lines).drop(events.KEY)
-        return rows.withColumnRenamed(attempts.TYPED_KEY, events.KEY).join(files, "upload_id")
+        typed = rows.withColumnRenamed(attempts.TYPED_KEY, events.KEY)
+        return join_to_lines(typed, files, ["upload_id"], self.totals["files_loaded"])
 
 
 class LoadJob:
@@ -176,8 +177,10 @@ def load_files(
 def _stage(landing: Landing, queue: Ordered, names_repeat: bool, scratch: Scratch) -> _Staging:
     """Files are read, split and their ids converted here, once. All later steps read the result."""
     parsed = staging.parse_lines(landing.read(queue))
-    lines = scratch.store(parsed.withColumn(attempts.TYPED_KEY, F.expr(to_integer(events.KEY))))
-    checked = attempts.check_uploads(queue.rows, lines)
+    keyed = parsed.withColumn(attempts.TYPED_KEY, F.expr(to_integer(events.KEY)))
+    lines, size = scratch.store_measured(keyed, n_rows=F.count("*"))
+    lines = together_if_few(lines, **size)
+    checked = attempts.check_uploads(together_if_few(queue.rows, queue.n_rows), lines)
     is_loaded = F.expr(attempts.IS_SUCCESS)
     rows_loaded = F.when(is_loaded, F.col("rows_staged")).otherwise(0)
     checked, totals = scratch.store_measured(
@@ -187,7 +190,7 @@ def _stage(landing: Landing, queue: Ordered, names_repeat: bool, scratch: Scratc
         rows_staged=F.sum(rows_loaded),
         rows_rejected=F.sum("rows_rejected"),
     )
-    return _Staging(lines, checked, queue.n_ranges, totals)
+    return _Staging(lines, together_if_few(checked, totals["files_tried"]), queue.n_ranges, totals)
 
 
 def _write_rejects(staged: _Staging, folder: str) -> None:

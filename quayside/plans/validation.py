@@ -15,7 +15,7 @@ from quayside import events
 from quayside.errors import SPARK_ERRORS, brief
 from quayside.operators.quality import variant_health
 from quayside.plans.default_views import default_view_names
-from quayside.session import concurrently, local_frame
+from quayside.session import concurrently, count_in_one_job, local_frame
 from quayside.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -77,7 +77,7 @@ def count_rows(warehouse: Warehouse, names: Iterable[str], minimum: int = 1) ->
 
     def count(name: str) -> RowCount:
         try:
-            rows = warehouse.read(name).count()
+            rows = count_in_one_job(warehouse.read(name))
         except SPARK_ERRORS as error:
             return RowCount(name, UNREADABLE, False, brief(error))
         if rows < minimum:

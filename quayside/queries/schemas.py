@@ -19,8 +19,7 @@ def csv_scan_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     This is what type detection sees: the usual spellings of a missing value are null, short lines
     are padded, and lines that are too long or badly quoted are skipped.
     """
-    headers = Scratch(spark).store(detection.headers(read_table(spark, data_dir, "feed_lines")))
-    return detection.scan_cells(_lines(spark, data_dir), headers)
+    return detection.scan_cells(_lines(spark, data_dir), Scratch(spark))
 
 
 def schema_profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -64,6 +65,14 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def count_in_one_job(rows: DataFrame) -> int:
+    """Tasks report their counts directly. ``DataFrame.count`` shuffles them to a second job."""
+    seen = Observation()
+    counted = rows.select(F.lit(1)).observe(seen, F.count("*").alias("n_rows"))
+    counted.write.format("noop").mode("overwrite").save()
+    return seen.get["n_rows"]
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list:
     """Run independent Spark actions side by side, under the caller's job tags."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

@@ -13,7 +13,7 @@ from quayside.errors import QuaysideError
 from quayside.files import Location
 from quayside.functions.quoting import literal
 from quayside.operators.discovery import current_objects, event_files
-from quayside.operators.scaling import TURN, Ordered, in_order
+from quayside.operators.scaling import TURN, Ordered, in_order, join_to_lines
 from quayside.operators.staging import without_byte_order_mark
 from quayside.scratch import Scratch
 from quayside.session import configure
@@ -54,6 +54,7 @@ def queue_of(uploads: DataFrame, order: Sequence[str], scratch: Scratch) -> Orde
         scratch,
         n_bytes=F.try_sum("size_bytes"),
         largest=F.max("size_bytes"),
+        name_bytes=F.sum(F.octet_length("object_name")),
         first_id=F.min("upload_id"),
         last_id=F.max("upload_id"),
     )
@@ -133,7 +134,8 @@ def read_files(
     damage = read.where("damage IS NOT NULL").dropDuplicates(["upload_id"])
     sound = files.join(damage, "upload_id", "left_anti") if found["n"] else files
     damaged = files.join(damage, "upload_id").select("object_name", "damage")
-    lines = read.join(sound, "upload_id").select("file_id", "object_name", "line_no", "line")
+    named = join_to_lines(read, sound, ["upload_id"], queue.n_rows, queue.measured["name_bytes"])
+    lines = named.select("file_id", "object_name", "line_no", "line")
     return FolderContents(lines, damaged, damaged.count() if found["n"] else 0)
 
 
@@ -186,5 +188,5 @@ class UploadLog:
         """Ids rise roughly with time, so their bounds let the scan skip old uploads' lines."""
         bounds = queue.measured["first_id"], queue.measured["last_id"]
         lines = self._lines().where(F.col("upload_id").between(*bounds))
-        wanted = lines.join(queue.rows.select("upload_id"), "upload_id", "left_semi")
+        wanted = join_to_lines(lines, queue.rows.select("upload_id"), ["upload_id"], queue.n_rows)
         return wanted.withColumn("damage", F.lit(None).cast("string"))

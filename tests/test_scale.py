@@ -104,6 +104,17 @@ def test_a_crowd_that_no_change_matches_stays_spread_out(spark, settings, crowde
     assert max(tasks.values()) <= 5000
 
 
+def test_the_lines_of_a_huge_file_are_not_shuffled(spark, settings, monkeypatch):
+    monkeypatch.setattr(scaling, "MAX_LONG_FILES", 2)
+    settings(AS_IF_LARGE)
+    lines = spark.range(0, 2400, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS file")
+    files = spark.range(2400).selectExpr("id AS file", "-id AS turn")
+    joined = scaling.join_to_lines(lines, files, ["file"], scaling.MAX_BROADCAST_ROWS + 1)
+    found = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert [row.turn + row.file for row in found] == [0] * 2400
+    assert max(Counter(row.task for row in found if row.file == 0).values()) == 100
+
+
 def test_only_the_batch_is_aggregated_by_sorting(spark, plan_of):
     rows = spark.range(10).selectExpr("id", "'x' AS value", "id AS _load_id", "id AS _line_no")
     plan = plan_of(merge.resolve(rows, rows, "id", newer_only=True), "simple")
@@ -150,7 +161,8 @@ def test_running_totals_continue_across_ranges(spark, settings):
 
 
 @pytest.mark.parametrize("name", ["etl_run_results", "run_cost_attribution"])
-def test_results_do_not_depend_on_partitioning(spark, settings, odd_dataset, name):
+def test_results_do_not_depend_on_partitioning(spark, settings, monkeypatch, odd_dataset, name):
+    monkeypatch.setattr(scaling, "FEW_ROWS", 0)
     settings(AS_IF_LARGE)
     assert_same_rows(QUERIES[name](spark, odd_dataset), getattr(Model(odd_dataset), name)())
 

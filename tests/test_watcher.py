@@ -78,6 +78,16 @@ def test_a_file_that_cannot_be_read_blocks_no_other(warehouse, tmp_path, monkeyp
     assert stored_names(warehouse) == ["1,good", "2,moved", "3,growing", "4,grown"]
 
 
+def test_a_poll_of_one_small_file_takes_few_jobs(spark, warehouse, tmp_path):
+    context = spark.sparkContext
+    for number in (1, 2):
+        land(tmp_path, f"{number}.csv", named_rows(f"{number},name"))
+        context.setJobGroup(f"{warehouse.namespace} {number}", "one poll")
+        assert poll_folder(warehouse, str(tmp_path)).validated
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup(f"{warehouse.namespace} 2")) <= 26
+
+
 def test_polls_with_only_failing_files_change_no_rows(warehouse, tmp_path):
     land(tmp_path, "bad.csv", named_rows("one,wrong"))
     watcher = watcher_of(warehouse, tmp_path)

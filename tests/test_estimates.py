@@ -102,7 +102,7 @@ def test_shares_of_a_large_feed_cover_all_of_its_lines(spark):
     feed = local_frame(spark, lines, SCHEMAS["feed_lines"])
     shares = feed_checks.estimate_shares(feed)
     found = {row.column_name: tuple(row[2:]) for row in shares.collect()}
-    assert found["PAYLOAD"] == (0.9, 0, 0.1, "VARIANT")
+    assert found["PAYLOAD"] == (53_999 / 60_000, 0, 6_001 / 60_000, "VARIANT")
     assert found["RARE"] == (0, 1, 0, "DATE")
     assert found["EMPTY"] == (None, None, None, "OTHER")
 

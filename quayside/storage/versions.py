@@ -113,11 +113,22 @@ class Version:
 
     def base_query(self, table_of: TableNamer) -> str:
         """The base is not shuffled: hidden keys are broadcast if few, or sent to their buckets."""
-        return self._visible({0: self.base}, table_of, bucketed=bool(self.base.n_buckets))
+        rows = f"SELECT {', '.join(self.select_list(self.base))} FROM {table_of(self.base)}"
+        hidden = self._hidden_keys(table_of, after=0)
+        if not hidden:
+            return rows
+        if not self.hides_few_keys and not self.base.n_buckets:
+            # Such a draft is never published. It is read once, to be written in buckets.
+            return self._without_hidden({0: self.base}, table_of)
+        key, strategy = quote(self.key), "BROADCAST" if self.hides_few_keys else "SHUFFLE_HASH"
+        return (
+            f"SELECT /*+ {strategy}(later) */ own.* FROM ({rows}) AS own "
+            f"LEFT ANTI JOIN ({hidden}) AS later ON own.{key} = later.{key}"
+        )
 
     def layers_query(self, table_of: TableNamer, skipped: int = 0) -> str:
         folders = {age: layer.rows for age, layer in enumerate(self.layers, 1) if age > skipped}
-        return self._visible(folders, table_of, bucketed=False)
+        return self._without_hidden(folders, table_of)
 
     def select_list(self, folder: Folder) -> list[str]:
         """SQL for the ``stored_columns``. Files that were written elsewhere hold JSON as text."""
@@ -133,34 +144,39 @@ class Version:
     def json_texts(self, folder: Folder) -> list[str]:
         return [name for name in self.variant_columns() if folder.columns[name].upper() == "STRING"]
 
-    def _visible(self, folders: dict[int, Folder], table_of: TableNamer, bucketed: bool) -> str:
+    def _hidden_keys(self, table_of: TableNamer, after: int) -> str:
+        return _union(
+            f"SELECT *, {age} AS _layer FROM {table_of(layer.hidden)}"
+            for age, layer in enumerate(self.layers, 1)
+            if layer.hidden and age > after
+        )
+
+    def _without_hidden(self, folders: dict[int, Folder], table_of: TableNamer) -> str:
+        """One join for all the folders. Spark would copy an anti-join into each of them."""
         rows = _union(
             f"SELECT {', '.join(self.select_list(folder))}, {age} AS _layer FROM {table_of(folder)}"
             for age, folder in folders.items()
         )
-        selected = f"{', '.join(map(quote, self.stored_columns))} FROM ({rows}) AS own"
-        hidden = _union(
-            f"SELECT *, {age} AS _layer FROM {table_of(layer.hidden)}"
-            for age, layer in enumerate(self.layers, 1)
-            if layer.hidden and age > min(folders)
-        )
+        columns = ", ".join(f"own.{quote(name)}" for name in self.stored_columns)
+        hidden = self._hidden_keys(table_of, after=min(folders))
         if not hidden:
-            return f"SELECT {selected}"
+            return f"SELECT {columns} FROM ({rows}) AS own"
 
-        def without_hidden(strategy: str, condition: str = "true") -> str:
+        def joined(strategy: str, condition: str = "true") -> str:
             key = quote(self.key)
-            return (
-                f"SELECT /*+ {strategy}(later) */ {selected}"
-                f" LEFT ANTI JOIN (SELECT * FROM ({hidden}) AS keys WHERE {condition}) AS later"
-                f" ON own.{key} = later.{key} AND own._layer < later._layer WHERE {condition}"
-            )
+            return f"""
+                SELECT /*+ {strategy}(later) */ {columns}
+                FROM (SELECT * FROM ({rows}) AS layers WHERE {condition}) AS own
+                LEFT JOIN (
+                    SELECT {key}, max(_layer) AS _layer FROM ({hidden}) AS keys
+                    WHERE {condition} GROUP BY {key}) AS later
+                ON own.{key} = later.{key}
+                WHERE coalesce(later._layer, 0) <= own._layer"""
 
         if self.hides_few_keys:
-            return without_hidden("BROADCAST")
-        if bucketed:
-            return without_hidden("SHUFFLE_HASH")
-        ordinary = without_hidden("MERGE", f"NOT {self.is_crowded}")
-        return _union([ordinary, without_hidden("BROADCAST", self.is_crowded)])
+            return joined("BROADCAST")
+        ordinary = joined("MERGE", f"NOT {self.is_crowded}")
+        return _union([ordinary, joined("BROADCAST", self.is_crowded)])
 
 
 def _union(queries: Iterable[str]) -> str:

@@ -100,9 +100,9 @@ class StoredTable:
 
     def create_if_absent(self, columns: Mapping[str, str]) -> bool:
         """Create the table empty, from names and SQL types. An existing one is left untouched."""
-        if self.exists():
-            return False
         with self._work.statement(f"CREATE TABLE IF NOT EXISTS {self._definition(columns)}"):
+            if self.exists():
+                return False
             self.publish(self._files.empty(self._empty_draft(columns)))
         return True
 

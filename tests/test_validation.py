@@ -56,9 +56,9 @@ def test_work_is_tagged_and_a_failed_step_is_recorded(spark, warehouse):
 def test_a_tagged_load_records_each_step_in_order(spark, sample_dataset):
     history = merges.tag_and_record_work(spark, sample_dataset).orderBy("start_time").collect()
     steps = [row.query_text.split()[0] for row in history]
-    assert steps == ["CREATE", "CREATE", "CREATE", "MERGE", "DROP", "CREATE", "CREATE", "SELECT"]
-    assert "country = 'DE'" in history[5].query_text
-    assert len({row.query_id for row in history}) == 8
+    assert steps == ["CREATE"] * 4 + ["MERGE", "DROP", "CREATE", "CREATE", "SELECT"]
+    assert "country = 'DE'" in history[6].query_text
+    assert len({row.query_id for row in history}) == 9
     assert all(row.query_tag == "event_etl" and row.total_elapsed_time > 0 for row in history)
 
 

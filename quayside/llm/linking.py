@@ -2,11 +2,12 @@
 
 1. Nodes with an equal band of registers share a bucket. Overlapping buckets are merged into a
    *neighbourhood*, so that a text travels once and not once for each band.
-2. A neighbourhood is cut into blocks that fit in a task. There, pairs with an equal band are
-   estimated from their sketches and then verified on their full sets. Pairs never become rows.
-3. Where there were several blocks, pairs across them are still open. An exact filter on each
-   text's rarest shingles regroups those nodes, which frees all that only share boilerplate. The
-   rest are judged block against block, except within the largest component found so far.
+2. A neighbourhood is cut into blocks that fit in a task and are no more than its fair share.
+   Its most central text joins every block. There, pairs with an equal band are estimated from
+   their sketches and then verified on their full sets. Pairs never become rows.
+3. Where there were several blocks, the *outsiders* of the largest component may still link across
+   them. If they fit in one block, it meets each of the others. If not, an exact filter on each
+   text's rarest shingles first regroups the nodes, which frees all that only share boilerplate.
 """
 
 from __future__ import annotations
@@ -18,11 +19,14 @@ from pyspark.sql import functions as F
 
 from quayside.llm import hyperminhash
 from quayside.llm.hyperminhash import Similarity
-from quayside.llm.joins import join_back, measured
+from quayside.llm.joins import Measured, join_back, measured
 from quayside.llm.tiles import LINKS, link_tile
 from quayside.operators.conflicts import connected_components
 from quayside.scratch import Scratch
 
+# Blocks are made smaller to occupy all tasks, but not below this many texts.
+MIN_BLOCK_TEXTS = 32
+
 
 class Linker:
     """Finds links that connect the nodes just as all similar pairs would."""
@@ -41,26 +45,46 @@ class Linker:
     def run(self) -> DataFrame:
         store, band = self._scratch.store, F.explode(_bands(self._similarity)).alias("bucket")
         banded = store(self._nodes.select("node", "n_shingles", band))
-        members = store(self._neighbourhoods(banded.withColumn("component", F.col("node"))))
-        contents = store(self._contents(members))
-        sized = self._with_totals(members, "home", n_blocks=self._n_blocks(F.lit(True)))
-        links = store(self._judge(self._tiles_within_blocks(sized), contents))
-
-        split = sized.where("n_blocks > 1")
-        if split.isEmpty():
-            return links.distinct()
-        roots = connected_components(links.distinct(), self._scratch)
-        components = split.select("node").distinct().join(roots, "node", "left")
-        known = components.select("node", F.coalesce("root", "node").alias("component"))
-        prefixes = self._rarest_shingles(contents.join(measured(known, self._scratch).side, "node"))
-        undecided = store(self._neighbourhoods(store(prefixes)))
+        alone = banded.withColumn("component", F.col("node"))
+        members = measured(self._neighbourhoods(alone), self._scratch)
+        contents, share = store(self._contents(members.rows)), _fair_share(members)
+        sized = self._with_totals(
+            members.rows,
+            "home",
+            n_blocks=F.greatest(self._n_blocks(F.lit(True)), F.ceil(F.count("*") / share)),
+            centre=F.max_by("node", "n_meetings"),
+        )
+        links = store(self._judge(self._tiles_within_blocks(sized), contents)).distinct()
+        split = sized.where("n_blocks > 1").select("home", "node", "n_shingles")
+        return links if split.isEmpty() else self._across_blocks(split, links, contents, share)
+
+    def _across_blocks(
+        self, split: DataFrame, links: DataFrame, contents: DataFrame, share: int
+    ) -> DataFrame:
+        """The links so far as stars, and those that the blocks of ``split`` kept apart."""
+        store, roots = self._scratch.store, connected_components(links, self._scratch)
         stars = roots.where("node > root").toDF("high", "low")
+        component = F.coalesce("root", "node").alias("component")
+        known = store(split.join(roots, "node", "left").select(*split.columns, component))
+        undecided = self._with_outsiders(known, share)
+        most_blocks = undecided.agg(F.max("n_outer")).first()[0]
+        if not most_blocks:
+            return stars
+        if most_blocks > 1:
+            scattered = undecided.where("n_outer > 1").select("node", "component").distinct()
+            texts = contents.join(measured(scattered, self._scratch).side, "node")
+            regrouped = store(self._neighbourhoods(store(self._rarest_shingles(texts))))
+            # The two kinds of neighbourhood must not share a name.
+            renamed = regrouped.withColumn("home", F.bitwise_not("home")).select(*known.columns)
+            direct = undecided.where("n_outer = 1")
+            undecided = direct.unionByName(self._with_outsiders(renamed, share))
         return stars.union(self._judge(self._tiles_across_blocks(undecided), contents)).distinct()
 
     def _neighbourhoods(self, bucketed: DataFrame) -> DataFrame:
         """Each node once for every ``home`` of its buckets that hold more than one component.
 
         A bucket's home is the lowest component that shares a bucket with one of its members.
+        ``n_meetings`` adds up the sizes of a node's buckets, and is highest for a central text.
         """
         buckets = bucketed.groupBy("bucket").agg(
             F.min("component").alias("low"),
@@ -70,9 +94,10 @@ class Linker:
         mixed = measured(buckets.where("low < high").drop("high"), self._scratch)
         nearest = F.min("low").over(Window.partitionBy("node"))
         placed = join_back(bucketed, mixed, "bucket", "n").withColumn("nearest", nearest)
-        placed = self._scratch.store(placed.drop("low", "n"))
+        placed = self._scratch.store(placed.drop("low").withColumnRenamed("n", "size"))
         homed = self._with_totals(placed, "bucket", home=F.min("nearest"))
-        return homed.select("home", "node", "n_shingles", "component").distinct()
+        members = homed.groupBy("home", "node", "n_shingles", "component")
+        return members.agg(F.sum("size").alias("n_meetings"))
 
     def _rarest_shingles(self, contents: DataFrame) -> DataFrame:
         """Buckets in which every linked pair is certain to meet.
@@ -102,33 +127,47 @@ class Linker:
         )
 
     def _tiles_within_blocks(self, members: DataFrame) -> DataFrame:
-        """Large neighbourhoods are dealt twice, so that the components of their blocks overlap."""
+        """Large neighbourhoods are dealt twice, so that the components of their blocks overlap.
+
+        Copies often resemble their original more than each other, so the centre meets them all.
+        """
         deals = F.sequence(F.lit(0), (F.col("n_blocks") > 1).cast("int"))
+        is_everywhere = (F.col("node") == F.col("centre")) & (F.col("deal") == 0)
+        drawn = F.array(F.pmod(F.xxhash64("node", "deal"), "n_blocks"))
+        blocks = F.when(is_everywhere, F.sequence(F.lit(0), F.col("n_blocks") - 1)).otherwise(drawn)
         return members.withColumn("deal", F.explode(deals)).select(
             "home",
             "node",
             "component",
             F.col("deal").alias("left"),
-            F.pmod(F.xxhash64("node", "deal"), "n_blocks").alias("right"),
+            F.explode(blocks).alias("right"),
             F.lit(0).alias("side"),
         )
 
-    def _tiles_across_blocks(self, members: DataFrame) -> DataFrame:
-        """Pair each block of outsiders with every block. The main component's come last."""
+    def _with_outsiders(self, members: DataFrame, share: int) -> DataFrame:
+        """The neighbourhoods with several components, and their blocks in and outside the largest.
+
+        The outsiders travel to each main block, so those are not cut smaller than they are.
+        """
         sizes = members.groupBy("home", "component").count()
         mains = sizes.groupBy("home").agg(
             F.max_by("component", "count").alias("main"), F.sum("count").alias("n")
         )
         in_main = F.col("component") == F.col("main")
         marked = join_back(members, measured(mains, self._scratch), "home", "n").drop("n")
-        sized = self._with_totals(
-            marked, "home", n_outer=self._n_blocks(~in_main), n_main=self._n_blocks(in_main)
-        )
+        n_shares = F.ceil(F.count_if(in_main) / F.greatest(F.count_if(~in_main), F.lit(share)))
+        n_main = F.greatest(self._n_blocks(in_main), n_shares)
+        sized = self._with_totals(marked, "home", n_outer=self._n_blocks(~in_main), n_main=n_main)
+        return sized.where("n_outer > 0")
+
+    def _tiles_across_blocks(self, members: DataFrame) -> DataFrame:
+        """Pair each block of outsiders with every block. The main component's come last."""
+        in_main = F.col("component") == F.col("main")
         n_outer, n_main, draw = F.col("n_outer"), F.col("n_main"), F.xxhash64("node")
         block = F.when(in_main, n_outer + F.pmod(draw, n_main)).otherwise(F.pmod(draw, n_outer))
         n_partners = F.when(in_main, n_outer).otherwise(n_outer + n_main)
         other = F.explode(F.sequence(F.lit(0), n_partners - 1))
-        paired = sized.where(n_outer > 0).select("*", block.alias("block"), other.alias("other"))
+        paired = members.select("*", block.alias("block"), other.alias("other"))
         return paired.select(
             "home",
             "node",
@@ -156,6 +195,12 @@ class Linker:
         return join_back(rows, measured(groups, self._scratch), key, "n").drop("n")
 
 
+def _fair_share(members: Measured) -> int:
+    """The number of members that each task of a shuffle would get if all got equally many."""
+    n_tasks = int(members.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(members.n_rows // n_tasks, MIN_BLOCK_TEXTS)
+
+
 def _bands(similarity: Similarity) -> Column:
     def keys_of(sketches: pa.Array) -> pa.Array:
         registers = np.frombuffer(b"".join(sketches.to_pylist()), np.uint16)

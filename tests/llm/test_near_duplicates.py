@@ -81,6 +81,27 @@ def test_texts_that_only_share_boilerplate_are_not_paired_across_blocks(spark, m
     assert 0 < len(paired) <= 20
 
 
+def test_copies_that_only_resemble_their_original_are_spread_and_never_paired(spark, monkeypatch):
+    original = prose("original", 204)
+    copies = [
+        [f"edit{n}" if place % 50 == 4 + n % 40 else word for place, word in enumerate(original)]
+        for n in range(400)
+    ]
+    sizes, judge = [], Linker._judge
+
+    def watched(linker, tiles, contents):
+        sizes.extend(row[-1] for row in tiles.groupBy("home", "left", "right").count().collect())
+        return judge(linker, tiles, contents)
+
+    monkeypatch.setattr(Linker, "_judge", watched)
+    rows = numbered(" ".join(words) for words in [*copies, original])
+    found = find_near_duplicates(frame(spark, rows)).collect()
+    assert bag(found) == bag(by_brute_force(rows))
+    assert {row.component_id for row in found} == {0}
+    assert max(sizes) < len(rows) / 4
+    assert sum(sizes) < 3 * len(rows)
+
+
 def test_no_documents(spark):
     assert find_near_duplicates(frame(spark, [])).collect() == []
 

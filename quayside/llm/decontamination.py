@@ -14,15 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.expressions import digest, find_all, indices, whole_text, with_computed
-from quayside.llm.joins import Measured, measured, without
+from quayside.llm.joins import Measured, measured, salted_join, screened, without
 from quayside.scratch import Scratch
 
 # Case and punctuation are ignored.
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
-# The 64-bit words of the filter that stands in for a benchmark too large to broadcast.
-SCREEN_CELLS = 1 << 20
-
 
 def _hashed_offsets(mask: str) -> list[int]:
     return [offset for offset, bit in enumerate(mask) if bit == "1"]
@@ -107,13 +104,14 @@ def _overlaps(
     hits = measured(_alignments(texts, items, tolerance, scratch), scratch)
 
     # Only documents with a hit are split again, and only their aligned words go any further.
-    suspects = with_computed(texts.join(hits.side, "key").dropDuplicates(["key"]), words=_words())
+    with_hits = screened(texts, hits, "key").join(hits.side, "key")
+    suspects = with_computed(with_hits.dropDuplicates(["key"]), words=_words())
     first = F.greatest("shift", F.lit(0))
     passage = F.slice("words", first + 1, F.col("shift") + F.col("item_size") - first)
     passages = suspects.select("key", "words", F.inline("alignments")).select(
         "key", "item", "shift", first.alias("first"), passage.alias("passage")
     )
-    return _verified(passages.join(items.side, "item"), tolerance)
+    return _verified(salted_join(passages, items, "item", scratch), tolerance)
 
 
 def _alignments(
@@ -126,7 +124,7 @@ def _alignments(
     seeds = _seeds(with_computed(texts, words=_words()), tolerance).select("key", "start", "seed")
     shift = (F.col("start") - F.col("item_start")).alias("shift")
     index = measured(item_seeds, scratch)
-    hits = (seeds if index.is_small else _screened(seeds, index.rows)).join(index.side, "seed")
+    hits = salted_join(screened(seeds, index, "seed"), index, "seed", scratch)
     return (
         hits.select("key", "item", "item_size", shift)
         .distinct()
@@ -135,15 +133,6 @@ def _alignments(
     )
 
 
-def _screened(seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
-    """Drop most seeds that no item has before their shuffle, by a Bloom filter of fixed size."""
-    cell = F.pmod("seed", F.lit(SCREEN_CELLS)).alias("cell")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(seed >> {at} & 63))" for at in (40, 46, 52)))
-    screen = item_seeds.groupBy(cell).agg(F.bit_or(bits).alias("set_bits"))
-    probed = seeds.select("*", cell).join(F.broadcast(screen), "cell")
-    return probed.where(F.col("set_bits").bitwiseAND(bits) == bits).select(*seeds.columns)
-
-
 def _seeds(rows: DataFrame, tolerance: Tolerance) -> DataFrame:
     """A row for each ``start`` in ``words`` and each mask that fits there, with its ``seed``."""
     words, start = F.col("words"), F.col("start")

@@ -1,4 +1,4 @@
-"""Joins that broadcast only what was measured to be small, and never shuffle a hot key."""
+"""Joins that broadcast only what was measured to be small, and never pile up a hot key."""
 
 from __future__ import annotations
 
@@ -15,6 +15,11 @@ MAX_BROADCAST_BYTES = 16 << 20
 # A key is hot if it has more than this fraction of all rows, so there are fewer than this many.
 MAX_HOT_KEYS = 10_000
 
+# The 64-bit cells of the Bloom filter that stands in for keys too many to broadcast. With more
+# keys than this in each cell it would pass a good third of all others, and is not worth building.
+SCREEN_CELLS = 1 << 20
+MAX_KEYS_PER_CELL = 28
+
 
 @dataclass(frozen=True)
 class Measured:
@@ -61,12 +66,56 @@ def join_back(
     return rows.join(hot, key).unionByName(ordinary)
 
 
+def salted_join(rows: DataFrame, other: Measured, key: str, scratch: Scratch) -> DataFrame:
+    """An inner join in which one key may have most of the ``rows``.
+
+    If ``other`` is too large to broadcast, each hot key's rows are dealt into parts that are not
+    hot, and its partners are copied to each part.
+    """
+    if other.is_small:
+        return rows.join(other.side, key)
+    stored = measured(rows.withColumn("_serial", F.monotonically_increasing_id()), scratch)
+    n_parts = F.ceil(F.count("*") * MAX_HOT_KEYS / max(stored.n_rows, MAX_HOT_KEYS))
+    sized = stored.rows.groupBy(key).agg(n_parts.alias("_n_parts"))
+    hot = F.broadcast(scratch.store(sized.where("_n_parts > 1")))
+
+    parts = F.coalesce("_n_parts", F.lit(1))
+    dealt = stored.rows.join(hot, key, "left")
+    dealt = dealt.withColumn("_part", F.pmod(F.xxhash64("_serial"), parts))
+    copied = other.rows.join(hot, key, "left")
+    copied = copied.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt.join(copied.hint("merge"), [key, "_part"]).drop("_serial", "_part", "_n_parts")
+
+
+def screened(rows: DataFrame, keys: Measured, key: str) -> DataFrame:
+    """The rows whose key is among ``keys``, and a few more, so that less goes into a shuffle."""
+    return _probed(rows, keys, key).where("_passes").drop("_passes")
+
+
+def _probed(rows: DataFrame, keys: Measured, key: str) -> DataFrame:
+    """Add whether each row ``_passes`` a Bloom filter of fixed size; all do if none is needed."""
+    if keys.is_small or keys.n_rows > SCREEN_CELLS * MAX_KEYS_PER_CELL:
+        return rows.withColumn("_passes", F.lit(True))
+    cell = F.pmod(F.xxhash64(key), F.lit(SCREEN_CELLS)).alias("_cell")
+    each = (f"shiftleft(1L, int(xxhash64({key}) >> {at} & 63))" for at in (40, 46, 52))
+    bits = F.expr(" | ".join(each))
+    screen = keys.rows.groupBy(cell).agg(F.bit_or(bits).alias("_set_bits"))
+    probed = rows.select("*", cell).join(F.broadcast(screen), "_cell", "left")
+    passes = F.col("_set_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.select(*rows.columns, passes.alias("_passes"))
+
+
 def keyed(docs: DataFrame, key: Column) -> DataFrame:
     """A ``key`` beside each whole ``row``, so that no name of the caller's can clash."""
     return docs.select(key.alias("key"), F.struct("*").alias("row"))
 
 
 def without(docs: DataFrame, key: Column, unwanted: DataFrame, scratch: Scratch) -> DataFrame:
-    """The documents, unchanged, whose key is not in the ``key`` column of ``unwanted``."""
+    """The documents, unchanged, whose key is not in the ``key`` column of ``unwanted``.
+
+    If those keys are too many to broadcast, documents that a screen clears skip the shuffle.
+    """
     keys = measured(unwanted.select("key").distinct(), scratch)
-    return keyed(docs, key).join(keys.side, "key", "left_anti").select("row.*")
+    probed = _probed(keyed(docs, key), keys, "key")
+    acquitted = probed.where("_passes").join(keys.side, "key", "left_anti")
+    return acquitted.unionByName(probed.where("NOT _passes")).select("row.*")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm import hyperminhash
 from quayside.llm.hyperminhash import Similarity
-from quayside.llm.joins import Measured, join_back, measured
+from quayside.llm.joins import Measured, join_back, measured, screened
 from quayside.llm.tiles import LINKS, link_tile
 from quayside.operators.conflicts import connected_components
 from quayside.scratch import Scratch
@@ -120,7 +120,8 @@ class Linker:
         candidates = measured(members.select("node").distinct(), self._scratch)
         wanted = self._nodes.join(candidates.side, "node")
         digests = measured(wanted.select("digest", "n_copies"), self._scratch)
-        texts = join_back(self._texts.drop("doc_id"), digests, "digest", "n_copies")
+        likely = screened(self._texts.drop("doc_id"), digests, "digest")
+        texts = join_back(likely, digests, "digest", "n_copies")
         once_each = texts.select("digest", "text").dropDuplicates(["digest"])
         return wanted.join(once_each, "digest").select(
             "node", "n_shingles", "sketch", "text", _bands(self._similarity)

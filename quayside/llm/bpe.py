@@ -24,6 +24,9 @@ from quayside.llm.vocabulary import Vocabulary
 # A task forgets the words, pairs or steps that it has worked out once there are this many.
 MAX_REMEMBERED = 500_000
 
+# Sorted words go into tries of this many, which keeps the tries small and the prefixes together.
+TRIE_WORDS = 4096
+
 _WORD = -1
 
 
@@ -70,27 +73,37 @@ class Encoder:
         self._ids = {vocabulary.spellings[token]: token for token in vocabulary.origins}
         self._beginnings = {token[:n] for token in self._ids for n in range(1, len(token) + 1)}
         self._lengths = [len(spelling) for spelling in vocabulary.spellings]
-        self._words: dict[bytes, bytes] = {}
+        self._known = _word_table((word, [id_]) for word, id_ in vocabulary.special.items())
         self._pairs: dict[int, bool] = {}
         self._steps: dict[tuple[bytes, int], tuple[bytes, list[tuple[int, int]]]] = {}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        for memory in (self._words, self._pairs, self._steps):
+        for memory in (self._pairs, self._steps):
             if len(memory) > MAX_REMEMBERED:
                 memory.clear()
-        for token, id_ in self._vocabulary.special.items():
-            self._words[token] = array("i", [id_]).tobytes()
+        if len(self._known) > MAX_REMEMBERED:
+            self._known = self._known[: len(self._vocabulary.special)]
 
         words, bounds = self._vocabulary.pretokenizer.split(texts)
         numbered = words.dictionary_encode()
-        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self._walk(_trie(word for word in distinct if word not in self._words))
-        encodings = pa.array([self._words[word] for word in distinct], pa.large_binary())
-        data, offsets = utf8(encodings.take(numbered.indices))
+        data, offsets = utf8(self._encodings(numbered.dictionary).take(numbered.indices))
         return pa.ListArray.from_arrays((offsets[bounds] // 4).astype("i4"), data.view("i4"))
 
-    def _walk(self, trie: dict) -> None:
-        """Encode the trie's words. ``last[n]`` is the last token of the path's first n bytes."""
+    def _encodings(self, distinct: pa.Array) -> pa.Array:
+        """The packed ids of each word. Only those that are not yet known go into a trie."""
+        known = self._known.filter(pc.is_in(self._known["word"], distinct))
+        new = distinct.filter(pc.invert(pc.is_in(distinct, known["word"])))
+        ordered = new.sort().to_numpy(zero_copy_only=False)
+        learned = [
+            _word_table(self._walk(_trie(ordered[start : start + TRIE_WORDS])))
+            for start in range(0, len(ordered), TRIE_WORDS)
+        ]
+        self._known = pa.concat_batches([self._known, *learned])
+        used = pa.concat_batches([known, *learned])
+        return used["ids"].take(pc.index_in(distinct, used["word"]))
+
+    def _walk(self, trie: dict) -> Iterator[tuple[bytes, list[int]]]:
+        """Each word and its ids. ``last[n]`` is the last token of the path's first n bytes."""
         steps, pairs, n_ids = self._steps, self._pairs, len(self._lengths)
         last = [0]
         waiting = [(byte, node, 1, b"") for byte, node in trie.items()]
@@ -109,7 +122,7 @@ class Encoder:
             last[depth:] = (token,)
             for byte, child in node.items():
                 if byte == _WORD:
-                    self._words[child] = self._read_back(last)
+                    yield child, self._read_back(last)
                 else:
                     waiting.append((byte, child, depth + 1, tail))
 
@@ -123,13 +136,19 @@ class Encoder:
         self._steps[tail, byte] = longer, endings
         return longer, endings
 
-    def _read_back(self, last: list[int]) -> bytes:
-        ids, depth = array("i"), len(last) - 1
+    def _read_back(self, last: list[int]) -> list[int]:
+        ids, depth = [], len(last) - 1
         while depth:
             ids.append(last[depth])
             depth -= self._lengths[last[depth]]
-        ids.reverse()
-        return ids.tobytes()
+        return ids[::-1]
+
+
+def _word_table(encoded: Iterable[tuple[bytes, list[int]]]) -> pa.RecordBatch:
+    """Words and their ids as 32-bit integers, in a fraction of a dictionary's memory."""
+    packed = {word: array("i", ids).tobytes() for word, ids in encoded}
+    columns = [pa.array(list(column), pa.large_binary()) for column in (packed, packed.values())]
+    return pa.record_batch(columns, ["word", "ids"])
 
 
 def _trie(words: Iterable[bytes]) -> dict:

parent_maintenance: stop rereading staged rows and the table

Symptom: Each daily merge scanned all staged rows three times and the table's keys twice, and a rewrite counted the keys once more.
Evidence: On 450,000 staged and 553,600 stored rows it read 29,099,923 rows in 247 scans and 155 stages, with 200 MB shuffled and 71 broadcasts.
Fix: Store the accepted rows once, partitioned by day; write a layer from the changes and their match counts unless matched rows keep a column or have a hot key; let a rewrite reuse the hot keys its merge found.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1731 -> 1458 s, shuffle 2.80 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 2.77 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 5749 -> 4755 s, shuffle 17.91 -> 16.61 GB, spill 0.00 -> 0.00 GB, read 27.39 -> 16.50 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1736 -> 1475 s, shuffle 2.75 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 2.73 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -6,7 +6,7 @@ that has its key; null keys never match.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -126,6 +126,20 @@ class Changes:
         """The lower-case names of the columns that a change replaces in a row it matches."""
         return set(map(str.lower, self.rows.columns)) - set(map(str.lower, (self.key, *keep)))
 
+    def replace_whole_rows(self, columns: Mapping[str, str], keep: Collection[str]) -> bool:
+        """Whether a matched row with these columns and SQL types keeps nothing of its own.
+
+        It does keep a floating-point key, since 0.0 matches -0.0.
+        """
+        types = {name.lower(): sql_type.upper() for name, sql_type in columns.items()}
+        key_type = types.pop(self.key.lower())
+        return key_type not in ("FLOAT", "DOUBLE") and set(types) <= self.overwritten_columns(keep)
+
+    def once_per_match(self) -> DataFrame:
+        """Each update as often as the target has its key, and each insert once."""
+        copies = F.explode(F.sequence(F.lit(1), F.greatest(MATCHES, F.lit(1))))
+        return self.rows.withColumn(MATCHES, copies).drop(MATCHES)
+
     def join(
         self, target: DataFrame, joined: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> DataFrame:

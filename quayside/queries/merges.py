@@ -156,10 +156,14 @@ def parent_maintenance(spark: SparkSession, data_dir: str, keep_versions: int =
     accepted = upsert.accept_loads(warehouse, _staged(spark, data_dir))
     staged_on = F.col("staged_at").cast("date")
     versions, numbers = [(0, None, table.row_count())], [table.version().number]
-    for (day,) in sorted(accepted.select(staged_on).distinct().collect()):
-        result = upsert.merge_accepted(table, accepted.where(staged_on == day))
-        versions.append((len(versions), day, result.total_rows))
-        numbers.append(table.version().number)
+    with Scratch(spark) as scratch:
+        # Stored by day, so that a merge reads only its own rows however many days there are.
+        dated = staging.typed_rows(accepted, only=[events.KEY]).withColumn("staged_on", staged_on)
+        by_day = scratch.store_partitioned(dated.drop("staged_at"), "staged_on")
+        for (day,) in sorted(by_day.select("staged_on").distinct().collect()):
+            result = upsert.merge_accepted(table, by_day.where(F.col("staged_on") == day))
+            versions.append((len(versions), day, result.total_rows))
+            numbers.append(table.version().number)
 
     maintain(warehouse, table.name, keep_versions)
     numbers[-1] = table.version().number

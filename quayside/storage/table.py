@@ -243,7 +243,8 @@ class StoredTable:
         changes, current = pending.changes, pending.version
         if not self._files.takes_layer(current, changes.key):
             merged = changes.apply_to(self._files.read(current, whole_rows=True), keep)
-            return self._files.with_base(_after(current), merged, changes.key)
+            # All keys of the table were counted for these changes, and a merge repeats no new key.
+            return self._files.with_base(_after(current), merged, changes.key, changes.hot_keys)
 
         n_rows = self.row_count(current.number) + changes.inserted
         hot_keys = tuple({*current.hot_keys, *changes.hot_keys})
@@ -251,9 +252,13 @@ class StoredTable:
         types = current.stored_columns.items()
         if not changes.updated:
             return self._files.with_layer(draft, merge.conformed(changes.rows, types), None)
-        # The columns that matched rows lose anyway are not read.
-        moved = self.overwritten_rows(pending).drop(*changes.overwritten_columns(keep))
-        merged = changes.apply_to(merge.conformed(moved, types), keep)
+        # The rows of a hot key come from the table, or one task would have to make them all.
+        if changes.replace_whole_rows(current.stored_columns, keep) and not changes.hot_keys:
+            merged = merge.conformed(changes.once_per_match(), types)
+        else:
+            # The columns that matched rows lose anyway are not read.
+            moved = self.overwritten_rows(pending).drop(*changes.overwritten_columns(keep))
+            merged = changes.apply_to(merge.conformed(moved, types), keep)
         return self._files.with_layer(draft, merged, changes.updated_keys())
 
     def unchanged(self) -> Version:

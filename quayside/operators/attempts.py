@@ -17,7 +17,6 @@ from quayside.operators.scaling import (
     broadcast_only_if_few,
     running_totals,
     splittable,
-    together_if_few,
 )
 from quayside.operators.staging import IS_REJECTED, IS_STAGED
 
@@ -32,12 +31,14 @@ ALL_REJECTED = "every record was rejected: check the delimiter, the quoting and
 def check_uploads(uploads: DataFrame, parsed: DataFrame) -> DataFrame:
     """Add ``rows_staged``, ``rows_rejected``, ``status``, ``error`` and ``warning`` to each upload.
 
-    A file fails if it has no lines at all, is damaged, or stages an unreadable id.
+    A file fails if it has no lines at all, is damaged, or stages an unreadable id. Its staged rows
+    without an id are counted in ``rows_keyless``.
     """
     is_staged, own_columns = F.expr(IS_STAGED), ["object_name", TURN, RANGE]
     is_unreadable = is_staged & F.isnotnull("id") & F.isnull(TYPED_KEY)
     contents = parsed.groupBy("upload_id", "damage").agg(
         F.count_if(is_staged).alias("rows_staged"),
+        F.count_if(is_staged & F.isnull("id")).alias("rows_keyless"),
         F.count_if(F.expr(IS_REJECTED)).alias("rows_rejected"),
         F.min(F.when(is_unreadable, F.col("line_no"))).alias("first_bad_line"),
     )
@@ -79,26 +80,27 @@ def file_results(
     updates that one row.
     """
     matches = changes.rows.select("id", merge.MATCHES, merge.FIRST_SENT)
-    inserted = together_if_few(changes.inserts(), changes.n_rows).select(
-        F.col(merge.FIRST_SENT).alias(TURN), F.lit(1).alias("inserted")
-    )
-    updated = (
+    is_update = (F.col(merge.MATCHES) > 0) | (F.col(TURN) > F.col(merge.FIRST_SENT))
+    of_keys = (
         sent.select(TURN, "id")
         .distinct()
         .join(broadcast_only_if_few(matches, changes.n_rows), "id")
-        .where((F.col(merge.MATCHES) > 0) | (F.col(TURN) > F.col(merge.FIRST_SENT)))
-        .select(TURN, F.greatest(merge.MATCHES, F.lit(1)).alias("updated"))
-    )
-    counts = (
-        inserted.unionByName(updated, allowMissingColumns=True)
         .groupBy(TURN)
-        .agg(F.sum("inserted").alias("inserted"), F.sum("updated").alias("updated"))
+        .agg(
+            F.count_if(~is_update).alias("inserted"),
+            F.sum(F.when(is_update, F.greatest(merge.MATCHES, F.lit(1)))).alias("updated"),
+        )
+    )
+    keyless = F.when(F.expr(IS_SUCCESS), F.col("rows_keyless")).otherwise(0)
+    results = (
+        attempts.join(of_keys.hint("merge"), TURN, "left")
+        .fillna(0, ["inserted", "updated"])
+        .withColumn("inserted", F.col("inserted") + keyless)
     )
-    results = attempts.join(counts.hint("merge"), TURN, "left").fillna(0, ["inserted", "updated"])
     return (
         running_totals(results, n_ranges, {"grown_by": F.col("inserted")})
         .withColumn("total_rows", F.col("grown_by") + rows_before)
-        .drop(TURN, RANGE, "grown_by")
+        .drop(TURN, RANGE, "rows_keyless", "grown_by")
     )
 
 
@@ -106,4 +108,4 @@ def empty_results(attempts: DataFrame, n_rows: int) -> DataFrame:
     """:func:`file_results` for a batch that has no accepted rows."""
     counts = {"inserted": 0, "updated": 0, "total_rows": n_rows}
     columns = {name: F.lit(count).cast("bigint") for name, count in counts.items()}
-    return attempts.drop(TURN, RANGE).withColumns(columns)
+    return attempts.drop(TURN, RANGE, "rows_keyless").withColumns(columns)

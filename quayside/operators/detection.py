@@ -96,11 +96,14 @@ def detect_files(lines: DataFrame) -> DataFrame:
     return with_type(profile_files(lines)).select(*FILE_COLUMN, "column_type")
 
 
-def detect_parsed_files(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
+def detect_parsed_files(
+    parsed: DataFrame, columns: Sequence[str], header_lines: DataFrame
+) -> DataFrame:
     """As :func:`detect_files`, for uploads whose lines have been parsed into ``columns`` already.
 
     Gives each ``upload_id`` with a readable header its ``columns`` as (position, name, type).
-    Only the few lines of another width are split again.
+    Only the few lines of another width are split again. ``header_lines`` are at least the headers
+    among ``parsed``, which is thus read only once.
     """
     resplit = f"transform({raw_fields('line')}, raw -> {field_value('raw')})"
     texts = f"IF(problem IS NULL, array({', '.join(map(quote, columns))}), {resplit}) AS texts"
@@ -109,7 +112,7 @@ def detect_parsed_files(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
     values = cells.where(f"NOT {one_of('value', MISSING_WORDS)}")
     kinds = _count_kinds(values, ["upload_id", "position", "n_fields"])
 
-    written = without_byte_order_mark(parsed.select("upload_id", "line_no", "line"))
+    written = without_byte_order_mark(header_lines.select("upload_id", "line_no", "line"))
     names = headers(written, ["upload_id"])
     no_values = by_position(names, "names", "name").select("upload_id", "position")
     profiles = (

@@ -37,6 +37,7 @@ def resolve(
     key: str,
     order: Sequence[str] = ORIGIN,
     newer_only: bool = False,
+    keyless: DataFrame | None = None,
 ) -> DataFrame:
     """The changes that a source makes: its last row of each key, and every row without a key.
 
@@ -46,6 +47,7 @@ def resolve(
 
     Keys that crowd the target but are not changed, null among them, get a row as well, without
     ``FIRST_SENT``. Only the source's rows are sorted, and both sides shrink before their shuffle.
+    A caller that has the source's ``keyless`` rows at hand spares it a second pass for them.
     """
     key_column, first_sent = F.col(quote(key)), F.col(order[0])
     others = [quote(name) for name in source.columns if name.lower() != key.lower()]
@@ -57,7 +59,8 @@ def resolve(
             F.min(first_sent).alias(FIRST_SENT),
         )
     )
-    keyless = source.where(key_column.isNull())
+    if keyless is None:
+        keyless = source.where(key_column.isNull())
     held, is_change = [F.count("*").alias(MATCHES)], F.col(FIRST_SENT).isNotNull()
     if newer_only:
         held.append(F.max(_position(*order)).alias("_last_held"))

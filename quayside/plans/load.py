@@ -13,7 +13,7 @@ from quayside import events
 from quayside.files import Location
 from quayside.functions.conversions import to_integer
 from quayside.functions.quoting import literal
-from quayside.operators import attempts, detection, staging
+from quayside.operators import attempts, detection, scaling, staging
 from quayside.operators.scaling import TURN, Ordered, join_to_lines, together_if_few
 from quayside.plans import validation
 from quayside.plans.batch import Batch, column_types_path, rejected_lines_path, results_path
@@ -30,17 +30,29 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class _Staging:
-    """The files of a batch after they have been read and checked. ``lines`` are parsed."""
+    """The files of a batch after they have been read and checked. ``lines`` are parsed.
+
+    ``unusual_lines`` repeats the headers, the rejected lines and the rows without an id. Several
+    steps want only those, and need not search all lines for them.
+    """
 
     lines: DataFrame
+    unusual_lines: DataFrame
     attempts: DataFrame
     n_ranges: int
     totals: dict[str, int]
 
     def accepted_rows(self) -> DataFrame:
         """The staged rows of the successful files, each with its typed id and its file's turn."""
+        return self._accepted(self.lines)
+
+    def keyless_rows(self) -> DataFrame:
+        """Those of the :meth:`accepted_rows` that have no id."""
+        return self._accepted(self.unusual_lines.where(F.isnull(attempts.TYPED_KEY)))
+
+    def _accepted(self, lines: DataFrame) -> DataFrame:
         files = self.attempts.where(attempts.IS_SUCCESS).select("upload_id", TURN)
-        rows = staging.staged_rows(self.lines).drop(events.KEY)
+        rows = staging.staged_rows(lines).drop(events.KEY)
         typed = rows.withColumnRenamed(attempts.TYPED_KEY, events.KEY)
         return join_to_lines(typed, files, ["upload_id"], self.totals["files_loaded"])
 
@@ -137,7 +149,7 @@ class LoadJob:
         return Batch(**receipt) if receipt else None
 
     def _write_merged(self, staged: _Staging, folder: str, scratch: Scratch) -> Version:
-        """Write the merged table and the result of each file side by side; return the draft."""
+        """Write the merged table and the result of each file; return the draft."""
         if not staged.totals["rows_staged"]:
             results = attempts.empty_results(staged.attempts, self.table.row_count())
             results.write.parquet(results_path(folder))
@@ -150,16 +162,15 @@ class LoadJob:
             scratch,
             order=[TURN, "_line_no"],
             convert=staging.typed_rows,
+            keyless=staging.with_origin(staged.keyless_rows(), "upload_id"),
         )
-
-        def write_results() -> None:
-            results = attempts.file_results(
-                staged.attempts, staged.n_ranges, rows, pending.changes, self.table.row_count()
-            )
-            results.write.parquet(results_path(folder))
-
-        writes = [lambda: self.table.write_merged(pending), write_results]
-        return concurrently(self._spark, writes)[0]
+        draft = self.table.write_merged(pending)
+        rows_before = draft.n_rows - pending.changes.inserted
+        results = attempts.file_results(
+            staged.attempts, staged.n_ranges, rows, pending.changes, rows_before
+        )
+        results.write.parquet(results_path(folder))
+        return draft
 
 
 def load_files(
@@ -180,6 +191,9 @@ def _stage(landing: Landing, queue: Ordered, names_repeat: bool, scratch: Scratc
     keyed = parsed.withColumn(attempts.TYPED_KEY, F.expr(to_integer(events.KEY)))
     lines, size = scratch.store_measured(keyed, n_rows=F.count("*"))
     lines = together_if_few(lines, **size)
+    unusual = lines.where(F.expr(staging.IS_HEADER) | F.isnull(attempts.TYPED_KEY))
+    if size["n_rows"] > scaling.FEW_ROWS:
+        unusual = scratch.store(unusual)
     checked = attempts.check_uploads(together_if_few(queue.rows, queue.n_rows), lines)
     is_loaded = F.expr(attempts.IS_SUCCESS)
     rows_loaded = F.when(is_loaded, F.col("rows_staged")).otherwise(0)
@@ -190,15 +204,16 @@ def _stage(landing: Landing, queue: Ordered, names_repeat: bool, scratch: Scratc
         rows_staged=F.sum(rows_loaded),
         rows_rejected=F.sum("rows_rejected"),
     )
-    return _Staging(lines, together_if_few(checked, totals["files_tried"]), queue.n_ranges, totals)
+    checked = together_if_few(checked, totals["files_tried"])
+    return _Staging(lines, unusual, checked, queue.n_ranges, totals)
 
 
 def _write_rejects(staged: _Staging, folder: str) -> None:
     if staged.totals["rows_rejected"]:
-        staging.rejected_lines(staged.lines).write.parquet(rejected_lines_path(folder))
+        staging.rejected_lines(staged.unusual_lines).write.parquet(rejected_lines_path(folder))
 
 
 def _write_column_types(staged: _Staging, folder: str) -> None:
     """Each file's own types are recorded to show drift. They never change what is loaded."""
-    types = detection.detect_parsed_files(staged.lines, events.COLUMNS)
+    types = detection.detect_parsed_files(staged.lines, events.COLUMNS, staged.unusual_lines)
     types.write.parquet(column_types_path(folder))

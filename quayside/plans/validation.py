@@ -80,9 +80,7 @@ def count_rows(warehouse: Warehouse, names: Iterable[str], minimum: int = 1) ->
             rows = count_in_one_job(warehouse.read(name))
         except SPARK_ERRORS as error:
             return RowCount(name, UNREADABLE, False, brief(error))
-        if rows < minimum:
-            return RowCount(name, rows, False, f"fewer than {minimum} rows")
-        return RowCount(name, rows, True, None)
+        return _judged(name, rows, minimum)
 
     return concurrently(warehouse.spark, [partial(count, name) for name in names])
 
@@ -97,18 +95,29 @@ def validate(
 ) -> ValidationReport:
     """Count the table and its default views, check its metadata column and take a sample."""
     checks = [
-        lambda: count_rows(warehouse, [table, *default_view_names(table)], minimum),
+        lambda: count_rows(warehouse, default_view_names(table), minimum),
         lambda: _rows_or_none(lambda: variant_health(warehouse.read(table), table)),
         lambda: _rows_or_none(lambda: sample_rows(warehouse, table, REPORT_SAMPLE_ROWS)),
     ]
     counted = f"COUNT(*), COUNT({events.METADATA}), COUNT({events.METADATA}:user_id)"
     with warehouse.work.statement(f"SELECT {counted} FROM {table}"):
-        counts, metadata, sample = concurrently(warehouse.spark, checks)
+        of_views, metadata, sample = concurrently(warehouse.spark, checks)
+        # The metadata check has counted the table, unless it could not run.
+        if metadata:
+            counts = [_judged(table, metadata[0].total_rows, minimum), *of_views]
+        else:
+            counts = count_rows(warehouse, [table], minimum) + of_views
     report = ValidationReport(table, counts, metadata[0] if metadata else None, sample or [])
     log.log(logging.INFO if report.ok else logging.WARNING, "%s", report)
     return report
 
 
+def _judged(name: str, rows: int, minimum: int) -> RowCount:
+    if rows < minimum:
+        return RowCount(name, rows, False, f"fewer than {minimum} rows")
+    return RowCount(name, rows, True, None)
+
+
 def _rows_or_none(check: Callable[[], DataFrame]) -> list[Row] | None:
     try:
         return check().collect()

@@ -220,14 +220,16 @@ class StoredTable:
         order: Sequence[str] = merge.ORIGIN,
         newer_only: bool = False,
         convert: Callable[[DataFrame], DataFrame] | None = None,
+        keyless: DataFrame | None = None,
     ) -> PendingMerge:
         """Work out what the rows would change. ``convert`` is applied to the winning rows only.
 
-        Of the table only the key is read, and with ``newer_only`` the origin.
+        Of the table only the key is read, and with ``newer_only`` the origin. ``keyless`` are
+        those of the rows that have no key, if they can be read more cheaply than all.
         """
         current = self.version()
         stored = self._contested_rows(current, rows, key, scratch, keyless_too=newer_only)
-        winners = merge.resolve(rows, stored, key, order, newer_only)
+        winners = merge.resolve(rows, stored, key, order, newer_only, keyless)
         changes = merge.Changes.store(convert(winners) if convert else winners, key, scratch)
         return PendingMerge(changes, current)
 

@@ -1,18 +1,27 @@
 """Jobs go over a large input no more often than they must, and odd rows come out right."""
 
+import re
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from quayside.operators import merge
+from quayside import events
+from quayside.operators import merge, scaling
+from quayside.plans import validation
+from quayside.plans.batch import column_types_path, rejected_lines_path
+from quayside.plans.load import load_files
 from quayside.queries import merges
+from quayside.queries.common import open_warehouse
 from quayside.session import local_frame
 from quayside.sources.dataset import SCHEMAS, table_path
 from quayside.storage.layout import REWRITE_RARELY
-from quayside.storage.table import MergeResult
+from quayside.storage.table import MergeResult, StoredTable
 from quayside.storage.warehouse import Warehouse
+from tests.support import samples
 from tests.support.compare import assert_same_rows
+from tests.support.odd_dataset import write_dataset
 from tests.test_table import START, UNTOUCHED, load, started_table
 
 
@@ -97,3 +106,44 @@ def test_daily_merges_read_only_their_own_day(spark, tmp_path, scans):
     assert sum("staging_events.parquet" in scan for scan in scans) == 2
     of_days = [scan for scan in scans if "staged_on" in scan]
     assert of_days and not any("PartitionFilters: []" in scan for scan in of_days)
+
+
+def test_a_load_picks_out_its_unusual_lines_once(spark, tmp_path, monkeypatch, scans):
+    monkeypatch.setattr(scaling, "FEW_ROWS", 0)
+    monkeypatch.setattr(StoredTable, "row_count", lambda *_: pytest.fail("table counted"))
+    # Made-up files: null and repeated ids, malformed lines, a header like a row, and a bad id.
+    header = ",".join(events.COLUMNS)
+    files = {
+        "a.csv": [header, "1,a,,,,", "2,a,,,,", "2,b,,,,", ",c,,,,", ",c,,,,", "", "3,short"],
+        "b.csv": ["9,b,c,d,e,f", "2,d,,,,", "NULL,,,,,", '4,"open,,,,'],
+        "c.csv": [header, "x,e,,,,", ",e,,,,"],
+        "d.csv": [header, ",f,,,,"],
+        "e.csv": [],
+    }
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(lines))
+    stored = [(key, "old", None, None, None, None) for key in (1, 1, None)]
+    warehouse = open_warehouse(spark, write_dataset(tmp_path / "tables", parent_events=stored))
+    batch = load_files(warehouse, str(tmp_path), validate=False, multiline=False)
+
+    rows = [(1, "a"), (1, "a"), (2, "d"), *((None, name) for name in ("old", "c", "c", None, "f"))]
+    assert_same_rows(warehouse.read(events.PARENT_TABLE).select("id", "name"), rows)
+    results = batch.results(spark).orderBy("object_name")
+    counts = [(3, 2, 6), (1, 1, 7), (0, 0, 7), (1, 0, 8), (0, 0, 8)]
+    assert results.select("inserted", "updated", "total_rows").collect() == counts
+    rejected = spark.read.parquet(rejected_lines_path(batch.folder)).select("line_no", "reason")
+    assert_same_rows(rejected, [(8, "too_few_fields"), (4, "bad_quoting")])
+    types = spark.read.parquet(column_types_path(batch.folder)).selectExpr("columns[0].name")
+    assert_same_rows(types, [("id",)] * 3 + [("9",)])
+    folders = Counter(re.search(r"paths\)\[(.*?)\]", scan)[1] for scan in scans)
+    assert max(folders.values()) == 5
+
+
+def test_validation_counts_a_table_along_with_its_metadata(spark, warehouse, monkeypatch):
+    warehouse.table("plain").overwrite(spark.range(3))
+    assert validation.validate(warehouse, "plain").counts[0] == ("plain", 3, True, None)
+
+    monkeypatch.setattr(validation, "count_in_one_job", lambda _: pytest.fail("table counted"))
+    samples.fill_event_table(warehouse, samples.rows_in(samples.FIRST_FILE))
+    found = validation.validate(warehouse, minimum=9).counts[0]
+    assert found == (events.PARENT_TABLE, 8, False, "fewer than 9 rows")

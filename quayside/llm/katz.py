@@ -40,12 +40,15 @@ SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, unigram_score double,
 
 _START, _END = mix(np.array([1, 2], np.uint64))
 
+_CONTEXT_TYPES = ["i8", "f8", "bool"]
+
 
 @dataclass(frozen=True)
 class KatzModel:
     """Where a model's tables are, and the few numbers that go with them.
 
-    ``discounts[n - 1][c]`` is the factor for an n-gram that was seen c times.
+    ``discounts[n - 1][c]`` is the factor for an n-gram that was seen c times. A model that was
+    saved without ``marks_set_aside`` lacks the last column of its :meth:`contexts`.
     """
 
     path: str
@@ -55,18 +58,28 @@ class KatzModel:
     n_distinct: int
     unigram_total: int
     unknown_probability: float
+    marks_set_aside: bool = False
 
     @property
     def order(self) -> int:
         return len(self.discounts)
 
+    @property
+    def orders_to_look_up(self) -> range:
+        """The :meth:`counts` that scoring needs. A word's own count comes with it as a context."""
+        return range(2 if self.order > 1 and self.marks_set_aside else 1, self.order + 1)
+
     def counts(self, spark: SparkSession, n: int) -> Table:
         """The count of each n-gram."""
         return self._table(spark, f"counts-{n}", ["i8"])
 
     def contexts(self, spark: SparkSession, n: int) -> Table:
-        """For the context of each n-gram, the denominator and the log10 of the backoff weight."""
-        return self._table(spark, f"contexts-{n}", ["i8", "f8"])
+        """For the context of each n-gram, the denominator and the log10 of the backoff weight.
+
+        The denominator is the context's count, plus one if the last column says one was set aside.
+        """
+        types = _CONTEXT_TYPES if self.marks_set_aside else _CONTEXT_TYPES[:-1]
+        return self._table(spark, f"contexts-{n}", types)
 
     def _table(self, spark: SparkSession, name: str, types: list[str]) -> Table:
         stored = spark.read.schema(blocks.SCHEMA).parquet(f"{self.path}/{name}")
@@ -111,7 +124,7 @@ def train(docs: DataFrame, order: int = 2, path: str | None = None) -> KatzModel
                 contexts = blocks.store(level.contexts(shorter), f"{path}/contexts-{n}")
                 shorter = level.probabilities(contexts) if n < order else None
             blocks.store(level.counts(), f"{path}/counts-{n}")
-    model = KatzModel(path, n_shards, discounts, **unigrams)
+    model = KatzModel(path, n_shards, discounts, **unigrams, marks_set_aside=True)
     Location(spark, f"{path}/model.json").create_text(json.dumps(asdict(model)))
     return model
 
@@ -145,7 +158,8 @@ def score(docs: DataFrame, model: KatzModel) -> DataFrame:
 
     with Scratch(spark) as scratch, blocks.freeing_shuffles(spark):
         chunks = blocks.store(blocks.document_chunks(rows), scratch.new_path())
-        counts = [fetch(model.counts(spark, n), _Tokens.ngrams, n) for n in reversed(orders)][::-1]
+        longest_first = reversed(model.orders_to_look_up)
+        counts = [fetch(model.counts(spark, n), _Tokens.ngrams, n) for n in longest_first][::-1]
         contexts = [fetch(model.contexts(spark, n), _Tokens.contexts, n) for n in orders[1:]]
         return reduce(DataFrame.union, map(scored, range(N_WAVES)))
 
@@ -243,20 +257,29 @@ class _Level:
             contexts, keys, _ = unpack(block.data)
             return distinct(keys - mix(contexts))
 
-        def sums(block: Block, reply: blocks.Columns) -> Iterator[pa.RecordBatch]:
+        def with_slots(block: Block) -> Iterator[Block]:
+            """Hashes do not compress, and the sums need only each suffix's place in the reply."""
             contexts, keys, counts = unpack(block.data)
-            (covered,) = values_for(keys - mix(contexts), reply)
+            slots = np.unique(keys - mix(contexts), return_inverse=True)[1]
+            yield block._replace(data=pack(contexts, slots.astype(np.int32), counts))
+
+        def sums(block: Block, reply: blocks.Columns) -> Iterator[pa.RecordBatch]:
+            contexts, slots, counts = unpack(block.data)
+            covered = reply[1][slots]
             own = blocks.totals(contexts, counts, counts - _discounted(counts, discounts), covered)
             return blocks.to_batches(blocks.by_key(block.origin, own, n_shards))
 
         def weights(*columns: np.ndarray) -> blocks.Columns:
             contexts, counts, freed, covered = columns
-            total = counts + (freed == 0)
-            left = np.where(freed == 0, 1, freed) / total
-            return contexts, total, np.log10(left / np.maximum(1 - covered, np.finfo(float).eps))
+            set_aside = freed == 0
+            total = counts + set_aside
+            left = np.where(set_aside, 1, freed) / total
+            log_weights = np.log10(left / np.maximum(1 - covered, np.finfo(float).eps))
+            return contexts, total, log_weights, set_aside
 
         replies = blocks.look_up(self.ngrams, suffixes, shorter)
-        of_shards = blocks.with_replies(self.ngrams, [replies], sums, blocks.SCHEMA)
+        askers = blocks.map_blocks(self.ngrams, with_slots)
+        of_shards = blocks.with_replies(askers, [replies], sums, blocks.SCHEMA)
         return blocks.add_up(of_shards, n_shards, weights)
 
     def unigram_probabilities(self, total: int) -> Table:
@@ -277,7 +300,7 @@ class _Level:
             probabilities = _discounted(counts, discounts) / values_for(own, reply)[0]
             return blocks.to_batches([_table_block(block, keys, probabilities)])
 
-        table = Table(contexts, self.n_shards, ["i8", "f8"])
+        table = Table(contexts, self.n_shards, _CONTEXT_TYPES)
         replies = blocks.look_up(self.ngrams, lambda one: distinct(unpack(one.data)[0]), table)
         divided = blocks.with_replies(self.ngrams, [replies], divide, blocks.SCHEMA)
         return Table(blocks.store(divided, self.scratch.new_path()), self.n_shards, ["f8"])
@@ -290,9 +313,13 @@ def _table_block(block: Block, *columns: np.ndarray) -> Block:
 def _scores(model: KatzModel, chunk: Block, *replies: blocks.Columns) -> Iterator[pa.RecordBatch]:
     docs = blocks.documents_in(chunk)
     tokens = _Tokens(docs["text"])
-    orders = range(1, model.order + 1)
-    counts = {n: values_for(tokens.ngrams(n), replies[n - 1])[0] for n in orders}
-    contexts = dict(zip(orders[1:], replies[model.order :], strict=True))
+    in_turn = iter(replies)
+    counts = {n: values_for(tokens.ngrams(n), next(in_turn))[0] for n in model.orders_to_look_up}
+    contexts = {n: values_for(tokens.contexts(n), next(in_turn)) for n in range(2, model.order + 1)}
+    if 1 not in counts:
+        # Each word is the context of the next token, and there are as many ends as starts.
+        denominators, _, set_aside = contexts[2]
+        counts[1] = np.roll(denominators - set_aside, -1)
 
     def log_probabilities(n: int) -> np.ndarray:
         seen = np.flatnonzero(counts[n])
@@ -300,7 +327,7 @@ def _scores(model: KatzModel, chunk: Block, *replies: blocks.Columns) -> Iterato
             total = model.unigram_total
             result = np.full(len(counts[n]), np.log10(model.unknown_probability))
         else:
-            denominators, log_weights = values_for(tokens.contexts(n), contexts[n])
+            denominators, log_weights, *_ = contexts[n]
             total = denominators[seen]
             result = log_weights + log_probabilities(n - 1)
         discounts = np.array(model.discounts[n - 1])

@@ -1,13 +1,16 @@
 """The Katz model, against one made of dictionaries."""
 
+import json
 import math
 import random
 from collections import Counter, defaultdict
+from dataclasses import asdict
 from functools import cache
 
 import pytest
 
 from quayside.llm import blocks, katz
+from quayside.session import local_frame
 from tests.llm.corpus import ODD_ROWS, ascii_lower, frame, numbered, prose, words_of
 
 START, END, UNKNOWN = ("start",), ("end",), ("unknown",)
@@ -99,3 +102,35 @@ def test_no_documents(spark):
     model = katz.train(frame(spark, []))
     assert katz.score(frame(spark, numbered(["a b"])), model).collect() == [(0, 3, 0, 0.0, 0.0)]
     assert katz.score(frame(spark, []), model).collect() == []
+
+
+def test_backoff_weights_do_not_shuffle_the_hashes_of_the_ngrams(spark, monkeypatch):
+    shuffled, with_replies = [], blocks.with_replies
+
+    def recording(askers, *others):
+        shuffled.extend(blocks.unpack(bytes(row.data)) for row in askers.collect())
+        return with_replies(askers, *others)
+
+    monkeypatch.setattr(blocks, "with_replies", recording)
+    katz.train(frame(spark, numbered(zipf_texts(1, 30))))
+    assert shuffled and all(slots.max() < len(slots) for _, slots, _ in shuffled)
+
+
+def test_words_are_looked_up_once_and_score_as_with_unmarked_contexts(spark, tmp_path):
+    texts = [*zipf_texts(1, 100), *["always the same"] * 20, None, "", " "]
+    model = katz.train(frame(spark, numbered(texts)), path=str(tmp_path / "marked"))
+    docs = frame(spark, numbered([*texts[-5:], texts[0], "never seen"]) * 2)
+
+    tables = {f"counts-{n}": model.counts(spark, n).blocks for n in (1, 2)}
+    marked = model.contexts(spark, 2).blocks.collect()
+    rows = [(*row[:2], blocks.pack(*blocks.unpack(bytes(row.data))[:-1])) for row in marked]
+    tables["contexts-2"] = local_frame(spark, rows, blocks.SCHEMA)
+    for name, table in tables.items():
+        blocks.store(table, str(tmp_path / name))
+    figures = {name: value for name, value in asdict(model).items() if name != "marks_set_aside"}
+    (tmp_path / "model.json").write_text(json.dumps(figures))
+    expected = sorted(katz.score(docs, katz.load(spark, str(tmp_path))).collect())
+
+    # A made-up damaged file, on which any look-up in the counts of single words would fail.
+    (tmp_path / "marked" / "counts-1" / "damaged.parquet").write_text("not Parquet")
+    assert sorted(katz.score(docs, model).collect()) == expected
